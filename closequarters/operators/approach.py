@@ -34,8 +34,8 @@ def hull_gaps(reconstruction: Reconstruction) -> DataFrame:
     """Per refinable case, the least gap between the hulls, each a line along its heading."""
 
     def hull(side: str) -> Column:
-        half = F.greatest(f"from_{side}.last_length_m", F.lit(0.0)) / 2
-        north, east = north_east(F.lit(1.0), f"from_{side}.last_heading")
+        half = F.greatest(f"from_{side}.length_m", F.lit(0.0)) / 2
+        north, east = north_east(F.lit(1.0), f"from_{side}.heading")
         return F.struct(half.alias("half"), north.alias("north"), east.alias("east"))
 
     key, region = reconstruction.key, reconstruction.settings.region

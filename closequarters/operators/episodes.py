@@ -150,7 +150,7 @@ def witnesses(
     reach = Reach(F.lit(lat_reach), F.lit(lon_reach), window_s, window_s)
     scenes = episodes.selectExpr(*EPISODE_KEY, "closest_ts AS ts", "lat", "lon")
     nearby = (
-        grid_join(scenes, fixes, reach)
+        grid_join(scenes, fixes, fixes, reach)
         .withColumnsRenamed({f"{name}_p": name for name in EPISODE_KEY})
         .where("mmsi_h NOT IN (mmsi_a, mmsi_b)")
         .withColumn("nearest_m", haversine_m("lat_p", "lon_p", "lat_h", "lon_h"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import buckets_around, shifted, time_bucket
+from closequarters.operators.skew import lookup_join
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Windows:
 
     def histories(self, rows: DataFrame) -> DataFrame:
         """All rows, at any time, of the keys that have a window."""
-        return rows.join(self.moments.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return lookup_join(rows, self.moments.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def _in_buckets(self, bucket_s: int) -> DataFrame:
         buckets = buckets_around(self.anchor, self.before_s, self.after_s, bucket_s)

@@ -22,6 +22,7 @@ from closequarters.sources.scratch import stage
 
 VOYAGE_GAP_S = 1_800
 STILL_SOG = 0.5
+HARD_BRAKING_KN = 3.0
 MOORING_KINDS = ("harbour", "anchorage")
 
 
@@ -36,7 +37,9 @@ def sharp_turns(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return runs.select("mmsi", "start_ts", "end_ts", "prev.lat", "prev.lon", "prev.sog", *totals)
 
 
-def hard_braking(points: DataFrame, min_loss_kn: float = 3.0, within_s: int = 60) -> DataFrame:
+def hard_braking(
+    points: DataFrame, min_loss_kn: float = HARD_BRAKING_KN, within_s: int = 60
+) -> DataFrame:
     """The points at which a vessel is ``min_loss_kn`` below its top speed of the last ``within_s``."""
     peak = F.max(F.struct("sog", "ts")).over(vessel_day().rangeBetween(-within_s, -1))
     losses = looking_back(points, within_s, {"peak": peak}).selectExpr(

@@ -47,7 +47,7 @@ def reconstruct_notices(
         .otherwise("too_few_fixes")
     )
     counts = [F.when(complete, F.coalesce(n, F.lit(0))).alias(n) for n in ("fixes_a", "fixes_b")]
-    rebuilt = keyed.join(Reconstruction(cases, fixes, settings).closest_ticks(), list(CASE_KEY), "left")
+    rebuilt = keyed.join(Reconstruction.from_fleet(cases, fixes, settings).closest_ticks(), list(CASE_KEY), "left")
     return rebuilt.select("notice_id", verdict.alias("verdict"), *counts, *APPROACH_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import buckets_around, seconds_between, time_bucket
 from closequarters.functions.geo import haversine_m, metres_to_degrees
-from closequarters.operators.skew import tiled_join
+from closequarters.operators.skew import has_crowded_key, tiled_join
 from closequarters.settings import DEFAULTS, Settings
 
 TILE_ROWS = 2_000
@@ -35,12 +35,13 @@ class Reach:
 
 
 def grid_join(
-    probes: DataFrame, homes: DataFrame, reach: Reach, keys: Sequence[str] = ()
+    probes: DataFrame, homes: DataFrame, pool: DataFrame, reach: Reach, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Pair the rows, equal in ``keys``, whose ``ts``, ``lat`` and ``lon`` are within ``reach``.
 
     Apart from ``keys``, the columns of ``probes`` end in ``_p`` and those of ``homes`` in ``_h``.
-    Crowded cells, such as a harbour's, are cut into tiles.
+    ``pool`` has the rows that both sides are drawn from. If any cell of it is crowded, as a
+    harbour's may be, the join is cut into tiles.
     """
     probe_cells = {"grid_t": buckets_around("ts", reach.seconds, reach.seconds, reach.bucket_s)}
     home_cells = {"grid_t": time_bucket("ts", reach.bucket_s)}
@@ -65,9 +66,11 @@ def grid_join(
         return rows.selectExpr(*join_keys, *renamed, f"xxhash64({', '.join(identity)}) AS spread")
 
     left, right = side(probes, "p"), side(homes.withColumns(home_cells), "h")
-    close = tiled_join(left, right, join_keys, F.col("spread"), TILE_ROWS).where(
-        "abs(lat_p - lat_h) <= reach_lat_p AND abs(lon_p - lon_h) <= reach_lon_p"
-    )
+    if has_crowded_key(pool.withColumns(home_cells), list(home_cells), TILE_ROWS):
+        met = tiled_join(left, right, join_keys, F.col("spread"), TILE_ROWS)
+    else:
+        met = left.join(right, join_keys)
+    close = met.where("abs(lat_p - lat_h) <= reach_lat_p AND abs(lon_p - lon_h) <= reach_lon_p")
     if reach.seconds:
         close = close.where(F.abs(seconds_between("ts_p", "ts_h")) <= reach.seconds)
     return close.drop(*home_cells, "spread", "reach_lat_p", "reach_lon_p")
@@ -115,7 +118,7 @@ def near_pairs(
         reach = Reach(*band, 0, settings.bucket_s)
 
     # Two fixes that both pass both tests meet twice, once each way; the ascending one is kept.
-    met = grid_join(probes, homes, reach, keys).where(
+    met = grid_join(probes, homes, fixes, reach, keys).where(
         "mmsi_p < mmsi_h OR (mmsi_p > mmsi_h AND NOT (both_kinds_p AND both_kinds_h))"
     )
     ascending = "mmsi_p < mmsi_h" if between else "true"

@@ -6,14 +6,14 @@ they meet the cases, so the rows that one case sorts are bounded by the length o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import seconds_between, shifted, time_grid
-from closequarters.functions.geo import haversine_m, interpolate
+from closequarters.functions.clock import seconds_between, time_grid
+from closequarters.functions.geo import haversine_m
 from closequarters.operators.copies import expand_copies, most_copies, row_weight
 from closequarters.operators.detection import CASE_KEY, SIDES, per_vessel
 from closequarters.operators.intervals import Windows
@@ -23,13 +23,15 @@ from closequarters.settings import DEFAULTS, Settings
 TRACK_COLUMNS = ("side", "seq", "mmsi", "name", "ts", "lat", "lon", "sog", "cog", "heading")
 APPROACH_COLUMNS = ("cpa_ts", "cpa_sep_m", "cpa_lat", "cpa_lon")
 
+_AXES = ("lat", "lon")
+
 
 @dataclass(frozen=True)
 class Reconstruction:
     """The tables that describe ``cases``, which has one row per ``mmsi_a``, ``mmsi_b``, ``ts_a``.
 
-    ``fixes`` must hold both vessels' fixes in every window. Tables that speak of the order of
-    fixes (tracks, summaries, latest values) need them sequenced; positions alone do not.
+    ``fixes`` must hold both vessels' fixes in every window, and should hold little else. Tables
+    that speak of the order of fixes need them sequenced; positions and separations do not.
     """
 
     cases: DataFrame
@@ -37,37 +39,25 @@ class Reconstruction:
     settings: Settings = DEFAULTS
     by: Sequence[str] = ()
 
+    @classmethod
+    def from_fleet(
+        cls, cases: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
+    ) -> Reconstruction:
+        """A reconstruction that picks what it needs from the fixes of all vessels."""
+        return cls(cases, case_windows(cases, settings, by).narrow(fixes), settings, by)
+
     @property
     def key(self) -> list[str]:
         """The columns that identify a case."""
         return [*self.by, *CASE_KEY]
 
-    @property
-    def windows(self) -> Windows:
-        """The window of each case, once for each of its two vessels."""
-        return case_windows(self.cases.select(*self.key), self.settings, self.by)
-
-    def _per_second(self, *aggregates: Column) -> DataFrame:
-        windows = self.windows
-        seconds = windows.narrow(self.fixes).groupBy(*self.by, "mmsi", "ts").agg(*aggregates)
-        return windows.join(seconds)
-
-    def observations(self, latest: Sequence[str] = ()) -> DataFrame:
-        """One row per case, side and second with a fix, ``t`` seconds from ``ts_a``.
-
-        It has the mean position and, as ``last_<name>``, the last fix's columns in ``latest``.
-        """
-        last = [F.max_by(name, "ordinal").alias(f"last_{name}") for name in latest]
-        observed = self._per_second(*mean_position(row_weight(self.fixes)), *last)
-        return observed.withColumn("t", seconds_between("ts_a", "ts"))
-
     def tracks(self) -> DataFrame:
         """Every report of both vessels in each window, numbered by ``seq``, with speed steps.
 
         The numbers come from the fixes' ordinals, so no window has to be sorted again.
         """
-        sides = self._per_second(F.min("ordinal").alias("ordinal"))
-        starts = sides.groupBy(*self.key, "side", "mmsi").agg(F.min("ordinal").alias("start"))
+        seconds = self._per_second(F.min("ordinal").alias("ordinal"))
+        starts = seconds.groupBy(*self.key, "side", "mmsi").agg(F.min("ordinal").alias("start"))
         reach = self.settings.half_window_s
         members = Windows(starts, "ts_a", reach, reach, [*self.by, "mmsi"]).join(self.fixes)
         return (
@@ -81,71 +71,42 @@ class Reconstruction:
         )
 
     def track_summaries(self) -> DataFrame:
-        """One row per case and side: its ends, extent, hardest braking and longest pause."""
-        speed_step = F.col("sog") - F.col("prev_sog")
-        same_second = F.col("prev_ts") == F.col("ts")
-        inner_step = F.least(F.when(same_second, speed_step), F.when(F.col("copies") > 1, 0.0))
-        seconds = self._per_second(
-            F.sum("copies").alias("fixes"),
-            F.min("prev_ts").alias("prev_ts"),
-            F.min_by(speed_step, "ordinal").alias("entry_step"),
-            F.min(inner_step).alias("inner_step"),
-            *_corners(lambda _, axis: axis, "ordinal"),
-        )
-        # The step into a second counts only if it starts inside the window.
-        entered = F.col("prev_ts") >= shifted("ts_a", -self.settings.half_window_s)
-        step = F.least(F.when(entered, F.col("entry_step")), "inner_step")
-        pause = F.when(entered, seconds_between("prev_ts", "ts")).when(F.col("fixes") > 1, 0)
-        return seconds.groupBy(*self.key, "side").agg(
+        """One row per case and side: its first and last fix, hardest braking and longest pause."""
+        ends = [
+            F.expr(f"{pick}({axis}, ordinal) AS {end}_{axis}")
+            for end, pick in (("first", "min_by"), ("last", "max_by"))
+            for axis in _AXES
+        ]
+        seconds = self._per_second(F.sum("copies").alias("fixes"), *ends, *_speed_steps())
+        pause = F.when(self._entered(), seconds_between("prev_ts", "ts")).when(F.col("fixes") > 1, 0)
+        sides = seconds.groupBy(*self.key, "side").agg(
             F.sum("fixes").alias("fixes"),
             F.count("*").alias("distinct_times"),
             F.min("ts").alias("first_ts"),
+            *[F.min_by(f"first_{axis}", "ts").alias(f"first_{axis}") for axis in _AXES],
             F.max("ts").alias("last_ts"),
-            *_corners(lambda corner, axis: f"{corner}_{axis}", "ts"),
-            F.min(step).alias("min_sog_delta"),
+            *[F.max_by(f"last_{axis}", "ts").alias(f"last_{axis}") for axis in _AXES],
+            F.min(self._least_step()).alias("min_sog_delta"),
             F.max(pause).alias("longest_gap_s"),
         )
+        return sides.withColumn("refinable", F.min("fixes").over(Window.partitionBy(*self.key)) > 1)
 
-    def legs(self, latest: Sequence[str] = ()) -> DataFrame:
+    def legs(self) -> DataFrame:
         """Cut each window at every observation of either side, so both sail straight in each leg.
 
-        A leg lasts from ``t`` to ``next_t``. ``from_<side>`` and ``to_<side>`` are that side's
-        observations around it, null before its first and after its last. ``refinable`` says that
-        both sides have more than one fix in the window.
+        A leg lasts from ``t`` to ``next_t``, in seconds from ``ts_a``. ``from_<side>`` and
+        ``to_<side>`` are that side's observations around it, null before its first and after its
+        last. ``refinable`` says that both sides have more than one fix in the window.
         """
-        state = F.struct("t", "lat", "lon", *[f"last_{name}" for name in latest])
-        in_order = Window.partitionBy(*self.key).orderBy("t", "side")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        own = {f"own_{side}": F.when(F.col("side") == side, state) for side in SIDES}
-        columns = {
-            "opening": F.row_number().over(in_order) == 1,
-            "next_t": F.lead("t").over(in_order),
-        }
-        for side in SIDES:
-            side_fixes = F.when(F.col("side") == side, F.col("fixes")).otherwise(0)
-            columns[f"from_{side}"] = F.last(f"own_{side}", ignorenulls=True).over(so_far)
-            columns[f"to_{side}"] = F.expr(f"lead(own_{side}) IGNORE NULLS").over(in_order)
-            columns[f"fixes_{side}"] = F.sum(side_fixes).over(whole)
-        legs = self.observations(latest).withColumns(own).withColumns(columns)
-        return legs.selectExpr(*self.key, "t", *columns, "fixes_a > 1 AND fixes_b > 1 AS refinable")
+        return self._legs(self._observations())
 
     def ticks(self, latest: Sequence[str] = ()) -> DataFrame:
-        """One row per case and tick ``ts`` of the common clock, with both positions and ``sep_m``."""
-        reach = self.settings.half_window_s
-        first = F.when(F.col("opening"), -reach).otherwise(F.col("t"))
-        last = F.coalesce(F.col("next_t") - 1, F.lit(reach))
-        tick = F.col("tick")
-        columns = {"ts": shifted("ts_a", tick), **positions_at(tick)}
-        for side in SIDES:
-            after_last = F.col(f"to_{side}").isNull() & (tick > F.col(f"from_{side}.t"))
-            columns[f"held_{side}"] = after_last.eqNullSafe(True)
-        return (
-            self.legs(latest)
-            .withColumn("tick", F.explode(time_grid(first, last, self.settings.step_s)))
-            .withColumns(columns)
-            .withColumn("sep_m", haversine_m("lat_a", "lon_a", "lat_b", "lon_b"))
-        )
+        """One row per case and tick ``ts`` of the common clock, with both positions and ``sep_m``.
+
+        The columns in ``latest`` of each side's last fix so far appear in ``from_<side>``.
+        """
+        last = [F.max_by(name, "ordinal").alias(name) for name in latest]
+        return self._ticks(self._legs(self._observations(*last), latest))
 
     def resampled_tracks(self) -> DataFrame:
         """Each side at every tick: unknown before its first fix, ``held`` after its last."""
@@ -160,37 +121,88 @@ class Reconstruction:
 
     def closest_ticks(self) -> DataFrame:
         """Per case with a fix: each side's count and, if refinable, the earliest closest tick."""
-        tick = F.expr("struct(sep_m AS cpa_sep_m, ts AS cpa_ts, lat_a AS cpa_lat, lon_a AS cpa_lon)")
-        usable = F.col("refinable") & F.col("sep_m").isNotNull()
-        counts = ["fixes_a", "fixes_b", "refinable"]
-        cases = self.ticks().groupBy(*self.key, *counts)
-        closest = cases.agg(F.min(F.when(usable, tick)).alias("closest"))
-        return closest.select(*self.key, *counts, "closest.*")
+        return self._closest(self.legs())
 
     def approaches(self) -> DataFrame:
         """``cases`` with their closest approach, which lies at side a's position.
 
         A case that is not refinable keeps its own ``ts_a``, ``sep_m``, ``lat_a`` and ``lon_a``.
         """
-        matched = dict(zip(APPROACH_COLUMNS, ("ts_a", "sep_m", "lat_a", "lon_a")))
-        refined = self.cases.join(self.closest_ticks(), self.key)
-        return refined.withColumns({name: F.coalesce(name, raw) for name, raw in matched.items()})
+        return self._or_as_matched(self.closest_ticks())
 
     def outcomes(self) -> DataFrame:
-        """``approaches`` with each side's hardest braking and the box that holds both tracks."""
-        braking = [
-            F.min(F.when(F.col("side") == side, F.col("min_sog_delta"))).alias(
-                f"min_sog_delta_{side}"
-            )
-            for side in SIDES
-        ]
-        box = [
-            extreme(f"{corner}_{axis}").alias(f"{corner}_{axis}")
-            for corner, extreme in (("min", F.min), ("max", F.max))
-            for axis in ("lat", "lon")
+        """``approaches`` with each side's hardest braking and the box around both tracks."""
+        corners = {f"{end}_{axis}": (end, axis) for end in ("min", "max") for axis in _AXES}
+        extent = [F.expr(f"{end}({axis}) AS {name}") for name, (end, axis) in corners.items()]
+        observations = self._observations(*extent, *_speed_steps())
+        totals = {name: F.expr(f"{end}({name})") for name, (end, _) in corners.items()}
+        for side in SIDES:
+            totals[f"min_sog_delta_{side}"] = F.expr(f"min(if(side = '{side}', step, NULL))")
+        legs = self._legs(observations.withColumn("step", self._least_step()), totals=totals)
+        return self._or_as_matched(self._closest(legs, list(totals)))
+
+    def _per_second(self, *aggregates: Column) -> DataFrame:
+        """``aggregates`` over each vessel's fixes of one second, for every window that holds it."""
+        seconds = self.fixes.groupBy(*self.by, "mmsi", "ts").agg(*aggregates)
+        return case_windows(self.cases.selectExpr(*self.key), self.settings, self.by).join(seconds)
+
+    def _observations(self, *aggregates: Column) -> DataFrame:
+        observed = self._per_second(*mean_position(row_weight(self.fixes)), *aggregates)
+        return observed.withColumn("t", seconds_between("ts_a", "ts"))
+
+    def _entered(self) -> Column:
+        """Whether the step into a second starts inside the window."""
+        return seconds_between("prev_ts", "ts_a") <= self.settings.half_window_s
+
+    def _least_step(self) -> Column:
+        return F.least(F.when(self._entered(), F.col("entry_step")), "inner_step")
+
+    def _legs(
+        self,
+        observations: DataFrame,
+        latest: Sequence[str] = (),
+        totals: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """``totals`` are further aggregates over each case's observations, from the same sort."""
+        in_order = Window.partitionBy(*self.key).orderBy("t", "side")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        state = f"struct({', '.join(['t', *_AXES, *latest])})"
+        own = [f"if(side = '{side}', {state}, NULL) AS own_{side}" for side in SIDES]
+        columns = {name: total.over(whole) for name, total in (totals or {}).items()}
+        columns["opening"] = F.row_number().over(in_order) == 1
+        columns["next_t"] = F.lead("t").over(in_order)
+        for side in SIDES:
+            columns[f"from_{side}"] = F.expr(f"last(own_{side}) IGNORE NULLS").over(so_far)
+            columns[f"to_{side}"] = F.expr(f"lead(own_{side}) IGNORE NULLS").over(in_order)
+            columns[f"fixes_{side}"] = F.expr(f"sum(if(side = '{side}', fixes, 0))").over(whole)
+        legs = observations.selectExpr("*", *own).withColumns(columns)
+        return legs.selectExpr(*self.key, "t", *columns, "fixes_a > 1 AND fixes_b > 1 AS refinable")
+
+    def _ticks(self, legs: DataFrame) -> DataFrame:
+        reach = self.settings.half_window_s
+        first, last = F.expr(f"if(opening, {-reach}, t)"), F.expr(f"coalesce(next_t - 1, {reach})")
+        sides = [
+            *[_position_at_tick(axis, side) for axis in _AXES for side in SIDES],
+            *[f"to_{s} IS NULL AND (tick > from_{s}.t) IS TRUE AS held_{s}" for s in SIDES],
         ]
-        both_sides = self.track_summaries().groupBy(*self.key).agg(*braking, *box)
-        return self.approaches().join(both_sides, self.key)
+        return (
+            legs.withColumn("tick", F.explode(time_grid(first, last, self.settings.step_s)))
+            .selectExpr("*", *sides, "timestamp_seconds(unix_seconds(ts_a) + tick) AS ts")
+            .withColumn("sep_m", haversine_m("lat_a", "lon_a", "lat_b", "lon_b"))
+        )
+
+    def _closest(self, legs: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
+        tick = "struct(sep_m AS cpa_sep_m, ts AS cpa_ts, lat_a AS cpa_lat, lon_a AS cpa_lon)"
+        closest = F.expr(f"min(if(refinable AND sep_m IS NOT NULL, {tick}, NULL)) AS closest")
+        shared = F.expr(f"first(struct({', '.join(['fixes_a, fixes_b, refinable', *totals])})) AS shared")
+        cases = self._ticks(legs).groupBy(*self.key).agg(shared, closest)
+        return cases.selectExpr(*self.key, "shared.*", "closest.*")
+
+    def _or_as_matched(self, closest: DataFrame) -> DataFrame:
+        matched = dict(zip(APPROACH_COLUMNS, ("ts_a", "sep_m", "lat_a", "lon_a")))
+        refined = self.cases.join(closest, self.key)
+        return refined.withColumns({name: F.coalesce(name, raw) for name, raw in matched.items()})
 
 
 def case_windows(cases: DataFrame, settings: Settings, by: Sequence[str] = ()) -> Windows:
@@ -199,28 +211,17 @@ def case_windows(cases: DataFrame, settings: Settings, by: Sequence[str] = ()) -
     return Windows(per_vessel(cases), "ts_a", reach, reach, [*by, "mmsi"])
 
 
-def positions_at(t: Column) -> dict[str, Column]:
-    """``lat`` and ``lon`` of both sides at second ``t`` of a leg."""
-    positions = {}
-    for side in SIDES:
-        start, end = F.col(f"from_{side}"), F.col(f"to_{side}")
-        elapsed, span = t - start["t"], end["t"] - start["t"]
-        for axis in ("lat", "lon"):
-            moving = interpolate(start[axis], end[axis], elapsed, span)
-            positions[f"{axis}_{side}"] = F.when(elapsed >= 0, F.coalesce(moving, start[axis]))
-    return positions
-
-
-def _corners(source, order: str) -> list[Column]:
-    """Aggregates for the first, last, least and greatest ``lat`` and ``lon``."""
-    picks = {
-        "first": lambda name: F.min_by(name, order),
-        "last": lambda name: F.max_by(name, order),
-        "min": F.min,
-        "max": F.max,
-    }
+def _position_at_tick(axis: str, side: str) -> str:
+    start, end = f"from_{side}", f"to_{side}"
+    run = f"({end}.{axis} - {start}.{axis}) * (tick - {start}.t) / ({end}.t - {start}.t)"
+    return f"if(tick >= {start}.t, {start}.{axis} + coalesce({run}, 0), NULL) AS {axis}_{side}"
+
+
+def _speed_steps() -> list[Column]:
+    """Aggregates over one second's sequenced fixes: the step into it and the least one inside it."""
+    inside = "least(if(prev_ts = ts, sog - prev_sog, NULL), if(copies > 1, 0D, NULL))"
     return [
-        pick(source(corner, axis)).alias(f"{corner}_{axis}")
-        for corner, pick in picks.items()
-        for axis in ("lat", "lon")
+        F.expr("min(prev_ts) AS prev_ts"),
+        F.expr("min_by(sog - prev_sog, ordinal) AS entry_step"),
+        F.expr(f"min({inside}) AS inner_step"),
     ]

@@ -65,23 +65,6 @@ def incident_report(cases: DataFrame) -> DataFrame:
     return cases.select(*REPORT_COLUMNS).withColumns(shown)
 
 
-def track_coverage(search: EncounterSearch) -> DataFrame:
-    """Each side's track summary, and whether both sides have enough fixes to be refined."""
-    reconstruction = search.track_reconstruction()
-    refinable = F.min("fixes").over(Window.partitionBy(*reconstruction.key)) > 1
-    ends = [f"{end}_{field}" for end in ("first", "last") for field in ("ts", "lat", "lon")]
-    return reconstruction.track_summaries().select(
-        *reconstruction.key,
-        "side",
-        "fixes",
-        "distinct_times",
-        *ends,
-        "min_sog_delta",
-        "longest_gap_s",
-        refinable.alias("refinable"),
-    )
-
-
 def caption() -> Column:
     """One line that says who met, when and how close, and marks a sharp turn."""
     summary = F.format_string(

@@ -126,7 +126,7 @@ class EncounterSearch:
 
     def position_reconstruction(self) -> Reconstruction:
         """A reconstruction of positions and separations alone, which needs no sequencing either."""
-        return Reconstruction(self._case_keys(), self.fixes, self.settings, self.by)
+        return Reconstruction.from_fleet(self._case_keys(), self.fixes, self.settings, self.by)
 
     def episode_reconstruction(self) -> Reconstruction:
         """The reconstruction of each episode's closest case; its ``cases`` keep ``start_ts``."""

@@ -38,9 +38,9 @@ def sequence_fixes(
     the hours that those windows touch are sorted and returned.
     """
     vessel = [*by, "mmsi"]
-    hour = time_bucket("ts", HOUR_S)
-    history = (around.histories(fixes) if around else fixes).withColumn("hour", hour)
-    wanted = (around.narrow(fixes, HOUR_S) if around else fixes).withColumn("hour", hour)
+    sliced = fixes.withColumn("hour", time_bucket("ts", HOUR_S))
+    history = around.histories(sliced) if around else sliced
+    wanted = around.narrow(sliced, HOUR_S) if around else sliced
     rows = wanted.unionByName(_seeds(history, vessel, "hour"), allowMissingColumns=True)
 
     slices = [*vessel, "hour"]
@@ -49,10 +49,10 @@ def sequence_fixes(
         "strip": F.floor(F.col("lat") * _STRIPS_PER_DEGREE),
     }
     for name, cut in finer_cuts.items():
-        crowded = crowded_keys({"parts": wanted}, slices, SLICE_ROWS)
+        crowded = crowded_keys({"parts": sliced}, slices, SLICE_ROWS)
         if crowded is None:
             break
-        wanted, rows = (_cut(table, crowded, slices, name, cut) for table in (wanted, rows))
+        sliced, rows = (_cut(table, crowded, slices, name, cut) for table in (sliced, rows))
         rows = rows.unionByName(_seeds(rows, slices, name), allowMissingColumns=True)
         slices.append(name)
 

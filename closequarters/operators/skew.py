@@ -16,7 +16,9 @@ from closequarters.sources.scratch import stage
 MAX_BROADCAST_ROWS = 500_000
 LOOKUP_ROWS_PER_TASK = 1_000_000
 MAX_SPLITS = 4_096
+
 _SAMPLES_AT_LIMIT = 40
+_SURELY_SMALL_BYTES = 1 << 20
 
 
 def crowded_keys(
@@ -28,22 +30,28 @@ def crowded_keys(
     the key's rows should be split. It is marked for broadcast and holds the
     ``MAX_BROADCAST_ROWS`` fullest keys at most; any other key is too small a share to matter.
     """
+    crowded = _count_parts(tables, keys, row_limit)
+    if crowded.isEmpty():
+        return None
+    splits = {name: F.least(F.greatest(name, F.lit(1)), F.lit(MAX_SPLITS)) for name in tables}
+    fullest = crowded.orderBy(F.greatest(F.lit(0), *tables).desc()).limit(MAX_BROADCAST_ROWS)
+    return F.broadcast(stage(fullest.withColumns(splits), "crowded-keys"))
+
+
+def has_crowded_key(rows: DataFrame, keys: Sequence[str], row_limit: int) -> bool:
+    """Whether some key has more than about ``row_limit`` rows."""
+    return not _count_parts({"parts": rows}, keys, row_limit).isEmpty()
+
+
+def _count_parts(tables: Mapping[str, DataFrame], keys: Sequence[str], row_limit: int) -> DataFrame:
     fraction = min(1.0, _SAMPLES_AT_LIMIT / row_limit)
     samples = [
-        table.select(*keys, F.lit(name).alias("origin")).sample(fraction, seed=0)
+        table.sample(fraction, seed=0).selectExpr(*keys, f"'{name}' AS origin")
         for name, table in tables.items()
     ]
-    parts = [
-        F.ceil(F.count_if(F.col("origin") == name) / (fraction * row_limit)).alias(name)
-        for name in tables
-    ]
-    fullest = F.greatest(F.lit(0), *tables)
-    crowded = reduce(DataFrame.unionByName, samples).groupBy(*keys).agg(*parts).where(fullest > 1)
-    if crowded.isEmpty():
-        return None
-    splits = {name: F.least(F.greatest(name, F.lit(1)), F.lit(MAX_SPLITS)) for name in tables}
-    bounded = crowded.orderBy(fullest.desc()).limit(MAX_BROADCAST_ROWS).withColumns(splits)
-    return F.broadcast(stage(bounded, "crowded-keys"))
+    parts = [F.expr(f"ceil(count_if(origin = '{n}') / {fraction * row_limit}D) AS {n}") for n in tables]
+    counted = reduce(DataFrame.union, samples).groupBy(*keys).agg(*parts)
+    return counted.where(" OR ".join(f"{name} > 1" for name in tables))
 
 
 def tiled_join(
@@ -77,11 +85,18 @@ def tiled_join(
     return tiled_left.join(tiled_right, [*keys, *tiles], how).drop(*tiles)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small: by the size of its files if that settles it, else by a count."""
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SURELY_SMALL_BYTES:
+        return True
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join a lookup table: by broadcast if a count shows it to be small, else by a tiled join."""
-    if table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+    """Join a lookup table: by broadcast if it is small enough, else by a tiled join."""
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
         return rows.join(table, list(keys), how)

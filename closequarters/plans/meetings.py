@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.operators import approach, episodes, reports, traffic
+from closequarters.operators import approach, episodes, reports, steering, traffic
 from closequarters.operators.search import EPISODE_KEY
 from closequarters.plans.inputs import Inputs
 
@@ -38,6 +38,11 @@ def evasive_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.evasion(search.episodes, search.fixes)
 
 
+def steering_rule_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vessel had to give way in each episode, and whether both did what the rules ask."""
+    return steering.assess_steering(Inputs(spark, data_dir).search())
+
+
 def encounter_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each vessel went on, stopped or fell silent afterwards, which hints at a collision."""
     search = Inputs(spark, data_dir).search()

@@ -47,7 +47,7 @@ def encounter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_track_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each of those tracks starts and ends, its hardest braking and its longest pause."""
-    return reports.track_coverage(Inputs(spark, data_dir).search())
+    return Inputs(spark, data_dir).search().track_reconstruction().track_summaries()
 
 
 def resampled_encounter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing text cells is costly per byte, so small inputs are worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "512k",
+    # One search generates more classes than the default cache holds, and later ones reuse them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -27,6 +27,11 @@ class Region:
     def metres_per_lon_degree(self) -> float:
         return METRES_PER_DEGREE * math.cos(math.radians(self.center_lat))
 
+    @property
+    def km_per_degree(self) -> tuple[float, float]:
+        """Kilometres per degree of latitude and of longitude at the centre, to the metre."""
+        return METRES_PER_DEGREE / 1_000, round(self.metres_per_lon_degree) / 1_000
+
     @property
     def lat_range(self) -> tuple[float, float]:
         reach = self.radius_m / METRES_PER_DEGREE
