@@ -25,6 +25,9 @@ MIN_STANDOUT = 2.5
 MIN_LENGTH_KM = 20.0
 MAX_BREAK_KM = 40.0
 
+# A station with less than this share of the line's usual traffic holds only stray vessels.
+MIN_STATION_SHARE = 0.1
+
 # A cell votes for the lines within this many cells and sectors of its own.
 _VOTE_REACH = 2
 _TILE = ("tile_y", "tile_x")
@@ -57,6 +60,9 @@ def learn_lanes(samples: DataFrame) -> DataFrame:
         .withColumn("backs", F.row_number().over(own_best) == 1)
         .withColumn("majority", F.expr("sum(if(backs, weight, -weight))").over(line) > 0)
         .where("backs AND majority")
+        .withColumn("at_station", F.sum("vessels").over(Window.partitionBy("axis", "strip", "station")))
+        .withColumn("usual", F.median("at_station").over(line))
+        .where(F.col("at_station") >= F.col("usual") * MIN_STATION_SHARE)
         .withColumn("breaks", F.col("along") - F.lag("along").over(in_line) > MAX_BREAK_KM)
         .withColumn("stretch", F.count_if("breaks").over(in_line))
     )
@@ -73,6 +79,7 @@ def _votes(evidence: DataFrame) -> DataFrame:
         evidence.withColumn("turn", nearby)
         .withColumn("axis", F.pmod((F.col("sector") + F.col("turn") + 0.5) * SECTOR_DEG, 180))
         .selectExpr("*", f"{_ALONG} AS along", f"{_ACROSS} AS across")
+        .withColumn("station", F.floor(F.col("along") / STATION_KM))
         .withColumn("shift", nearby)
         .withColumn("strip", F.floor(F.col("across") / CELL_KM) + F.col("shift"))
         .withColumn("weight", F.col("vessels") * turn * shift)
@@ -84,7 +91,7 @@ def _standout_lines(votes: DataFrame) -> DataFrame:
 
     Summing square roots over stations favours traffic along the whole line over one busy harbour.
     """
-    stations = votes.groupBy("axis", "strip", F.floor(F.col("along") / STATION_KM))
+    stations = votes.groupBy("axis", "strip", "station")
     lines = stations.agg(F.sum("weight").alias("weight")).groupBy("axis", "strip")
     scores = stage(lines.agg(F.round(F.sum(F.sqrt("weight")), 6).alias("score")), "lane-scores")
     (bar,) = scores.agg(F.avg("score") + F.stddev_pop("score") * MIN_STANDOUT).first()

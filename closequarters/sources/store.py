@@ -174,6 +174,22 @@ class Store(Snapshot):
         """The number of commits so far."""
         return self._state["version"]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and abandoned versions, for a retention job to expire.
+
+        The files of an update that is still running are among them.
+        """
+        in_force = {folder for table in self._state["tables"] for folder in self.folders(table)}
+        holders = {folder.rsplit("/", up)[0] for folder in in_force for up in (1, 2)}
+        unused, pending = [], [self.path]
+        while pending:
+            parent = pending.pop()
+            names = Folder(self.spark, parent).folder_names()
+            children = {f"{parent}/{n}" for n in names if parent != self.path or n.startswith("version=")}
+            pending += children & holders
+            unused += children - holders - in_force
+        return sorted(unused)
+
     @contextmanager
     def update(self, **progress) -> Iterator[Update]:
         """Commit the block's changes, and ``progress`` with them, if the block ends normally."""

@@ -1,0 +1,32 @@
+"""Running the queries of many parametrized tests side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+import pytest
+
+_WORKERS = 6
+
+
+@contextmanager
+def started_for(
+    request: pytest.FixtureRequest, work: Callable[..., object]
+) -> Iterator[dict[str, Future]]:
+    """Start ``work`` with the parameters of each selected test that uses the requesting fixture.
+
+    Small queries spend their time being planned, on one core, so several can run at once.
+    The futures are keyed by test id.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(_WORKERS)
+    try:
+        yield {test.nodeid: pool.submit(work, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -21,14 +21,15 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Fail unless names, types and rows agree. Doubles may differ in their last digits."""
-    actual, expected = _plain(actual), _plain(expected)
+    actual, expected = without_zones(actual), without_zones(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-10, atol=1e-7)
 
 
-def _plain(rows: DataFrame | pa.Table) -> pa.Table:
+def without_zones(rows: DataFrame | pa.Table) -> pa.Table:
+    """A result with its UTC times made naive, as DuckDB returns them."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types)))
