@@ -7,11 +7,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.jobs.landing import land_files
-from closequarters.jobs.publishing import investigate_folder
+from closequarters.jobs.publishing import CHARTS, investigate_folder
 from closequarters.plans import (
     encounters,
     learned,
@@ -65,13 +66,15 @@ def _incident(options: argparse.Namespace) -> None:
     )
     spark, corrections = _spark(), list(dict(options.override).items())
     overrides = spark.createDataFrame(corrections, SCHEMAS["type_overrides"]) if corrections else None
-    report = investigate_folder(
-        spark, options.input_dir, options.output_dir, overrides, settings, options.pattern
-    )
+    folders, draw = (options.input_dir, options.output_dir), bool(options.chart)
+    report = investigate_folder(spark, *folders, overrides, settings, options.pattern, draw)
     if report.isEmpty():
         print("No cargo ship and tug met within the limits.")
-    else:
-        report.show(truncate=False, vertical=True)
+        return
+    report.show(truncate=False, vertical=True)
+    if draw:
+        chart = Store(spark, options.output_dir).read(CHARTS).first()
+        options.chart.write_text(chart["svg"], encoding="utf-8")
 
 
 def _land(options: argparse.Namespace) -> None:
@@ -134,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         "--override", action="append", default=[], type=_override, metavar="MMSI=TYPE",
         help="set a vessel's type by hand; may be repeated",
     )
+    incident.add_argument("--chart", type=Path, help="also draw the incident to this SVG file")
     incident.add_argument("--strict", action="store_true", help="fail on a malformed cell")
     incident.add_argument("--across-minutes", action="store_true", help="pair by time difference")
     incident.add_argument("--symmetric-roles", action="store_true", help="ignore the order of ids")

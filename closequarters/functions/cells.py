@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ REPORT_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
 # Spark's casts also accept NaN, hexadecimal, type suffixes and control characters as padding.
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_CHARACTERS = r"\A[ 0123456789+.eE-]+\z"
-_REPORT_TIME_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 
 
 def parse_mmsi(cell: ColumnOrName) -> Column:
@@ -25,14 +26,16 @@ def parse_decimal(cell: ColumnOrName) -> Column:
     """A finite decimal number, with any spaces around it ignored."""
     cell = column(cell)
     number = F.when(cell.rlike(_DECIMAL_CHARACTERS), cell).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # Modulo infinity turns an overflow into NaN. A comparison would parse the cell a second time.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_report_time(cell: ColumnOrName) -> Column:
     """A real date and time in ``REPORT_TIME_FORMAT``, read as UTC in any session time zone."""
     cell = column(cell)
     in_utc = F.try_to_timestamp(F.concat(cell, F.lit("Z")), F.lit(REPORT_TIME_FORMAT + "X"))
-    return F.when(cell.rlike(_REPORT_TIME_SHAPE), in_utc)
+    plain_year = (F.octet_length(cell) == len(REPORT_TIME_FORMAT)) & ~cell.contains("/0000")
+    return F.when(plain_year, in_utc)
 
 
 CELL_PARSERS = {

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import operator
+import re
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +19,8 @@ UNKNOWN_TYPE = "Unknown"
 
 
 def mentions_any(text: ColumnOrName, words: Iterable[str]) -> Column:
-    """Whether ``text`` contains one of the lower-case ``words``, in any case."""
-    lowered = F.lower(text)
-    return reduce(operator.or_, (lowered.contains(word) for word in words))
+    """Whether ``text`` contains one of ``words``, in any case."""
+    return column(text).rlike("(?i)" + "|".join(map(re.escape, words)))
 
 
 def is_cargo(vessel_type: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import utc_date
+from closequarters.operators.charts import draw_cases
 from closequarters.operators.reports import case_reports, incident_report
 from closequarters.operators.search import EncounterSearch
 from closequarters.settings import DEFAULTS, Settings
@@ -19,12 +20,14 @@ from closequarters.sources.store import Store
 TRACKS = "tracks"
 PROFILES = "profiles"
 APPROACHES = "approaches"
+CHARTS = "charts"
 
 
-def publish(store: Store, search: EncounterSearch) -> None:
+def publish(store: Store, search: EncounterSearch, draw: bool = False) -> None:
     """Replace the store's tracks, separation profiles and approaches, all three at once.
 
     Rows are filed under the date of their case, so a window that crosses midnight stays whole.
+    With ``draw``, a picture of each case is published along with them.
     """
     reconstruction = search.reconstruction()
     tables = {
@@ -32,9 +35,13 @@ def publish(store: Store, search: EncounterSearch) -> None:
         PROFILES: reconstruction.profiles(),
         APPROACHES: case_reports(search),
     }
+    if draw:
+        tables[CHARTS] = draw_cases(reconstruction)
     with store.update() as update:
+        update.drop(CHARTS)
         for name, rows in tables.items():
-            update.replace(name, rows.withColumn("encounter_date", utc_date("ts_a")), "encounter_date")
+            dated = rows.withColumn("encounter_date", utc_date("ts_a"))
+            update.replace(name, dated, "encounter_date")
 
 
 def publication_summary(store: Store) -> DataFrame:
@@ -62,6 +69,7 @@ def investigate_folder(
     overrides: DataFrame | None = None,
     settings: Settings = DEFAULTS,
     pattern: str = DAILY_FILE_PATTERN,
+    draw: bool = False,
 ) -> DataFrame:
     """Find the closest encounter in a folder of daily files, publish it, and return its report.
 
@@ -75,5 +83,5 @@ def investigate_folder(
     store = Store(spark, output_dir)
     with scratch_scope():
         reports = read_daily_folder(spark, input_dir, pattern)
-        publish(store, EncounterSearch.over_reports(reports, overrides, settings).closest())
+        publish(store, EncounterSearch.over_reports(reports, overrides, settings).closest(), draw)
     return incident_report(store.read(APPROACHES))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closequarters.operators.skew import lookup_join
 from closequarters.sources.scratch import stage
 
 
@@ -26,18 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         merge = stage(_least_neighbours(remaining, salt=len(merges)), "merges")
         merges.append(merge)
-        remaining = stage(
-            _distinct_edges(_rename(_rename(remaining, "src", merge), "dst", merge)), "edges"
-        )
+        contracted = _relabel(_relabel(remaining, "src", merge), "dst", merge)
+        remaining = stage(_distinct_edges(contracted), "edges")
     labels = merges.pop() if merges else remaining.toDF("node", "component")
     for merge in reversed(merges):
-        labels = _rename(merge, "component", labels)
+        labels = stage(_relabel(merge, "component", labels), "labels")
     return labels
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the ``component`` of the column ``node``; a node without edges is its own."""
-    return _rename(rows.withColumn("component", F.col(node)), "component", connected_components(edges))
+    labels = connected_components(edges)
+    return _relabel(rows.withColumn("component", F.col(node)), "component", labels)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lesser")["id"].alias("component"))
 
 
-def _rename(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in the column ``name`` by their labels, where they have one."""
-    labelled = rows.join(labels.selectExpr(f"node AS {name}", "component AS label"), name, "left")
+    labelled = lookup_join(rows, labels.toDF(name, "label"), [name])
     return labelled.withColumn(name, F.coalesce("label", name)).select(*rows.columns)

@@ -148,11 +148,11 @@ def witnesses(
     lon_reach = 2 * math.degrees(math.asin(min(1.0, range_m / (2 * EARTH_RADIUS_M) / narrowest)))
     window_s = settings.half_window_s
     reach = Reach(F.lit(lat_reach), F.lit(lon_reach), window_s, window_s)
-    scenes = episodes.selectExpr(*EPISODE_KEY, "closest_ts AS ts", "lat", "lon")
+    scenes = episodes.selectExpr(*EPISODE_KEY, "mmsi_a AS mmsi", "closest_ts AS ts", "lat", "lon")
     nearby = (
         grid_join(scenes, fixes, fixes, reach)
         .withColumnsRenamed({f"{name}_p": name for name in EPISODE_KEY})
-        .where("mmsi_h NOT IN (mmsi_a, mmsi_b)")
+        .where("mmsi_h != mmsi_b")
         .withColumn("nearest_m", haversine_m("lat_p", "lon_p", "lat_h", "lon_h"))
         .where(F.col("nearest_m") <= range_m)
     )

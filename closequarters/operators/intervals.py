@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import buckets_around, shifted, time_bucket
-from closequarters.operators.skew import lookup_join
+from closequarters.operators.skew import lookup_join, tiled_join
+
+TILE_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -30,16 +32,23 @@ class Windows:
     after_s: int
     keys: Sequence[str] = ("mmsi",)
 
-    def join(self, rows: DataFrame) -> DataFrame:
-        """One row per window and row in it, with the columns of both."""
+    def join(self, rows: DataFrame, row_id: str | None = None) -> DataFrame:
+        """One row per window and row in it, with the columns of both.
+
+        Rows that are not limited to a few per second need a ``row_id``, by which crowded windows
+        are then spread over several tasks.
+        """
         width_s = self.before_s + self.after_s
+        keys = [*self.keys, "window_bucket"]
+        rows = rows.withColumn("window_bucket", time_bucket("ts", width_s))
+        windows = self._in_buckets(width_s)
+        if row_id:
+            spread = F.xxhash64(row_id), F.xxhash64(*self.moments.columns)
+            met = tiled_join(rows, windows, keys, spread, TILE_ROWS)
+        else:
+            met = rows.join(windows, keys)
         start, end = shifted(self.anchor, -self.before_s), shifted(self.anchor, self.after_s)
-        return (
-            rows.withColumn("window_bucket", time_bucket("ts", width_s))
-            .join(self._in_buckets(width_s), [*self.keys, "window_bucket"])
-            .where(F.col("ts").between(start, end))
-            .drop("window_bucket")
-        )
+        return met.where(F.col("ts").between(start, end)).drop("window_bucket")
 
     def narrow(self, rows: DataFrame, bucket_s: int | None = None) -> DataFrame:
         """Each row whose time bucket touches a window, once: a cheap superset of the rows needed."""

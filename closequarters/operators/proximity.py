@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import buckets_around, seconds_between, time_bucket
 from closequarters.functions.geo import haversine_m, metres_to_degrees
-from closequarters.operators.skew import has_crowded_key, tiled_join
+from closequarters.operators.skew import crowded_keys, tiled_join
 from closequarters.settings import DEFAULTS, Settings
 
 TILE_ROWS = 2_000
@@ -33,47 +33,72 @@ class Reach:
     seconds: int
     bucket_s: int
 
+    def own_cell(self) -> dict[str, Column]:
+        """The coordinates of the cell that holds a row."""
+        cell = {"grid_t": time_bucket("ts", self.bucket_s)}
+        for axis, degrees in (("lat", self.lat), ("lon", self.lon)):
+            cell[f"grid_{axis}"] = F.floor(F.col(axis) / (degrees * _CELL_REACHES))
+        return cell
+
+    def cells_touched(self) -> dict[str, Column]:
+        """For each coordinate of ``own_cell``, the array of its values within reach of a row."""
+        cells = {"grid_t": buckets_around("ts", self.seconds, self.seconds, self.bucket_s)}
+        for axis, degrees in (("lat", self.lat), ("lon", self.lon)):
+            ends = (F.col(axis) + degrees * sign * _REACH_SLACK for sign in (-1, 1))
+            first, last = (F.floor(end / (degrees * _CELL_REACHES)) for end in ends)
+            cells[f"grid_{axis}"] = F.sequence(first, last)
+        return cells
+
 
 def grid_join(
     probes: DataFrame, homes: DataFrame, pool: DataFrame, reach: Reach, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Pair the rows, equal in ``keys``, whose ``ts``, ``lat`` and ``lon`` are within ``reach``.
+    """Pair the rows of different vessels that agree on ``keys`` and are within ``reach``.
 
-    Apart from ``keys``, the columns of ``probes`` end in ``_p`` and those of ``homes`` in ``_h``.
-    ``pool`` has the rows that both sides are drawn from. If any cell of it is crowded, as a
-    harbour's may be, the join is cut into tiles.
+    Both sides need ``mmsi``, ``ts``, ``lat`` and ``lon``. Apart from ``keys``, the columns of
+    ``probes`` come back with ``_p`` and those of ``homes`` with ``_h``. ``pool`` has the fixes
+    that both sides stem from; if any of its cells is crowded, the join is cut into tiles.
     """
-    probe_cells = {"grid_t": buckets_around("ts", reach.seconds, reach.seconds, reach.bucket_s)}
-    home_cells = {"grid_t": time_bucket("ts", reach.bucket_s)}
-    for name, value, degrees in (
-        ("grid_y", F.col("lat"), reach.lat),
-        ("grid_x", F.col("lon"), reach.lon),
-    ):
-        size, padded = degrees * _CELL_REACHES, degrees * _REACH_SLACK
-        home_cells[name] = F.floor(value / size)
-        probe_cells[name] = F.sequence(
-            F.floor((value - padded) / size), F.floor((value + padded) / size)
-        )
-
-    join_keys = [*keys, *home_cells]
+    home_cell = reach.own_cell()
     probes = probes.withColumns({"reach_lat": reach.lat, "reach_lon": reach.lon})
-    for name, cells in probe_cells.items():
+    for name, cells in reach.cells_touched().items():
         probes = probes.withColumn(name, F.explode(cells))
-
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        identity = [name for name in ("mmsi", "ts", "lat", "lon") if name in rows.columns]
-        renamed = [f"{name} AS {name}_{suffix}" for name in rows.columns if name not in join_keys]
-        return rows.selectExpr(*join_keys, *renamed, f"xxhash64({', '.join(identity)}) AS spread")
-
-    left, right = side(probes, "p"), side(homes.withColumns(home_cells), "h")
-    if has_crowded_key(pool.withColumns(home_cells), list(home_cells), TILE_ROWS):
-        met = tiled_join(left, right, join_keys, F.col("spread"), TILE_ROWS)
-    else:
-        met = left.join(right, join_keys)
-    close = met.where("abs(lat_p - lat_h) <= reach_lat_p AND abs(lon_p - lon_h) <= reach_lon_p")
+    keys = [*keys, *home_cell]
+    probes, homes = _suffixed(probes, "p", keys), _suffixed(homes.withColumns(home_cell), "h", keys)
+
+    leader = F.mode("mmsi").alias("leader")
+    crowds = crowded_keys(pool.withColumns(home_cell), list(home_cell), TILE_ROWS, leader)
+    met = probes.join(homes, keys) if crowds is None else _join_crowds(probes, homes, keys, crowds)
+    close = met.where(
+        "abs(lat_p - lat_h) <= reach_lat_p AND abs(lon_p - lon_h) <= reach_lon_p"
+        " AND mmsi_p != mmsi_h"
+    )
     if reach.seconds:
         close = close.where(F.abs(seconds_between("ts_p", "ts_h")) <= reach.seconds)
-    return close.drop(*home_cells, "spread", "reach_lat_p", "reach_lon_p")
+    return close.drop(*home_cell, "reach_lat_p", "reach_lon_p")
+
+
+def _suffixed(rows: DataFrame, suffix: str, keys: Sequence[str]) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    return rows.selectExpr(*keys, *[f"{name} AS {name}_{suffix}" for name in others])
+
+
+def _join_crowds(
+    probes: DataFrame, homes: DataFrame, keys: Sequence[str], crowds: DataFrame
+) -> DataFrame:
+    """A tiled join in which the vessel that fills a cell most is never compared with itself.
+
+    Every other vessel has fewer pairs with itself than with that one, so one flooding id cannot
+    make the join do much more work than its result needs.
+    """
+    cell = [name for name in keys if name in crowds.columns]
+    leaders = crowds.select(*cell, "leader")
+    sought_by = F.expr("explode(if(mmsi_h != leader, array(true, false), array(false)))")
+    probes = probes.join(leaders, cell, "left").withColumn("leads", F.expr("mmsi_p <=> leader"))
+    homes = homes.join(leaders, cell, "left").withColumn("leads", sought_by)
+    spread = tuple(F.expr(f"xxhash64(mmsi_{s}, ts_{s}, lat_{s}, lon_{s})") for s in "ph")
+    sides = probes.drop("leader"), homes.drop("leader")
+    return tiled_join(*sides, [*keys, "leads"], spread, TILE_ROWS).drop("leads")
 
 
 def near_pairs(
@@ -119,7 +144,7 @@ def near_pairs(
 
     # Two fixes that both pass both tests meet twice, once each way; the ascending one is kept.
     met = grid_join(probes, homes, fixes, reach, keys).where(
-        "mmsi_p < mmsi_h OR (mmsi_p > mmsi_h AND NOT (both_kinds_p AND both_kinds_h))"
+        "mmsi_p < mmsi_h OR NOT (both_kinds_p AND both_kinds_h)"
     )
     ascending = "mmsi_p < mmsi_h" if between else "true"
     pairs = met.selectExpr(

@@ -12,6 +12,7 @@ from closequarters.functions.geo import KNOT_M_PER_S, NAUTICAL_MILE_M, haversine
 from closequarters.functions.vessels import trimmed_or_null
 from closequarters.operators.cleaning import has_believable_speed, is_in_box
 from closequarters.operators.points import MAX_STEP_S, step_metres, step_seconds, with_neighbours
+from closequarters.operators.skew import lookup_join
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import stage
 
@@ -48,7 +49,8 @@ def heavy_reporters(reports: DataFrame, min_share: float = 0.01) -> DataFrame:
     counted = reports.groupBy("file_date", parse_mmsi("mmsi").alias("mmsi"))
     per_id = stage(counted.agg(F.count("*").alias("reports")), "reporters").dropna()
     per_day = per_id.groupBy("file_date").agg(F.sum("reports").alias("day_reports"))
-    return per_id.join(per_day, "file_date").where(F.col("reports") > F.col("day_reports") * min_share)
+    shares = lookup_join(per_id, per_day, ["file_date"], "inner")
+    return shares.where(F.col("reports") > F.col("day_reports") * min_share)
 
 
 def shared_ids(

@@ -19,6 +19,7 @@ from closequarters.operators.detection import CASE_KEY, SIDES, per_vessel
 from closequarters.operators.intervals import Windows
 from closequarters.operators.points import mean_position
 from closequarters.settings import DEFAULTS, Settings
+from closequarters.sources.scratch import stage
 
 TRACK_COLUMNS = ("side", "seq", "mmsi", "name", "ts", "lat", "lon", "sog", "cog", "heading")
 APPROACH_COLUMNS = ("cpa_ts", "cpa_sep_m", "cpa_lat", "cpa_lon")
@@ -59,7 +60,8 @@ class Reconstruction:
         seconds = self._per_second(F.min("ordinal").alias("ordinal"))
         starts = seconds.groupBy(*self.key, "side", "mmsi").agg(F.min("ordinal").alias("start"))
         reach = self.settings.half_window_s
-        members = Windows(starts, "ts_a", reach, reach, [*self.by, "mmsi"]).join(self.fixes)
+        windows = Windows(stage(starts, "track-starts"), "ts_a", reach, reach, [*self.by, "mmsi"])
+        members = windows.join(self.fixes, row_id="fix_id")
         return (
             expand_copies(members, most_copies(self.fixes))
             .withColumn("seq", F.expr("cast(ordinal - start + copy + 1 AS int)"))
@@ -91,6 +93,11 @@ class Reconstruction:
         )
         return sides.withColumn("refinable", F.min("fixes").over(Window.partitionBy(*self.key)) > 1)
 
+    def observations(self, *aggregates: Column) -> DataFrame:
+        """One row per case, side and second with a fix: mean position, count and ``aggregates``."""
+        observed = self._per_second(*mean_position(row_weight(self.fixes)), *aggregates)
+        return observed.withColumn("t", seconds_between("ts_a", "ts"))
+
     def legs(self) -> DataFrame:
         """Cut each window at every observation of either side, so both sail straight in each leg.
 
@@ -98,7 +105,7 @@ class Reconstruction:
         ``to_<side>`` are that side's observations around it, null before its first and after its
         last. ``refinable`` says that both sides have more than one fix in the window.
         """
-        return self._legs(self._observations())
+        return self._legs(self.observations())
 
     def ticks(self, latest: Sequence[str] = ()) -> DataFrame:
         """One row per case and tick ``ts`` of the common clock, with both positions and ``sep_m``.
@@ -106,7 +113,7 @@ class Reconstruction:
         The columns in ``latest`` of each side's last fix so far appear in ``from_<side>``.
         """
         last = [F.max_by(name, "ordinal").alias(name) for name in latest]
-        return self._ticks(self._legs(self._observations(*last), latest))
+        return self._ticks(self._legs(self.observations(*last), latest))
 
     def resampled_tracks(self) -> DataFrame:
         """Each side at every tick: unknown before its first fix, ``held`` after its last."""
@@ -134,7 +141,7 @@ class Reconstruction:
         """``approaches`` with each side's hardest braking and the box around both tracks."""
         corners = {f"{end}_{axis}": (end, axis) for end in ("min", "max") for axis in _AXES}
         extent = [F.expr(f"{end}({axis}) AS {name}") for name, (end, axis) in corners.items()]
-        observations = self._observations(*extent, *_speed_steps())
+        observations = self.observations(*extent, *_speed_steps())
         totals = {name: F.expr(f"{end}({name})") for name, (end, _) in corners.items()}
         for side in SIDES:
             totals[f"min_sog_delta_{side}"] = F.expr(f"min(if(side = '{side}', step, NULL))")
@@ -146,10 +153,6 @@ class Reconstruction:
         seconds = self.fixes.groupBy(*self.by, "mmsi", "ts").agg(*aggregates)
         return case_windows(self.cases.selectExpr(*self.key), self.settings, self.by).join(seconds)
 
-    def _observations(self, *aggregates: Column) -> DataFrame:
-        observed = self._per_second(*mean_position(row_weight(self.fixes)), *aggregates)
-        return observed.withColumn("t", seconds_between("ts_a", "ts"))
-
     def _entered(self) -> Column:
         """Whether the step into a second starts inside the window."""
         return seconds_between("prev_ts", "ts_a") <= self.settings.half_window_s

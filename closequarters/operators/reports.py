@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import utc_date, utc_text
@@ -20,6 +20,7 @@ from closequarters.operators.detection import (
     match_encounters,
     per_vessel,
 )
+from closequarters.operators.ranking import ranked_top, with_rank_among
 from closequarters.operators.reconstruction import APPROACH_COLUMNS
 from closequarters.operators.search import EPISODE_KEY, EncounterSearch
 from closequarters.settings import DEFAULTS, Settings
@@ -51,8 +52,6 @@ MAP_PADDING_SHARE = 0.35
 MAP_MIN_PADDING_DEG = {"lat": 0.03, "lon": 0.05}
 SHARP_TURN_MARK = "[HARD MANEUVER DETECTED]"
 
-_RANK_BINS_PER_E_FOLD = 1_000
-
 
 def case_reports(search: EncounterSearch) -> DataFrame:
     """One row per case with its closest approach, braking and turning, at full precision."""
@@ -73,23 +72,21 @@ def caption() -> Column:
     return F.concat_ws(" ", summary, F.when(F.col("cog_anomaly_detected"), SHARP_TURN_MARK))
 
 
-def map_frames(search: EncounterSearch) -> DataFrame:
-    """What a map of each case needs besides the tracks: extent, labels, marker and caption."""
+def with_map_frame(outcomes: DataFrame) -> DataFrame:
+    """Add what a map of each case needs besides its tracks: labels, padded extent and caption."""
     frame = {f"label_{side}": vessel_label(f"name_{side}", f"mmsi_{side}") for side in SIDES}
     for axis, least_padding in MAP_MIN_PADDING_DEG.items():
         low, high = F.col(f"min_{axis}"), F.col(f"max_{axis}")
         padding = F.greatest((high - low) * MAP_PADDING_SHARE, F.lit(least_padding))
         frame |= {f"{axis}_min": low - padding, f"{axis}_max": high + padding}
-    framed = search.reconstruction().outcomes().withColumns(frame)
-    return framed.select(*CASE_KEY, *frame, "cpa_lat", "cpa_lon", caption().alias("caption"))
+    return outcomes.withColumns(frame).withColumn("caption", caption())
 
 
-def ranked_top(rows: DataFrame, order: Column, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows by ``order``, numbered from 1. Only these rows are ever together."""
-    leaders = rows.select(order.alias("place"), F.struct(*rows.columns).alias("row"))
-    listed = leaders.orderBy("place").limit(count).agg(F.collect_list(F.struct("place", "row")).alias("top"))
-    numbered = listed.select(F.posexplode(F.sort_array("top")))
-    return numbered.select((F.col("pos") + 1).alias(rank), "col.row.*")
+def map_frames(search: EncounterSearch) -> DataFrame:
+    """One row per case with the labels, extent, marker and caption of its map."""
+    extent = ["lat_min", "lat_max", "lon_min", "lon_max"]
+    framed = with_map_frame(search.reconstruction().outcomes())
+    return framed.select(*CASE_KEY, "label_a", "label_b", *extent, "cpa_lat", "cpa_lon", "caption")
 
 
 def closest_encounters(search: EncounterSearch, count: int = 100) -> DataFrame:
@@ -113,18 +110,8 @@ def closest_episodes(search: EncounterSearch, count: int = 100) -> DataFrame:
     """The ``count`` episodes with the least rebuilt distance, and their rank by raw distance."""
     shown = [*EPISODE_KEY, "sep_m", "cpa_ts", "cpa_sep_m", "refinable"]
     rebuilt = search.episode_reconstruction().approaches().select(*shown)
-    top = stage(ranked_top(rebuilt, F.struct("cpa_sep_m", *EPISODE_KEY), count, "cpa_rank"), "top")
-
-    # A rank is the size of the nearer bins of a histogram plus the place inside the own bin,
-    # so the episodes are never sorted as a whole. Logarithmic bins number under 17,000.
-    in_bin = F.floor(F.log1p("sep_m") * _RANK_BINS_PER_E_FOLD).alias("bin")
-    place = F.struct("sep_m", *EPISODE_KEY)
-    rivals = search.episodes.select(in_bin, place.alias("rival"))
-    nearer = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = rivals.groupBy("bin").count().select("bin", F.sum("count").over(nearer).alias("nearer"))
-    leaders = top.select("*", in_bin).join(bins, "bin")
-    raw_rank = F.count_if(F.col("rival") <= place) + F.coalesce(F.max("nearer"), F.lit(0))
-    ranked = rivals.join(F.broadcast(leaders), "bin").groupBy(*top.columns).agg(raw_rank.alias("raw_rank"))
+    top = ranked_top(rebuilt, F.struct("cpa_sep_m", *EPISODE_KEY), count, "cpa_rank")
+    ranked = with_rank_among(stage(top, "top"), search.episodes, "sep_m", EPISODE_KEY, "raw_rank")
     return ranked.select(F.col("cpa_rank").cast("long"), "raw_rank", *shown)
 
 

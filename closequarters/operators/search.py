@@ -116,9 +116,10 @@ class EncounterSearch:
         best = self.matches.groupBy(*self.by).agg(F.min(F.struct(*MATCH_ORDER)).alias("best"))
         return self.narrowed_to(best.select(*self.by, "best.*"))
 
-    def reconstruction(self) -> Reconstruction:
-        """The full reconstruction of every case."""
-        return Reconstruction(self.cases, self.surroundings, self.settings, self.by)
+    def reconstruction(self, only: DataFrame | None = None) -> Reconstruction:
+        """The full reconstruction of every case, or of those whose keys are in ``only``."""
+        cases = self.cases if only is None else self.cases.join(only, only.columns, "left_semi")
+        return Reconstruction(cases, self.surroundings, self.settings, self.by)
 
     def track_reconstruction(self) -> Reconstruction:
         """A reconstruction of the tracks alone, which needs no values of the matched fixes."""

@@ -49,7 +49,7 @@ def sequence_fixes(
         "strip": F.floor(F.col("lat") * _STRIPS_PER_DEGREE),
     }
     for name, cut in finer_cuts.items():
-        crowded = crowded_keys({"parts": sliced}, slices, SLICE_ROWS)
+        crowded = crowded_keys(sliced, slices, SLICE_ROWS)
         if crowded is None:
             break
         sliced, rows = (_cut(table, crowded, slices, name, cut) for table in (sliced, rows))
@@ -82,9 +82,9 @@ def _cut(
     rows: DataFrame, crowded: DataFrame, slices: Sequence[str], name: str, cut: Column
 ) -> DataFrame:
     """Number the finer slices of crowded slices. Seeds get the lowest number, as they come first."""
-    is_cut = F.col("parts").isNotNull() & F.col("fix_id").isNotNull()
+    is_cut = F.col("load").isNotNull() & F.col("fix_id").isNotNull()
     marked = rows.join(crowded, list(slices), "left")
-    return marked.withColumn(name, F.when(is_cut, cut).otherwise(_UNCUT)).drop("parts")
+    return marked.withColumn(name, F.when(is_cut, cut).otherwise(_UNCUT)).drop("load")
 
 
 def _copies_before(order: Window) -> Column:

@@ -5,8 +5,7 @@ Sampling is used only to decide where rows are sent. It never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,72 +21,66 @@ _SURELY_SMALL_BYTES = 1 << 20
 
 
 def crowded_keys(
-    tables: Mapping[str, DataFrame], keys: Sequence[str], row_limit: int
+    rows: DataFrame, keys: Sequence[str], row_limit: int, *details: Column
 ) -> DataFrame | None:
-    """The keys with more than about ``row_limit`` rows in one of ``tables``; None if there are none.
+    """The keys with more than about ``row_limit`` rows, or None if there are none.
 
-    The result has one column per table, under the table's name, that says into how many parts
-    the key's rows should be split. It is marked for broadcast and holds the
-    ``MAX_BROADCAST_ROWS`` fullest keys at most; any other key is too small a share to matter.
+    Each comes with ``load``, its estimated rows over ``row_limit``, and with the aggregates
+    ``details`` of its sampled rows. The result is marked for broadcast and holds the
+    ``MAX_BROADCAST_ROWS`` fullest keys at most; any other is too small a share to matter.
     """
-    crowded = _count_parts(tables, keys, row_limit)
+    fraction = min(1.0, _SAMPLES_AT_LIMIT / row_limit)
+    load = (F.count("*") / (fraction * row_limit)).alias("load")
+    crowded = rows.sample(fraction, seed=0).groupBy(*keys).agg(load, *details).where("load > 1")
     if crowded.isEmpty():
         return None
-    splits = {name: F.least(F.greatest(name, F.lit(1)), F.lit(MAX_SPLITS)) for name in tables}
-    fullest = crowded.orderBy(F.greatest(F.lit(0), *tables).desc()).limit(MAX_BROADCAST_ROWS)
-    return F.broadcast(stage(fullest.withColumns(splits), "crowded-keys"))
-
-
-def has_crowded_key(rows: DataFrame, keys: Sequence[str], row_limit: int) -> bool:
-    """Whether some key has more than about ``row_limit`` rows."""
-    return not _count_parts({"parts": rows}, keys, row_limit).isEmpty()
-
-
-def _count_parts(tables: Mapping[str, DataFrame], keys: Sequence[str], row_limit: int) -> DataFrame:
-    fraction = min(1.0, _SAMPLES_AT_LIMIT / row_limit)
-    samples = [
-        table.sample(fraction, seed=0).selectExpr(*keys, f"'{name}' AS origin")
-        for name, table in tables.items()
-    ]
-    parts = [F.expr(f"ceil(count_if(origin = '{n}') / {fraction * row_limit}D) AS {n}") for n in tables]
-    counted = reduce(DataFrame.union, samples).groupBy(*keys).agg(*parts)
-    return counted.where(" OR ".join(f"{name} > 1" for name in tables))
+    fullest = crowded.orderBy(F.desc("load")).limit(MAX_BROADCAST_ROWS)
+    return F.broadcast(stage(fullest, "crowded-keys"))
 
 
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    spread: Column,
+    spread: tuple[Column, Column],
     tile_rows: int,
     how: str = "inner",
 ) -> DataFrame:
     """Equi-join that cuts each crowded key into tiles of about ``tile_rows`` rows a side.
 
-    A row picks its own strip of tiles by the whole number ``spread`` and is copied along it, so
-    each pair of rows meets in exactly one tile. An outer join needs unique keys on the right.
+    A row picks its strip of tiles by its side's whole number in ``spread`` and is copied along
+    it, so each pair of rows meets in exactly one tile. Joins other than the inner one need unique
+    keys on the right.
     """
-    crowded = crowded_keys({"left_parts": left, "right_parts": right}, keys, tile_rows)
+    both = left.selectExpr(*keys, "1 AS on_left").union(right.selectExpr(*keys, "0 AS on_left"))
+    crowded = crowded_keys(both, keys, tile_rows, F.avg("on_left").alias("left_share"))
     if crowded is None:
         return left.join(right, list(keys), how)
 
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
+    shares = {"left_tile": F.col("left_share"), "right_tile": 1 - F.col("left_share")}
+    parts = {
+        tile: F.least(F.greatest(F.ceil(F.col("load") * share), F.lit(1)), F.lit(MAX_SPLITS))
+        for tile, share in shares.items()
+    }
+
+    def in_tiles(rows: DataFrame, number: Column, own: str, other: str) -> DataFrame:
         return (
             rows.join(crowded, list(keys), "left")
-            .withColumn(f"{own}_tile", F.pmod(spread, own_parts))
-            .withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), other_parts - 1)))
-            .drop("left_parts", "right_parts")
+            .withColumn(own, F.pmod(number, parts[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), parts[other] - 1)))
+            .drop("load", "left_share")
         )
 
-    tiles = ["left_tile", "right_tile"]
-    tiled_left, tiled_right = in_tiles(left, "left", "right"), in_tiles(right, "right", "left")
-    return tiled_left.join(tiled_right, [*keys, *tiles], how).drop(*tiles)
+    tiled_left = in_tiles(left, spread[0], "left_tile", "right_tile")
+    tiled_right = in_tiles(right, spread[1], "right_tile", "left_tile")
+    return tiled_left.join(tiled_right, [*keys, *parts], how).drop(*parts)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small: by the size of its files if that settles it, else by a count."""
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SURELY_SMALL_BYTES:
+    plan = table._jdf.queryExecution().optimizedPlan()
+    # Spark's estimate does not see the rows that a generator adds.
+    if plan.stats().sizeInBytes() <= _SURELY_SMALL_BYTES and "Generate" not in plan.toString():
         return True
     return table.count() <= MAX_BROADCAST_ROWS
 
@@ -101,4 +94,5 @@ def lookup_join(
     if rows.isStreaming:
         return rows.join(table, list(keys), how)
     # The input split tells even identical rows apart, and is the same when a task is retried.
-    return tiled_join(rows, table, keys, F.spark_partition_id(), LOOKUP_ROWS_PER_TASK, how)
+    split = F.spark_partition_id()
+    return tiled_join(rows, table, keys, (split, split), LOOKUP_ROWS_PER_TASK, how)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.operators import approach, episodes, reports, steering, traffic
+from closequarters.operators import approach, charts, episodes, reports, steering, traffic, triage
 from closequarters.operators.search import EPISODE_KEY
 from closequarters.plans.inputs import Inputs
 
@@ -14,6 +14,18 @@ def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).search().episodes
 
 
+def episode_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each episode as a close call, a clear pass, a tow, or an artefact of bad or thin data."""
+    return triage.triage_episodes(Inputs(spark, data_dir).search())
+
+
+def episode_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An SVG picture of each episode's closest case: both tracks and their separation over time."""
+    search = Inputs(spark, data_dir).search()
+    closest = search.episodes.selectExpr("mmsi_a", "mmsi_b", "closest_ts AS ts_a")
+    return charts.draw_cases(search.reconstruction(only=closest))
+
+
 def rerank_by_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred closest episodes by rebuilt distance, as raw fixes can be 59 seconds apart."""
     return reports.closest_episodes(Inputs(spark, data_dir).search())

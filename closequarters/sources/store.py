@@ -93,9 +93,13 @@ class Update(Snapshot):
         own = f"{self.path}/{self._folder}/"
         return self._scan(table, [folder for folder in self.folders(table) if folder.startswith(own)])
 
+    def drop(self, table: str) -> None:
+        """Take the table out of the store, if it is there."""
+        self._state["tables"].pop(table, None)
+
     def replace(self, table: str, rows: DataFrame, by_date: str | None = None) -> None:
         """Make ``rows`` the whole table, divided by the date column ``by_date``."""
-        self._state["tables"].pop(table, None)
+        self.drop(table)
         self.append(table, rows, by_date)
 
     def replace_dates(
@@ -126,7 +130,7 @@ class Update(Snapshot):
         rows.write.mode("append").partitionBy("table").parquet(target)
         filled = Folder(self.spark, target).folder_names()
         for table in tables:
-            self._state["tables"].pop(table, None)
+            self.drop(table)
             name = f"table={table}"
             written = {_UNDATED: f"{self._folder}/{name}"} if name in filled else {}
             self._register(table, rows.drop("table").schema, written)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closequarters.cli import named_queries
-from closequarters.operators import copies, proximity, sequencing, skew
+from closequarters.operators import copies, intervals, proximity, sequencing, skew
 from closequarters.operators.cleaning import stage_fixes, valid_fixes
 from closequarters.operators.components import connected_components
 from closequarters.plans import sql
@@ -27,6 +27,7 @@ def everything_is_large(spark):
     }
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(proximity, "TILE_ROWS", 8)
+        patch.setattr(intervals, "TILE_ROWS", 30)
         patch.setattr(sequencing, "SLICE_ROWS", 2)
         patch.setattr(copies, "COPIES_PER_TASK", 7)
         patch.setattr(skew, "LOOKUP_ROWS_PER_TASK", 30)
@@ -58,6 +59,15 @@ def test_one_crowded_cell_is_paired_by_many_tasks(spark):
     assert largest_share(pairs) < 0.25
 
 
+def test_an_id_that_floods_one_cell_is_not_compared_with_itself(spark, monkeypatch):
+    # Compared with each other, these fixes would make a million million pairs.
+    monkeypatch.setattr(proximity, "TILE_ROWS", 2_000)
+    flood = spark.range(1_000_000).selectExpr(
+        f"{CARGO} + if(id = 0, 1, 0) AS mmsi", "timestamp_seconds(0) AS ts", "55 + id / 1e9 AS lat", "14D AS lon"
+    )
+    assert proximity.near_pairs(flood).count() == 999_999
+
+
 def test_one_endlessly_repeated_row_is_written_by_many_tasks(spark):
     rows = copies.expand_copies(frame(spark, [(1, 1_000), (2, 7)], "id bigint, copies bigint"), 1_000)
     assert sorted(map(tuple, rows.collect())) == [(1, n) for n in range(1_000)] + [(2, n) for n in range(7)]
