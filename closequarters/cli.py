@@ -65,7 +65,9 @@ def _incident(options: argparse.Namespace) -> None:
         symmetric_roles=options.symmetric_roles,
     )
     spark, corrections = _spark(), list(dict(options.override).items())
-    overrides = spark.createDataFrame(corrections, SCHEMAS["type_overrides"]) if corrections else None
+    overrides = (
+        spark.createDataFrame(corrections, SCHEMAS["type_overrides"]) if corrections else None
+    )
     folders, draw = (options.input_dir, options.output_dir), bool(options.chart)
     report = investigate_folder(spark, *folders, overrides, settings, options.pattern, draw)
     if report.isEmpty():
@@ -132,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
         "--center", nargs=2, type=float, metavar=("LAT", "LON"), help="middle of the watched box",
         default=(region.center_lat, region.center_lon),
     )
-    incident.add_argument("--radius-m", type=float, default=region.radius_m, help="reach of the box")
+    incident.add_argument(
+        "--radius-m", type=float, default=region.radius_m, help="reach of the box"
+    )
     incident.add_argument(
         "--override", action="append", default=[], type=_override, metavar="MMSI=TYPE",
         help="set a vessel's type by hand; may be repeated",
@@ -150,7 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--store-dir", help="where a query that stores tables keeps them")
-    table = command("table", _table, "read the current version of a stored table", "store_dir", "name")
+    table = command(
+        "table", _table, "read the current version of a stored table", "store_dir", "name"
+    )
     for sub in (query, table):
         sub.add_argument("--output", help="write all rows to this new Parquet folder")
 

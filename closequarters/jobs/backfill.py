@@ -35,7 +35,9 @@ def store_encounters(store: Store, reports: DataFrame, settings: Settings = DEFA
         update.replace(APPLIED_OVERRIDES, fixes.select("mmsi", "vessel_type").limit(0))
 
 
-def backfill_overrides(store: Store, overrides: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def backfill_overrides(
+    store: Store, overrides: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Make the stored encounters agree with ``overrides``; return the pairs whose count changed.
 
     Only vessels whose override is new, different or withdrawn are searched again, and only the
@@ -49,10 +51,14 @@ def backfill_overrides(store: Store, overrides: DataFrame, settings: Settings =
 
     with store.update() as update:
         corrected = stage(corrected.withColumn("corrected", F.lit(True)), "corrected")
-        fixes = lookup_join(apply_overrides(update.read(REPORTED_FIXES), wanted), corrected, ["mmsi"])
+        fixes = lookup_join(
+            apply_overrides(update.read(REPORTED_FIXES), wanted), corrected, ["mmsi"]
+        )
         kinds = (F.col("corrected").isNotNull() & has_role("type"), has_role("type"))
         matches = match_encounters(fixes, settings, between=kinds)
-        after = stage(_dated_rows(EncounterSearch(fixes, settings, matches)), "corrected-encounters")
+        after = stage(
+            _dated_rows(EncounterSearch(fixes, settings, matches)), "corrected-encounters"
+        )
 
         stored = marked = update.read(ENCOUNTERS)
         for side in SIDES:
@@ -72,7 +78,9 @@ def _dated_rows(search: EncounterSearch) -> DataFrame:
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    both = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
+    both = before.withColumn("is_new", F.lit(False)).unionByName(
+        after.withColumn("is_new", F.lit(True))
+    )
     old, new = F.count_if(~F.col("is_new")), F.count_if("is_new")
     counts = both.groupBy(*VESSEL_PAIR).agg(
         old.alias("encounters_before"),

@@ -18,7 +18,9 @@ from closequarters.sources.store import Store, Update
 
 
 def load_fixes(
-    store: Store, reports: DataFrame, overrides: DataFrame | None = None, settings: Settings = DEFAULTS
+    store: Store, reports: DataFrame, overrides: DataFrame | None = None, settings: Settings = (
+        DEFAULTS
+    )
 ) -> list[date]:
     """Merge the new deliveries of ``reports`` into the table ``fixes``; return their dates."""
     merge = partial(merge_fixes, overrides=overrides, settings=settings)
@@ -28,7 +30,7 @@ def load_fixes(
 def merge_fixes(
     update: Update, reports: DataFrame, overrides: DataFrame | None, settings: Settings
 ) -> DataFrame:
-    """Store the fixes of ``reports``, repair the steps they change, and return all fixes rewritten."""
+    """Store the fixes of ``reports`` and repair the steps they change; return all rewritten."""
     arrivals = stage_arrivals(valid_fixes(reports, overrides, settings, keep=["file_date"]))
     days, fixes = reopen_vessel_days(update, arrivals)
     stepped = sequence_fixes(fixes, by=["report_date"]).where("NOT lead_in")

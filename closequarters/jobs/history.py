@@ -64,7 +64,9 @@ def reopen_vessel_days(update: Update, arrivals: DataFrame) -> tuple[DataFrame,
 
     stored = update.read(FIXES, dates_in(days, "report_date"), like=arrivals)
     earlier = lookup_join(stored, days.select(*VESSEL_DAY), VESSEL_DAY, "inner")
-    own = arrivals.unionByName(earlier.withColumn("copies", row_weight(earlier)).select(*arrivals.columns))
+    own = arrivals.unionByName(
+        earlier.withColumn("copies", row_weight(earlier)).select(*arrivals.columns)
+    )
     lead_ins = days.where("before IS NOT NULL").selectExpr(
         *VESSEL_DAY, "before.last.*", "1L AS copies", "true AS lead_in"
     )

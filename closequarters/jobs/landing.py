@@ -36,7 +36,9 @@ def land_files(store: Store, inbox: str, pattern: str = DAILY_FILE_PATTERN) -> D
             landed = update.read_written(RAW_REPORTS)
             counts = landed.groupBy("file_name").agg(F.count("*").alias("landed_rows"))
             counted = entries.join(counts, "file_name", "left").fillna(0)
-            update.append(LEDGER, counted.select("file_name", "verdict", "landed_rows", "type_title"))
+            update.append(
+                LEDGER, counted.select("file_name", "verdict", "landed_rows", "type_title")
+            )
     return store.read(LEDGER)
 
 

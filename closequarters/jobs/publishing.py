@@ -59,7 +59,9 @@ def publication_summary(store: Store) -> DataFrame:
     for table, size in sizes.items():
         counts = store.read(table).groupBy("encounter_date").agg(F.count("*").alias(size))
         summary = summary.join(counts, "encounter_date", "left").fillna(0, [size])
-    return summary.select("encounter_date", "cases", "refinable_cases", *sizes.values(), "min_cpa_sep_m")
+    return summary.select(
+        "encounter_date", "cases", "refinable_cases", *sizes.values(), "min_cpa_sep_m"
+    )
 
 
 def investigate_folder(

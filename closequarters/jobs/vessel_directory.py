@@ -15,7 +15,7 @@ DIRECTORY = "directory"
 
 
 def update_directory(store: Store, reports: DataFrame, settings: Settings = DEFAULTS) -> list[date]:
-    """Merge the new deliveries of ``reports``, in any order, into the directory; return their dates."""
+    """Merge new deliveries, in any order, into the directory; return their dates."""
 
     def merge(update: Update, delivered: DataFrame) -> None:
         entries = directory_entries(delivered, settings)

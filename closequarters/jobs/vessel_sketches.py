@@ -19,7 +19,7 @@ _LOG_REGISTERS = 13
 
 
 def store_sketches(store: Store, fixes: DataFrame, grid: tuple[int, int] = SKETCH_GRID) -> None:
-    """Add ``fixes`` to the sketch of each cell and day. Adding the same fixes again changes nothing."""
+    """Add ``fixes`` to the sketch of each cell and day. Adding them again changes nothing."""
     key = ["cell_y", "cell_x", "report_date"]
     placed = fixes.withColumns({**map_cell(*grid), "report_date": utc_date("ts")})
     sketches = placed.groupBy(*key).agg(F.hll_sketch_agg("mmsi", _LOG_REGISTERS).alias("sketch"))
@@ -35,4 +35,6 @@ def estimate_vessels(store: Store) -> DataFrame:
     cell = ["cell_y", "cell_x"]
     days = store.read(SKETCHES).withColumn("report_day", F.col("report_date").cast("string"))
     periods = days.groupingSets([[*cell, "report_day"], cell], *cell, "report_day")
-    return periods.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vessels")).fillna("ALL")
+    return (
+        periods.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vessels")).fillna("ALL")
+    )

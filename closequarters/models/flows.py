@@ -1,4 +1,4 @@
-"""The usual ways of sailing: main flows of traffic, and vessels that go against the local custom."""
+"""The usual ways of sailing: main flows of traffic, and vessels that go against them."""
 
 from __future__ import annotations
 
@@ -53,7 +53,9 @@ def cluster_flows(minutes: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     one aggregation; passes end when moving the centres would gain under half a percent.
     """
     directions = dict(zip(_DIMENSIONS[2:], north_east(F.lit(DIRECTION_WEIGHT_KM), "cog")))
-    first_group = F.expr("cast(if(north_km < 0, 12, 0) + if(east_km < 0, 6, 0) + floor(cog / 60) AS int)")
+    first_group = F.expr(
+        "cast(if(north_km < 0, 12, 0) + if(east_km < 0, 6, 0) + floor(cog / 60) AS int)"
+    )
     placed = cruising(minutes, settings.region).withColumns(directions)
     vectors = stage(placed.select(*_DIMENSIONS, first_group.alias("flow_id")), "flow-vectors")
 
@@ -61,9 +63,13 @@ def cluster_flows(minutes: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     flows = []
     while groups:
         centres = [group["mean"] for group in groups]
-        groups = _group_statistics(vectors.select(*_DIMENSIONS, F.inline(F.array(_nearest(centres)))))
+        groups = _group_statistics(
+            vectors.select(*_DIMENSIONS, F.inline(F.array(_nearest(centres))))
+        )
         flows = [(g["flow_id"], *centres[g["flow_id"]], g["points"], g["sum_sq"]) for g in groups]
-        gain = sum(g["points"] * np.sum(np.subtract(g["mean"], centres[g["flow_id"]]) ** 2) for g in groups)
+        gain = sum(
+            g["points"] * np.sum(np.subtract(g["mean"], centres[g["flow_id"]]) ** 2) for g in groups
+        )
         if gain <= _SETTLED_GAIN * sum(group["sum_sq"] for group in groups):
             break
     centre = ", ".join(f"{name} double" for name in _DIMENSIONS)
@@ -75,7 +81,9 @@ def _group_statistics(assigned: DataFrame) -> list:
     # Nine decimals hide the order of summation; a lone value is kept exactly.
     means = [F.expr(f"if(min({d}) = max({d}), min({d}), round(avg({d}), 9))") for d in _DIMENSIONS]
     totals = assigned.groupBy("flow_id").agg(
-        F.array(*means).alias("mean"), F.count("*").alias("points"), F.sum("squared").alias("sum_sq")
+        F.array(*means).alias("mean"), F.count("*").alias("points"), F.sum("squared").alias(
+            "sum_sq"
+        )
     )
     return sorted(totals.collect())
 
@@ -85,7 +93,9 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
 
     @F.arrow_udf("flow_id int, squared double")
     def nearest(*axes: pa.Array) -> pa.Array:
-        squared = sum((np.asarray(axis)[:, None] - target) ** 2 for axis, target in zip(axes, targets.T))
+        squared = sum(
+            (np.asarray(axis)[:, None] - target) ** 2 for axis, target in zip(axes, targets.T)
+        )
         closest = [squared.argmin(axis=1).astype(np.int32), squared.min(axis=1)]
         return pa.StructArray.from_arrays(closest, ["flow_id", "squared"])
 
@@ -95,7 +105,7 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
 def course_surprise(minutes: DataFrame, grid: tuple[int, int] = COURSE_GRID) -> DataFrame:
     """Per vessel and day, how unusual its courses were for the places in which it sailed them.
 
-    A vessel is judged by all other vessels, so its own counts are taken off each total.
+    A vessel is compared with all other vessels, so its own counts are taken off each total.
     """
     cell = ["cell_y", "cell_x"]
     sector = F.floor(F.col("cog") / (360 / COURSE_SECTORS)).alias("sector")
@@ -109,7 +119,9 @@ def course_surprise(minutes: DataFrame, grid: tuple[int, int] = COURSE_GRID) ->
         return F.sum("points").over(Window.partitionBy(*cell, *group))
 
     fleet = counts.groupBy(*cell, "sector").agg(F.sum("points").alias("points"))
-    totals = fleet.select(*cell, "sector", F.col("points").alias("in_sector"), points_in().alias("in_cell"))
+    totals = fleet.select(
+        *cell, "sector", F.col("points").alias("in_sector"), points_in().alias("in_cell")
+    )
     others_alike = F.col("in_sector") - points_in("mmsi", "sector")
     others = F.col("in_cell") - points_in("mmsi")
     scored = (

@@ -77,7 +77,9 @@ def _ticks_with_features(points: DataFrame, horizon_s: int) -> DataFrame:
     at the velocity reported one point earlier.
     """
     point = F.struct(*POINT_FIELDS)
-    history = {name: F.lag(point, n).over(vessel_day()) for n, name in ((1, "prev"), (2, "earlier"))}
+    history = {
+        name: F.lag(point, n).over(vessel_day()) for n, name in ((1, "prev"), (2, "earlier"))
+    }
     steps = looking_back(points, 2 * MAX_STEP_S, history).withColumn(
         "prev", F.when(step_seconds() <= MAX_STEP_S, F.col("prev"))
     )
@@ -101,7 +103,9 @@ def _ticks_with_features(points: DataFrame, horizon_s: int) -> DataFrame:
         best = F.coalesce(now, then, step, F.lit(0.0))
         changes = [F.coalesce(other - best, F.lit(0.0)) for other in (step, then)]
         columns.append(F.col(f"last.{axis}").alias(f"from_{axis}"))
-        columns.append(F.array(*[rate * ahead for rate in (best, *changes)]).alias(f"{axis}_features"))
+        columns.append(
+            F.array(*[rate * ahead for rate in (best, *changes)]).alias(f"{axis}_features")
+        )
     return ticks.select("mmsi", "ts", "lat", "lon", *columns)
 
 
@@ -111,7 +115,7 @@ def _velocity(point: str) -> tuple[Column, Column]:
 
 
 def _fit_correction(training: DataFrame) -> list[float]:
-    """Ridge weights for what dead reckoning misses. Both axes share them, as no direction is special."""
+    """Ridge weights for what dead reckoning misses, shared by both axes."""
     per_axis = [
         F.struct(
             F.col(f"{axis}_features").alias("runs"),

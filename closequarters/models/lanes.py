@@ -44,15 +44,21 @@ def learn_lanes(samples: DataFrame) -> DataFrame:
     ``axis``; its corridor of ``width_km`` reaches two standard deviations to either side.
     """
     cells = [F.floor(F.col(axis) / CELL_KM) for axis in ("north_km", "east_km")]
-    evidence = samples.groupBy(*cells, F.floor(F.col("cog") % 180 / SECTOR_DEG).alias("sector")).agg(
+    evidence = samples.groupBy(
+        *cells, F.floor(F.col("cog") % 180 / SECTOR_DEG).alias("sector")
+    ).agg(
         F.count_distinct("mmsi").alias("vessels"),
         *[F.round(F.avg(axis), 6).alias(axis) for axis in ("north_km", "east_km")],
     )
-    votes = _votes(stage(evidence.select("sector", "vessels", "north_km", "east_km"), "lane-evidence"))
+    votes = _votes(
+        stage(evidence.select("sector", "vessels", "north_km", "east_km"), "lane-evidence")
+    )
 
     # Each cell backs only the best line it voted for; a line that so loses most of its votes
     # was the flank of a better one.
-    own_best = Window.partitionBy("sector", "north_km", "east_km").orderBy(F.desc("score"), "axis", "strip")
+    own_best = Window.partitionBy("sector", "north_km", "east_km").orderBy(
+        F.desc("score"), "axis", "strip"
+    )
     line = Window.partitionBy("axis", "strip")
     in_line = line.orderBy("along")
     backers = (
@@ -60,7 +66,9 @@ def learn_lanes(samples: DataFrame) -> DataFrame:
         .withColumn("backs", F.row_number().over(own_best) == 1)
         .withColumn("majority", F.expr("sum(if(backs, weight, -weight))").over(line) > 0)
         .where("backs AND majority")
-        .withColumn("at_station", F.sum("vessels").over(Window.partitionBy("axis", "strip", "station")))
+        .withColumn(
+            "at_station", F.sum("vessels").over(Window.partitionBy("axis", "strip", "station"))
+        )
         .withColumn("usual", F.median("at_station").over(line))
         .where(F.col("at_station") >= F.col("usual") * MIN_STATION_SHARE)
         .withColumn("breaks", F.col("along") - F.lag("along").over(in_line) > MAX_BREAK_KM)
@@ -68,7 +76,9 @@ def learn_lanes(samples: DataFrame) -> DataFrame:
     )
     lanes = _fit_centre_lines(backers).where(F.col("length_km") >= MIN_LENGTH_KM)
     busiest_first = Window.orderBy(F.desc("support"), "from_north", "from_east")
-    return stage(lanes.withColumn("lane_id", F.row_number().over(busiest_first)).drop("support"), "lanes")
+    return stage(
+        lanes.withColumn("lane_id", F.row_number().over(busiest_first)).drop("support"), "lanes"
+    )
 
 
 def _votes(evidence: DataFrame) -> DataFrame:
@@ -121,7 +131,9 @@ def _fit_centre_lines(backers: DataFrame) -> DataFrame:
 
 def _by_tile(lanes: DataFrame) -> DataFrame:
     """Each lane once for every square of ``STATION_KM`` that its corridor may touch."""
-    tiles = lanes.withColumn("station", F.expr(f"explode(sequence(0, ceil(length_km / {STATION_KM})))"))
+    tiles = lanes.withColumn(
+        "station", F.expr(f"explode(sequence(0, ceil(length_km / {STATION_KM})))")
+    )
     reach = f"(width_km + {STATION_KM}) / 2"
     for name, start, part in zip(_TILE, ("from_north", "from_east"), ("cos", "sin")):
         centre = f"{start} + station * {STATION_KM} * {part}(radians(axis))"
@@ -144,9 +156,13 @@ def on_network(positions: DataFrame, tiles: DataFrame) -> DataFrame:
     north, east = "(north_km - l.from_north)", "(east_km - l.from_east)"
     along = f"{north} * cos(radians(l.axis)) + {east} * sin(radians(l.axis))"
     across = f"{east} * cos(radians(l.axis)) - {north} * sin(radians(l.axis))"
-    holding = f"filter(lanes, l -> abs({across}) <= l.width_km / 2 AND {along} >= 0 AND {along} <= l.length_km)"
+    inside = f"abs({across}) <= l.width_km / 2 AND {along} >= 0 AND {along} <= l.length_km"
+    holding = f"filter(lanes, l -> {inside})"
     placed = positions.withColumns(
-        {tile: F.floor(F.col(axis) / STATION_KM) for tile, axis in zip(_TILE, ("north_km", "east_km"))}
+        {
+            tile: F.floor(F.col(axis) / STATION_KM)
+            for tile, axis in zip(_TILE, ("north_km", "east_km"))
+        }
     )
     return (
         lookup_join(placed, tiles, _TILE, "inner")
@@ -185,7 +201,9 @@ def junctions(tiles: DataFrame) -> DataFrame:
     )
 
 
-def lane_network(minutes: DataFrame, episodes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def lane_network(
+    minutes: DataFrame, episodes: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per lane and per junction, with the vessels and the ``episodes`` in it.
 
     For a lane, start and end span its centre line and ``angle_deg`` is its direction. A junction

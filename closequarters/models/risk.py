@@ -49,7 +49,9 @@ def score_episodes(search: EncounterSearch, notices: DataFrame) -> DataFrame:
         F.array(*features).alias("features"),
     )
     scored = with_probabilities(
-        stage(examples, "episode-features"), (False, True), numTrees=100, maxDepth=4, minInstancesPerNode=4
+        stage(
+            examples, "episode-features"
+        ), (False, True), numTrees=100, maxDepth=4, minInstancesPerNode=4
     )
     score = F.coalesce(F.col("probabilities")[1], F.lit(0.5))
     return scored.select(*EPISODE_KEY, "label", "split", score.alias("score"))

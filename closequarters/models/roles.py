@@ -32,7 +32,7 @@ def reported_role(ship_type: str) -> Column:
 
 
 def movement_profiles(points: DataFrame) -> DataFrame:
-    """Per vessel, its ``points`` and ``features``: how its speeds, turns and pauses are distributed."""
+    """Per vessel, its ``points`` and ``features``: the spread of its speeds, turns and pauses."""
     moving = F.col("sog") >= UNDER_WAY_SOG
     steering = moving & is_course("cog") & is_course("prev.cog")
     steps = with_previous(points).select(
@@ -53,11 +53,13 @@ def movement_profiles(points: DataFrame) -> DataFrame:
         for name in marks
         for mark in marks[name]
     ]
-    return steps.groupBy("mmsi").agg(F.count("*").alias("points"), F.array(*shares).alias("features"))
+    return steps.groupBy("mmsi").agg(
+        F.count("*").alias("points"), F.array(*shares).alias("features")
+    )
 
 
 def classify_roles(points: DataFrame, directory: DataFrame, min_points: int = 20) -> DataFrame:
-    """Predict the role of every vessel with ``min_points``. A fifth of the labelled are held out."""
+    """Predict the role of each vessel with ``min_points``, holding out a fifth of the labels."""
     labels = directory.select("mmsi", reported_role("ship_type").alias("label"))
     split = (
         F.when(F.col("label").isNull(), "unlabelled")
@@ -65,7 +67,9 @@ def classify_roles(points: DataFrame, directory: DataFrame, min_points: int = 20
         .otherwise(TRAIN)
     )
     vessels = movement_profiles(points).where(F.col("points") >= min_points)
-    examples = stage(vessels.join(labels, "mmsi", "left").withColumn("split", split), "vessel-profiles")
+    examples = stage(
+        vessels.join(labels, "mmsi", "left").withColumn("split", split), "vessel-profiles"
+    )
     scored = with_probabilities(
         examples, ROLES, balanced=True, numTrees=60, maxDepth=6, minInstancesPerNode=3
     )

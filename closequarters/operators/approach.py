@@ -110,7 +110,7 @@ def _at_moment(axis: str, side: str) -> Column:
 
 
 def _closest_moment() -> Column:
-    """When, from ``begin`` to ``end``, the sides are closest on the flat map drawn at ``moment``."""
+    """When, from ``begin`` to ``end``, the sides are closest on the map drawn at ``moment``."""
     squeeze = F.cos(F.radians(_at_moment("lat", "a"))) * F.cos(F.radians(_at_moment("lat", "b")))
     lat, lon = F.expr("lat_b - lat_a"), F.expr("lon_b - lon_a")
     lat_rate, lon_rate = F.expr("lat_rate_b - lat_rate_a"), F.expr("lon_rate_b - lon_rate_a")

@@ -43,7 +43,9 @@ def usable_areas(areas: DataFrame) -> DataFrame:
 
 def rejected_areas(areas: DataFrame) -> DataFrame:
     """The areas that no geofence can use, each with the reason."""
-    return with_box(areas).where(F.col("defect").isNotNull()).select("area_id", "area_name", "defect")
+    return with_box(areas).where(F.col("defect").isNotNull()).select(
+        "area_id", "area_name", "defect"
+    )
 
 
 def in_area_boxes(positions: DataFrame, areas: DataFrame) -> DataFrame:
@@ -95,7 +97,9 @@ def geofence_counts(located: DataFrame, areas: DataFrame) -> DataFrame:
         "circle_reports": F.sum("in_circle"),
         "circle_vessels": F.count_if(F.col("in_circle") > 0),
     }
-    counts = per_vessel.groupBy("area_id").agg(*[total.alias(name) for name, total in totals.items()])
+    counts = per_vessel.groupBy("area_id").agg(
+        *[total.alias(name) for name, total in totals.items()]
+    )
     listed = with_box(areas).select("area_id", F.col("defect").isNull().alias("usable"))
     return listed.join(counts, "area_id", "left").withColumns(
         {name: F.when(F.col("usable"), F.coalesce(name, F.lit(0))) for name in totals}

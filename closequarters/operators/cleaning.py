@@ -38,7 +38,7 @@ ACCEPTED = "accepted"
 
 
 def fail_on_malformed(reports: DataFrame) -> DataFrame:
-    """The same rows, but computing them fails on a malformed cell, naming file, column and value."""
+    """The same rows, but a malformed cell fails the run, naming file, column and value."""
     complaints = [
         F.concat(F.lit(f"malformed {name} '"), malformed_text(name), F.lit("'"))
         for name in CELL_PARSERS

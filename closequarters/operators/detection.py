@@ -68,7 +68,7 @@ def passed_tests(settings: Settings = DEFAULTS) -> Column:
 
 
 def match_candidates(fixes: DataFrame, settings: Settings = DEFAULTS, **pairing) -> DataFrame:
-    """Near pairs of a cargo ship and a tug that cross at speed. ``pairing`` goes to ``near_pairs``."""
+    """Near pairs of cargo and tug that cross at speed. ``pairing`` goes to ``near_pairs``."""
     pairing.setdefault("between", (is_tug_like("type"), is_cargo("type")))
     pairs = pair_fixes(fixes, settings, at_speed=True, **pairing)
     crossing = headings_cross(settings.min_crossing_deg)

@@ -41,12 +41,18 @@ def participants(episodes: DataFrame) -> DataFrame:
     return per_vessel(episodes.select(*EPISODE_KEY, "closest_ts"))
 
 
-def approach_fixes(episodes: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def approach_fixes(
+    episodes: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the structs ``a`` and ``b``: each vessel's last fix before the meeting, if it has one."""
     run_up = Windows(participants(episodes), "closest_ts", settings.half_window_s, -MEETING_S)
-    seconds = run_up.narrow(fixes).groupBy("mmsi", "ts").agg(F.max(F.struct(*TRACK_ORDER)).alias("fix"))
+    seconds = run_up.narrow(fixes).groupBy("mmsi", "ts").agg(
+        F.max(F.struct(*TRACK_ORDER)).alias("fix")
+    )
     last = [F.max(F.when(F.col("side") == side, F.col("fix"))).alias(side) for side in SIDES]
-    return episodes.join(run_up.join(seconds).groupBy(*EPISODE_KEY).agg(*last), list(EPISODE_KEY), "left")
+    return episodes.join(
+        run_up.join(seconds).groupBy(*EPISODE_KEY).agg(*last), list(EPISODE_KEY), "left"
+    )
 
 
 def geometry_measures(settings: Settings = DEFAULTS) -> dict[str, Column]:
@@ -78,7 +84,9 @@ def geometry_measures(settings: Settings = DEFAULTS) -> dict[str, Column]:
 def geometry(episodes: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How the two vessels of each episode stood to each other shortly before they met."""
     measures = geometry_measures(settings)
-    return approach_fixes(episodes, fixes, settings).withColumns(measures).select(*EPISODE_KEY, *measures)
+    return approach_fixes(episodes, fixes, settings).withColumns(measures).select(
+        *EPISODE_KEY, *measures
+    )
 
 
 def evasion(episodes: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

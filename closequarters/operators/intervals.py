@@ -21,7 +21,7 @@ TILE_ROWS = 20_000
 
 @dataclass(frozen=True)
 class Windows:
-    """For each row of ``moments``, the time from ``before_s`` before ``anchor`` to ``after_s`` after.
+    """For each of ``moments``, the time from ``before_s`` before ``anchor`` to ``after_s`` after.
 
     A row belongs to a window if it agrees on ``keys`` and its ``ts`` lies in it, ends included.
     """
@@ -51,7 +51,7 @@ class Windows:
         return met.where(F.col("ts").between(start, end)).drop("window_bucket")
 
     def narrow(self, rows: DataFrame, bucket_s: int | None = None) -> DataFrame:
-        """Each row whose time bucket touches a window, once: a cheap superset of the rows needed."""
+        """Each row whose time bucket touches a window, once: a cheap superset of those in one."""
         bucket_s = bucket_s or self.before_s + self.after_s
         keys = [*self.keys, "window_bucket"]
         return (

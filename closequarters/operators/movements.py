@@ -31,7 +31,9 @@ def sharp_turns(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     steps = with_previous(points).withColumn("turn", angular_difference("cog", "prev.cog"))
     sharp = steps.where(
         is_course("cog") & is_course("prev.cog") & (F.col("turn") >= settings.sharp_turn_deg)
-    ).withColumns({"steps": F.lit(1), "total_turn_deg": F.col("turn"), "max_turn_deg": F.col("turn")})
+    ).withColumns(
+        {"steps": F.lit(1), "total_turn_deg": F.col("turn"), "max_turn_deg": F.col("turn")}
+    )
     totals = {"steps": F.sum, "total_turn_deg": F.sum, "max_turn_deg": F.max}
     runs = step_runs(sharp, {"prev": F.min, **totals})
     return runs.select("mmsi", "start_ts", "end_ts", "prev.lat", "prev.lon", "prev.sog", *totals)
@@ -40,7 +42,7 @@ def sharp_turns(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def hard_braking(
     points: DataFrame, min_loss_kn: float = HARD_BRAKING_KN, within_s: int = 60
 ) -> DataFrame:
-    """The points at which a vessel is ``min_loss_kn`` below its top speed of the last ``within_s``."""
+    """The points that are ``min_loss_kn`` below the top speed of the last ``within_s``."""
     peak = F.max(F.struct("sog", "ts")).over(vessel_day().rangeBetween(-within_s, -1))
     losses = looking_back(points, within_s, {"peak": peak}).selectExpr(
         "mmsi",

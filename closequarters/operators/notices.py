@@ -47,12 +47,16 @@ def reconstruct_notices(
         .otherwise("too_few_fixes")
     )
     counts = [F.when(complete, F.coalesce(n, F.lit(0))).alias(n) for n in ("fixes_a", "fixes_b")]
-    rebuilt = keyed.join(Reconstruction.from_fleet(cases, fixes, settings).closest_ticks(), list(CASE_KEY), "left")
+    rebuilt = keyed.join(
+        Reconstruction.from_fleet(cases, fixes, settings).closest_ticks(), list(CASE_KEY), "left"
+    )
     return rebuilt.select("notice_id", verdict.alias("verdict"), *counts, *APPROACH_COLUMNS)
 
 
-def check_detection(notices: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each complete notice, the encounters found for it, or the test that lost its last pair."""
+def check_detection(
+    notices: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each complete notice, the encounters found, or the test that lost its last pair."""
     complete = with_vessel_pair(notices).where("complete")
     events = complete.select(*_EVENT).distinct()
     reach = settings.half_window_s

@@ -1,4 +1,4 @@
-"""Close passes between vessels of any type: nearness, overtaking, company and predicted breaches."""
+"""Close passes of vessels of any type: nearness, overtaking, company and predicted breaches."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ def predicted_breaches(
     max_range_m: float = NAUTICAL_MILE_M,
     horizon_s: float = 600.0,
 ) -> DataFrame:
-    """Pairs of ``latest_per_minute`` that would breach the safety limit on their present courses."""
+    """Pairs of ``latest_per_minute`` that would breach the safety limit if both held on."""
     north, east = north_east(F.col("sog") * KNOT_M_PER_S, "cog")
     movers = minutes.where(is_course("cog")).select(
         "mmsi", "ts", "lat", "lon", "sog", north.alias("v_lat"), east.alias("v_lon")

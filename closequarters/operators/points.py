@@ -134,7 +134,9 @@ def on_minute_clock(steps: DataFrame) -> DataFrame:
         .alias(name)
         for name in ("lat", "lon")
     ]
-    tick = F.struct(F.timestamp_seconds("tick_s").alias("ts"), *position, observed.alias("observed"))
+    tick = F.struct(
+        F.timestamp_seconds("tick_s").alias("ts"), *position, observed.alias("observed")
+    )
     return ticks.withColumn("tick", tick).drop("tick_s")
 
 

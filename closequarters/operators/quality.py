@@ -109,7 +109,9 @@ def gaps(heard: DataFrame, settings: Settings = DEFAULTS, min_gap_s: int = MAX_S
     """
     is_fix = (has_believable_speed(settings) & is_in_box(settings.region)).eqNullSafe(True)
     weight = F.when(is_fix, 1)
-    position = [weighted_mean(F.when(is_fix, F.col(axis)), weight).alias(axis) for axis in ("lat", "lon")]
+    position = [
+        weighted_mean(F.when(is_fix, F.col(axis)), weight).alias(axis) for axis in ("lat", "lon")
+    ]
     speed = F.min(F.when(is_fix, F.struct("lat", "lon", "sog")))["sog"].alias("sog")
     seconds = heard.groupBy("mmsi", "ts").agg(
         F.when(F.max(is_fix), F.struct("ts", *position, speed)).alias("point"),
@@ -119,7 +121,9 @@ def gaps(heard: DataFrame, settings: Settings = DEFAULTS, min_gap_s: int = MAX_S
     interval = Window.partitionBy("mmsi", "interval")
     intervals = (
         seconds.withColumn("interval", time_bucket("ts", min_gap_s))
-        .withColumns({"first": F.min("point").over(interval), "last": F.max("point").over(interval)})
+        .withColumns(
+            {"first": F.min("point").over(interval), "last": F.max("point").over(interval)}
+        )
         .groupBy("mmsi", "interval", "first", "last")
         .agg(
             sum_if(F.lit(True), "dropped").alias("dropped"),
@@ -128,7 +132,9 @@ def gaps(heard: DataFrame, settings: Settings = DEFAULTS, min_gap_s: int = MAX_S
         )
     )
 
-    earlier = Window.partitionBy("mmsi").orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("mmsi").orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
+    )
     so_far = F.coalesce(F.sum("dropped").over(earlier), F.lit(0))
     closing = F.col("last").withField("dropped", F.col("so_far") + F.col("before_last"))
     return (

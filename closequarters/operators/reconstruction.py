@@ -42,7 +42,9 @@ class Reconstruction:
 
     @classmethod
     def from_fleet(
-        cls, cases: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
+        cls, cases: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS, by: Sequence[
+            str
+        ] = ()
     ) -> Reconstruction:
         """A reconstruction that picks what it needs from the fixes of all vessels."""
         return cls(cases, case_windows(cases, settings, by).narrow(fixes), settings, by)
@@ -80,7 +82,9 @@ class Reconstruction:
             for axis in _AXES
         ]
         seconds = self._per_second(F.sum("copies").alias("fixes"), *ends, *_speed_steps())
-        pause = F.when(self._entered(), seconds_between("prev_ts", "ts")).when(F.col("fixes") > 1, 0)
+        pause = (
+            F.when(self._entered(), seconds_between("prev_ts", "ts")).when(F.col("fixes") > 1, 0)
+        )
         sides = seconds.groupBy(*self.key, "side").agg(
             F.sum("fixes").alias("fixes"),
             F.count("*").alias("distinct_times"),
@@ -198,7 +202,9 @@ class Reconstruction:
     def _closest(self, legs: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
         tick = "struct(sep_m AS cpa_sep_m, ts AS cpa_ts, lat_a AS cpa_lat, lon_a AS cpa_lon)"
         closest = F.expr(f"min(if(refinable AND sep_m IS NOT NULL, {tick}, NULL)) AS closest")
-        shared = F.expr(f"first(struct({', '.join(['fixes_a, fixes_b, refinable', *totals])})) AS shared")
+        shared = F.expr(
+            f"first(struct({', '.join(['fixes_a, fixes_b, refinable', *totals])})) AS shared"
+        )
         cases = self._ticks(legs).groupBy(*self.key).agg(shared, closest)
         return cases.selectExpr(*self.key, "shared.*", "closest.*")
 
@@ -221,7 +227,7 @@ def _position_at_tick(axis: str, side: str) -> str:
 
 
 def _speed_steps() -> list[Column]:
-    """Aggregates over one second's sequenced fixes: the step into it and the least one inside it."""
+    """Aggregates over a second's sequenced fixes: the step into it and the least inside it."""
     inside = "least(if(prev_ts = ts, sog - prev_sog, NULL), if(copies > 1, 0D, NULL))"
     return [
         F.expr("min(prev_ts) AS prev_ts"),

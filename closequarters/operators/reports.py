@@ -67,7 +67,9 @@ def incident_report(cases: DataFrame) -> DataFrame:
 def caption() -> Column:
     """One line that says who met, when and how close, and marks a sharp turn."""
     summary = F.format_string(
-        "%s vs %s: closest approach %.1f m at %s UTC", "label_a", "label_b", "cpa_sep_m", utc_text("cpa_ts")
+        "%s vs %s: closest approach %.1f m at %s UTC", "label_a", "label_b", "cpa_sep_m", utc_text(
+            "cpa_ts"
+        )
     )
     return F.concat_ws(" ", summary, F.when(F.col("cog_anomaly_detected"), SHARP_TURN_MARK))
 
@@ -115,7 +117,9 @@ def closest_episodes(search: EncounterSearch, count: int = 100) -> DataFrame:
     return ranked.select(F.col("cpa_rank").cast("long"), "raw_rank", *shown)
 
 
-def closest_per_area(located: DataFrame, areas: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def closest_per_area(
+    located: DataFrame, areas: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run one independent search per usable area, all in the same pass, and give each winner."""
     by = ["area_id"]
     fixes = stage_fixes(in_area_boxes(located, areas).select(*by, "center_lat", *FIX_COLUMNS))

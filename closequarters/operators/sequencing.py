@@ -81,7 +81,7 @@ def _seeds(rows: DataFrame, parent: Sequence[str], cut: str) -> DataFrame:
 def _cut(
     rows: DataFrame, crowded: DataFrame, slices: Sequence[str], name: str, cut: Column
 ) -> DataFrame:
-    """Number the finer slices of crowded slices. Seeds get the lowest number, as they come first."""
+    """Number the finer slices of crowded slices. Seeds come first, so get the lowest number."""
     is_cut = F.col("load").isNotNull() & F.col("fix_id").isNotNull()
     marked = rows.join(crowded, list(slices), "left")
     return marked.withColumn(name, F.when(is_cut, cut).otherwise(_UNCUT)).drop("load")
@@ -93,14 +93,14 @@ def _copies_before(order: Window) -> Column:
 
 
 def course_step() -> Column:
-    """The turn from ``prev_cog`` to ``cog``: 0 without an earlier course, null without a new one."""
+    """The turn from ``prev_cog`` to ``cog``: 0 without the former, null without the latter."""
     return F.when(F.col("prev_cog").isNotNull(), angular_difference("cog", "prev_cog")).otherwise(
         0.0
     )
 
 
 def list_fixes(sequenced: DataFrame, at_most: int, keep: Sequence[str] = ()) -> DataFrame:
-    """Write sequenced fixes out one row per report. A repeat follows its twin, so it never turns."""
+    """Sequenced fixes as one row per report. A repeat follows its twin, so it never turns."""
     prev_cog = F.when(F.col("copy") == 0, F.col("prev_cog")).otherwise(F.col("cog"))
     return (
         expand_copies(sequenced, at_most)

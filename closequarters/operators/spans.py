@@ -30,7 +30,7 @@ def combine(spans: DataFrame, keys: Sequence[str], measures: Measures) -> DataFr
 
 
 def number_spans(pieces: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
-    """Add ``span_no``, equal for pieces of one key that are chained by pauses of at most ``gap_s``."""
+    """Add ``span_no``, equal for pieces of one key chained by pauses of at most ``gap_s``."""
     in_order = Window.partitionBy(*keys).orderBy("start_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

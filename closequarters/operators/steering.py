@@ -30,7 +30,7 @@ PRIVILEGES = (
 ABAFT_THE_BEAM_DEG = 112.5
 NEARLY_AHEAD_DEG = 22.5
 
-# An action is late, and a run-up too short to judge, with less than this before the closest point.
+# An action is late, and a run-up too short to assess, with less than this before the closest point.
 AMPLE_TIME_S = 60
 
 _OTHER = dict(zip(SIDES, reversed(SIDES)))
@@ -44,11 +44,13 @@ def assess_steering(search: EncounterSearch) -> DataFrame:
     """
     reconstruction = search.episode_reconstruction()
     run_ups = _run_ups(search)
-    judged = reconstruction.cases.join(run_ups, reconstruction.key, "left")
-    judged = judged.withColumn("ruling", _ruling()).select("*", "ruling.*")
-    judged = judged.withColumns({f"conduct_{side}": _conduct(side) for side in SIDES})
-    per_side = [f"{name}_{side}" for side in SIDES for name in ("duty", "action", "lead_s", "conduct")]
-    return judged.selectExpr(
+    assessed = reconstruction.cases.join(run_ups, reconstruction.key, "left")
+    assessed = assessed.withColumn("ruling", _ruling()).select("*", "ruling.*")
+    assessed = assessed.withColumns({f"conduct_{side}": _conduct(side) for side in SIDES})
+    per_side = [
+        f"{name}_{side}" for side in SIDES for name in ("duty", "action", "lead_s", "conduct")
+    ]
+    return assessed.selectExpr(
         *EPISODE_KEY,
         "cpa_sep_m",
         "situation",
@@ -59,13 +61,15 @@ def assess_steering(search: EncounterSearch) -> DataFrame:
 
 
 def _run_ups(search: EncounterSearch) -> DataFrame:
-    """Per case, how each side first saw the other (structs ``a`` and ``b``), and its first action."""
+    """Per case, how each side first saw the other (structs ``a``, ``b``) and its first action."""
     reconstruction = search.episode_reconstruction()
     case = Window.partitionBy(*reconstruction.key)
     ticks = (
         reconstruction.ticks(latest=["sog", "cog", "heading", "nav_status"])
         .where("refinable AND sep_m IS NOT NULL")
-        .select(*reconstruction.key, "tick", "sep_m", *[_outlook(side).alias(side) for side in SIDES])
+        .select(
+            *reconstruction.key, "tick", "sep_m", *[_outlook(side).alias(side) for side in SIDES]
+        )
         .withColumn("first", F.min(F.struct("tick", *SIDES)).over(case))
         .withColumn("closest", F.min(F.struct("sep_m", "tick")).over(case))
         .where("tick <= closest.tick")
@@ -79,7 +83,10 @@ def _run_ups(search: EncounterSearch) -> DataFrame:
             .when(F.col(f"first.{side}.sog") - F.col(f"{side}.sog") >= HARD_BRAKING_KN, "slowed")
         )
         lead = F.when(action.isNotNull(), F.expr("closest.tick - tick"))
-        actions += [F.max_by(action, lead).alias(f"action_{side}"), F.max(lead).alias(f"lead_s_{side}")]
+        actions += [
+            F.max_by(action, lead).alias(f"action_{side}"),
+            F.max(lead).alias(f"lead_s_{side}"),
+        ]
     return ticks.groupBy(*reconstruction.key).agg(
         F.first("closest.sep_m").alias("cpa_sep_m"),
         F.expr("first(closest.tick - first.tick) AS run_up_s"),
@@ -94,7 +101,9 @@ def _outlook(side: str) -> Column:
     under_way = fix["sog"] >= UNDER_WAY_SOG
     steered = F.coalesce(*[F.when(is_course(fix[name]), fix[name]) for name in ("cog", "heading")])
     true_bearing = initial_bearing(f"lat_{side}", f"lon_{side}", f"lat_{other}", f"lon_{other}")
-    claims = [F.when(mentions_any(fix["nav_status"], words), n) for n, words in enumerate(PRIVILEGES, 1)]
+    claims = [
+        F.when(mentions_any(fix["nav_status"], words), n) for n, words in enumerate(PRIVILEGES, 1)
+    ]
     return F.struct(
         fix["sog"].alias("sog"),
         under_way.alias("under_way"),
@@ -121,7 +130,9 @@ def _ruling() -> Column:
             for own, other in _OTHER.items()
         ]
 
-    unseen = F.expr(f"run_up_s IS NULL OR run_up_s < {AMPLE_TIME_S} OR a.bearing + b.bearing IS NULL")
+    unseen = F.expr(
+        f"run_up_s IS NULL OR run_up_s < {AMPLE_TIME_S} OR a.bearing + b.bearing IS NULL"
+    )
     opposed = F.abs(signed_turn("a.course", "b.course")) >= HEAD_ON_DEG
     ahead = F.greatest(F.abs("a.bearing"), F.abs("b.bearing")) <= NEARLY_AHEAD_DEG
     astern = f"abs({{other}}.bearing) > {ABAFT_THE_BEAM_DEG} AND {{own}}.sog > {{other}}.sog"

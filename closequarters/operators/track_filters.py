@@ -35,7 +35,9 @@ def simplify(points: DataFrame, tolerance_m: float = 25.0, gap_s: int = VOYAGE_G
     """Keep the points that interpolation needs to recover all others within ``tolerance_m``."""
     kernel = partial(track_kernels.simplify, tolerance=tolerance_m / EARTH_RADIUS_M, gap_s=gap_s)
     kept = _per_vessel_day(points, [kernel], ["piece_t"])
-    return kept.select("mmsi", F.timestamp_seconds("piece_t").alias("piece_start"), "ts", "lat", "lon")
+    return kept.select(
+        "mmsi", F.timestamp_seconds("piece_t").alias("piece_start"), "ts", "lat", "lon"
+    )
 
 
 def smooth(
@@ -53,7 +55,7 @@ def _despiker(max_knots: float) -> Callable:
 
 
 def _per_vessel_day(points: DataFrame, kernels: list[Callable], counters: list[str]) -> DataFrame:
-    """Run ``kernels`` in turn over sorted vessel-days. ``counters`` are the whole numbers they add."""
+    """Run ``kernels`` in turn over sorted vessel-days. ``counters`` are the columns they add."""
     types = {"mmsi": "long", "t": "long", "lat": "double", "lon": "double"}
     types |= dict.fromkeys(counters, "long")
     day, second = time_bucket("ts", DAY_S).alias("day"), F.unix_seconds("ts").alias("t")

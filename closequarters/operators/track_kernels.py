@@ -107,7 +107,9 @@ def simplify(points: Points, tolerance: float, gap_s: int) -> Points:
         opens = np.flatnonzero(np.r_[True, np.diff(left) != 0])
         counts = np.diff(np.r_[opens, len(inner)])
         worst = np.repeat(np.maximum.reduceat(error, opens), counts)
-        pivot = np.repeat(np.minimum.reduceat(np.where(error == worst, inner, len(t)), opens), counts)
+        pivot = np.repeat(
+            np.minimum.reduceat(np.where(error == worst, inner, len(t)), opens), counts
+        )
         keep[pivot[worst > tolerance]] = True
         unsettled = (worst > tolerance) & (inner != pivot)
         left, right = np.where(inner > pivot, pivot, left), np.where(inner < pivot, pivot, right)
@@ -132,7 +134,9 @@ def smooth(points: Points, model: MotionModel, gap_s: int) -> Points:
     dt[starts] = 0
     one, zero = np.ones_like(dt), np.zeros_like(dt)
     motion = np.array([[one, dt], [zero, one]]).transpose(2, 0, 1)
-    noise = model.acceleration * np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]]).transpose(2, 0, 1)
+    noise = (
+        model.acceleration * np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]]).transpose(2, 0, 1)
+    )
     prior = np.stack([seen, np.zeros_like(seen)], axis=1)
     prior_cov = np.tile(np.diag([model.initial_position, model.initial_velocity]), (len(dt), 1, 1))
     state, cov = np.empty_like(prior), np.empty_like(prior_cov)

@@ -45,7 +45,9 @@ def encounter_rates(fixes: DataFrame, episodes: DataFrame) -> DataFrame:
     )
 
 
-def hotspots(fixes: DataFrame, episodes: DataFrame, grid: tuple[int, int] = HOTSPOT_GRID) -> DataFrame:
+def hotspots(
+    fixes: DataFrame, episodes: DataFrame, grid: tuple[int, int] = HOTSPOT_GRID
+) -> DataFrame:
     """Per map cell, its episodes set against the time that vessels spent in it."""
     traffic = _presence(fixes, grid).groupBy(*_CELL).agg(
         F.count("*").alias("vessels"), F.sum("minutes").alias("vessel_minutes")
@@ -77,7 +79,9 @@ def mooring_areas(
     berths = stage(_presence(fixes.where(F.col("sog") < STILL_SOG), grid, *extents), "berths")
 
     used = berths.groupBy(*_CELL).agg(F.sum("minutes").alias("minutes"))
-    dense = used.where(F.col("minutes") >= min_minutes).select(*_CELL, F.struct(*_CELL).alias("src"))
+    dense = used.where(F.col("minutes") >= min_minutes).select(
+        *_CELL, F.struct(*_CELL).alias("src")
+    )
     # Half of the eight neighbours are enough: the other half look back.
     ahead = [
         F.expr(f"struct(cell_y + {up} AS cell_y, cell_x + {right} AS cell_x)")
@@ -97,9 +101,13 @@ def mooring_areas(
 
 def motion_quantiles(stepped_fixes: DataFrame) -> DataFrame:
     """Usual and extreme ``sog`` and ``cog_delta`` per vessel type, from mergeable sketches."""
-    grouped = stepped_fixes.select(type_group("vessel_type").alias("vessel_type"), "sog", "cog_delta")
+    grouped = stepped_fixes.select(
+        type_group("vessel_type").alias("vessel_type"), "sog", "cog_delta"
+    )
     values = grouped.unpivot("vessel_type", ["sog", "cog_delta"], "metric", "value").dropna()
     sketch = F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return values.groupBy("vessel_type", "metric").agg(
-        F.count("*").alias("n"), *[sketch[place].alias(name) for place, name in enumerate(QUANTILES)]
+        F.count("*").alias("n"), *[
+            sketch[place].alias(name) for place, name in enumerate(QUANTILES)
+        ]
     )

@@ -32,7 +32,9 @@ def _graded_pairs(fixes: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _survivors() -> list[Column]:
-    return [sum_if(F.col("passed") >= n, "copies").alias(name) for n, name in enumerate(FUNNEL_STAGES)]
+    return [
+        sum_if(F.col("passed") >= n, "copies").alias(name) for n, name in enumerate(FUNNEL_STAGES)
+    ]
 
 
 def bucket_pair_counts(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +57,9 @@ def bucket_pair_counts(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def funnel(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day, how many pairs of fixes are left after each test of detection."""
     days = _graded_pairs(fixes, settings).groupBy(utc_date("ts_a").alias("report_date"))
-    counts = bucket_pair_counts(fixes, settings).join(days.agg(*_survivors()), "report_date", "left")
+    counts = bucket_pair_counts(fixes, settings).join(
+        days.agg(*_survivors()), "report_date", "left"
+    )
     return counts.fillna(0, list(FUNNEL_STAGES))
 
 
@@ -107,7 +111,9 @@ def sweep_thresholds(
         passing = passing.withColumn(name, each_value).where(test(F.col(name)))
         combinations = combinations.withColumn(name, each_value)
     per_pair = passing.groupBy(*thresholds, *VESSEL_PAIR).agg(
-        F.sum("copies").alias("encounters"), sum_if("cog_anomaly_detected", "copies").alias("flagged")
+        F.sum("copies").alias("encounters"), sum_if(
+            "cog_anomaly_detected", "copies"
+        ).alias("flagged")
     )
     counts = per_pair.groupBy(*thresholds).agg(
         F.sum("encounters").alias("encounters"),

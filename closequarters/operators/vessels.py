@@ -33,7 +33,9 @@ def roles(fixes: DataFrame, overrides: DataFrame) -> DataFrame:
     reported = fixes.groupBy("mmsi", "vessel_type").agg(
         F.count("*").alias("fixes"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    corrected = reported.join(overrides.selectExpr("mmsi", "vessel_type AS override"), "mmsi", "left")
+    corrected = reported.join(
+        overrides.selectExpr("mmsi", "vessel_type AS override"), "mmsi", "left"
+    )
     vessel_type = F.coalesce("override", "vessel_type")
     return corrected.groupBy(
         "mmsi",
@@ -50,7 +52,7 @@ def roles(fixes: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def directory_entries(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One entry per vessel. Each detail keeps the time it was reported, so entries can be merged."""
+    """One entry per vessel. Each detail keeps its time, so that entries can be merged."""
 
     def dated(value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct("ts", value.alias("value")))
@@ -104,5 +106,9 @@ def last_seen(fixes: DataFrame) -> DataFrame:
         F.max(F.when(F.col("name") != "", fix)).alias("last_named"),
         F.count("*").alias("fixes"),
     )
-    state = [f"last.{name}" for name in ("ts", "lat", "lon", "sog", "cog", "heading", "vessel_type")]
-    return latest.select("mmsi", vessel_label("last_named.name", "mmsi").alias("label"), *state, "fixes")
+    state = [
+        f"last.{name}" for name in ("ts", "lat", "lon", "sog", "cog", "heading", "vessel_type")
+    ]
+    return latest.select(
+        "mmsi", vessel_label("last_named.name", "mmsi").alias("label"), *state, "fixes"
+    )

@@ -54,11 +54,13 @@ def encounters_symmetric_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters of cargo and tug-like vessels in either order of ids, marking those ``added``."""
     found = Inputs(spark, data_dir).search(Settings(symmetric_roles=True)).listed()
     added = (~roles_match(symmetric=False)).alias("added")
-    return found.select(*CASE_KEY, "ts_b", "type_a", "type_b", "sep_m", "cog_anomaly_detected", added)
+    return found.select(
+        *CASE_KEY, "ts_b", "type_a", "type_b", "sep_m", "cog_anomaly_detected", added
+    )
 
 
 def encounters_with_filled_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encounters after a report's missing name, type and length are taken from the vessel's others."""
+    """Encounters after missing names, types and lengths are filled from a vessel's reports."""
     inputs = Inputs(spark, data_dir)
     fixes = stage_fixes(vessels.completed_fixes(inputs.reports, inputs.overrides))
     matches = EncounterSearch(fixes).matches
@@ -82,7 +84,7 @@ def vessels_in_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per minute, the pairs that would breach the safety limit within ten minutes if neither acts."""
+    """Per minute, the pairs on course to breach the safety limit within ten minutes."""
     return passes.predicted_breaches(Inputs(spark, data_dir).minutes())
 
 

@@ -56,7 +56,7 @@ def steering_rule_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each vessel went on, stopped or fell silent afterwards, which hints at a collision."""
+    """Whether each vessel went on, or stopped or fell silent, which hints at a collision."""
     search = Inputs(spark, data_dir).search()
     return episodes.aftermath(search.episodes, search.fixes)
 

@@ -48,5 +48,5 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes of over ten minutes in a track, and whether the vessel was silent or only cleaned away."""
+    """Holes of over ten minutes in a track, and whether silence or cleaning made them."""
     return quality.gaps(ship_reports(Inputs(spark, data_dir).reports))

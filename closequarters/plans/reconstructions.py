@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def closest_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which cargo ship and tug came closest, when and where, and whether either braked or turned."""
+    """Which cargo ship and tug came closest, when and where, and if either braked or turned."""
     return reports.incident_report(reports.case_reports(Inputs(spark, data_dir).search().closest()))
 
 
@@ -56,7 +56,7 @@ def resampled_encounter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def separation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance between the vessels of each case every five seconds, against the safety limit."""
+    """Each case's separation every five seconds, set against the safety limit."""
     return Inputs(spark, data_dir).search().position_reconstruction().profiles()
 
 
@@ -67,7 +67,9 @@ def safety_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuous_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest approach of each case at any instant at which both tracks are observed."""
-    return approach.continuous_approaches(Inputs(spark, data_dir).search().position_reconstruction())
+    return approach.continuous_approaches(
+        Inputs(spark, data_dir).search().position_reconstruction()
+    )
 
 
 def notice_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +81,6 @@ def notice_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_detection_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each crew's notice, whether detection found it and, if not, which test lost it."""
     inputs = Inputs(spark, data_dir)
-    return notices.check_detection(inputs.notices, apply_overrides(inputs.fixes(), inputs.overrides))
+    return notices.check_detection(
+        inputs.notices, apply_overrides(inputs.fixes(), inputs.overrides)
+    )

@@ -12,9 +12,9 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent
 
 _MACROS = {
-    "as_mmsi": "CASE WHEN regexp_full_match({0}, ' *[+-]?[0-9]+ *') THEN try_cast({0} AS BIGINT) END",
+    "as_mmsi": "if(regexp_full_match({0}, ' *[+-]?[0-9]+ *'), try_cast({0} AS BIGINT), NULL)",
     "as_number": (
-        "CASE WHEN regexp_full_match({0}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
+        r"CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+[.]?\d*|[.]\d+)([eE][+-]?\d+)? *')"
         " AND isfinite(try_cast({0} AS DOUBLE)) THEN try_cast({0} AS DOUBLE) END"
     ),
     "as_time": (
@@ -47,7 +47,9 @@ def statement(name: str, folder: Path = _FOLDER) -> str:
 
     main = text_of(name)
     include(main)
-    definitions = ",\n".join(f"{used} AS (\n{text})" for used, text in {**tables, name: main}.items())
+    definitions = ",\n".join(
+        f"{used} AS (\n{text})" for used, text in {**tables, name: main}.items()
+    )
     return re.sub(
         rf"\b({'|'.join(_MACROS)})\(([^()]*)\)",
         lambda call: _MACROS[call[1]].format(*map(str.strip, call[2].split(","))),
@@ -56,4 +58,6 @@ def statement(name: str, folder: Path = _FOLDER) -> str:
 
 
 def _directive(word: str, text: str) -> list[str]:
-    return [name for line in re.findall(rf"^-- {word}: (.*)$", text, re.M) for name in line.split(", ")]
+    return [
+        name for line in re.findall(rf"^-- {word}: (.*)$", text, re.M) for name in line.split(", ")
+    ]

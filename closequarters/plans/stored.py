@@ -39,14 +39,18 @@ def _as_delivered(reports: DataFrame) -> Iterator[DataFrame]:
     yield reports
 
 
-def publish_reconstructions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def publish_reconstructions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Publish the tracks, profiles and approaches of all cases; return their sizes per date."""
     store = _store(spark, store_dir)
     publishing.publish(store, Inputs(spark, data_dir).search())
     return publishing.publication_summary(store)
 
 
-def report_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def report_quarantine(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store each report as accepted or quarantined; return the counts per file and verdict."""
     store = _store(spark, store_dir)
     quarantine.sort_reports(store, Inputs(spark, data_dir).reports)
@@ -61,15 +65,19 @@ def daily_fix_load(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return fix_load.daily_counts(store)
 
 
-def daily_encounter_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge all deliveries into the register of encounters per vessel pair and minute; return it."""
+def daily_encounter_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Merge all deliveries into the register of encounters per pair and minute; return it."""
     store, inputs = _store(spark, store_dir), Inputs(spark, data_dir)
     for delivered in _as_delivered(inputs.reports):
         encounter_register.update_register(store, delivered, inputs.overrides)
     return store.read(encounter_register.REGISTER).drop("encounter_date")
 
 
-def vessel_directory_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def vessel_directory_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Merge all deliveries into the directory of each vessel's latest details; return it."""
     store = _store(spark, store_dir)
     for delivered in _as_delivered(Inputs(spark, data_dir).reports):
@@ -77,14 +85,18 @@ def vessel_directory_upsert(spark: SparkSession, data_dir: str, store_dir: str |
     return vessel_directory.read_directory(store)
 
 
-def override_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def override_backfill(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store the encounters as reported, apply the type corrections, and return what they change."""
     store, inputs = _store(spark, store_dir), Inputs(spark, data_dir)
     backfill.store_encounters(store, inputs.reports)
     return backfill.backfill_overrides(store, inputs.overrides)
 
 
-def approx_vessels_per_cell(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def approx_vessels_per_cell(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of the vessels per map cell and day; return daily and overall estimates."""
     store = _store(spark, store_dir)
     vessel_sketches.store_sketches(store, Inputs(spark, data_dir).fixes())

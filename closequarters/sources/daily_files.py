@@ -93,7 +93,9 @@ def read_files(spark: SparkSession, folder: Folder, files: Iterable[DailyFile])
     return reduce(DataFrame.unionByName, scans, nothing)
 
 
-def read_daily_folder(spark: SparkSession, path: str, pattern: str = DAILY_FILE_PATTERN) -> DataFrame:
+def read_daily_folder(
+    spark: SparkSession, path: str, pattern: str = DAILY_FILE_PATTERN
+) -> DataFrame:
     """All reports in the files of a folder that match ``pattern`` and have the required columns."""
     folder = Folder(spark, path)
     return read_files(spark, folder, inspect_files(spark, folder, folder.file_names(), pattern))

@@ -91,7 +91,9 @@ class Update(Snapshot):
     def read_written(self, table: str) -> DataFrame:
         """Only the rows that this update wrote to the table."""
         own = f"{self.path}/{self._folder}/"
-        return self._scan(table, [folder for folder in self.folders(table) if folder.startswith(own)])
+        return self._scan(
+            table, [folder for folder in self.folders(table) if folder.startswith(own)]
+        )
 
     def drop(self, table: str) -> None:
         """Take the table out of the store, if it is there."""
@@ -143,7 +145,7 @@ class Update(Snapshot):
         by_date: str | None = None,
         stale: DataFrame | None = None,
     ) -> None:
-        """Insert ``rows`` in place of the stored rows with their ``key``, or with that of ``stale``.
+        """Insert ``rows`` in place of the stored rows with their ``key``, or that of ``stale``.
 
         Only the dates that occur in ``stale``, by default in ``rows``, are read and rewritten.
         """
@@ -189,7 +191,9 @@ class Store(Snapshot):
         while pending:
             parent = pending.pop()
             names = Folder(self.spark, parent).folder_names()
-            children = {f"{parent}/{n}" for n in names if parent != self.path or n.startswith("version=")}
+            children = {
+                f"{parent}/{n}" for n in names if parent != self.path or n.startswith("version=")
+            }
             pending += children & holders
             unused += children - holders - in_force
         return sorted(unused)

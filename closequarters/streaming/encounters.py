@@ -34,13 +34,15 @@ _MATCH = ("sep_m", "ts_b", "lat_a", "lon_a")
 def encounter_alerts(
     reports: DataFrame, path: str, overrides: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Keep one alert per vessel pair and minute, with its closest encounter, in ``encounter_alerts``."""
+    """Keep the closest encounter of each vessel pair and minute in ``encounter_alerts``."""
     require_minute_pairing(settings)
 
     def apply(update: Update, batch: DataFrame) -> None:
         relevant = timely_fixes(batch, overrides, settings).where(has_role("vessel_type"))
         matches = _store_and_match(update, stage_arrivals(relevant), settings)
-        closest = per_pair_and_minute(matches).agg(F.min(F.struct("sep_m", "ts_a", "ts_b")).alias("best"))
+        closest = per_pair_and_minute(matches).agg(
+            F.min(F.struct("sep_m", "ts_a", "ts_b")).alias("best")
+        )
         alerts = closest.select(
             *PAIR_MINUTE,
             "best.ts_a",

@@ -30,7 +30,7 @@ WINDOWS = "windows"
 def distinct_fixes(
     reports: DataFrame, path: str, overrides: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Append each timely fix once to ``fixes``; valid reports that are not timely go to ``untimely``."""
+    """Append each timely fix once to ``fixes``, and set the others aside in ``untimely``."""
     columns = [name for name in FIX_COLUMNS if name != "heading_raw"] + ["report_date"]
 
     def apply(update: Update, batch: DataFrame) -> None:
@@ -73,8 +73,12 @@ def area_traffic(
         in_area_circles(timely.select("mmsi", "ts", "lat", "lon", "sog"), areas)
         .withWatermark("ts", WATERMARK_DELAY)
         .groupBy("area_id", sliding, "mmsi")
-        .agg(F.count("*").alias("reports"), F.sum("sog").alias("sog"), F.max("sog").alias("max_sog"))
-        .withColumns({"window_start": F.col("window.start"), "window_date": utc_date("window.start")})
+        .agg(
+            F.count("*").alias("reports"), F.sum("sog").alias("sog"), F.max("sog").alias("max_sog")
+        )
+        .withColumns(
+            {"window_start": F.col("window.start"), "window_date": utc_date("window.start")}
+        )
         .drop("window")
     )
     key = ["area_id", "window_start"]

@@ -54,7 +54,9 @@ def voyages(
     """Keep every passage, finished or not, in ``voyages``."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        fixes = timely_fixes(batch, None, settings).selectExpr("mmsi", "ts", "1L AS fixes", "sog AS max_sog")
+        fixes = timely_fixes(batch, None, settings).selectExpr(
+            "mmsi", "ts", "1L AS fixes", "sog AS max_sog"
+        )
         _extend_spells(update, VOYAGES, fixes, gap_s, {"fixes": F.sum, "max_sog": F.max})
 
     return into_store(reports, path, apply)
@@ -69,7 +71,9 @@ def silence_alerts(
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        fixes = timely_fixes(batch, None, settings).selectExpr("mmsi", "ts", "struct(ts, sog) AS last")
+        fixes = timely_fixes(batch, None, settings).selectExpr(
+            "mmsi", "ts", "struct(ts, sog) AS last"
+        )
         dates = _extend_spells(update, HEARD_SPELLS, fixes, silence_s, {"last": F.max})
         spells = update.read(HEARD_SPELLS, dates)
         now_s = spells.agg(F.max(F.unix_seconds("end_ts"))).first()[0]
@@ -96,7 +100,9 @@ def _extend_spells(
     recent = update.read(table, dates, like=arrived).select(*arrived.columns)
     spells = (
         chain(recent.unionByName(arrived), ["mmsi"], gap_s, measures)
-        .withColumn("resumed_ts", F.lead("start_ts").over(Window.partitionBy("mmsi").orderBy("start_ts")))
+        .withColumn(
+            "resumed_ts", F.lead("start_ts").over(Window.partitionBy("mmsi").orderBy("start_ts"))
+        )
         .withColumn("resumed_date", utc_date("resumed_ts"))
     )
     update.replace_dates(table, spells, "resumed_date", dates)

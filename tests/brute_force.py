@@ -10,7 +10,9 @@ def distance_m(lat1, lon1, lat2, lon2):
 
     def unit(lat, lon):
         lat, lon = np.broadcast_arrays(np.radians(lat), np.radians(lon))
-        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
+        return np.stack(
+            [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1
+        )
 
     chord = np.linalg.norm(unit(lat1, lon1) - unit(lat2, lon2), axis=-1)
     return 2 * 6_371_000 * np.arcsin(chord / 2)

@@ -31,7 +31,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def without_zones(rows: DataFrame | pa.Table) -> pa.Table:
     """A result with its UTC times made naive, as DuckDB returns them."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    types = [
+        pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types
+    ]
     return table.cast(pa.schema(zip(table.schema.names, types)))
 
 

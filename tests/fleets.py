@@ -1,4 +1,4 @@
-"""Builders of small fleets. Every vessel, report, notice and corrupted cell is made up for the tests."""
+"""Small fleets. Every vessel, report, notice and corrupted cell is made up for the tests."""
 
 from __future__ import annotations
 
@@ -58,7 +58,9 @@ def report(
         "source_file": f"{arrived}.csv",
         **cells,
     }
-    return {name: None if cell is None else str(cell) for name, cell in row.items()} | {"file_date": arrived}
+    return {
+        name: None if cell is None else str(cell) for name, cell in row.items()
+    } | {"file_date": arrived}
 
 
 def sail(
@@ -74,12 +76,22 @@ def sail(
     speed, angle = sog * 1852 / 3600, math.radians(cog)
     runs = [(second, speed * (second - when)) for second in seconds]
     return [
-        report(mmsi, s, north + m * math.cos(angle), east + m * math.sin(angle), sog=sog, cog=cog, **cells)
+        report(
+            mmsi,
+            s,
+            north + m * math.cos(angle),
+            east + m * math.sin(angle),
+            sog=sog,
+            cog=cog,
+            **cells,
+        )
         for s, m in runs
     ]
 
 
-def crossing(when: int = 0, miss_m: float = 20, seconds: Sequence[int] = range(-300, 301, 30)) -> list[dict]:
+def crossing(
+    when: int = 0, miss_m: float = 20, seconds: Sequence[int] = range(-300, 301, 30)
+) -> list[dict]:
     """A cargo ship sailing east and a tug sailing north, ``miss_m`` to its east at ``when``."""
     times = [when + second for second in seconds]
     tug = sail(TUG, times, 0, through=(when, 0, miss_m), ship_type="Tug", vessel_length=30)
@@ -94,7 +106,9 @@ def arrow_table(rows: Sequence[dict | tuple], schema: str) -> pa.Table:
     return pa.Table.from_pylist(named, typed)
 
 
-def frame(spark: SparkSession, rows: Sequence[dict | tuple], schema: str = "position_reports") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[dict | tuple], schema: str = "position_reports"
+) -> DataFrame:
     """Rows as a DataFrame; ``schema`` is a schema string or the name of an input table."""
     return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(schema, schema)))
 
@@ -112,9 +126,19 @@ def write_tables(folder: Path, **tables: Sequence[dict | tuple]) -> str:
 
 
 def awkward_reports(seed: int = 0) -> list[dict]:
-    """Vessels milling in one small patch around midnight, with values on and next to every limit."""
+    """Vessels milling in one small patch around midnight, with values on and near every limit."""
     rng = random.Random(seed)
-    types = ["Cargo", "TUG ", "Cargo tug", "Towing", None, "General cargo", "Tanker", "cargo tug", "Tug"]
+    types = [
+        "Cargo",
+        "TUG ",
+        "Cargo tug",
+        "Towing",
+        None,
+        "General cargo",
+        "Tanker",
+        "cargo tug",
+        "Tug",
+    ]
     pauses = [0, 0, 1, 5, 20, 20, 20, 30, 59, 60, 61, 120] * 4 + [600, 601]
     reports = []
     for number, usual_type in enumerate(types):
@@ -143,22 +167,51 @@ def awkward_reports(seed: int = 0) -> list[dict]:
         for second in range(-1_800, 1_800, rng.choice([150, 200, 300])):
             drift = [metres + rng.uniform(-5, 5) for metres in berth]
             speed = rng.choice([0, 0.1, 0.4] * 4 + [0.5])
-            reports.append(report(300_000_000 + number, second, *drift, sog=speed, cog=rng.randrange(360)))
+            reports.append(
+                report(300_000_000 + number, second, *drift, sog=speed, cog=rng.randrange(360))
+            )
     for number in range(2):
-        reports += sail(400_000_000 + number, range(-900, 900, 45), 45, 8, (0, -30_000, 80 * number))
+        reports += sail(
+            400_000_000 + number, range(-900, 900, 45), 45, 8, (0, -30_000, 80 * number)
+        )
     for boat in range(3):
         route = (0, 9_000 * boat, 2_000)
-        reports += sail(444_444_444, range(-700, 700, 20 + boat), 120 * boat, 6, route, vessel_name=f"B{boat}")
+        reports += sail(
+            444_444_444, range(-700, 700, 20 + boat), 120 * boat, 6, route, vessel_name=f"B{boat}"
+        )
     reports += sail(500_000_000, [-2_000, -200, 1_601, 2 * DAY, 9 * DAY], 10, 0.01)
     reports += [report(500_000_000, second, 200_000) for second in (-2_000, -900, -900, 5, DAY)]
     reports += crossing(6 * DAY, seconds=[0]) + crossing(7 * DAY, 35, range(-700, 701, 50))
 
-    junk = [None, "", " ", "NaN", "Infinity", "1e999", "0x1p3", "7d", "\t7", "1,5", "31/02/2021 00:00:00"]
-    cells = ["mmsi", "report_time", "latitude", "longitude", "sog", "cog", "heading", "vessel_length"]
+    junk = [
+        None,
+        "",
+        " ",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "0x1p3",
+        "7d",
+        "\t7",
+        "1,5",
+        "31/02/2021 00:00:00",
+    ]
+    cells = [
+        "mmsi",
+        "report_time",
+        "latitude",
+        "longitude",
+        "sog",
+        "cog",
+        "heading",
+        "vessel_length",
+    ]
     sound = list(reports)
     reports += [rng.choice(sound) | {cell: text} for cell in cells for text in junk]
     reports += [row | {"vessel_name": "Twin", "heading": "100"} for row in rng.sample(sound, 60)]
-    reports += [row | {"file_date": row["file_date"] + timedelta(1)} for row in rng.sample(sound, 60)]
+    reports += [
+        row | {"file_date": row["file_date"] + timedelta(1)} for row in rng.sample(sound, 60)
+    ]
     reports += rng.sample(sound, 60) + [report(CARGO, 30, 10, 10, sog=14, cog=270)] * 25
     rng.shuffle(reports)
     return reports

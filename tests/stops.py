@@ -19,7 +19,9 @@ def _stop(after_commit: bool) -> Iterator[None]:
             commit(folder, name, text)
         raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(Folder, "create_text", stop)
         yield
 

@@ -34,7 +34,9 @@ def test_each_report_gets_the_first_verdict_that_applies(spark):
     reports = frame(spark, [report(CARGO, 0) | cells for cells, _ in cases])
     verdicts = cleaning.type_reports(reports).select(cleaning.report_verdict()).collect()
     assert [row[0] for row in verdicts] == [verdict for _, verdict in cases]
-    assert cleaning.valid_fixes(reports).count() == sum(verdict == "accepted" for _, verdict in cases)
+    assert cleaning.valid_fixes(reports).count() == sum(
+        verdict == "accepted" for _, verdict in cases
+    )
 
 
 def test_overrides_beat_reported_types_and_defaults_fill_only_nulls(spark):
@@ -45,7 +47,10 @@ def test_overrides_beat_reported_types_and_defaults_fill_only_nulls(spark):
     ]
     overrides = frame(spark, [(CARGO, "Cargo")], "type_overrides")
     fixes = rows_of(cleaning.valid_fixes(frame(spark, reports), overrides), "ts")
-    assert [(f["vessel_type"], f["length_m"]) for f in fixes] == [("Cargo", 20), ("Unknown", 0), ("", 90)]
+    assert (
+        [(f["vessel_type"], f["length_m"]) for f in fixes]
+        == [("Cargo", 20), ("Unknown", 0), ("", 90)]
+    )
 
 
 def test_course_steps_follow_the_previous_surviving_fix_however_old(spark):

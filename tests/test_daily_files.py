@@ -5,8 +5,6 @@ from __future__ import annotations
 import csv
 from pathlib import Path
 
-import pytest
-
 from closequarters.cli import main
 from closequarters.jobs import publishing
 from closequarters.jobs.landing import RAW_REPORTS, land_files
@@ -15,7 +13,9 @@ from closequarters.sources.store import Store
 from tests.fleets import CARGO, DAY, TUG, crossing, rows_of
 from tests.stops import stop_before_commit
 
-HEADER = "# Timestamp,MMSI,Latitude,Longitude,Navigational status,SOG,COG,Heading,Name,Ship type,Length"
+HEADER = (
+    "# Timestamp,MMSI,Latitude,Longitude,Navigational status,SOG,COG,Heading,Name,Ship type,Length"
+)
 
 
 def write_csv(path: Path, reports, variant: int = 0) -> None:
@@ -31,8 +31,14 @@ def test_reports_survive_any_header_variant_unchanged(spark, tmp_path):
     names = ["aisdk-2021-12-01.csv", "aisdk-2021-12-02 [a+b] 100%.csv"]
     for variant, name in enumerate(names):
         write_csv(tmp_path / name, reports, variant)
-    expected = [{"file_name": name} | {c: row[c] for c in HEADER_TITLES} for name in names for row in reports]
-    assert rows_of(read_daily_folder(spark, str(tmp_path)), "file_name", "mmsi", "report_time") == expected
+    expected = [
+        {"file_name": name} | {c: row[c] for c in HEADER_TITLES}
+        for name in names
+        for row in reports
+    ]
+    assert rows_of(
+        read_daily_folder(spark, str(tmp_path)), "file_name", "mmsi", "report_time"
+    ) == expected
 
 
 def test_odd_lines_and_odd_files(spark, tmp_path, caplog):
@@ -78,7 +84,9 @@ def test_each_file_is_landed_once_despite_stops_and_reruns(spark, tmp_path):
     assert (store.version, store.read(RAW_REPORTS).count()) == (version, len(reports) + 3)
 
 
-def test_incident_command_publishes_the_closest_case_and_replaces_it_on_a_rerun(spark, tmp_path, capsys):
+def test_incident_command_publishes_the_closest_case_and_replaces_it_on_a_rerun(
+    spark, tmp_path, capsys
+):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
     reports = [row | {"ship_type": "Undefined"} for row in crossing(0, 40) + crossing(DAY, 20)]
@@ -106,7 +114,9 @@ def test_incident_command_fails_clearly_without_a_matching_file(spark, tmp_path,
 
 def test_query_and_table_commands(spark, awkward_dir, tmp_path, capsys):
     store_dir, output = str(tmp_path / "store"), str(tmp_path / "counts")
-    assert main(["query", "report_quarantine", awkward_dir, "--store-dir", store_dir, "--output", output]) == 0
+    assert main(
+        ["query", "report_quarantine", awkward_dir, "--store-dir", store_dir, "--output", output]
+    ) == 0
     assert spark.read.parquet(output).where("verdict = 'bad_speed'").count()
     assert main(["table", store_dir, "quarantine"]) == 0
     assert "verdict" in capsys.readouterr().out

@@ -44,7 +44,10 @@ CANDIDATES = sorted(name for name, (_, _, expected) in PAIRS.items() if expected
 def fixes(spark):
     reports = []
     for hour, (name, (a, b, _)) in enumerate(PAIRS.items()):
-        for mmsi, cells in ((CARGO, a), (TUG, {"ship_type": "Tug", "cog": 0, "vessel_length": 30} | b)):
+        for mmsi, cells in (
+            (CARGO, a),
+            (TUG, {"ship_type": "Tug", "cog": 0, "vessel_length": 30} | b),
+        ):
             second = hour * 3_600 + cells.get("second", 0)
             reports.append(report(mmsi, **cells | {"second": second, "vessel_name": name}))
     return stage_fixes(valid_fixes(frame(spark, reports)))
@@ -64,16 +67,23 @@ def test_hull_limit_is_the_mean_length_plus_the_margin(fixes):
 
 
 @pytest.mark.parametrize(
-    ("option", "gained"), [("across_buckets", "across the minute"), ("symmetric_roles", "other and cargo")]
+    ("option", "gained"), [
+        ("across_buckets", "across the minute"),
+        ("symmetric_roles", "other and cargo"),
+    ]
 )
 def test_each_option_adds_only_the_pair_it_is_for(fixes, option, gained):
-    assert names(match_candidates(fixes, Settings(**{option: True}))) == sorted([*CANDIDATES, gained])
+    assert (
+        names(match_candidates(fixes, Settings(**{option: True}))) == sorted([*CANDIDATES, gained])
+    )
 
 
 def test_only_the_first_copy_of_a_repeated_fix_carries_its_turn(spark):
     cargo = [report(CARGO, -7_200, cog=75), *[report(CARGO, 0)] * 3]
     tug = [report(TUG, -90, cog=5), *[report(TUG, 4, 20, ship_type="Tug", cog=None)] * 2]
-    found = rows_of(EncounterSearch.over_reports(frame(spark, cargo + tug)).listed(), "max_observed_cog_delta")
+    found = rows_of(
+        EncounterSearch.over_reports(frame(spark, cargo + tug)).listed(), "max_observed_cog_delta"
+    )
     assert {row["ts_b"] for row in found} == {at(4)}
     turns = [(row["max_observed_cog_delta"], row["cog_anomaly_detected"]) for row in found]
     assert turns == [(0, False)] * 4 + [(15, True)] * 2

@@ -38,9 +38,13 @@ def test_sketches_of_overlapping_loads_count_each_vessel_once(spark, month_dir,
     store, fixes = Store(spark, str(tmp_path)), Inputs(spark, month_dir).fixes()
     for part in ("sog < 10", "sog > 5"):
         vessel_sketches.store_sketches(store, fixes.where(part))
-    found = {tuple(row[:3]): row["vessels"] for row in vessel_sketches.estimate_vessels(store).collect()}
+    found = {
+        tuple(row[:3]): row["vessels"] for row in vessel_sketches.estimate_vessels(store).collect()
+    }
 
-    days = exact.assign(y=exact["lat"] * 10 // 1, x=exact["lon"] * 5 // 1, day=exact["ts"].dt.strftime("%F"))
+    days = exact.assign(
+        y=exact["lat"] * 10 // 1, x=exact["lon"] * 5 // 1, day=exact["ts"].dt.strftime("%F")
+    )
     true = pd.concat([days, days.assign(day="ALL")]).groupby(["y", "x", "day"])["mmsi"].nunique()
     assert found == pytest.approx(true.to_dict(), rel=0.05, abs=2)
 
@@ -52,7 +56,14 @@ def test_a_sample_keeps_whole_minutes_and_about_a_tenth_of_them(spark):
         fleet.append(report(CARGO, start))
         fleet.append(report(TUG, start + 59, 20, ship_type="Tug", cog=0))
         fleet.append(report(THIRD, start + 30, 250, ship_type="Tug", cog=0))
-    found = {row["stage"]: row for row in tuning.estimate_from_sample(valid_fixes(frame(spark, fleet))).collect()}
+    found = {
+        row["stage"]: row
+        for row in tuning.estimate_from_sample(valid_fixes(frame(spark, fleet))).collect()
+    }
     chosen = found["encounters"]["sampled"]
-    assert (found["band_pairs"]["sampled"], found["role_pairs"]["sampled"]) == (3 * chosen, 2 * chosen)
-    assert found["encounters"]["estimate"] == 10 * chosen == pytest.approx(minutes, abs=9 * minutes**0.5)
+    assert (
+        (found["band_pairs"]["sampled"], found["role_pairs"]["sampled"]) == (3 * chosen, 2 * chosen)
+    )
+    assert found["encounters"]["estimate"] == 10 * chosen == pytest.approx(
+        minutes, abs=9 * minutes**0.5
+    )

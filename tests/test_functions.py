@@ -41,25 +41,47 @@ def test_ids_are_whole_numbers_of_64_bits(evaluate):
 
 
 def test_times_are_read_strictly_and_as_utc(evaluate):
-    junk = ["29/02/2021 00:00:00", "01/12/2021 24:00:00", "01/12/2021 10:00:60", "1/12/2021 10:00:00"]
-    junk += [" 01/12/2021 10:00:00", "01/12/2021", "2021-12-01T10:00:00", "01/01/0000 00:00:00", None]
+    junk = [
+        "29/02/2021 00:00:00",
+        "01/12/2021 24:00:00",
+        "01/12/2021 10:00:60",
+        "1/12/2021 10:00:00",
+    ]
+    junk += [
+        " 01/12/2021 10:00:00",
+        "01/12/2021",
+        "2021-12-01T10:00:00",
+        "01/01/0000 00:00:00",
+        None,
+    ]
     parsed = evaluate(cells.parse_report_time("c"), "c string", ["29/02/2020 23:59:59", *junk])
     assert parsed == [datetime(2020, 2, 29, 23, 59, 59, tzinfo=UTC), *[None] * len(junk)]
 
 
 def test_dates_and_text_are_utc_before_and_after_1970(evaluate):
     times = [at(-1), datetime(1969, 12, 31, 23, 59, 1, tzinfo=UTC)]
-    assert evaluate(clock.utc_date("t"), "t timestamp", times) == [date(2021, 12, 1), date(1969, 12, 31)]
+    assert evaluate(clock.utc_date("t"), "t timestamp", times) == [
+        date(2021, 12, 1),
+        date(1969, 12, 31),
+    ]
     assert evaluate(clock.utc_text("t"), "t timestamp", times) == [f"{t:%F %T}" for t in times]
 
 
 def test_time_grid_includes_both_ends_and_may_be_empty(evaluate):
     grid = clock.time_grid(F.col("a"), F.col("b"), 5)
-    assert evaluate(grid, "a bigint, b bigint", [(-5, 5), (-7, 4), (1, 4)]) == [[-5, 0, 5], [-5, 0], None]
+    assert evaluate(
+        grid, "a bigint, b bigint", [(-5, 5), (-7, 4), (1, 4)]
+    ) == [[-5, 0, 5], [-5, 0], None]
 
 
 def test_great_circle_distance(evaluate):
-    pairs = [(55, 14, 55, 14), (55, 14, 56, 14), (56, 14, 55, 14), (20, 0, -20, 180), (None, 14, 55, 14)]
+    pairs = [
+        (55, 14, 55, 14),
+        (55, 14, 56, 14),
+        (56, 14, 55, 14),
+        (20, 0, -20, 180),
+        (None, 14, 55, 14),
+    ]
     found = evaluate(geo.haversine_m(*"abcd"), "a double, b double, c double, d double", pairs)
     assert found == pytest.approx([0, 111_194.927, 111_194.927, math.pi * 6_371_000, None])
 
@@ -72,7 +94,9 @@ def test_turns_go_the_short_way(evaluate):
 
 def test_heading_falls_back_to_course_and_then_north(evaluate):
     reported = [(360, 5), (511, 5), (None, None), (-1, 5)]
-    assert evaluate(vessels.effective_heading("h", "c"), "h double, c double", reported) == [360, 5, 0, -1]
+    assert evaluate(
+        vessels.effective_heading("h", "c"), "h double, c double", reported
+    ) == [360, 5, 0, -1]
 
 
 def test_label_uses_the_id_only_without_a_name(evaluate):
@@ -83,10 +107,17 @@ def test_label_uses_the_id_only_without_a_name(evaluate):
 
 def test_segment_gap_matches_the_closest_of_many_points(evaluate):
     rng = random.Random(0)
-    touching = [(0, 0, 50, 0, 50, 90), (0, 60, 50, 90, 20, 270), (0, 0, 0, 0, 0, 0), (0, 50, 50, 90, 9, 0)]
+    touching = [
+        (0, 0, 50, 0, 50, 90),
+        (0, 60, 50, 90, 20, 270),
+        (0, 0, 0, 0, 0, 0),
+        (0, 50, 50, 90, 9, 0),
+    ]
     apart = [(0, 100, 50, 90, 20, 270), (3, 4, 0, 0, 0, 0)]
     limits = [(-80, 80), (-80, 80), (0, 60), (0, 360), (0, 60), (0, 360)]
-    layouts = touching + apart + [tuple(rng.uniform(*limit) for limit in limits) for _ in range(100)]
+    layouts = touching + apart + [
+        tuple(rng.uniform(*limit) for limit in limits) for _ in range(100)
+    ]
 
     def hull(half, heading):
         north, east = geo.north_east(F.lit(1.0), heading)
@@ -104,7 +135,9 @@ def test_segment_gap_matches_the_closest_of_many_points(evaluate):
     assert gaps == pytest.approx([closest_points(*layout) for layout in layouts], abs=0.15)
 
 
-@pytest.mark.parametrize("region", [(89.9, 0, 50_000), (0, 179.9, 50_000), (55, 14, 0), (55, 14, math.nan)])
+@pytest.mark.parametrize(
+    "region", [(89.9, 0, 50_000), (0, 179.9, 50_000), (55, 14, 0), (55, 14, math.nan)]
+)
 def test_unusable_regions_are_refused(region):
     with pytest.raises(ValueError):
         Region(*region)

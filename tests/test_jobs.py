@@ -37,7 +37,9 @@ def test_stored_fixes_equal_a_full_cleaning_after_every_run(spark, store, tmp_pa
             with stop_before_commit():
                 fix_load.load_fixes(store, frame(spark, delivered))
         fix_load.load_fixes(store, frame(spark, delivered))
-        expected = run_sql(sql.statement("clean_positions"), write_tables(tmp_path, position_reports=delivered))
+        expected = run_sql(
+            sql.statement("clean_positions"), write_tables(tmp_path, position_reports=delivered)
+        )
         assert_same_rows(store.read(FIXES).drop("file_date", "report_date"), expected)
 
     version = store.version
@@ -50,7 +52,10 @@ def test_late_fixes_complete_an_encounter_and_clear_its_turn_days_later(spark, s
     def merge(*reports):
         encounter_register.update_register(store, frame(spark, reports))
         entries = rows_of(store.read(encounter_register.REGISTER))
-        return [(entry["encounters"], entry["sharp_turn"], entry["first_known"].day) for entry in entries]
+        return [
+            (entry["encounters"], entry["sharp_turn"], entry["first_known"].day)
+            for entry in entries
+        ]
 
     assert merge(report(CARGO, 0, cog=10), report(CARGO, 5 * DAY, cog=90)) == []
     first_day = store.folders(FIXES, [at(0).date()])
@@ -61,12 +66,16 @@ def test_late_fixes_complete_an_encounter_and_clear_its_turn_days_later(spark, s
 
 def test_the_register_refuses_pairs_that_may_span_minutes(spark, store):
     with pytest.raises(ValueError, match="clock minute"):
-        encounter_register.update_register(store, frame(spark, []), settings=Settings(across_buckets=True))
+        encounter_register.update_register(
+            store, frame(spark, []), settings=Settings(across_buckets=True)
+        )
 
 
 def test_a_late_report_fills_but_never_replaces_a_newer_detail(spark, store):
     newer = report(CARGO, 100, vessel_name=" New ", ship_type=" ", vessel_length=0)
-    older = report(CARGO, 0, 500_000, vessel_name="Old", ship_type="Tug", vessel_length=30, days_late=2)
+    older = report(
+        CARGO, 0, 500_000, vessel_name="Old", ship_type="Tug", vessel_length=30, days_late=2
+    )
     for delivery in (newer, older, older):
         vessel_directory.update_directory(store, frame(spark, [delivery]))
     (entry,) = rows_of(vessel_directory.read_directory(store))
@@ -112,4 +121,6 @@ def test_published_tables_hold_each_row_once_after_a_stop(spark, store, month_di
         publishing.APPROACHES: "reconstruct_encounters",
     }
     for table, name in statements.items():
-        assert_same_rows(store.read(table).drop("encounter_date"), run_sql(sql.statement(name), month_dir))
+        assert_same_rows(
+            store.read(table).drop("encounter_date"), run_sql(sql.statement(name), month_dir)
+        )

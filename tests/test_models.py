@@ -22,11 +22,20 @@ def points_of(spark, fleet):
 
 def test_roles_are_learned_from_speed_and_only_from_training_labels(spark):
     rng = random.Random(0)
-    kinds = [("General cargo", 14), ("Towing", 9), ("Fishing", 4), ("UNKNOWN", 9), (None, 14), ("Cargo", 14)]
+    kinds = [
+        ("General cargo", 14),
+        ("Towing", 9),
+        ("Fishing", 4),
+        ("UNKNOWN", 9),
+        (None, 14),
+        ("Cargo", 14),
+    ]
     fleet, types = sail(CARGO - 1, range(19), 0), {}
     for number in range(120):
         types[CARGO + number], knots = kinds[number % len(kinds)]
-        fleet += sail(CARGO + number, range(0, 600, 30), rng.randrange(360), knots + rng.uniform(-1.5, 1.5))
+        fleet += sail(
+            CARGO + number, range(0, 600, 30), rng.randrange(360), knots + rng.uniform(-1.5, 1.5)
+        )
 
     def classify(known, partitions):
         directory = frame(spark, list(known.items()), "mmsi bigint, ship_type string")
@@ -37,7 +46,9 @@ def test_roles_are_learned_from_speed_and_only_from_training_labels(spark):
     assert [row["mmsi"] for row in found] == list(types)
     held_out = [row for row in found if row["split"] == "test"]
     assert len(held_out) == 16 and all(row["predicted"] == row["label"] for row in held_out)
-    proposed = {(types[row["mmsi"]], row["predicted"]) for row in found if row["split"] == "unlabelled"}
+    proposed = {
+        (types[row["mmsi"]], row["predicted"]) for row in found if row["split"] == "unlabelled"
+    }
     assert proposed == {("UNKNOWN", "tug_like"), (None, "cargo")}
 
     again = classify(types | {row["mmsi"]: "Tanker" for row in held_out}, 5)
@@ -54,10 +65,14 @@ def test_risk_scores_rank_unseen_close_calls_above_wide_passes(spark):
         meeting = crossing(when, (5 if close else 70) + number / 5, range(-120, 121, 60))
         fleet += [row | {"mmsi": str(int(row["mmsi"]) + 2 * number)} for row in meeting]
         outcome = "near miss" if close else "no danger"
-        notices.append((number, *ids[:: 1 if number % 4 else -1], at(when + 600), at(when), outcome))
+        notices.append(
+            (number, *ids[:: 1 if number % 4 else -1], at(when + 600), at(when), outcome)
+        )
         notices.append((-number - 1, *ids, at(when + 601), at(when), "collision"))
     search = EncounterSearch.over_reports(frame(spark, fleet))
-    found = rows_of(risk.score_episodes(search, frame(spark, notices, "incident_notices")), "start_ts")
+    found = rows_of(
+        risk.score_episodes(search, frame(spark, notices, "incident_notices")), "start_ts"
+    )
     assert [row["label"] for row in found] == [True, False] * 45
     held_out = sorted((row["score"], row["label"]) for row in found if row["split"] == "test")
     assert [label for _, label in held_out] == [False] * 15 + [True] * 15
@@ -88,18 +103,24 @@ def test_flows_are_settled_and_tighter_than_fixed_groups(request, spark, tables)
     minutes = Inputs(spark, request.getfixturevalue(tables)).minutes()
     found = flows.cluster_flows(minutes).toPandas().sort_values("flow_id")
     rows = minutes.where("sog >= 5 AND cog >= 0 AND cog < 360").toPandas()
-    north, east, course = (rows["lat"] - 55.225) * 111.132, (rows["lon"] - 14.245) * 63.385, np.radians(rows["cog"])
+    north, east, course = (
+        (rows["lat"] - 55.225) * 111.132, (rows["lon"] - 14.245) * 63.385, np.radians(rows["cog"])
+    )
     vectors = np.c_[north, east, 20 * np.cos(course), 20 * np.sin(course)]
     centres = found[["north_km", "east_km", "dir_north", "dir_east"]].to_numpy()
     squared = ((vectors[:, None] - centres) ** 2).sum(axis=2)
     nearest = squared.argmin(axis=1)
 
     def scatter(groups):
-        return sum(vectors[groups == g].var(axis=0).sum() * (groups == g).sum() for g in set(groups))
+        return sum(
+            vectors[groups == g].var(axis=0).sum() * (groups == g).sum() for g in set(groups)
+        )
 
     assert len(found) <= 24
     assert found["points"].tolist() == np.bincount(nearest).tolist()
-    np.testing.assert_allclose(found["sum_sq"], np.bincount(nearest, squared.min(axis=1)), atol=1e-9)
+    np.testing.assert_allclose(
+        found["sum_sq"], np.bincount(nearest, squared.min(axis=1)), atol=1e-9
+    )
     fixed = ((north < 0) * 12 + (east < 0) * 6 + rows["cog"] // 60).to_numpy()
     assert found["sum_sq"].sum() <= 1.01 * min(scatter(nearest), scatter(fixed))
 
@@ -124,5 +145,8 @@ def test_two_planted_lanes_and_their_junction_are_found_among_stray_traffic(spar
     assert [lane["length_km"] for lane in found] == pytest.approx([92, 92], abs=8)
     assert [lane["width_km"] for lane in found] == pytest.approx([4, 4], abs=1)
     (crossroads,) = rows_of(network.where(F.col("feature") == "junction"))
-    assert (crossroads["start_lat"], crossroads["start_lon"]) == pytest.approx(place(*junction), abs=0.01)
+    assert (
+        (crossroads["start_lat"], crossroads["start_lon"])
+        == pytest.approx(place(*junction), abs=0.01)
+    )
     assert (crossroads["angle_deg"], crossroads["episodes"]) == (pytest.approx(70, abs=1), 1)

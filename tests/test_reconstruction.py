@@ -52,7 +52,9 @@ def observations(tracks: pd.DataFrame, side: str) -> pd.DataFrame:
 
 def test_resampling_on_another_clock_matches_numpy(spark):
     seen = {-100: 0, -31: 40, -30: 90, 2: -70, 45: 10, 61: 500}
-    fleet = [report(CARGO, second, north) for second, north in seen.items()] + [report(CARGO, 2, 30)]
+    fleet = (
+        [report(CARGO, second, north) for second, north in seen.items()] + [report(CARGO, 2, 30)]
+    )
     case = frame(spark, [(CARGO, TUG, at(0))], "mmsi_a bigint, mmsi_b bigint, ts_a timestamp")
     settings = Settings(half_window_s=60, step_s=3)
     rebuilt = Reconstruction.from_fleet(case, valid_fixes(frame(spark, fleet)), settings)
@@ -70,8 +72,15 @@ def wild_fleet() -> list[dict]:
     fleet = []
     for hour, (cargo_end, tug_end) in enumerate([(80_000, 81_000), (80_000, -80_000), (0, 60_000)]):
         start = hour * 3_600
-        fleet += [report(CARGO, start, -85_000, -60_000), report(CARGO, start + 500, cargo_end, 50_000)]
-        for second, north, east in ((50, -85_000, -60_000), (60, -70_000, -10_000), (501, tug_end, 80_000)):
+        fleet += [
+            report(CARGO, start, -85_000, -60_000),
+            report(CARGO, start + 500, cargo_end, 50_000),
+        ]
+        for second, north, east in (
+            (50, -85_000, -60_000),
+            (60, -70_000, -10_000),
+            (501, tug_end, 80_000),
+        ):
             fleet.append(report(TUG, start + second, north, east, ship_type="Tug", cog=0))
     return fleet
 
@@ -91,10 +100,14 @@ def test_continuous_approach_matches_dense_sampling(request, spark, tables):
         a, b = (observations(case, side) for side in "ab")
 
         def separation(t, sides=(a, b)):
-            return distance_m(*[np.interp(t, s.index, s[axis]) for s in sides for axis in ("lat", "lon")])
+            return distance_m(
+                *[np.interp(t, s.index, s[axis]) for s in sides for axis in ("lat", "lon")]
+            )
 
         start, end = max(a.index[0], b.index[0]), min(a.index[-1], b.index[-1])
-        overlap = [(row[name] - row["ts_a"]).total_seconds() for name in ("overlap_start", "overlap_end")]
+        overlap = [
+            (row[name] - row["ts_a"]).total_seconds() for name in ("overlap_start", "overlap_end")
+        ]
         assert overlap == [start, end]
         if start > end:
             assert row["cpa_ts"] is None and row["cpa_sep_m"] is None
@@ -102,12 +115,16 @@ def test_continuous_approach_matches_dense_sampling(request, spark, tables):
         reported = (row["cpa_ts"] - row["ts_a"]).total_seconds()
         assert start <= reported <= end
         assert row["cpa_sep_m"] == pytest.approx(separation(reported), abs=0.05)
-        assert row["cpa_sep_m"] <= separation(np.linspace(start, end, 100_001)).min() * 1.0005 + 0.01
+        assert (
+            row["cpa_sep_m"] <= separation(np.linspace(start, end, 100_001)).min() * 1.0005 + 0.01
+        )
 
 
 def test_each_area_gives_what_a_search_of_that_area_alone_gives(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    found = without_zones(closest_incident_per_area(spark, awkward_dir)).sort_by("area_id").to_pylist()
+    found = (
+        without_zones(closest_incident_per_area(spark, awkward_dir)).sort_by("area_id").to_pylist()
+    )
     defects = {row["area_id"]: row["defect"] for row in rejected_areas(inputs.areas).collect()}
     assert defects == {
         8: "touches a pole",
@@ -122,7 +139,11 @@ def test_each_area_gives_what_a_search_of_that_area_alone_gives(spark, awkward_d
 
         def alone(name, area=area):
             text = sql.statement(name)
-            for column, usual in (("radius_m", "92600"), ("center_lat", "55.225"), ("center_lon", "14.245")):
+            for column, usual in (
+                ("radius_m", "92600"),
+                ("center_lat", "55.225"),
+                ("center_lon", "14.245"),
+            ):
                 text = text.replace(usual, f"'{area[column]!r}'::DOUBLE")
             return run_sql(text, awkward_dir).to_pylist()
 
@@ -136,7 +157,10 @@ def test_each_area_gives_what_a_search_of_that_area_alone_gives(spark, awkward_d
 
 def test_a_region_in_the_southern_and_western_hemispheres(spark):
     fleet = [
-        row | {"latitude": f"-{row['latitude']}", "longitude": f"-{row['longitude']}"} for row in crossing()
+        row | {
+            "latitude": f"-{row['latitude']}",
+            "longitude": f"-{row['longitude']}",
+        } for row in crossing()
     ]
     mirrored = Settings(region=Region(-55.225, -14.245, 5_000))
     search = EncounterSearch.over_reports(frame(spark, fleet + crossing(3_600)), settings=mirrored)

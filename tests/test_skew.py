@@ -40,12 +40,17 @@ def everything_is_large(spark):
 
 
 def largest_share(rows) -> float:
-    sizes = [row[1] for row in rows.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()]
+    sizes = [
+        row[1]
+        for row in rows.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
 def test_one_id_with_a_stuck_clock_is_sorted_by_many_tasks(spark):
-    fixes = stage_fixes(valid_fixes(frame(spark, [report(CARGO, 0, 20 * n, cog=n) for n in range(300)])))
+    fixes = stage_fixes(
+        valid_fixes(frame(spark, [report(CARGO, 0, 20 * n, cog=n) for n in range(300)]))
+    )
     sequenced = sequencing.sequence_fixes(fixes)
     in_place = sequenced.where("ordinal = cog AND prev_cog <=> nullif(cog - 1, -1)")
     assert in_place.count() == 300
@@ -63,29 +68,47 @@ def test_an_id_that_floods_one_cell_is_not_compared_with_itself(spark, monkeypat
     # Compared with each other, these fixes would make a million million pairs.
     monkeypatch.setattr(proximity, "TILE_ROWS", 2_000)
     flood = spark.range(1_000_000).selectExpr(
-        f"{CARGO} + if(id = 0, 1, 0) AS mmsi", "timestamp_seconds(0) AS ts", "55 + id / 1e9 AS lat", "14D AS lon"
+        f"{CARGO} + if(id = 0, 1, 0) AS mmsi",
+        "timestamp_seconds(0) AS ts",
+        "55 + id / 1e9 AS lat",
+        "14D AS lon",
     )
     assert proximity.near_pairs(flood).count() == 999_999
 
 
 def test_one_endlessly_repeated_row_is_written_by_many_tasks(spark):
-    rows = copies.expand_copies(frame(spark, [(1, 1_000), (2, 7)], "id bigint, copies bigint"), 1_000)
-    assert sorted(map(tuple, rows.collect())) == [(1, n) for n in range(1_000)] + [(2, n) for n in range(7)]
+    rows = copies.expand_copies(
+        frame(spark, [(1, 1_000), (2, 7)], "id bigint, copies bigint"), 1_000
+    )
+    assert (
+        sorted(map(tuple, rows.collect()))
+        == [(1, n) for n in range(1_000)] + [(2, n) for n in range(7)]
+    )
     assert largest_share(rows) < 0.25
 
 
 def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
     chain = list(range(150))
     random.Random(0).shuffle(chain)
-    edges = [*zip(chain, chain[1:]), *[(1_000, n) for n in range(1_001, 1_100)], (-1, -2), (-2, -1), (-1, -1)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *[(1_000, n) for n in range(1_001, 1_100)],
+        (-1, -2),
+        (-2, -1),
+        (-1, -1),
+    ]
     labels = connected_components(frame(spark, edges, "src bigint, dst bigint"))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(row[1]) for row in found) == sorted(map(sorted, brute_force.components(edges)))
+    assert sorted(sorted(row[1]) for row in found) == sorted(
+        map(sorted, brute_force.components(edges))
+    )
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark, awkward_dir, everything_is_large):
-    with started_for(request, lambda name: named_queries()[name](spark, awkward_dir).toArrow()) as futures:
+    with started_for(
+        request, lambda name: named_queries()[name](spark, awkward_dir).toArrow()
+    ) as futures:
         yield futures
 
 

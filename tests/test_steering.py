@@ -15,14 +15,29 @@ MEETINGS = {
     "give-way ship turns early to starboard": (
         {"cog": 0},
         [(CARGO, 240, {"cog": "120"})],
-        {"situation": "crossing", "rule": 15, "duty_a": "give_way", "lead_s_a": 240, "rules_followed": True},
+        {
+            "situation": "crossing",
+            "rule": 15,
+            "duty_a": "give_way",
+            "lead_s_a": 240,
+            "rules_followed": True,
+        },
     ),
     "tug from the port side does nothing": (
         {"cog": 180},
         [],
-        {"duty_a": "stand_on", "conduct_a": "complied", "conduct_b": "no_action", "rules_followed": False},
+        {
+            "duty_a": "stand_on",
+            "conduct_a": "complied",
+            "conduct_b": "no_action",
+            "rules_followed": False,
+        },
+    ),
+    "give-way ship turns to port": (
+        {"cog": 0},
+        [(CARGO, 240, {"cog": "60"})],
+        {"conduct_a": "turned_to_port"},
     ),
-    "give-way ship turns to port": ({"cog": 0}, [(CARGO, 240, {"cog": "60"})], {"conduct_a": "turned_to_port"}),
     "give-way ship brakes at the last moment": (
         {"cog": 0},
         [(CARGO, 30, {"sog": "6"})],
@@ -36,7 +51,12 @@ MEETINGS = {
     "both turn right when head-on": (
         {"cog": 270},
         [(CARGO, 180, {"cog": "110"}), (TUG, 180, {"cog": "290"})],
-        {"situation": "head_on", "duty_a": "give_way", "duty_b": "give_way", "rules_followed": True},
+        {
+            "situation": "head_on",
+            "duty_a": "give_way",
+            "duty_b": "give_way",
+            "rules_followed": True,
+        },
     ),
     "ship comes up astern of a slow tug": (
         {"cog": 130, "sog": 4},

@@ -30,7 +30,9 @@ def store(spark, tmp_path, table):
 
 
 def content(store, name="t"):
-    return sorted((row["id"], row["value"]) for row in Store(store.spark, store.path).read(name).collect())
+    return sorted(
+        (row["id"], row["value"]) for row in Store(store.spark, store.path).read(name).collect()
+    )
 
 
 def test_upsert_rewrites_only_the_dates_it_touches(store, table):

@@ -29,7 +29,9 @@ class Feed:
         if reports:
             delivery = arrow_table(reports, SCHEMAS["position_reports"])
             pq.write_table(delivery, self.inbox / f"{next(self.numbers)}.parquet")
-        catch_up(self.job(read_report_stream(self.spark, str(self.inbox)), self.path, *self.arguments))
+        catch_up(
+            self.job(read_report_stream(self.spark, str(self.inbox)), self.path, *self.arguments)
+        )
 
     def table(self, name, *columns) -> list[tuple]:
         rows = Store(self.spark, self.path).read(name).select(*columns)
@@ -40,7 +42,12 @@ def test_repeats_are_stored_once_and_untimely_reports_are_set_aside(spark, tmp_p
     feed = Feed(spark, tmp_path, positions.distinct_fixes)
     with stop_after_commit():
         feed.deliver(*[report(CARGO, 0, cog=None)] * 2)
-    feed.deliver(*[report(CARGO, second, cog=None, days_late=late) for second, late in ((0, 2), (1, 2), (2, 3))])
+    feed.deliver(
+        *[
+            report(CARGO, second, cog=None, days_late=late)
+            for second, late in ((0, 2), (1, 2), (2, 3))
+        ]
+    )
     assert feed.table(FIXES, "ts") == [(at(0),), (at(1),)]
     assert feed.table(positions.UNTIMELY, "ts") == [(at(2),)]
 
@@ -112,4 +119,7 @@ def test_a_late_fix_joins_two_voyages(spark, tmp_path):
     feed.deliver(*[report(CARGO, second) for second in (-DAY, -1_800, 1_800)])
     assert len(feed.table(tracks.VOYAGES, *columns)) == 3
     feed.deliver(report(CARGO, 0, days_late=2))
-    assert feed.table(tracks.VOYAGES, *columns) == [(at(-DAY), at(-DAY), 1), (at(-1_800), at(1_800), 3)]
+    assert feed.table(tracks.VOYAGES, *columns) == [
+        (at(-DAY), at(-DAY), 1),
+        (at(-1_800), at(1_800), 3),
+    ]

@@ -14,7 +14,9 @@ from tests import brute_force
 
 @pytest.fixture(scope="module")
 def points(spark, awkward_dir, data_root):
-    tracks = [Inputs(spark, folder).points() for folder in (awkward_dir, str(data_root / "sf0.001"))]
+    tracks = [
+        Inputs(spark, folder).points() for folder in (awkward_dir, str(data_root / "sf0.001"))
+    ]
     return stage(tracks[0].union(tracks[1]).dropDuplicates(["mmsi", "ts"]), "test-points")
 
 
@@ -48,7 +50,9 @@ def test_despiking(points):
         expected.append(day.iloc[kept].assign(dropped_before=np.diff(kept, prepend=-1) - 1))
     despiked = track_filters.despike(points)
     found = in_order(despiked)
-    pd.testing.assert_frame_equal(found, pd.concat(expected, ignore_index=True)[found.columns], check_exact=True)
+    pd.testing.assert_frame_equal(
+        found, pd.concat(expected, ignore_index=True)[found.columns], check_exact=True
+    )
     assert found["dropped_before"].max() > 1
     assert track_filters.despike(despiked).count() == len(found)
 
@@ -64,18 +68,26 @@ def test_despiking_outlasts_any_number_of_bad_points():
 
 def test_simplifying(points):
     expected = [
-        piece.iloc[brute_force.simplify(*arrays(piece))].assign(piece_start=lambda kept: kept["ts"].cummin())
+        piece.iloc[brute_force.simplify(*arrays(piece))].assign(
+            piece_start=lambda kept: kept["ts"].cummin()
+        )
         for piece in pieces(in_order(points), 1_800)
     ]
     found = in_order(track_filters.simplify(points))
-    pd.testing.assert_frame_equal(found, pd.concat(expected, ignore_index=True)[found.columns], check_exact=True)
+    pd.testing.assert_frame_equal(
+        found, pd.concat(expected, ignore_index=True)[found.columns], check_exact=True
+    )
     assert len(found) < points.count() / 2
 
 
 def test_smoothing(points):
-    despiked, found = in_order(track_filters.despike(points)), in_order(track_filters.smooth(points))
+    despiked, found = (
+        in_order(track_filters.despike(points)), in_order(track_filters.smooth(points))
+    )
     assert found[["mmsi", "ts"]].equals(despiked[["mmsi", "ts"]])
     for piece in pieces(despiked, 600):
         for axis, metres in (("lat", 111_132), ("lon", 111_132 * np.cos(np.radians(55.225)))):
             expected = brute_force.smooth(piece["t"].to_numpy(), piece[axis].to_numpy() * metres)
-            np.testing.assert_allclose(found.loc[piece.index, axis] * metres, expected, rtol=0, atol=1e-3)
+            np.testing.assert_allclose(
+                found.loc[piece.index, axis] * metres, expected, rtol=0, atol=1e-3
+            )
