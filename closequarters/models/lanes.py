@@ -109,14 +109,23 @@ def _standout_lines(votes: DataFrame) -> DataFrame:
 
 
 def _fit_centre_lines(backers: DataFrame) -> DataFrame:
-    """A least-squares line through the cells that back each stretch of a voted line."""
+    """A least-squares line, weighted by vessels, through the cells that back each stretch."""
+
+    def mean(value: str) -> str:
+        return f"(sum(vessels * {value}) / sum(vessels))"
+
+    def covariance(x: str, y: str) -> str:
+        return f"({mean(f'{x} * {y}')} - {mean(x)} * {mean(y)})"
+
+    slope = f"try_divide({covariance('along', 'across')}, {covariance('along', 'along')})"
+    scatter = f"{covariance('across', 'across')} - {slope} * {covariance('along', 'across')}"
     fitted = backers.groupBy("axis", "strip", "stretch").agg(
         F.sum("vessels").alias("support"),
         F.min("along").alias("start"),
         F.max("along").alias("end"),
-        F.regr_slope("across", "along").alias("slope"),
-        F.regr_intercept("across", "along").alias("intercept"),
-        F.expr("var_pop(across) - regr_slope(across, along) * covar_pop(across, along) AS scatter"),
+        F.expr(slope).alias("slope"),
+        F.expr(f"{mean('across')} - {slope} * {mean('along')}").alias("intercept"),
+        F.expr(scatter).alias("scatter"),
     )
     aside = "(intercept + slope * start)"
     return fitted.where("slope IS NOT NULL").selectExpr(

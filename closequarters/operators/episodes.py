@@ -23,6 +23,7 @@ from closequarters.operators.points import MAX_STEP_S, track_points, with_neighb
 from closequarters.operators.proximity import Reach, grid_join
 from closequarters.operators.search import EPISODE_GAP_S, EPISODE_KEY
 from closequarters.operators.sequencing import TRACK_ORDER
+from closequarters.operators.skew import lookup_join
 from closequarters.operators.spans import combine, number_spans, with_piece
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import stage
@@ -41,27 +42,13 @@ def participants(episodes: DataFrame) -> DataFrame:
     return per_vessel(episodes.select(*EPISODE_KEY, "closest_ts"))
 
 
-def approach_fixes(
-    episodes: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Add the structs ``a`` and ``b``: each vessel's last fix before the meeting, if it has one."""
+def geometry(episodes: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How the two vessels of each episode stood to each other at their last fixes before it."""
     run_up = Windows(participants(episodes), "closest_ts", settings.half_window_s, -MEETING_S)
-    seconds = run_up.narrow(fixes).groupBy("mmsi", "ts").agg(
-        F.max(F.struct(*TRACK_ORDER)).alias("fix")
-    )
+    last_of_second = F.max(F.struct(*TRACK_ORDER)).alias("fix")
+    seconds = run_up.narrow(fixes).groupBy("mmsi", "ts").agg(last_of_second)
     last = [F.max(F.when(F.col("side") == side, F.col("fix"))).alias(side) for side in SIDES]
-    return episodes.join(
-        run_up.join(seconds).groupBy(*EPISODE_KEY).agg(*last), list(EPISODE_KEY), "left"
-    )
-
-
-def geometry_measures(settings: Settings = DEFAULTS) -> dict[str, Column]:
-    """Range, relative bearings, relative speed and situation of a row of ``approach_fixes``."""
-
-    def bearing(own: str, other: str) -> Column:
-        true_bearing = initial_bearing(f"{own}.lat", f"{own}.lon", f"{other}.lat", f"{other}.lon")
-        relative = F.pmod(true_bearing - F.col(f"{own}.heading"), 360)
-        return F.when(F.expr("a.lat != b.lat OR a.lon != b.lon"), relative)
+    sightings = run_up.join(seconds).groupBy(*EPISODE_KEY).agg(*last)
 
     (north_a, east_a), (north_b, east_b) = (north_east(f"{s}.sog", f"{s}.heading") for s in SIDES)
     angle = F.abs(signed_turn("a.heading", "b.heading"))
@@ -71,22 +58,21 @@ def geometry_measures(settings: Settings = DEFAULTS) -> dict[str, Column]:
         .when(F.round(angle, 6) >= HEAD_ON_DEG, "head_on")
         .otherwise("crossing")
     )
-    return {
-        "range_m": haversine_m("a.lat", "a.lon", "b.lat", "b.lon"),
-        "bearing_from_a": bearing("a", "b"),
-        "bearing_from_b": bearing("b", "a"),
-        "heading_angle": angle,
-        "relative_speed_kn": F.hypot(north_a - north_b, east_a - east_b),
-        "situation": situation,
-    }
+    return episodes.join(sightings, list(EPISODE_KEY), "left").select(
+        *EPISODE_KEY,
+        haversine_m("a.lat", "a.lon", "b.lat", "b.lon").alias("range_m"),
+        _bearing_off_the_bow("a", "b").alias("bearing_from_a"),
+        _bearing_off_the_bow("b", "a").alias("bearing_from_b"),
+        angle.alias("heading_angle"),
+        F.hypot(north_a - north_b, east_a - east_b).alias("relative_speed_kn"),
+        situation.alias("situation"),
+    )
 
 
-def geometry(episodes: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """How the two vessels of each episode stood to each other shortly before they met."""
-    measures = geometry_measures(settings)
-    return approach_fixes(episodes, fixes, settings).withColumns(measures).select(
-        *EPISODE_KEY, *measures
-    )
+def _bearing_off_the_bow(own: str, other: str) -> Column:
+    true_bearing = initial_bearing(f"{own}.lat", f"{own}.lon", f"{other}.lat", f"{other}.lon")
+    relative = F.pmod(true_bearing - F.col(f"{own}.heading"), 360)
+    return F.when(F.expr("a.lat != b.lat OR a.lon != b.lon"), relative)
 
 
 def evasion(episodes: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -179,7 +165,7 @@ def incidents(episodes: DataFrame, gap_s: int = EPISODE_GAP_S) -> DataFrame:
     """
     sides = with_piece(per_vessel(episodes), gap_s)
     spells = number_spans(combine(sides, ["mmsi", "piece"], {}), ["mmsi"], gap_s)
-    placed = sides.join(spells.select("mmsi", "piece", "span_no"), ["mmsi", "piece"])
+    placed = lookup_join(sides, spells.select("mmsi", "piece", "span_no"), ["mmsi", "piece"])
     spell = F.struct("mmsi", "span_no")
     linked = placed.groupBy(*EPISODE_KEY, "end_ts", "sep_m")
     edges = stage(linked.agg(F.min(spell).alias("src"), F.max(spell).alias("dst")), "episode-links")

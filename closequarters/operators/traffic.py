@@ -11,6 +11,7 @@ from closequarters.functions.vessels import type_group
 from closequarters.operators.components import with_component
 from closequarters.operators.detection import per_vessel
 from closequarters.operators.movements import STILL_SOG
+from closequarters.operators.skew import lookup_join
 from closequarters.sources.scratch import stage
 
 # Map cells per degree of latitude and of longitude.
@@ -79,9 +80,8 @@ def mooring_areas(
     berths = stage(_presence(fixes.where(F.col("sog") < STILL_SOG), grid, *extents), "berths")
 
     used = berths.groupBy(*_CELL).agg(F.sum("minutes").alias("minutes"))
-    dense = used.where(F.col("minutes") >= min_minutes).select(
-        *_CELL, F.struct(*_CELL).alias("src")
-    )
+    busy = used.where(F.col("minutes") >= min_minutes)
+    dense = stage(busy.select(*_CELL, F.struct(*_CELL).alias("src")), "dense-cells")
     # Half of the eight neighbours are enough: the other half look back.
     ahead = [
         F.expr(f"struct(cell_y + {up} AS cell_y, cell_x + {right} AS cell_x)")
@@ -90,7 +90,8 @@ def mooring_areas(
     touching = dense.select("src", F.explode(F.array(*ahead)).alias("dst"))
     edges = touching.join(dense.selectExpr("src AS dst"), "dst", "left_semi")
 
-    zones = berths.join(with_component(dense, "src", edges), list(_CELL)).groupBy("component").agg(
+    zoned = lookup_join(berths, stage(with_component(dense, "src", edges), "zones"), _CELL, "inner")
+    zones = zoned.groupBy("component").agg(
         F.min("src").alias("first"),
         F.count_distinct(*_CELL).alias("cells"),
         F.count_distinct("mmsi").alias("vessels"),
@@ -101,13 +102,8 @@ def mooring_areas(
 
 def motion_quantiles(stepped_fixes: DataFrame) -> DataFrame:
     """Usual and extreme ``sog`` and ``cog_delta`` per vessel type, from mergeable sketches."""
-    grouped = stepped_fixes.select(
-        type_group("vessel_type").alias("vessel_type"), "sog", "cog_delta"
-    )
+    grouped = stepped_fixes.withColumn("vessel_type", type_group("vessel_type"))
     values = grouped.unpivot("vessel_type", ["sog", "cog_delta"], "metric", "value").dropna()
     sketch = F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    return values.groupBy("vessel_type", "metric").agg(
-        F.count("*").alias("n"), *[
-            sketch[place].alias(name) for place, name in enumerate(QUANTILES)
-        ]
-    )
+    quantiles = [sketch[place].alias(name) for place, name in enumerate(QUANTILES)]
+    return values.groupBy("vessel_type", "metric").agg(F.count("*").alias("n"), *quantiles)
