@@ -7,11 +7,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.jobs.landing import land_files
+from closequarters.jobs.landing import land_files, landed_reports
 from closequarters.jobs.publishing import CHARTS, investigate_folder
 from closequarters.plans import (
     encounters,
@@ -29,6 +30,10 @@ from closequarters.sources.daily_files import DAILY_FILE_PATTERN
 from closequarters.sources.store import Store
 from closequarters.sources.tables import SCHEMAS
 
+_SETTING_NAMES = [
+    field.name for field in fields(Settings) if isinstance(field.default, int | float)
+]
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
@@ -57,17 +62,15 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _settings(options: argparse.Namespace) -> Settings:
+    chosen = {name: getattr(options, name) for name in _SETTING_NAMES}
+    return Settings(region=Region(*options.center, options.radius_m), **chosen)
+
+
 def _incident(options: argparse.Namespace) -> None:
-    settings = Settings(
-        region=Region(*options.center, options.radius_m),
-        strict=options.strict,
-        across_buckets=options.across_minutes,
-        symmetric_roles=options.symmetric_roles,
-    )
-    spark, corrections = _spark(), list(dict(options.override).items())
-    overrides = (
-        spark.createDataFrame(corrections, SCHEMAS["type_overrides"]) if corrections else None
-    )
+    settings, spark, overrides = _settings(options), _spark(), None
+    if options.override:
+        overrides = spark.createDataFrame(dict(options.override).items(), SCHEMAS["type_overrides"])
     folders, draw = (options.input_dir, options.output_dir), bool(options.chart)
     report = investigate_folder(spark, *folders, overrides, settings, options.pattern, draw)
     if report.isEmpty():
@@ -80,8 +83,11 @@ def _incident(options: argparse.Namespace) -> None:
 
 
 def _land(options: argparse.Namespace) -> None:
-    ledger = land_files(Store(_spark(), options.store_dir), options.input_dir, options.pattern)
+    store = Store(_spark(), options.store_dir)
+    ledger = land_files(store, options.input_dir, options.pattern)
     ledger.groupBy("verdict").agg({"file_name": "count", "landed_rows": "sum"}).show()
+    if options.output:
+        landed_reports(store).write.parquet(options.output)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -90,7 +96,7 @@ def _query(options: argparse.Namespace) -> None:
         if "store_dir" not in inspect.signature(query).parameters:
             raise ValueError(f"{options.name} keeps no stored tables")
         extra["store_dir"] = options.store_dir
-    _deliver(query(_spark(), options.data_dir, **extra), options)
+    _deliver(query(_spark(), options.data_dir, _settings(options), **extra), options)
 
 
 def _table(options: argparse.Namespace) -> None:
@@ -125,40 +131,48 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(folder)
         return sub
 
-    incident = command(
-        "incident", _incident, "report and save the closest encounter in a folder of CSV files",
-        "input_dir", "output_dir",
-    )
-    region = DEFAULTS.region
-    incident.add_argument(
-        "--center", nargs=2, type=float, metavar=("LAT", "LON"), help="middle of the watched box",
-        default=(region.center_lat, region.center_lon),
-    )
-    incident.add_argument(
-        "--radius-m", type=float, default=region.radius_m, help="reach of the box"
-    )
+    summary = "report and save the closest encounter in a folder of CSV files"
+    incident = command("incident", _incident, summary, "input_dir", "output_dir")
+    incident.add_argument("--pattern", default=DAILY_FILE_PATTERN, help="which file names to read")
+    incident.add_argument("--chart", type=Path, help="also draw the incident to this SVG file")
     incident.add_argument(
-        "--override", action="append", default=[], type=_override, metavar="MMSI=TYPE",
+        "--override",
+        action="append",
+        type=_override,
+        metavar="MMSI=TYPE",
         help="set a vessel's type by hand; may be repeated",
     )
-    incident.add_argument("--chart", type=Path, help="also draw the incident to this SVG file")
-    incident.add_argument("--strict", action="store_true", help="fail on a malformed cell")
-    incident.add_argument("--across-minutes", action="store_true", help="pair by time difference")
-    incident.add_argument("--symmetric-roles", action="store_true", help="ignore the order of ids")
+    _add_settings(incident)
 
     land = command("land", _land, "land new CSV files in a raw table", "input_dir", "store_dir")
-    for sub in (incident, land):
-        sub.add_argument("--pattern", default=DAILY_FILE_PATTERN, help="which file names to read")
+    land.add_argument("--pattern", default=DAILY_FILE_PATTERN, help="which file names to read")
+    land.add_argument("--output", help="write all landed rows as a new position_reports table")
 
     query = command("query", _query, "run a named query over a folder of tables")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--store-dir", help="where a query that stores tables keeps them")
-    table = command(
-        "table", _table, "read the current version of a stored table", "store_dir", "name"
-    )
-    for sub in (query, table):
-        sub.add_argument("--output", help="write all rows to this new Parquet folder")
+    query.add_argument("--output", help="write all rows to this new Parquet folder")
+    _add_settings(query)
+
+    table = command("table", _table, "read a stored table", "store_dir", "name")
+    table.add_argument("--output", help="write all rows to this new Parquet folder")
 
     command("list", _list, "list the named queries")
     return parser
+
+
+def _add_settings(parser: argparse.ArgumentParser) -> None:
+    group, region = parser.add_argument_group("settings"), DEFAULTS.region
+    usual = "default: %(default)s"
+    center = (region.center_lat, region.center_lon)
+    group.add_argument(
+        "--center", nargs=2, type=float, default=center, metavar=("LAT", "LON"), help=usual
+    )
+    group.add_argument("--radius-m", type=float, default=region.radius_m, metavar="N", help=usual)
+    for name in _SETTING_NAMES:
+        flag, default = "--" + name.replace("_", "-"), getattr(DEFAULTS, name)
+        if isinstance(default, bool):
+            group.add_argument(flag, action="store_true")
+        else:
+            group.add_argument(flag, type=type(default), default=default, metavar="N", help=usual)

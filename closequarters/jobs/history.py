@@ -45,30 +45,33 @@ def reopen_vessel_days(update: Update, arrivals: DataFrame) -> tuple[DataFrame,
 
     These are the days that got a fix and, for each, the vessel's next day with one, however much
     later. Each day's fixes are led by the vessel's last earlier fix, marked ``lead_in``, so they
-    can be sequenced by ``report_date``. A small table of every vessel-day's last fix supplies it
-    and is brought up to date here. ``arrivals`` must not be stored yet.
+    can be sequenced by ``report_date``. ``arrivals`` must not be stored yet.
     """
-    last = F.max(F.struct("ts", "lat", "lon", "sog", "cog")).alias("last")
-    new_ends = arrivals.groupBy(*VESSEL_DAY).agg(last)
-    in_order = Window.partitionBy("mmsi").orderBy("report_date")
-    days = stage(
-        update.read(DAY_ENDS, like=new_ends)
-        .unionByName(new_ends.withColumn("touched", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*VESSEL_DAY)
-        .agg(F.max("last").alias("last"), F.max("touched").alias("touched"))
-        .withColumn("before", F.lag(F.struct("last", "touched")).over(in_order))
-        .where("touched OR before.touched"),
-        "vessel-days",
-    )
-    update.upsert(DAY_ENDS, days.select(*new_ends.columns), VESSEL_DAY, "report_date", stale=days)
-
+    days = _update_day_ends(update, arrivals).where("touched OR before.touched")
     stored = update.read(FIXES, dates_in(days, "report_date"), like=arrivals)
-    earlier = lookup_join(stored, days.select(*VESSEL_DAY), VESSEL_DAY, "inner")
-    own = arrivals.unionByName(
-        earlier.withColumn("copies", row_weight(earlier)).select(*arrivals.columns)
-    )
+    stored = stored.withColumn("copies", row_weight(stored)).select(*arrivals.columns)
+    own = arrivals.unionByName(lookup_join(stored, days.select(*VESSEL_DAY), VESSEL_DAY, "inner"))
     lead_ins = days.where("before IS NOT NULL").selectExpr(
         *VESSEL_DAY, "before.last.*", "1L AS copies", "true AS lead_in"
     )
     fixes = own.withColumn("lead_in", F.lit(False)).unionByName(lead_ins, allowMissingColumns=True)
     return days, stage_fixes(fixes)
+
+
+def _update_day_ends(update: Update, arrivals: DataFrame) -> DataFrame:
+    """The small table of each vessel-day's ``last`` fix, which spares reading older dates.
+
+    It also says whether ``arrivals`` ``touched`` the day, and has the vessel's day ``before``.
+    """
+    last = F.struct("ts", "lat", "lon", "sog", "cog").alias("last")
+    new = arrivals.select(*VESSEL_DAY, last, F.lit(True).alias("touched"))
+    known = update.read(DAY_ENDS, like=new).selectExpr(*VESSEL_DAY, "last", "false AS touched")
+    in_order = Window.partitionBy("mmsi").orderBy("report_date")
+    ends = (
+        known.unionByName(new)
+        .groupBy(*VESSEL_DAY)
+        .agg(F.max("last").alias("last"), F.max("touched").alias("touched"))
+        .withColumn("before", F.lag(F.struct("last", "touched")).over(in_order))
+    )
+    update.replace(DAY_ENDS, ends)
+    return update.read(DAY_ENDS)

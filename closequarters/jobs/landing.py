@@ -42,6 +42,14 @@ def land_files(store: Store, inbox: str, pattern: str = DAILY_FILE_PATTERN) -> D
     return store.read(LEDGER)
 
 
+def landed_reports(store: Store) -> DataFrame:
+    """The raw table as ``position_reports``, each file being a delivery of the date in its name."""
+    named_date = F.regexp_extract("file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+    undated = F.raise_error(F.format_string("no yyyy-MM-dd date in the name %s", "file_name"))
+    dated = store.read(RAW_REPORTS).withColumn("file_date", F.coalesce(named_date, undated))
+    return dated.withColumnRenamed("file_name", "source_file")
+
+
 def _entry(file: DailyFile) -> tuple[str, str, str | None]:
     if file.readable:
         return file.name, "landed", file.title_of("ship_type")

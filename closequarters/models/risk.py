@@ -41,8 +41,8 @@ def score_episodes(search: EncounterSearch, notices: DataFrame) -> DataFrame:
     labels = dangerous_episodes(search, notices).withColumn("label", F.lit(True))
     held_out = (F.col("mmsi_a") + F.col("mmsi_b")) % 3 == 0
     features = [F.expr(f"coalesce(cast({feature} AS double), 0)") for feature in _FEATURES]
-    labelled = search.episode_reconstruction().outcomes().join(labels, list(EPISODE_KEY), "left")
-    examples = labelled.select(
+    rebuilt = search.episode_reconstruction(sequenced=True).outcomes()
+    examples = rebuilt.join(labels, list(EPISODE_KEY), "left").select(
         *EPISODE_KEY,
         F.col("label").isNotNull().alias("label"),
         F.when(held_out, TEST).otherwise(TRAIN).alias("split"),

@@ -18,6 +18,7 @@ from closequarters.operators.copies import expand_copies, most_copies, row_weigh
 from closequarters.operators.detection import CASE_KEY, SIDES, per_vessel
 from closequarters.operators.intervals import Windows
 from closequarters.operators.points import mean_position
+from closequarters.operators.sequencing import TRACK_ORDER
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import stage
 
@@ -32,7 +33,7 @@ class Reconstruction:
     """The tables that describe ``cases``, which has one row per ``mmsi_a``, ``mmsi_b``, ``ts_a``.
 
     ``fixes`` must hold both vessels' fixes in every window, and should hold little else. Tables
-    that speak of the order of fixes need them sequenced; positions and separations do not.
+    with speed steps need them sequenced; positions and separations do not.
     """
 
     cases: DataFrame
@@ -116,7 +117,7 @@ class Reconstruction:
 
         The columns in ``latest`` of each side's last fix so far appear in ``from_<side>``.
         """
-        last = [F.max_by(name, "ordinal").alias(name) for name in latest]
+        last = [F.max(F.struct(*TRACK_ORDER))[name].alias(name) for name in latest]
         return self._ticks(self._legs(self.observations(*last), latest))
 
     def resampled_tracks(self) -> DataFrame:
@@ -137,7 +138,8 @@ class Reconstruction:
     def approaches(self) -> DataFrame:
         """``cases`` with their closest approach, which lies at side a's position.
 
-        A case that is not refinable keeps its own ``ts_a``, ``sep_m``, ``lat_a`` and ``lon_a``.
+        A case that is not refinable keeps the time, distance and position at which it was matched,
+        as far as ``cases`` has them.
         """
         return self._or_as_matched(self.closest_ticks())
 
@@ -209,9 +211,9 @@ class Reconstruction:
         return cases.selectExpr(*self.key, "shared.*", "closest.*")
 
     def _or_as_matched(self, closest: DataFrame) -> DataFrame:
-        matched = dict(zip(APPROACH_COLUMNS, ("ts_a", "sep_m", "lat_a", "lon_a")))
-        refined = self.cases.join(closest, self.key)
-        return refined.withColumns({name: F.coalesce(name, raw) for name, raw in matched.items()})
+        matched = zip(APPROACH_COLUMNS, ("ts_a", "sep_m", "lat_a", "lon_a"))
+        known = {name: F.coalesce(name, raw) for name, raw in matched if raw in self.cases.columns}
+        return self.cases.join(closest, self.key).withColumns(known)
 
 
 def case_windows(cases: DataFrame, settings: Settings, by: Sequence[str] = ()) -> Windows:

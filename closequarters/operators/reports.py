@@ -10,7 +10,7 @@ from closequarters.functions.columns import sum_if
 from closequarters.functions.vessels import type_group, vessel_label
 from closequarters.operators.areas import in_area_boxes, usable_areas
 from closequarters.operators.cleaning import FIX_COLUMNS, stage_fixes
-from closequarters.operators.copies import expand_copies
+from closequarters.operators.copies import expand_copies, most_copies
 from closequarters.operators.detection import (
     CASE_KEY,
     MATCH_ORDER,
@@ -91,21 +91,24 @@ def map_frames(search: EncounterSearch) -> DataFrame:
     return framed.select(*CASE_KEY, "label_a", "label_b", *extent, "cpa_lat", "cpa_lon", "caption")
 
 
+def encounter_list(search: EncounterSearch) -> DataFrame:
+    """Ids, names, times and raw distance of every encounter, sorted from the closest."""
+    listed = expand_copies(search.matches, most_copies(search.matches))
+    return listed.orderBy(*MATCH_ORDER, "copy").select(*_listed_columns())
+
+
+def _listed_columns() -> list[Column | str]:
+    distance = F.round("sep_m", REPORT_DECIMALS["sep_m"]).alias("sep_m")
+    return ["mmsi_a", "name_a", "mmsi_b", "name_b", "ts_a", "ts_b", distance]
+
+
 def closest_encounters(search: EncounterSearch, count: int = 100) -> DataFrame:
     """The ``count`` closest encounters by raw distance. Every repeat takes a place."""
     leaders = search.matches.select(*MATCH_ORDER).orderBy(*MATCH_ORDER).limit(count)
     contenders = search.narrowed_to(leaders).encounters
     places = expand_copies(contenders.withColumn("copies", F.least("copies", F.lit(count))), count)
-    return ranked_top(places, encounter_rank(), count, "sep_rank").select(
-        "sep_rank",
-        "mmsi_a",
-        "name_a",
-        "mmsi_b",
-        "name_b",
-        "ts_a",
-        "ts_b",
-        F.round("sep_m", REPORT_DECIMALS["sep_m"]).alias("sep_m"),
-    )
+    ranked = ranked_top(places, encounter_rank(), count, "sep_rank")
+    return ranked.select("sep_rank", *_listed_columns())
 
 
 def closest_episodes(search: EncounterSearch, count: int = 100) -> DataFrame:
@@ -113,7 +116,9 @@ def closest_episodes(search: EncounterSearch, count: int = 100) -> DataFrame:
     shown = [*EPISODE_KEY, "sep_m", "cpa_ts", "cpa_sep_m", "refinable"]
     rebuilt = search.episode_reconstruction().approaches().select(*shown)
     top = ranked_top(rebuilt, F.struct("cpa_sep_m", *EPISODE_KEY), count, "cpa_rank")
-    ranked = with_rank_among(stage(top, "top"), search.episodes, "sep_m", EPISODE_KEY, "raw_rank")
+    ranked = with_rank_among(
+        stage(top, "top"), search.episode_spans, "sep_m", EPISODE_KEY, "raw_rank"
+    )
     return ranked.select(F.col("cpa_rank").cast("long"), "raw_rank", *shown)
 
 

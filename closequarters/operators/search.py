@@ -21,7 +21,7 @@ from closequarters.operators.detection import (
 )
 from closequarters.operators.reconstruction import Reconstruction, case_windows
 from closequarters.operators.sequencing import sequence_fixes
-from closequarters.operators.spans import instants, sessions
+from closequarters.operators.spans import Measures, instants, sessions
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import stage
 
@@ -87,24 +87,24 @@ class EncounterSearch:
         """The closest encounter of each vessel pair and time of side a."""
         return stage(closest_per_case(self.encounters, self.by), "cases")
 
+    @cached_property
+    def episode_spans(self) -> DataFrame:
+        """One row per meeting: a vessel pair's encounters that follow within ten minutes.
+
+        It has the times, the count and the least distance, none of which need any sequencing.
+        """
+        return self._episodes(self.matches.withColumn("closest", F.struct("sep_m", "ts_a")), {})
+
     @cached_property
     def episodes(self) -> DataFrame:
-        """One row per meeting: a vessel pair's encounters that follow within ten minutes."""
-        pair = [*self.by, *VESSEL_PAIR]
-        ranked = instants(self.encounters, "ts_a").withColumn("closest", encounter_rank())
-        measures = {"copies": F.sum, "closest": F.min, "cog_anomaly_detected": F.max}
-        episodes = sessions(ranked, pair, EPISODE_GAP_S, measures).selectExpr(
-            *pair,
-            "start_ts",
-            "end_ts",
-            "copies AS encounters",
-            "closest.ts_a AS closest_ts",
-            "closest.sep_m",
+        """``episode_spans`` with the place of the closest encounter and the sharp-turn flag."""
+        return self._episodes(
+            self.encounters.withColumn("closest", encounter_rank()),
+            {"cog_anomaly_detected": F.max},
             "closest.lat_a AS lat",
             "closest.lon_a AS lon",
             "cog_anomaly_detected AS sharp_turn",
         )
-        return stage(episodes, "episodes")
 
     def narrowed_to(self, leaders: DataFrame) -> EncounterSearch:
         """The same search over only the matches that agree with a row of ``leaders``."""
@@ -129,11 +129,28 @@ class EncounterSearch:
         """A reconstruction of positions and separations alone, which needs no sequencing either."""
         return Reconstruction.from_fleet(self._case_keys(), self.fixes, self.settings, self.by)
 
-    def episode_reconstruction(self) -> Reconstruction:
-        """The reconstruction of each episode's closest case; its ``cases`` keep ``start_ts``."""
+    def episode_reconstruction(self, sequenced: bool = False) -> Reconstruction:
+        """The reconstruction of each episode's closest case; its ``cases`` are the episodes."""
         names = {"closest_ts": "ts_a", "lat": "lat_a", "lon": "lon_a"}
-        cases = self.episodes.withColumnsRenamed(names)
-        return Reconstruction(cases, self.surroundings, self.settings, self.by)
+        if sequenced:
+            cases = self.episodes.withColumnsRenamed(names)
+            return Reconstruction(cases, self.surroundings, self.settings, self.by)
+        cases = self.episode_spans.withColumnsRenamed(names)
+        return Reconstruction.from_fleet(cases, self.fixes, self.settings, self.by)
 
     def _case_keys(self) -> DataFrame:
         return self.matches.select(*self.by, *CASE_KEY).distinct()
+
+    def _episodes(self, pairs: DataFrame, measures: Measures, *columns: str) -> DataFrame:
+        vessels = [*self.by, *VESSEL_PAIR]
+        measures = {"copies": F.sum, "closest": F.min, **measures}
+        episodes = sessions(instants(pairs, "ts_a"), vessels, EPISODE_GAP_S, measures).selectExpr(
+            *vessels,
+            "start_ts",
+            "end_ts",
+            "copies AS encounters",
+            "closest.ts_a AS closest_ts",
+            "closest.sep_m",
+            *columns,
+        )
+        return stage(episodes, "episodes")

@@ -15,7 +15,8 @@ from closequarters.functions.vessels import is_course, mentions_any
 from closequarters.operators.detection import SIDES
 from closequarters.operators.episodes import HEAD_ON_DEG, MEETING_S
 from closequarters.operators.movements import HARD_BRAKING_KN
-from closequarters.operators.search import EPISODE_KEY, EncounterSearch
+from closequarters.operators.reconstruction import Reconstruction
+from closequarters.operators.search import EPISODE_KEY
 from closequarters.operators.traffic import UNDER_WAY_SOG
 
 # Words of the navigational status that others must keep clear of, from the weakest claim up.
@@ -36,14 +37,13 @@ AMPLE_TIME_S = 60
 _OTHER = dict(zip(SIDES, reversed(SIDES)))
 
 
-def assess_steering(search: EncounterSearch) -> DataFrame:
+def assess_steering(reconstruction: Reconstruction) -> DataFrame:
     """One row per episode with the rule that applied and each vessel's duty, action and conduct.
 
     ``lead_s`` is how long before the closest approach a vessel acted. ``rules_followed`` is null
     where no rule assigned duties or the run-up was not seen.
     """
-    reconstruction = search.episode_reconstruction()
-    run_ups = _run_ups(search)
+    run_ups = _run_ups(reconstruction)
     assessed = reconstruction.cases.join(run_ups, reconstruction.key, "left")
     assessed = assessed.withColumn("ruling", _ruling()).select("*", "ruling.*")
     assessed = assessed.withColumns({f"conduct_{side}": _conduct(side) for side in SIDES})
@@ -60,9 +60,8 @@ def assess_steering(search: EncounterSearch) -> DataFrame:
     )
 
 
-def _run_ups(search: EncounterSearch) -> DataFrame:
+def _run_ups(reconstruction: Reconstruction) -> DataFrame:
     """Per case, how each side first saw the other (structs ``a``, ``b``) and its first action."""
-    reconstruction = search.episode_reconstruction()
     case = Window.partitionBy(*reconstruction.key)
     ticks = (
         reconstruction.ticks(latest=["sog", "cog", "heading", "nav_status"])
@@ -78,8 +77,8 @@ def _run_ups(search: EncounterSearch) -> DataFrame:
     for side in SIDES:
         turn = signed_turn(f"first.{side}.course", f"{side}.course")
         action = (
-            F.when(turn >= search.settings.sharp_turn_deg, "starboard")
-            .when(turn <= -search.settings.sharp_turn_deg, "port")
+            F.when(turn >= reconstruction.settings.sharp_turn_deg, "starboard")
+            .when(turn <= -reconstruction.settings.sharp_turn_deg, "port")
             .when(F.col(f"first.{side}.sog") - F.col(f"{side}.sog") >= HARD_BRAKING_KN, "slowed")
         )
         lead = F.when(action.isNotNull(), F.expr("closest.tick - tick"))

@@ -27,17 +27,18 @@ def triage_episodes(search: EncounterSearch) -> DataFrame:
     ``passed_clear``: rebuilt, the vessels never came within the safety limit.
     ``close_call``: none of the above.
     """
-    episodes, settings = search.episodes, search.settings
+    episodes, settings = search.episode_spans, search.settings
     vessels = participants(episodes).withColumn("report_date", utc_date("closest_ts"))
     meeting = Windows(vessels, "closest_ts", settings.bucket_s, settings.bucket_s)
-    shared = stage(quality.shared_ids(meeting.histories(search.fixes)), "shared-ids")
-    spells = passes.company_spells(meeting.histories(search.fixes), settings).selectExpr(
+    fixes = meeting.histories(search.fixes)
+    shared = stage(quality.shared_ids(fixes), "shared-ids")
+    spells = passes.company_spells(fixes, settings).selectExpr(
         *VESSEL_PAIR, "start_ts AS joined_ts", "end_ts + INTERVAL 1 MINUTE AS parted_ts"
     )
     together = episodes.join(spells, list(VESSEL_PAIR))
     doubts = {
         "shared_id": lookup_join(vessels, shared, ["mmsi", "report_date"], "left_semi"),
-        "position_jump": meeting.join(quality.jumps(track_points(search.surroundings))),
+        "position_jump": meeting.join(quality.jumps(track_points(fixes))),
         "in_company": together.where("closest_ts >= joined_ts AND closest_ts < parted_ts"),
     }
     named = [rows.select(*EPISODE_KEY, F.lit(name).alias("doubt")) for name, rows in doubts.items()]

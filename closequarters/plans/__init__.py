@@ -1 +1 @@
-"""Named queries. Each takes a session and a folder of input tables and returns a DataFrame."""
+"""Named queries. Each takes a session, a folder of input tables and optional settings."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.functions.clock import minute_start
 from closequarters.operators import passes, reports, tuning, vessels
-from closequarters.operators.cleaning import stage_fixes, valid_fixes
+from closequarters.operators.cleaning import stage_fixes
 from closequarters.operators.copies import expand_copies, most_copies
 from closequarters.operators.detection import (
     CANDIDATE_COLUMNS,
@@ -18,87 +20,126 @@ from closequarters.operators.detection import (
 )
 from closequarters.operators.search import EncounterSearch
 from closequarters.plans.inputs import Inputs
-from closequarters.settings import Settings
+from closequarters.settings import DEFAULTS, Settings
 
 
-def encounter_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_candidates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Pairs of cargo and tug reports that are near, crossing and fast, before the hull test."""
-    fixes = Inputs(spark, data_dir).staged_fixes()
-    search = EncounterSearch(fixes, matches=match_candidates(fixes))
+    fixes = Inputs(spark, data_dir, settings).staged_fixes()
+    search = EncounterSearch(fixes, settings, match_candidates(fixes, settings))
     return search.listed().select(*CANDIDATE_COLUMNS)
 
 
-def detect_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_encounters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Pairs of cargo and tug reports that cross at speed within hull distance, with their turns."""
-    return Inputs(spark, data_dir).search().listed().select(*ENCOUNTER_COLUMNS)
+    return Inputs(spark, data_dir, settings).search().listed().select(*ENCOUNTER_COLUMNS)
+
+
+def encounter_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Who met whom, when and how close, for every encounter from the closest to the widest."""
+    return reports.encounter_list(Inputs(spark, data_dir, settings).search())
 
 
-def closest_encounters_top(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_encounters_top(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The hundred closest encounters by raw distance, ranked."""
-    return reports.closest_encounters(Inputs(spark, data_dir).search())
+    search = Inputs(spark, data_dir, settings).search()
+    return reports.closest_encounters(search)
 
 
-def encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Encounter counts by day and vessel types, with subtotals, for a safety report."""
-    return reports.summarise(match_encounters(Inputs(spark, data_dir).staged_fixes()))
+    fixes = Inputs(spark, data_dir, settings).staged_fixes()
+    return reports.summarise(match_encounters(fixes, settings), settings)
 
 
-def encounters_across_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounters_across_minutes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Encounters of reports under a minute apart, including those that the clock minute divides."""
-    found = Inputs(spark, data_dir).search(Settings(across_buckets=True)).listed()
+    found = Inputs(spark, data_dir, replace(settings, across_buckets=True)).search().listed()
     same_minute = (minute_start("ts_a") == minute_start("ts_b")).alias("same_minute")
     return found.select(*CASE_KEY, "ts_b", "sep_m", "cog_anomaly_detected", same_minute)
 
 
-def encounters_symmetric_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounters_symmetric_roles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Encounters of cargo and tug-like vessels in either order of ids, marking those ``added``."""
-    found = Inputs(spark, data_dir).search(Settings(symmetric_roles=True)).listed()
+    found = Inputs(spark, data_dir, replace(settings, symmetric_roles=True)).search().listed()
     added = (~roles_match(symmetric=False)).alias("added")
     return found.select(
         *CASE_KEY, "ts_b", "type_a", "type_b", "sep_m", "cog_anomaly_detected", added
     )
 
 
-def encounters_with_filled_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounters_with_filled_details(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Encounters after missing names, types and lengths are filled from a vessel's reports."""
-    inputs = Inputs(spark, data_dir)
-    fixes = stage_fixes(vessels.completed_fixes(inputs.reports, inputs.overrides))
-    matches = EncounterSearch(fixes).matches
+    inputs = Inputs(spark, data_dir, settings)
+    fixes = stage_fixes(vessels.completed_fixes(inputs.reports, inputs.overrides, settings))
+    matches = EncounterSearch(fixes, settings).matches
     details = ["name_a", "name_b", "type_a", "type_b", "len_a", "len_b"]
     return expand_copies(matches, most_copies(matches)).select(*CASE_KEY, "ts_b", *details, "sep_m")
 
 
-def proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def proximity_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every minute in which two vessels of any kind were within the 300 m band."""
-    return passes.near_minutes(Inputs(spark, data_dir).staged_motion())
+    fixes = Inputs(spark, data_dir, settings).staged_motion()
+    return passes.near_minutes(fixes, settings)
 
 
-def overtaking_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def overtaking_near_misses(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Close, fast passes on nearly the same heading, which the crossing test leaves out."""
-    return passes.parallel_passes(Inputs(spark, data_dir).staged_motion("heading", "length_m"))
+    fixes = Inputs(spark, data_dir, settings).staged_motion("heading", "length_m")
+    return passes.parallel_passes(fixes, settings)
 
 
-def vessels_in_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessels_in_company(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tows and escorts: pairs that moved together for ten minutes or more."""
-    return passes.company_spells(Inputs(spark, data_dir).staged_motion())
+    fixes = Inputs(spark, data_dir, settings).staged_motion()
+    return passes.company_spells(fixes, settings)
 
 
-def predicted_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_close_approaches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per minute, the pairs on course to breach the safety limit within ten minutes."""
-    return passes.predicted_breaches(Inputs(spark, data_dir).minutes())
+    minutes = Inputs(spark, data_dir, settings).minutes()
+    return passes.predicted_breaches(minutes, settings)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many encounters each of 81 combinations of the four thresholds would give."""
-    return tuning.sweep_thresholds(Inputs(spark, data_dir).staged_fixes())
+    fixes = Inputs(spark, data_dir, settings).staged_fixes()
+    return tuning.sweep_thresholds(fixes, settings)
 
 
-def detection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per day, the pairs of reports left after each test, which shows what each rule removes."""
-    return tuning.funnel(Inputs(spark, data_dir).staged_fixes())
+    fixes = Inputs(spark, data_dir, settings).staged_fixes()
+    return tuning.funnel(fixes, settings)
 
 
-def sampled_encounter_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_encounter_estimate(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The size of a full search, estimated from a tenth of the minutes."""
-    inputs = Inputs(spark, data_dir)
-    return tuning.estimate_from_sample(valid_fixes(inputs.reports, inputs.overrides))
+    fixes = Inputs(spark, data_dir, settings).corrected_fixes()
+    return tuning.estimate_from_sample(fixes, settings)

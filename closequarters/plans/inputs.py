@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.operators.cleaning import stage_fixes, valid_fixes
+from closequarters.operators.cleaning import located_reports, stage_fixes, valid_fixes
 from closequarters.operators.points import latest_per_minute, track_points
 from closequarters.operators.search import EncounterSearch
 from closequarters.settings import DEFAULTS, Settings
@@ -19,6 +19,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    settings: Settings = DEFAULTS
 
     @property
     def reports(self) -> DataFrame:
@@ -36,17 +37,25 @@ class Inputs:
     def notices(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "incident_notices")
 
+    def located(self) -> DataFrame:
+        """The valid reports from anywhere, with the vessel type as reported."""
+        return located_reports(self.reports, self.settings)
+
     def fixes(self) -> DataFrame:
         """One row per valid report in the watched box, with the vessel type as reported."""
-        return valid_fixes(self.reports)
+        return valid_fixes(self.reports, None, self.settings)
+
+    def corrected_fixes(self) -> DataFrame:
+        """``fixes`` with the overrides applied."""
+        return valid_fixes(self.reports, self.overrides, self.settings)
 
     def staged_motion(self, *more: str) -> DataFrame:
         """Staged fixes with only id, time, position, speed and the columns ``more``."""
         return stage_fixes(self.fixes().select("mmsi", "ts", "lat", "lon", "sog", *more))
 
     def staged_fixes(self) -> DataFrame:
-        """Staged fixes with all columns and the vessel types corrected."""
-        return stage_fixes(valid_fixes(self.reports, self.overrides))
+        """``corrected_fixes``, staged with all their columns."""
+        return stage_fixes(self.corrected_fixes())
 
     def points(self) -> DataFrame:
         """One point per vessel and second."""
@@ -56,6 +65,6 @@ class Inputs:
         """One point per vessel and minute."""
         return latest_per_minute(self.points())
 
-    def search(self, settings: Settings = DEFAULTS) -> EncounterSearch:
+    def search(self) -> EncounterSearch:
         """A search for encounters over all reports."""
-        return EncounterSearch.over_reports(self.reports, self.overrides, settings)
+        return EncounterSearch(self.staged_fixes(), self.settings)

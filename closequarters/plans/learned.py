@@ -9,36 +9,54 @@ from closequarters.operators.points import latest_per_minute, track_points
 from closequarters.operators.search import EncounterSearch
 from closequarters.operators.vessels import directory, directory_entries
 from closequarters.plans.inputs import Inputs
+from closequarters.settings import DEFAULTS, Settings
 
 
-def vessel_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_role_classifier(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each vessel's role as reported and as its movement suggests, with the model's confidence."""
-    inputs = Inputs(spark, data_dir)
-    return roles.classify_roles(inputs.points(), directory(directory_entries(inputs.reports)))
+    inputs = Inputs(spark, data_dir, settings)
+    known = directory(directory_entries(inputs.reports, settings))
+    return roles.classify_roles(inputs.points(), known)
 
 
-def incident_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_risk_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much each episode resembles those that were found to be collisions or near misses."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return risk.score_episodes(inputs.search(), inputs.notices)
 
 
-def position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every vessel's predicted and true position five minutes after each minute of its track."""
-    return forecast.forecast_positions(Inputs(spark, data_dir).points())
+    points = Inputs(spark, data_dir, settings).points()
+    return forecast.forecast_positions(points)
 
 
-def traffic_flow_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_flow_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The main flows of traffic, each a centre in place and direction with its size and spread."""
-    return flows.cluster_flows(Inputs(spark, data_dir).minutes())
+    minutes = Inputs(spark, data_dir, settings).minutes()
+    return flows.cluster_flows(minutes, settings)
 
 
-def course_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_anomaly_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per vessel and day, how far its courses departed from those of others in the same waters."""
-    return flows.course_surprise(Inputs(spark, data_dir).minutes())
+    minutes = Inputs(spark, data_dir, settings).minutes()
+    return flows.course_surprise(minutes)
 
 
-def shipping_lane_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_lane_network(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The shipping lanes and their junctions, each with its traffic and the episodes in it."""
-    search = EncounterSearch.over_reports(Inputs(spark, data_dir).reports)
-    return lanes.lane_network(latest_per_minute(track_points(search.fixes)), search.episodes)
+    search = EncounterSearch.over_reports(Inputs(spark, data_dir).reports, settings=settings)
+    minutes = latest_per_minute(track_points(search.fixes))
+    return lanes.lane_network(minutes, search.episodes, settings)

@@ -7,78 +7,101 @@ from pyspark.sql import DataFrame, SparkSession
 from closequarters.operators import approach, charts, episodes, reports, steering, traffic, triage
 from closequarters.operators.search import EPISODE_KEY
 from closequarters.plans.inputs import Inputs
+from closequarters.settings import DEFAULTS, Settings
 
 
-def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_episodes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per meeting, with its span, its closest encounter and whether anyone turned hard."""
-    return Inputs(spark, data_dir).search().episodes
+    return Inputs(spark, data_dir, settings).search().episodes
 
 
-def episode_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_triage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each episode as a close call, a clear pass, a tow, or an artefact of bad or thin data."""
-    return triage.triage_episodes(Inputs(spark, data_dir).search())
+    search = Inputs(spark, data_dir, settings).search()
+    return triage.triage_episodes(search)
 
 
-def episode_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_charts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An SVG picture of each episode's closest case: both tracks and their separation over time."""
-    search = Inputs(spark, data_dir).search()
-    closest = search.episodes.selectExpr("mmsi_a", "mmsi_b", "closest_ts AS ts_a")
+    search = Inputs(spark, data_dir, settings).search()
+    closest = search.episode_spans.selectExpr("mmsi_a", "mmsi_b", "closest_ts AS ts_a")
     return charts.draw_cases(search.reconstruction(only=closest))
 
 
-def rerank_by_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerank_by_closest_approach(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The hundred closest episodes by rebuilt distance, as raw fixes can be 59 seconds apart."""
-    return reports.closest_episodes(Inputs(spark, data_dir).search())
+    search = Inputs(spark, data_dir, settings).search()
+    return reports.closest_episodes(search)
 
 
-def hull_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+def hull_clearance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The least gap between the two hulls in each episode, and whether they touched."""
-    reconstruction = Inputs(spark, data_dir).search().episode_reconstruction()
+    reconstruction = Inputs(spark, data_dir, settings).search().episode_reconstruction()
     gaps = reconstruction.cases.join(approach.hull_gaps(reconstruction), reconstruction.key)
     return gaps.select(*EPISODE_KEY, "gap_ts", "min_gap_m", "contact")
 
 
-def encounter_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_geometry(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Range, bearings and relative speed before each episode: head-on, crossing or parallel."""
-    search = Inputs(spark, data_dir).search()
-    return episodes.geometry(search.episodes, search.surroundings)
+    search = Inputs(spark, data_dir, settings).search()
+    return episodes.geometry(search.episode_spans, search.fixes, settings)
 
 
-def evasive_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def evasive_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which vessel turned or braked in the ten minutes before each episode, and which did first."""
-    search = Inputs(spark, data_dir).search()
-    return episodes.evasion(search.episodes, search.fixes)
+    search = Inputs(spark, data_dir, settings).search()
+    return episodes.evasion(search.episode_spans, search.fixes, settings)
 
 
-def steering_rule_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+def steering_rule_assessment(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which vessel had to give way in each episode, and whether both did what the rules ask."""
-    return steering.assess_steering(Inputs(spark, data_dir).search())
+    search = Inputs(spark, data_dir, settings).search()
+    return steering.assess_steering(search.episode_reconstruction())
 
 
-def encounter_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_aftermath(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether each vessel went on, or stopped or fell silent, which hints at a collision."""
-    search = Inputs(spark, data_dir).search()
-    return episodes.aftermath(search.episodes, search.fixes)
+    search = Inputs(spark, data_dir, settings).search()
+    return episodes.aftermath(search.episode_spans, search.fixes, settings)
 
 
-def encounter_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_witnesses(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The other vessels within two nautical miles and ten minutes of each episode."""
-    search = Inputs(spark, data_dir).search()
-    return episodes.witnesses(search.episodes, search.fixes)
+    search = Inputs(spark, data_dir, settings).search()
+    return episodes.witnesses(search.episodes, search.fixes, settings)
 
 
-def multi_vessel_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_vessel_incidents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Episodes joined into one incident wherever they share a vessel at about the same time."""
-    return episodes.incidents(Inputs(spark, data_dir).search().episodes)
+    search = Inputs(spark, data_dir, settings).search()
+    return episodes.incidents(search.episode_spans)
 
 
-def vessel_encounter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_encounter_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each vessel's episodes per hundred hours under way."""
-    search = Inputs(spark, data_dir).search()
+    search = Inputs(spark, data_dir, settings).search()
     return traffic.encounter_rates(search.fixes, search.episodes)
 
 
-def encounter_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_hotspots(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each map cell's traffic, and its episodes per hundred vessel hours."""
-    search = Inputs(spark, data_dir).search()
+    search = Inputs(spark, data_dir, settings).search()
     return traffic.hotspots(search.fixes, search.episodes)

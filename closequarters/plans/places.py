@@ -5,28 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.operators import areas, movements, traffic
-from closequarters.operators.cleaning import located_reports
 from closequarters.plans.inputs import Inputs
+from closequarters.settings import DEFAULTS, Settings
 
 
-def area_geofence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_geofence_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The reports and vessels in each watched area, taken as a box and as a circle."""
-    inputs = Inputs(spark, data_dir)
-    return areas.geofence_counts(located_reports(inputs.reports), inputs.areas)
+    inputs = Inputs(spark, data_dir, settings)
+    return areas.geofence_counts(inputs.located(), inputs.areas)
 
 
-def area_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_visits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each vessel was first and last seen on each of its visits to a watched area."""
-    inputs = Inputs(spark, data_dir)
-    return areas.visits(located_reports(inputs.reports), inputs.areas)
+    inputs = Inputs(spark, data_dir, settings)
+    return areas.visits(inputs.located(), inputs.areas)
 
 
-def stationary_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stationary_stays(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Where vessels lay still for ten minutes or more, and in which harbour or anchorage."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return movements.with_mooring_area(movements.stays(inputs.points()), inputs.areas)
 
 
-def mooring_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def mooring_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Harbours and anchorages as the traffic reveals them; closeness there is no danger."""
-    return traffic.mooring_areas(Inputs(spark, data_dir).fixes())
+    fixes = Inputs(spark, data_dir, settings).fixes()
+    return traffic.mooring_areas(fixes)

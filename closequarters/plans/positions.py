@@ -8,45 +8,58 @@ from closequarters.operators import quality, vessels
 from closequarters.operators.cleaning import apply_overrides, ship_reports, type_reports
 from closequarters.operators.sequencing import fixes_with_course_steps
 from closequarters.plans.inputs import Inputs
+from closequarters.settings import DEFAULTS, Settings
 
 
-def typed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every report with typed cells, a length, a usable heading and its corrected vessel type."""
-    inputs = Inputs(spark, data_dir)
-    return apply_overrides(type_reports(inputs.reports), inputs.overrides)
+    inputs = Inputs(spark, data_dir, settings)
+    return apply_overrides(type_reports(inputs.reports, settings), inputs.overrides)
 
 
-def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The valid reports in the watched box, each with its turn since the vessel's previous one."""
-    return fixes_with_course_steps(Inputs(spark, data_dir).staged_fixes())
+    fixes = Inputs(spark, data_dir, settings).staged_fixes()
+    return fixes_with_course_steps(fixes)
 
 
-def vessel_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_roles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The types that each vessel has had, and whether they make it cargo, a tug or tug-like."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return vessels.roles(inputs.fixes(), inputs.overrides)
 
 
-def strict_cell_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_cell_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per file and column, the cells on which a run with ``Settings(strict=True)`` would fail."""
-    return quality.cell_validation(Inputs(spark, data_dir).reports)
+    reports = Inputs(spark, data_dir, settings).reports
+    return quality.cell_validation(reports)
 
 
-def approx_heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_reporters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The ids behind more than 1% of a delivery, which are usually shared factory defaults."""
-    return quality.heavy_reporters(Inputs(spark, data_dir).reports)
+    reports = Inputs(spark, data_dir, settings).reports
+    return quality.heavy_reporters(reports)
 
 
-def shared_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_id_conflicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The days on which an id was used by several boats at once, so its track cannot be trusted."""
-    return quality.shared_ids(Inputs(spark, data_dir).fixes())
+    fixes = Inputs(spark, data_dir, settings).fixes()
+    return quality.shared_ids(fixes)
 
 
-def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_jumps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Points that the vessel would have needed over 50 knots to reach."""
-    return quality.jumps(Inputs(spark, data_dir).points())
+    points = Inputs(spark, data_dir, settings).points()
+    return quality.jumps(points)
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Holes of over ten minutes in a track, and whether silence or cleaning made them."""
-    return quality.gaps(ship_reports(Inputs(spark, data_dir).reports))
+    reports = Inputs(spark, data_dir, settings).reports
+    return quality.gaps(ship_reports(reports, settings), settings)

@@ -9,78 +9,109 @@ from pyspark.sql import functions as F
 
 from closequarters.operators import approach, notices, reports
 from closequarters.operators.areas import rejected_areas
-from closequarters.operators.cleaning import apply_overrides, located_reports
+from closequarters.operators.cleaning import apply_overrides
 from closequarters.plans.inputs import Inputs
+from closequarters.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)
 
 
-def closest_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_incident_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which cargo ship and tug came closest, when and where, and if either braked or turned."""
-    return reports.incident_report(reports.case_reports(Inputs(spark, data_dir).search().closest()))
+    search = Inputs(spark, data_dir, settings).search()
+    return reports.incident_report(reports.case_reports(search.closest()))
 
 
-def closest_incident_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_incident_per_area(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The closest incident of every usable watched area. Unusable areas are logged and left out."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     defects = rejected_areas(inputs.areas).groupBy("defect").agg(F.count("*"), F.min("area_id"))
     for defect, count, example in defects.collect():
         log.warning("rejected %d watched area(s), such as %d: %s", count, example, defect)
-    located = apply_overrides(located_reports(inputs.reports), inputs.overrides)
-    return reports.closest_per_area(located, inputs.areas)
+    located = apply_overrides(inputs.located(), inputs.overrides)
+    return reports.closest_per_area(located, inputs.areas, settings)
 
 
-def reconstruct_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconstruct_encounters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every case with the time, place and distance of its closest approach, braking and turning."""
-    return reports.case_reports(Inputs(spark, data_dir).search())
+    search = Inputs(spark, data_dir, settings).search()
+    return reports.case_reports(search)
 
 
-def encounter_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def approach_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The incident report of every case, not only of the closest."""
+    return reports.incident_report(reconstruct_encounters(spark, data_dir, settings))
+
+
+def encounter_map_frames(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The extent, labels, marker and caption with which to draw each case on a map."""
-    return reports.map_frames(Inputs(spark, data_dir).search())
+    search = Inputs(spark, data_dir, settings).search()
+    return reports.map_frames(search)
 
 
-def encounter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_tracks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Both vessels' reports in the twenty minutes around each case, in order, with speed steps."""
-    return Inputs(spark, data_dir).search().track_reconstruction().tracks()
+    return Inputs(spark, data_dir, settings).search().track_reconstruction().tracks()
 
 
-def encounter_track_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_track_summaries(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Where each of those tracks starts and ends, its hardest braking and its longest pause."""
-    return Inputs(spark, data_dir).search().track_reconstruction().track_summaries()
+    return Inputs(spark, data_dir, settings).search().track_reconstruction().track_summaries()
 
 
-def resampled_encounter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def resampled_encounter_tracks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Both tracks of each case, interpolated onto one five-second clock."""
-    return Inputs(spark, data_dir).search().position_reconstruction().resampled_tracks()
+    return Inputs(spark, data_dir, settings).search().position_reconstruction().resampled_tracks()
 
 
-def separation_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def separation_profiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each case's separation every five seconds, set against the safety limit."""
-    return Inputs(spark, data_dir).search().position_reconstruction().profiles()
+    return Inputs(spark, data_dir, settings).search().position_reconstruction().profiles()
 
 
-def safety_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def safety_limit_breaches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """When, and for how long, the vessels of each case were inside the safety limit."""
-    return approach.limit_breaches(Inputs(spark, data_dir).search().position_reconstruction())
+    search = Inputs(spark, data_dir, settings).search()
+    return approach.limit_breaches(search.position_reconstruction())
 
 
-def continuous_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
+def continuous_closest_approach(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The closest approach of each case at any instant at which both tracks are observed."""
-    return approach.continuous_approaches(
-        Inputs(spark, data_dir).search().position_reconstruction()
-    )
+    search = Inputs(spark, data_dir, settings).search()
+    return approach.continuous_approaches(search.position_reconstruction())
 
 
-def notice_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+def notice_reconstruction(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The closest approach behind each crew's notice, whether or not detection found it."""
-    inputs = Inputs(spark, data_dir)
-    return notices.reconstruct_notices(inputs.notices, inputs.fixes())
+    inputs = Inputs(spark, data_dir, settings)
+    return notices.reconstruct_notices(inputs.notices, inputs.fixes(), settings)
 
 
-def notice_detection_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def notice_detection_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each crew's notice, whether detection found it and, if not, which test lost it."""
-    inputs = Inputs(spark, data_dir)
-    return notices.check_detection(
-        inputs.notices, apply_overrides(inputs.fixes(), inputs.overrides)
-    )
+    inputs = Inputs(spark, data_dir, settings)
+    return notices.check_detection(inputs.notices, inputs.corrected_fixes(), settings)

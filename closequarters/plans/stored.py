@@ -21,6 +21,7 @@ from closequarters.jobs import (
     vessel_sketches,
 )
 from closequarters.plans.inputs import Inputs
+from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import scratch_folder
 from closequarters.sources.store import Store, dates_in
 
@@ -40,64 +41,66 @@ def _as_delivered(reports: DataFrame) -> Iterator[DataFrame]:
 
 
 def publish_reconstructions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
     """Publish the tracks, profiles and approaches of all cases; return their sizes per date."""
     store = _store(spark, store_dir)
-    publishing.publish(store, Inputs(spark, data_dir).search())
+    publishing.publish(store, Inputs(spark, data_dir, settings).search())
     return publishing.publication_summary(store)
 
 
 def report_quarantine(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
     """Store each report as accepted or quarantined; return the counts per file and verdict."""
     store = _store(spark, store_dir)
-    quarantine.sort_reports(store, Inputs(spark, data_dir).reports)
+    quarantine.sort_reports(store, Inputs(spark, data_dir, settings).reports, settings)
     return quarantine.verdict_counts(store)
 
 
-def daily_fix_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def daily_fix_load(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """Load all deliveries into a table of clean fixes; return its counts per date and vessel."""
-    store, inputs = _store(spark, store_dir), Inputs(spark, data_dir)
+    store, inputs = _store(spark, store_dir), Inputs(spark, data_dir, settings)
     for delivered in _as_delivered(inputs.reports):
-        fix_load.load_fixes(store, delivered, inputs.overrides)
-    return fix_load.daily_counts(store)
+        fix_load.load_fixes(store, delivered, inputs.overrides, settings)
+    return fix_load.daily_counts(store, settings)
 
 
 def daily_encounter_upsert(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
     """Merge all deliveries into the register of encounters per pair and minute; return it."""
-    store, inputs = _store(spark, store_dir), Inputs(spark, data_dir)
+    store, inputs = _store(spark, store_dir), Inputs(spark, data_dir, settings)
     for delivered in _as_delivered(inputs.reports):
-        encounter_register.update_register(store, delivered, inputs.overrides)
+        encounter_register.update_register(store, delivered, inputs.overrides, settings)
     return store.read(encounter_register.REGISTER).drop("encounter_date")
 
 
 def vessel_directory_upsert(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
     """Merge all deliveries into the directory of each vessel's latest details; return it."""
     store = _store(spark, store_dir)
-    for delivered in _as_delivered(Inputs(spark, data_dir).reports):
-        vessel_directory.update_directory(store, delivered)
+    for delivered in _as_delivered(Inputs(spark, data_dir, settings).reports):
+        vessel_directory.update_directory(store, delivered, settings)
     return vessel_directory.read_directory(store)
 
 
 def override_backfill(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
     """Store the encounters as reported, apply the type corrections, and return what they change."""
-    store, inputs = _store(spark, store_dir), Inputs(spark, data_dir)
-    backfill.store_encounters(store, inputs.reports)
-    return backfill.backfill_overrides(store, inputs.overrides)
+    store, inputs = _store(spark, store_dir), Inputs(spark, data_dir, settings)
+    backfill.store_encounters(store, inputs.reports, settings)
+    return backfill.backfill_overrides(store, inputs.overrides, settings)
 
 
 def approx_vessels_per_cell(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of the vessels per map cell and day; return daily and overall estimates."""
     store = _store(spark, store_dir)
-    vessel_sketches.store_sketches(store, Inputs(spark, data_dir).fixes())
+    vessel_sketches.store_sketches(store, Inputs(spark, data_dir, settings).fixes())
     return vessel_sketches.estimate_vessels(store)

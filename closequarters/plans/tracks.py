@@ -4,56 +4,78 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.operators import movements, points, track_filters, traffic
+from closequarters.operators import movements, track_filters, traffic
+from closequarters.operators.points import minute_positions
 from closequarters.operators.sequencing import fixes_with_course_steps
 from closequarters.plans.inputs import Inputs
+from closequarters.settings import DEFAULTS, Settings
 
 
-def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One point per vessel and second, at the mean position of that second's fixes."""
-    return Inputs(spark, data_dir).points()
+    return Inputs(spark, data_dir, settings).points()
 
 
-def downsampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def downsampled_tracks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each vessel's last observed point of every minute."""
-    return Inputs(spark, data_dir).minutes()
+    return Inputs(spark, data_dir, settings).minutes()
 
 
-def fleet_minute_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_minute_positions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All vessels interpolated onto whole minutes, so they can be replayed side by side."""
-    return points.minute_positions(Inputs(spark, data_dir).points())
+    points = Inputs(spark, data_dir, settings).points()
+    return minute_positions(points)
 
 
-def despiked_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def despiked_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The points left when every step of a day's track must be possible at 50 knots."""
-    return track_filters.despike(Inputs(spark, data_dir).points())
+    points = Inputs(spark, data_dir, settings).points()
+    return track_filters.despike(points)
 
 
-def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def simplified_tracks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The few points from which interpolation recovers every track to within 25 m."""
-    return track_filters.simplify(Inputs(spark, data_dir).points())
+    points = Inputs(spark, data_dir, settings).points()
+    return track_filters.simplify(points)
 
 
-def smoothed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The despiked tracks with position noise smoothed out."""
-    return track_filters.smooth(Inputs(spark, data_dir).points())
+    points = Inputs(spark, data_dir, settings).points()
+    return track_filters.smooth(points)
 
 
-def sharp_turn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharp_turn_events(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every manoeuvre made of one or more sharp changes of course."""
-    return movements.sharp_turns(Inputs(spark, data_dir).points())
+    points = Inputs(spark, data_dir, settings).points()
+    return movements.sharp_turns(points, settings)
 
 
-def rapid_deceleration_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def rapid_deceleration_events(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every point at which a vessel had lost three knots or more within a minute."""
-    return movements.hard_braking(Inputs(spark, data_dir).points())
+    points = Inputs(spark, data_dir, settings).points()
+    return movements.hard_braking(points)
 
 
-def voyage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def voyage_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vessel's unbroken passages, with their ends, length and speed."""
-    return movements.voyages(Inputs(spark, data_dir).points())
+    points = Inputs(spark, data_dir, settings).points()
+    return movements.voyages(points)
 
 
-def approx_motion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_motion_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Usual and extreme speeds and course steps per vessel type, for choosing thresholds."""
-    return traffic.motion_quantiles(fixes_with_course_steps(Inputs(spark, data_dir).staged_fixes()))
+    fixes = Inputs(spark, data_dir, settings).staged_fixes()
+    return traffic.motion_quantiles(fixes_with_course_steps(fixes))

@@ -84,7 +84,7 @@ def area_traffic(
     key = ["area_id", "window_start"]
 
     def apply(update: Update, batch: DataFrame) -> None:
-        changed = stage(batch, VESSEL_WINDOWS)
+        changed = stage(batch.hint("rebalance"), VESSEL_WINDOWS)
         dates = dates_in(changed, "window_date")
         if not dates and update.has(WINDOWS):
             return

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from closequarters.cli import main
 from closequarters.jobs import publishing
-from closequarters.jobs.landing import RAW_REPORTS, land_files
+from closequarters.jobs.landing import land_files, landed_reports
 from closequarters.sources.daily_files import HEADER_TITLES, read_daily_folder
 from closequarters.sources.store import Store
 from tests.fleets import CARGO, DAY, TUG, crossing, rows_of
@@ -81,7 +81,9 @@ def test_each_file_is_landed_once_despite_stops_and_reruns(spark, tmp_path):
         ("aisdk-2021-12-03.csv", "refused", 0, None),
         ("notes.csv", "skipped", 0, None),
     ]
-    assert (store.version, store.read(RAW_REPORTS).count()) == (version, len(reports) + 3)
+    assert store.version == version
+    deliveries = landed_reports(store).groupBy("file_date").count().collect()
+    assert {day.day: rows for day, rows in deliveries} == {1: 3, 2: len(reports)}
 
 
 def test_incident_command_publishes_the_closest_case_and_replaces_it_on_a_rerun(

@@ -88,7 +88,8 @@ def findings(spark):
                     row |= changed if who == mmsi and second >= -lead_s else {}
                 fleet.append(row)
     search = EncounterSearch.over_reports(frame(spark, fleet), settings=Settings(hull_margin_m=0))
-    return dict(zip(MEETINGS, rows_of(assess_steering(search), "start_ts"), strict=True))
+    assessed = rows_of(assess_steering(search.episode_reconstruction()), "start_ts")
+    return dict(zip(MEETINGS, assessed, strict=True))
 
 
 @pytest.mark.parametrize("meeting", MEETINGS)
