@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import utc_date
 from closequarters.functions.vessels import has_role
-from closequarters.operators.cleaning import apply_overrides, stage_fixes, valid_fixes
+from closequarters.operators.cleaning import apply_overrides, distinct_fixes, valid_fixes
 from closequarters.operators.detection import (
     ENCOUNTER_COLUMNS,
     SIDES,
@@ -29,8 +29,8 @@ CHANGES = "changes"
 def store_encounters(store: Store, reports: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Store the encounters found with the types as reported, and the fixes to correct them from."""
     with store.update() as update:
-        fixes = stage_fixes(valid_fixes(reports, None, settings))
-        update.replace(REPORTED_FIXES, fixes)
+        update.replace(REPORTED_FIXES, distinct_fixes(valid_fixes(reports, None, settings)))
+        fixes = update.read(REPORTED_FIXES)
         update.replace(ENCOUNTERS, _dated_rows(EncounterSearch(fixes, settings)), "encounter_date")
         update.replace(APPLIED_OVERRIDES, fixes.select("mmsi", "vessel_type").limit(0))
 
@@ -51,21 +51,9 @@ def backfill_overrides(
 
     with store.update() as update:
         corrected = stage(corrected.withColumn("corrected", F.lit(True)), "corrected")
-        fixes = lookup_join(
-            apply_overrides(update.read(REPORTED_FIXES), wanted), corrected, ["mmsi"]
-        )
-        kinds = (F.col("corrected").isNotNull() & has_role("type"), has_role("type"))
-        matches = match_encounters(fixes, settings, between=kinds)
-        after = stage(
-            _dated_rows(EncounterSearch(fixes, settings, matches)), "corrected-encounters"
-        )
-
-        stored = marked = update.read(ENCOUNTERS)
-        for side in SIDES:
-            flags = corrected.toDF(f"mmsi_{side}", f"corrected_{side}")
-            marked = lookup_join(marked, flags, [f"mmsi_{side}"])
-        before = stage(marked.where("corrected_a OR corrected_b").select(*stored.columns), "stale")
-
+        fixes = apply_overrides(update.read(REPORTED_FIXES), wanted)
+        before = stage(_involving(update.read(ENCOUNTERS), corrected), "stale-encounters")
+        after = stage(_search_again(fixes, corrected, settings), "corrected-encounters")
         stale = before.unionByName(after).select(*VESSEL_PAIR, "encounter_date").distinct()
         update.upsert(ENCOUNTERS, after, VESSEL_PAIR, "encounter_date", stale)
         update.replace(APPLIED_OVERRIDES, wanted)
@@ -73,14 +61,28 @@ def backfill_overrides(
     return store.read(CHANGES)
 
 
+def _involving(encounters: DataFrame, corrected: DataFrame) -> DataFrame:
+    marked = encounters
+    for side in SIDES:
+        flags = corrected.toDF(f"mmsi_{side}", f"corrected_{side}")
+        marked = lookup_join(marked, flags, [f"mmsi_{side}"])
+    return marked.where("corrected_a OR corrected_b").select(*encounters.columns)
+
+
+def _search_again(fixes: DataFrame, corrected: DataFrame, settings: Settings) -> DataFrame:
+    """The encounters that have a corrected vessel on at least one side."""
+    marked = lookup_join(fixes, corrected, ["mmsi"])
+    kinds = (F.col("corrected").isNotNull() & has_role("type"), has_role("type"))
+    matches = match_encounters(marked, settings, between=kinds)
+    return _dated_rows(EncounterSearch(fixes, settings, matches))
+
+
 def _dated_rows(search: EncounterSearch) -> DataFrame:
     return search.listed().select(*ENCOUNTER_COLUMNS, utc_date("ts_a").alias("encounter_date"))
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    both = before.withColumn("is_new", F.lit(False)).unionByName(
-        after.withColumn("is_new", F.lit(True))
-    )
+    both = before.selectExpr("*", "false AS is_new").union(after.selectExpr("*", "true AS is_new"))
     old, new = F.count_if(~F.col("is_new")), F.count_if("is_new")
     counts = both.groupBy(*VESSEL_PAIR).agg(
         old.alias("encounters_before"),

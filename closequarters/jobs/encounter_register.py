@@ -22,9 +22,10 @@ REGISTER = "register"
 
 
 def update_register(
-    store: Store, reports: DataFrame, overrides: DataFrame | None = None, settings: Settings = (
-        DEFAULTS
-    )
+    store: Store,
+    reports: DataFrame,
+    overrides: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
 ) -> list[date]:
     """Merge the new deliveries of ``reports`` into the register; return their dates.
 

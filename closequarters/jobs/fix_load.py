@@ -18,9 +18,10 @@ from closequarters.sources.store import Store, Update
 
 
 def load_fixes(
-    store: Store, reports: DataFrame, overrides: DataFrame | None = None, settings: Settings = (
-        DEFAULTS
-    )
+    store: Store,
+    reports: DataFrame,
+    overrides: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
 ) -> list[date]:
     """Merge the new deliveries of ``reports`` into the table ``fixes``; return their dates."""
     merge = partial(merge_fixes, overrides=overrides, settings=settings)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import MINUTE_S, time_bucket, utc_date
 from closequarters.operators.cleaning import stage_fixes
-from closequarters.operators.copies import collapse_copies, row_weight
 from closequarters.operators.skew import lookup_join
 from closequarters.settings import Settings
 from closequarters.sources.scratch import stage
@@ -22,8 +21,8 @@ VESSEL_DAY = ("mmsi", "report_date")
 
 
 def stage_arrivals(fixes: DataFrame) -> DataFrame:
-    """Newly arrived fixes, collapsed and given their ``report_date``."""
-    return stage(collapse_copies(fixes).withColumn("report_date", utc_date("ts")), "arrivals")
+    """Newly arrived fixes with their ``report_date``, parsed once for all the steps that follow."""
+    return stage(fixes.withColumn("report_date", utc_date("ts")), "arrivals")
 
 
 def require_minute_pairing(settings: Settings) -> None:
@@ -48,11 +47,11 @@ def reopen_vessel_days(update: Update, arrivals: DataFrame) -> tuple[DataFrame,
     can be sequenced by ``report_date``. ``arrivals`` must not be stored yet.
     """
     days = _update_day_ends(update, arrivals).where("touched OR before.touched")
-    stored = update.read(FIXES, dates_in(days, "report_date"), like=arrivals)
-    stored = stored.withColumn("copies", row_weight(stored)).select(*arrivals.columns)
+    dates = dates_in(days, "report_date")
+    stored = update.read(FIXES, dates, like=arrivals).select(*arrivals.columns)
     own = arrivals.unionByName(lookup_join(stored, days.select(*VESSEL_DAY), VESSEL_DAY, "inner"))
     lead_ins = days.where("before IS NOT NULL").selectExpr(
-        *VESSEL_DAY, "before.last.*", "1L AS copies", "true AS lead_in"
+        *VESSEL_DAY, "before.last.*", "true AS lead_in"
     )
     fixes = own.withColumn("lead_in", F.lit(False)).unionByName(lead_ins, allowMissingColumns=True)
     return days, stage_fixes(fixes)

@@ -17,6 +17,8 @@ from closequarters.sources.store import Store
 RAW_REPORTS = "raw_reports"
 LEDGER = "ledger"
 
+_LEDGER_COLUMNS = ("file_name", "verdict", "landed_rows", "type_title")
+
 
 def land_files(store: Store, inbox: str, pattern: str = DAILY_FILE_PATTERN) -> DataFrame:
     """Append the files of ``inbox`` that the ledger lacks to the raw table; return the ledger.
@@ -36,9 +38,7 @@ def land_files(store: Store, inbox: str, pattern: str = DAILY_FILE_PATTERN) -> D
             landed = update.read_written(RAW_REPORTS)
             counts = landed.groupBy("file_name").agg(F.count("*").alias("landed_rows"))
             counted = entries.join(counts, "file_name", "left").fillna(0)
-            update.append(
-                LEDGER, counted.select("file_name", "verdict", "landed_rows", "type_title")
-            )
+            update.append(LEDGER, counted.select(*_LEDGER_COLUMNS))
     return store.read(LEDGER)
 
 

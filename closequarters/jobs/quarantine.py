@@ -19,14 +19,11 @@ def sort_reports(store: Store, reports: DataFrame, settings: Settings = DEFAULTS
     One pass fills both tables, so no row can end up in both or in neither.
     """
     wrapped = reports.withColumn("cells", F.struct(*reports.columns))
-    assessed = type_reports(wrapped, settings, keep=["cells"]).select(
-        "cells", report_verdict(settings).alias("verdict")
-    )
+    typed = type_reports(wrapped, settings, keep=["cells"])
+    assessed = typed.select("cells.*", report_verdict(settings).alias("verdict"))
     table = F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE)
     with store.update() as update:
-        update.replace_each(
-            [ACCEPTED, QUARANTINE], assessed.select("cells.*", "verdict", table.alias("table"))
-        )
+        update.replace_each([ACCEPTED, QUARANTINE], assessed.withColumn("table", table))
 
 
 def verdict_counts(store: Store) -> DataFrame:

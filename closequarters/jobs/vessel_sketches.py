@@ -35,6 +35,5 @@ def estimate_vessels(store: Store) -> DataFrame:
     cell = ["cell_y", "cell_x"]
     days = store.read(SKETCHES).withColumn("report_day", F.col("report_date").cast("string"))
     periods = days.groupingSets([[*cell, "report_day"], cell], *cell, "report_day")
-    return (
-        periods.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vessels")).fillna("ALL")
-    )
+    vessels = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vessels")
+    return periods.agg(vessels).fillna("ALL")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import utc_date
@@ -53,53 +54,48 @@ def cluster_flows(minutes: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     one aggregation; passes end when moving the centres would gain under half a percent.
     """
     directions = dict(zip(_DIMENSIONS[2:], north_east(F.lit(DIRECTION_WEIGHT_KM), "cog")))
-    first_group = F.expr(
-        "cast(if(north_km < 0, 12, 0) + if(east_km < 0, 6, 0) + floor(cog / 60) AS int)"
-    )
+    quadrant = F.expr("if(north_km < 0, 2, 0) + if(east_km < 0, 1, 0)")
+    first_group = (quadrant * 6 + F.floor(F.col("cog") / 60)).alias("flow_id")
     placed = cruising(minutes, settings.region).withColumns(directions)
-    vectors = stage(placed.select(*_DIMENSIONS, first_group.alias("flow_id")), "flow-vectors")
+    vectors = stage(placed.select(*_DIMENSIONS, first_group), "flow-vectors")
 
     groups = _group_statistics(vectors.withColumn("squared", F.lit(0.0)))
     flows = []
     while groups:
-        centres = [group["mean"] for group in groups]
-        groups = _group_statistics(
-            vectors.select(*_DIMENSIONS, F.inline(F.array(_nearest(centres))))
-        )
-        flows = [(g["flow_id"], *centres[g["flow_id"]], g["points"], g["sum_sq"]) for g in groups]
-        gain = sum(
-            g["points"] * np.sum(np.subtract(g["mean"], centres[g["flow_id"]]) ** 2) for g in groups
-        )
-        if gain <= _SETTLED_GAIN * sum(group["sum_sq"] for group in groups):
+        centres = [group.mean for group in groups]
+        groups = _group_statistics(_assign_to_nearest(vectors, centres))
+        flows = [(g.flow_id, *centres[g.flow_id], g.points, g.sum_sq) for g in groups]
+        gain = sum(g.points * math.dist(g.mean, centres[g.flow_id]) ** 2 for g in groups)
+        if gain <= _SETTLED_GAIN * sum(group.sum_sq for group in groups):
             break
     centre = ", ".join(f"{name} double" for name in _DIMENSIONS)
     schema = f"flow_id int, {centre}, points bigint, sum_sq double"
     return minutes.sparkSession.createDataFrame(flows, schema)
 
 
-def _group_statistics(assigned: DataFrame) -> list:
+def _group_statistics(assigned: DataFrame) -> list[Row]:
+    """One row per centre: the ``mean``, ``points`` and ``sum_sq`` of its vectors."""
     # Nine decimals hide the order of summation; a lone value is kept exactly.
     means = [F.expr(f"if(min({d}) = max({d}), min({d}), round(avg({d}), 9))") for d in _DIMENSIONS]
     totals = assigned.groupBy("flow_id").agg(
-        F.array(*means).alias("mean"), F.count("*").alias("points"), F.sum("squared").alias(
-            "sum_sq"
-        )
+        F.array(*means).alias("mean"),
+        F.count("*").alias("points"),
+        F.sum("squared").alias("sum_sq"),
     )
     return sorted(totals.collect())
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+def _assign_to_nearest(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Give each vector the place of its nearest centre, and the ``squared`` distance to it."""
     targets = np.array(centres)
 
     @F.arrow_udf("flow_id int, squared double")
     def nearest(*axes: pa.Array) -> pa.Array:
-        squared = sum(
-            (np.asarray(axis)[:, None] - target) ** 2 for axis, target in zip(axes, targets.T)
-        )
+        squared = ((np.column_stack(axes)[:, None] - targets) ** 2).sum(axis=2)
         closest = [squared.argmin(axis=1).astype(np.int32), squared.min(axis=1)]
         return pa.StructArray.from_arrays(closest, ["flow_id", "squared"])
 
-    return nearest(*_DIMENSIONS)
+    return vectors.withColumn("nearest", nearest(*_DIMENSIONS)).select(*_DIMENSIONS, "nearest.*")
 
 
 def course_surprise(minutes: DataFrame, grid: tuple[int, int] = COURSE_GRID) -> DataFrame:

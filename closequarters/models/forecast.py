@@ -77,12 +77,10 @@ def _ticks_with_features(points: DataFrame, horizon_s: int) -> DataFrame:
     at the velocity reported one point earlier.
     """
     point = F.struct(*POINT_FIELDS)
-    history = {
-        name: F.lag(point, n).over(vessel_day()) for n, name in ((1, "prev"), (2, "earlier"))
-    }
-    steps = looking_back(points, 2 * MAX_STEP_S, history).withColumn(
-        "prev", F.when(step_seconds() <= MAX_STEP_S, F.col("prev"))
-    )
+    track = vessel_day()
+    history = {"prev": F.lag(point, 1).over(track), "earlier": F.lag(point, 2).over(track)}
+    unbroken = F.when(step_seconds() <= MAX_STEP_S, F.col("prev"))
+    steps = looking_back(points, 2 * MAX_STEP_S, history).withColumn("prev", unbroken)
     ticks = on_minute_clock(steps).selectExpr(
         "mmsi",
         "tick.*",
@@ -102,10 +100,8 @@ def _ticks_with_features(points: DataFrame, horizon_s: int) -> DataFrame:
         step, then = F.when(same_boat, step), F.when(same_boat, then)
         best = F.coalesce(now, then, step, F.lit(0.0))
         changes = [F.coalesce(other - best, F.lit(0.0)) for other in (step, then)]
-        columns.append(F.col(f"last.{axis}").alias(f"from_{axis}"))
-        columns.append(
-            F.array(*[rate * ahead for rate in (best, *changes)]).alias(f"{axis}_features")
-        )
+        runs = F.array(*[rate * ahead for rate in (best, *changes)])
+        columns += [F.col(f"last.{axis}").alias(f"from_{axis}"), runs.alias(f"{axis}_features")]
     return ticks.select("mmsi", "ts", "lat", "lon", *columns)
 
 

@@ -41,14 +41,11 @@ def with_probabilities(
         F.get(F.lit(weights), target).alias("weight"),
     )
     # The trees draw their samples by partition and position, so both are fixed by the values.
-    partitions = math.ceil(total / _ROWS_PER_PARTITION)
-    laid_out = (
-        labelled.repartition(partitions, "features").sortWithinPartitions("features", "target")
-    )
+    spread = labelled.repartition(math.ceil(total / _ROWS_PER_PARTITION), "features")
+    laid_out = spread.sortWithinPartitions("features", "target")
     classifier = RandomForestClassifier(
         featuresCol="vector", labelCol="target", weightCol="weight", seed=0, **forest
     )
     scored = classifier.fit(laid_out).transform(vectors)
-    return scored.select(
-        *examples.columns, vector_to_array(F.col("probability")).alias("probabilities")
-    )
+    probabilities = vector_to_array(F.col("probability")).alias("probabilities")
+    return scored.select(*examples.columns, probabilities)

@@ -19,6 +19,8 @@ from closequarters.sources.scratch import stage
 
 CELL_KM = 2.0
 SECTOR_DEG = 2
+
+# Lines are inspected in stations of this length.
 STATION_KM = 5.0
 
 MIN_STANDOUT = 2.5
@@ -30,6 +32,8 @@ MIN_STATION_SHARE = 0.1
 
 # A cell votes for the lines within this many cells and sectors of its own.
 _VOTE_REACH = 2
+_LINE = ("axis", "strip")
+_POSITION = ("north_km", "east_km")
 _TILE = ("tile_y", "tile_x")
 
 # For a row with ``north_km``, ``east_km`` and a line through the origin in direction ``axis``.
@@ -43,42 +47,21 @@ def learn_lanes(samples: DataFrame) -> DataFrame:
     A lane's centre line runs ``length_km`` from ``from_north``, ``from_east`` in direction
     ``axis``; its corridor of ``width_km`` reaches two standard deviations to either side.
     """
-    cells = [F.floor(F.col(axis) / CELL_KM) for axis in ("north_km", "east_km")]
-    evidence = samples.groupBy(
-        *cells, F.floor(F.col("cog") % 180 / SECTOR_DEG).alias("sector")
-    ).agg(
-        F.count_distinct("mmsi").alias("vessels"),
-        *[F.round(F.avg(axis), 6).alias(axis) for axis in ("north_km", "east_km")],
-    )
-    votes = _votes(
-        stage(evidence.select("sector", "vessels", "north_km", "east_km"), "lane-evidence")
-    )
-
-    # Each cell backs only the best line it voted for; a line that so loses most of its votes
-    # was the flank of a better one.
-    own_best = Window.partitionBy("sector", "north_km", "east_km").orderBy(
-        F.desc("score"), "axis", "strip"
-    )
-    line = Window.partitionBy("axis", "strip")
-    in_line = line.orderBy("along")
-    backers = (
-        lookup_join(votes, _standout_lines(votes), ["axis", "strip"], "inner")
-        .withColumn("backs", F.row_number().over(own_best) == 1)
-        .withColumn("majority", F.expr("sum(if(backs, weight, -weight))").over(line) > 0)
-        .where("backs AND majority")
-        .withColumn(
-            "at_station", F.sum("vessels").over(Window.partitionBy("axis", "strip", "station"))
-        )
-        .withColumn("usual", F.median("at_station").over(line))
-        .where(F.col("at_station") >= F.col("usual") * MIN_STATION_SHARE)
-        .withColumn("breaks", F.col("along") - F.lag("along").over(in_line) > MAX_BREAK_KM)
-        .withColumn("stretch", F.count_if("breaks").over(in_line))
-    )
-    lanes = _fit_centre_lines(backers).where(F.col("length_km") >= MIN_LENGTH_KM)
+    votes = _votes(stage(_evidence(samples), "lane-evidence"))
+    fitted = _fit_centre_lines(_in_stretches(_backers(votes, _standout_lines(votes))))
+    lanes = fitted.where(F.col("length_km") >= MIN_LENGTH_KM)
     busiest_first = Window.orderBy(F.desc("support"), "from_north", "from_east")
-    return stage(
-        lanes.withColumn("lane_id", F.row_number().over(busiest_first)).drop("support"), "lanes"
-    )
+    numbered = lanes.withColumn("lane_id", F.row_number().over(busiest_first))
+    return stage(numbered.drop("support"), "lanes")
+
+
+def _evidence(samples: DataFrame) -> DataFrame:
+    """Per map cell and ``sector`` of direction, the distinct vessels and their mean position."""
+    cell = [F.floor(F.col(axis) / CELL_KM) for axis in _POSITION]
+    sector = F.floor(F.col("cog") % 180 / SECTOR_DEG).alias("sector")
+    middle = [F.round(F.avg(axis), 6).alias(axis) for axis in _POSITION]
+    cells = samples.groupBy(*cell, sector).agg(F.count_distinct("mmsi").alias("vessels"), *middle)
+    return cells.select("sector", "vessels", *_POSITION)
 
 
 def _votes(evidence: DataFrame) -> DataFrame:
@@ -101,13 +84,38 @@ def _standout_lines(votes: DataFrame) -> DataFrame:
 
     Summing square roots over stations favours traffic along the whole line over one busy harbour.
     """
-    stations = votes.groupBy("axis", "strip", "station")
-    lines = stations.agg(F.sum("weight").alias("weight")).groupBy("axis", "strip")
+    stations = votes.groupBy(*_LINE, "station")
+    lines = stations.agg(F.sum("weight").alias("weight")).groupBy(*_LINE)
     scores = stage(lines.agg(F.round(F.sum(F.sqrt("weight")), 6).alias("score")), "lane-scores")
     (bar,) = scores.agg(F.avg("score") + F.stddev_pop("score") * MIN_STANDOUT).first()
     return scores.where(F.col("score") >= F.lit(bar))
 
 
+def _backers(votes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each cell's vote for its best line. A line that so loses most votes was only a flank."""
+    own_best = Window.partitionBy("sector", *_POSITION).orderBy(F.desc("score"), *_LINE)
+    balance = F.expr("sum(if(backs, weight, -weight))").over(Window.partitionBy(*_LINE))
+    return (
+        lookup_join(votes, lines, _LINE, "inner")
+        .withColumn("backs", F.row_number().over(own_best) == 1)
+        .withColumn("majority", balance > 0)
+        .where("backs AND majority")
+    )
+
+
+def _in_stretches(backers: DataFrame) -> DataFrame:
+    """Leave out each line's nearly empty stations and number the ``stretch`` between breaks."""
+    line, station = Window.partitionBy(*_LINE), Window.partitionBy(*_LINE, "station")
+    in_line = line.orderBy("along")
+    return (
+        backers.withColumn("at_station", F.sum("vessels").over(station))
+        .withColumn("usual", F.median("at_station").over(line))
+        .where(F.col("at_station") >= F.col("usual") * MIN_STATION_SHARE)
+        .withColumn("breaks", F.col("along") - F.lag("along").over(in_line) > MAX_BREAK_KM)
+        .withColumn("stretch", F.count_if("breaks").over(in_line))
+    )
+
+
 def _fit_centre_lines(backers: DataFrame) -> DataFrame:
     """A least-squares line, weighted by vessels, through the cells that back each stretch."""
 
@@ -119,7 +127,7 @@ def _fit_centre_lines(backers: DataFrame) -> DataFrame:
 
     slope = f"try_divide({covariance('along', 'across')}, {covariance('along', 'along')})"
     scatter = f"{covariance('across', 'across')} - {slope} * {covariance('along', 'across')}"
-    fitted = backers.groupBy("axis", "strip", "stretch").agg(
+    fitted = backers.groupBy(*_LINE, "stretch").agg(
         F.sum("vessels").alias("support"),
         F.min("along").alias("start"),
         F.max("along").alias("end"),
@@ -140,9 +148,7 @@ def _fit_centre_lines(backers: DataFrame) -> DataFrame:
 
 def _by_tile(lanes: DataFrame) -> DataFrame:
     """Each lane once for every square of ``STATION_KM`` that its corridor may touch."""
-    tiles = lanes.withColumn(
-        "station", F.expr(f"explode(sequence(0, ceil(length_km / {STATION_KM})))")
-    )
+    tiles = lanes.selectExpr("*", f"explode(sequence(0, ceil(length_km / {STATION_KM}))) station")
     reach = f"(width_km + {STATION_KM}) / 2"
     for name, start, part in zip(_TILE, ("from_north", "from_east"), ("cos", "sin")):
         centre = f"{start} + station * {STATION_KM} * {part}(radians(axis))"
@@ -167,12 +173,8 @@ def on_network(positions: DataFrame, tiles: DataFrame) -> DataFrame:
     across = f"{east} * cos(radians(l.axis)) - {north} * sin(radians(l.axis))"
     inside = f"abs({across}) <= l.width_km / 2 AND {along} >= 0 AND {along} <= l.length_km"
     holding = f"filter(lanes, l -> {inside})"
-    placed = positions.withColumns(
-        {
-            tile: F.floor(F.col(axis) / STATION_KM)
-            for tile, axis in zip(_TILE, ("north_km", "east_km"))
-        }
-    )
+    own_tile = [F.floor(F.col(axis) / STATION_KM) for axis in _POSITION]
+    placed = positions.withColumns(dict(zip(_TILE, own_tile)))
     return (
         lookup_join(placed, tiles, _TILE, "inner")
         .selectExpr(*positions.columns, f"{holding}.lane_id AS ids")

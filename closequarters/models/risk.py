@@ -48,10 +48,9 @@ def score_episodes(search: EncounterSearch, notices: DataFrame) -> DataFrame:
         F.when(held_out, TEST).otherwise(TRAIN).alias("split"),
         F.array(*features).alias("features"),
     )
+    examples = stage(examples, "episode-features")
     scored = with_probabilities(
-        stage(
-            examples, "episode-features"
-        ), (False, True), numTrees=100, maxDepth=4, minInstancesPerNode=4
+        examples, (False, True), numTrees=100, maxDepth=4, minInstancesPerNode=4
     )
     score = F.coalesce(F.col("probabilities")[1], F.lit(0.5))
     return scored.select(*EPISODE_KEY, "label", "split", score.alias("score"))

@@ -53,9 +53,8 @@ def movement_profiles(points: DataFrame) -> DataFrame:
         for name in marks
         for mark in marks[name]
     ]
-    return steps.groupBy("mmsi").agg(
-        F.count("*").alias("points"), F.array(*shares).alias("features")
-    )
+    features = F.array(*shares).alias("features")
+    return steps.groupBy("mmsi").agg(F.count("*").alias("points"), features)
 
 
 def classify_roles(points: DataFrame, directory: DataFrame, min_points: int = 20) -> DataFrame:
@@ -67,9 +66,8 @@ def classify_roles(points: DataFrame, directory: DataFrame, min_points: int = 20
         .otherwise(TRAIN)
     )
     vessels = movement_profiles(points).where(F.col("points") >= min_points)
-    examples = stage(
-        vessels.join(labels, "mmsi", "left").withColumn("split", split), "vessel-profiles"
-    )
+    labelled = vessels.join(labels, "mmsi", "left").withColumn("split", split)
+    examples = stage(labelled, "vessel-profiles")
     scored = with_probabilities(
         examples, ROLES, balanced=True, numTrees=60, maxDepth=6, minInstancesPerNode=3
     )

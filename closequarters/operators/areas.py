@@ -43,9 +43,7 @@ def usable_areas(areas: DataFrame) -> DataFrame:
 
 def rejected_areas(areas: DataFrame) -> DataFrame:
     """The areas that no geofence can use, each with the reason."""
-    return with_box(areas).where(F.col("defect").isNotNull()).select(
-        "area_id", "area_name", "defect"
-    )
+    return with_box(areas).where("defect IS NOT NULL").select("area_id", "area_name", "defect")
 
 
 def in_area_boxes(positions: DataFrame, areas: DataFrame) -> DataFrame:
@@ -60,9 +58,8 @@ def in_area_boxes(positions: DataFrame, areas: DataFrame) -> DataFrame:
     def cell(degrees: str) -> Column:
         return F.floor(F.col(degrees) / F.col("grid"))
 
-    covered = fences.withColumn(
-        "fence_y", F.explode(F.sequence(cell("south"), cell("north")))
-    ).withColumn("fence_x", F.explode(F.sequence(cell("west"), cell("east"))))
+    strips = fences.withColumn("fence_y", F.explode(F.sequence(cell("south"), cell("north"))))
+    covered = strips.withColumn("fence_x", F.explode(F.sequence(cell("west"), cell("east"))))
     placed = positions.withColumn("grid", F.explode(F.lit(grids))).withColumns(
         {"fence_y": cell("lat"), "fence_x": cell("lon")}
     )

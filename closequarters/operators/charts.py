@@ -66,9 +66,8 @@ def draw_cases(reconstruction: Reconstruction) -> DataFrame:
 def _track_lines(reconstruction: Reconstruction, frames: DataFrame) -> DataFrame:
     key = reconstruction.key
     extents = frames.select(*key, "lat_min", "lat_max", "lon_min", "lon_max")
-    placed = (
-        reconstruction.observations().join(extents, key).withColumn("xy", _on_map("lat", "lon"))
-    )
+    framed = reconstruction.observations().join(extents, key)
+    placed = framed.withColumn("xy", _on_map("lat", "lon"))
     return placed.groupBy(*key).agg(*[_line(f"side = '{s}'").alias(f"track_{s}") for s in SIDES])
 
 

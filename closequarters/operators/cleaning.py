@@ -62,14 +62,13 @@ def type_reports(
         parse_decimal("longitude").alias("lon"),
         parse_decimal("sog").alias("sog"),
     )
+    length = F.coalesce(parse_decimal("vessel_length"), F.lit(settings.default_length_m))
     parsed = reports.select(
         # Filters stop at a generator. Pushed through a projection, each would parse its cell again.
         F.inline(F.array(tested)),
         parse_decimal("cog").alias("cog"),
         parse_decimal("heading").alias("heading_raw"),
-        F.coalesce(parse_decimal("vessel_length"), F.lit(settings.default_length_m)).alias(
-            "length_m"
-        ),
+        length.alias("length_m"),
         F.col("vessel_name").alias("name"),
         "nav_status",
         F.coalesce("ship_type", F.lit(UNKNOWN_TYPE)).alias("vessel_type"),
@@ -153,11 +152,15 @@ def valid_fixes(
     return apply_overrides(inside, overrides)
 
 
+def distinct_fixes(fixes: DataFrame) -> DataFrame:
+    """Each distinct fix once, with its ``copies`` and a ``fix_id`` that is stable once written."""
+    return collapse_copies(fixes).withColumn("fix_id", F.monotonically_increasing_id())
+
+
 def stage_fixes(fixes: DataFrame) -> DataFrame:
-    """Store each distinct fix once, with its ``copies`` and a unique ``fix_id``.
+    """``distinct_fixes`` as a scratch table.
 
     This is the table that pairing, sequencing and reconstruction read, so that the raw text is
     scanned and parsed only once.
     """
-    distinct = collapse_copies(fixes).withColumn("fix_id", F.monotonically_increasing_id())
-    return stage(distinct, "fixes")
+    return stage(distinct_fixes(fixes), "fixes")

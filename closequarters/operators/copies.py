@@ -19,9 +19,8 @@ def row_weight(rows: DataFrame) -> Column:
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One row per distinct row, with ``copies``. Counts that are already there are added up."""
-    values = [name for name in rows.columns if name != "copies"]
-    return rows.groupBy(*values).agg(F.sum(row_weight(rows)).alias("copies"))
+    """One row per distinct row, with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def most_copies(rows: DataFrame) -> int:

@@ -28,11 +28,11 @@ MOORING_KINDS = ("harbour", "anchorage")
 
 def sharp_turns(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per manoeuvre: a run of consecutive steps that each turn sharply."""
-    steps = with_previous(points).withColumn("turn", angular_difference("cog", "prev.cog"))
-    sharp = steps.where(
-        is_course("cog") & is_course("prev.cog") & (F.col("turn") >= settings.sharp_turn_deg)
-    ).withColumns(
-        {"steps": F.lit(1), "total_turn_deg": F.col("turn"), "max_turn_deg": F.col("turn")}
+    turn = angular_difference("cog", "prev.cog")
+    sharp = (
+        with_previous(points)
+        .where(is_course("cog") & is_course("prev.cog") & (turn >= settings.sharp_turn_deg))
+        .withColumns({"steps": F.lit(1), "total_turn_deg": turn, "max_turn_deg": turn})
     )
     totals = {"steps": F.sum, "total_turn_deg": F.sum, "max_turn_deg": F.max}
     runs = step_runs(sharp, {"prev": F.min, **totals})

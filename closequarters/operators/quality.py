@@ -107,48 +107,51 @@ def gaps(heard: DataFrame, settings: Settings = DEFAULTS, min_gap_s: int = MAX_S
     No hole fits inside one clock interval of ``min_gap_s``, so each interval is reduced to its
     first and last point and its counts of dropped reports before a vessel's history is sorted.
     """
+    intervals = _interval_ends(_heard_seconds(heard, settings), min_gap_s)
+    in_order = Window.partitionBy("mmsi").orderBy("interval")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.col("last").withField("dropped", F.col("so_far") + F.col("before_last"))
+    steps = (
+        intervals.withColumn("so_far", F.sum("dropped").over(in_order) - F.col("dropped"))
+        .withColumn("prev", F.last(closing, ignorenulls=True).over(earlier))
+        .selectExpr("mmsi", "prev", "first.*", "so_far + before_first - prev.dropped AS dropped")
+    )
+    return steps.where(step_seconds() > min_gap_s).select(
+        "mmsi",
+        F.col("prev.ts").alias("from_ts"),
+        F.col("ts").alias("to_ts"),
+        step_seconds().alias("gap_s"),
+        step_metres().alias("distance_m"),
+        F.col("prev.sog").alias("sog_before"),
+        F.col("dropped").alias("dropped_reports"),
+    )
+
+
+def _heard_seconds(heard: DataFrame, settings: Settings) -> DataFrame:
+    """Per vessel and second, its track ``point``, or without one the reports ``dropped``."""
     is_fix = (has_believable_speed(settings) & is_in_box(settings.region)).eqNullSafe(True)
     weight = F.when(is_fix, 1)
     position = [
         weighted_mean(F.when(is_fix, F.col(axis)), weight).alias(axis) for axis in ("lat", "lon")
     ]
     speed = F.min(F.when(is_fix, F.struct("lat", "lon", "sog")))["sog"].alias("sog")
-    seconds = heard.groupBy("mmsi", "ts").agg(
+    return heard.groupBy("mmsi", "ts").agg(
         F.when(F.max(is_fix), F.struct("ts", *position, speed)).alias("point"),
-        F.when(~F.max(is_fix), F.count("*")).alias("dropped"),
+        F.when(F.max(is_fix), 0).otherwise(F.count("*")).alias("dropped"),
     )
 
+
+def _interval_ends(seconds: DataFrame, interval_s: int) -> DataFrame:
+    """Per vessel and interval, its ``first`` and ``last`` point and the drops before each."""
     interval = Window.partitionBy("mmsi", "interval")
-    intervals = (
-        seconds.withColumn("interval", time_bucket("ts", min_gap_s))
-        .withColumns(
-            {"first": F.min("point").over(interval), "last": F.max("point").over(interval)}
-        )
-        .groupBy("mmsi", "interval", "first", "last")
+    ends = {"first": F.min("point").over(interval), "last": F.max("point").over(interval)}
+    return (
+        seconds.withColumn("interval", time_bucket("ts", interval_s))
+        .withColumns(ends)
+        .groupBy("mmsi", "interval", *ends)
         .agg(
-            sum_if(F.lit(True), "dropped").alias("dropped"),
+            F.sum("dropped").alias("dropped"),
             sum_if(F.col("ts") < F.col("first.ts"), "dropped").alias("before_first"),
             sum_if(F.col("ts") < F.col("last.ts"), "dropped").alias("before_last"),
         )
     )
-
-    earlier = (
-        Window.partitionBy("mmsi").orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    so_far = F.coalesce(F.sum("dropped").over(earlier), F.lit(0))
-    closing = F.col("last").withField("dropped", F.col("so_far") + F.col("before_last"))
-    return (
-        intervals.withColumn("so_far", so_far)
-        .withColumn("prev", F.last(closing, ignorenulls=True).over(earlier))
-        .selectExpr("mmsi", "prev", "first.*", "so_far + before_first - prev.dropped AS dropped")
-        .select(
-            "mmsi",
-            F.col("prev.ts").alias("from_ts"),
-            F.col("ts").alias("to_ts"),
-            step_seconds().alias("gap_s"),
-            step_metres().alias("distance_m"),
-            F.col("prev.sog").alias("sog_before"),
-            F.col("dropped").alias("dropped_reports"),
-        )
-        .where(F.col("gap_s") > min_gap_s)
-    )

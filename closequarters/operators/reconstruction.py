@@ -83,9 +83,8 @@ class Reconstruction:
             for axis in _AXES
         ]
         seconds = self._per_second(F.sum("copies").alias("fixes"), *ends, *_speed_steps())
-        pause = (
-            F.when(self._entered(), seconds_between("prev_ts", "ts")).when(F.col("fixes") > 1, 0)
-        )
+        waited = seconds_between("prev_ts", "ts")
+        pause = F.when(self._entered(), waited).when(F.col("fixes") > 1, 0)
         sides = seconds.groupBy(*self.key, "side").agg(
             F.sum("fixes").alias("fixes"),
             F.count("*").alias("distinct_times"),

@@ -66,11 +66,8 @@ def incident_report(cases: DataFrame) -> DataFrame:
 
 def caption() -> Column:
     """One line that says who met, when and how close, and marks a sharp turn."""
-    summary = F.format_string(
-        "%s vs %s: closest approach %.1f m at %s UTC", "label_a", "label_b", "cpa_sep_m", utc_text(
-            "cpa_ts"
-        )
-    )
+    wording = "%s vs %s: closest approach %.1f m at %s UTC"
+    summary = F.format_string(wording, "label_a", "label_b", "cpa_sep_m", utc_text("cpa_ts"))
     return F.concat_ws(" ", summary, F.when(F.col("cog_anomaly_detected"), SHARP_TURN_MARK))
 
 

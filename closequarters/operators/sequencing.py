@@ -94,9 +94,7 @@ def _copies_before(order: Window) -> Column:
 
 def course_step() -> Column:
     """The turn from ``prev_cog`` to ``cog``: 0 without the former, null without the latter."""
-    return F.when(F.col("prev_cog").isNotNull(), angular_difference("cog", "prev_cog")).otherwise(
-        0.0
-    )
+    return F.when(F.col("prev_cog").isNull(), 0.0).otherwise(angular_difference("cog", "prev_cog"))
 
 
 def list_fixes(sequenced: DataFrame, at_most: int, keep: Sequence[str] = ()) -> DataFrame:

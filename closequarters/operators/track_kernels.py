@@ -134,9 +134,8 @@ def smooth(points: Points, model: MotionModel, gap_s: int) -> Points:
     dt[starts] = 0
     one, zero = np.ones_like(dt), np.zeros_like(dt)
     motion = np.array([[one, dt], [zero, one]]).transpose(2, 0, 1)
-    noise = (
-        model.acceleration * np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]]).transpose(2, 0, 1)
-    )
+    pushes = np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]])
+    noise = model.acceleration * pushes.transpose(2, 0, 1)
     prior = np.stack([seen, np.zeros_like(seen)], axis=1)
     prior_cov = np.tile(np.diag([model.initial_position, model.initial_velocity]), (len(dt), 1, 1))
     state, cov = np.empty_like(prior), np.empty_like(prior_cov)

@@ -111,9 +111,8 @@ def sweep_thresholds(
         passing = passing.withColumn(name, each_value).where(test(F.col(name)))
         combinations = combinations.withColumn(name, each_value)
     per_pair = passing.groupBy(*thresholds, *VESSEL_PAIR).agg(
-        F.sum("copies").alias("encounters"), sum_if(
-            "cog_anomaly_detected", "copies"
-        ).alias("flagged")
+        F.sum("copies").alias("encounters"),
+        sum_if("cog_anomaly_detected", "copies").alias("flagged"),
     )
     counts = per_pair.groupBy(*thresholds).agg(
         F.sum("encounters").alias("encounters"),

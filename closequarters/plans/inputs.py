@@ -23,18 +23,22 @@ class Inputs:
 
     @property
     def reports(self) -> DataFrame:
+        """The raw position reports."""
         return read_table(self.spark, self.data_dir, "position_reports")
 
     @property
     def overrides(self) -> DataFrame:
+        """The vessel types set by hand."""
         return read_table(self.spark, self.data_dir, "type_overrides")
 
     @property
     def areas(self) -> DataFrame:
+        """The watched areas."""
         return read_table(self.spark, self.data_dir, "watch_areas")
 
     @property
     def notices(self) -> DataFrame:
+        """The incidents that crews reported."""
         return read_table(self.spark, self.data_dir, "incident_notices")
 
     def located(self) -> DataFrame:

@@ -58,10 +58,12 @@ class DailyFile:
 
     @property
     def missing_titles(self) -> list[str]:
+        """The required columns that the header lacks."""
         return [titles[0] for cell, titles in HEADER_TITLES.items() if not self.title_of(cell)]
 
     @property
     def readable(self) -> bool:
+        """Whether the file was asked for and has every required column."""
         return not self.missing_titles
 
 

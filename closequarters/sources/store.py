@@ -22,6 +22,9 @@ from closequarters.sources.folders import Folder, literal_path
 from closequarters.sources.scratch import scratch_scope, stage
 from closequarters.sources.tables import empty_table
 
+# A date is rewritten as one folder once appends have spread it over this many.
+MAX_FOLDERS = 32
+
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -44,6 +47,7 @@ class Snapshot:
 
     @property
     def progress(self) -> dict:
+        """What the job noted with its commits, such as the deliveries loaded."""
         return self._state["progress"]
 
     def has(self, table: str) -> bool:
@@ -90,10 +94,8 @@ class Update(Snapshot):
 
     def read_written(self, table: str) -> DataFrame:
         """Only the rows that this update wrote to the table."""
-        own = f"{self.path}/{self._folder}/"
-        return self._scan(
-            table, [folder for folder in self.folders(table) if folder.startswith(own)]
-        )
+        own = [folder for folder in self.folders(table) if f"/{self._folder}/" in folder]
+        return self._scan(table, own)
 
     def drop(self, table: str) -> None:
         """Take the table out of the store, if it is there."""
@@ -108,15 +110,18 @@ class Update(Snapshot):
         self, table: str, rows: DataFrame, by_date: str | None, dates: Iterable[date | None]
     ) -> None:
         """Make ``rows`` the content of ``dates``. A date without rows disappears."""
-        for day in dates:
-            self._parts(table).pop(_part(day), None)
+        self._forget(table, dates)
         self.append(table, rows, by_date)
 
     def append(self, table: str, rows: DataFrame, by_date: str | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table. Dates that many updates have added to are compacted too."""
         folder = f"{self._folder}/table={table}"
         target = f"{self.path}/{folder}"
         if by_date:
+            parts = self._parts(table)
+            scattered = [day for day in self.dates(table) if len(parts[_part(day)]) >= MAX_FOLDERS]
+            rows = rows.unionByName(self.read(table, scattered)) if scattered else rows
+            self._forget(table, scattered)
             # Rebalancing gives few files for a quiet date and many tasks for a busy one.
             rows.hint("rebalance", by_date).write.partitionBy(by_date).parquet(target)
             names = Folder(self.spark, target).folder_names()
@@ -158,6 +163,10 @@ class Update(Snapshot):
         kept = self.read(table, dates).join(stale.select(*key), list(key), "left_anti")
         self.replace_dates(table, rows.unionByName(kept), by_date, dates)
 
+    def _forget(self, table: str, dates: Iterable[date | None]) -> None:
+        for day in dates:
+            self._parts(table).pop(_part(day), None)
+
     def _register(self, table: str, schema: StructType, written: dict[str, str]) -> None:
         parts = self._parts(table)
         for part, folder in written.items():
@@ -190,10 +199,9 @@ class Store(Snapshot):
         unused, pending = [], [self.path]
         while pending:
             parent = pending.pop()
+            prefix = "version=" if parent == self.path else ""
             names = Folder(self.spark, parent).folder_names()
-            children = {
-                f"{parent}/{n}" for n in names if parent != self.path or n.startswith("version=")
-            }
+            children = {f"{parent}/{name}" for name in names if name.startswith(prefix)}
             pending += children & holders
             unused += children - holders - in_force
         return sorted(unused)

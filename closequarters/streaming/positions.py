@@ -27,7 +27,7 @@ VESSEL_WINDOWS = "vessel_windows"
 WINDOWS = "windows"
 
 
-def distinct_fixes(
+def clean_fixes(
     reports: DataFrame, path: str, overrides: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Append each timely fix once to ``fixes``, and set the others aside in ``untimely``."""

@@ -58,9 +58,8 @@ def report(
         "source_file": f"{arrived}.csv",
         **cells,
     }
-    return {
-        name: None if cell is None else str(cell) for name, cell in row.items()
-    } | {"file_date": arrived}
+    text = {name: None if cell is None else str(cell) for name, cell in row.items()}
+    return text | {"file_date": arrived}
 
 
 def sail(

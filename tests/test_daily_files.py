@@ -36,15 +36,14 @@ def test_reports_survive_any_header_variant_unchanged(spark, tmp_path):
         for name in names
         for row in reports
     ]
-    assert rows_of(
-        read_daily_folder(spark, str(tmp_path)), "file_name", "mmsi", "report_time"
-    ) == expected
+    found = read_daily_folder(spark, str(tmp_path))
+    assert rows_of(found, "file_name", "mmsi", "report_time") == expected
 
 
 def test_odd_lines_and_odd_files(spark, tmp_path, caplog):
     lines = ["t,1,,,,,,,\"\",Tug,9,Other,x,x,,surplus", "", "   ", "t,2", HEADER]
     files = {
-        "aisdk-2021-12-01.csv": "﻿" + "\n".join([f"{HEADER},Vessel type,a.b,name,", *lines]),
+        "aisdk-2021-12-01.csv": "\ufeff" + "\n".join([f"{HEADER},Vessel type,a.b,name,", *lines]),
         "aisdk-2021-12-02.csv": HEADER.replace("SOG", "sog") + "\nt,3",
         "aisdk-2021-12-03.csv": "",
         "aisdk-2021-12-04.csv": HEADER,

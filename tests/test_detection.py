@@ -67,15 +67,12 @@ def test_hull_limit_is_the_mean_length_plus_the_margin(fixes):
 
 
 @pytest.mark.parametrize(
-    ("option", "gained"), [
-        ("across_buckets", "across the minute"),
-        ("symmetric_roles", "other and cargo"),
-    ]
+    ("option", "gained"),
+    [("across_buckets", "across the minute"), ("symmetric_roles", "other and cargo")],
 )
 def test_each_option_adds_only_the_pair_it_is_for(fixes, option, gained):
-    assert (
-        names(match_candidates(fixes, Settings(**{option: True}))) == sorted([*CANDIDATES, gained])
-    )
+    found = names(match_candidates(fixes, Settings(**{option: True})))
+    assert found == sorted([*CANDIDATES, gained])
 
 
 def test_only_the_first_copy_of_a_repeated_fix_carries_its_turn(spark):

@@ -61,9 +61,8 @@ def test_a_sample_keeps_whole_minutes_and_about_a_tenth_of_them(spark):
         for row in tuning.estimate_from_sample(valid_fixes(frame(spark, fleet))).collect()
     }
     chosen = found["encounters"]["sampled"]
-    assert (
-        (found["band_pairs"]["sampled"], found["role_pairs"]["sampled"]) == (3 * chosen, 2 * chosen)
-    )
+    assert found["band_pairs"]["sampled"] == 3 * chosen
+    assert found["role_pairs"]["sampled"] == 2 * chosen
     assert found["encounters"]["estimate"] == 10 * chosen == pytest.approx(
         minutes, abs=9 * minutes**0.5
     )

@@ -69,9 +69,8 @@ def test_dates_and_text_are_utc_before_and_after_1970(evaluate):
 
 def test_time_grid_includes_both_ends_and_may_be_empty(evaluate):
     grid = clock.time_grid(F.col("a"), F.col("b"), 5)
-    assert evaluate(
-        grid, "a bigint, b bigint", [(-5, 5), (-7, 4), (1, 4)]
-    ) == [[-5, 0, 5], [-5, 0], None]
+    ticks = evaluate(grid, "a bigint, b bigint", [(-5, 5), (-7, 4), (1, 4)])
+    assert ticks == [[-5, 0, 5], [-5, 0], None]
 
 
 def test_great_circle_distance(evaluate):
@@ -94,9 +93,8 @@ def test_turns_go_the_short_way(evaluate):
 
 def test_heading_falls_back_to_course_and_then_north(evaluate):
     reported = [(360, 5), (511, 5), (None, None), (-1, 5)]
-    assert evaluate(
-        vessels.effective_heading("h", "c"), "h double, c double", reported
-    ) == [360, 5, 0, -1]
+    headings = evaluate(vessels.effective_heading("h", "c"), "h double, c double", reported)
+    assert headings == [360, 5, 0, -1]
 
 
 def test_label_uses_the_id_only_without_a_name(evaluate):

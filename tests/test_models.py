@@ -103,9 +103,8 @@ def test_flows_are_settled_and_tighter_than_fixed_groups(request, spark, tables)
     minutes = Inputs(spark, request.getfixturevalue(tables)).minutes()
     found = flows.cluster_flows(minutes).toPandas().sort_values("flow_id")
     rows = minutes.where("sog >= 5 AND cog >= 0 AND cog < 360").toPandas()
-    north, east, course = (
-        (rows["lat"] - 55.225) * 111.132, (rows["lon"] - 14.245) * 63.385, np.radians(rows["cog"])
-    )
+    north, east = (rows["lat"] - 55.225) * 111.132, (rows["lon"] - 14.245) * 63.385
+    course = np.radians(rows["cog"])
     vectors = np.c_[north, east, 20 * np.cos(course), 20 * np.sin(course)]
     centres = found[["north_km", "east_km", "dir_north", "dir_east"]].to_numpy()
     squared = ((vectors[:, None] - centres) ** 2).sum(axis=2)

@@ -52,9 +52,7 @@ def observations(tracks: pd.DataFrame, side: str) -> pd.DataFrame:
 
 def test_resampling_on_another_clock_matches_numpy(spark):
     seen = {-100: 0, -31: 40, -30: 90, 2: -70, 45: 10, 61: 500}
-    fleet = (
-        [report(CARGO, second, north) for second, north in seen.items()] + [report(CARGO, 2, 30)]
-    )
+    fleet = [report(CARGO, second, north) for second, north in (*seen.items(), (2, 30))]
     case = frame(spark, [(CARGO, TUG, at(0))], "mmsi_a bigint, mmsi_b bigint, ts_a timestamp")
     settings = Settings(half_window_s=60, step_s=3)
     rebuilt = Reconstruction.from_fleet(case, valid_fixes(frame(spark, fleet)), settings)
@@ -115,16 +113,14 @@ def test_continuous_approach_matches_dense_sampling(request, spark, tables):
         reported = (row["cpa_ts"] - row["ts_a"]).total_seconds()
         assert start <= reported <= end
         assert row["cpa_sep_m"] == pytest.approx(separation(reported), abs=0.05)
-        assert (
-            row["cpa_sep_m"] <= separation(np.linspace(start, end, 100_001)).min() * 1.0005 + 0.01
-        )
+        sampled = separation(np.linspace(start, end, 100_001)).min()
+        assert row["cpa_sep_m"] <= sampled * 1.0005 + 0.01
 
 
 def test_each_area_gives_what_a_search_of_that_area_alone_gives(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    found = (
-        without_zones(closest_incident_per_area(spark, awkward_dir)).sort_by("area_id").to_pylist()
-    )
+    per_area = without_zones(closest_incident_per_area(spark, awkward_dir))
+    found = per_area.sort_by("area_id").to_pylist()
     defects = {row["area_id"]: row["defect"] for row in rejected_areas(inputs.areas).collect()}
     assert defects == {
         8: "touches a pole",
@@ -156,12 +152,8 @@ def test_each_area_gives_what_a_search_of_that_area_alone_gives(spark, awkward_d
 
 
 def test_a_region_in_the_southern_and_western_hemispheres(spark):
-    fleet = [
-        row | {
-            "latitude": f"-{row['latitude']}",
-            "longitude": f"-{row['longitude']}",
-        } for row in crossing()
-    ]
+    axes = ("latitude", "longitude")
+    fleet = [row | {axis: f"-{row[axis]}" for axis in axes} for row in crossing()]
     mirrored = Settings(region=Region(-55.225, -14.245, 5_000))
     search = EncounterSearch.over_reports(frame(spark, fleet + crossing(3_600)), settings=mirrored)
     (episode,) = rows_of(search.episodes)

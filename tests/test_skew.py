@@ -106,9 +106,10 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, awkward_dir, everything_is_large):
-    with started_for(
-        request, lambda name: named_queries()[name](spark, awkward_dir).toArrow()
-    ) as futures:
+    def run(name):
+        return named_queries()[name](spark, awkward_dir).toArrow()
+
+    with started_for(request, run) as futures:
         yield futures
 
 

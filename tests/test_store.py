@@ -53,6 +53,15 @@ def test_a_date_left_without_rows_disappears(store, table):
     assert store.read("t").columns == ["id", "value", "day"]
 
 
+def test_repeated_appends_are_compacted(store, table, monkeypatch):
+    monkeypatch.setattr("closequarters.sources.store.MAX_FOLDERS", 2)
+    for number in (4, 5):
+        with store.update() as update:
+            update.append("t", table((number, "new", MONDAY)), "day")
+    assert [number for number, _ in content(store)] == [1, 2, 3, 4, 5]
+    assert len(store.folders("t", [MONDAY])) == 1
+
+
 def test_an_update_that_stops_halfway_leaves_no_trace_in_the_tables(spark, store, table):
     before = content(store)
     with pytest.raises(InterruptedError), store.update(step=2) as update:

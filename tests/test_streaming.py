@@ -39,7 +39,7 @@ class Feed:
 
 
 def test_repeats_are_stored_once_and_untimely_reports_are_set_aside(spark, tmp_path):
-    feed = Feed(spark, tmp_path, positions.distinct_fixes)
+    feed = Feed(spark, tmp_path, positions.clean_fixes)
     with stop_after_commit():
         feed.deliver(*[report(CARGO, 0, cog=None)] * 2)
     feed.deliver(

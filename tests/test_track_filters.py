@@ -81,9 +81,8 @@ def test_simplifying(points):
 
 
 def test_smoothing(points):
-    despiked, found = (
-        in_order(track_filters.despike(points)), in_order(track_filters.smooth(points))
-    )
+    despiked = in_order(track_filters.despike(points))
+    found = in_order(track_filters.smooth(points))
     assert found[["mmsi", "ts"]].equals(despiked[["mmsi", "ts"]])
     for piece in pieces(despiked, 600):
         for axis, metres in (("lat", 111_132), ("lon", 111_132 * np.cos(np.radians(55.225)))):
