@@ -56,12 +56,19 @@ def learn_lanes(samples: DataFrame) -> DataFrame:
 
 
 def _evidence(samples: DataFrame) -> DataFrame:
-    """Per map cell and ``sector`` of direction, the distinct vessels and their mean position."""
+    """Per map cell and ``sector`` of direction: vessels, mean position and sideways variance."""
     cell = [F.floor(F.col(axis) / CELL_KM) for axis in _POSITION]
-    sector = F.floor(F.col("cog") % 180 / SECTOR_DEG).alias("sector")
-    middle = [F.round(F.avg(axis), 6).alias(axis) for axis in _POSITION]
-    cells = samples.groupBy(*cell, sector).agg(F.count_distinct("mmsi").alias("vessels"), *middle)
-    return cells.select("sector", "vessels", *_POSITION)
+    cells = (
+        samples.withColumn("sector", F.floor(F.col("cog") % 180 / SECTOR_DEG))
+        .withColumn("axis", (F.col("sector") + 0.5) * SECTOR_DEG)
+        .groupBy(*cell, "sector")
+        .agg(
+            F.count_distinct("mmsi").alias("vessels"),
+            *[F.round(F.avg(axis), 6).alias(axis) for axis in _POSITION],
+            F.round(F.var_pop(F.expr(_ACROSS)), 6).alias("in_cell"),
+        )
+    )
+    return cells.select("sector", "vessels", *_POSITION, "in_cell")
 
 
 def _votes(evidence: DataFrame) -> DataFrame:
@@ -133,7 +140,7 @@ def _fit_centre_lines(backers: DataFrame) -> DataFrame:
         F.max("along").alias("end"),
         F.expr(slope).alias("slope"),
         F.expr(f"{mean('across')} - {slope} * {mean('along')}").alias("intercept"),
-        F.expr(scatter).alias("scatter"),
+        F.expr(f"{scatter} + {mean('in_cell')}").alias("scatter"),
     )
     aside = "(intercept + slope * start)"
     return fitted.where("slope IS NOT NULL").selectExpr(

@@ -54,11 +54,10 @@ class Windows:
         """Each row whose time bucket touches a window, once: a cheap superset of those in one."""
         bucket_s = bucket_s or self.before_s + self.after_s
         keys = [*self.keys, "window_bucket"]
-        return (
-            rows.withColumn("window_bucket", time_bucket("ts", bucket_s))
-            .join(self._in_buckets(bucket_s).select(*keys).distinct(), keys, "left_semi")
-            .drop("window_bucket")
-        )
+        wanted = self._in_buckets(bucket_s).select(*keys).distinct()
+        bucketed = rows.withColumn("window_bucket", time_bucket("ts", bucket_s))
+        moments = self.moments.select(*self.keys, self.anchor)
+        return lookup_join(bucketed, wanted, keys, "left_semi", moments).drop("window_bucket")
 
     def histories(self, rows: DataFrame) -> DataFrame:
         """All rows, at any time, of the keys that have a window."""

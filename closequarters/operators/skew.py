@@ -79,17 +79,24 @@ def tiled_join(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small: by the size of its files if that settles it, else by a count."""
     plan = table._jdf.queryExecution().optimizedPlan()
-    # Spark's estimate does not see the rows that a generator adds.
-    if plan.stats().sizeInBytes() <= _SURELY_SMALL_BYTES and "Generate" not in plan.toString():
+    # Spark's estimate does not see the rows that exploding adds.
+    if plan.stats().sizeInBytes() <= _SURELY_SMALL_BYTES and "explode" not in plan.toString():
         return True
     return table.count() <= MAX_BROADCAST_ROWS
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a lookup table: by broadcast if it is small enough, else by a tiled join."""
-    if fits_broadcast(table):
+    """Join a lookup table: by broadcast if it is small enough, else by a tiled join.
+
+    ``sized_like`` is a table of about the same size that is cheaper to measure.
+    """
+    if fits_broadcast(table if sized_like is None else sized_like):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
         return rows.join(table, list(keys), how)

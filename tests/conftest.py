@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 from closequarters.session import build_session
 from tests import fleets
+from tests.side_by_side import pytest_pyfunc_call, start_marked_tests
+from tests.stops import stopped
+
+__all__ = ["pytest_pyfunc_call", "start_marked_tests", "stopped"]
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +51,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    """All tables, without a row."""
-    return fleets.write_tables(tmp_path_factory.mktemp("empty"))
+def folders(month_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    """Those two sets of tables by name, and one without a row."""
+    empty_dir = fleets.write_tables(tmp_path_factory.mktemp("empty"))
+    return {"month": month_dir, "awkward": awkward_dir, "empty": empty_dir}

@@ -10,27 +10,28 @@ import pytest
 from closequarters.sources.folders import Folder
 
 
-@contextmanager
-def _stop(after_commit: bool) -> Iterator[None]:
-    commit = Folder.create_text
-
-    def stop(folder: Folder, name: str, text: str) -> None:
-        if after_commit:
+@pytest.fixture(scope="session")
+def stopped():
+    """``with stopped(path, moment)``: the job that writes the store at ``path`` must stop.
+
+    At "before commit" it has written all its files. At "after commit" its tables have changed,
+    but a stream has not yet noted that in its checkpoint.
+    """
+    commit, moments = Folder.create_text, {}
+
+    def commit_or_stop(folder: Folder, name: str, text: str) -> None:
+        moment = moments.pop(folder.path.removeprefix("file:"), None)
+        if moment != "before commit":
             commit(folder, name, text)
-        raise InterruptedError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        Exception, match="stopped by the test"
-    ):
-        patch.setattr(Folder, "create_text", stop)
-        yield
-
-
-def stop_before_commit():
-    """The job in the block writes all its files and then stops."""
-    return _stop(after_commit=False)
-
-
-def stop_after_commit():
-    """The job in the block commits its tables and stops before a stream can note that."""
-    return _stop(after_commit=True)
+        if moment:
+            raise InterruptedError("stopped by the test")
+
+    @contextmanager
+    def stop(path: str, moment: str = "before commit") -> Iterator[None]:
+        moments[f"{path.removeprefix('file:')}/_commits"] = moment
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create_text", commit_or_stop)
+        yield stop

@@ -11,7 +11,6 @@ from closequarters.jobs.landing import land_files, landed_reports
 from closequarters.sources.daily_files import HEADER_TITLES, read_daily_folder
 from closequarters.sources.store import Store
 from tests.fleets import CARGO, DAY, TUG, crossing, rows_of
-from tests.stops import stop_before_commit
 
 HEADER = (
     "# Timestamp,MMSI,Latitude,Longitude,Navigational status,SOG,COG,Heading,Name,Ship type,Length"
@@ -58,7 +57,7 @@ def test_odd_lines_and_odd_files(spark, tmp_path, caplog):
     assert "refused aisdk-2021-12-02.csv: no column SOG" in caplog.text
 
 
-def test_each_file_is_landed_once_despite_stops_and_reruns(spark, tmp_path):
+def test_each_file_is_landed_once_despite_stops_and_reruns(spark, tmp_path, stopped):
     inbox, path, reports = tmp_path / "inbox", str(tmp_path / "raw"), crossing()
     inbox.mkdir()
     assert land_files(Store(spark, path), str(inbox)).isEmpty()
@@ -68,7 +67,7 @@ def test_each_file_is_landed_once_despite_stops_and_reruns(spark, tmp_path):
 
     write_csv(inbox / "aisdk-2021-12-01.csv", reports[:3])
     (inbox / "aisdk-2021-12-03.csv").write_text("MMSI\n1\n")
-    with stop_before_commit():
+    with stopped(path):
         land_files(Store(spark, path), str(inbox))
     land_files(Store(spark, path), str(inbox))
     store = Store(spark, path)

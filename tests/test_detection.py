@@ -7,9 +7,12 @@ import pytest
 from closequarters import Settings
 from closequarters.operators.cleaning import stage_fixes, valid_fixes
 from closequarters.operators.detection import match_candidates, match_encounters
+from closequarters.operators.proximity import near_pairs
 from closequarters.operators.search import EncounterSearch
 from tests.fleets import CARGO, TUG, at, frame, report, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 # Cells of side a, cells of side b, and whether the two are candidates.
 PAIRS = {
     "whole minute": ({"second": 0}, {"second": 59}, True),
@@ -84,3 +87,14 @@ def test_only_the_first_copy_of_a_repeated_fix_carries_its_turn(spark):
     assert {row["ts_b"] for row in found} == {at(4)}
     turns = [(row["max_observed_cog_delta"], row["cog_anomaly_detected"]) for row in found]
     assert turns == [(0, False)] * 4 + [(15, True)] * 2
+
+
+def test_an_id_that_floods_one_cell_is_not_compared_with_itself(spark):
+    # Compared with each other, these fixes would make a million million pairs.
+    flood = spark.range(1_000_000).selectExpr(
+        f"{CARGO} + if(id = 0, 1, 0) AS mmsi",
+        "timestamp_seconds(0) AS ts",
+        "55 + id / 1e9 AS lat",
+        "14D AS lon",
+    )
+    assert near_pairs(flood).count() == 999_999

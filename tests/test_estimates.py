@@ -16,6 +16,8 @@ from closequarters.sources.store import Store
 from tests.comparison import run_sql
 from tests.fleets import CARGO, THIRD, TUG, frame, report
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def exact(month_dir) -> pd.DataFrame:

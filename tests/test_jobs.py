@@ -21,20 +21,17 @@ from closequarters.plans.inputs import Inputs
 from closequarters.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
 from tests.fleets import CARGO, DAY, TUG, at, awkward_reports, frame, report, rows_of, write_tables
-from tests.stops import stop_before_commit
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
 
-
-def test_stored_fixes_equal_a_full_cleaning_after_every_run(spark, store, tmp_path):
+def test_stored_fixes_equal_a_full_cleaning_after_every_run(spark, tmp_path, stopped):
+    store = Store(spark, str(tmp_path / "store"))
     reports = awkward_reports()
     for day in (-1, 1, 30):
         delivered = [row for row in reports if row["file_date"] <= at(day * DAY).date()]
         if day == 1:
-            with stop_before_commit():
+            with stopped(store.path):
                 fix_load.load_fixes(store, frame(spark, delivered))
         fix_load.load_fixes(store, frame(spark, delivered))
         expected = run_sql(
@@ -48,7 +45,8 @@ def test_stored_fixes_equal_a_full_cleaning_after_every_run(spark, store, tmp_pa
     assert loaded_deliveries(store) == sorted({row["file_date"] for row in reports})
 
 
-def test_late_fixes_complete_an_encounter_and_clear_its_turn_days_later(spark, store):
+def test_late_fixes_complete_an_encounter_and_clear_its_turn_days_later(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
     def merge(*reports):
         encounter_register.update_register(store, frame(spark, reports))
         entries = rows_of(store.read(encounter_register.REGISTER))
@@ -64,14 +62,16 @@ def test_late_fixes_complete_an_encounter_and_clear_its_turn_days_later(spark, s
     assert store.folders(FIXES, [at(0).date()]) == first_day
 
 
-def test_the_register_refuses_pairs_that_may_span_minutes(spark, store):
+def test_the_register_refuses_pairs_that_may_span_minutes(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
     with pytest.raises(ValueError, match="clock minute"):
         encounter_register.update_register(
             store, frame(spark, []), settings=Settings(across_buckets=True)
         )
 
 
-def test_a_late_report_fills_but_never_replaces_a_newer_detail(spark, store):
+def test_a_late_report_fills_but_never_replaces_a_newer_detail(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
     newer = report(CARGO, 100, vessel_name=" New ", ship_type=" ", vessel_length=0)
     older = report(
         CARGO, 0, 500_000, vessel_name="Old", ship_type="Tug", vessel_length=30, days_late=2
@@ -82,7 +82,8 @@ def test_a_late_report_fills_but_never_replaces_a_newer_detail(spark, store):
     assert tuple(entry.values()) == (CARGO, "New", "Tug", 30, at(0), at(100), 2)
 
 
-def test_backfill_can_be_repeated_and_withdrawn(spark, store, awkward_dir):
+def test_backfill_can_be_repeated_and_withdrawn(spark, tmp_path, awkward_dir):
+    store = Store(spark, str(tmp_path / "store"))
     inputs = Inputs(spark, awkward_dir)
 
     def stored():
@@ -101,7 +102,8 @@ def test_backfill_can_be_repeated_and_withdrawn(spark, store, awkward_dir):
     assert_same_rows(stored(), as_reported)
 
 
-def test_every_report_lands_unchanged_in_exactly_one_table(spark, store, awkward_dir):
+def test_every_report_lands_unchanged_in_exactly_one_table(spark, tmp_path, awkward_dir):
+    store = Store(spark, str(tmp_path / "store"))
     inputs = Inputs(spark, awkward_dir)
     quarantine.sort_reports(store, inputs.reports)
     accepted, rejected = store.read("accepted"), store.read("quarantine")
@@ -110,9 +112,10 @@ def test_every_report_lands_unchanged_in_exactly_one_table(spark, store, awkward
     assert rejected.where(F.col("verdict") == "accepted").isEmpty()
 
 
-def test_published_tables_hold_each_row_once_after_a_stop(spark, store, month_dir):
+def test_published_tables_hold_each_row_once_after_a_stop(spark, tmp_path, month_dir, stopped):
+    store = Store(spark, str(tmp_path / "store"))
     search = Inputs(spark, month_dir).search()
-    with stop_before_commit():
+    with stopped(store.path):
         publishing.publish(store, search)
     publishing.publish(store, search)
     statements = {

@@ -15,6 +15,8 @@ from closequarters.operators.search import EncounterSearch
 from closequarters.plans.inputs import Inputs
 from tests.fleets import CARGO, at, crossing, frame, place, rows_of, sail
 
+pytestmark = pytest.mark.side_by_side
+
 
 def points_of(spark, fleet):
     return track_points(valid_fixes(frame(spark, fleet)))
@@ -98,9 +100,9 @@ def test_a_forecast_sees_no_later_fix(spark):
     assert forecasts[0] == forecasts[1] == pytest.approx(place(0, 300 * 10 * 1852 / 3600))
 
 
-@pytest.mark.parametrize("tables", ["month_dir", "awkward_dir"])
-def test_flows_are_settled_and_tighter_than_fixed_groups(request, spark, tables):
-    minutes = Inputs(spark, request.getfixturevalue(tables)).minutes()
+@pytest.mark.parametrize("tables", ["month", "awkward"])
+def test_flows_are_settled_and_tighter_than_fixed_groups(spark, folders, tables):
+    minutes = Inputs(spark, folders[tables]).minutes()
     found = flows.cluster_flows(minutes).toPandas().sort_values("flow_id")
     rows = minutes.where("sog >= 5 AND cog >= 0 AND cog < 360").toPandas()
     north, east = (rows["lat"] - 55.225) * 111.132, (rows["lon"] - 14.245) * 63.385
@@ -127,9 +129,10 @@ def test_flows_are_settled_and_tighter_than_fixed_groups(request, spark, tables)
 def test_two_planted_lanes_and_their_junction_are_found_among_stray_traffic(spark):
     rng = random.Random(0)
     junction, fleet = (10_000, -5_000), []
-    for number in range(100):
+    offsets = [rng.gauss(0, 1_000) for _ in range(100)]
+    for number, aside in enumerate(offsets):
         axis = 30 if number < 60 else 100
-        aside, way = rng.gauss(0, 1_000), np.radians(axis)
+        way = np.radians(axis)
         through = (0, junction[0] - aside * np.sin(way), junction[1] + aside * np.cos(way))
         course = axis + 180 * (number % 2) + rng.uniform(-0.5, 0.5)
         fleet += sail(CARGO + number, range(-6_000, 6_000, 180), course, 15, through)
@@ -142,7 +145,8 @@ def test_two_planted_lanes_and_their_junction_are_found_among_stray_traffic(spar
     found = rows_of(network.where(F.col("feature") == "lane"), "lane_id")
     assert [lane["angle_deg"] for lane in found] == pytest.approx([30, 100], abs=1)
     assert [lane["length_km"] for lane in found] == pytest.approx([92, 92], abs=8)
-    assert [lane["width_km"] for lane in found] == pytest.approx([4, 4], abs=1)
+    widths = [4 * np.std(planted) / 1_000 for planted in (offsets[:60], offsets[60:])]
+    assert [lane["width_km"] for lane in found] == pytest.approx(widths, abs=0.25)
     (crossroads,) = rows_of(network.where(F.col("feature") == "junction"))
     assert (
         (crossroads["start_lat"], crossroads["start_lon"])

@@ -11,38 +11,28 @@ import pytest
 from closequarters.cli import named_queries
 from closequarters.plans import sql
 from closequarters.plans.inputs import Inputs
-from tests.background import started_for
 from tests.comparison import assert_same_rows, run_sql
 
-QUERIES = named_queries()
 STATED = {path.stem for path in Path(sql.__file__).parent.glob("*.sql")}
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def folders(month_dir, awkward_dir, empty_dir):
-    return {"month": month_dir, "awkward": awkward_dir, "empty": empty_dir}
-
-
-@pytest.fixture(scope="module")
-def runs(request, spark, folders):
-    def run(name, tables):
-        result = QUERIES[name](spark, folders[tables])
-        return result.toArrow(), result._jdf.queryExecution().sparkPlan().toString()
-
+def queries():
+    """The queries, made to share the search that most of them start with."""
     with pytest.MonkeyPatch.context() as patch:
-        # Most queries start with the same search, so they share one per set of tables.
         for shared in ("search", "staged_fixes"):
             patch.setattr(Inputs, shared, functools.cache(getattr(Inputs, shared)))
-        with started_for(request, run) as futures:
-            yield futures
+        yield named_queries()
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("tables", ["month", "awkward", "empty"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query(request, runs, folders, name, tables):
-    rows, plan = runs[request.node.nodeid].result()
-    assert not UNSCALABLE_STEPS.search(plan)
+@pytest.mark.parametrize("name", named_queries())
+def test_query(spark, queries, folders, name, tables):
+    result = queries[name](spark, folders[tables])
+    assert not UNSCALABLE_STEPS.search(result._jdf.queryExecution().sparkPlan().toString())
+    rows = result.toArrow()
     if tables == "month":
         assert rows.num_rows
     if name in STATED:

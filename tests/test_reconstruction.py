@@ -19,6 +19,8 @@ from tests.brute_force import distance_m
 from tests.comparison import run_sql, without_zones
 from tests.fleets import CARGO, TUG, at, crossing, frame, report, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 CASE = ["mmsi_a", "mmsi_b", "ts_a"]
 
 
@@ -83,12 +85,12 @@ def wild_fleet() -> list[dict]:
     return fleet
 
 
-@pytest.mark.parametrize("tables", ["month_dir", "wild"])
-def test_continuous_approach_matches_dense_sampling(request, spark, tables):
+@pytest.mark.parametrize("tables", ["month", "awkward", "wild"])
+def test_continuous_approach_matches_dense_sampling(spark, folders, tables):
     if tables == "wild":
         search = EncounterSearch.over_reports(frame(spark, wild_fleet()))
     else:
-        search = Inputs(spark, request.getfixturevalue(tables)).search()
+        search = Inputs(spark, folders[tables]).search()
     tracks = search.track_reconstruction().tracks().toArrow().to_pandas().groupby(CASE)
     found = rows_of(approach.continuous_approaches(search.position_reconstruction()))
     assert len(found) == sum(case["side"].value_counts().min() > 1 for _, case in tracks) > 0

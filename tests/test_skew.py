@@ -13,14 +13,15 @@ from closequarters.operators.cleaning import stage_fixes, valid_fixes
 from closequarters.operators.components import connected_components
 from closequarters.plans import sql
 from tests import brute_force
-from tests.background import started_for
 from tests.comparison import assert_same_rows, run_sql
 from tests.fleets import CARGO, frame, report
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture(scope="module", autouse=True)
-def everything_is_large(spark):
-    """Lower every limit until a few rows count as a crowd and no table is small."""
+
+@pytest.fixture(scope="module")
+def spark(spark):
+    """The session, with every limit so low that a few rows are a crowd and no table is small."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -34,7 +35,7 @@ def everything_is_large(spark):
         patch.setattr(skew, "fits_broadcast", lambda table: False)
         for name, value in settings.items():
             spark.conf.set(name, value)
-        yield
+        yield spark
     for name in settings:
         spark.conf.unset(name)
 
@@ -64,18 +65,6 @@ def test_one_crowded_cell_is_paired_by_many_tasks(spark):
     assert largest_share(pairs) < 0.25
 
 
-def test_an_id_that_floods_one_cell_is_not_compared_with_itself(spark, monkeypatch):
-    # Compared with each other, these fixes would make a million million pairs.
-    monkeypatch.setattr(proximity, "TILE_ROWS", 2_000)
-    flood = spark.range(1_000_000).selectExpr(
-        f"{CARGO} + if(id = 0, 1, 0) AS mmsi",
-        "timestamp_seconds(0) AS ts",
-        "55 + id / 1e9 AS lat",
-        "14D AS lon",
-    )
-    assert proximity.near_pairs(flood).count() == 999_999
-
-
 def test_one_endlessly_repeated_row_is_written_by_many_tasks(spark):
     rows = copies.expand_copies(
         frame(spark, [(1, 1_000), (2, 7)], "id bigint, copies bigint"), 1_000
@@ -104,15 +93,6 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
     )
 
 
-@pytest.fixture(scope="module")
-def runs(request, spark, awkward_dir, everything_is_large):
-    def run(name):
-        return named_queries()[name](spark, awkward_dir).toArrow()
-
-    with started_for(request, run) as futures:
-        yield futures
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -124,5 +104,6 @@ def runs(request, spark, awkward_dir, everything_is_large):
         "area_geofence_counts",
     ],
 )
-def test_results_do_not_change(request, runs, awkward_dir, name):
-    assert_same_rows(runs[request.node.nodeid].result(), run_sql(sql.statement(name), awkward_dir))
+def test_results_do_not_change(spark, awkward_dir, name):
+    found = named_queries()[name](spark, awkward_dir)
+    assert_same_rows(found, run_sql(sql.statement(name), awkward_dir))

@@ -13,7 +13,8 @@ from closequarters.sources.tables import SCHEMAS
 from closequarters.streaming import encounters, positions, tracks
 from closequarters.streaming.feed import catch_up, read_report_stream
 from tests.fleets import CARGO, DAY, THIRD, TUG, arrow_table, at, crossing, frame, report, rows_of
-from tests.stops import stop_after_commit, stop_before_commit
+
+pytestmark = pytest.mark.side_by_side
 
 
 class Feed:
@@ -38,9 +39,9 @@ class Feed:
         return [tuple(row.values()) for row in rows_of(rows, columns[0])]
 
 
-def test_repeats_are_stored_once_and_untimely_reports_are_set_aside(spark, tmp_path):
+def test_repeats_are_stored_once_and_untimely_reports_are_set_aside(spark, tmp_path, stopped):
     feed = Feed(spark, tmp_path, positions.clean_fixes)
-    with stop_after_commit():
+    with stopped(feed.path, "after commit"):
         feed.deliver(*[report(CARGO, 0, cog=None)] * 2)
     feed.deliver(
         *[
@@ -52,10 +53,10 @@ def test_repeats_are_stored_once_and_untimely_reports_are_set_aside(spark, tmp_p
     assert feed.table(positions.UNTIMELY, "ts") == [(at(2),)]
 
 
-@pytest.mark.parametrize("stop", [stop_before_commit, stop_after_commit])
-def test_vessel_state_counts_each_fix_once_and_ignores_older_positions(spark, tmp_path, stop):
+@pytest.mark.parametrize("moment", ["before commit", "after commit"])
+def test_vessel_state_counts_fixes_once_and_keeps_the_newest(spark, tmp_path, stopped, moment):
     feed = Feed(spark, tmp_path, positions.vessel_states)
-    with stop():
+    with stopped(feed.path, moment):
         feed.deliver(report(CARGO, 50, vessel_name=""), report(TUG, 9, vessel_name=None))
     feed.deliver(report(CARGO, 0, vessel_name="Åsa", days_late=20))
     assert feed.table(positions.VESSELS, "mmsi", "label", "ts", "fixes") == [
