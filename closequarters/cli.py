@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.jobs.landing import land_files, landed_reports
@@ -52,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(message)s")
     try:
         options.run(options)
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (FileNotFoundError, LookupError, PySparkException, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,6 +75,15 @@ def interpolate(start: ColumnOrName, end: ColumnOrName, elapsed: Column, span: C
     return start + (column(end) - start) * elapsed / span
 
 
+def time_of_closest_approach(
+    apart: Sequence[Column], rate: Sequence[Column], limit: Column | float
+) -> Column:
+    """The earliest time from 0 to ``limit`` at which a steadily changing offset is shortest."""
+    closing = -(apart[0] * rate[0] + apart[1] * rate[1])
+    unbounded = F.try_divide(closing, rate[0] ** 2 + rate[1] ** 2)
+    return F.least(F.greatest(F.lit(0.0), unbounded), F.lit(limit))
+
+
 def map_cell(per_lat_degree: int, per_lon_degree: int) -> dict[str, Column]:
     """``cell_y`` and ``cell_x`` of a row's ``lat`` and ``lon``, at so many cells per degree."""
     return {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import shifted
-from closequarters.functions.geo import METRES_PER_DEGREE, haversine_m, north_east, segment_gap
+from closequarters.functions.geo import haversine_m, north_east, segment_gap
 from closequarters.operators.detection import SIDES
 from closequarters.operators.reconstruction import Reconstruction
 
@@ -39,11 +39,11 @@ def hull_gaps(reconstruction: Reconstruction) -> DataFrame:
         return F.struct(half.alias("half"), north.alias("north"), east.alias("east"))
 
     key, region = reconstruction.key, reconstruction.settings.region
-    ticks = reconstruction.ticks(latest=["length_m", "heading"]).where("refinable AND sep_m >= 0")
-    placed = ticks.withColumns(
+    ticks = reconstruction.ticks(latest=["length_m", "heading"])
+    placed = ticks.where("refinable AND sep_m IS NOT NULL").withColumns(
         {
-            "north": (F.col("lat_b") - F.col("lat_a")) * METRES_PER_DEGREE,
-            "east": (F.col("lon_b") - F.col("lon_a")) * region.metres_per_lon_degree,
+            "north": (F.col("lat_b") - F.col("lat_a")) * region.metres_per_degree["lat"],
+            "east": (F.col("lon_b") - F.col("lon_a")) * region.metres_per_degree["lon"],
             **{f"hull_{side}": hull(side) for side in SIDES},
         }
     )

@@ -55,17 +55,15 @@ def type_reports(
     """One row of ``FIX_COLUMNS`` per report, valid or not, plus the columns in ``keep``."""
     if settings.strict:
         reports = fail_on_malformed(reports)
-    tested = F.struct(
-        parse_mmsi("mmsi").alias("mmsi"),
-        parse_report_time("report_time").alias("ts"),
-        parse_decimal("latitude").alias("lat"),
-        parse_decimal("longitude").alias("lon"),
-        parse_decimal("sog").alias("sog"),
-    )
+    position = _parsed_once(lat=parse_decimal("latitude"), lon=parse_decimal("longitude"))
     length = F.coalesce(parse_decimal("vessel_length"), F.lit(settings.default_length_m))
-    parsed = reports.select(
-        # Filters stop at a generator. Pushed through a projection, each would parse its cell again.
-        F.inline(F.array(tested)),
+    # The position comes first, so a geofence drops rows before their other cells are read.
+    parsed = reports.select("*", position).select(
+        "lat",
+        "lon",
+        _parsed_once(
+            mmsi=parse_mmsi("mmsi"), ts=parse_report_time("report_time"), sog=parse_decimal("sog")
+        ),
         parse_decimal("cog").alias("cog"),
         parse_decimal("heading").alias("heading_raw"),
         length.alias("length_m"),
@@ -78,6 +76,11 @@ def type_reports(
     return headed.select(*FIX_COLUMNS, *keep)
 
 
+def _parsed_once(**cells: Column) -> Column:
+    """The columns as a generator, where filters stop. In a projection, each would parse again."""
+    return F.inline(F.array(F.struct(*[cell.alias(name) for name, cell in cells.items()])))
+
+
 def apply_overrides(typed: DataFrame, overrides: DataFrame | None) -> DataFrame:
     """Replace ``vessel_type`` for the vessels in ``overrides``, which lists each at most once."""
     if overrides is None:

@@ -9,7 +9,10 @@ analysis", ICDE 2020.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.operators.skew import lookup_join
@@ -41,6 +44,23 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _relabel(rows.withColumn("component", F.col(node)), "component", labels)
 
 
+def with_patch(rows: DataFrame, axes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``patch``, equal for grid cells of one ``by`` that are chained by edges or corners."""
+
+    def moved(steps: Sequence[int]) -> Column:
+        return F.struct(*by, *[(F.col(axis) + n).alias(axis) for axis, n in zip(axes, steps)])
+
+    # Half of the neighbours are enough: the other half look back.
+    still = (0,) * len(axes)
+    ahead = [steps for steps in itertools.product((-1, 0, 1), repeat=len(axes)) if steps > still]
+    cells = rows.select(*by, *axes).distinct()
+    beside = F.explode(F.array(*map(moved, ahead)))
+    candidates = cells.select(moved(still).alias("src"), beside.alias("dst"))
+    edges = candidates.join(cells.select(moved(still).alias("dst")), "dst", "left_semi")
+    labelled = with_component(rows.withColumn("cell", moved(still)), "cell", edges)
+    return labelled.drop("cell").withColumnRenamed("component", "patch")
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     return ordered.where("src != dst").distinct()

@@ -30,7 +30,8 @@ ENCOUNTER_COLUMNS = (*_PAIR_COLUMNS, "sep_m", "cog_anomaly_detected", "max_obser
 
 def pair_fixes(fixes: DataFrame, settings: Settings = DEFAULTS, **pairing) -> DataFrame:
     """``near_pairs`` with the short column names (``hdg``, ``len``, ``type``) the tests use."""
-    return near_pairs(fixes.withColumnsRenamed(_SHORT_NAMES), settings, **pairing)
+    needed = fixes.drop("cog", "heading_raw", "nav_status").withColumnsRenamed(_SHORT_NAMES)
+    return near_pairs(needed, settings, **pairing)
 
 
 def headings_cross(min_deg: Column | float) -> Column:

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import MINUTE_S, minute_start, seconds_between
-from closequarters.functions.geo import KNOT_M_PER_S, METRES_PER_DEGREE, NAUTICAL_MILE_M, north_east
+from closequarters.functions.geo import (
+    KNOT_M_PER_S,
+    NAUTICAL_MILE_M,
+    north_east,
+    time_of_closest_approach,
+)
 from closequarters.functions.vessels import is_course
 from closequarters.operators.detection import (
     SIDES,
@@ -97,29 +102,20 @@ def predicted_breaches(
     pairs = near_pairs(stage(movers, "movers"), wide, at_speed=True)
 
     now = F.greatest("ts_a", "ts_b")
-    scales = {"lat": METRES_PER_DEGREE, "lon": settings.region.metres_per_lon_degree}
-    motion = {}
-    for axis, metres in scales.items():
+    listed, apart, rate = [], [], []
+    for axis, metres in settings.region.metres_per_degree.items():
         run_a, run_b = (F.col(f"v_{axis}_{s}") * seconds_between(f"ts_{s}", now) for s in SIDES)
-        listed = (F.col(f"{axis}_b") - F.col(f"{axis}_a")) * metres
-        motion[f"listed_{axis}"] = listed
-        motion[f"apart_{axis}"] = listed + run_b - run_a
-        motion[f"rate_{axis}"] = F.col(f"v_{axis}_b") - F.col(f"v_{axis}_a")
-
-    nearest = F.expr(
-        "try_divide(-apart_lat * rate_lat - apart_lon * rate_lon,"
-        " rate_lat * rate_lat + rate_lon * rate_lon)"
-    )
-    return (
-        pairs.withColumns(motion)
-        .withColumn("ahead", F.least(F.greatest(F.lit(0.0), nearest), F.lit(horizon_s)))
-        .withColumn("minute_ts", minute_start("ts_a"))
-        .selectExpr(
-            *PAIR_MINUTE,
-            "hypot(listed_lat, listed_lon) AS range_m",
-            "hypot(apart_lat + rate_lat * ahead, apart_lon + rate_lon * ahead) AS predicted_sep_m",
-            "ahead AS seconds_ahead",
-        )
-        .where(F.col("range_m") <= max_range_m)
-        .where(F.col("predicted_sep_m") <= settings.safety_limit_m)
+        listed.append(F.expr(f"{axis}_b - {axis}_a") * metres)
+        apart.append(listed[-1] + run_b - run_a)
+        rate.append(F.expr(f"v_{axis}_b - v_{axis}_a"))
+
+    ahead = F.col("seconds_ahead")
+    timed = pairs.withColumn("seconds_ahead", time_of_closest_approach(apart, rate, horizon_s))
+    predicted = timed.withColumn("minute_ts", minute_start("ts_a")).select(
+        *PAIR_MINUTE,
+        F.hypot(*listed).alias("range_m"),
+        F.hypot(apart[0] + rate[0] * ahead, apart[1] + rate[1] * ahead).alias("predicted_sep_m"),
+        ahead,
     )
+    in_range = F.col("range_m") <= max_range_m
+    return predicted.where(in_range & (F.col("predicted_sep_m") <= settings.safety_limit_m))

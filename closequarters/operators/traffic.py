@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closequarters.functions.clock import MINUTE_S, time_bucket
 from closequarters.functions.geo import map_cell
 from closequarters.functions.vessels import type_group
-from closequarters.operators.components import with_component
+from closequarters.operators.components import with_patch
 from closequarters.operators.detection import per_vessel
 from closequarters.operators.movements import STILL_SOG
 from closequarters.operators.skew import lookup_join
@@ -80,19 +80,10 @@ def mooring_areas(
     berths = stage(_presence(fixes.where(F.col("sog") < STILL_SOG), grid, *extents), "berths")
 
     used = berths.groupBy(*_CELL).agg(F.sum("minutes").alias("minutes"))
-    busy = used.where(F.col("minutes") >= min_minutes)
-    dense = stage(busy.select(*_CELL, F.struct(*_CELL).alias("src")), "dense-cells")
-    # Half of the eight neighbours are enough: the other half look back.
-    ahead = [
-        F.expr(f"struct(cell_y + {up} AS cell_y, cell_x + {right} AS cell_x)")
-        for up, right in ((0, 1), (1, -1), (1, 0), (1, 1))
-    ]
-    touching = dense.select("src", F.explode(F.array(*ahead)).alias("dst"))
-    edges = touching.join(dense.selectExpr("src AS dst"), "dst", "left_semi")
-
-    zoned = lookup_join(berths, stage(with_component(dense, "src", edges), "zones"), _CELL, "inner")
-    zones = zoned.groupBy("component").agg(
-        F.min("src").alias("first"),
+    dense = stage(used.where(F.col("minutes") >= min_minutes).select(*_CELL), "dense-cells")
+    zoned = lookup_join(berths, with_patch(dense, _CELL), _CELL, "inner", sized_like=dense)
+    zones = zoned.groupBy("patch").agg(
+        F.min(F.struct(*_CELL)).alias("first"),
         F.count_distinct(*_CELL).alias("cells"),
         F.count_distinct("mmsi").alias("vessels"),
         *[extreme(name).alias(name) for name, (extreme, _) in bounds.items()],

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.functions.clock import minute_start
-from closequarters.operators import passes, reports, tuning, vessels
+from closequarters.operators import between_reports, passes, reports, tuning, vessels
 from closequarters.operators.cleaning import stage_fixes
 from closequarters.operators.copies import expand_copies, most_copies
 from closequarters.operators.detection import (
@@ -107,6 +107,13 @@ def overtaking_near_misses(
     return passes.parallel_passes(fixes, settings)
 
 
+def passes_between_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fast passes inside the safety limit along the tracks, even where no two reports are close."""
+    return between_reports.interpolated_passes(Inputs(spark, data_dir, settings).points(), settings)
+
+
 def vessels_in_company(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

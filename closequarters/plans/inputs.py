@@ -28,8 +28,8 @@ class Inputs:
 
     @property
     def overrides(self) -> DataFrame:
-        """The vessel types set by hand."""
-        return read_table(self.spark, self.data_dir, "type_overrides")
+        """The vessel types set by hand. Unlike the others, this table may be absent."""
+        return read_table(self.spark, self.data_dir, "type_overrides", optional=True)
 
     @property
     def areas(self) -> DataFrame:

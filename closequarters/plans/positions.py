@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.operators import quality, vessels
+from closequarters.operators import quality, untangling, vessels
 from closequarters.operators.cleaning import apply_overrides, ship_reports, type_reports
 from closequarters.operators.sequencing import fixes_with_course_steps
 from closequarters.plans.inputs import Inputs
@@ -53,6 +53,12 @@ def shared_id_conflicts(
     return quality.shared_ids(fixes)
 
 
+def shared_id_boats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The separate boats behind each shared id: where and when each sailed, and under what name."""
+    fixes = Inputs(spark, data_dir, settings).staged_motion("name")
+    return untangling.boats_behind_shared_ids(fixes, settings)
+
+
 def position_jumps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Points that the vessel would have needed over 50 knots to reach."""
     points = Inputs(spark, data_dir, settings).points()

@@ -24,22 +24,26 @@ class Region:
             raise ValueError(f"{self} touches a pole or the antimeridian")
 
     @property
-    def metres_per_lon_degree(self) -> float:
-        return METRES_PER_DEGREE * math.cos(math.radians(self.center_lat))
+    def metres_per_degree(self) -> dict[str, float]:
+        """The length of a degree of ``lat`` and of ``lon`` at the centre."""
+        squeeze = math.cos(math.radians(self.center_lat))
+        return {"lat": METRES_PER_DEGREE, "lon": METRES_PER_DEGREE * squeeze}
 
     @property
-    def km_per_degree(self) -> tuple[float, float]:
-        """Kilometres per degree of latitude and of longitude at the centre, to the metre."""
-        return METRES_PER_DEGREE / 1_000, round(self.metres_per_lon_degree) / 1_000
+    def km_per_degree(self) -> tuple[float, ...]:
+        """The same two lengths in kilometres, to the metre."""
+        return tuple(round(metres) / 1_000 for metres in self.metres_per_degree.values())
 
     @property
     def lat_range(self) -> tuple[float, float]:
-        reach = self.radius_m / METRES_PER_DEGREE
+        """The southern and northern edge."""
+        reach = self.radius_m / self.metres_per_degree["lat"]
         return self.center_lat - reach, self.center_lat + reach
 
     @property
     def lon_range(self) -> tuple[float, float]:
-        reach = self.radius_m / self.metres_per_lon_degree
+        """The western and eastern edge."""
+        reach = self.radius_m / self.metres_per_degree["lon"]
         return self.center_lon - reach, self.center_lon + reach
 
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "position_reports": (
         "mmsi string, report_time string, latitude string, longitude string, nav_status string, "
@@ -24,9 +29,15 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if not optional or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    log.warning("%s has no table %s, so it is taken to be empty", data_dir, name)
+    return empty_table(spark, SCHEMAS[name])
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -112,6 +112,15 @@ def test_incident_command_fails_clearly_without_a_matching_file(spark, tmp_path,
     assert "matches aisdk-2021-12-*.csv" in capsys.readouterr().err
 
 
+def test_landed_files_can_be_queried_with_other_settings_and_no_overrides(spark, tmp_path):
+    write_csv(tmp_path / "aisdk-2021-12-02.csv", crossing(miss_m=200, seconds=[0]))
+    raw, tables, output = (str(tmp_path / name) for name in ("raw", "tables", "found"))
+    assert main(["land", str(tmp_path), raw, "--output", f"{tables}/position_reports.parquet"]) == 0
+    wider = ["--hull-margin-m", "150", "--output", output]
+    assert main(["query", "encounter_report", tables, *wider]) == 0
+    assert [row["sep_m"] for row in spark.read.parquet(output).collect()] == [200.1]
+
+
 def test_query_and_table_commands(spark, awkward_dir, tmp_path, capsys):
     store_dir, output = str(tmp_path / "store"), str(tmp_path / "counts")
     assert main(
