@@ -13,6 +13,16 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(**columns: Column) -> Column:
+    """Costly columns, selected through a generator of one row instead of a projection.
+
+    Spark pushes a filter through a projection by copying the expression into it, once per
+    comparison. Filters stop at a generator. It also starts a new method in the generated code,
+    which keeps each one under the size beyond which the JVM refuses to compile it.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate mean that returns the value itself, to the last bit, when all values agree."""
     value, weight = column(value), column(weight)

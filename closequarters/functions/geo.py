@@ -92,29 +92,39 @@ def map_cell(per_lat_degree: int, per_lon_degree: int) -> dict[str, Column]:
     }
 
 
-def segment_gap(north: Column, east: Column, first: Column, second: Column) -> Column:
-    """Least distance between two line segments, exactly 0 if they touch or cross.
+def segment_view(
+    north: Column, east: Column, own: tuple[Column, Column], other: tuple[Column, Column]
+) -> Column:
+    """One line segment as seen along and across another; each is a half length and a direction.
 
-    Each segment is a struct of its ``half`` length and its unit direction ``north``, ``east``.
-    The arguments ``north`` and ``east`` lead from the first one's centre to the second one's.
+    ``north`` and ``east`` lead from one centre to the other. Segments are symmetric about their
+    centres, so it does not matter which way.
     """
+    (half, direction), (other_half, other_direction) = own, other
+    ahead_north, ahead_east = north_east(F.lit(1.0), direction)
+    reach_along, reach_across = north_east(other_half, other_direction - direction)
+    return F.struct(
+        half.alias("own_half"),
+        (north * ahead_north + east * ahead_east).alias("along"),
+        (east * ahead_north - north * ahead_east).alias("across"),
+        reach_along.alias("reach_along"),
+        reach_across.alias("reach_across"),
+    )
 
-    def across(y: Column, x: Column, line: Column) -> Column:
-        return F.abs(x * line["north"] - y * line["east"])
 
-    def from_end(segment: Column, sign: int, line: Column) -> Column:
-        y = north + segment["north"] * segment["half"] * sign
-        x = east + segment["east"] * segment["half"] * sign
-        beyond = F.abs(y * line["north"] + x * line["east"]) - line["half"]
-        return F.hypot(F.greatest(beyond, F.lit(0.0)), across(y, x, line))
+def segment_gap(first: Column, second: Column) -> Column:
+    """Least distance between two segments, given each one's ``segment_view`` of the other.
 
-    skew = across(first["north"], first["east"], second)
-    crossing = (
-        (skew > _FLOAT_NOISE)
-        & (across(north, east, second) <= first["half"] * skew)
-        & (across(north, east, first) <= second["half"] * skew)
-    )
-    # Both segments are symmetric about their centres, so one offset serves for all four ends.
-    ends = [from_end(a, s, b) for a, b in ((first, second), (second, first)) for s in (-1, 1)]
-    nearest = F.least(*ends)
-    return F.when((nearest < _FLOAT_NOISE) | crossing, 0.0).otherwise(nearest)
+    It is exactly 0 if they touch or cross.
+    """
+
+    def straddles(view: Column) -> Column:
+        return F.abs(view["across"]) + _FLOAT_NOISE < F.abs(view["reach_across"])
+
+    def to_end(view: Column, sign: int) -> Column:
+        beyond = F.abs(view["along"] + view["reach_along"] * sign) - view["own_half"]
+        return F.hypot(F.greatest(beyond, F.lit(0.0)), view["across"] + view["reach_across"] * sign)
+
+    nearest = F.least(*[to_end(view, sign) for view in (first, second) for sign in (-1, 1)])
+    touching = (nearest <= _FLOAT_NOISE) | (straddles(first) & straddles(second))
+    return F.when(touching, 0.0).otherwise(nearest)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.geo import north_east
 from closequarters.models.flows import cruising, in_kilometres
+from closequarters.operators.ranking import numbered
 from closequarters.operators.skew import lookup_join
 from closequarters.settings import DEFAULTS, Region, Settings
 from closequarters.sources.scratch import stage
@@ -50,9 +51,8 @@ def learn_lanes(samples: DataFrame) -> DataFrame:
     votes = _votes(stage(_evidence(samples), "lane-evidence"))
     fitted = _fit_centre_lines(_in_stretches(_backers(votes, _standout_lines(votes))))
     lanes = fitted.where(F.col("length_km") >= MIN_LENGTH_KM)
-    busiest_first = Window.orderBy(F.desc("support"), "from_north", "from_east")
-    numbered = lanes.withColumn("lane_id", F.row_number().over(busiest_first))
-    return stage(numbered.drop("support"), "lanes")
+    busiest_first = F.struct(-F.col("support"), "from_north", "from_east")
+    return stage(numbered(lanes, busiest_first, "lane_id").drop("support"), "lanes")
 
 
 def _evidence(samples: DataFrame) -> DataFrame:

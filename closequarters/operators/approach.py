@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import shifted
-from closequarters.functions.geo import haversine_m, north_east, segment_gap
+from closequarters.functions.columns import computed_once
+from closequarters.functions.geo import haversine_m, segment_gap, segment_view
 from closequarters.operators.detection import SIDES
 from closequarters.operators.reconstruction import Reconstruction
 
@@ -32,24 +33,18 @@ def limit_breaches(reconstruction: Reconstruction) -> DataFrame:
 
 def hull_gaps(reconstruction: Reconstruction) -> DataFrame:
     """Per refinable case, the least gap between the hulls, each a line along its heading."""
-
-    def hull(side: str) -> Column:
-        half = F.greatest(f"from_{side}.length_m", F.lit(0.0)) / 2
-        north, east = north_east(F.lit(1.0), f"from_{side}.heading")
-        return F.struct(half.alias("half"), north.alias("north"), east.alias("east"))
-
-    key, region = reconstruction.key, reconstruction.settings.region
-    ticks = reconstruction.ticks(latest=["length_m", "heading"])
-    placed = ticks.where("refinable AND sep_m IS NOT NULL").withColumns(
-        {
-            "north": (F.col("lat_b") - F.col("lat_a")) * region.metres_per_degree["lat"],
-            "east": (F.col("lon_b") - F.col("lon_a")) * region.metres_per_degree["lon"],
-            **{f"hull_{side}": hull(side) for side in SIDES},
-        }
-    )
-    gap = segment_gap(*map(F.col, ("north", "east", "hull_a", "hull_b")))
+    key, scales = reconstruction.key, reconstruction.settings.region.metres_per_degree
+    apart = [F.expr(f"{axis}_b - {axis}_a") * metres for axis, metres in scales.items()]
+    a, b = [
+        (F.expr(f"greatest(from_{side}.length_m, 0) / 2"), F.col(f"from_{side}.heading"))
+        for side in SIDES
+    ]
+    views = computed_once(view_a=segment_view(*apart, a, b), view_b=segment_view(*apart, b, a))
     return (
-        placed.select(*key, "ts", gap.alias("gap_m"))
+        reconstruction.ticks(latest=["length_m", "heading"])
+        .where("refinable AND sep_m IS NOT NULL")
+        .select(*key, "ts", views)
+        .withColumn("gap_m", segment_gap(F.col("view_a"), F.col("view_b")))
         .withColumn("min_gap_m", F.min("gap_m").over(Window.partitionBy(*key)))
         .where(F.col("gap_m") <= F.col("min_gap_m") + _GAP_TIE_M)
         .groupBy(*key)

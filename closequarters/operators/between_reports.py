@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import shifted, time_bucket
+from closequarters.functions.columns import computed_once
 from closequarters.functions.geo import KNOT_M_PER_S, time_of_closest_approach
 from closequarters.operators.detection import VESSEL_PAIR
 from closequarters.operators.points import step_seconds, with_previous
@@ -58,7 +59,7 @@ def interpolated_passes(points: DataFrame, settings: Settings = DEFAULTS) -> Dat
     close = (
         pairs.where("begin <= end")
         .withColumn("later", time_of_closest_approach(apart, rate, F.expr("end - begin")))
-        .withColumn("closest", closest)
+        .select(*VESSEL_PAIR, computed_once(closest=closest))
         .where(F.col("closest.cpa_sep_m") <= settings.safety_limit_m)
     )
     moments = instants(close, "closest.cpa_ts")

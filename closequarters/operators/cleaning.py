@@ -14,6 +14,7 @@ from closequarters.functions.cells import (
     parse_mmsi,
     parse_report_time,
 )
+from closequarters.functions.columns import computed_once
 from closequarters.functions.vessels import UNKNOWN_TYPE, effective_heading
 from closequarters.operators.copies import collapse_copies
 from closequarters.operators.skew import lookup_join
@@ -55,13 +56,13 @@ def type_reports(
     """One row of ``FIX_COLUMNS`` per report, valid or not, plus the columns in ``keep``."""
     if settings.strict:
         reports = fail_on_malformed(reports)
-    position = _parsed_once(lat=parse_decimal("latitude"), lon=parse_decimal("longitude"))
+    position = computed_once(lat=parse_decimal("latitude"), lon=parse_decimal("longitude"))
     length = F.coalesce(parse_decimal("vessel_length"), F.lit(settings.default_length_m))
     # The position comes first, so a geofence drops rows before their other cells are read.
     parsed = reports.select("*", position).select(
         "lat",
         "lon",
-        _parsed_once(
+        computed_once(
             mmsi=parse_mmsi("mmsi"), ts=parse_report_time("report_time"), sog=parse_decimal("sog")
         ),
         parse_decimal("cog").alias("cog"),
@@ -76,11 +77,6 @@ def type_reports(
     return headed.select(*FIX_COLUMNS, *keep)
 
 
-def _parsed_once(**cells: Column) -> Column:
-    """The columns as a generator, where filters stop. In a projection, each would parse again."""
-    return F.inline(F.array(F.struct(*[cell.alias(name) for name, cell in cells.items()])))
-
-
 def apply_overrides(typed: DataFrame, overrides: DataFrame | None) -> DataFrame:
     """Replace ``vessel_type`` for the vessels in ``overrides``, which lists each at most once."""
     if overrides is None:

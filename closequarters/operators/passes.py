@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import MINUTE_S, minute_start, seconds_between
+from closequarters.functions.columns import computed_once
 from closequarters.functions.geo import (
     KNOT_M_PER_S,
     NAUTICAL_MILE_M,
@@ -110,12 +111,11 @@ def predicted_breaches(
         rate.append(F.expr(f"v_{axis}_b - v_{axis}_a"))
 
     ahead = F.col("seconds_ahead")
-    timed = pairs.withColumn("seconds_ahead", time_of_closest_approach(apart, rate, horizon_s))
-    predicted = timed.withColumn("minute_ts", minute_start("ts_a")).select(
-        *PAIR_MINUTE,
-        F.hypot(*listed).alias("range_m"),
-        F.hypot(apart[0] + rate[0] * ahead, apart[1] + rate[1] * ahead).alias("predicted_sep_m"),
-        ahead,
+    predicted = F.hypot(apart[0] + rate[0] * ahead, apart[1] + rate[1] * ahead)
+    return (
+        pairs.withColumns({"minute_ts": minute_start("ts_a"), "range_m": F.hypot(*listed)})
+        .where(F.col("range_m") <= max_range_m)
+        .select("*", computed_once(seconds_ahead=time_of_closest_approach(apart, rate, horizon_s)))
+        .select(*PAIR_MINUTE, "range_m", predicted.alias("predicted_sep_m"), ahead)
+        .where(F.col("predicted_sep_m") <= settings.safety_limit_m)
     )
-    in_range = F.col("range_m") <= max_range_m
-    return predicted.where(in_range & (F.col("predicted_sep_m") <= settings.safety_limit_m))

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 _BINS_PER_E_FOLD = 1_000
 
 
+def numbered(few: DataFrame, order: Column, rank: str) -> DataFrame:
+    """Number rows that are known to be few from 1, by ``order``, in the column ``rank``."""
+    entry = F.struct(order.alias("place"), F.struct(*few.columns).alias("row"))
+    listed = few.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return listed.select(F.posexplode("entries")).selectExpr(f"pos + 1 AS {rank}", "col.row.*")
+
+
 def ranked_top(rows: DataFrame, order: Column, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows by ``order``, numbered from 1 in the column ``rank``."""
-    entries = rows.select(F.struct(order.alias("place"), F.struct("*").alias("row")).alias("entry"))
-    top = entries.orderBy("entry").limit(count).agg(F.collect_list("entry").alias("entries"))
-    numbered = top.select(F.posexplode(F.sort_array("entries")))
-    return numbered.select((F.col("pos") + 1).alias(rank), "col.row.*")
+    """The first ``count`` rows by ``order``, ``numbered``."""
+    return numbered(rows.orderBy(order).limit(count), order, rank)
 
 
 def with_rank_among(

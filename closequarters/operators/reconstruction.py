@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import seconds_between, time_grid
+from closequarters.functions.columns import computed_once
 from closequarters.functions.geo import haversine_m
 from closequarters.operators.copies import expand_copies, most_copies, row_weight
 from closequarters.operators.detection import CASE_KEY, SIDES, per_vessel
@@ -197,7 +198,7 @@ class Reconstruction:
         return (
             legs.withColumn("tick", F.explode(time_grid(first, last, self.settings.step_s)))
             .selectExpr("*", *sides, "timestamp_seconds(unix_seconds(ts_a) + tick) AS ts")
-            .withColumn("sep_m", haversine_m("lat_a", "lon_a", "lat_b", "lon_b"))
+            .select("*", computed_once(sep_m=haversine_m("lat_a", "lon_a", "lat_b", "lon_b")))
         )
 
     def _closest(self, legs: DataFrame, totals: Sequence[str] = ()) -> DataFrame:

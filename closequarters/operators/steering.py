@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closequarters.functions.columns import computed_once
 from closequarters.functions.geo import initial_bearing, signed_turn
 from closequarters.functions.vessels import is_course, mentions_any
 from closequarters.operators.detection import SIDES
@@ -63,12 +64,11 @@ def assess_steering(reconstruction: Reconstruction) -> DataFrame:
 def _run_ups(reconstruction: Reconstruction) -> DataFrame:
     """Per case, how each side first saw the other (structs ``a``, ``b``) and its first action."""
     case = Window.partitionBy(*reconstruction.key)
+    outlooks = {side: _outlook(side) for side in SIDES}
     ticks = (
         reconstruction.ticks(latest=["sog", "cog", "heading", "nav_status"])
         .where("refinable AND sep_m IS NOT NULL")
-        .select(
-            *reconstruction.key, "tick", "sep_m", *[_outlook(side).alias(side) for side in SIDES]
-        )
+        .select(*reconstruction.key, "tick", "sep_m", computed_once(**outlooks))
         .withColumn("first", F.min(F.struct("tick", *SIDES)).over(case))
         .withColumn("closest", F.min(F.struct("sep_m", "tick")).over(case))
         .where("tick <= closest.tick")

@@ -40,9 +40,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` now into a scratch folder and return a reader of that table."""
-    spark = rows.sparkSession
+def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now into a scratch folder; read them back in their session or ``spark``."""
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

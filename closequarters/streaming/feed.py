@@ -52,11 +52,12 @@ def into_store(
     """A writer that lets ``apply`` change the store at ``path`` once for each micro-batch.
 
     The batch number is committed with the tables, so a batch that Spark repeats after a stop is
-    recognised. The stream's checkpoint lives in the same folder.
+    recognised. The stream's checkpoint lives in the same folder. The store uses the caller's
+    session, because a stateful stream turns adaptive execution off in its own.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, path)
+        store = Store(rows.sparkSession, path)
         if number <= store.progress.get("batch", -1):
             # The tables are ahead of the checkpoint. Stateful operators still have to see the rows.
             batch.write.format("noop").mode("append").save()

@@ -48,8 +48,9 @@ def vessel_states(
 ) -> DataStreamWriter:
     """Keep one row per vessel in ``vessels``: its newest fix, however late the reports come."""
 
-    def apply(update: Update, changed: DataFrame) -> None:
-        update.upsert(VESSELS, apply_overrides(changed, overrides), ["mmsi"])
+    def apply(update: Update, batch: DataFrame) -> None:
+        changed = stage(batch, VESSELS, update.spark)
+        update.upsert(VESSELS, apply_overrides(changed, overrides), ["mmsi"], stale=changed)
 
     return into_store(last_seen(valid_fixes(reports, None, settings)), path, apply)
 
@@ -84,7 +85,7 @@ def area_traffic(
     key = ["area_id", "window_start"]
 
     def apply(update: Update, batch: DataFrame) -> None:
-        changed = stage(batch.hint("rebalance"), VESSEL_WINDOWS)
+        changed = stage(batch, VESSEL_WINDOWS, update.spark)
         dates = dates_in(changed, "window_date")
         if not dates and update.has(WINDOWS):
             return

@@ -117,17 +117,15 @@ def test_segment_gap_matches_the_closest_of_many_points(evaluate):
         tuple(rng.uniform(*limit) for limit in limits) for _ in range(100)
     ]
 
-    def hull(half, heading):
-        north, east = geo.north_east(F.lit(1.0), heading)
-        return F.struct(F.col(half).alias("half"), north.alias("north"), east.alias("east"))
-
     def closest_points(north, east, half_a, heading_a, half_b, heading_b):
         along = np.linspace(-1, 1, 601)
         a = along * half_a * np.exp(1j * math.radians(heading_a))
         b = along * half_b * np.exp(1j * math.radians(heading_b)) + complex(north, east)
         return np.abs(a[:, None] - b).min()
 
-    gap = geo.segment_gap(F.col("n"), F.col("e"), hull("a", "b"), hull("c", "d"))
+    apart, first, second = (tuple(map(F.col, names)) for names in ("ne", "ab", "cd"))
+    views = geo.segment_view(*apart, first, second), geo.segment_view(*apart, second, first)
+    gap = geo.segment_gap(*views)
     gaps = evaluate(gap, ", ".join(f"{name} double" for name in "neabcd"), layouts)
     assert gaps[: len(touching)] == [0] * len(touching)
     assert gaps == pytest.approx([closest_points(*layout) for layout in layouts], abs=0.15)
