@@ -1 +1,17 @@
-"""DataFrame-to-DataFrame transforms, from cleaning to reconstruction and fleet analysis."""
+"""DataFrame-to-DataFrame transforms.
+
+The main line, in order: ``cleaning`` turns reports into fixes, ``detection`` pairs them,
+``sequencing`` adds course steps, ``reconstruction`` rebuilds each case, and ``reports`` and
+``charts`` present it. ``search`` ties these together and is the place to start reading.
+
+Further analysis:
+
+- of encounters: ``approach``, ``episodes``, ``steering``, ``triage``, ``notices``, ``tuning``
+- of any two vessels: ``passes``, ``between_reports``
+- of single tracks: ``points``, ``movements``, ``track_filters``, ``vessels``
+- of faults in the data: ``quality``, ``untangling``
+- of places: ``areas``, ``traffic``
+
+Building blocks that keep all of these balanced at scale: ``copies``, ``skew``, ``proximity``,
+``intervals``, ``spans``, ``ranking`` and ``components``.
+"""

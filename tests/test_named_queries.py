@@ -1,4 +1,4 @@
-"""Every named query on ordinary, awkward and empty tables: its rows against SQL, and its plan."""
+"""Every named query on ordinary, awkward and empty tables: its rows against SQL, and its plans."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from closequarters.cli import named_queries
 from closequarters.plans import sql
@@ -14,13 +15,35 @@ from closequarters.plans.inputs import Inputs
 from tests.comparison import assert_same_rows, run_sql
 
 STATED = {path.stem for path in Path(sql.__file__).parent.glob("*.sql")}
-UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
+# For the models, SQL can state the examples and their labels, though not the predictions.
+EXAMPLES = {
+    "position_forecast": "forecast_examples",
+    "vessel_role_classifier": "role_labels",
+    "incident_risk_scores": "danger_labels",
+}
+
+UNSCALABLE_STEPS = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    assert not UNSCALABLE_STEPS.search(rows._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.fixture(scope="module")
 def queries():
-    """The queries, made to share the search that most of them start with."""
+    """The queries, made to share their first steps and to check the plan of all that they write."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        assert_scalable(writer._df)
+        write(writer, path)
+
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
         for shared in ("search", "staged_fixes"):
             patch.setattr(Inputs, shared, functools.cache(getattr(Inputs, shared)))
         yield named_queries()
@@ -31,9 +54,21 @@ def queries():
 @pytest.mark.parametrize("name", named_queries())
 def test_query(spark, queries, folders, name, tables):
     result = queries[name](spark, folders[tables])
-    assert not UNSCALABLE_STEPS.search(result._jdf.queryExecution().sparkPlan().toString())
+    assert_scalable(result)
     rows = result.toArrow()
     if tables == "month":
         assert rows.num_rows
     if name in STATED:
         assert_same_rows(rows, run_sql(sql.statement(name), folders[tables]))
+    if name in EXAMPLES:
+        examples = run_sql(sql.statement(EXAMPLES[name]), folders[tables])
+        assert_same_rows(rows.select(examples.column_names), examples)
+
+
+@pytest.mark.parametrize(
+    "query",
+    ["SELECT rank() OVER (ORDER BY -id) FROM range(9)", "SELECT * FROM range(9), range(9)"],
+)
+def test_the_plan_check_notices_global_windows_and_cross_joins(spark, query):
+    with pytest.raises(AssertionError):
+        assert_scalable(spark.sql(query))
