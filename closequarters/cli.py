@@ -13,40 +13,22 @@ from pathlib import Path
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from closequarters.catalog import named_queries, named_streams
 from closequarters.jobs.landing import land_files, landed_reports
 from closequarters.jobs.publishing import CHARTS, investigate_folder
-from closequarters.plans import (
-    encounters,
-    learned,
-    meetings,
-    places,
-    positions,
-    reconstructions,
-    stored,
-    tracks,
-)
+from closequarters.plans.inputs import Inputs
 from closequarters.session import build_session
 from closequarters.settings import DEFAULTS, Region, Settings
 from closequarters.sources.daily_files import DAILY_FILE_PATTERN
 from closequarters.sources.store import Store
 from closequarters.sources.tables import SCHEMAS
+from closequarters.streaming.feed import catch_up, read_report_stream
 
 _SETTING_NAMES = [
     field.name for field in fields(Settings) if isinstance(field.default, int | float)
 ]
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the query modules, by name."""
-    modules = (positions, encounters, reconstructions, meetings, tracks, places, stored, learned)
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
@@ -60,7 +42,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    """The session that is already running, with its settings left alone, or else a new one."""
+    try:
+        return SparkSession.active()
+    except PySparkException:
+        return build_session()
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -100,13 +86,26 @@ def _query(options: argparse.Namespace) -> None:
     _deliver(query(_spark(), options.data_dir, _settings(options), **extra), options)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    job, inputs = named_streams()[options.name], Inputs(_spark(), options.data_dir)
+    needed = inspect.signature(job).parameters.keys() & {"overrides", "areas"}
+    lookups = {name: getattr(inputs, name) for name in needed}
+    reports = read_report_stream(inputs.spark, options.inbox_dir)
+    writer = job(reports, options.store_dir, settings=_settings(options), **lookups)
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
 def _table(options: argparse.Namespace) -> None:
     _deliver(Store(_spark(), options.store_dir).read(options.name), options)
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in named_queries().items():
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
+    for command, jobs in (("query", named_queries()), ("stream", named_streams())):
+        for name, job in jobs.items():
+            print(f"{command} {name}: {job.__doc__.splitlines()[0].replace('``', '')}")
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -156,10 +155,18 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="write all rows to this new Parquet folder")
     _add_settings(query)
 
+    stream = command("stream", _stream, "feed arriving Parquet files through a named stream")
+    stream.add_argument("name", choices=named_streams(), metavar="name")
+    stream.add_argument("inbox_dir", help="where files of position reports appear")
+    stream.add_argument("data_dir", help="holds the overrides and the watched areas")
+    stream.add_argument("store_dir")
+    stream.add_argument("--every", help='keep running, with a batch at this interval: "5 minutes"')
+    _add_settings(stream)
+
     table = command("table", _table, "read a stored table", "store_dir", "name")
     table.add_argument("--output", help="write all rows to this new Parquet folder")
 
-    command("list", _list, "list the named queries")
+    command("list", _list, "list the named queries and streams")
     return parser
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import buckets_around, shifted, time_bucket
+from closequarters.functions.clock import MINUTE_S, buckets_around, shifted, time_bucket
 from closequarters.operators.skew import lookup_join, tiled_join
 
 TILE_ROWS = 20_000
@@ -38,10 +38,9 @@ class Windows:
         Rows that are not limited to a few per second need a ``row_id``, by which crowded windows
         are then spread over several tasks.
         """
-        width_s = self.before_s + self.after_s
         keys = [*self.keys, "window_bucket"]
-        rows = rows.withColumn("window_bucket", time_bucket("ts", width_s))
-        windows = self._in_buckets(width_s)
+        rows = rows.withColumn("window_bucket", time_bucket("ts", self._bucket_s))
+        windows = self._in_buckets(self._bucket_s)
         if row_id:
             spread = F.xxhash64(row_id), F.xxhash64(*self.moments.columns)
             met = tiled_join(rows, windows, keys, spread, TILE_ROWS)
@@ -52,7 +51,7 @@ class Windows:
 
     def narrow(self, rows: DataFrame, bucket_s: int | None = None) -> DataFrame:
         """Each row whose time bucket touches a window, once: a cheap superset of those in one."""
-        bucket_s = bucket_s or self.before_s + self.after_s
+        bucket_s = bucket_s or self._bucket_s
         keys = [*self.keys, "window_bucket"]
         wanted = self._in_buckets(bucket_s).select(*keys).distinct()
         bucketed = rows.withColumn("window_bucket", time_bucket("ts", bucket_s))
@@ -63,6 +62,11 @@ class Windows:
         """All rows, at any time, of the keys that have a window."""
         return lookup_join(rows, self.moments.select(*self.keys).distinct(), self.keys, "left_semi")
 
+    @property
+    def _bucket_s(self) -> int:
+        """Buckets as long as a window, so that each window touches two."""
+        return max(self.before_s + self.after_s, MINUTE_S)
+
     def _in_buckets(self, bucket_s: int) -> DataFrame:
         buckets = buckets_around(self.anchor, self.before_s, self.after_s, bucket_s)
         return self.moments.withColumn("window_bucket", F.explode(buckets))

@@ -57,6 +57,7 @@ def check_detection(
     notices: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each complete notice, the encounters found, or the test that lost its last pair."""
+    settings.require_shared_buckets("checking notices")
     complete = with_vessel_pair(notices).where("complete")
     events = complete.select(*_EVENT).distinct()
     reach = settings.half_window_s

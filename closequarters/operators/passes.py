@@ -24,6 +24,7 @@ from closequarters.operators.detection import (
     within_hull_limit,
 )
 from closequarters.operators.proximity import near_pairs
+from closequarters.operators.skew import lookup_join
 from closequarters.operators.spans import instants, sessions
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import stage
@@ -70,7 +71,7 @@ def company_spells(
     # A vessel that lay still for a whole minute cannot qualify in it, which empties the harbours.
     timed = fixes.withColumn("minute_ts", minute_start("ts"))
     moving = timed.where(F.col("sog") >= min_sog).select("mmsi", "minute_ts").distinct()
-    under_way = timed.join(moving, moving.columns, "left_semi")
+    under_way = lookup_join(timed, moving, moving.columns, "left_semi", sized_like=fixes)
     narrow = stage(under_way.select("mmsi", "ts", "lat", "lon", "sog", "copies"), "under-way")
 
     close = instants(near_minutes(narrow, settings).where(F.col("min_sog") >= min_sog), "minute_ts")

@@ -1,7 +1,7 @@
 """Finding rows that are close in time and space with an equi-join on grid cells.
 
-One side stays in the cell that holds it. The other is copied to each cell that its reach
-touches, so every close pair meets exactly once and distant pairs never do.
+The rows of one side, the homes, stay in their own cell. Those of the other, the probes, are copied
+to each cell within their reach, so every close pair meets exactly once and distant pairs never do.
 """
 
 from __future__ import annotations
@@ -63,7 +63,8 @@ def grid_join(
     probes = probes.withColumns({"reach_lat": reach.lat, "reach_lon": reach.lon})
     for name, cells in reach.cells_touched().items():
         probes = probes.withColumn(name, F.explode(cells))
-    keys = [*keys, *home_cell]
+    # The time bucket leads, because Spark sorts fastest when the first key is selective.
+    keys = [*home_cell, *keys]
     probes, homes = _suffixed(probes, "p", keys), _suffixed(homes.withColumns(home_cell), "h", keys)
 
     leader = F.mode("mmsi").alias("leader")
@@ -93,6 +94,7 @@ def _join_crowds(
     """
     cell = [name for name in keys if name in crowds.columns]
     leaders = crowds.select(*cell, "leader")
+    # The leader's probes carry ``leads``, and only other vessels' fixes get a copy that has it.
     sought_by = F.expr("explode(if(mmsi_h != leader, array(true, false), array(false)))")
     probes = probes.join(leaders, cell, "left").withColumn("leads", F.expr("mmsi_p <=> leader"))
     homes = homes.join(leaders, cell, "left").withColumn("leads", sought_by)

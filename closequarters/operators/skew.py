@@ -94,7 +94,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join a lookup table: by broadcast if it is small enough, else by a tiled join.
 
-    ``sized_like`` is a table of about the same size that is cheaper to measure.
+    ``sized_like`` is a table that is cheaper to measure and at least about as large.
     """
     if fits_broadcast(table if sized_like is None else sized_like):
         return rows.join(F.broadcast(table), list(keys), how)

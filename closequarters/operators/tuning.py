@@ -42,6 +42,7 @@ def bucket_pair_counts(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
     The pairs are counted, never formed: half of the squared total less each vessel's own square.
     """
+    settings.require_shared_buckets("counting pairs")
     bucket = time_bucket("ts", settings.bucket_s).alias("bucket")
     per_vessel = fixes.groupBy(utc_date("ts").alias("report_date"), bucket, "mmsi").agg(
         F.sum("copies").cast("decimal(18,0)").alias("n")
@@ -70,6 +71,7 @@ def estimate_from_sample(
 
     Whole buckets are drawn, by a hash of their number, since pairs only form inside a bucket.
     """
+    settings.require_shared_buckets("sampling")
     draw = F.xxhash64(F.lit(seed), time_bucket("ts", settings.bucket_s))
     chosen = stage_fixes(fixes.where(F.pmod(draw, one_in) == 0))
     counts = _graded_pairs(chosen, settings).agg(*_survivors())

@@ -98,5 +98,10 @@ class Settings:
         if self.half_window_s % self.step_s:
             raise ValueError("step_s must divide half_window_s, so a window ends on a tick")
 
+    def require_shared_buckets(self, purpose: str) -> None:
+        """Fail if pairs may span two time buckets, which ``purpose`` cannot allow for."""
+        if self.across_buckets:
+            raise ValueError(f"{purpose} works bucket by bucket and cannot use across_buckets")
+
 
 DEFAULTS = Settings()

@@ -18,6 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from closequarters.operators.skew import lookup_join
 from closequarters.sources.folders import Folder, literal_path
 from closequarters.sources.scratch import scratch_scope, stage
 from closequarters.sources.tables import empty_table
@@ -160,7 +161,7 @@ class Update(Snapshot):
         if stale is None:
             stale = rows = stage(rows, table)
         dates = dates_in(stale, by_date) if by_date else [None]
-        kept = self.read(table, dates).join(stale.select(*key), list(key), "left_anti")
+        kept = lookup_join(self.read(table, dates), stale.select(*key).distinct(), key, "left_anti")
         self.replace_dates(table, rows.unionByName(kept), by_date, dates)
 
     def _forget(self, table: str, dates: Iterable[date | None]) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -61,32 +63,13 @@ def reconstructions(
 ) -> DataStreamWriter:
     """Keep one row per case in ``reconstructions``, rebuilt whenever a fix enters its window."""
     require_minute_pairing(settings)
-    reach = settings.half_window_s
 
     def apply(update: Update, batch: DataFrame) -> None:
         arrivals = stage_arrivals(timely_fixes(batch, overrides, settings))
-        due = _store_and_match(update, arrivals, settings).select(*CASE_KEY, *_MATCH)
-        if update.has(RECONSTRUCTIONS):
-            known = update.read(RECONSTRUCTIONS, _dates_around(arrivals, "ts", reach))
-            sides = per_vessel(known).withColumn("ts", F.col("ts_a"))
-            reopened = Windows(arrivals, "ts", reach, reach).narrow(sides)
-            due = due.unionByName(reopened.select(*due.columns))
-        closest = due.groupBy(*CASE_KEY).agg(F.min(F.struct(*_MATCH)).alias("best"))
-        cases = stage(closest.select(*CASE_KEY, "best.*"), "cases")
-
-        stored = update.read(FIXES, _dates_around(cases, "ts_a", reach))
-        nearby = stage_fixes(case_windows(cases, settings).narrow(stored))
-        rebuilt = Reconstruction(cases, stage(sequence_fixes(nearby), "surroundings"), settings)
-        rows = rebuilt.outcomes().select(
-            *cases.columns,
-            "refinable",
-            *APPROACH_COLUMNS,
-            "min_sog_delta_a",
-            "min_sog_delta_b",
-            utc_date("ts_a").alias("encounter_date"),
-        )
-        stale = cases.withColumn("encounter_date", utc_date("ts_a"))
-        update.upsert(RECONSTRUCTIONS, rows, CASE_KEY, "encounter_date", stale)
+        matches = _store_and_match(update, arrivals, settings)
+        cases = stage(_cases_due(update, arrivals, matches, settings), "cases")
+        rebuilt = _rebuild(update, cases, settings)
+        update.upsert(RECONSTRUCTIONS, rebuilt, CASE_KEY, "encounter_date", stale=cases)
 
     return into_store(reports, path, apply)
 
@@ -98,6 +81,30 @@ def _store_and_match(update: Update, arrivals: DataFrame, settings: Settings) ->
     return match_encounters(stage_fixes(nearby), settings)
 
 
-def _dates_around(rows: DataFrame, ts: str, reach_s: int) -> list:
+def _cases_due(
+    update: Update, arrivals: DataFrame, matches: DataFrame, settings: Settings
+) -> DataFrame:
+    """The cases of ``matches``, and the stored ones with a new fix in or near their window."""
+    reach = settings.half_window_s
+    due = matches.select(*CASE_KEY, *_MATCH)
+    if update.has(RECONSTRUCTIONS):
+        known = update.read(RECONSTRUCTIONS, _dates_around(arrivals, "ts", reach))
+        sides = per_vessel(known).withColumn("ts", F.col("ts_a"))
+        reopened = Windows(arrivals, "ts", reach, reach).narrow(sides)
+        due = due.unionByName(reopened.select(*due.columns))
+    closest = due.groupBy(*CASE_KEY).agg(F.min(F.struct(*_MATCH)).alias("best"))
+    return closest.select(*CASE_KEY, "best.*", utc_date("ts_a").alias("encounter_date"))
+
+
+def _rebuild(update: Update, cases: DataFrame, settings: Settings) -> DataFrame:
+    """``cases`` with their closest approach and braking, from the fixes stored so far."""
+    stored = update.read(FIXES, _dates_around(cases, "ts_a", settings.half_window_s))
+    nearby = stage_fixes(case_windows(cases, settings).narrow(stored))
+    rebuilt = Reconstruction(cases, sequence_fixes(nearby), settings).outcomes()
+    braking = ["min_sog_delta_a", "min_sog_delta_b"]
+    return rebuilt.select(*cases.columns, "refinable", *APPROACH_COLUMNS, *braking)
+
+
+def _dates_around(rows: DataFrame, ts: str, reach_s: int) -> list[date]:
     days = rows.select(F.explode(buckets_around(ts, reach_s, reach_s, DAY_S)).alias("day"))
     return dates_in(days.selectExpr("date_from_unix_date(cast(day AS int)) AS day"), "day")

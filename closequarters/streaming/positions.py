@@ -36,7 +36,7 @@ def clean_fixes(
     def apply(update: Update, batch: DataFrame) -> None:
         arrivals = stage_arrivals(valid_fixes(batch, overrides, settings, keep=["file_date"]))
         timely = arrivals.where(is_timely()).select(*columns)
-        unseen = timely.subtract(stored_in_minutes(update, timely).select(*columns))
+        unseen = timely.distinct().subtract(stored_in_minutes(update, timely).select(*columns))
         update.append(FIXES, unseen, "report_date")
         update.append(UNTIMELY, arrivals.where(~is_timely()), "file_date")
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from closequarters.cli import named_queries
+from closequarters.catalog import named_queries
 from closequarters.plans import sql
 from closequarters.plans.inputs import Inputs
 from tests.comparison import assert_same_rows, run_sql

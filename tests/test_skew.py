@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from closequarters.cli import named_queries
+from closequarters.catalog import named_queries
 from closequarters.operators import copies, intervals, proximity, sequencing, skew
 from closequarters.operators.cleaning import stage_fixes, valid_fixes
 from closequarters.operators.components import connected_components

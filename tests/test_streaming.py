@@ -7,12 +7,25 @@ import itertools
 import pyarrow.parquet as pq
 import pytest
 
+from closequarters.cli import main
 from closequarters.jobs.history import FIXES
 from closequarters.sources.store import Store
 from closequarters.sources.tables import SCHEMAS
 from closequarters.streaming import encounters, positions, tracks
 from closequarters.streaming.feed import catch_up, read_report_stream
-from tests.fleets import CARGO, DAY, THIRD, TUG, arrow_table, at, crossing, frame, report, rows_of
+from tests.fleets import (
+    CARGO,
+    DAY,
+    THIRD,
+    TUG,
+    arrow_table,
+    at,
+    crossing,
+    frame,
+    report,
+    rows_of,
+    write_tables,
+)
 
 pytestmark = pytest.mark.side_by_side
 
@@ -124,3 +137,13 @@ def test_a_late_fix_joins_two_voyages(spark, tmp_path):
         (at(-DAY), at(-DAY), 1),
         (at(-1_800), at(1_800), 3),
     ]
+
+
+def test_stream_command_applies_the_overrides_of_the_data_folder(spark, tmp_path):
+    inbox, path = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    pq.write_table(arrow_table(crossing(), SCHEMAS["position_reports"]), inbox / "1.parquet")
+    data_dir = write_tables(tmp_path, type_overrides=[(TUG, "Pilot")])
+    assert main(["stream", "vessel_states", str(inbox), data_dir, path]) == 0
+    vessels = rows_of(Store(spark, path).read(positions.VESSELS), "mmsi")
+    assert [vessel["vessel_type"] for vessel in vessels] == ["Cargo", "Pilot"]
