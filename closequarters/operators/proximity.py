@@ -65,11 +65,16 @@ def grid_join(
         probes = probes.withColumn(name, F.explode(cells))
     # The time bucket leads, because Spark sorts fastest when the first key is selective.
     keys = [*home_cell, *keys]
-    probes, homes = _suffixed(probes, "p", keys), _suffixed(homes.withColumns(home_cell), "h", keys)
+    probes = _suffixed(probes, "p", keys)
+    homes = _suffixed(homes.withColumns(home_cell), "h", keys)
 
     leader = F.mode("mmsi").alias("leader")
     crowds = crowded_keys(pool.withColumns(home_cell), list(home_cell), TILE_ROWS, leader)
-    met = probes.join(homes, keys) if crowds is None else _join_crowds(probes, homes, keys, crowds)
+    if crowds is None:
+        # Compressed fixes can look small enough to broadcast before they are copied to cells.
+        met = probes.join(homes.hint("merge"), keys)
+    else:
+        met = _join_crowds(probes, homes, keys, crowds)
     close = met.where(
         "abs(lat_p - lat_h) <= reach_lat_p AND abs(lon_p - lon_h) <= reach_lon_p"
         " AND mmsi_p != mmsi_h"

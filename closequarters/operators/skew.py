@@ -73,7 +73,8 @@ def tiled_join(
 
     tiled_left = in_tiles(left, spread[0], "left_tile", "right_tile")
     tiled_right = in_tiles(right, spread[1], "right_tile", "left_tile")
-    return tiled_left.join(tiled_right, [*keys, *parts], how).drop(*parts)
+    # Only a shuffle sends the tiles to different tasks.
+    return tiled_left.join(tiled_right.hint("merge"), [*keys, *parts], how).drop(*parts)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
