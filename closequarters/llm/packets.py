@@ -106,6 +106,10 @@ class Exchange:
         parts = map(ordered.slice, np.cumsum(sizes) - sizes, sizes)
         return addressed(shards, [pack(part) for part in parts])
 
+    def spread(self, table: DataFrame, keys: list[str]) -> GroupedData:
+        """An ordinary table as packets, grouped as ``send_by`` groups the same keys."""
+        return self.receive(table.mapInArrow(partial(_send_all, self, keys), PACKETS))
+
     def receive(self, packets: DataFrame) -> GroupedData:
         """The packets that tasks sent, grouped by their final target."""
         hop = 1
@@ -126,6 +130,18 @@ def per_shard(
     return shards.applyInArrow(typed, schema)
 
 
+def _send_all(exchange, keys, batches):
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= 4 * exchange.block_bytes:
+            yield from exchange.send_by(pa.table(pa.concat_batches(held)), keys).to_batches()
+            held, size = [], 0
+    if held:
+        yield from exchange.send_by(pa.table(pa.concat_batches(held)), keys).to_batches()
+
+
 def _relay(exchange, hop, packets):
     rows = unpack(packets)
     if rows is None:
