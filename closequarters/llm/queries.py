@@ -12,8 +12,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.llm import bpe, decontamination, quality_rules, secret_scan, simhash
-from closequarters.sources.scratch import scratch_folder
+from closequarters.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    katz,
+    quality_rules,
+    secret_scan,
+    simhash,
+    site_quality,
+    toxicity,
+    warc,
+)
+from closequarters.llm.rows import in_fold, texts_of
+from closequarters.operators.skew import lookup_join
+from closequarters.sources.scratch import scratch_folder, stage
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -41,6 +54,51 @@ def bpe_round_trip(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is. A fifth is ``held_out``: neither its labels nor its text teach.
+
+    Labels give the toxic examples and the class prior; no text is ever taken to be harmless.
+    """
+    docs, held_out = texts_of(read_table(spark, data_dir, "documents")), in_fold(5, 0)
+    training = docs.where(~held_out)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = lookup_join(training, verdicts, ["doc_id"], "inner")
+    model = toxicity.fit(labelled.where("toxic = 1"), training, toxicity.class_prior(labelled))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", _predicted())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and all visible text of each page, with its paragraphs, lists and tables."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by its text and its site; ``held_out`` labels are unused.
+
+    Documents have no URL, so their source stands for the host and their language for the path.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return site_quality.classify(docs, labels, host="source", path="lang").select(
+        *("doc_id", held_out.alias("held_out"), "score", _predicted()),
+        *((F.col("score") >= 0.5).alias("kept"), "text_score", "site_prior"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and read them back: each one's record, payload size and payload digest."""
+    folder = scratch_folder(spark, "warc")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    records = warc.read_archives(spark, folder).withColumns(measures).drop("payload")
+    resolved = warc.resolve_revisits(stage(records, "records"), list(measures))
+    return resolved.select("page_id", *measures, "record_type", "refers_to")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the thresholds of its language and source."""
     return quality_rules.judge(read_table(spark, data_dir, "documents")).select(
@@ -49,6 +107,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under trigrams learned from all but a seventh of them."""
+    model = katz.KatzModel(spark, scratch_folder(spark, "language-model"))
+    scores = model.train_and_score(read_table(spark, data_dir, "documents"), ~in_fold(7, 2))
+    return scores.selectExpr("doc_id", "NOT is_training AS held_out", *scores.columns[2:])
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of what."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -86,6 +151,10 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     )
 
 
+def _predicted() -> Column:
+    return (F.col("score") >= 0.5).cast("int").alias("predicted")
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
