@@ -59,6 +59,8 @@ class Training:
     steps: int = 300
     learning_rate: float = 0.05
     sparsity: float = 2e-5
+    dropout: float = 0.5
+    """The share of terms hidden in each step, so that no insult relies on others beside it."""
 
 
 @dataclass(frozen=True)
@@ -131,8 +133,11 @@ def minimise_risk(
     parameters = np.append(np.full(n_terms, _FIRST_WEIGHT), _FIRST_BIAS)
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     samples = [(owners(x), x.flatten().to_numpy(), len(x)) for x in (toxic, unlabelled)]
+    random = np.random.default_rng(0)
 
     def mean_score(owner, term, size):
+        shown = random.random(len(term)) >= training.dropout
+        owner, term = owner[shown], term[shown]
         scores = _sigmoid(np.bincount(owner, parameters[term], size) + parameters[-1])
         slopes = scores * (1 - scores) / size
         return scores.mean(), np.append(np.bincount(term, slopes[owner], n_terms), slopes.sum())
