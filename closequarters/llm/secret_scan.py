@@ -9,6 +9,7 @@ texts cost a hash, copies are scanned once, and an edited rule is the only one r
 from __future__ import annotations
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
@@ -224,8 +225,8 @@ def _blanked(text: Column, placeholder: str) -> Column:
     ends = F.array_append(F.col("secrets.start"), F.length(text).cast("long"))
 
     def kept_pieces(wide: Column) -> Column:
-        return F.zip_with(
-            starts, ends, lambda a, z: F.decode(F.substr(wide, 4 * a + 1, 4 * (z - a)), "UTF-32")
-        )
+        pieces = F.zip_with(starts, ends, lambda a, z: F.substr(wide, 4 * a + 1, 4 * (z - a)))
+        # Decoding swallows a leading byte-order mark, which must not be the text's own.
+        return F.transform(pieces, lambda x: F.decode(F.concat(F.lit(BOM_UTF32_BE), x), "UTF-32"))
 
     return F.array_join(let(F.encode(text, "UTF-32"), kept_pieces), placeholder)
