@@ -90,7 +90,7 @@ def parse(page: str) -> tuple[Element, str | None]:
 
 def _unescaped(text: str) -> str:
     """Python refuses to read numbers of thousands of digits, and none of those is a character."""
-    return unescape(re.sub(r"&#\d{100,}+;?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#\d{100,}+;?", "\ufffd", text)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:

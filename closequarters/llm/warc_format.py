@@ -7,8 +7,7 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
-_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
-_LINE_END = re.compile(rb"\r?\n")
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?(\r?\n)")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _MAX_BLOCK_BYTES = (1 << 31) - 1
 
@@ -70,10 +69,11 @@ def http_payload(message: bytes) -> bytes:
         size = int(head[1], 16)
         if not size:
             return b"".join(chunks)
-        if not (tail := _LINE_END.match(message, head.end() + size)):
+        end = head.end() + size
+        if not message.startswith(head[2], end):
             break
-        chunks.append(message[head.end() : tail.start()])
-        position = tail.end()
+        chunks.append(message[head.end() : end])
+        position = end + len(head[2])
     raise FramingError("the chunked framing is broken")
 
 
