@@ -5,19 +5,24 @@ Sampling is used only to decide where rows are sent. It never changes a result.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from closequarters.sources.scratch import stage
+log = logging.getLogger(__name__)
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
+MAX_CROWDED_KEYS = 100_000
 LOOKUP_ROWS_PER_TASK = 1_000_000
 MAX_SPLITS = 4_096
+STREAM_SPLITS = 16
 
 _SAMPLES_AT_LIMIT = 40
 _SURELY_SMALL_BYTES = 1 << 20
+_ROW_OVERHEAD_BYTES = 32
 
 
 def crowded_keys(
@@ -27,15 +32,17 @@ def crowded_keys(
 
     Each comes with ``load``, its estimated rows over ``row_limit``, and with the aggregates
     ``details`` of its sampled rows. The result is marked for broadcast and holds the
-    ``MAX_BROADCAST_ROWS`` fullest keys at most; any other is too small a share to matter.
+    ``MAX_CROWDED_KEYS`` fullest keys at most; any other is too small a share to matter.
     """
     fraction = min(1.0, _SAMPLES_AT_LIMIT / row_limit)
     load = (F.count("*") / (fraction * row_limit)).alias("load")
     crowded = rows.sample(fraction, seed=0).groupBy(*keys).agg(load, *details).where("load > 1")
-    if crowded.isEmpty():
+    fullest = crowded.orderBy(F.desc("load")).limit(MAX_CROWDED_KEYS).toArrow()
+    if not len(fullest):
         return None
-    fullest = crowded.orderBy(F.desc("load")).limit(MAX_BROADCAST_ROWS)
-    return F.broadcast(stage(fullest, "crowded-keys"))
+    if len(fullest) == MAX_CROWDED_KEYS:
+        log.warning("only the %d fullest values of %s are split over tasks", len(fullest), keys)
+    return F.broadcast(rows.sparkSession.createDataFrame(fullest, crowded.schema))
 
 
 def tiled_join(
@@ -78,12 +85,18 @@ def tiled_join(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small: by the size of its files if that settles it, else by a count."""
+    """Whether a table is small: by the size of its files if that settles it, else as measured."""
     plan = table._jdf.queryExecution().optimizedPlan()
     # Spark's estimate does not see the rows that exploding adds.
     if plan.stats().sizeInBytes() <= _SURELY_SMALL_BYTES and "explode" not in plan.toString():
         return True
-    return table.count() <= MAX_BROADCAST_ROWS
+    lengths = [
+        F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType | BooleanType | DateType | TimestampType)
+    ]
+    row_bytes = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
@@ -100,7 +113,10 @@ def lookup_join(
     if fits_broadcast(table if sized_like is None else sized_like):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
-        return rows.join(table, list(keys), how)
+        # A stream cannot be sampled, so every key is split.
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(STREAM_SPLITS)))
+        copied = table.withColumn("salt", F.explode(F.lit(list(range(STREAM_SPLITS)))))
+        return salted.join(copied, [*keys, "salt"], how).drop("salt")
     # The input split tells even identical rows apart, and is the same when a task is retried.
     split = F.spark_partition_id()
     return tiled_join(rows, table, keys, (split, split), LOOKUP_ROWS_PER_TASK, how)
