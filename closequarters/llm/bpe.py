@@ -29,6 +29,10 @@ from closequarters.llm.word_shuffle import answer_words, explode_words
 # The pre-tokens of GPT-2 and its descendants: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+ENCODED = "doc_id long, token_ids array<int>"
+
+_ROWS_AT_ONCE = 256
+
 Ranks = Mapping[bytes, int]
 
 
@@ -48,16 +52,7 @@ def encode(
     come back as they are, and other columns are ignored. A task holds ``block_bytes`` of text at
     a time, or one text if that is longer.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    texts = texts_of(docs)
-    exchange = Exchange.sized_for(texts, block_bytes)
-    exploded = explode_words(texts, partial(_pre_tokens, pattern), exchange)
-    merge = partial(answer_words, partial(_merge_words, ranks), exchange)
-    answers = per_shard(exploded.words, merge)
-    return exploded.reassemble(answers, _token_rows, "doc_id long, token_ids array<int>")
+    return _through_words(docs, ranks, pattern, block_bytes, _token_rows, ENCODED)
 
 
 def decode(token_ids: ColumnOrName, ranks: Ranks) -> Column:
@@ -67,17 +62,23 @@ def decode(token_ids: ColumnOrName, ranks: Ranks) -> Column:
     task because the vocabulary fixes its size. A null or empty array gives no bytes; one with a
     null or unknown id gives null.
     """
-    known_ids = pa.array(ranks.values(), pa.int32())
-    token_bytes = pa.array(ranks.keys(), pa.binary())
+    tokens = _token_table(ranks)
 
     def join_bytes(lists: pa.Array) -> pa.Array:
-        pieces = token_bytes.take(pc.index_in(lists.flatten(), known_ids))
-        return pc.binary_join(as_lists(pieces, lengths(lists)), b"")
+        return _join_bytes(tokens, lists)
 
     ids = F.coalesce(column(token_ids), F.array()).cast("array<int>")
     return F.arrow_udf(join_bytes, "binary")(ids)
 
 
+def round_trip(
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``encode`` with the result of ``decode`` as ``decoded``, in one Python worker, not two."""
+    finish = partial(_decoded_rows, _token_table(ranks))
+    return _through_words(docs, ranks, pattern, block_bytes, finish, f"{ENCODED}, decoded binary")
+
+
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     """The ids of one pre-token. A heap of neighbouring pairs keeps long words at n log n steps."""
     if word in ranks:
@@ -105,6 +106,18 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end <= size]
 
 
+def _through_words(docs, ranks, pattern, block_bytes, finish, schema):
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must not have capturing groups")
+    texts = texts_of(docs)
+    exchange = Exchange.sized_for(texts, block_bytes)
+    exploded = explode_words(texts, partial(_pre_tokens, pattern), exchange)
+    merge = partial(answer_words, partial(_merge_words, ranks), exchange)
+    return exploded.reassemble(per_shard(exploded.words, merge), finish, schema)
+
+
 def _pre_tokens(pattern, texts):
     find_all = regex.compile(pattern).findall
     found = [pa.array(find_all(text), pa.string()) for text in texts.to_pylist()]
@@ -118,3 +131,21 @@ def _merge_words(ranks, words):
 
 def _token_rows(_block, rows):
     return rows.rename_columns({"ids": "token_ids"})
+
+
+def _decoded_rows(tokens, block, rows):
+    decoded = _join_bytes(tokens, rows["ids"].combine_chunks())
+    return _token_rows(block, rows).append_column("decoded", decoded)
+
+
+def _token_table(ranks):
+    return pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+
+
+def _join_bytes(tokens, lists):
+    joined = [pa.array([], pa.binary())]
+    for start in range(0, len(lists), _ROWS_AT_ONCE):
+        some = lists.slice(start, _ROWS_AT_ONCE)
+        pieces = tokens["bytes"].take(pc.index_in(some.flatten(), tokens["id"]))
+        joined.append(pc.binary_join(as_lists(pieces, lengths(some)), b""))
+    return pa.concat_arrays(joined)

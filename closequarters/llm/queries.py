@@ -45,12 +45,12 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    ranks = multilingual_ranks(tokenizer_dir)
-    return bpe.encode(read_table(spark, data_dir, "documents"), ranks).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, multilingual_ranks(tokenizer_dir)).select(
         "doc_id",
         _count(F.col("token_ids")).alias("n_tokens"),
         _digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
