@@ -40,8 +40,8 @@ def backfill_overrides(
 ) -> DataFrame:
     """Make the stored encounters agree with ``overrides``; return the pairs whose count changed.
 
-    Only vessels whose override is new, different or withdrawn are searched again, and only the
-    dates of their encounters are rewritten.
+    Only vessels whose override is new, different or withdrawn are searched again, and only their
+    encounters are written.
     """
     wanted, applied = overrides.select("mmsi", "vessel_type"), store.read(APPLIED_OVERRIDES)
     corrected = wanted.subtract(applied).union(applied.subtract(wanted)).select("mmsi").distinct()

@@ -1,4 +1,4 @@
-"""Applying each delivery, the reports that share a ``file_date``, to a store exactly once."""
+"""Applying each delivery, the reports of one file and ``file_date``, to a store exactly once."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closequarters.operators.skew import lookup_join
+from closequarters.sources.scratch import scratch_scope, stage
 from closequarters.sources.store import Store, Update, dates_in
 
+DELIVERIES = "deliveries"
 
-def loaded_deliveries(store: Store) -> list[date]:
-    """The deliveries that the store's tables already reflect."""
-    return [date.fromisoformat(day) for day in store.progress.get("deliveries", [])]
+
+def loaded_deliveries(store: Store) -> DataFrame:
+    """The ``file_date`` and ``source_file`` of the deliveries that the store's tables reflect."""
+    return store.read(DELIVERIES).select("delivery.*")
 
 
 def load_new_deliveries(
@@ -21,12 +25,19 @@ def load_new_deliveries(
 ) -> list[date]:
     """Give ``merge`` the deliveries of ``reports`` that are not loaded yet, and return their dates.
 
-    They are recorded in the same commit as the tables that ``merge`` writes.
+    They are recorded in the same commit as the tables that ``merge`` writes. A date may get further
+    files at any time.
     """
-    loaded = set(loaded_deliveries(store))
-    pending = [day for day in dates_in(reports, "file_date") if day not in loaded]
-    if pending or not store.version:
-        deliveries = [day.isoformat() for day in sorted(loaded.union(pending))]
-        with store.update(deliveries=deliveries) as update:
-            merge(update, reports.where(F.col("file_date").isin(pending)))
-    return pending
+    delivery = F.struct("file_date", "source_file").alias("delivery")
+    offered = reports.select(delivery).distinct()
+    with scratch_scope():
+        pending = stage(offered.subtract(store.read(DELIVERIES, like=offered)), DELIVERIES)
+        if store.version and pending.isEmpty():
+            return []
+        dates = dates_in(pending, "delivery.file_date")
+        on_those_dates = reports.where(F.col("file_date").isin(dates) | F.isnull("file_date"))
+        new = lookup_join(on_those_dates.select("*", delivery), pending, ["delivery"], "left_semi")
+        with store.update() as update:
+            update.append(DELIVERIES, pending)
+            merge(update, new.drop("delivery"))
+    return dates

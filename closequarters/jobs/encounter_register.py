@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import utc_date
-from closequarters.functions.vessels import has_role
 from closequarters.jobs.deliveries import load_new_deliveries
 from closequarters.jobs.fix_load import merge_fixes
-from closequarters.jobs.history import require_minute_pairing, stored_in_minutes
-from closequarters.operators.cleaning import stage_fixes
-from closequarters.operators.detection import flag_turns, match_encounters
+from closequarters.jobs.history import match_again, require_minute_pairing
+from closequarters.operators.detection import flag_turns
 from closequarters.operators.passes import PAIR_MINUTE, per_pair_and_minute
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.store import Store, Update
@@ -34,10 +32,10 @@ def update_register(
     require_minute_pairing(settings)
 
     def merge(update: Update, delivered: DataFrame) -> None:
-        rewritten = merge_fixes(update, delivered, overrides, settings)
-        fixes = stage_fixes(stored_in_minutes(update, rewritten).where(has_role("vessel_type")))
+        changed = merge_fixes(update, delivered, overrides, settings)
+        encounters = flag_turns(match_again(update, changed, settings), settings)
         known = F.greatest("file_date_a", "file_date_b")
-        entries = per_pair_and_minute(flag_turns(match_encounters(fixes, settings), settings)).agg(
+        entries = per_pair_and_minute(encounters).agg(
             F.sum("copies").alias("encounters"),
             F.min("sep_m").alias("min_sep_m"),
             F.max("cog_anomaly_detected").alias("sharp_turn"),

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.jobs.deliveries import load_new_deliveries
-from closequarters.jobs.history import FIXES, VESSEL_DAY, reopen_vessel_days, stage_arrivals
+from closequarters.jobs.history import FIXES, VESSEL_SECOND, resequence, stage_arrivals
 from closequarters.operators.cleaning import valid_fixes
 from closequarters.operators.copies import most_copies
-from closequarters.operators.sequencing import list_fixes, sequence_fixes
+from closequarters.operators.sequencing import list_fixes
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.store import Store, Update
 
@@ -31,13 +31,12 @@ def load_fixes(
 def merge_fixes(
     update: Update, reports: DataFrame, overrides: DataFrame | None, settings: Settings
 ) -> DataFrame:
-    """Store the fixes of ``reports`` and repair the steps they change; return all rewritten."""
+    """Store the fixes of ``reports`` and repair the steps they change; return all rows written."""
     arrivals = stage_arrivals(valid_fixes(reports, overrides, settings, keep=["file_date"]))
-    days, fixes = reopen_vessel_days(update, arrivals)
-    stepped = sequence_fixes(fixes, by=["report_date"]).where("NOT lead_in")
-    rows = list_fixes(stepped, most_copies(fixes), keep=["file_date", "report_date"])
-    update.upsert(FIXES, rows, VESSEL_DAY, "report_date", stale=days)
-    return fixes.where("NOT lead_in")
+    stepped, reopened = resequence(update, arrivals)
+    rows = list_fixes(stepped, most_copies(stepped), keep=["file_date", "report_date"])
+    update.upsert(FIXES, rows, VESSEL_SECOND, "report_date", stale=reopened)
+    return stepped
 
 
 def daily_counts(store: Store, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,23 +1,47 @@
-"""Finding the stored fixes that new ones affect, so that a late report costs only local work.
+"""Finding the stored rows that new fixes affect, so that a run costs what it brings.
 
-Fixes are stored by ``report_date``, the UTC date of their own time, not of their arrival.
+Fixes are stored by ``report_date``, the UTC date of their own time, not of their arrival, and
+sorted by time. They are read back through literal time ranges, which reach the Parquet files. What
+lies further off, such as a vessel's previous fix, comes from small tables of pieces of track.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import MINUTE_S, time_bucket, utc_date
-from closequarters.operators.cleaning import stage_fixes
+from closequarters.functions.clock import (
+    DAY_S,
+    HOUR_S,
+    MINUTE_S,
+    minute_start,
+    shifted,
+    time_bucket,
+    utc_date,
+)
+from closequarters.functions.vessels import has_role
+from closequarters.operators.cleaning import FIX_COLUMNS, stage_fixes
+from closequarters.operators.detection import match_encounters
+from closequarters.operators.reconstruction import APPROACH_COLUMNS, Reconstruction, case_windows
+from closequarters.operators.sequencing import sequence_fixes
 from closequarters.operators.skew import lookup_join
+from closequarters.operators.spans import around, combine, instants, with_piece
 from closequarters.settings import Settings
 from closequarters.sources.scratch import stage
-from closequarters.sources.store import Snapshot, Update, dates_in
+from closequarters.sources.store import Snapshot, Update
 
 FIXES = "fixes"
-DAY_ENDS = "day_ends"
-VESSEL_DAY = ("mmsi", "report_date")
+TRACK_HOURS = "track_hours"
+VESSEL_SECOND = ("mmsi", "ts")
+
+# More ranges than this are joined across their shortest gaps, to keep the filter cheap.
+MAX_RANGES = 32
+
+_EPOCH = date(1970, 1, 1)
 
 
 def stage_arrivals(fixes: DataFrame) -> DataFrame:
@@ -26,51 +50,153 @@ def stage_arrivals(fixes: DataFrame) -> DataFrame:
 
 
 def require_minute_pairing(settings: Settings) -> None:
-    """Fail unless pairs stay inside one clock minute, which ``stored_in_minutes`` relies on."""
+    """Fail unless pairs stay inside one clock minute, which ``match_again`` relies on."""
     if settings.across_buckets or MINUTE_S % settings.bucket_s:
         raise ValueError("incremental detection needs time buckets that divide the clock minute")
 
 
+def stored_during(
+    store: Snapshot, table: str, spans: DataFrame, ts: str = "ts", like: DataFrame | None = None
+) -> DataFrame:
+    """At least the rows whose ``ts``, by which the table is dated, lies in one of the ``spans``."""
+    stored_days = {day: (day - _EPOCH).days for day in store.dates(table)}
+    ranges = _time_ranges(spans) if stored_days else []
+    dates = [
+        day
+        for day, number in stored_days.items()
+        if any(start // DAY_S <= number <= end // DAY_S for start, end in ranges)
+    ]
+    tests = [
+        f"{ts} >= timestamp_seconds({start}) AND {ts} <= timestamp_seconds({end})"
+        for start, end in ranges
+    ]
+    return store.read(table, dates, like).where(" OR ".join(["false", *tests]))
+
+
 def stored_in_minutes(store: Snapshot, changed: DataFrame) -> DataFrame:
     """The stored fixes of the clock minutes in which ``changed`` has a fix."""
-    minute = time_bucket("ts", MINUTE_S).alias("minute")
-    minutes = stage(changed.select("report_date", minute).distinct(), "minutes")
-    stored = store.read(FIXES, dates_in(minutes, "report_date"), like=changed).select("*", minute)
-    return lookup_join(stored, minutes.select("minute"), ["minute"], "inner").drop("minute")
+    minute = minute_start("ts").alias("start_ts")
+    minutes = stage(changed.select(minute).distinct(), "minutes")
+    spans = minutes.withColumn("end_ts", shifted("start_ts", MINUTE_S - 1))
+    stored = stored_during(store, FIXES, spans, like=changed).select("*", minute)
+    return lookup_join(stored, minutes, ["start_ts"], "left_semi").drop("start_ts")
+
+
+def of_vessels(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The ``stored`` rows of the vessels that occur in ``changed``."""
+    return lookup_join(stored, changed.select("mmsi").distinct(), ["mmsi"], "left_semi")
+
 
+def match_again(store: Snapshot, changed: DataFrame, settings: Settings) -> DataFrame:
+    """All encounters, old and new, of the minutes in which a fix that can take part has changed."""
+    takes_part = has_role("vessel_type")
+    nearby = stored_in_minutes(store, changed.where(takes_part)).where(takes_part)
+    return match_encounters(stage_fixes(nearby), settings)
 
-def reopen_vessel_days(update: Update, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The vessel-days whose course steps ``arrivals`` can change, and their staged fixes.
 
-    These are the days that got a fix and, for each, the vessel's next day with one, however much
-    later. Each day's fixes are led by the vessel's last earlier fix, marked ``lead_in``, so they
-    can be sequenced by ``report_date``. ``arrivals`` must not be stored yet.
+def rebuild_cases(store: Snapshot, cases: DataFrame, settings: Settings) -> DataFrame:
+    """The staged ``cases`` with their closest approach and braking, from the stored fixes."""
+    stored = stored_during(store, FIXES, around(cases, "ts_a", settings.half_window_s))
+    nearby = stage_fixes(case_windows(cases, settings).narrow(stored).select(*FIX_COLUMNS))
+    rebuilt = Reconstruction(cases, sequence_fixes(nearby), settings).outcomes()
+    braking = ["min_sog_delta_a", "min_sog_delta_b"]
+    return rebuilt.select(*cases.columns, "refinable", *APPROACH_COLUMNS, *braking)
+
+
+class Revision(NamedTuple):
+    """The recent ``pieces`` of some vessels; of those the ``added``; and the ``withdrawn`` ones."""
+
+    pieces: DataFrame
+    added: DataFrame
+    withdrawn: DataFrame
+
+
+def extend_pieces(
+    update: Update, table: str, arrived: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> Revision:
+    """Let ``merge`` join spans of track that ``arrived`` with their vessels' stored ones.
+
+    A piece is filed under the date on which the vessel's next piece starts, its last one under no
+    date. A fix cannot change a piece whose successor started earlier, so older dates stay unread.
+    Only the pieces that differ are written.
     """
-    days = _update_day_ends(update, arrivals).where("touched OR before.touched")
-    dates = dates_in(days, "report_date")
-    stored = update.read(FIXES, dates, like=arrivals).select(*arrivals.columns)
-    own = arrivals.unionByName(lookup_join(stored, days.select(*VESSEL_DAY), VESSEL_DAY, "inner"))
-    lead_ins = days.where("before IS NOT NULL").selectExpr(
-        *VESSEL_DAY, "before.last.*", "true AS lead_in"
+    arrived = stage(arrived, "pieces")
+    bounds = arrived.agg(F.min(utc_date("start_ts")), F.min("mmsi"), F.max("mmsi"))
+    earliest, *vessel_range = bounds.first()
+    dates = [None, *(day for day in update.dates(table) if earliest and day >= earliest)]
+
+    def filed(pieces: DataFrame) -> DataFrame:
+        resumed = F.lead("start_ts").over(Window.partitionBy("mmsi").orderBy("start_ts"))
+        return pieces.withColumns({"resumed_ts": resumed, "resumed_date": utc_date(resumed)})
+
+    recent = update.read(table, dates, filed(arrived)).where(F.col("mmsi").between(*vessel_range))
+    known = stage(of_vessels(recent, arrived), "known-pieces")
+    merged = filed(merge(known.select(*arrived.columns).union(arrived)))
+    columns = merged.columns
+    both = known.selectExpr(*columns, "false AS is_now").union(merged.selectExpr("*", "true"))
+    presence = F.max("is_now").alias("is_now"), F.min("is_now").alias("is_added")
+    compared = stage(both.groupBy(*columns).agg(*presence), table)
+    tests = "is_now", "is_added", "NOT is_now"
+    revision = Revision(*(compared.where(test).select(*columns) for test in tests))
+    update.upsert(table, revision.added, ["mmsi", "start_ts"], "resumed_date", revision.withdrawn)
+    return revision
+
+
+def resequence(update: Update, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sequenced fixes whose steps ``arrivals`` bring or change, and the seconds reopened.
+
+    A stored second of a vessel is reopened if it gets a new fix or directly follows one, however
+    much later. All its fixes are then returned. ``arrivals`` must not be stored yet.
+    """
+    fixes = stage_fixes(_with_surroundings(update, arrivals))
+    stepped = stage(sequence_fixes(fixes, by=["piece"]).where("is_new IS NOT NULL"), "resequenced")
+    new, old = stepped.where("is_new"), stepped.where("NOT is_new")
+    near = old.selectExpr(*VESSEL_SECOND, "report_date", "explode(array(ts, prev_ts)) AS near_ts")
+    reopened = near.distinct().join(
+        new.selectExpr("mmsi", "ts AS near_ts").distinct(), ["mmsi", "near_ts"], "left_semi"
     )
-    fixes = own.withColumn("lead_in", F.lit(False)).unionByName(lead_ins, allowMissingColumns=True)
-    return days, stage_fixes(fixes)
+    reopened = stage(reopened.drop("near_ts").distinct(), "reopened")
+    return new.unionByName(lookup_join(old, reopened, reopened.columns, "left_semi")), reopened
 
 
-def _update_day_ends(update: Update, arrivals: DataFrame) -> DataFrame:
-    """The small table of each vessel-day's ``last`` fix, which spares reading older dates.
+def _with_surroundings(update: Update, arrivals: DataFrame) -> DataFrame:
+    """``arrivals`` with the stored fixes of their hours and of the next hour's first second.
 
-    It also says whether ``arrivals`` ``touched`` the day, and has the vessel's day ``before``.
+    Each such hour, a ``piece``, is led by the vessel's last earlier fix, whose ``is_new`` is null.
     """
-    last = F.struct("ts", "lat", "lon", "sog", "cog").alias("last")
-    new = arrivals.select(*VESSEL_DAY, last, F.lit(True).alias("touched"))
-    known = update.read(DAY_ENDS, like=new).selectExpr(*VESSEL_DAY, "last", "false AS touched")
-    in_order = Window.partitionBy("mmsi").orderBy("report_date")
-    ends = (
-        known.unionByName(new)
-        .groupBy(*VESSEL_DAY)
-        .agg(F.max("last").alias("last"), F.max("touched").alias("touched"))
-        .withColumn("before", F.lag(F.struct("last", "touched")).over(in_order))
+
+    def per_hour(pieces: DataFrame) -> DataFrame:
+        return combine(with_piece(pieces, HOUR_S), key, {"last": F.max}).drop("piece")
+
+    key, piece = ["mmsi", "piece"], time_bucket("ts", HOUR_S).alias("piece")
+    new = arrivals.select("*", piece, F.lit(True).alias("is_new"))
+    ends = instants(new.selectExpr("mmsi", "ts", "struct(ts, lat, lon, sog, cog) AS last"))
+    before = F.lag(F.struct("last", "is_new")).over(Window.partitionBy("mmsi").orderBy("piece"))
+    hours = (
+        with_piece(extend_pieces(update, TRACK_HOURS, per_hour(ends), per_hour).pieces, HOUR_S)
+        .join(new.select(*key, "is_new").distinct(), key, "left")
+        .withColumn("before", before)
+        .where("is_new OR before.is_new")
+        .selectExpr(*key, "before.last", "start_ts", "if(is_new, end_ts, start_ts) AS end_ts")
     )
-    update.replace(DAY_ENDS, ends)
-    return update.read(DAY_ENDS)
+    hours = stage(hours, "reopened-hours")
+    stored = stored_during(update, FIXES, hours, like=arrivals).select(*arrivals.columns, piece)
+    old = lookup_join(stored, hours.select(*key, "end_ts"), key, "inner").where("ts <= end_ts")
+    own = new.unionByName(old.drop("end_ts").withColumn("is_new", F.lit(False)))
+    lead_ins = hours.where("last IS NOT NULL").select(*key, "last.*")
+    return own.unionByName(lead_ins, allowMissingColumns=True)
+
+
+def _time_ranges(spans: DataFrame) -> list[tuple[int, int]]:
+    """Ranges of epoch seconds that cover the spans. One row per hour reaches the caller."""
+    hourly = combine(with_piece(spans, HOUR_S), ["piece"], {})
+    ends = sorted(hourly.select(F.unix_seconds("start_ts"), F.unix_seconds("end_ts")).collect())
+    if not ends:
+        return []
+    gaps, reached = [], ends[0][1]
+    for start, end in ends:
+        gaps += [(reached, start)] if start > reached + 1 else []
+        reached = max(reached, end)
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    edges = [ends[0][0], *(edge for gap in sorted(widest) for edge in gap), reached]
+    return list(zip(edges[::2], edges[1::2]))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.sources.daily_files import (
@@ -12,7 +15,7 @@ from closequarters.sources.daily_files import (
     read_files,
 )
 from closequarters.sources.folders import Folder
-from closequarters.sources.store import Store
+from closequarters.sources.store import Store, Update
 
 RAW_REPORTS = "raw_reports"
 LEDGER = "ledger"
@@ -20,14 +23,21 @@ LEDGER = "ledger"
 _LEDGER_COLUMNS = ("file_name", "verdict", "landed_rows", "type_title")
 
 
-def land_files(store: Store, inbox: str, pattern: str = DAILY_FILE_PATTERN) -> DataFrame:
+def land_files(
+    store: Store,
+    inbox: str,
+    pattern: str = DAILY_FILE_PATTERN,
+    follow_up: Callable[[Update, DataFrame], None] | None = None,
+) -> DataFrame:
     """Append the files of ``inbox`` that the ledger lacks to the raw table; return the ledger.
 
-    Rows and ledger entries are committed together. Files must appear in the folder whole.
+    Rows and ledger entries are committed together, and with them whatever ``follow_up`` makes of
+    the new rows. Files must appear in the folder whole.
     """
     spark, folder = store.spark, Folder(store.spark, inbox)
-    seen = store.read(LEDGER).select("file_name").collect() if store.has(LEDGER) else []
-    names = sorted(set(folder.file_names()) - {name for (name,) in seen})
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(folder.file_names(), "string")}))
+    unseen = listed.join(store.read(LEDGER, like=listed), "file_name", "left_anti")
+    names = sorted(name for (name,) in unseen.collect())
     if names or not store.has(LEDGER):
         files = inspect_files(spark, folder, names, pattern)
         entries = spark.createDataFrame(
@@ -39,17 +49,22 @@ def land_files(store: Store, inbox: str, pattern: str = DAILY_FILE_PATTERN) -> D
             counts = landed.groupBy("file_name").agg(F.count("*").alias("landed_rows"))
             counted = entries.join(counts, "file_name", "left").fillna(0)
             update.append(LEDGER, counted.select(*_LEDGER_COLUMNS))
+            if follow_up:
+                follow_up(update, landed.withColumn("file_date", _named_date()))
     return store.read(LEDGER)
 
 
 def landed_reports(store: Store) -> DataFrame:
     """The raw table as ``position_reports``, each file being a delivery of the date in its name."""
-    named_date = F.regexp_extract("file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
     undated = F.raise_error(F.format_string("no yyyy-MM-dd date in the name %s", "file_name"))
-    dated = store.read(RAW_REPORTS).withColumn("file_date", F.coalesce(named_date, undated))
+    dated = store.read(RAW_REPORTS).withColumn("file_date", F.coalesce(_named_date(), undated))
     return dated.withColumnRenamed("file_name", "source_file")
 
 
+def _named_date() -> Column:
+    return F.regexp_extract("file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+
+
 def _entry(file: DailyFile) -> tuple[str, str, str | None]:
     if file.readable:
         return file.name, "landed", file.title_of("ship_type")

@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from closequarters.jobs.deliveries import load_new_deliveries
+from closequarters.jobs.history import of_vessels
 from closequarters.operators.vessels import directory, directory_entries, merge_entries
 from closequarters.settings import DEFAULTS, Settings
+from closequarters.sources.scratch import stage
 from closequarters.sources.store import Store, Update
 
 DIRECTORY = "directory"
@@ -18,9 +20,9 @@ def update_directory(store: Store, reports: DataFrame, settings: Settings = DEFA
     """Merge new deliveries, in any order, into the directory; return their dates."""
 
     def merge(update: Update, delivered: DataFrame) -> None:
-        entries = directory_entries(delivered, settings)
-        known = update.read(DIRECTORY, like=entries)
-        update.replace(DIRECTORY, merge_entries(known.unionByName(entries)))
+        entries = stage(directory_entries(delivered, settings), DIRECTORY)
+        known = of_vessels(update.read(DIRECTORY, like=entries), entries)
+        update.upsert(DIRECTORY, merge_entries(known.unionByName(entries)), ["mmsi"], stale=known)
 
     return load_new_deliveries(store, reports, merge)
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import seconds_between, time_bucket
+from closequarters.functions.clock import seconds_between, shifted, time_bucket
 
 # Column name to the aggregate that combines it. It must also combine its own results, as
 # ``sum``, ``min`` and ``max`` do.
@@ -23,6 +23,11 @@ def instants(rows: DataFrame, ts: str = "ts") -> DataFrame:
     return rows.withColumns({"start_ts": F.col(ts), "end_ts": F.col(ts)})
 
 
+def around(rows: DataFrame, ts: str, reach_s: int) -> DataFrame:
+    """The rows as spans from ``reach_s`` before ``ts`` to as long after it."""
+    return rows.withColumns({"start_ts": shifted(ts, -reach_s), "end_ts": shifted(ts, reach_s)})
+
+
 def combine(spans: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     """One span per value of ``keys`` that covers all of its spans."""
     combined = {"start_ts": F.min, "end_ts": F.max, **measures}

@@ -1,15 +1,12 @@
 """Queries that run a storing job and return what its tables then hold.
 
-Each writes to ``store_dir``, or to a scratch folder if none is given. The incremental jobs catch
-up in several runs, each committed on its own, so a stop loses one run's work at most.
+Each writes to ``store_dir``, or to a scratch folder if none is given. Run again on the same
+``store_dir``, the incremental jobs take in only the deliveries that are new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closequarters.jobs import (
     backfill,
@@ -23,23 +20,13 @@ from closequarters.jobs import (
 from closequarters.plans.inputs import Inputs
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import scratch_folder
-from closequarters.sources.store import Store, dates_in
-
-CATCH_UP_RUNS = 2
+from closequarters.sources.store import Store
 
 
 def _store(spark: SparkSession, store_dir: str | None) -> Store:
     return Store(spark, store_dir or scratch_folder(spark, "store"))
 
 
-def _as_delivered(reports: DataFrame) -> Iterator[DataFrame]:
-    """The reports that had arrived by the time of each run, the last run seeing all of them."""
-    dates = dates_in(reports, "file_date")
-    for run in range(1, CATCH_UP_RUNS if dates else 0):
-        yield reports.where(F.col("file_date") < dates[len(dates) * run // CATCH_UP_RUNS])
-    yield reports
-
-
 def publish_reconstructions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
 ) -> DataFrame:
@@ -63,8 +50,7 @@ def daily_fix_load(
 ) -> DataFrame:
     """Load all deliveries into a table of clean fixes; return its counts per date and vessel."""
     store, inputs = _store(spark, store_dir), Inputs(spark, data_dir, settings)
-    for delivered in _as_delivered(inputs.reports):
-        fix_load.load_fixes(store, delivered, inputs.overrides, settings)
+    fix_load.load_fixes(store, inputs.reports, inputs.overrides, settings)
     return fix_load.daily_counts(store, settings)
 
 
@@ -73,8 +59,7 @@ def daily_encounter_upsert(
 ) -> DataFrame:
     """Merge all deliveries into the register of encounters per pair and minute; return it."""
     store, inputs = _store(spark, store_dir), Inputs(spark, data_dir, settings)
-    for delivered in _as_delivered(inputs.reports):
-        encounter_register.update_register(store, delivered, inputs.overrides, settings)
+    encounter_register.update_register(store, inputs.reports, inputs.overrides, settings)
     return store.read(encounter_register.REGISTER).drop("encounter_date")
 
 
@@ -83,8 +68,7 @@ def vessel_directory_upsert(
 ) -> DataFrame:
     """Merge all deliveries into the directory of each vessel's latest details; return it."""
     store = _store(spark, store_dir)
-    for delivered in _as_delivered(Inputs(spark, data_dir, settings).reports):
-        vessel_directory.update_directory(store, delivered, settings)
+    vessel_directory.update_directory(store, Inputs(spark, data_dir, settings).reports, settings)
     return vessel_directory.read_directory(store)
 
 

@@ -74,9 +74,11 @@ def inspect_files(
     matching = [(name,) for name in names if fnmatchcase(name, pattern)]
     first_line = F.udf(task_files.first_line, "string", useArrow=True)
     headers = spark.createDataFrame(matching, "name string").select(
-        "name", first_line(F.concat(F.lit(f"{folder.path}/"), "name"))
+        "name", first_line(F.concat(F.lit(f"{folder.path}/"), "name")).alias("line")
     )
-    titles = {name: tuple(next(csv.reader([line]))) for name, line in headers.collect()}
+    titles = {}
+    for line, alike in headers.groupBy("line").agg(F.collect_list("name")).collect():
+        titles |= dict.fromkeys(alike, tuple(next(csv.reader([line]))))
     files = [DailyFile(name, titles.get(name)) for name in names]
     for file in files:
         if file.name in titles and not file.readable:

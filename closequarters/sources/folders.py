@@ -31,6 +31,11 @@ class Folder:
         """The names of the folders directly in this folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of the names that match a glob. The others never leave the JVM."""
+        ordered = self._fs.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))
+        return ordered[len(ordered) - 1].getPath().getName() if ordered else None
+
     def _entries(self) -> list:
         return list(self._fs.listStatus(self._location)) if self._fs.exists(self._location) else []
 

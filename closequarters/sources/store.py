@@ -3,7 +3,8 @@
 Each update writes plain Parquet to ``version=<n>/table=<name>/[<date column>=<date>/]`` and ends
 by creating one small file in ``_commits`` that lists the folders now in force. Readers follow the
 newest list, so a run that stops halfway changes nothing and can simply be repeated. Nothing is
-ever overwritten or deleted. A store takes one writer at a time.
+ever overwritten or deleted: an upsert appends its rows, and notes in ``<name>_withdrawn`` the keys
+whose earlier rows no longer count. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,14 +12,13 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from closequarters.operators.skew import lookup_join
 from closequarters.sources.folders import Folder, literal_path
 from closequarters.sources.scratch import scratch_scope, stage
 from closequarters.sources.tables import empty_table
@@ -28,6 +28,8 @@ MAX_FOLDERS = 32
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+Dates = Collection[date | None]
+
 
 def dates_in(rows: DataFrame, column: str) -> list[date]:
     """The distinct values of a date column, in order. The calendar bounds their number."""
@@ -38,6 +40,10 @@ def _part(day: date | None) -> str:
     return day.isoformat() if day else _UNDATED
 
 
+def _withdrawn(table: str) -> str:
+    return f"{table}_withdrawn"
+
+
 class Snapshot:
     """The tables of a store at one moment, and the ``progress`` that its job noted then."""
 
@@ -48,7 +54,7 @@ class Snapshot:
 
     @property
     def progress(self) -> dict:
-        """What the job noted with its commits, such as the deliveries loaded."""
+        """What the job noted with its commits, such as the last batch applied."""
         return self._state["progress"]
 
     def has(self, table: str) -> bool:
@@ -59,28 +65,35 @@ class Snapshot:
         """The dates for which the table has rows."""
         return sorted(date.fromisoformat(part) for part in self._parts(table) if part != _UNDATED)
 
-    def folders(self, table: str, dates: Iterable[date | None] | None = None) -> list[str]:
+    def folders(self, table: str, dates: Dates | None = None) -> list[str]:
         """The Parquet folders that make up the table, or some dates of it."""
         parts = self._parts(table)
         wanted = parts.keys() if dates is None else parts.keys() & set(map(_part, dates))
         return [f"{self.path}/{folder}" for part in sorted(wanted) for folder in parts[part]]
 
     def read(
-        self, table: str, dates: Iterable[date | None] | None = None, like: DataFrame | None = None
+        self, table: str, dates: Dates | None = None, like: DataFrame | None = None
     ) -> DataFrame:
         """The table, or some dates of it. If it was never written, ``like`` without its rows."""
         if not self.has(table):
             if like is None:
                 raise LookupError(f"{self.path} has no table {table!r}")
             return empty_table(self.spark, like.schema)
-        return self._scan(table, self.folders(table, dates))
+        rows = self._scan(table, self.folders(table, dates))
+        if withdrawals := self.folders(_withdrawn(table), dates):
+            keys = self._scan(_withdrawn(table), withdrawals)
+            same = [rows[name].eqNullSafe(keys[name]) for name in keys.drop("version").columns]
+            rows = rows.join(keys, [*same, rows.version < keys.version], "left_anti")
+        return rows.drop("version")
 
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        columns = [*schema.names, "bigint(substring_index(version, '-', 1)) AS version"]
+        schema.add("version", StringType())
         if not folders:
-            return empty_table(self.spark, schema)
+            return empty_table(self.spark, schema).selectExpr(*columns)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(literal_path, folders)).selectExpr(*schema.names)
+        return reader.parquet(*map(literal_path, folders)).selectExpr(*columns)
 
     def _parts(self, table: str) -> dict[str, list[str]]:
         return self._state["tables"].get(table, {}).get("parts", {})
@@ -96,41 +109,31 @@ class Update(Snapshot):
     def read_written(self, table: str) -> DataFrame:
         """Only the rows that this update wrote to the table."""
         own = [folder for folder in self.folders(table) if f"/{self._folder}/" in folder]
-        return self._scan(table, own)
+        return self._scan(table, own).drop("version")
 
     def drop(self, table: str) -> None:
         """Take the table out of the store, if it is there."""
-        self._state["tables"].pop(table, None)
+        for name in (table, _withdrawn(table)):
+            self._state["tables"].pop(name, None)
 
     def replace(self, table: str, rows: DataFrame, by_date: str | None = None) -> None:
         """Make ``rows`` the whole table, divided by the date column ``by_date``."""
         self.drop(table)
         self.append(table, rows, by_date)
 
-    def replace_dates(
-        self, table: str, rows: DataFrame, by_date: str | None, dates: Iterable[date | None]
-    ) -> None:
-        """Make ``rows`` the content of ``dates``. A date without rows disappears."""
-        self._forget(table, dates)
-        self.append(table, rows, by_date)
-
     def append(self, table: str, rows: DataFrame, by_date: str | None = None) -> None:
-        """Add ``rows`` to the table. Dates that many updates have added to are compacted too."""
-        folder = f"{self._folder}/table={table}"
-        target = f"{self.path}/{folder}"
-        if by_date:
-            parts = self._parts(table)
-            scattered = [day for day in self.dates(table) if len(parts[_part(day)]) >= MAX_FOLDERS]
-            rows = rows.unionByName(self.read(table, scattered)) if scattered else rows
-            self._forget(table, scattered)
-            # Rebalancing gives few files for a quiet date and many tasks for a busy one.
-            rows.hint("rebalance", by_date).write.partitionBy(by_date).parquet(target)
-            names = Folder(self.spark, target).folder_names()
-            written = {name.split("=")[1]: f"{folder}/{name}" for name in names if "=" in name}
-        else:
-            rows.write.parquet(target)
-            written = {_UNDATED: folder}
-        self._register(table, rows.schema, written)
+        """Add ``rows`` to the table. Dates that many updates have changed are compacted too."""
+        scattered = [
+            day
+            for day in [*self.dates(table), None]
+            for name in ([table] if by_date else []) + [_withdrawn(table)]
+            if len(self._parts(name).get(_part(day), ())) >= MAX_FOLDERS
+        ]
+        rows = rows.unionByName(self.read(table, scattered)) if scattered else rows
+        for day in scattered:
+            for name in (table, _withdrawn(table)):
+                self._parts(name).pop(_part(day), None)
+        self._write(table, rows, by_date)
 
     def replace_each(self, tables: Sequence[str], rows: DataFrame) -> None:
         """Replace several tables in one pass; each row names its own in the column ``table``."""
@@ -151,22 +154,32 @@ class Update(Snapshot):
         by_date: str | None = None,
         stale: DataFrame | None = None,
     ) -> None:
-        """Insert ``rows`` in place of the stored rows with their ``key``, or that of ``stale``.
+        """Add ``rows`` in place of the stored rows with the ``key`` and date of a row of ``stale``.
 
-        Only the dates that occur in ``stale``, by default in ``rows``, are read and rewritten.
+        By default ``stale`` is ``rows``. Nothing stored is read or written again.
         """
-        if not self._parts(table):
-            self.append(table, rows, by_date)
-            return
-        if stale is None:
-            stale = rows = stage(rows, table)
-        dates = dates_in(stale, by_date) if by_date else [None]
-        kept = lookup_join(self.read(table, dates), stale.select(*key).distinct(), key, "left_anti")
-        self.replace_dates(table, rows.unionByName(kept), by_date, dates)
-
-    def _forget(self, table: str, dates: Iterable[date | None]) -> None:
-        for day in dates:
-            self._parts(table).pop(_part(day), None)
+        if self._parts(table):
+            if stale is None:
+                stale = rows = stage(rows, table)
+            keys = stale.select(*key, *([by_date] if by_date else [])).distinct()
+            self._write(_withdrawn(table), keys, by_date)
+        self.append(table, rows, by_date)
+
+    def _write(self, table: str, rows: DataFrame, by_date: str | None) -> None:
+        folder = f"{self._folder}/table={table}"
+        target = f"{self.path}/{folder}"
+        if by_date:
+            # Rebalancing gives few files for a quiet date and many tasks for a busy one. Sorting
+            # lets a filter on time, or else on the vessel, skip most of a file.
+            order = [by_date, *(name for name in ("ts", "mmsi") if name in rows.columns)]
+            in_order = rows.hint("rebalance", by_date).sortWithinPartitions(*order)
+            in_order.write.partitionBy(by_date).parquet(target)
+            names = Folder(self.spark, target).folder_names()
+            written = {name.split("=")[1]: f"{folder}/{name}" for name in names if "=" in name}
+        else:
+            rows.write.parquet(target)
+            written = {_UNDATED: folder}
+        self._register(table, rows.schema, written)
 
     def _register(self, table: str, schema: StructType, written: dict[str, str]) -> None:
         parts = self._parts(table)
@@ -180,9 +193,9 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, path: str):
         self._commits = Folder(spark, f"{path}/_commits")
-        names = [name for name in self._commits.file_names() if name.endswith(".json")]
+        newest = self._commits.last_name("*.json")
         blank = {"version": 0, "progress": {}, "tables": {}}
-        state = json.loads(self._commits.read_text(names[-1])) if names else blank
+        state = json.loads(self._commits.read_text(newest)) if newest else blank
         super().__init__(spark, Folder(spark, path).path, state)
 
     @property

@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from closequarters.functions.clock import DAY_S, buckets_around, utc_date
+from closequarters.functions.clock import utc_date
 from closequarters.functions.vessels import has_role
 from closequarters.jobs.history import (
     FIXES,
+    match_again,
+    rebuild_cases,
     require_minute_pairing,
     stage_arrivals,
-    stored_in_minutes,
+    stored_during,
 )
-from closequarters.operators.cleaning import stage_fixes
-from closequarters.operators.detection import CASE_KEY, match_encounters, per_vessel
+from closequarters.operators.detection import CASE_KEY, per_vessel
 from closequarters.operators.intervals import Windows
 from closequarters.operators.passes import PAIR_MINUTE, per_pair_and_minute
-from closequarters.operators.reconstruction import APPROACH_COLUMNS, Reconstruction, case_windows
-from closequarters.operators.sequencing import sequence_fixes
+from closequarters.operators.spans import around
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import stage
-from closequarters.sources.store import Update, dates_in
+from closequarters.sources.store import Update
 from closequarters.streaming.feed import into_store, timely_fixes
 
 ALERTS = "encounter_alerts"
@@ -68,7 +66,7 @@ def reconstructions(
         arrivals = stage_arrivals(timely_fixes(batch, overrides, settings))
         matches = _store_and_match(update, arrivals, settings)
         cases = stage(_cases_due(update, arrivals, matches, settings), "cases")
-        rebuilt = _rebuild(update, cases, settings)
+        rebuilt = rebuild_cases(update, cases, settings)
         update.upsert(RECONSTRUCTIONS, rebuilt, CASE_KEY, "encounter_date", stale=cases)
 
     return into_store(reports, path, apply)
@@ -77,8 +75,7 @@ def reconstructions(
 def _store_and_match(update: Update, arrivals: DataFrame, settings: Settings) -> DataFrame:
     """Store new fixes and find all encounters, old and new, of the minutes they fall in."""
     update.append(FIXES, arrivals, "report_date")
-    nearby = stored_in_minutes(update, arrivals).where(has_role("vessel_type"))
-    return match_encounters(stage_fixes(nearby), settings)
+    return match_again(update, arrivals, settings)
 
 
 def _cases_due(
@@ -88,23 +85,9 @@ def _cases_due(
     reach = settings.half_window_s
     due = matches.select(*CASE_KEY, *_MATCH)
     if update.has(RECONSTRUCTIONS):
-        known = update.read(RECONSTRUCTIONS, _dates_around(arrivals, "ts", reach))
+        known = stored_during(update, RECONSTRUCTIONS, around(arrivals, "ts", reach), "ts_a")
         sides = per_vessel(known).withColumn("ts", F.col("ts_a"))
         reopened = Windows(arrivals, "ts", reach, reach).narrow(sides)
         due = due.unionByName(reopened.select(*due.columns))
     closest = due.groupBy(*CASE_KEY).agg(F.min(F.struct(*_MATCH)).alias("best"))
     return closest.select(*CASE_KEY, "best.*", utc_date("ts_a").alias("encounter_date"))
-
-
-def _rebuild(update: Update, cases: DataFrame, settings: Settings) -> DataFrame:
-    """``cases`` with their closest approach and braking, from the fixes stored so far."""
-    stored = update.read(FIXES, _dates_around(cases, "ts_a", settings.half_window_s))
-    nearby = stage_fixes(case_windows(cases, settings).narrow(stored))
-    rebuilt = Reconstruction(cases, sequence_fixes(nearby), settings).outcomes()
-    braking = ["min_sog_delta_a", "min_sog_delta_b"]
-    return rebuilt.select(*cases.columns, "refinable", *APPROACH_COLUMNS, *braking)
-
-
-def _dates_around(rows: DataFrame, ts: str, reach_s: int) -> list[date]:
-    days = rows.select(F.explode(buckets_around(ts, reach_s, reach_s, DAY_S)).alias("day"))
-    return dates_in(days.selectExpr("date_from_unix_date(cast(day AS int)) AS day"), "day")

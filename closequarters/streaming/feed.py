@@ -2,7 +2,7 @@
 
 Jobs whose state is an aggregate keep it in Spark's state store. Jobs that would need days of raw
 fixes as state keep those in a dated table instead, where a busy id is spread over many tasks and
-a batch reads back only the minutes or vessel-days that it touches.
+a batch reads back only the stretches of time that it touches. All tables change by appending.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from closequarters.functions.clock import utc_date
-from closequarters.jobs.history import FIXES, stage_arrivals, stored_in_minutes
+from closequarters.jobs.history import FIXES, stage_arrivals, stored_during, stored_in_minutes
 from closequarters.operators.areas import in_area_circles
 from closequarters.operators.cleaning import (
     FIX_COLUMNS,
@@ -15,10 +15,12 @@ from closequarters.operators.cleaning import (
     located_reports,
     valid_fixes,
 )
+from closequarters.operators.skew import lookup_join
+from closequarters.operators.spans import instants
 from closequarters.operators.vessels import last_seen
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import stage
-from closequarters.sources.store import Update, dates_in
+from closequarters.sources.store import Update
 from closequarters.streaming.feed import WATERMARK_DELAY, into_store, is_timely
 
 UNTIMELY = "untimely"
@@ -86,12 +88,11 @@ def area_traffic(
 
     def apply(update: Update, batch: DataFrame) -> None:
         changed = stage(batch, VESSEL_WINDOWS, update.spark)
-        dates = dates_in(changed, "window_date")
-        if not dates and update.has(WINDOWS):
-            return
         update.upsert(VESSEL_WINDOWS, changed, [*key, "mmsi"], "window_date", stale=changed)
+        periods = instants(changed, "window_start")
+        stored = stored_during(update, VESSEL_WINDOWS, periods, "window_start")
         totals = (
-            update.read(VESSEL_WINDOWS, dates)
+            lookup_join(stored, changed.select(*key).distinct(), key, "left_semi")
             .groupBy(*key, "window_date")
             .agg(
                 F.sum("reports").alias("reports"),
@@ -100,6 +101,6 @@ def area_traffic(
                 F.max("max_sog").alias("max_sog"),
             )
         )
-        update.replace_dates(WINDOWS, totals, "window_date", dates)
+        update.upsert(WINDOWS, totals, key, "window_date", stale=changed)
 
     return into_store(per_vessel, path, apply)

@@ -6,21 +6,26 @@ in place and always equal what a batch run over the timely reports so far would
 
 from __future__ import annotations
 
-from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from closequarters.functions.clock import utc_date
-from closequarters.jobs.history import FIXES, VESSEL_DAY, reopen_vessel_days, stage_arrivals
+from closequarters.jobs.history import (
+    FIXES,
+    VESSEL_SECOND,
+    Revision,
+    extend_pieces,
+    resequence,
+    stage_arrivals,
+)
 from closequarters.operators.movements import VOYAGE_GAP_S
 from closequarters.operators.points import MAX_STEP_S
 from closequarters.operators.sequencing import sequence_fixes
 from closequarters.operators.spans import Measures, chain, instants, sessions
 from closequarters.operators.traffic import UNDER_WAY_SOG
 from closequarters.settings import DEFAULTS, Settings
-from closequarters.sources.scratch import stage
 from closequarters.sources.store import Update
 from closequarters.streaming.feed import into_store, timely_fixes
 
@@ -35,15 +40,14 @@ def turn_alerts(reports: DataFrame, path: str, settings: Settings = DEFAULTS) ->
 
     def apply(update: Update, batch: DataFrame) -> None:
         arrivals = stage_arrivals(timely_fixes(batch, None, settings))
-        days, fixes = reopen_vessel_days(update, arrivals)
+        stepped, reopened = resequence(update, arrivals)
         update.append(FIXES, arrivals, "report_date")
         alerts = (
-            sequence_fixes(fixes, by=["report_date"])
-            .where(~F.col("lead_in") & (F.col("cog_delta") >= settings.sharp_turn_deg))
-            .groupBy("mmsi", "ts", "report_date")
+            stepped.where(F.col("cog_delta") >= settings.sharp_turn_deg)
+            .groupBy(*VESSEL_SECOND, "report_date")
             .agg(F.max("cog_delta").alias("turn_deg"))
         )
-        update.upsert(TURN_ALERTS, alerts, VESSEL_DAY, "report_date", stale=days)
+        update.upsert(TURN_ALERTS, alerts, VESSEL_SECOND, "report_date", stale=reopened)
 
     return into_store(reports, path, apply)
 
@@ -74,36 +78,32 @@ def silence_alerts(
         fixes = timely_fixes(batch, None, settings).selectExpr(
             "mmsi", "ts", "struct(ts, sog) AS last"
         )
-        dates = _extend_spells(update, HEARD_SPELLS, fixes, silence_s, {"last": F.max})
-        spells = update.read(HEARD_SPELLS, dates)
-        now_s = spells.agg(F.max(F.unix_seconds("end_ts"))).first()[0]
-        overdue = F.unix_seconds("end_ts") + silence_s < F.lit(now_s)
-        alerts = spells.where(overdue & (F.col("last.sog") >= UNDER_WAY_SOG)).selectExpr(
-            "mmsi", "end_ts AS last_ts", "last.sog AS last_sog", "resumed_ts", "resumed_date"
-        )
-        update.replace_dates(SILENCE_ALERTS, alerts, "resumed_date", dates)
+        revision = _extend_spells(update, HEARD_SPELLS, fixes, silence_s, {"last": F.max})
+        then_s = update.progress.get("clock_s")
+        newest_s = F.greatest(F.max(F.unix_seconds("end_ts")), F.lit(then_s))
+        now_s = update.progress["clock_s"] = revision.pieces.agg(newest_s).first()[0]
+
+        def overdue_at(clock_s: int | None) -> Column:
+            return F.col("end_ts") < F.timestamp_seconds(F.lit(clock_s).cast("long") - silence_s)
+
+        def as_alerts(spells: DataFrame) -> DataFrame:
+            moving = spells.where(F.col("last.sog") >= UNDER_WAY_SOG)
+            return moving.where(overdue_at(now_s)).selectExpr(
+                "mmsi", "end_ts AS last_ts", "last.sog AS last_sog", "resumed_ts", "resumed_date"
+            )
+
+        waiting = update.read(HEARD_SPELLS, [None]).where(~overdue_at(then_s))
+        alerts = as_alerts(revision.added).union(as_alerts(waiting)).distinct()
+        stale = as_alerts(revision.withdrawn)
+        update.upsert(SILENCE_ALERTS, alerts, ["mmsi", "last_ts"], "resumed_date", stale)
 
     return into_store(reports, path, apply)
 
 
 def _extend_spells(
     update: Update, table: str, fixes: DataFrame, gap_s: int, measures: Measures
-) -> set[date | None]:
-    """Merge fixes into a table of each vessel's unbroken spells; return the dates rewritten.
-
-    A spell is filed under the date on which the vessel's next spell starts, its last one under no
-    date. A fix cannot change a spell whose successor started earlier, so older dates stay unread.
-    """
-    arrived = stage(sessions(instants(fixes), ["mmsi"], gap_s, measures), "spells")
-    earliest = arrived.agg(F.min(utc_date("start_ts"))).first()[0] or date.max
-    dates = {None} | {day for day in update.dates(table) if day >= earliest}
-    recent = update.read(table, dates, like=arrived).select(*arrived.columns)
-    spells = (
-        chain(recent.unionByName(arrived), ["mmsi"], gap_s, measures)
-        .withColumn(
-            "resumed_ts", F.lead("start_ts").over(Window.partitionBy("mmsi").orderBy("start_ts"))
-        )
-        .withColumn("resumed_date", utc_date("resumed_ts"))
-    )
-    update.replace_dates(table, spells, "resumed_date", dates)
-    return dates | {day for day in update.dates(table) if day >= earliest}
+) -> Revision:
+    """Merge fixes into a table of each vessel's unbroken spells."""
+    arrived = sessions(instants(fixes), ["mmsi"], gap_s, measures)
+    merge = partial(chain, keys=["mmsi"], gap_s=gap_s, measures=measures)
+    return extend_pieces(update, table, arrived, merge)

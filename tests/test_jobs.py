@@ -16,7 +16,7 @@ from closequarters.jobs import (
 )
 from closequarters.jobs.deliveries import loaded_deliveries
 from closequarters.jobs.history import FIXES
-from closequarters.plans import sql
+from closequarters.plans import sql, stored
 from closequarters.plans.inputs import Inputs
 from closequarters.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
@@ -42,7 +42,20 @@ def test_stored_fixes_equal_a_full_cleaning_after_every_run(spark, tmp_path, sto
     version = store.version
     assert fix_load.load_fixes(store, frame(spark, reports)) == []
     assert store.version == version
-    assert loaded_deliveries(store) == sorted({row["file_date"] for row in reports})
+    files = {(row["file_date"], row["source_file"]) for row in reports}
+    assert sorted(map(tuple, loaded_deliveries(store).collect())) == sorted(files)
+
+
+@pytest.mark.parametrize(
+    "job", [stored.daily_fix_load, stored.daily_encounter_upsert, stored.vessel_directory_upsert]
+)
+def test_a_second_feed_of_loaded_dates_is_merged_too(spark, tmp_path, job):
+    reports = awkward_reports()
+    feeds = [row | {"source_file": f"feed-{n % 2}.csv"} for n, row in enumerate(reports)]
+    for delivered in (feeds[::2], feeds):
+        data_dir = write_tables(tmp_path, position_reports=delivered)
+        found = job(spark, data_dir, store_dir=str(tmp_path / "store"))
+    assert_same_rows(found, run_sql(sql.statement(job.__name__), data_dir))
 
 
 def test_late_fixes_complete_an_encounter_and_clear_its_turn_days_later(spark, tmp_path):
@@ -86,20 +99,20 @@ def test_backfill_can_be_repeated_and_withdrawn(spark, tmp_path, awkward_dir):
     store = Store(spark, str(tmp_path / "store"))
     inputs = Inputs(spark, awkward_dir)
 
-    def stored():
+    def encounters():
         return store.read(backfill.ENCOUNTERS).drop("encounter_date").toArrow()
 
     backfill.store_encounters(store, inputs.reports)
-    as_reported = stored()
+    as_reported = encounters()
     assert backfill.backfill_overrides(store, inputs.overrides).count()
-    assert_same_rows(stored(), run_sql(sql.statement("detect_encounters"), awkward_dir))
+    assert_same_rows(encounters(), run_sql(sql.statement("detect_encounters"), awkward_dir))
 
     version = store.version
     assert backfill.backfill_overrides(store, inputs.overrides).isEmpty()
     assert store.version == version
 
     backfill.backfill_overrides(store, inputs.overrides.limit(0))
-    assert_same_rows(stored(), as_reported)
+    assert_same_rows(encounters(), as_reported)
 
 
 def test_every_report_lands_unchanged_in_exactly_one_table(spark, tmp_path, awkward_dir):

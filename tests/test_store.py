@@ -35,21 +35,33 @@ def content(store, name="t"):
     )
 
 
-def test_upsert_rewrites_only_the_dates_it_touches(store, table):
-    monday = store.folders("t", [MONDAY])
+def test_upsert_writes_only_its_own_rows(store, table):
+    before = store.folders("t")
     with store.update() as update:
-        update.upsert("t", table((2, "new", TUESDAY), (4, "new", TUESDAY)), ["id"], "day")
-    assert content(store) == [(1, "old"), (2, "new"), (3, "old"), (4, "new")]
-    assert store.folders("t", [MONDAY]) == monday
+        update.upsert("t", table((3, "new", None), (4, "new", TUESDAY)), ["id"], "day")
+        assert update.read_written("t").count() == 2
+    assert content(store) == [(1, "old"), (2, "old"), (3, "new"), (4, "new")]
+    assert set(before) < set(store.folders("t"))
 
 
-def test_a_date_left_without_rows_disappears(store, table):
+@pytest.mark.parametrize("by_date", ["day", None])
+def test_a_key_can_go_and_return_across_compactions(spark, tmp_path, table, monkeypatch, by_date):
+    monkeypatch.setattr("closequarters.sources.store.MAX_FOLDERS", 3)
+    store = Store(spark, str(tmp_path))
     with store.update() as update:
-        update.upsert("t", table(), ["id"], "day", stale=table((1, None, MONDAY)))
-    assert store.dates("t") == [TUESDAY]
+        update.append("t", table((2, "kept", MONDAY)), by_date)
+    for values in ("a", "b", "", "", "c", "d", ""):
+        with store.update() as update:
+            rows = table(*[(1, value, MONDAY) for value in values])
+            update.upsert("t", rows, ["id"], by_date, stale=table((1, None, MONDAY)))
+        assert content(store) == [*[(1, value) for value in values], (2, "kept")]
+        assert len(store.folders("t")) <= 3
+
+
+def test_a_table_replaced_by_no_rows_keeps_its_columns(store, table):
     with store.update() as update:
         update.replace("t", table(), "day")
-    assert content(store) == []
+    assert (content(store), store.dates("t")) == ([], [])
     assert store.read("t").columns == ["id", "value", "day"]
 
 
@@ -81,11 +93,14 @@ def test_the_second_of_two_writers_is_refused(spark, store, table):
     assert content(store) == [(1, "first")]
 
 
-def test_superseded_folders_are_listed_but_kept(store, table):
+def test_superseded_folders_are_listed_but_kept(store, table, monkeypatch):
     (replaced,) = store.folders("t", [MONDAY])
-    with store.update() as update:
-        update.replace_dates("t", table((1, "new", MONDAY)), "day", [MONDAY])
-    assert store.unused_folders() == [replaced]
+    monkeypatch.setattr("closequarters.sources.store.MAX_FOLDERS", 2)
+    for number in (4, 5):
+        with store.update() as update:
+            update.append("t", table((number, "new", MONDAY)), "day")
+    assert store.unused_folders()[0] == replaced
+    assert len(store.unused_folders()) == 2
     assert Path(replaced.removeprefix("file:")).exists()
 
 
