@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.catalog import named_queries, named_streams
+from closequarters.jobs.incident_register import update_from_folder
 from closequarters.jobs.landing import land_files, landed_reports
 from closequarters.jobs.publishing import CHARTS, investigate_folder
 from closequarters.plans.inputs import Inputs
@@ -54,10 +55,14 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(region=Region(*options.center, options.radius_m), **chosen)
 
 
+def _overrides(options: argparse.Namespace) -> DataFrame | None:
+    if not options.override:
+        return None
+    return _spark().createDataFrame(dict(options.override).items(), SCHEMAS["type_overrides"])
+
+
 def _incident(options: argparse.Namespace) -> None:
-    settings, spark, overrides = _settings(options), _spark(), None
-    if options.override:
-        overrides = spark.createDataFrame(dict(options.override).items(), SCHEMAS["type_overrides"])
+    settings, spark, overrides = _settings(options), _spark(), _overrides(options)
     folders, draw = (options.input_dir, options.output_dir), bool(options.chart)
     report = investigate_folder(spark, *folders, overrides, settings, options.pattern, draw)
     if report.isEmpty():
@@ -69,6 +74,12 @@ def _incident(options: argparse.Namespace) -> None:
         options.chart.write_text(chart["svg"], encoding="utf-8")
 
 
+def _register(options: argparse.Namespace) -> None:
+    folders = options.input_dir, options.output_dir
+    choices = _overrides(options), _settings(options), options.pattern
+    update_from_folder(_spark(), *folders, *choices).orderBy("cpa_sep_m").show(truncate=False)
+
+
 def _land(options: argparse.Namespace) -> None:
     store = Store(_spark(), options.store_dir)
     ledger = land_files(store, options.input_dir, options.pattern)
@@ -99,7 +110,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _table(options: argparse.Namespace) -> None:
-    _deliver(Store(_spark(), options.store_dir).read(options.name), options)
+    _deliver(Store(_spark(), options.store_dir).read(options.name), options, options.partition_by)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -108,9 +119,9 @@ def _list(_: argparse.Namespace) -> None:
             print(f"{command} {name}: {job.__doc__.splitlines()[0].replace('``', '')}")
 
 
-def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, options: argparse.Namespace, by: str | None = None) -> None:
     if options.output:
-        rows.write.parquet(options.output)
+        rows.write.parquet(options.output, partitionBy=by)
     else:
         rows.show(truncate=False)
 
@@ -133,16 +144,19 @@ def _parser() -> argparse.ArgumentParser:
 
     summary = "report and save the closest encounter in a folder of CSV files"
     incident = command("incident", _incident, summary, "input_dir", "output_dir")
-    incident.add_argument("--pattern", default=DAILY_FILE_PATTERN, help="which file names to read")
     incident.add_argument("--chart", type=Path, help="also draw the incident to this SVG file")
-    incident.add_argument(
-        "--override",
-        action="append",
-        type=_override,
-        metavar="MMSI=TYPE",
-        help="set a vessel's type by hand; may be repeated",
-    )
-    _add_settings(incident)
+    summary = "bring the register of episodes up to date with the new CSV files of a folder"
+    register = command("register", _register, summary, "input_dir", "output_dir")
+    for search in (incident, register):
+        search.add_argument("--pattern", default=DAILY_FILE_PATTERN, help="which files to read")
+        search.add_argument(
+            "--override",
+            action="append",
+            type=_override,
+            metavar="MMSI=TYPE",
+            help="set a vessel's type by hand; may be repeated",
+        )
+        _add_settings(search)
 
     land = command("land", _land, "land new CSV files in a raw table", "input_dir", "store_dir")
     land.add_argument("--pattern", default=DAILY_FILE_PATTERN, help="which file names to read")
@@ -164,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_settings(stream)
 
     table = command("table", _table, "read a stored table", "store_dir", "name")
-    table.add_argument("--output", help="write all rows to this new Parquet folder")
+    table.add_argument("--output", help="write the rows in force to this new Parquet folder")
+    table.add_argument("--partition-by", metavar="COLUMN", help="divide that folder, as by date")
 
     command("list", _list, "list the named queries and streams")
     return parser

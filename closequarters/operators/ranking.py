@@ -1,10 +1,10 @@
-"""Ranks for a short list of rows, without sorting the table that they come from."""
+"""Ranks for a short list of rows, and percentiles, without sorting the table that they come from."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BINS_PER_E_FOLD = 1_000
@@ -42,3 +42,37 @@ def with_rank_among(
     placed = chosen.select("*", in_bin).join(nearer, "bin", "left").fillna(0, ["nearer"])
     total = F.max("nearer") + F.count_if(F.col("rival") <= place)
     return rivals.join(F.broadcast(placed), "bin").groupBy(*chosen.columns).agg(total.alias(rank))
+
+
+def exact_percentiles(
+    rows: DataFrame, by: Sequence[str], distance: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """For each of a few groups, the least ``distance`` that so many percent of it do not exceed.
+
+    A histogram finds the bin that holds each percentile, and only that bin's values are sorted.
+    """
+    binned = rows.select(*by, distance, F.floor(F.log1p(distance) * _BINS_PER_E_FOLD).alias("bin"))
+    group = Window.partitionBy(*by)
+    wanted = (
+        binned.groupBy(*by, "bin")
+        .count()
+        .withColumn("below", F.sum("count").over(group.orderBy("bin")) - F.col("count"))
+        .withColumn("total", F.sum("count").over(group))
+        .withColumn("percent", F.explode(F.lit(list(percents.values()))))
+        .withColumn("place", F.expr("(total * percent + 99) div 100 - below"))
+        .where("place BETWEEN 1 AND count")
+        .select(*by, "bin", "percent", "place")
+    )
+    in_bin = Window.partitionBy(*by, "percent").orderBy(distance)
+    reached = (
+        binned.join(F.broadcast(wanted), [*by, "bin"])
+        .groupBy(*by, "percent", "place", distance)
+        .count()
+        .withColumn("reached", F.sum("count").over(in_bin))
+        .where("reached >= place")
+    )
+    least = [
+        F.min(F.when(F.col("percent") == percent, F.col(distance))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return reached.groupBy(*by).agg(*least)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closequarters.operators import movements, track_filters, traffic
+from closequarters.operators import domains, movements, track_filters, traffic, vessels
 from closequarters.operators.points import minute_positions
 from closequarters.operators.sequencing import fixes_with_course_steps
 from closequarters.plans.inputs import Inputs
@@ -79,3 +79,10 @@ def approx_motion_quantiles(
     """Usual and extreme speeds and course steps per vessel type, for choosing thresholds."""
     fixes = Inputs(spark, data_dir, settings).staged_fixes()
     return traffic.motion_quantiles(fixes_with_course_steps(fixes))
+
+
+def ship_domains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clear water that moving vessels keep around them, by their length and by direction."""
+    inputs = Inputs(spark, data_dir, settings)
+    directory = vessels.directory(vessels.directory_entries(inputs.reports, settings))
+    return domains.ship_domains(minute_positions(inputs.points()), directory, settings)

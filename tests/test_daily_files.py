@@ -7,10 +7,13 @@ from pathlib import Path
 
 from closequarters.cli import main
 from closequarters.jobs import publishing
+from closequarters.jobs.incident_register import update_from_folder
 from closequarters.jobs.landing import land_files, landed_reports
+from closequarters.plans import sql
 from closequarters.sources.daily_files import HEADER_TITLES, read_daily_folder
 from closequarters.sources.store import Store
-from tests.fleets import CARGO, DAY, TUG, crossing, rows_of
+from tests.comparison import assert_same_rows, run_sql
+from tests.fleets import CARGO, DAY, TUG, crossing, report, rows_of, write_tables
 
 HEADER = (
     "# Timestamp,MMSI,Latitude,Longitude,Navigational status,SOG,COG,Heading,Name,Ship type,Length"
@@ -84,6 +87,38 @@ def test_each_file_is_landed_once_despite_stops_and_reruns(spark, tmp_path, stop
     assert {day.day: rows for day, rows in deliveries} == {1: 3, 2: len(reports)}
 
 
+def test_the_register_follows_files_in_any_order(spark, tmp_path, stopped):
+    """The later files join two episodes into one, and then only add a fix to its window."""
+    inbox, output = tmp_path / "inbox", str(tmp_path / "register")
+    inbox.mkdir()
+    arrivals = [
+        (crossing(-500, 40, [0]) + crossing(500, 20, [0]) + crossing(3 * DAY), [1, 1, 1]),
+        (crossing(0, 30, [0]) * 2, [6, 1]),
+        ([report(CARGO, 1_000, 0, 2_000, sog=2)], [6, 1]),
+    ]
+    assert update_from_folder(spark, str(inbox), output).isEmpty()
+    so_far = []
+    for number, (reports, encounters) in enumerate(arrivals):
+        write_csv(inbox / f"aisdk-2021-12-0{9 - number}.csv", reports, number % 2)
+        if number == 1:
+            with stopped(output):
+                update_from_folder(spark, str(inbox), output)
+        register = update_from_folder(spark, str(inbox), output)
+        assert [row["encounters"] for row in rows_of(register, "start_ts")] == encounters
+        so_far += reports
+        data_dir = write_tables(tmp_path, position_reports=so_far)
+        assert_same_rows(register, run_sql(sql.statement("incident_register"), data_dir))
+    assert rows_of(register, "start_ts")[0]["min_sog_delta_a"] == -8
+
+    version = Store(spark, output).version
+    assert main(["register", str(inbox), output]) == 0
+    assert Store(spark, output).version == version
+    export = str(tmp_path / "export")
+    by_date = ["--output", export, "--partition-by", "end_date"]
+    assert main(["table", output, "incidents", *by_date]) == 0
+    assert spark.read.parquet(export).count() == 2
+
+
 def test_incident_command_publishes_the_closest_case_and_replaces_it_on_a_rerun(
     spark, tmp_path, capsys
 ):
