@@ -6,7 +6,7 @@ they meet the cases, so the rows that one case sorts are bounded by the length o
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,9 +44,11 @@ class Reconstruction:
 
     @classmethod
     def from_fleet(
-        cls, cases: DataFrame, fixes: DataFrame, settings: Settings = DEFAULTS, by: Sequence[
-            str
-        ] = ()
+        cls,
+        cases: DataFrame,
+        fixes: DataFrame,
+        settings: Settings = DEFAULTS,
+        by: Sequence[str] = (),
     ) -> Reconstruction:
         """A reconstruction that picks what it needs from the fixes of all vessels."""
         return cls(cases, case_windows(cases, settings, by).narrow(fixes), settings, by)
@@ -112,13 +114,18 @@ class Reconstruction:
         """
         return self._legs(self.observations())
 
-    def ticks(self, latest: Sequence[str] = ()) -> DataFrame:
+    def ticks(
+        self, latest: Sequence[str] = (), refine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """One row per case and tick ``ts`` of the common clock, with both positions and ``sep_m``.
 
         The columns in ``latest`` of each side's last fix so far appear in ``from_<side>``.
+        ``refine`` may first change them in the observations, and add more.
         """
         last = [F.max(F.struct(*TRACK_ORDER))[name].alias(name) for name in latest]
-        return self._ticks(self._legs(self.observations(*last), latest))
+        observed = self.observations(*last)
+        refined = refine(observed) if refine else observed
+        return self._ticks(self._legs(refined, [*latest, *refined.drop(*observed.columns).columns]))
 
     def resampled_tracks(self) -> DataFrame:
         """Each side at every tick: unknown before its first fix, ``held`` after its last."""

@@ -1,17 +1,22 @@
 """Who had to give way in each episode under the collision regulations (COLREGs), and who did.
 
 The situation is read at the first tick at which both tracks are known, and conduct from there to
-the closest approach. Wind, visibility and sound signals are not in the reports, so this points
-an investigator to the episodes worth a look and does not assign blame.
+the closest approach. No single report decides either: a manoeuvre must last and must show in the
+positions. Wind, visibility and sound signals are not in the reports, so this points an
+investigator to the episodes worth a look and does not assign blame.
 """
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.functions.columns import computed_once
-from closequarters.functions.geo import initial_bearing, signed_turn
+from closequarters.functions.geo import KNOT_M_PER_S, haversine_m, initial_bearing, signed_turn
 from closequarters.functions.vessels import is_course, mentions_any
 from closequarters.operators.detection import SIDES
 from closequarters.operators.episodes import HEAD_ON_DEG, MEETING_S
@@ -46,7 +51,8 @@ def assess_steering(reconstruction: Reconstruction) -> DataFrame:
     """
     run_ups = _run_ups(reconstruction)
     assessed = reconstruction.cases.join(run_ups, reconstruction.key, "left")
-    assessed = assessed.withColumn("ruling", _ruling()).select("*", "ruling.*")
+    ruling = _ruling(reconstruction.settings.safety_limit_m)
+    assessed = assessed.withColumn("ruling", ruling).select("*", "ruling.*")
     assessed = assessed.withColumns({f"conduct_{side}": _conduct(side) for side in SIDES})
     per_side = [
         f"{name}_{side}" for side in SIDES for name in ("duty", "action", "lead_s", "conduct")
@@ -65,8 +71,9 @@ def _run_ups(reconstruction: Reconstruction) -> DataFrame:
     """Per case, how each side first saw the other (structs ``a``, ``b``) and its first action."""
     case = Window.partitionBy(*reconstruction.key)
     outlooks = {side: _outlook(side) for side in SIDES}
+    steadied = partial(_steadied, key=reconstruction.key)
     ticks = (
-        reconstruction.ticks(latest=["sog", "cog", "heading", "nav_status"])
+        reconstruction.ticks(["sog", "cog", "heading", "nav_status"], steadied)
         .where("refinable AND sep_m IS NOT NULL")
         .select(*reconstruction.key, "tick", "sep_m", computed_once(**outlooks))
         .withColumn("first", F.min(F.struct("tick", *SIDES)).over(case))
@@ -75,12 +82,7 @@ def _run_ups(reconstruction: Reconstruction) -> DataFrame:
     )
     actions = []
     for side in SIDES:
-        turn = signed_turn(f"first.{side}.course", f"{side}.course")
-        action = (
-            F.when(turn >= reconstruction.settings.sharp_turn_deg, "starboard")
-            .when(turn <= -reconstruction.settings.sharp_turn_deg, "port")
-            .when(F.col(f"first.{side}.sog") - F.col(f"{side}.sog") >= HARD_BRAKING_KN, "slowed")
-        )
+        action = _action(F.col("first")[side], F.col(side), reconstruction.settings.sharp_turn_deg)
         lead = F.when(action.isNotNull(), F.expr("closest.tick - tick"))
         actions += [
             F.max_by(action, lead).alias(f"action_{side}"),
@@ -94,11 +96,58 @@ def _run_ups(reconstruction: Reconstruction) -> DataFrame:
     )
 
 
+def _steadied(observations: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Take speed and course as the median of three reports, and add what the positions show.
+
+    A median of three removes any single bad report, yet leaves a real change where it happened.
+    ``made_kn`` and ``made_course`` are made good over the next step.
+    """
+    track = Window.partitionBy(*key, "side").orderBy("t")
+
+    def nearest_three(name: str) -> Column:
+        around = [
+            F.expr(f"{way}({name}, {distance}) IGNORE NULLS").over(track)
+            for distance in (1, 2, 3)
+            for way in ("lag", "lead")
+        ]
+        return F.slice(F.array_compact(F.array(F.col(name), *around)), 1, 3)
+
+    def middle(name: str, difference: Callable[[Column, Column], Column]) -> Column:
+        def ranked(value: Column, place: Column) -> Column:
+            apart = F.aggregate(name, F.lit(0.0), lambda n, x: n + F.abs(difference(value, x)))
+            return F.struct(F.round(apart, 6), place, value.alias("value"))
+
+        return F.array_min(F.transform(name, ranked))["value"]
+
+    steered = F.coalesce(*[F.when(is_course(name), F.col(name)) for name in ("cog", "heading")])
+    ahead = F.lead(F.struct("t", "lat", "lon")).over(track)
+    way = "lat", "lon", "ahead.lat", "ahead.lon"
+    return (
+        observations.withColumn("cog", steered)
+        .withColumns({"ahead": ahead, "sog": nearest_three("sog"), "cog": nearest_three("cog")})
+        .withColumns({"sog": middle("sog", operator.sub), "cog": middle("cog", signed_turn)})
+        .withColumn("made_kn", haversine_m(*way) / F.expr("ahead.t - t") / KNOT_M_PER_S)
+        .withColumn("made_course", initial_bearing(*way))
+        .drop("ahead")
+    )
+
+
+def _action(first: Column, now: Column, sharp_turn_deg: float) -> Column:
+    """A reported manoeuvre of which the positions bear out at least half."""
+    turn, made_turn = (signed_turn(first["course"], now[x]) for x in ("course", "made_course"))
+    lost, made_lost = (first["sog"] - now[x] for x in ("sog", "made_kn"))
+    return (
+        F.when((turn >= sharp_turn_deg) & (2 * made_turn >= sharp_turn_deg), "starboard")
+        .when((-turn >= sharp_turn_deg) & (-2 * made_turn >= sharp_turn_deg), "port")
+        .when((lost >= HARD_BRAKING_KN) & (2 * made_lost >= HARD_BRAKING_KN), "slowed")
+    )
+
+
 def _outlook(side: str) -> Column:
     """One side's motion and privilege at a tick, and the other's ``bearing`` off its bow."""
     fix, other = F.col(f"from_{side}"), _OTHER[side]
     under_way = fix["sog"] >= UNDER_WAY_SOG
-    steered = F.coalesce(*[F.when(is_course(fix[name]), fix[name]) for name in ("cog", "heading")])
+    steered = fix["cog"]
     true_bearing = initial_bearing(f"lat_{side}", f"lon_{side}", f"lat_{other}", f"lon_{other}")
     claims = [
         F.when(mentions_any(fix["nav_status"], words), n) for n, words in enumerate(PRIVILEGES, 1)
@@ -109,10 +158,11 @@ def _outlook(side: str) -> Column:
         F.when(under_way, steered).alias("course"),
         signed_turn(steered, true_bearing).alias("bearing"),
         F.greatest(F.lit(0), *claims).alias("privilege"),
+        *[fix[name].alias(name) for name in ("made_kn", "made_course")],
     )
 
 
-def _ruling() -> Column:
+def _ruling(safety_limit_m: float) -> Column:
     """The situation, its rule and both duties. Earlier rules here override later ones."""
 
     def ruled(situation: str, rule: int | None = None, *gives_way: str) -> Column:
@@ -144,6 +194,7 @@ def _ruling() -> Column:
         F.when(F.expr("a.privilege = 1 AND b.privilege = 1"), ruled("both_sailing")),
         F.when(opposed & ahead, ruled("head_on", 14, *SIDES)),
         *for_either("crossing", 15, to_starboard),
+        F.when(F.col("cpa_sep_m") <= safety_limit_m, ruled("close_quarters", 8, *SIDES)),
         ruled("passing_clear"),
     )
 

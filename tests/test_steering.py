@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from closequarters import Settings
@@ -9,12 +11,12 @@ from closequarters.operators.search import EncounterSearch
 from closequarters.operators.steering import assess_steering
 from tests.fleets import CARGO, TUG, frame, rows_of, sail
 
-# The cargo ship (side a) sails east. For each meeting: how the tug sails, which side reports
-# other cells from how many seconds before the meeting, and the expected findings.
+# The cargo ship (side a) sails east. For each meeting: how the tug sails, which side changes course or
+# speed how many seconds before the meeting, and the expected findings.
 MEETINGS = {
     "give-way ship turns early to starboard": (
         {"cog": 0},
-        [(CARGO, 240, {"cog": "120"})],
+        [(CARGO, 240, {"cog": 120})],
         {
             "situation": "crossing",
             "rule": 15,
@@ -35,22 +37,22 @@ MEETINGS = {
     ),
     "give-way ship turns to port": (
         {"cog": 0},
-        [(CARGO, 240, {"cog": "60"})],
+        [(CARGO, 240, {"cog": 60})],
         {"conduct_a": "turned_to_port"},
     ),
     "give-way ship brakes at the last moment": (
         {"cog": 0},
-        [(CARGO, 30, {"sog": "6"})],
+        [(CARGO, 30, {"sog": 6})],
         {"action_a": "slowed", "conduct_a": "acted_late"},
     ),
     "stand-on tug leaves its course early": (
         {"cog": 0},
-        [(TUG, 300, {"cog": "30"})],
+        [(TUG, 300, {"cog": 30})],
         {"conduct_b": "did_not_stand_on"},
     ),
     "both turn right when head-on": (
         {"cog": 270},
-        [(CARGO, 180, {"cog": "110"}), (TUG, 180, {"cog": "290"})],
+        [(CARGO, 180, {"cog": 110}), (TUG, 180, {"cog": 290})],
         {
             "situation": "head_on",
             "duty_a": "give_way",
@@ -68,6 +70,11 @@ MEETINGS = {
         [],
         {"situation": "privileged", "rule": 18, "duty_a": "give_way"},
     ),
+    "both turn into each other from a clear pass": (
+        {"cog": 240},
+        [(CARGO, 420, {"cog": 60}), (TUG, 420, {"cog": 150})],
+        {"situation": "close_quarters", "rule": 8, "duty_a": "give_way", "duty_b": "give_way"},
+    ),
     "tug is first heard at the meeting": (
         {"cog": 0, "first": 0},
         [],
@@ -76,23 +83,46 @@ MEETINGS = {
 }
 
 
+# False cells that both vessels report, made up for the test, and at which seconds they do.
+FAULTS = {
+    "none": ({}, []),
+    "first course": ({"cog": "333"}, [-480]),
+    "first speed": ({"sog": "30"}, [-480]),
+    "first speed of zero": ({"sog": "0"}, [-480]),
+    "one course": ({"cog": "333"}, [-360]),
+    "one speed": ({"sog": "0"}, [-360]),
+    "a stuck compass and log": ({"cog": "333", "sog": "2"}, [-120, -90]),
+}
+
+
+def track(mmsi: int, when: int, cells: dict, lead_s: int = 0, changed: dict | None = None) -> dict:
+    """Reports by second that end at the origin, ``changed`` from ``lead_s`` before ``when``."""
+    before = {"sog": 10, **cells}
+    first, after = before.pop("first", -480), before | (changed or {})
+    run, angle = -lead_s * after["sog"] * 1852 / 3600, math.radians(after["cog"])
+    corner = (when - lead_s, run * math.cos(angle), run * math.sin(angle))
+    return {
+        at: sail(mmsi, [when + at], through=corner, **(after if at >= -lead_s else before))[0]
+        for at in range(first, 121, 30)
+    }
+
+
 @pytest.fixture(scope="module")
 def findings(spark):
-    fleet = []
-    for hour, (tug, changes, _) in enumerate(MEETINGS.values()):
-        when = hour * 3_600
+    fleet, cases = [], [(meeting, fault) for meeting in MEETINGS for fault in FAULTS]
+    for hour, (meeting, fault) in enumerate(cases):
+        (tug, changes, _), (false_cells, seconds) = MEETINGS[meeting], FAULTS[fault]
         for mmsi, cells in ((CARGO, {"cog": 90}), (TUG, {"ship_type": "Tug", **tug})):
-            for second in range(cells.pop("first", -480), 121, 30):
-                (row,) = sail(mmsi, [when + second], through=(when, 0, 0), **cells)
-                for who, lead_s, changed in changes:
-                    row |= changed if who == mmsi and second >= -lead_s else {}
-                fleet.append(row)
+            own_change = next((change for who, *change in changes if who == mmsi), ())
+            reports = track(mmsi, hour * 3_600, cells, *own_change)
+            fleet += [row | false_cells if at in seconds else row for at, row in reports.items()]
     search = EncounterSearch.over_reports(frame(spark, fleet), settings=Settings(hull_margin_m=0))
     assessed = rows_of(assess_steering(search.episode_reconstruction()), "start_ts")
-    return dict(zip(MEETINGS, assessed, strict=True))
+    return dict(zip(cases, assessed, strict=True))
 
 
+@pytest.mark.parametrize("fault", FAULTS)
 @pytest.mark.parametrize("meeting", MEETINGS)
-def test_ruling(findings, meeting):
+def test_ruling_whatever_single_reports_say(findings, meeting, fault):
     expected = MEETINGS[meeting][2]
-    assert {name: findings[meeting][name] for name in expected} == expected
+    assert {name: findings[meeting, fault][name] for name in expected} == expected
