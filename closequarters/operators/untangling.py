@@ -1,56 +1,130 @@
-"""Telling apart the boats that use one id at the same time."""
+"""Telling apart the boats that use one id at the same time.
+
+Every fix is reckoned back along its course and linked to the one earlier fix that it continues
+best. A fix has one predecessor at most, so boats that meet or cross keep their own trails.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import time_bucket
-from closequarters.functions.geo import NAUTICAL_MILE_M, metres_to_degrees
-from closequarters.functions.vessels import trimmed_or_null
-from closequarters.operators.components import with_patch
-from closequarters.operators.copies import row_weight
+from closequarters.functions.geo import KNOT_M_PER_S, NAUTICAL_MILE_M, north_east
+from closequarters.functions.vessels import is_course
+from closequarters.operators.components import with_component
+from closequarters.operators.proximity import TILE_ROWS
 from closequarters.operators.quality import shared_ids
-from closequarters.operators.skew import lookup_join
+from closequarters.operators.skew import lookup_join, tiled_join
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import stage
 
-# One boat's consecutive reports are taken to be at most this far apart.
-LINK_S = 300
-LINK_M = NAUTICAL_MILE_M
-
-_BLOCK = ("block_t", "block_y", "block_x")
+_STEP_S = 30
+_CELL_M = 1_000.0
 
+# What else counts against a link, in metres of miss.
+_COST_PER_SECOND = 0.5
+_COST_PER_M_PER_S = 30.0
+_COST_OF_DOUBT = 60.0
+_COST_MARGIN = 100.0
 
-def boats_behind_shared_ids(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per separate trail that a shared id leaves through time and space.
 
-    Fixes are counted into blocks of ``LINK_S`` and ``LINK_M``, and blocks of one id that touch form
-    a trail. Boats that come near each other end up in one trail, which then has several ``names``.
-    """
-    shared = stage(shared_ids(fixes).select("mmsi").distinct(), "shared-ids")
-    lat_size, lon_size = metres_to_degrees(LINK_M, settings.region.center_lat)
-    position = (F.floor(F.col("lat") / lat_size), F.floor(F.col("lon") / lon_size))
-    placed = lookup_join(fixes, shared, ["mmsi"], "left_semi").withColumns(
-        dict(zip(_BLOCK, (time_bucket("ts", LINK_S), *position)))
-    )
+def boats_behind_shared_ids(
+    fixes: DataFrame, settings: Settings = DEFAULTS, link_s: int = 300, max_miss_m: float = 200.0
+) -> DataFrame:
+    """One row per trail of ``assign_trails``, with its ends, its fixes and its name."""
     place = F.struct("ts", "lat", "lon")
-    blocks = placed.groupBy("mmsi", *_BLOCK, F.upper(trimmed_or_null("name")).alias("name")).agg(
-        F.sum(row_weight(fixes)).alias("fixes"),
-        F.min(place).alias("first"),
-        F.max(place).alias("last"),
-    )
-
-    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
-    total = F.sum("fixes").alias("fixes")
-    named = with_patch(stage(blocks, "blocks"), _BLOCK, ["mmsi"]).groupBy("mmsi", "patch", "name")
-    trails = named.agg(*ends, total).groupBy("mmsi", "patch")
-    usual_name = F.expr("max(if(name IS NULL, NULL, struct(fixes, name))).name AS name")
-    return trails.agg(*ends, total, usual_name, F.count("name").alias("names")).selectExpr(
+    trails = assign_trails(fixes, settings, link_s, max_miss_m).groupBy("mmsi", "trail", "name")
+    ends = F.min(place).alias("first"), F.max(place).alias("last")
+    return trails.agg(*ends, F.sum("copies").alias("fixes")).selectExpr(
         "mmsi",
         *[f"first.{field} AS start_{field}" for field in ("ts", "lat", "lon")],
         *[f"last.{field} AS end_{field}" for field in ("ts", "lat", "lon")],
         "fixes",
         "name",
-        "names",
     )
+
+
+def assign_trails(
+    fixes: DataFrame, settings: Settings = DEFAULTS, link_s: int = 300, max_miss_m: float = 200.0
+) -> DataFrame:
+    """The staged fixes of shared ids; those of one boat agree in ``trail`` and ``name``.
+
+    A link spans ``link_s`` at most, misses dead reckoning by ``max_miss_m`` at most, and never
+    joins two different names. A fix without a name takes the commonest one of its trail.
+    """
+    shared = stage(shared_ids(fixes).select("mmsi").distinct(), "shared-ids")
+    speed, metres = F.col("sog") * KNOT_M_PER_S, settings.region.metres_per_degree
+    v_north, v_east = north_east(F.when(is_course("cog"), speed), "cog")
+    placed = lookup_join(fixes, shared, ["mmsi"], "left_semi").withColumns(
+        {
+            "name": F.upper(F.nullif(F.btrim("name", F.lit(" @")), F.lit(""))),
+            "t": F.unix_seconds("ts"),
+            "north": F.col("lat") * metres["lat"],
+            "east": F.col("lon") * metres["lon"],
+            **{"speed": speed, "v_north": v_north, "v_east": v_east},
+        }
+    )
+    placed = stage(placed, "shared-fixes")
+    links = _best_links(_candidates(placed, link_s, max_miss_m))
+    linked = with_component(placed, "fix_id", links).withColumnRenamed("component", "trail")
+
+    names = linked.where("name IS NOT NULL").groupBy("trail", "name").count()
+    usual = names.groupBy("trail").agg(F.max(F.struct("count", "name"))["name"].alias("usual"))
+    named = lookup_join(linked, stage(usual, "trail-names"), ["trail"])
+    return named.withColumn("name", F.coalesce("name", "usual")).select(*fixes.columns, "trail")
+
+
+def _candidates(placed: DataFrame, link_s: int, max_miss_m: float) -> DataFrame:
+    """Each fix ``p`` with the earlier fixes ``h`` that it may continue, and the ``cost`` of that.
+
+    A fix looks, for each half minute behind it, only into the map cells where it should have been.
+    """
+    motion = F.struct("fix_id", "name", "t", "north", "east", "speed", "v_north", "v_east")
+    steps = F.expr(f"sequence(floor((t - {link_s}) / {_STEP_S}), floor(t / {_STEP_S}))")
+    probes = placed.withColumn("step", F.explode(steps))
+    homes = placed.withColumn("step", F.floor(F.col("t") / _STEP_S))
+    back_s = F.col("t") - (F.col("step") + 0.5) * _STEP_S
+    unaimed_s = F.when(F.isnull("v_north"), F.abs(back_s)).otherwise(0) + _STEP_S / 2
+    reach = max_miss_m + F.least(F.col("speed") * unaimed_s, F.lit(NAUTICAL_MILE_M))
+    for axis in ("north", "east"):
+        then = F.col(axis) - F.coalesce(F.col(f"v_{axis}") * back_s, F.lit(0.0))
+        cells = F.sequence(F.floor((then - reach) / _CELL_M), F.floor((then + reach) / _CELL_M))
+        probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
+        homes = homes.withColumn(f"cell_{axis}", F.floor(F.col(axis) / _CELL_M))
+
+    keys = ["step", "cell_north", "cell_east", "mmsi"]
+    sides = probes.select(*keys, motion.alias("p")), homes.select(*keys, motion.alias("h"))
+    met = tiled_join(*sides, keys, (F.xxhash64("p.fix_id"), F.xxhash64("h.fix_id")), TILE_ROWS)
+    swerve = F.expr("hypot(p.v_north - h.v_north, p.v_east - h.v_east)")
+    cost = (
+        F.col("miss")
+        + F.expr("p.t - h.t") * _COST_PER_SECOND
+        + F.coalesce(swerve, F.expr("abs(p.speed - h.speed)")) * _COST_PER_M_PER_S
+        + (F.isnull(swerve).cast("int") + F.expr("int(NOT p.name <=> h.name)")) * _COST_OF_DOUBT
+    )
+    return (
+        met.where(f"p.t - h.t BETWEEN 1 AND {link_s} AND nvl(p.name = h.name, true)")
+        .withColumn("miss", _miss())
+        .where(F.col("miss") <= max_miss_m)
+        .withColumn("cost", cost)
+    )
+
+
+def _best_links(candidates: DataFrame) -> DataFrame:
+    """Each fix's cheapest link, unless another fix continues that predecessor far better."""
+    best = F.min(F.struct("cost", "h.t", "h.north", "h.east", "h.fix_id")).alias("best")
+    chosen = candidates.groupBy(F.expr("p.fix_id AS src")).agg(best)
+    links = stage(chosen.selectExpr("src", "best.fix_id AS dst", "best.cost"), "links")
+    cheapest = links.groupBy("dst").agg(F.min("cost").alias("cheapest"))
+    return links.join(cheapest, "dst").where(F.col("cost") <= F.col("cheapest") + _COST_MARGIN)
+
+
+def _miss() -> Column:
+    """How far ``p`` is from where the mean velocity takes ``h``; without a course, the speed."""
+    off = [
+        f"p.{axis} - h.{axis} - (p.t - h.t)"
+        f" * coalesce((p.v_{axis} + h.v_{axis}) / 2, p.v_{axis}, h.v_{axis})"
+        for axis in ("north", "east")
+    ]
+    run = "hypot(p.north - h.north, p.east - h.east) - (p.t - h.t) * (p.speed + h.speed) / 2"
+    return F.expr(f"coalesce(hypot({', '.join(off)}), abs({run}))")

@@ -55,7 +55,7 @@ def shared_id_conflicts(
 
 def shared_id_boats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The separate boats behind each shared id: where and when each sailed, and under what name."""
-    fixes = Inputs(spark, data_dir, settings).staged_motion("name")
+    fixes = Inputs(spark, data_dir, settings).staged_motion("cog", "name")
     return untangling.boats_behind_shared_ids(fixes, settings)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from closequarters.operators.between_reports import interpolated_passes
 from closequarters.operators.cleaning import stage_fixes, valid_fixes
 from closequarters.operators.points import track_points
 from closequarters.operators.proximity import near_pairs
-from closequarters.operators.untangling import boats_behind_shared_ids
+from closequarters.operators.untangling import assign_trails, boats_behind_shared_ids
 from tests.fleets import CARGO, THIRD, TUG, at, crossing, frame, report, rows_of, sail
 
 pytestmark = pytest.mark.side_by_side
@@ -25,12 +27,11 @@ def test_a_near_collision_is_found_although_no_two_fixes_are_close(spark):
     assert found["unseen_s"] == pytest.approx(75, abs=0.01)
 
 
-def test_boats_with_one_id_are_told_apart_unless_they_sail_together(spark):
+def test_boats_with_one_id_are_told_apart_even_where_they_meet(spark):
     seconds = range(-1_800, 1_800, 120)
     routes = {
         "east": (90, (0, 0, 0)),
-        # Crosses the first boat's path, but over half an hour before it.
-        "north": (0, (-1_500, 0, 7_000)),
+        "north": (0, (0, 0, 0)),
         None: (200, (0, -40_000, 0)),
         "twin 1": (45, (0, 40_000, 0)),
         "twin 2": (45, (0, 40_000, 100)),
@@ -42,10 +43,39 @@ def test_boats_with_one_id_are_told_apart_unless_they_sail_together(spark):
     assert {(boat["mmsi"], boat["start_ts"], boat["end_ts"]) for boat in found} == {
         (CARGO, at(seconds[0]), at(seconds[-1]))
     }
-    boats = [(boat["name"], boat["names"], boat["fixes"]) for boat in found]
-    assert sorted(boats, key=str) == [
-        ("EAST", 1, 60),
-        ("NORTH", 1, 60),
-        ("TWIN 2", 2, 120),
-        (None, 0, 60),
+    boats = {boat["name"]: boat["fixes"] for boat in found}
+    assert boats == dict.fromkeys(["EAST", "NORTH", "TWIN 1", "TWIN 2", None], 60)
+    assert len(found) == 5
+
+
+def share_with_the_right_boat(spark, fleet) -> float:
+    """Of all fixes, those in their boat's largest trail, if it is also that trail's main boat."""
+    fixes = stage_fixes(valid_fixes(frame(spark, fleet), keep=["destination"]))
+    counts = assign_trails(fixes).groupBy("destination", "trail").count().toPandas()
+    largest = counts.sort_values("count", ascending=False).drop_duplicates("destination")
+    return largest.drop_duplicates("trail")["count"].sum() / counts["count"].sum()
+
+
+def test_nameless_boats_that_cross_sail_abreast_or_give_no_course_stay_apart(spark):
+    routes = [(90, (0, 0, 0)), (45, (0, 0, 0)), (90, (0, 500, 0)), (10, (0, 9_000, 0))]
+    fleet = [
+        row | ({"cog": None} if boat == 3 else {})
+        for boat, (course, through) in enumerate(routes)
+        for row in sail(
+            CARGO, range(boat - 900, 900, 30), course, 12, through, vessel_name="", destination=boat
+        )
     ]
+    assert share_with_the_right_boat(spark, fleet) == 1
+
+
+@pytest.mark.parametrize("boats", [15, 150])
+def test_a_crowd_of_nameless_boats_with_noisy_reports(spark, boats):
+    rng, fleet = random.Random(0), []
+    for boat in range(boats):
+        course, knots = rng.uniform(5, 355), rng.uniform(4, 20)
+        north, east = rng.uniform(0, 10_000), rng.uniform(0, 10_000)
+        for second in range(rng.randrange(-900, 0), 900, rng.choice([20, 30, 60, 180])):
+            through = (0, rng.gauss(north, 8), rng.gauss(east, 8))
+            (row,) = sail(CARGO, [second], course, knots, through, vessel_name="", destination=boat)
+            fleet.append(row | {"cog": f"{rng.gauss(course, 1):.1f}"})
+    assert share_with_the_right_boat(spark, fleet) >= 0.95
