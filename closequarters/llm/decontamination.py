@@ -9,7 +9,8 @@ Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting",
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
 # Every ASCII character other than a letter or a digit.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 _CONTEXT = ["gram", "before", "after"]
 
 
@@ -42,8 +43,7 @@ def contamination(
     is not listed. Repeated rows each come back, other columns are ignored, and either table may
     be empty.
     """
-    n_words = F.regexp_count(whole_text(), F.lit(f"[^{_SEPARATORS}]+")).cast("long")
-    sized = docs.select(row_key(), n_words.alias("n_words"))
+    sized = docs.select(row_key(), F.size(_words()).cast("long").alias("n_words"))
     return lookup_join(sized, overlaps(docs, benchmark, window, gram), ["key"]).select(
         "key.doc_id",
         "n_words",
@@ -81,25 +81,32 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> D
 def winnow(words: Column, k: int, run: int) -> Column:
     """The ``fingerprint``, ``k`` and ``position`` of the leftmost least hash of every run."""
 
-    def least_from(hashes: Column, start: Column) -> Column:
-        stretch = F.slice(hashes, start, run)
-        return start - 1 + F.array_position(stretch, F.array_min(stretch)).cast("int")
-
-    def select(hashes: Column) -> Column:
-        starts = one_to(F.size(hashes) - run + 1)
-        return F.transform(
-            F.array_distinct(F.transform(starts, lambda start: least_from(hashes, start))),
-            lambda at: F.struct(
-                hashes[at - 1].alias("fingerprint"), F.lit(k).alias("k"), at.alias("position")
-            ),
-        )
+    def from_each(values: Column, size: int, combine: Callable[..., Column]) -> Column:
+        starts, offsets = one_to(F.size(values) - size + 1), range(-1, size - 1)
+        return F.transform(starts, lambda at: combine(*[values[at + n] for n in offsets]))
+
+    def select(hashes: Column, least: Column) -> Column:
+        def moves(start: Column) -> Column:
+            lost_its_least = F.get(hashes, start - 2) == least[start - 1]
+            return ~F.get(least, start - 2).eqNullSafe(least[start - 1]) | lost_its_least
+
+        def mark(start: Column) -> Column:
+            value = least[start - 1]
+            places = [F.when(hashes[start + (n - 1)] == value, start + n) for n in range(run)]
+            position = F.coalesce(*places).alias("position")
+            return F.struct(value.alias("fingerprint"), F.lit(k).alias("k"), position)
+
+        return F.transform(F.filter(one_to(F.size(least)), moves), mark)
+
+    def of_grams(hashes: Column) -> Column:
+        return let(from_each(hashes, run, F.least) if run > 1 else hashes, partial(select, hashes))
 
-    gram_starts = one_to(F.size(words) - k + 1)
-    return let(F.transform(gram_starts, lambda at: F.xxhash64(F.slice(words, at, k))), select)
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return let(let(word_hashes, lambda each: from_each(each, k, F.xxhash64)), of_grams)
 
 
 def _words() -> Column:
-    return lower_words(whole_text(), f"[{_SEPARATORS}]+")
+    return lower_words(whole_text(), _SEPARATORS)
 
 
 def _marks(words: Column, runs: Mapping[int, int]) -> Column:

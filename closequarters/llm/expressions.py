@@ -9,10 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lower_words(text: Column, separator: str) -> Column:
-    """The non-empty pieces between matches of ``separator``, with only A to Z lower-cased."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lowered, separator), "")
+def lower_words(text: Column, separators: str) -> Column:
+    """The runs of characters other than ``separators`` and the space, with A to Z lower-cased."""
+    blanks = " " * len(separators)
+    spaced = F.translate(text, string.ascii_uppercase + separators, string.ascii_lowercase + blanks)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

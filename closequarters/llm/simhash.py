@@ -27,7 +27,7 @@ from closequarters.operators.components import with_component
 from closequarters.operators.skew import lookup_join
 from closequarters.sources.scratch import stage
 
-_WHITE_SPACE = r"[\x20\x09-\x0D]+"
+_WHITE_SPACE = "\t\n\v\f\r"
 _CLASS = ["band", "bucket", "population"]
 _PAIRS_AT_ONCE = 1 << 17
 
