@@ -1,17 +1,20 @@
 """Predicting where a vessel will be a few minutes ahead.
 
-The forecast is dead reckoning from the last point heard, plus a learned linear correction. The
-position at the tick itself is no input, because interpolating it uses the following fix.
+The forecast is dead reckoning from the last point heard, plus a learned linear correction from the
+points before it. The position at the tick itself is no input, because interpolating it uses the
+following fix.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import seconds_between, shifted
+from closequarters.functions.columns import computed_once
 from closequarters.functions.geo import (
     KNOT_M_PER_S,
     haversine_m,
@@ -31,33 +34,38 @@ from closequarters.operators.points import (
 from closequarters.operators.quality import MAX_KNOTS
 from closequarters.sources.scratch import stage
 
+# How many points before the last one are looked at.
+LAGS = (1, 4, 12)
+FIT_PASSES = 8
+
 _AXES = ("lat", "lon")
-_FEATURE_COUNT = 3
+_FEATURE_COUNT = 4 * len(LAGS) + 1
 
-# Stops, sharp turns and shared ids cannot be foreseen from two points and would bias the fit.
-_MAX_MISS_SHARE = 0.25
-_MAX_MISS_M = 50.0
+# A velocity further than about this from the last one is a manoeuvre or another boat, not noise.
+_NOISE_SHARE, _NOISE_M_PER_S = 0.2, 0.3
+# A trend seen over much less time than this is mostly noise.
+_SETTLING_S = 60
+_USUAL_MISS_M = 100.0
 
 
-def forecast_positions(points: DataFrame, horizon_s: int = 300) -> DataFrame:
+def forecast_positions(points: DataFrame, horizon_s: int = 300, learn: bool = True) -> DataFrame:
     """Forecast every minute position that has another ``horizon_s`` later, and measure the error.
 
-    A fifth of the vessels are held out of training.
+    A fifth of the vessels are held out, and all examples of the others are trained on. Without
+    ``learn`` the forecast is dead reckoning alone, for comparison.
     """
     ticks = stage(_ticks_with_features(points, horizon_s), "forecast-ticks")
     later = ticks.select(
         "mmsi", shifted("ts", -horizon_s).alias("ts"), *[F.col(a).alias(f"true_{a}") for a in _AXES]
     )
-    examples = ticks.join(later, ["mmsi", "ts"]).withColumn(
-        "split", F.when(F.col("mmsi") % 5 == 0, TEST).otherwise(TRAIN)
-    )
-    weights = _fit_correction(examples.where(F.col("split") == TRAIN))
+    split = F.when(F.col("mmsi") % 5 == 0, TEST).otherwise(TRAIN)
+    examples = stage(ticks.join(later, ["mmsi", "ts"]).withColumn("split", split), "examples")
+    weights = _fit_correction(examples.where(F.col("split") == TRAIN), FIT_PASSES if learn else 0)
 
     predictions = {}
     for axis, degrees_per_metre in zip(_AXES, metres_to_degrees(1.0, F.col("from_lat"))):
-        features = F.col(f"{axis}_features")
-        run_m = features[0] + sum(features[place] * weight for place, weight in enumerate(weights))
-        predictions[f"pred_{axis}"] = F.col(f"from_{axis}") + run_m * degrees_per_metre
+        run = _predicted_run(axis, weights) * degrees_per_metre
+        predictions[f"pred_{axis}"] = F.col(f"from_{axis}") + run
     return examples.withColumns(predictions).select(
         "mmsi",
         "ts",
@@ -71,63 +79,100 @@ def forecast_positions(points: DataFrame, horizon_s: int = 300) -> DataFrame:
 
 
 def _ticks_with_features(points: DataFrame, horizon_s: int) -> DataFrame:
-    """Minute positions with the last point heard and, for each axis, three runs from it in metres.
+    """Minute positions with the last point heard and, for each axis, runs from it in metres.
 
-    They are the dead-reckoned run, and how it would differ at the velocity of the last step and
-    at the velocity reported one point earlier.
+    The first is the dead-reckoned run. The others are how it would differ at each earlier point's
+    reported velocity, at the velocity made good since that point, and if the recent turning and
+    the recent change of speed went on.
     """
     point = F.struct(*POINT_FIELDS)
-    track = vessel_day()
-    history = {"prev": F.lag(point, 1).over(track), "earlier": F.lag(point, 2).over(track)}
-    unbroken = F.when(step_seconds() <= MAX_STEP_S, F.col("prev"))
-    steps = looking_back(points, 2 * MAX_STEP_S, history).withColumn("prev", unbroken)
-    ticks = on_minute_clock(steps).selectExpr(
-        "mmsi",
-        "tick.*",
-        f"if(tick.observed, struct({', '.join(POINT_FIELDS)}), prev) AS last",
-        "if(tick.observed, prev, earlier) AS before",
+    behind = F.array(*[F.lag(point, n).over(vessel_day()) for n in range(max(LAGS) + 2)])
+    steps = (
+        looking_back(points, 2 * MAX_STEP_S, {"behind": behind})
+        .withColumn("prev", F.col("behind")[1])
+        .withColumn("prev", F.when(step_seconds() <= MAX_STEP_S, F.col("prev")))
     )
-
-    pause = seconds_between("before.ts", "last.ts")
-    stepped = [
-        (F.col(f"last.{axis}") - F.col(f"before.{axis}")) / degrees_per_metre / pause
-        for axis, degrees_per_metre in zip(_AXES, metres_to_degrees(1.0, F.col("last.lat")))
-    ]
-    same_boat = (pause <= MAX_STEP_S) & (F.hypot(*stepped) <= MAX_KNOTS * KNOT_M_PER_S)
-    ahead = seconds_between("last.ts", "ts") + horizon_s
+    heard = [f"behind[{lag} + int(NOT tick.observed)] AS point_{lag}" for lag in (0, *LAGS)]
+    ticks = on_minute_clock(steps).selectExpr("mmsi", "tick.*", *heard)
+
+    velocities = {"reported_0": _reported_velocity("point_0")}
+    for lag in LAGS:
+        is_recent = seconds_between(f"point_{lag}.ts", "point_0.ts") <= MAX_STEP_S
+        velocities[f"reported_{lag}"] = F.when(is_recent, _reported_velocity(f"point_{lag}"))
+        velocities[f"made_{lag}"] = F.when(is_recent, _made_good_since(f"point_{lag}"))
+    best = F.coalesce("reported_0", "made_1", "reported_1", F.lit([0.0, 0.0]))
+    changes = {name: _noise_in(name) for name in list(velocities)[1:]}
+    ticks = ticks.withColumns(velocities).withColumn("best", best).withColumns(changes)
+
+    ahead = seconds_between("point_0.ts", "ts") + horizon_s
+    rates = [_parts(name) for name in ("best", *changes)]
+    rates += [trend for lag in LAGS for trend in _trends(lag, ahead)]
     columns = []
-    for axis, step, now, then in zip(_AXES, stepped, _velocity("last"), _velocity("before")):
-        step, then = F.when(same_boat, step), F.when(same_boat, then)
-        best = F.coalesce(now, then, step, F.lit(0.0))
-        changes = [F.coalesce(other - best, F.lit(0.0)) for other in (step, then)]
-        runs = F.array(*[rate * ahead for rate in (best, *changes)])
-        columns += [F.col(f"last.{axis}").alias(f"from_{axis}"), runs.alias(f"{axis}_features")]
+    for axis, parts in zip(_AXES, zip(*rates)):
+        columns.append(F.col(f"point_0.{axis}").alias(f"from_{axis}"))
+        columns += [(part * ahead).alias(f"{axis}_{n}") for n, part in enumerate(parts)]
     return ticks.select("mmsi", "ts", "lat", "lon", *columns)
 
 
-def _velocity(point: str) -> tuple[Column, Column]:
-    speed = F.when(is_course(f"{point}.cog"), F.col(f"{point}.sog") * KNOT_M_PER_S)
-    return north_east(speed, f"{point}.cog")
+def _trends(lag: int, ahead: Column) -> list[list[Column]]:
+    """The velocity that the change of speed since a point, and the turn since it, would add."""
+    now, earlier_by = _parts("best"), _parts(f"reported_{lag}")
+    pause = F.coalesce(seconds_between(f"point_{lag}.ts", "point_0.ts"), F.lit(0))
+    gained = [-part * ahead / (pause + _SETTLING_S) for part in earlier_by]
+    along = (gained[0] * now[0] + gained[1] * now[1]) / (F.hypot(*now) + _NOISE_M_PER_S) ** 2
+    return [[along * part for part in now], [g - along * part for g, part in zip(gained, now)]]
+
+
+def _parts(velocity: str) -> tuple[Column, Column]:
+    return F.col(velocity)[0], F.col(velocity)[1]
+
+
+def _reported_velocity(point: str) -> Column:
+    speed = F.col(f"{point}.sog") * KNOT_M_PER_S
+    return F.when(is_course(f"{point}.cog"), F.array(*north_east(speed, f"{point}.cog")))
 
 
-def _fit_correction(training: DataFrame) -> list[float]:
-    """Ridge weights for what dead reckoning misses, shared by both axes."""
-    per_axis = [
-        F.struct(
-            F.col(f"{axis}_features").alias("runs"),
-            (F.expr(f"true_{axis} - from_{axis}") / degrees_per_metre).alias("actual"),
-        )
-        for axis, degrees_per_metre in zip(_AXES, metres_to_degrees(1.0, F.col("from_lat")))
+def _made_good_since(point: str) -> Column:
+    pause = seconds_between(f"{point}.ts", "point_0.ts")
+    rates = [
+        F.expr(f"point_0.{axis} - {point}.{axis}") / degrees_per_metre / pause
+        for axis, degrees_per_metre in zip(_AXES, metres_to_degrees(1.0, F.col("point_0.lat")))
     ]
-    reckoned = F.col("runs")[0]
-    miss = F.col("actual") - reckoned
-    rows = (
-        training.select(F.inline(F.array(*per_axis)))
-        .where(F.abs(miss) <= F.abs(reckoned) * _MAX_MISS_SHARE + _MAX_MISS_M)
-        .select(array_to_vector(F.col("runs")).alias("features"), miss.alias("label"))
-    )
-    if not rows.agg(F.stddev("label")).first()[0]:
-        return [0.0] * _FEATURE_COUNT
-    ridge = LinearRegression(solver="normal", fitIntercept=False, regParam=0.01)
-    # Sums taken in another order differ in their last digits; dropping those makes runs agree.
-    return [round(weight, 5) for weight in ridge.fit(rows).coefficients.toArray().tolist()]
+    return F.when(F.hypot(*rates) <= MAX_KNOTS * KNOT_M_PER_S, F.array(*rates))
+
+
+def _noise_in(velocity: str) -> Column:
+    """The difference from the ``best`` velocity, faded out where it is too large to be noise."""
+    change = [other - own for other, own in zip(_parts(velocity), _parts("best"))]
+    usual = F.hypot(*_parts("best")) * _NOISE_SHARE + _NOISE_M_PER_S
+    fading = 1 + (F.hypot(*change) / usual) ** 4
+    return F.array(*[F.coalesce(part / fading, F.lit(0.0)) for part in change])
+
+
+def _predicted_run(axis: str, weights: Sequence[float]) -> Column:
+    terms = [f"{axis}_{n} * {weight!r}D" for n, weight in enumerate(weights)]
+    return F.expr(" + ".join([f"{axis}_0", *terms]))
+
+
+def _fit_correction(training: DataFrame, passes: int) -> list[float]:
+    """Weights, shared by both axes, by least squares that are reweighted in every pass.
+
+    An example weighs less the further it is missed (the Geman-McClure loss), so that stops, sharp
+    turns and shared ids, which no history foretells, do not dominate the fit.
+    """
+    size, weights = _FEATURE_COUNT, [0.0] * _FEATURE_COUNT
+    for axis, degrees_per_metre in zip(_AXES, metres_to_degrees(1.0, F.col("from_lat"))):
+        actual = F.expr(f"true_{axis} - from_{axis}") / degrees_per_metre
+        training = training.withColumn(f"{axis}_{size}", actual - F.col(f"{axis}_0"))
+    cells = np.triu_indices(size, m=size + 1)
+    products = [f"sum(weight * (lat_{i} * lat_{j} + lon_{i} * lon_{j}))" for i, j in zip(*cells)]
+    for _ in range(passes):
+        misses = [F.expr(f"{a}_{size} + {a}_0") - _predicted_run(a, weights) for a in _AXES]
+        weight = (1 + (F.hypot(*misses) / _USUAL_MISS_M) ** 2) ** -2
+        weighted = training.select("*", computed_once(weight=weight))
+        sums = np.zeros((size + 1, size + 1))
+        sums[cells] = sums.T[cells] = [x or 0 for x in weighted.selectExpr(*products).first()]
+        solved = np.linalg.solve(sums[:size, :size] + np.eye(size), sums[:size, size])
+        # Sums taken in another order differ in their last digits; dropping those makes runs agree.
+        weights = solved.round(5).tolist()
+    return weights
