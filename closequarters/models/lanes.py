@@ -8,6 +8,8 @@ learned from it, is bounded by the size of the region and not by the amount of t
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,6 @@ SECTOR_DEG = 2
 # Lines are inspected in stations of this length.
 STATION_KM = 5.0
 
-MIN_STANDOUT = 2.5
-MIN_LENGTH_KM = 20.0
-MAX_BREAK_KM = 40.0
-
-# A station with less than this share of the line's usual traffic holds only stray vessels.
-MIN_STATION_SHARE = 0.1
-
 # A cell votes for the lines within this many cells and sectors of its own.
 _VOTE_REACH = 2
 _LINE = ("axis", "strip")
@@ -42,17 +37,46 @@ _ALONG = "north_km * cos(radians(axis)) + east_km * sin(radians(axis))"
 _ACROSS = "east_km * cos(radians(axis)) - north_km * sin(radians(axis))"
 
 
-def learn_lanes(samples: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class LaneRules:
+    """What a line of traffic must show to count as a lane."""
+
+    min_standout: float = 2.5
+    """Standard deviations by which its votes exceed those of the average line."""
+    min_length_km: float = 20.0
+    max_break_km: float = 40.0
+    """A longer stretch without traffic divides it in two."""
+    min_station_share: float = 0.1
+    """A station with less than this share of its usual traffic holds only stray vessels."""
+    following_deg: float = 5.0
+    min_following_lift: float = 2.0
+    """Its corridor's traffic steers within that angle of it so many times as often as by chance."""
+    min_width_km: float = 1.0
+    """The width given to a lane that was measured to be narrower."""
+
+
+def learn_lanes(samples: DataFrame, rules: LaneRules = LaneRules()) -> DataFrame:
     """The lanes in rows of ``cruising``, numbered by ``lane_id`` from the busiest.
 
     A lane's centre line runs ``length_km`` from ``from_north``, ``from_east`` in direction
     ``axis``; its corridor of ``width_km`` reaches two standard deviations to either side.
     """
     votes = _votes(stage(_evidence(samples), "lane-evidence"))
-    fitted = _fit_centre_lines(_in_stretches(_backers(votes, _standout_lines(votes))))
-    lanes = fitted.where(F.col("length_km") >= MIN_LENGTH_KM)
+    backers = _in_stretches(_backers(votes, _standout_lines(votes, rules)), rules)
+    fitted = _fit_centre_lines(backers, rules).where(F.col("length_km") >= rules.min_length_km)
     busiest_first = F.struct(-F.col("support"), "from_north", "from_east")
-    return stage(numbered(lanes, busiest_first, "lane_id").drop("support"), "lanes")
+    lines = stage(numbered(fitted, busiest_first, "lane_id").drop("support"), "lines")
+    lanes = _followed(lines, samples, rules).withColumnRenamed("lane_id", "place")
+    return stage(numbered(lanes, F.col("place"), "lane_id").drop("place"), "lanes")
+
+
+def _followed(lines: DataFrame, samples: DataFrame, rules: LaneRules) -> DataFrame:
+    """Leave out the lines that merely string together harbours and the crossings of other lanes."""
+    inside = on_network(samples, lanes_by_tile(lines)).where("lane_id = other_lane_id")
+    follows = F.abs(F.pmod(F.col("cog") - F.col("axis") + 90, 180) - 90) <= rules.following_deg
+    lift = F.avg(follows.cast("int")) * 90 / rules.following_deg
+    lifts = lookup_join(inside, lines, ["lane_id"]).groupBy("lane_id").agg(lift.alias("lift"))
+    return lines.join(lifts.where(F.col("lift") >= rules.min_following_lift), "lane_id", "semi")
 
 
 def _evidence(samples: DataFrame) -> DataFrame:
@@ -86,15 +110,15 @@ def _votes(evidence: DataFrame) -> DataFrame:
     )
 
 
-def _standout_lines(votes: DataFrame) -> DataFrame:
-    """The lines whose ``score`` is ``MIN_STANDOUT`` standard deviations above the mean.
+def _standout_lines(votes: DataFrame, rules: LaneRules) -> DataFrame:
+    """The lines whose ``score`` stands far enough above the mean.
 
     Summing square roots over stations favours traffic along the whole line over one busy harbour.
     """
     stations = votes.groupBy(*_LINE, "station")
     lines = stations.agg(F.sum("weight").alias("weight")).groupBy(*_LINE)
     scores = stage(lines.agg(F.round(F.sum(F.sqrt("weight")), 6).alias("score")), "lane-scores")
-    (bar,) = scores.agg(F.avg("score") + F.stddev_pop("score") * MIN_STANDOUT).first()
+    (bar,) = scores.agg(F.avg("score") + F.stddev_pop("score") * rules.min_standout).first()
     return scores.where(F.col("score") >= F.lit(bar))
 
 
@@ -110,20 +134,21 @@ def _backers(votes: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _in_stretches(backers: DataFrame) -> DataFrame:
+def _in_stretches(backers: DataFrame, rules: LaneRules) -> DataFrame:
     """Leave out each line's nearly empty stations and number the ``stretch`` between breaks."""
     line, station = Window.partitionBy(*_LINE), Window.partitionBy(*_LINE, "station")
     in_line = line.orderBy("along")
+    gap_km = F.col("along") - F.lag("along").over(in_line)
     return (
         backers.withColumn("at_station", F.sum("vessels").over(station))
         .withColumn("usual", F.median("at_station").over(line))
-        .where(F.col("at_station") >= F.col("usual") * MIN_STATION_SHARE)
-        .withColumn("breaks", F.col("along") - F.lag("along").over(in_line) > MAX_BREAK_KM)
+        .where(F.col("at_station") >= F.col("usual") * rules.min_station_share)
+        .withColumn("breaks", gap_km > rules.max_break_km)
         .withColumn("stretch", F.count_if("breaks").over(in_line))
     )
 
 
-def _fit_centre_lines(backers: DataFrame) -> DataFrame:
+def _fit_centre_lines(backers: DataFrame, rules: LaneRules) -> DataFrame:
     """A least-squares line, weighted by vessels, through the cells that back each stretch."""
 
     def mean(value: str) -> str:
@@ -149,7 +174,7 @@ def _fit_centre_lines(backers: DataFrame) -> DataFrame:
         f"start * sin(radians(axis)) + {aside} * cos(radians(axis)) AS from_east",
         "axis + degrees(atan(slope)) AS axis",
         "(end - start) * hypot(1, slope) AS length_km",
-        f"greatest(4 * sqrt(abs(scatter)), {CELL_KM / 2}) AS width_km",
+        f"greatest(4 * sqrt(abs(scatter)), {rules.min_width_km}) AS width_km",
     )
 
 
@@ -220,7 +245,10 @@ def junctions(tiles: DataFrame) -> DataFrame:
 
 
 def lane_network(
-    minutes: DataFrame, episodes: DataFrame, settings: Settings = DEFAULTS
+    minutes: DataFrame,
+    episodes: DataFrame,
+    settings: Settings = DEFAULTS,
+    rules: LaneRules = LaneRules(),
 ) -> DataFrame:
     """One row per lane and per junction, with the vessels and the ``episodes`` in it.
 
@@ -230,7 +258,7 @@ def lane_network(
     """
     region = settings.region
     samples = stage(cruising(minutes, region), "lane-samples")
-    lanes = learn_lanes(samples)
+    lanes = learn_lanes(samples, rules)
     tiles = lanes_by_tile(lanes)
     key = ["lane_id", "other_lane_id"]
     traffic = on_network(samples, tiles).groupBy(*key).agg(

@@ -13,7 +13,7 @@ from closequarters.operators.cleaning import valid_fixes
 from closequarters.operators.points import latest_per_minute, track_points
 from closequarters.operators.search import EncounterSearch
 from closequarters.plans.inputs import Inputs
-from tests.fleets import CARGO, at, crossing, frame, place, rows_of, sail
+from tests.fleets import CARGO, at, crossing, frame, place, report, rows_of, sail
 
 pytestmark = pytest.mark.side_by_side
 
@@ -81,12 +81,35 @@ def test_risk_scores_rank_unseen_close_calls_above_wide_passes(spark):
     assert held_out[14][0] < 0.5 < held_out[15][0]
 
 
-def test_forecasts_are_accurate_for_held_out_vessels(spark, month_dir):
-    found = forecast.forecast_positions(Inputs(spark, month_dir).points()).toArrow().to_pandas()
-    assert not found.isna().any().any()
+def median_miss(found) -> float:
     moving = found[(found["split"] == "test") & (found["moved_m"] > 300)]
-    assert len(moving) > 1_000
-    assert (moving["error_m"] / moving["moved_m"]).median() < 0.1
+    assert len(moving) > 100 and not found.isna().any().any()
+    return (moving["error_m"] / moving["moved_m"]).median()
+
+
+def test_forecasts_are_accurate_and_beat_dead_reckoning_for_held_out_vessels(spark, month_dir):
+    points = Inputs(spark, month_dir).points()
+    learned, reckoned = (
+        median_miss(forecast.forecast_positions(points, learn=learn).toArrow().to_pandas())
+        for learn in (True, False)
+    )
+    assert learned < min(0.1, 0.98 * reckoned)
+
+
+def test_steady_turns_are_learned(spark):
+    rng, fleet = random.Random(0), []
+    for number in range(40):
+        course, turn, north, east = rng.uniform(0, 360), rng.uniform(-1.5, 1.5), 0.0, 0.0
+        for second in range(0, 1_800, 30):
+            fleet.append(report(CARGO + number, second, north, east, cog=f"{course % 360:.3f}"))
+            north += 154.33 * np.cos(np.radians(course + turn / 2))
+            east += 154.33 * np.sin(np.radians(course + turn / 2))
+            course += turn
+    learned, reckoned = (
+        median_miss(forecast.forecast_positions(points_of(spark, fleet), learn=learn).toPandas())
+        for learn in (True, False)
+    )
+    assert learned < 0.2 * reckoned
 
 
 def test_a_forecast_sees_no_later_fix(spark):
@@ -126,6 +149,13 @@ def test_flows_are_settled_and_tighter_than_fixed_groups(spark, folders, tables)
     assert found["sum_sq"].sum() <= 1.01 * min(scatter(nearest), scatter(fixed))
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_thin_and_dense_traffic_show_the_same_six_lanes(spark, data_root, size):
+    inputs = Inputs(spark, str(data_root / size))
+    found = lanes.learn_lanes(flows.cruising(inputs.minutes(), inputs.settings.region)).collect()
+    assert sorted(lane.axis for lane in found) == pytest.approx([18, 42, 55, 116, 162, 176], abs=3)
+
+
 def test_two_planted_lanes_and_their_junction_are_found_among_stray_traffic(spark):
     rng = random.Random(0)
     junction, fleet = (10_000, -5_000), []
