@@ -108,13 +108,13 @@ class Ledger:
     def scan(self, versions: DataFrame, path_columns: Sequence[str] = ("doc_id",)) -> DataFrame:
         """``record`` the versions; return each row's ``path_columns``, ``blob`` and ``findings``.
 
-        A finding has the ``start`` and ``end`` of its match, its ``kind``, and the narrower
-        ``secret_start`` and ``secret_end``, in code points from zero with the end exclusive.
-        They are ordered by start, and on a tie as the rules are listed.
+        A finding has a ``kind``, and the ``start`` and ``end`` of the secret itself, without the
+        name that it is assigned to, in code points from zero with the end exclusive. They are
+        ordered by start, and on a tie as the rules are listed.
         """
         self.record(versions)
         place = F.array_position(self._versions(), F.col("rule")).alias("place")
-        finding = F.struct("start", place, "end", "kind", "secret_start", "secret_end")
+        finding = F.struct("start", place, "end", "kind")
         ordered = F.sort_array(F.collect_list(finding))
         findings = F.transform(ordered, lambda found: found.dropFields("place"))
         per_blob = self._findings().groupBy("blob").agg(findings.alias("findings"))
@@ -156,18 +156,13 @@ class Ledger:
 
     def _find(self, pending: DataFrame) -> DataFrame:
         """Run its ``rules`` on one copy of each blob. Positions are running sums of lengths."""
-        matches = (
+        in_order = Window.partitionBy("blob", "rule").orderBy("ordinal")
+        return (
             pending.dropDuplicates(["blob"])
             .select("blob", F.inline(F.concat(*map(_matches, self.rules))))
-            .withColumn(
-                "end", F.sum("advance").over(Window.partitionBy("blob", "rule").orderBy("ordinal"))
-            )
-            .withColumn("start", F.col("end") - F.col("length"))
-        )
-        return matches.where("is_long_enough").selectExpr(
-            *("blob", "rule", "kind", "start", "end"),
-            "start + secret_offset AS secret_start",
-            "start + secret_offset + secret_length AS secret_end",
+            .withColumn("end", F.sum("advance").over(in_order) - F.col("behind"))
+            .where("is_long_enough")
+            .selectExpr("blob", "rule", "kind", "end - length AS start", "end")
         )
 
 
@@ -185,18 +180,17 @@ def _matches(rule: Rule) -> Column:
     )
 
     def describe(piece: Column, ordinal: Column) -> Column:
-        length, secret_length = F.length(piece["match"]), F.length(piece["secret"])
+        length = F.length(piece["secret"])
         # A name may repeat its value, so the secret is looked for from the end of the match.
         behind = F.instr(F.reverse(piece["match"]), F.reverse(piece["secret"])) - 1
         return F.struct(
             F.lit(rule.version).alias("rule"),
             F.lit(rule.kind).alias("kind"),
             ordinal.alias("ordinal"),
-            (F.length(piece["gap"]) + length).alias("advance"),
+            (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
+            behind.alias("behind"),
             length.alias("length"),
-            (length - behind - secret_length).alias("secret_offset"),
-            secret_length.alias("secret_length"),
-            (secret_length >= rule.min_length).alias("is_long_enough"),
+            (length >= rule.min_length).alias("is_long_enough"),
         )
 
     found = F.transform(F.filter(pieces, lambda piece: piece["match"].isNotNull()), describe)
@@ -206,14 +200,14 @@ def _matches(rule: Rule) -> Column:
 
 def _merged_secrets(findings: DataFrame) -> DataFrame:
     """Per blob, the ordered and disjoint spans ``secrets`` that cover all its secrets."""
-    in_order = Window.partitionBy("blob").orderBy("secret_start", "secret_end")
-    reached = F.max("secret_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("secret_start") <= reached, 0).otherwise(1)
+    in_order = Window.partitionBy("blob").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") <= reached, 0).otherwise(1)
     return (
         findings.withColumn("opens", opens)
         .withColumn("island", F.sum("opens").over(in_order))
         .groupBy("blob", "island")
-        .agg(F.min("secret_start").alias("start"), F.max("secret_end").alias("end"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("blob")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("secrets"))
     )
