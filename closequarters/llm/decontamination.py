@@ -3,13 +3,13 @@
 Every k-gram of words is hashed, and of each run of neighbouring hashes only the least is kept as
 a fingerprint. A run covers no more words than a window, so two texts that share a window are sure
 to share the fingerprint inside it, although most k-grams are never joined. Each shared fingerprint
-is then extended word by word in both directions, which makes the result exact. See Schleimer,
+is then extended to the windows around it, whose words make the result exact. See Schleimer,
 Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", SIGMOD 2003.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,6 @@ GRAM_WORDS = 5
 
 # Every ASCII character other than a letter or a digit.
 _SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
-_CONTEXT = ["gram", "before", "after"]
 
 
 def contamination(
@@ -67,15 +66,17 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> D
     items = (
         benchmark.select("item_id", _words().alias("words"))
         .withColumn("needed", F.least(F.size("words"), F.lit(window)))
-        .withColumn("k", F.least("needed", F.lit(gram)))
-        .where("k > 0")
+        .withColumn("own_k", F.least("needed", F.lit(gram)))
+        .where("needed > 0")
     )
-    # Per gram length, of which there are ``gram`` at most, the longest run that fits every window.
-    runs = dict(items.groupBy("k").agg(F.expr("min(needed - k + 1)")).collect()) or {gram: 1}
-    anchors = stage(_anchors(items, runs, window), "benchmark-anchors")
-    sightings = stage(_sightings(docs, anchors, runs, window), "sightings")
-    extended = stage(_extend(sightings.select(*_CONTEXT).distinct(), anchors), "extended-hits")
-    return stage(_per_row(lookup_join(sightings, extended, _CONTEXT, "inner")), "overlaps")
+    # There are at most ``window`` lengths. Each gram length gets the run that fits its shortest.
+    lengths = sorted(n for (n,) in items.select("needed").distinct().collect()) or [window]
+    runs = {min(n, gram): max(n - gram, 0) + 1 for n in reversed(lengths)}
+    hits = stage(_shared_fingerprints(docs, items, runs), "hits")
+    suspects = lookup_join(docs.select(row_key(), "text"), hits, ["key"], "inner")
+    extended = suspects.select("key", F.inline(let(_words(), partial(_extend, lengths, gram))))
+    matches = lookup_join(extended, stage(_windows(items), "windows"), ["wording"], "inner")
+    return stage(_per_row(matches), "overlaps")
 
 
 def winnow(words: Column, k: int, run: int) -> Column:
@@ -110,86 +111,65 @@ def _words() -> Column:
 
 
 def _marks(words: Column, runs: Mapping[int, int]) -> Column:
-    return F.concat(*[winnow(words, k, run) for k, run in sorted(runs.items())])
+    return let(words, lambda each: F.concat(*[winnow(each, k, run) for k, run in runs.items()]))
 
 
-def _in_context(words: Column, marks: Column, window: int) -> Column:
-    """Each mark's ``gram``, and the words that a window around it can reach, nearest first."""
+def _shared_fingerprints(docs: DataFrame, items: DataFrame, runs: Mapping[int, int]) -> DataFrame:
+    """Per ``key``, the ``marks`` that an item has too. No word takes part in this join."""
+    of_items = items.select("own_k", F.inline(_marks(F.col("words"), runs)))
+    known = stage(of_items.where("k = own_k").select("fingerprint").distinct(), "fingerprints")
+    marks = docs.select(row_key(), F.inline(_marks(_words(), runs)))
+    shared = lookup_join(marks, known, ["fingerprint"], "left_semi")
+    return shared.groupBy("key").agg(F.collect_set(F.struct("k", "position")).alias("marks"))
 
-    def context(mark: Column) -> Column:
-        at, k = mark["position"], mark["k"]
-        first = F.greatest(at - (window - k), F.lit(1))
-        return F.struct(
-            mark["fingerprint"].alias("fingerprint"),
-            at.alias("position"),
-            F.slice(words, at, k).alias("gram"),
-            F.reverse(F.slice(words, first, at - first)).alias("before"),
-            F.slice(words, at + k, window - k).alias("after"),
-        )
 
-    return F.transform(marks, context)
+def _extend(lengths: Sequence[int], gram: int, words: Column) -> Column:
+    """Grow each hit in both directions into the ``start`` and ``wording`` of each window it is in.
 
+    These are matched by equality, so a phrase that many items share is not paired with each.
+    """
 
-def _anchors(items: DataFrame, runs: Mapping[int, int], window: int) -> DataFrame:
-    def of_item(words: Column) -> Column:
-        own = F.filter(_marks(words, runs), lambda mark: mark["k"] == F.col("k"))
-        return _in_context(words, own, window)
+    def of_length(n: int) -> Column:
+        k = min(n, gram)
+        own = F.filter("marks", lambda mark: mark["k"] == k)["position"]
+        starts = F.flatten(F.transform(own, lambda at: F.sequence(at - n + k, at)))
+        return F.transform(
+            F.filter(F.array_distinct(starts), lambda at: at.between(1, F.size(words) - n + 1)),
+            lambda at: F.struct(
+                (at - 1).alias("start"), F.lit(n).alias("length"), _wording(words, at, n)
+            ),
+        )
 
-    return items.select("item_id", "needed", F.inline(let(F.col("words"), of_item)))
+    return F.concat(*map(of_length, lengths))
 
 
-def _sightings(
-    docs: DataFrame, anchors: DataFrame, runs: Mapping[int, int], window: int
-) -> DataFrame:
-    """The shared fingerprints in their context. No word takes part in the join that finds them."""
-    marks = docs.select(row_key(), F.inline(let(_words(), lambda words: _marks(words, runs))))
-    known = anchors.select("fingerprint").distinct()
-    shared = (
-        lookup_join(marks, known, ["fingerprint"], "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("fingerprint", "k", "position")).alias("marks"))
-    )
-    suspects = lookup_join(docs.select(row_key(), "text"), stage(shared, "hits"), ["key"], "inner")
-    contexts = let(_words(), lambda words: _in_context(words, F.col("marks"), window))
-    return suspects.select("key", F.inline(contexts)).drop("fingerprint")
+def _wording(words: Column, start: Column, length: Column | int) -> Column:
+    return F.array_join(F.slice(words, start, length), " ").alias("wording")
 
 
-def _extend(contexts: DataFrame, anchors: DataFrame) -> DataFrame:
-    """How far ``left`` and ``right`` each distinct context matches a window, and in what items."""
+def _windows(items: DataFrame) -> DataFrame:
+    """Each distinct ``wording`` of a benchmark window, with the ``item_ids`` that have it."""
 
-    def agreeing(side: str) -> Column:
-        same = F.zip_with(side, f"item_{side}", lambda own, item: (own == item).eqNullSafe(True))
-        return F.array_position(F.array_append(same, False), False).cast("int") - 1
+    def wordings(words: Column) -> Column:
+        starts = one_to(F.size(words) - F.col("needed") + 1)
+        return F.transform(starts, lambda at: _wording(words, at, F.col("needed")))
 
-    wordings = anchors.groupBy(
-        "gram", F.col("before").alias("item_before"), F.col("after").alias("item_after"), "needed"
-    ).agg(F.collect_set("item_id").alias("item_ids"))
-    return (
-        lookup_join(contexts, wordings, ["gram"], "inner", sized_like=anchors)
-        .withColumns({"left": agreeing("before"), "right": agreeing("after")})
-        .where(F.col("left") + F.size("gram") + F.col("right") >= F.col("needed"))
-        .groupBy(*_CONTEXT)
-        .agg(F.max("left").alias("left"), F.max("right").alias("right"), _all_items())
-    )
+    each = items.select("item_id", F.explode(let(F.col("words"), wordings)).alias("wording"))
+    return each.groupBy("wording").agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _per_row(matches: DataFrame) -> DataFrame:
-    start = F.col("position") - 1
-    covered = F.sequence(start - F.col("left"), start + F.size("gram") + F.col("right") - 1)
+    covered = F.sequence("start", F.expr("start + length - 1"))
     hit = F.col("hit")
     starts = F.filter(hit, lambda at, i: ~F.get(hit, i - 1).eqNullSafe(at - 1))
     lasts = F.filter(hit, lambda at, i: ~F.get(hit, i + 1).eqNullSafe(at + 1))
     spans = F.zip_with(starts, lasts, lambda a, z: F.struct(a.alias("start"), (z + 1).alias("end")))
     return (
         matches.groupBy("key")
-        .agg(_union(covered).alias("hit"), _all_items())
+        .agg(_union(covered).alias("hit"), _union(F.col("item_ids")).alias("item_ids"))
         .select("key", F.size(hit).alias("n_hit"), spans.alias("spans"), "item_ids")
     )
 
 
 def _union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
-
-
-def _all_items() -> Column:
-    return _union(F.col("item_ids")).alias("item_ids")
