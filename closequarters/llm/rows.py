@@ -12,8 +12,8 @@ KEY = "key struct<doc_id: long, content: long>"
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column with null read as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column with null read as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame, *more: ColumnOrName) -> DataFrame:
@@ -39,7 +39,7 @@ def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
 
 def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``key`` is not among those of ``unwanted``."""
-    keys = unwanted.select("key").distinct()
+    keys = unwanted.select("key")
     return lookup_join(keyed_rows(docs, key), keys, ["key"], "left_anti").select("row.*")
 
 
