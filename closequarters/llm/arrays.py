@@ -74,19 +74,24 @@ def distinct(values: np.ndarray) -> Distinct:
     position_bits = len(values).bit_length()
     if int(values.max(initial=0)).bit_length() + position_bits < 64:
         # Sorting values with their position in the low bits is several times faster than argsort.
-        tagged = np.sort(values << position_bits | np.arange(len(values)))
-        order, ordered = tagged & (1 << position_bits) - 1, tagged >> position_bits
+        ordered = values << position_bits
+        ordered |= np.arange(len(values), dtype=np.int32)
+        ordered.sort()
+        order = ordered & (1 << position_bits) - 1
+        ordered >>= position_bits
     else:
         order = np.argsort(values, kind="stable")
         ordered = values[order]
     is_new = np.ones(len(values), bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
     starts = np.flatnonzero(is_new)
-    numbers = np.empty_like(order)
-    numbers[order] = np.cumsum(is_new) - 1
+    numbers = np.empty(len(values), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
     return Distinct(order[starts], np.diff(starts, append=len(values)), numbers)
 
 
 def distinct_pairs(left: np.ndarray, right: np.ndarray) -> Distinct:
     """``distinct`` for pairs of small non-negative integers."""
-    return distinct(left * (right.max(initial=0) + 1) + right)
+    pairs = np.multiply(left, int(right.max(initial=0)) + 1, dtype=np.int64)
+    pairs += right
+    return distinct(pairs)

@@ -6,79 +6,38 @@ to exactly one. What the discounts take from single words goes to the unknown wo
 "Estimation of probabilities from sparse data for the language model component of a speech
 recognizer", IEEE Transactions on ASSP, 1987.
 
-The model is a folder of Parquet tables, partitioned by order. No part of it needs to fit on one
-machine.
+The model is a folder of tables, partitioned by order and shard, whose rows are packets of n-grams
+(see ``packets``). No part of it needs to fit on one machine.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Mapping
+from dataclasses import asdict
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.llm.arrays import BLOCK_BYTES, lengths, owners
-from closequarters.llm.ngrams import (
-    START,
-    Sequences,
-    WordCounts,
-    block_grams,
-    ranked_vocabulary,
-    word_columns,
+from closequarters.llm.arrays import BLOCK_BYTES
+from closequarters.llm.katz_estimation import (
+    STORED,
+    Smoothing,
+    Summary,
+    backoff_weights,
+    count_grams,
 )
-from closequarters.llm.packets import Exchange, releasing_shuffles
+from closequarters.llm.katz_scoring import score_sequences
+from closequarters.llm.ngrams import Routes, word_columns
+from closequarters.llm.packets import Exchange, per_packet, releasing_shuffles, unpack
 from closequarters.llm.rows import texts_of
+from closequarters.llm.sequences import Sequences, WordCounts, ranked_vocabulary
 from closequarters.sources.folders import Folder, literal_path
-from closequarters.sources.scratch import scratch_scope, stage
-
-SCORES = (
-    "doc_id long, is_training boolean, n_tokens long, n_known long, train_tokens long, "
-    "base_score double, score double"
-)
+from closequarters.sources.scratch import scratch_scope
 
 _SUMMARY = "model.json"
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """The shape of a model."""
-
-    order: int = 3
-    reliable_count: int = 5
-    """Counts up to this one are discounted by Good-Turing."""
-    least_deduction: float = 0.05
-    """Taken from every other count, so that no context makes unseen words impossible."""
-    singleton_order: int = 2
-    """Above this order a count of one is discounted to nothing, as Katz recommends."""
-
-    def __post_init__(self):
-        if self.order < 1 or self.singleton_order < 1 or not 0 < self.least_deduction < 1:
-            raise ValueError("orders start at one, and a deduction lies between zero and one")
-
-    def deductions(self, n: int, frequencies: Mapping[int, int]) -> list[float]:
-        """What the counts 0, 1, 2, ... of order ``n`` lose; the last holds for all higher ones.
-
-        ``frequencies`` says how many n-grams have each count. Where too few of them make the
-        Good-Turing estimate senseless, the least deduction applies.
-        """
-        mass = [count * frequencies.get(count, 0) for count in range(self.reliable_count + 2)]
-        taken = [0.0] + [self.least_deduction] * (self.reliable_count + 1)
-        for count in range(1, self.reliable_count + 1):
-            if mass[count] and mass[1] > mass[-1]:
-                lost_share = (1 - mass[count + 1] / mass[count]) / (1 - mass[-1] / mass[1])
-                if 0 < lost_share < 1:
-                    taken[count] = count * lost_share
-        if n > self.singleton_order:
-            taken[1] = 1.0
-        return taken
-
-
 class KatzModel:
     """The model stored in the folder ``path``."""
 
@@ -87,21 +46,21 @@ class KatzModel:
         self.path = path
 
     @property
-    def summary(self) -> dict:
-        """The training ``tokens``, their distinct ``types``, and the ``deductions`` per order."""
-        return json.loads(Folder(self.spark, self.path).read_text(_SUMMARY))
+    def summary(self) -> Summary:
+        """Its totals and discounts, which are written last and so mark it as complete."""
+        return Summary(**json.loads(Folder(self.spark, self.path).read_text(_SUMMARY)))
 
     def vocabulary(self) -> DataFrame:
         """``word``, ``id`` and ``count``."""
-        return self._read("vocabulary")
+        return self.spark.read.parquet(literal_path(f"{self.path}/vocabulary"))
 
     def grams(self, n: int) -> DataFrame:
         """The n-grams with their ``count``, and as ``suffix_count`` that without the first word."""
-        return self._read(f"grams/order={n}")
+        return self._rows("grams", n, {"count": "long", "suffix_count": "long"})
 
     def backoffs(self, n: int) -> DataFrame:
         """The contexts of ``n`` words with their ``backoff`` weight. That of any other is one."""
-        return self._read(f"backoffs/order={n}")
+        return self._rows("backoffs", n, {"backoff": "double"})
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The ``score`` of every whole ``text``: the log10 of its probability, always finite.
@@ -115,7 +74,9 @@ class KatzModel:
         texts = texts_of(docs, F.lit(False).alias("is_training"))
         with releasing_shuffles(self.spark):
             exchange = Exchange.sized_for(texts, block_bytes)
-            return self._score(Sequences.of(texts, self.vocabulary(), exchange)).drop("is_training")
+            sequences = Sequences.of(texts, self.vocabulary(), exchange)
+            routes = Routes.of(sequences, exchange, len(self.summary.deductions))
+            return self._score(sequences, routes).drop("is_training")
 
     def train(
         self, docs: DataFrame, smoothing: Smoothing = Smoothing(), block_bytes: int = BLOCK_BYTES
@@ -137,140 +98,37 @@ class KatzModel:
     ) -> DataFrame:
         """``train`` on the rows where ``is_training`` and ``score`` all, splitting texts once."""
         with releasing_shuffles(self.spark):
-            return self._score(self._train(docs, is_training, smoothing, block_bytes))
+            return self._score(*self._train(docs, is_training, smoothing, block_bytes))
 
     def _train(
         self, docs: DataFrame, is_training: Column, smoothing: Smoothing, block_bytes: int
-    ) -> Sequences:
+    ) -> tuple[Sequences, Routes]:
         texts = texts_of(docs, is_training.eqNullSafe(True).alias("is_training"))
         exchange = Exchange.sized_for(texts, block_bytes)
         with scratch_scope():
             self._write("vocabulary", ranked_vocabulary(texts.where("is_training"), exchange))
         sequences = Sequences.of(texts, self.vocabulary(), exchange)
-        summary, word_counts = self._learn_words(smoothing), WordCounts.of(self.vocabulary())
-        for n in range(2, smoothing.order + 1):
-            with scratch_scope():
-                frequencies = self._learn_grams(n, sequences, word_counts, smoothing)
-            summary["deductions"].append(smoothing.deductions(n, frequencies))
-            self._write(f"backoffs/order={n - 1}", self._weigh(n, *summary["deductions"][-2:]))
-        Folder(self.spark, self.path).create_text(_SUMMARY, json.dumps(summary))
-        return sequences
-
-    def _learn_words(self, smoothing: Smoothing) -> dict:
-        predicted = self.vocabulary().where(F.col("word") != START)
-        tokens = predicted.agg(F.sum("count")).first()[0] or 0
-        unigrams = self.vocabulary().selectExpr("id AS w1", "count", f"{tokens}L AS suffix_count")
-        self._write("grams/order=1", unigrams)
-        frequencies = _frequencies(predicted, smoothing)
-        taken = smoothing.deductions(1, frequencies)
-        freed = sum(taken[min(count, len(taken) - 1)] * n for count, n in frequencies.items())
-        return {
-            "tokens": tokens,
-            "types": sum(frequencies.values()),
-            "unknown": freed / tokens if tokens else 1.0,
-            "deductions": [taken],
-        }
-
-    def _learn_grams(
-        self, n: int, sequences: Sequences, word_counts: WordCounts, smoothing: Smoothing
-    ) -> dict[int, int]:
-        """Store the n-grams that keep a probability; return the frequencies of all counts."""
-        min_count = 1 if n <= smoothing.singleton_order else 2
-        counted, words = sequences.count(n, word_counts, min_count), word_columns(n)
-        if n == 2:
-            grams = counted.withColumnRenamed("last_count", "suffix_count")
-        else:
-            shorter = self.grams(n - 1).where(F.col("count") >= min_count).drop("suffix_count")
-            suffixes = shorter.toDF(*words[1:], "suffix_count")
-            grams = stage(counted.drop("last_count"), "grams").join(suffixes, words[1:])
-        self._write(f"grams/order={n}", grams.select(*words, "count", "suffix_count"))
-        frequencies = _frequencies(self.grams(n), smoothing)
-        if min_count > 1:
-            stored = self.grams(n).agg(F.sum("count")).first()[0] or 0
-            frequencies[1] = sequences.occurrences(n) - stored
-        return frequencies
-
-    def _weigh(self, n: int, shorter_taken: Sequence[float], taken: Sequence[float]) -> DataFrame:
-        """A context's unused probability, over what the shorter context gives its unseen words."""
-        context = word_columns(n - 1)
-        seen = self.grams(n).groupBy(*context)
-        seen = seen.agg(
-            F.sum(_discounted("count", taken)).alias("kept"),
-            F.sum(_discounted("suffix_count", shorter_taken)).alias("shorter_kept"),
-        )
-        least = self.grams(n).agg(F.min("count")).first()[0]
-        totals = self.grams(n - 1).where(F.col("count") >= F.lit(least))
-        weight = F.expr("(1 - kept / count) / (1 - shorter_kept / suffix_count)")
-        return seen.join(totals, context).select(*context, weight.alias("backoff"))
-
-    def _score(self, sequences: Sequences) -> DataFrame:
-        summary, answers = self.summary, []
-        order = len(summary["deductions"])
-        for n in range(order, 0, -1):
-            table = self.grams(n).drop("suffix_count")
-            table = table.withColumn("backoff", F.lit(None).cast("double"))
-            if n < order:
-                table = table.unionByName(self.backoffs(n), allowMissingColumns=True)
-            answers.append(stage(sequences.look_up(n, table), "answers"))
-        return sequences.evaluate(answers, partial(_score_block, summary), SCORES)
-
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(literal_path(f"{self.path}/{table}"))
-
-    def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{table}", compression="zstd")
-
-
-def _frequencies(grams: DataFrame, smoothing: Smoothing) -> dict[int, int]:
-    """How many n-grams have each count; those too high to matter are taken together."""
-    count = F.least("count", F.lit(smoothing.reliable_count + 2))
-    return dict(sorted(grams.groupBy(count).count().collect()))
-
-
-def _discounted(count: str, taken: Sequence[float]) -> Column:
-    return F.col(count) - F.lit(taken)[F.least(count, F.lit(len(taken) - 1))]
-
-
-def _per_token(found, n, name, default, ends, grams, size):
-    """The value ``name`` of the n-gram that ends at each token."""
-    per_gram, per_token = np.full(len(grams.first), default), np.full(size, default)
-    if found is not None:
-        wanted = pc.and_(pc.equal(found["n"], n), pc.is_valid(found[name]))
-        per_gram[found["slot"].filter(wanted).to_numpy()] = found[name].filter(wanted).to_numpy()
-    per_token[ends] = per_gram[grams.numbers]
-    return per_token
-
-
-def _score_block(summary, rows, found):
-    lists, order = rows["ids"].combine_chunks(), len(summary["deductions"])
-    owner, counts, backoffs = owners(lists), {}, {}
-    for n, (ends, grams) in enumerate(block_grams(lists, order), start=1):
-        counts[n] = _per_token(found, n, "count", 0, ends, grams, len(owner))
-        backoffs[n] = _per_token(found, n, "backoff", 1.0, ends, grams, len(owner))
-
-    def probability(n, at):
-        count, taken = counts[n][at], np.array(summary["deductions"][n - 1])
-        kept = count - taken[np.minimum(count, len(taken) - 1)]
-        if n == 1:
-            return np.where(count > 0, kept / max(summary["tokens"], 1), summary["unknown"])
-        result, unseen = kept / np.maximum(counts[n - 1][at - 1], 1), count == 0
-        result[unseen] = backoffs[n - 1][at[unseen] - 1] * probability(n - 1, at[unseen])
-        return result
-
-    tokens = np.flatnonzero(np.diff(owner) == 0) + 1
-    add_one = (counts[1][tokens] + 1) / (summary["tokens"] + summary["types"] + 1)
-
-    def per_text(values):
-        return np.bincount(owner[tokens], values, len(rows))
-
-    return pa.table(
-        {
-            "doc_id": rows["doc_id"],
-            "is_training": rows["is_training"],
-            "n_tokens": lengths(lists) - 1,
-            "n_known": per_text(counts[1][tokens] > 0).astype(np.int64),
-            "train_tokens": np.full(len(rows), summary["tokens"]),
-            "base_score": per_text(np.log10(add_one)),
-            "score": per_text(np.log10(probability(order, tokens))),
-        }
-    )
+        routes = Routes.of(sequences, exchange, smoothing.order)
+        with scratch_scope():
+            grams, summary = count_grams(sequences, self.vocabulary(), routes, smoothing)
+            self._write("grams", grams, "order")
+        self._write("backoffs", backoff_weights(self._packets("grams"), routes, summary), "order")
+        Folder(self.spark, self.path).create_text(_SUMMARY, json.dumps(asdict(summary)))
+        return sequences, routes
+
+    def _score(self, sequences: Sequences, routes: Routes) -> DataFrame:
+        model = self._packets("grams").union(self._packets("backoffs"))
+        word_counts = WordCounts.of(self.vocabulary())
+        return score_sequences(sequences, model, routes, self.summary, word_counts)
+
+    def _packets(self, table: str) -> DataFrame:
+        return self.spark.read.schema(STORED).parquet(literal_path(f"{self.path}/{table}"))
+
+    def _rows(self, table: str, n: int, values: Mapping[str, str]) -> DataFrame:
+        columns = dict.fromkeys(word_columns(n), dict(self.vocabulary().dtypes)["id"]) | values
+        schema = ", ".join(map(" ".join, columns.items()))
+        packets = self._packets(table).where(F.col("order") == n)
+        return per_packet(packets, lambda row: unpack(row).select(list(columns)), schema)
+
+    def _write(self, table: str, rows: DataFrame, by: str | None = None) -> None:
+        rows.write.parquet(f"{self.path}/{table}", partitionBy=by)

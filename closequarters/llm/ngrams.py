@@ -1,231 +1,153 @@
-"""Counting and looking up the n-grams of a corpus exactly.
+"""Bringing together the places where an n-gram occurs, however frequent it is.
 
-Words are first replaced by ids, so an n-gram is the integer columns ``w1`` to ``wn``. A block
-sends each of its distinct n-grams once, whether to add to its count or to ask for it, so no
-frequent phrase can crowd a shard.
+The window of words that starts at each token goes to one shard, and stands there for all n-grams
+that begin it. The shard follows from the first word. If a sample shows that word to be crowded,
+the second word chooses among several shards, and so on; the copies of a crowded window are dealt
+out evenly. The sample decides only where rows go and never changes a result.
+
+An n-gram is a row with its length ``n`` and the ids ``w1``, ``w2``, ..., filled with ``NO_WORD``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from closequarters.llm.arrays import (
-    Distinct,
-    as_lists,
-    blocks,
-    coded,
-    distinct,
-    distinct_pairs,
-    lengths,
-    split_words,
-)
-from closequarters.llm.packets import (
-    PACKETS,
-    Exchange,
-    addressed,
-    hash_rows,
-    pack,
-    per_shard,
-    unpack,
-)
-from closequarters.llm.word_shuffle import answer_words, explode_words
-from closequarters.sources.scratch import stage
-
-# Words have no capital A to Z, so none can be taken for these marks.
-START, END = "<S>", "</S>"
-UNKNOWN_ID = 0
-
-_OCCURRENCES_PER_SPLIT = 10_000
-
-
-def word_columns(n: int) -> list[str]:
-    """The names of an n-gram's columns."""
-    return [f"w{place}" for place in range(1, n + 1)]
-
-
-def ranked_vocabulary(texts: DataFrame, exchange: Exchange) -> DataFrame:
-    """Every ``word`` and mark with its ``count``, and an ``id`` that rises as the count falls."""
-    packets = texts.mapInArrow(partial(_send_word_counts, exchange), PACKETS)
-    counts = per_shard(exchange.receive(packets), _add_up, "word string, count long")
-    ranked = stage(counts, "word-counts").orderBy(F.desc("count"), "word")
-    return ranked.select("word", (F.monotonically_increasing_id() + 1).alias("id"), "count")
+from closequarters.llm.arrays import Distinct, distinct, distinct_pairs
+from closequarters.llm.packets import Exchange, mixed, per_shard, unpack
+from closequarters.llm.sequences import NO_WORD, Block, Sequences
 
+# Bounds what every task holds. Any other n-gram begins under three millionths of all trigrams.
+MAX_CROWDED_GRAMS = 1_000_000
 
-@dataclass(frozen=True)
-class WordCounts:
-    """The count of any word from its id alone.
+_SAMPLES_PER_BLOCK = 400
+_SAMPLES_PER_SPLIT = 20
 
-    N tokens give fewer than the root of 2N different counts, so this fits in every task even
-    where the vocabulary does not.
-    """
 
-    first_ids: np.ndarray
-    counts: np.ndarray
+def word_columns(order: int) -> list[str]:
+    """The names of the columns that hold an n-gram's words."""
+    return [f"w{place}" for place in range(1, order + 1)]
+
+
+def by_length(grams: pa.Table) -> dict[int, pa.Table]:
+    """The n-grams of each ``n`` that occurs."""
+    return {n: grams.filter(pc.equal(grams["n"], n)) for n in pc.unique(grams["n"]).to_pylist()}
 
-    @classmethod
-    def of(cls, vocabulary: DataFrame) -> WordCounts:
-        """The steps of a ``ranked_vocabulary``."""
-        steps = vocabulary.groupBy("count").agg(F.min("id").alias("id")).toArrow().sort_by("id")
-        return cls(steps["id"].to_numpy(), steps["count"].to_numpy())
 
-    def __call__(self, ids: pa.ChunkedArray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, ids.to_numpy(), "right") - 1]
+def prefixes(words: list[np.ndarray]) -> Iterator[Distinct]:
+    """The distinct first words of some rows, then their distinct first two words, and so on."""
+    found = distinct(words[0].astype(np.int64))
+    yield found
+    for following in words[1:]:
+        found = distinct_pairs(found.numbers, following)
+        yield found
 
 
 @dataclass(frozen=True)
-class Sequences:
-    """A corpus as staged blocks of rows, each with the ``ids`` from its start to its end mark."""
+class Routes:
+    """The shards of one corpus's windows, by the sorted hashes of its ``crowded`` n-grams."""
 
-    blocks: DataFrame
     exchange: Exchange
+    order: int
+    crowded: np.ndarray
+    splits: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, vocabulary: DataFrame, exchange: Exchange) -> Sequences:
-        """Replace ``text`` by ids. The boolean ``is_training`` says which rows are counted."""
-        exploded = explode_words(texts, _marked_words, exchange)
-        known = exchange.spread(vocabulary.select("word", "id"), ["word"])
-        answers = exploded.words.cogroup(known).applyInArrow(partial(_find_ids, exchange), PACKETS)
-        packed = exploded.reassemble(answers, _pack_block, f"{PACKETS}, lengths array<long>")
-        return cls(stage(packed, "sequences"), exchange)
-
-    def occurrences(self, n: int) -> int:
-        """How many n-grams the training rows hold, repeats included."""
-        each = self.blocks.select(F.explode("lengths").alias("length")).where(f"length >= {n}")
-        return each.agg(F.sum(F.col("length") - n + 1)).first()[0] or 0
-
-    def count(self, n: int, word_counts: WordCounts, min_count: int) -> DataFrame:
-        """The training n-grams seen ``min_count`` times or more, with their ``count``.
-
-        ``last_count`` is the count of the last word on its own.
+    def of(cls, sequences: Sequences, exchange: Exchange, order: int) -> Routes:
+        """Sample the windows of ``order`` words."""
+        counted = sequences.map(partial(_sample, order), "hash long").groupBy("hash").count()
+        fullest = counted.where(F.col("count") >= _SAMPLES_PER_SPLIT).sort(F.desc("count"), "hash")
+        found = fullest.limit(MAX_CROWDED_GRAMS).toArrow().sort_by("hash")
+        splits = found["count"].to_numpy() // _SAMPLES_PER_SPLIT + 1
+        last = np.iinfo(np.int64).max
+        return cls(exchange, order, np.r_[found["hash"].to_numpy(), last], np.r_[splits, 1])
+
+    @property
+    def words(self) -> list[str]:
+        """The ``word_columns`` of this order."""
+        return word_columns(self.order)
+
+    def grams(self, words: Sequence, **values) -> pa.Table:
+        """The n-grams with these columns of ``words``, and further ``values``."""
+        padding = [np.full_like(words[0], NO_WORD)] * (self.order - len(words))
+        n = np.full(len(words[0]), len(words), np.int32)
+        return pa.table([*words, *padding, n, *values.values()], [*self.words, "n", *values])
+
+    def send_windows(self, windows: pa.Table) -> pa.Table:
+        """In a task: the packets that bring each window to its shard."""
+        first, width = self._spans(windows, np.full(len(windows), self.order, np.int8))
+        dealt = np.flatnonzero(width > 1)
+        first[dealt] += mixed(len(windows), dealt) % width[dealt]
+        return self.exchange.send(windows, first % self.exchange.shards)
+
+    def send_home(self, grams: pa.Table) -> pa.Table:
+        """In a task: the packets that bring all rows of an n-gram to one shard, its home."""
+        first, _ = self._spans(grams, grams["n"].to_numpy())
+        return self.exchange.send(grams, first % self.exchange.shards)
+
+    def send_to_windows(self, grams: pa.Table) -> pa.Table:
+        """In a task: the packets that bring each n-gram to every shard where it can occur."""
+        first, width = self._spans(grams, grams["n"].to_numpy())
+        copies = np.repeat(np.arange(len(grams)), width)
+        targets = (first + np.cumsum(width) - 1)[copies] - np.arange(len(copies))
+        return self.exchange.send(grams.take(copies), targets % self.exchange.shards)
+
+    def count(self, sequences: Sequences, singleton_order: int) -> GroupedData:
+        """Packets of partial ``count``s of the training n-grams, grouped by their home.
+
+        N-grams longer than ``singleton_order`` that are sure to occur just once are left out.
         """
-        send = partial(_send_gram_counts, n, word_counts, self.exchange)
-        shards = self.exchange.receive(self._packets().mapInArrow(send, PACKETS))
-        schema = ", ".join(f"{name} long" for name in [*word_columns(n), "count", "last_count"])
-        return per_shard(shards, partial(_total_grams, n, word_counts, min_count), schema)
-
-    def look_up(self, n: int, table: DataFrame) -> DataFrame:
-        """Packets that bring each block the rows of ``table`` for its distinct n-grams.
-
-        In place of its words a row then has ``n`` and ``slot``, the number from ``block_grams``.
-        """
-        asked = self._packets().mapInArrow(partial(_ask, n, self.exchange), PACKETS)
-        shards = self.exchange.receive(asked).cogroup(self.exchange.spread(table, word_columns(n)))
-        return shards.applyInArrow(partial(_answer, n, self.exchange), PACKETS)
-
-    def evaluate(
-        self,
-        answers: Sequence[DataFrame],
-        work: Callable[[pa.Table, pa.Table | None], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Call ``work`` with each block's rows and all that ``look_up`` found for it."""
-
-        def unpacked(block: pa.Table, found: pa.Table) -> pa.Table:
-            return work(unpack(block), unpack(found))
-
-        received = self.exchange.receive(reduce(DataFrame.union, answers))
-        return self._packets().groupBy("shard").cogroup(received).applyInArrow(unpacked, schema)
-
-    def _packets(self) -> DataFrame:
-        return self.blocks.select("shard", "packet")
-
-
-def block_grams(lists: pa.ListArray, order: int) -> Iterator[tuple[np.ndarray, Distinct]]:
-    """For n from 1 to ``order``: where in the flattened lists an n-gram ends, and which it is."""
-    words = distinct(lists.flatten().to_numpy())
-    has_next = np.ones(len(words.numbers), bool)
-    has_next[np.cumsum(lengths(lists)) - 1] = False
-    ends, grams = np.arange(len(has_next)), words
-    yield ends, grams
-    for _ in range(1, order):
-        goes_on = has_next[ends]
-        ends = ends[goes_on] + 1
-        grams = distinct_pairs(grams.numbers[goes_on], words.numbers[ends])
-        yield ends, grams
-
-
-def _marked_words(texts):
-    return split_words(pc.binary_join_element_wise(START, pc.ascii_lower(texts), END, " "))
-
-
-def _send_word_counts(exchange, batches):
-    for block in blocks(batches, exchange.block_bytes):
-        words, codes = coded(_marked_words(block["text"]))
-        counted = pa.table({"word": words, "count": np.bincount(codes)})
-        yield from exchange.send_by(counted, ["word"]).to_batches()
-
-
-def _add_up(packets):
-    rows = unpack(packets)
-    groups = rows.group_by(rows.drop_columns("count").column_names, use_threads=False)
-    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-
-
-def _find_ids(exchange, asked, vocabulary):
-    known = unpack(vocabulary) or pa.table({"word": [""], "id": [UNKNOWN_ID]})
-
-    def translate(words):
-        ids = known["id"].take(pc.index_in(words, known["word"])).fill_null(UNKNOWN_ID)
-        return as_lists(ids.combine_chunks(), np.ones(len(words), int))
-
-    return answer_words(translate, exchange, asked)
-
-
-def _pack_block(block, rows):
-    trained_on = lengths(rows["ids"].filter(rows["is_training"]))
-    return addressed([block], [pack(rows)]).append_column("lengths", pa.array([trained_on]))
-
-
-def _each_block(batches):
-    for batch in batches:
-        for row, number in enumerate(batch["shard"].to_pylist()):
-            yield number, unpack(batch.slice(row, 1))
-
-
-def _distinct_grams(ids, n):
-    lists = ids.combine_chunks()
-    *_, (ends, grams) = block_grams(lists, n)
-    flat, starts = lists.flatten().to_numpy(), ends[grams.first] - n + 1
-    return pa.table([flat[starts + place] for place in range(n)], word_columns(n)), grams.counts
-
-
-def _send_gram_counts(n, word_counts, exchange, batches):
-    """The n-grams of a rare first word stay together; those of a frequent one are spread."""
-    for _, rows in _each_block(batches):
-        grams, counts = _distinct_grams(rows["ids"].filter(rows["is_training"]), n)
-        splits = word_counts(grams["w1"]) // _OCCURRENCES_PER_SPLIT + 1
-        targets = (hash_rows(grams.select(["w1"])) + hash_rows(grams) % splits) % exchange.shards
-        counted = grams.append_column("count", pa.array(counts))
-        yield from exchange.send(counted, targets).to_batches()
-
-
-def _total_grams(n, word_counts, min_count, packets):
-    grams = _add_up(packets)
-    grams = grams.filter(pc.greater_equal(grams["count"], min_count))
-    return grams.append_column("last_count", pa.array(word_counts(grams[f"w{n}"])))
-
-
-def _ask(n, exchange, batches):
-    for number, rows in _each_block(batches):
-        grams, _ = _distinct_grams(rows["ids"], n)
-        asked = grams.append_column("block", pa.array(np.full(len(grams), number)))
-        asked = asked.append_column("slot", pa.array(np.arange(len(grams))))
-        yield from exchange.send_by(asked, word_columns(n)).to_batches()
-
-
-def _answer(n, exchange, asked_packets, table_packets):
-    asked, table = unpack(asked_packets), unpack(table_packets)
-    if asked is None or table is None:
-        return addressed([], [])
-    found = asked.join(table, word_columns(n), join_type="inner", use_threads=False)
-    rows = found.drop_columns([*word_columns(n), "block"]).combine_chunks()
-    rows = rows.append_column("n", pa.array(np.full(len(rows), n, np.int32)))
-    return exchange.send(rows, found["block"].to_numpy())
+        windows = self.exchange.receive(sequences.map(partial(_send_training_windows, self)))
+        return self.exchange.receive(per_shard(windows, partial(_count, self, singleton_order)))
+
+    def _spans(self, rows: pa.Table, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of the windows that begin with each n-gram, and how many they fill."""
+        words = [rows[name].to_numpy() for name in self.words]
+        hashes, at, splits = mixed(0, words[0]), np.arange(len(rows)), self.exchange.shards
+        first, width = hashes % self.exchange.shards, np.ones(len(rows), np.int64)
+        for depth in range(1, self.order + 1):
+            place = np.searchsorted(self.crowded, hashes)
+            is_crowded = self.crowded[place] == hashes
+            splits = np.minimum(self.splits[place], splits)[is_crowded]
+            hashes, at = hashes[is_crowded], at[is_crowded]
+            ends = n[at] == depth
+            width[at[ends]] += (self.order - depth + 1) * (splits[ends] - 1)
+            if depth < self.order:
+                at, splits = at[~ends], splits[~ends]
+                hashes = mixed(hashes[~ends], words[depth][at])
+                first[at] += hashes % splits
+        return first, width
+
+
+def _sample(order: int, block: Block) -> pa.Table:
+    random, size = np.random.default_rng(block.number), len(block.slots)
+    chosen = random.choice(size, min(_SAMPLES_PER_BLOCK, size), replace=False)
+    _, *hashes = accumulate((words[chosen] for words in block.windows(order)), mixed, initial=0)
+    return pa.table({"hash": np.concatenate(hashes)})
+
+
+def _send_training_windows(routes: Routes, block: Block) -> pa.Table:
+    is_training = block.rows["is_training"].to_numpy()[block.owner]
+    windows = [words[is_training] for words in block.windows(routes.order)]
+    return routes.send_windows(pa.table(windows, routes.words))
+
+
+def _count(routes: Routes, singleton_order: int, packets: pa.Table) -> pa.Table:
+    words, sent = [column.to_numpy() for column in unpack(packets).columns], []
+    for n, (first, counts, _) in enumerate(prefixes(words), start=1):
+        is_whole = words[n - 1][first] != NO_WORD
+        first, counts = first[is_whole], counts[is_whole]
+        if n > singleton_order:
+            *_, hashes = accumulate((ids[first] for ids in words[:n]), mixed, initial=0)
+            may_repeat = (counts > 1) | np.asarray(pc.is_in(hashes, pa.array(routes.crowded)))
+            first, counts = first[may_repeat], counts[may_repeat]
+        sent.append(routes.send_home(routes.grams([ids[first] for ids in words[:n]], count=counts)))
+    return pa.concat_tables(sent)

@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -24,19 +24,21 @@ from closequarters.llm.arrays import BLOCK_BYTES
 
 PACKETS = "shard long, packet binary"
 
+# Columns of these names change little from row to row, and are stored as differences.
+_STEADY_COLUMNS = ("block", "slot", "row", "n")
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack(rows: pa.Table) -> bytes:
-    """A table as compact bytes. A column named ``slot`` is expected to ascend."""
+    """A table as compact bytes."""
     encodings = {}
     for field in rows.schema:
         if pa.types.is_string(field.type):
             encodings[field.name] = "DELTA_LENGTH_BYTE_ARRAY"
         elif pa.types.is_list(field.type):
             encodings[f"{field.name}.list.element"] = "BYTE_STREAM_SPLIT"
-        elif field.name == "slot":
+        elif field.name in _STEADY_COLUMNS:
             encodings[field.name] = "DELTA_BINARY_PACKED"
         elif pa.types.is_integer(field.type):
             encodings[field.name] = "BYTE_STREAM_SPLIT"
@@ -48,9 +50,13 @@ def pack(rows: pa.Table) -> bytes:
 
 def unpack(packets: pa.Table | pa.RecordBatch) -> pa.Table | None:
     """The rows of all non-null packets as one table, or None if there is no packet."""
+    # Arrow would otherwise keep what the last shard used, beside what NumPy needs for this one.
+    pa.default_memory_pool().release_unused()
     buffers = [packet.as_buffer() for packet in packets["packet"] if packet.is_valid]
     tables = [pq.ParquetFile(buffer).read(use_threads=False) for buffer in buffers]
-    return pa.concat_tables(tables).combine_chunks() if tables else None
+    if not tables:
+        return None
+    return pa.concat_tables(tables, promote_options="permissive").combine_chunks()
 
 
 def addressed(shards: list[int] | np.ndarray, packets: list[bytes]) -> pa.Table:
@@ -59,16 +65,22 @@ def addressed(shards: list[int] | np.ndarray, packets: list[bytes]) -> pa.Table:
     return pa.table(columns)
 
 
-def hash_rows(keys: pa.Table) -> np.ndarray:
-    """A non-negative hash of each row of strings or integers, the same in every process."""
-    mixed = np.zeros(len(keys), np.uint64)
-    for column in keys.columns:
-        values = column.to_numpy()
-        if values.dtype == object:
-            values = pd.util.hash_array(values, categorize=False)
-        mixed = (mixed + values.astype(np.uint64)) * _ODD_MULTIPLIER
-        mixed ^= mixed >> np.uint64(29)
-    return (mixed >> np.uint64(8)).view(np.int64)
+def add_up(rows: pa.Table, keys: list[str]) -> pa.Table:
+    """One row per value of ``keys``, with the sum of each other column."""
+    amounts = rows.drop_columns(keys).column_names
+    totals = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in amounts])
+    return totals.rename_columns({f"{name}_sum": name for name in amounts}).combine_chunks()
+
+
+def mixed(hashes: np.ndarray | int, values: np.ndarray) -> np.ndarray:
+    """Non-negative ``hashes`` that take in further strings or integers, alike in every process."""
+    if values.dtype == object:
+        values = pd.util.hash_array(values, categorize=False)
+    result = np.add(values, hashes, dtype=np.uint64, casting="unsafe")
+    result *= _ODD_MULTIPLIER
+    result ^= result >> np.uint64(31)
+    result >>= np.uint64(2)
+    return result.view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -91,7 +103,8 @@ class Exchange:
 
     def send_by(self, rows: pa.Table, keys: list[str]) -> pa.Table:
         """In a task: the packets that bring rows with equal ``keys`` to one shard."""
-        return self.send(rows, hash_rows(rows.select(keys)) % self.shards)
+        hashes = reduce(mixed, (rows[name].to_numpy() for name in keys), 0)
+        return self.send(rows, hashes % self.shards)
 
     def send(self, rows: pa.Table, targets: np.ndarray, hop: int = 1) -> pa.Table:
         """In a task: the packets that bring each row to its target, any evenly spread number."""
@@ -130,6 +143,19 @@ def per_shard(
     return shards.applyInArrow(typed, schema)
 
 
+def per_packet(
+    packets: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str = PACKETS
+) -> DataFrame:
+    """Call ``work`` with each row of ``packets`` where it lies, without a shuffle."""
+
+    def each(batches):
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from work(batch.slice(row, 1)).to_batches()
+
+    return packets.mapInArrow(each, schema)
+
+
 def _send_all(exchange, keys, batches):
     held, size = [], 0
     for batch in batches:

@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -38,8 +39,12 @@ class ExplodedWords:
         self, answers: DataFrame, finish: Callable[[int, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``finish`` with each block's number and rows, which have ``ids`` for ``text``."""
+        return self.rejoin(answers, partial(_put_in_place, finish), schema)
+
+    def rejoin(self, answers: DataFrame, finish: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Call ``finish`` with each block's number, its rows' ``slots``, and each slot's ids."""
         together = self.layouts.cogroup(self.exchange.receive(answers))
-        return together.applyInArrow(partial(_reassemble, finish), schema)
+        return together.applyInArrow(partial(_rejoin, finish), schema)
 
 
 def explode_words(texts: DataFrame, split: Splitter, exchange: Exchange) -> ExplodedWords:
@@ -85,17 +90,19 @@ def _block_number(ordinal, layout, words):
     return int.from_bytes(digest.digest()[:8]) >> 1
 
 
-def _reassemble(finish, key, layout_packets, answer_packets):
+def _rejoin(finish, key, layout_packets, answer_packets):
     layout, answers = unpack(layout_packets), unpack(answer_packets)
     if layout is None and answers is None:
         return pa.table({})
-    positions = layout["slots"].combine_chunks() if layout else as_lists(np.int32([]), [])
-    slots = positions.flatten().to_numpy()
+    slots = pc.list_flatten(layout["slots"]).to_numpy() if layout else np.int32([])
     if slots.max(initial=-1) + 1 != len(answers or ()):
         raise RuntimeError("the input changed when a task was repeated; store it as a table first")
-    if answers is None:
-        ids = positions
-    else:
-        placed = answers.sort_by("slot")["ids"].combine_chunks().take(slots)
-        ids = as_lists(placed.flatten(), sums(owners(positions), lengths(placed), len(positions)))
-    return finish(key[0].as_py(), layout.drop_columns("slots").append_column("ids", ids))
+    ids = answers.sort_by("slot")["ids"] if answers else layout["slots"][:0]
+    return finish(key[0].as_py(), layout, ids.combine_chunks())
+
+
+def _put_in_place(finish, block, layout, ids):
+    positions = layout["slots"].combine_chunks()
+    placed = ids.take(positions.flatten())
+    lists = as_lists(placed.flatten(), sums(owners(positions), lengths(placed), len(positions)))
+    return finish(block, layout.drop_columns("slots").append_column("ids", lists))

@@ -8,17 +8,25 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from closequarters.llm import queries
 from closequarters.llm.katz import KatzModel, Smoothing
+from closequarters.llm.ngrams import Routes
+from closequarters.llm.packets import Exchange, per_shard, unpack
+from closequarters.llm.rows import texts_of
+from closequarters.llm.sequences import Sequences, ranked_vocabulary
 from tests.llm.corpus import awkward_rows, documents, lowered, words_of
 
 pytestmark = pytest.mark.side_by_side
 
 START, END = " start", " end"
 
+# One word, one pair before many different words, and one pair after them, each by the thousand.
+CROWD = [(1_001 + 4 * n, "la " * 600 + f"of the x{n} y{n % 7} in a " * 50) for n in range(60)]
+
 
 class PlainModel:
     """Katz backoff over dictionaries, with each weight summed from probabilities."""
@@ -87,7 +95,7 @@ def assert_same(found, expected) -> None:
     "smoothing", [Smoothing(), Smoothing(order=1), Smoothing(order=4, singleton_order=4)]
 )
 def test_scores_match_the_plain_model(spark, tmp_path, smoothing):
-    rows = awkward_rows() + [(n, chain(n, n)) for n in range(100)]
+    rows = awkward_rows() + [(n, chain(n, n)) for n in range(100)] + CROWD
     found = KatzModel(spark, str(tmp_path)).train_and_score(
         documents(spark, rows), F.col("doc_id") % 4 != 0, smoothing, block_bytes=60_000
     )
@@ -107,9 +115,9 @@ def test_a_stored_model_is_normalised_and_beats_unigrams_on_new_text(spark, tmp_
 
     def probability(gram):
         if gram in counts:
-            kept = counts[gram] - summary["deductions"][len(gram) - 1][min(counts[gram], 6)]
-            return kept / counts.get(gram[:-1], summary["tokens"])
-        return weights.get(gram[:-1], 1) * probability(gram[1:]) if gram[1:] else summary["unknown"]
+            kept = counts[gram] - summary.deductions[len(gram) - 1][min(counts[gram], 6)]
+            return kept / counts.get(gram[:-1], summary.tokens)
+        return weights.get(gram[:-1], 1) * probability(gram[1:]) if gram[1:] else summary.unknown
 
     outcomes = [None, *(word_id for word, word_id in ids.items() if word != "<S>")]
     assert len(weights) > 200
@@ -123,6 +131,19 @@ def test_a_stored_model_is_normalised_and_beats_unigrams_on_new_text(spark, tmp_
     assert held_out.score > 0.85 * held_out.base_score
 
 
+def test_no_frequent_word_pair_or_triple_fills_a_shard(spark):
+    rows = [(n, f"la la la la la la of the x{n} " * 20) for n in range(3_000)]
+    texts = texts_of(documents(spark, rows), F.lit(True).alias("is_training"))
+    exchange = Exchange.sized_for(texts, block_bytes=100_000)
+    sequences = Sequences.of(texts, ranked_vocabulary(texts, exchange), exchange)
+    routes = Routes.of(sequences, exchange, 3)
+    sent = sequences.map(lambda block: routes.send_windows(pa.table(block.windows(3), routes.words)))
+    sizes = per_shard(exchange.receive(sent), lambda x: pa.table({"n": [len(unpack(x))]}), "n long")
+    largest, total = sizes.agg(F.max("n"), F.sum("n")).first()
+    assert total == 3_000 * 182
+    assert largest < 1.5 * total / exchange.shards
+
+
 def test_good_turing_discounts_by_hand():
     taken = Smoothing(reliable_count=2).deductions(2, {1: 100, 2: 25, 3: 10, 4: 500})
     assert taken == pytest.approx([0, 1 - 0.2 / 0.7, 2 - 2 * 0.3 / 0.7, 0.05])
