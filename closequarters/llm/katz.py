@@ -29,11 +29,11 @@ from closequarters.llm.katz_estimation import (
 )
 from closequarters.llm.katz_scoring import score_sequences
 from closequarters.llm.ngrams import Routes, word_columns
-from closequarters.llm.packets import Exchange, per_packet, releasing_shuffles, unpack
+from closequarters.llm.packets import per_packet, releasing_shuffles, unpack
 from closequarters.llm.rows import texts_of
-from closequarters.llm.sequences import Sequences, WordCounts, ranked_vocabulary
+from closequarters.llm.sequences import Sequences, WordCounts, ranked_vocabulary, tokenise
 from closequarters.sources.folders import Folder, literal_path
-from closequarters.sources.scratch import scratch_scope
+from closequarters.sources.scratch import scratch_folder, scratch_scope
 
 _SUMMARY = "model.json"
 
@@ -71,12 +71,9 @@ class KatzModel:
         empty text is just its end mark. Null ids and repeated rows come back as they are, other
         columns are ignored, and an empty table gives an empty result.
         """
-        texts = texts_of(docs, F.lit(False).alias("is_training"))
         with releasing_shuffles(self.spark):
-            exchange = Exchange.sized_for(texts, block_bytes)
-            sequences = Sequences.of(texts, self.vocabulary(), exchange)
-            routes = Routes.of(sequences, exchange, len(self.summary.deductions))
-            return self._score(sequences, routes).drop("is_training")
+            order = len(self.summary.deductions)
+            return self._score(*self._encode(docs, None, order, block_bytes)).drop("is_training")
 
     def train(
         self, docs: DataFrame, smoothing: Smoothing = Smoothing(), block_bytes: int = BLOCK_BYTES
@@ -100,15 +97,23 @@ class KatzModel:
         with releasing_shuffles(self.spark):
             return self._score(*self._train(docs, is_training, smoothing, block_bytes))
 
+    def _encode(
+        self, docs: DataFrame, is_training: Column | None, order: int, block_bytes: int
+    ) -> tuple[Sequences, Routes]:
+        """Turn texts into ids. With ``is_training``, first learn the vocabulary from those rows."""
+        texts = texts_of(docs, F.lit(is_training).eqNullSafe(True).alias("is_training"))
+        folder = scratch_folder(self.spark, "sequences")
+        with scratch_scope():
+            tokens = tokenise(texts, block_bytes)
+            if is_training is not None:
+                self._write("vocabulary", ranked_vocabulary(tokens))
+            sequences = Sequences.of(tokens, self.vocabulary(), folder)
+        return sequences, Routes.of(sequences, tokens.exchange, order)
+
     def _train(
         self, docs: DataFrame, is_training: Column, smoothing: Smoothing, block_bytes: int
     ) -> tuple[Sequences, Routes]:
-        texts = texts_of(docs, is_training.eqNullSafe(True).alias("is_training"))
-        exchange = Exchange.sized_for(texts, block_bytes)
-        with scratch_scope():
-            self._write("vocabulary", ranked_vocabulary(texts.where("is_training"), exchange))
-        sequences = Sequences.of(texts, self.vocabulary(), exchange)
-        routes = Routes.of(sequences, exchange, smoothing.order)
+        sequences, routes = self._encode(docs, is_training, smoothing.order, block_bytes)
         with scratch_scope():
             grams, summary = count_grams(sequences, self.vocabulary(), routes, smoothing)
             self._write("grams", grams, "order")

@@ -131,8 +131,11 @@ def _stored(received, by_order):
 
 def _total_counts(smoothing, word_counts, tokens, packets):
     """The ``frequencies`` say how many n-grams have each count; at zero is the sum of counts."""
-    parts, by_order, frequencies = unpack(packets), {}, []
-    for n, grams in by_length(add_up(parts, parts.drop_columns("count").column_names)).items():
+    rows, by_order, frequencies = unpack(packets), {}, []
+    is_partial, rows = rows["is_partial"], rows.drop_columns("is_partial")
+    totals = add_up(rows.filter(is_partial), rows.drop_columns("count").column_names)
+    whole = pa.concat_tables([rows.filter(pc.invert(is_partial)), totals])
+    for n, grams in by_length(whole).items():
         grams = grams.filter(pc.greater(grams["count"], int(n > smoothing.singleton_order)))
         if n <= 2:
             suffix = word_counts(grams["w2"].to_numpy()) if n == 2 else np.full(len(grams), tokens)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from closequarters.llm.arrays import Distinct, distinct, distinct_pairs
+from closequarters.llm.arrays import Distinct, distinct_pairs
 from closequarters.llm.packets import Exchange, mixed, per_shard, unpack
 from closequarters.llm.sequences import NO_WORD, Block, Sequences
 
@@ -44,7 +44,10 @@ def by_length(grams: pa.Table) -> dict[int, pa.Table]:
 
 def prefixes(words: list[np.ndarray]) -> Iterator[Distinct]:
     """The distinct first words of some rows, then their distinct first two words, and so on."""
-    found = distinct(words[0].astype(np.int64))
+    # A shard has few first words, so a hash table numbers them faster than sorting does.
+    numbers = pa.array(words[0]).dictionary_encode().indices.to_numpy()
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+    found = Distinct(first, np.bincount(numbers), numbers)
     yield found
     for following in words[1:]:
         found = distinct_pairs(found.numbers, following)
@@ -53,11 +56,11 @@ def prefixes(words: list[np.ndarray]) -> Iterator[Distinct]:
 
 @dataclass(frozen=True)
 class Routes:
-    """The shards of one corpus's windows, by the sorted hashes of its ``crowded`` n-grams."""
+    """The shards of one corpus's windows, by the hashes of its ``crowded`` n-grams."""
 
     exchange: Exchange
     order: int
-    crowded: np.ndarray
+    crowded: pa.Array
     splits: np.ndarray
 
     @classmethod
@@ -65,10 +68,9 @@ class Routes:
         """Sample the windows of ``order`` words."""
         counted = sequences.map(partial(_sample, order), "hash long").groupBy("hash").count()
         fullest = counted.where(F.col("count") >= _SAMPLES_PER_SPLIT).sort(F.desc("count"), "hash")
-        found = fullest.limit(MAX_CROWDED_GRAMS).toArrow().sort_by("hash")
+        found = fullest.limit(MAX_CROWDED_GRAMS).toArrow()
         splits = found["count"].to_numpy() // _SAMPLES_PER_SPLIT + 1
-        last = np.iinfo(np.int64).max
-        return cls(exchange, order, np.r_[found["hash"].to_numpy(), last], np.r_[splits, 1])
+        return cls(exchange, order, found["hash"].combine_chunks(), splits)
 
     @property
     def words(self) -> list[str]:
@@ -101,8 +103,9 @@ class Routes:
         return self.exchange.send(grams.take(copies), targets % self.exchange.shards)
 
     def count(self, sequences: Sequences, singleton_order: int) -> GroupedData:
-        """Packets of partial ``count``s of the training n-grams, grouped by their home.
+        """Packets of the training n-grams with their ``count``, grouped by their home.
 
+        A crowded n-gram has a row that ``is_partial`` from each shard that saw it.
         N-grams longer than ``singleton_order`` that are sure to occur just once are left out.
         """
         windows = self.exchange.receive(sequences.map(partial(_send_training_windows, self)))
@@ -111,13 +114,14 @@ class Routes:
     def _spans(self, rows: pa.Table, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of the windows that begin with each n-gram, and how many they fill."""
         words = [rows[name].to_numpy() for name in self.words]
-        hashes, at, splits = mixed(0, words[0]), np.arange(len(rows)), self.exchange.shards
+        hashes, at = mixed(0, words[0]), np.arange(len(rows))
+        splits = np.broadcast_to(self.exchange.shards, len(rows))
         first, width = hashes % self.exchange.shards, np.ones(len(rows), np.int64)
         for depth in range(1, self.order + 1):
-            place = np.searchsorted(self.crowded, hashes)
-            is_crowded = self.crowded[place] == hashes
-            splits = np.minimum(self.splits[place], splits)[is_crowded]
-            hashes, at = hashes[is_crowded], at[is_crowded]
+            place = pc.index_in(hashes, self.crowded).fill_null(-1).to_numpy()
+            found = np.flatnonzero(place >= 0)
+            splits = np.minimum(self.splits[place[found]], splits[found])
+            hashes, at = hashes[found], at[found]
             ends = n[at] == depth
             width[at[ends]] += (self.order - depth + 1) * (splits[ends] - 1)
             if depth < self.order:
@@ -143,11 +147,9 @@ def _send_training_windows(routes: Routes, block: Block) -> pa.Table:
 def _count(routes: Routes, singleton_order: int, packets: pa.Table) -> pa.Table:
     words, sent = [column.to_numpy() for column in unpack(packets).columns], []
     for n, (first, counts, _) in enumerate(prefixes(words), start=1):
-        is_whole = words[n - 1][first] != NO_WORD
-        first, counts = first[is_whole], counts[is_whole]
-        if n > singleton_order:
-            *_, hashes = accumulate((ids[first] for ids in words[:n]), mixed, initial=0)
-            may_repeat = (counts > 1) | np.asarray(pc.is_in(hashes, pa.array(routes.crowded)))
-            first, counts = first[may_repeat], counts[may_repeat]
-        sent.append(routes.send_home(routes.grams([ids[first] for ids in words[:n]], count=counts)))
+        grams = [ids[first] for ids in words[:n]]
+        is_partial = np.asarray(pc.is_in(reduce(mixed, grams, 0), routes.crowded))
+        kept = (grams[-1] != NO_WORD) & ((counts > 1) | is_partial | (n <= singleton_order))
+        values = {"count": counts[kept], "is_partial": is_partial[kept]}
+        sent.append(routes.send_home(routes.grams([ids[kept] for ids in grams], **values)))
     return pa.concat_tables(sent)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.llm.arrays import as_lists, blocks, coded, lengths, owners, split_words
+from closequarters.llm.arrays import as_lists, lengths, owners, split_words
 from closequarters.llm.packets import (
     PACKETS,
     Exchange,
@@ -24,7 +24,7 @@ from closequarters.llm.packets import (
     per_shard,
     unpack,
 )
-from closequarters.llm.word_shuffle import answer_words, explode_words
+from closequarters.llm.word_shuffle import ExplodedWords, answer_words, explode_words
 from closequarters.sources.scratch import stage
 
 # Words have no capital A to Z, so none can be taken for these marks.
@@ -34,10 +34,15 @@ START, END = "<S>", "</S>"
 NO_WORD = 0
 
 
-def ranked_vocabulary(texts: DataFrame, exchange: Exchange) -> DataFrame:
-    """Every ``word`` and mark with its ``count``, and as ``id`` its rank from the commonest."""
-    shards = exchange.receive(texts.mapInArrow(partial(_send_word_counts, exchange), PACKETS))
-    counts = per_shard(shards, lambda x: add_up(unpack(x), ["word"]), "word string, count long")
+def tokenise(texts: DataFrame, block_bytes: int) -> ExplodedWords:
+    """The words of each ``text`` between its two marks, counted where ``is_training``."""
+    exchange = Exchange.sized_for(texts, block_bytes)
+    return explode_words(texts, _marked_words, exchange, count_where="is_training")
+
+
+def ranked_vocabulary(tokens: ExplodedWords) -> DataFrame:
+    """Every counted ``word`` and mark with its ``count``, and as ``id`` its rank by that."""
+    counts = per_shard(tokens.words, _count_words, "word string, count long")
     ranked = stage(counts, "word-counts").orderBy(F.desc("count"), "word")
     # Such an id holds the partition in its high bits and the place within it in the low ones.
     ranked = stage(ranked.withColumn("id", F.monotonically_increasing_id()), "ranked-words")
@@ -94,13 +99,14 @@ class Sequences:
     blocks: DataFrame
 
     @classmethod
-    def of(cls, texts: DataFrame, vocabulary: DataFrame, exchange: Exchange) -> Sequences:
-        """Replace ``text`` by ids. The boolean ``is_training`` says which rows are counted."""
-        exploded = explode_words(texts, _marked_words, exchange)
-        known = exchange.spread(vocabulary.select("word", "id"), ["word"])
-        answers = exploded.words.cogroup(known).applyInArrow(partial(_find_ids, exchange), PACKETS)
+    def of(cls, tokens: ExplodedWords, vocabulary: DataFrame, folder: str) -> Sequences:
+        """Replace the words by their ids, and write the result to the empty ``folder``."""
+        known = tokens.exchange.spread(vocabulary.select("word", "id"), ["word"])
+        find_ids = partial(_find_ids, tokens.exchange)
+        answers = tokens.words.cogroup(known).applyInArrow(find_ids, PACKETS)
         schema = f"{PACKETS}, ids binary, lengths array<long>"
-        return cls(stage(exploded.rejoin(answers, _pack_block, schema), "sequences"))
+        tokens.rejoin(answers, _pack_block, schema).write.mode("append").parquet(folder)
+        return cls(vocabulary.sparkSession.read.schema(schema).parquet(folder))
 
     def occurrences(self, n: int) -> int:
         """How many n-grams the training rows hold, repeats included."""
@@ -120,11 +126,11 @@ def _marked_words(texts):
     return split_words(pc.binary_join_element_wise(START, pc.ascii_lower(texts), END, " "))
 
 
-def _send_word_counts(exchange, batches):
-    for block in blocks(batches, exchange.block_bytes):
-        words, codes = coded(_marked_words(block["text"]))
-        counted = pa.table({"word": words, "count": np.bincount(codes)})
-        yield from exchange.send_by(counted, ["word"]).to_batches()
+def _count_words(packets):
+    words = unpack(packets)
+    if words is None:
+        return pa.table({})
+    return add_up(words.select(["word", "count"]).filter(pc.greater(words["count"], 0)), ["word"])
 
 
 def _find_ids(exchange, asked, vocabulary):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from closequarters.llm.arrays import as_lists, blocks, coded, lengths, owners, sums
 from closequarters.llm.packets import PACKETS, Exchange, addressed, pack, unpack
+from closequarters.sources.scratch import stage
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 Translator = Callable[[pa.Array], pa.ListArray]
@@ -47,9 +48,17 @@ class ExplodedWords:
         return together.applyInArrow(partial(_rejoin, finish), schema)
 
 
-def explode_words(texts: DataFrame, split: Splitter, exchange: Exchange) -> ExplodedWords:
-    """Split every ``text`` into words; the other columns, of plain types, stay in the layout."""
-    exploded = texts.mapInArrow(partial(_explode, split, exchange), f"{PACKETS}, is_layout boolean")
+def explode_words(
+    texts: DataFrame, split: Splitter, exchange: Exchange, count_where: str | None = None
+) -> ExplodedWords:
+    """Split every ``text`` into words; the other columns, of plain types, stay in the layout.
+
+    With the boolean column ``count_where``, each word carries its ``count`` in those rows of its
+    block. The result is then staged, so that words can be counted before they are translated.
+    """
+    explode = partial(_explode, split, exchange, count_where)
+    exploded = texts.mapInArrow(explode, f"{PACKETS}, is_layout boolean")
+    exploded = stage(exploded, "words") if count_where else exploded
     # Both halves read this one shuffle, so the texts are split once. Each blanks the other's
     # packets, because a filter would be pushed below the shuffle and make two of it.
     shuffled, is_layout = exploded.repartition("shard"), F.col("is_layout")
@@ -68,7 +77,7 @@ def answer_words(translate: Translator, exchange: Exchange, packets: pa.Table) -
     return exchange.send(pa.table({"slot": asked["slot"], "ids": ids}), asked["block"].to_numpy())
 
 
-def _explode(split, exchange, batches):
+def _explode(split, exchange, count_where, batches):
     for ordinal, block in enumerate(blocks(batches, exchange.block_bytes)):
         lists = split(block["text"])
         words, slots = coded(lists)
@@ -76,6 +85,9 @@ def _explode(split, exchange, batches):
         layout = pack(pa.table(block.drop_columns("text")).append_column("slots", positions))
         number = _block_number(ordinal, layout, words)
         asked = {"word": words, "block": np.full(len(words), number), "slot": np.arange(len(words))}
+        if count_where:
+            is_counted = np.repeat(np.asarray(block[count_where]), lengths(lists))
+            asked["count"] = sums(slots[is_counted], None, len(words))
         halves = exchange.send_by(pa.table(asked), ["word"]), addressed([number], [layout])
         for is_layout, half in enumerate(halves):
             marks = pa.array(np.full(len(half), is_layout, bool))

@@ -48,7 +48,8 @@ def awkward_rows() -> list[tuple]:
         " \t\r\n\x0b\x0c",
         "one",
         "Two WORDS",
-        "  It's  İSTANBUL, ΟΔΟΣ and Kelvin;\u00a0no\u2003split \x1c\x85 here\x00 🙂🙂 漢字 \n\n",
+        "  It's  İSTANBUL, ΟΔΟΣ and Kelvin;"
+        "\u00a0no\u2003split \x1c\x85 here\x00 🙂🙂 漢字 \n\n",
         "<S> </S> <|endoftext|> 12345 we'll   tabs\t\tend ",
         "a a a a a a a a a a a a\na a\na a",
         "x" * 30_000,

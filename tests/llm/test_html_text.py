@@ -27,7 +27,7 @@ PAGES = {
     "visible again": ('<div style="visibility:hidden">a<b style="visibility:visible">b', "b"),
     "closed details": ("<details><summary>a</summary>b</details><dialog>c</dialog>", "a"),
     "open details": ("<details open><summary>a</summary>b</details>", "a\nb"),
-    "display": ('a<span style="display:block">b</span><p style="display:inline">c</p>d', "a\nb\ncd"),
+    "display": ('a<i style="display:block">b</i><p style="display:inline">c</p>d', "a\nb\ncd"),
     "drawing": ("<svg><title>a</title><defs/><text>b</text></svg>", "b"),
     "preformatted": ("a<pre>\n  x\n\n    y  z</pre>", "a\n\n  x\n\n    y  z"),
     "lists": (
@@ -84,7 +84,8 @@ def test_any_soup_of_visible_tags_shows_each_word_once(tags):
 def test_awkward_rows(spark):
     rows = [(1, None, None), (None, "u", ""), *[(2, "u", "<title> A &lt; </title>b")] * 2]
     rows.append((3, "u", "<p>word</p>" * 50_000))
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    pages = with_clashing_columns(pages)
     expected = [(1, None, None, ""), (None, "u", None, ""), *[(2, "u", "A <", "b")] * 2]
     expected.append((3, "u", None, "\n\n".join(["word"] * 50_000)))
     assert bag(extract_text(pages.withColumn("text", pages.url))) == bag(expected)

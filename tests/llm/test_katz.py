@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from closequarters.llm import queries
 from closequarters.llm.katz import KatzModel, Smoothing
 from closequarters.llm.ngrams import Routes
-from closequarters.llm.packets import Exchange, per_shard, unpack
+from closequarters.llm.packets import per_shard, unpack
 from closequarters.llm.rows import texts_of
-from closequarters.llm.sequences import Sequences, ranked_vocabulary
+from closequarters.llm.sequences import Sequences, ranked_vocabulary, tokenise
 from tests.llm.corpus import awkward_rows, documents, lowered, words_of
 
 pytestmark = pytest.mark.side_by_side
@@ -131,13 +131,13 @@ def test_a_stored_model_is_normalised_and_beats_unigrams_on_new_text(spark, tmp_
     assert held_out.score > 0.85 * held_out.base_score
 
 
-def test_no_frequent_word_pair_or_triple_fills_a_shard(spark):
+def test_no_frequent_word_pair_or_triple_fills_a_shard(spark, tmp_path):
     rows = [(n, f"la la la la la la of the x{n} " * 20) for n in range(3_000)]
     texts = texts_of(documents(spark, rows), F.lit(True).alias("is_training"))
-    exchange = Exchange.sized_for(texts, block_bytes=100_000)
-    sequences = Sequences.of(texts, ranked_vocabulary(texts, exchange), exchange)
-    routes = Routes.of(sequences, exchange, 3)
-    sent = sequences.map(lambda block: routes.send_windows(pa.table(block.windows(3), routes.words)))
+    tokens = tokenise(texts, block_bytes=100_000)
+    sequences = Sequences.of(tokens, ranked_vocabulary(tokens), str(tmp_path))
+    routes = Routes.of(sequences, exchange := tokens.exchange, 3)
+    sent = sequences.map(lambda x: routes.send_windows(pa.table(x.windows(3), routes.words)))
     sizes = per_shard(exchange.receive(sent), lambda x: pa.table({"n": [len(unpack(x))]}), "n long")
     largest, total = sizes.agg(F.max("n"), F.sum("n")).first()
     assert total == 3_000 * 182
