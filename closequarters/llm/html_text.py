@@ -25,6 +25,7 @@ from closequarters.llm.rows import whole_text
 MAX_INDENT = 40
 MAX_COLUMN_WIDTH = 60
 MAX_COLUMN_SPAN = 20
+MAX_ALIGNED_NESTING = 8
 
 # Element names by how a browser's default style sheet shows them.
 _UNSHOWN = frozenset(
@@ -33,6 +34,7 @@ _UNSHOWN = frozenset(
 )
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
+_ON_OWN_LINES = BLOCKS | {"caption", "option", "td", "th"}
 _INDENTED = frozenset(("blockquote", "dd"))
 
 _SPACES = re.compile(r"[\t\n\f\r ]{2,}|[\t\n\f\r]")
@@ -78,6 +80,7 @@ class _Style(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     markers: Iterator[str] | None = None
+    tables: int = 0
 
 
 class _Canvas:
@@ -136,6 +139,8 @@ def _style_within(element: Element, style: _Style) -> _Style | None:
         style = style._replace(visible=declared["visibility"] == "visible")
     if tag in _PREFORMATTED or declared.get("white-space", "").startswith("pre"):
         style = style._replace(preformatted=True)
+    if tag == "table":
+        return style._replace(tables=style.tables + 1)
     if tag == "ol":
         numbers = itertools.count(_number(element, "start"))
         return style._replace(markers=map("{}. ".format, numbers))
@@ -156,8 +161,7 @@ def _lay_out(element: Element, canvas: _Canvas, outer: _Style) -> Iterator:
     if tag == "details" and "open" not in element.attributes:
         children = [child for child in children if getattr(child, "tag", "") == "summary"][:1]
     display = _declarations(element).get("display")
-    is_block = tag in BLOCKS or tag == "option"
-    is_block = not display.startswith(("inline", "contents")) if display else is_block
+    is_block = not display.startswith(("inline", "contents")) if display else tag in _ON_OWN_LINES
     gap, indent = tag in _SPACED and not (tag in LISTS and outer.markers), canvas.indent
     if is_block:
         canvas.end_block(gap)
@@ -165,7 +169,7 @@ def _lay_out(element: Element, canvas: _Canvas, outer: _Style) -> Iterator:
     if is_block and tag == "li":
         canvas.marker = next(outer.markers) if outer.markers else "* "
         canvas.indent += len(canvas.marker)
-    if tag == "table":
+    if tag == "table" and style.tables <= MAX_ALIGNED_NESTING:
         yield from _lay_out_table(element, canvas, style)
     else:
         for child in children:
@@ -193,7 +197,6 @@ def _lay_out_table(table: Element, canvas: _Canvas, style: _Style) -> Iterator:
     for part, inner in _shown(table, style):
         if part.tag == "caption":
             yield _lay_out(part, canvas, style)
-            canvas.end_block()
         else:
             rows += _shown(part, inner) if part.tag in SECTIONS else [(part, inner)]
     for number, (row, inner) in enumerate(rows):

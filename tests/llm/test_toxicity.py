@@ -56,7 +56,8 @@ def test_the_risk_on_harmless_text_is_not_driven_below_zero():
     """Memorising the examples by terms of their own would take an unclipped estimate to -0.5."""
     toxic = pa.array([[number] for number in range(20)])
     unlabelled = pa.array([[]] * 200, pa.list_(pa.int64()))
-    *weights, bias = toxicity.minimise_risk(toxic, unlabelled, 20, 0.5, toxicity.Training())
+    all_terms_shown = toxicity.Training(dropout=0)
+    *weights, bias = toxicity.minimise_risk(toxic, unlabelled, 20, 0.5, all_terms_shown)
     on_toxic, on_all = (1 / (1 + np.exp(-x)) for x in (np.array(weights) + bias, bias))
     assert on_all - 0.5 * on_toxic.mean() > -0.05
 
