@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closequarters.operators.skew import greatest_above
+
 COPIES_PER_TASK = 100_000
 
 
@@ -24,8 +26,8 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 
 
 def most_copies(rows: DataFrame) -> int:
-    """The greatest ``copies`` of any row."""
-    return rows.agg(F.max("copies")).first()[0] or 0
+    """A bound on the ``copies`` of any staged row, for ``expand_copies``."""
+    return greatest_above(rows, "copies", COPIES_PER_TASK) or COPIES_PER_TASK
 
 
 def expand_copies(rows: DataFrame, at_most: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import MINUTE_S, buckets_around, shifted, time_bucket
-from closequarters.operators.skew import lookup_join, tiled_join
+from closequarters.operators.skew import fits_broadcast, lookup_join, tiled_join
 
 TILE_ROWS = 20_000
 
@@ -36,16 +36,16 @@ class Windows:
         """One row per window and row in it, with the columns of both.
 
         Rows that are not limited to a few per second need a ``row_id``, by which crowded windows
-        are then spread over several tasks.
+        are then spread over several tasks. So are the windows of a key that has very many.
         """
         keys = [*self.keys, "window_bucket"]
         rows = rows.withColumn("window_bucket", time_bucket("ts", self._bucket_s))
         windows = self._in_buckets(self._bucket_s)
-        if row_id:
-            spread = F.xxhash64(row_id), F.xxhash64(*self.moments.columns)
+        if row_id or not fits_broadcast(self.moments):
+            spread = F.xxhash64(row_id or "ts"), F.xxhash64(*self.moments.columns)
             met = tiled_join(rows, windows, keys, spread, TILE_ROWS)
         else:
-            met = rows.join(windows, keys)
+            met = rows.join(F.broadcast(windows), keys)
         start, end = shifted(self.anchor, -self.before_s), shifted(self.anchor, self.after_s)
         return met.where(F.col("ts").between(start, end)).drop("window_bucket")
 
@@ -53,14 +53,14 @@ class Windows:
         """Each row whose time bucket touches a window, once: a cheap superset of those in one."""
         bucket_s = bucket_s or self._bucket_s
         keys = [*self.keys, "window_bucket"]
-        wanted = self._in_buckets(bucket_s).select(*keys).distinct()
+        wanted = self._in_buckets(bucket_s).select(*keys)
         bucketed = rows.withColumn("window_bucket", time_bucket("ts", bucket_s))
         moments = self.moments.select(*self.keys, self.anchor)
         return lookup_join(bucketed, wanted, keys, "left_semi", moments).drop("window_bucket")
 
     def histories(self, rows: DataFrame) -> DataFrame:
         """All rows, at any time, of the keys that have a window."""
-        return lookup_join(rows, self.moments.select(*self.keys).distinct(), self.keys, "left_semi")
+        return lookup_join(rows, self.moments.select(*self.keys), self.keys, "left_semi")
 
     @property
     def _bucket_s(self) -> int:

@@ -26,12 +26,16 @@ _REACH_SLACK = 1.000001
 
 @dataclass(frozen=True)
 class Reach:
-    """How far a probe looks, either way. With ``seconds`` of 0 it stays in its own time bucket."""
+    """How far a probe looks, either way. With ``seconds`` of 0 it stays in its own time bucket.
+
+    Where every row is a probe, each need look only ``northward``; the rest will look at it.
+    """
 
     lat: Column
     lon: Column
     seconds: int
     bucket_s: int
+    northward: bool = False
 
     def own_cell(self) -> dict[str, Column]:
         """The coordinates of the cell that holds a row."""
@@ -44,7 +48,8 @@ class Reach:
         """For each coordinate of ``own_cell``, the array of its values within reach of a row."""
         cells = {"grid_t": buckets_around("ts", self.seconds, self.seconds, self.bucket_s)}
         for axis, degrees in (("lat", self.lat), ("lon", self.lon)):
-            ends = (F.col(axis) + degrees * sign * _REACH_SLACK for sign in (-1, 1))
+            signs = (0, 1) if self.northward and axis == "lat" else (-1, 1)
+            ends = (F.col(axis) + degrees * sign * _REACH_SLACK for sign in signs)
             first, last = (F.floor(end / (degrees * _CELL_REACHES)) for end in ends)
             cells[f"grid_{axis}"] = F.sequence(first, last)
         return cells
@@ -145,15 +150,17 @@ def near_pairs(
     at_lat = settings.region.center_lat if band_lat is None else band_lat
     band = metres_to_degrees(settings.proximity_m, at_lat)
     if settings.across_buckets and settings.bucket_s > 1:
-        reach = Reach(*band, settings.bucket_s - 1, settings.bucket_s * _CELL_REACHES)
+        reach = Reach(*band, settings.bucket_s - 1, settings.bucket_s * _CELL_REACHES, not between)
     else:
-        reach = Reach(*band, 0, settings.bucket_s)
+        reach = Reach(*band, 0, settings.bucket_s, not between)
 
-    # Two fixes that both pass both tests meet twice, once each way; the ascending one is kept.
+    # Two fixes that both pass both tests can meet twice, once each way; one of those is kept.
+    ascending = "mmsi_p < mmsi_h"
     met = grid_join(probes, homes, fixes, reach, keys).where(
-        "mmsi_p < mmsi_h OR NOT (both_kinds_p AND both_kinds_h)"
+        f"{ascending} OR NOT (both_kinds_p AND both_kinds_h)"
+        if between
+        else f"lat_p < lat_h OR lat_p = lat_h AND {ascending}"
     )
-    ascending = "mmsi_p < mmsi_h" if between else "true"
     pairs = met.selectExpr(
         *by,
         *[f"if({ascending}, {name}_p, {name}_h) AS {name}_a" for name in columns],

@@ -1,4 +1,4 @@
-"""Ranks for a short list of rows, and percentiles, without sorting the table that they come from."""
+"""Ranks for a few rows, and percentiles, without sorting the table that they come from."""
 
 from __future__ import annotations
 

@@ -113,6 +113,8 @@ class EncounterSearch:
 
     def closest(self) -> EncounterSearch:
         """The search narrowed to the one case, per group of ``by``, with the least raw distance."""
+        if not self.by:
+            return self.narrowed_to(self.matches.select(*MATCH_ORDER).sort(*MATCH_ORDER).limit(1))
         best = self.matches.groupBy(*self.by).agg(F.min(F.struct(*MATCH_ORDER)).alias("best"))
         return self.narrowed_to(best.select(*self.by, "best.*"))
 

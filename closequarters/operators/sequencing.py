@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import HOUR_S, time_bucket
 from closequarters.functions.geo import angular_difference
-from closequarters.operators.cleaning import FIX_COLUMNS
+from closequarters.operators.cleaning import FIX_COLUMNS, stage_fixes
 from closequarters.operators.copies import expand_copies, most_copies
 from closequarters.operators.intervals import Windows
-from closequarters.operators.skew import crowded_keys
+from closequarters.operators.skew import crowded_keys, greatest_above
+from closequarters.sources.scratch import stage
 
 # Fixes of one second are ordered by their values, so no result depends on the order of arrival.
 TRACK_ORDER = FIX_COLUMNS[1:]
@@ -41,19 +42,19 @@ def sequence_fixes(
     sliced = fixes.withColumn("hour", time_bucket("ts", HOUR_S))
     history = around.histories(sliced) if around else sliced
     wanted = around.narrow(sliced, HOUR_S) if around else sliced
-    rows = wanted.unionByName(_seeds(history, vessel, "hour"), allowMissingColumns=True)
+    hours = stage(_seeds(history, vessel, "hour"), "hours")
+    rows, slices = _led_by(hours, wanted), [*vessel, "hour"]
 
-    slices = [*vessel, "hour"]
     finer_cuts = {
         "second": F.unix_seconds("ts"),
         "strip": F.floor(F.col("lat") * _STRIPS_PER_DEGREE),
     }
-    for name, cut in finer_cuts.items():
-        crowded = crowded_keys(sliced, slices, SLICE_ROWS)
+    for name, cut in finer_cuts.items() if greatest_above(hours, "size", SLICE_ROWS) else ():
+        crowded = crowded_keys(wanted, slices, SLICE_ROWS)
         if crowded is None:
             break
-        sliced, rows = (_cut(table, crowded, slices, name, cut) for table in (sliced, rows))
-        rows = rows.unionByName(_seeds(rows, slices, name), allowMissingColumns=True)
+        wanted, rows = (_cut(table, crowded, slices, name, cut) for table in (wanted, rows))
+        rows = _led_by(_seeds(rows, slices, name), rows)
         slices.append(name)
 
     track = Window.partitionBy(*slices).orderBy(*TRACK_ORDER)
@@ -67,15 +68,24 @@ def sequence_fixes(
 
 
 def _seeds(rows: DataFrame, parent: Sequence[str], cut: str) -> DataFrame:
-    """One row per slice: the last fix of the slice before it, weighing as all earlier fixes."""
+    """One row per slice: the last fix of the slice before it, weighing as all earlier fixes.
+
+    ``size`` is the number of the slice's own rows.
+    """
     tails = rows.groupBy(*parent, cut).agg(
-        F.max(F.struct(*_SEED_COLUMNS)).alias("tail"), F.sum("copies").alias("copies")
+        F.max(F.struct(*_SEED_COLUMNS)).alias("tail"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("size"),
     )
     in_order = Window.partitionBy(*parent).orderBy(cut)
     seeds = tails.withColumns(
         {"tail": F.lag("tail").over(in_order), "copies": _copies_before(in_order)}
     )
-    return seeds.where(F.col("tail").isNotNull()).select(*parent, cut, "tail.*", "copies")
+    return seeds.select(*parent, cut, "tail.*", "copies", "size")
+
+
+def _led_by(seeds: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.unionByName(seeds.where("ts IS NOT NULL").drop("size"), allowMissingColumns=True)
 
 
 def _cut(
@@ -108,5 +118,13 @@ def list_fixes(sequenced: DataFrame, at_most: int, keep: Sequence[str] = ()) ->
 
 
 def fixes_with_course_steps(fixes: DataFrame) -> DataFrame:
-    """Every report behind the staged ``fixes``, with ``prev_cog`` and ``cog_delta``."""
-    return list_fixes(sequence_fixes(fixes), most_copies(fixes))
+    """Every one of ``fixes``, with ``prev_cog`` and ``cog_delta``.
+
+    Sorting is their only shuffle, unless a second is so crowded that repeats must be folded first.
+    """
+    alone = {"copies": F.lit(1).cast("long"), "fix_id": F.monotonically_increasing_id()}
+    staged = stage(fixes.withColumns(alone), "fixes")
+    if crowded_keys(staged, ["mmsi", "ts"], SLICE_ROWS) is None:
+        return sequence_fixes(staged).select(*FIX_COLUMNS, "prev_cog", "cog_delta")
+    folded = stage_fixes(staged.drop(*alone))
+    return list_fixes(sequence_fixes(folded), most_copies(folded))

@@ -45,6 +45,12 @@ def crowded_keys(
     return F.broadcast(rows.sparkSession.createDataFrame(fullest, crowded.schema))
 
 
+def greatest_above(table: DataFrame, column: str, limit: int) -> int | None:
+    """A stored column's greatest value, if above ``limit``. File statistics usually settle it."""
+    greatest = table.where(F.col(column) > limit).select(column).sort(F.desc(column)).first()
+    return greatest and greatest[0]
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
@@ -91,8 +97,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     if plan.stats().sizeInBytes() <= _SURELY_SMALL_BYTES and "explode" not in plan.toString():
         return True
     lengths = [
-        F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
-        for field in table.schema
+        F.coalesce(F.octet_length(table[place].cast("string")), F.lit(0))
+        for place, field in enumerate(table.schema)
         if not isinstance(field.dataType, NumericType | BooleanType | DateType | TimestampType)
     ]
     row_bytes = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
@@ -112,6 +118,8 @@ def lookup_join(
     """
     if fits_broadcast(table if sized_like is None else sized_like):
         return rows.join(F.broadcast(table), list(keys), how)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys).distinct()
     if rows.isStreaming:
         # A stream cannot be sampled, so every key is split.
         salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(STREAM_SPLITS)))

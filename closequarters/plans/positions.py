@@ -19,8 +19,7 @@ def typed_positions(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def clean_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The valid reports in the watched box, each with its turn since the vessel's previous one."""
-    fixes = Inputs(spark, data_dir, settings).staged_fixes()
-    return fixes_with_course_steps(fixes)
+    return fixes_with_course_steps(Inputs(spark, data_dir, settings).corrected_fixes())
 
 
 def vessel_roles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

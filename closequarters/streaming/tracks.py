@@ -22,7 +22,6 @@ from closequarters.jobs.history import (
 )
 from closequarters.operators.movements import VOYAGE_GAP_S
 from closequarters.operators.points import MAX_STEP_S
-from closequarters.operators.sequencing import sequence_fixes
 from closequarters.operators.spans import Measures, chain, instants, sessions
 from closequarters.operators.traffic import UNDER_WAY_SOG
 from closequarters.settings import DEFAULTS, Settings

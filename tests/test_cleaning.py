@@ -57,7 +57,7 @@ def test_course_steps_follow_the_previous_surviving_fix_however_old(spark):
     courses = {-1: 350, 0: 10, 40 * DAY: 190, 40 * DAY + 1: None, 41 * DAY: 20}
     reports = [report(CARGO, second, cog=cog) for second, cog in courses.items()]
     reports.append(report(CARGO, DAY, cog=77, sog=102.3))
-    fixes = cleaning.stage_fixes(cleaning.valid_fixes(frame(spark, reports)))
+    fixes = cleaning.valid_fixes(frame(spark, reports))
     steps = [fix["cog_delta"] for fix in rows_of(fixes_with_course_steps(fixes), "ts")]
     assert steps == [0, 20, 180, None, 0]
 

@@ -170,7 +170,8 @@ def test_clearances_lie_in_sectors_clockwise_from_the_course(spark, tmp_path):
     """A ship sails east past buoys that lie 100 m, 150 m, ... to starboard, and one far ahead."""
     fleet = [report(CARGO, 60 * minute, 0, 300 * minute) for minute in range(22)]
     fleet += [report(TUG + n, 60 * n, -50 * (n + 2), 300 * n, sog=0) for n in range(21)]
-    fleet += [report(TUG + 30, 0, -1_000), report(TUG + 31, 0, 0, 1_850), report(TUG + 32, 0, 1_855)]
+    fleet += [report(TUG + 30, 0, -1_000), report(TUG + 31, 0, 0, 1_850)]
+    fleet.append(report(TUG + 32, 0, 1_855))
     columns = "sector length_class clearances vessels p05_m median_m"
     assert answer(spark, tmp_path, "ship_domains", fleet, columns) == [
         (0, "medium", 1, 1, approx(1_850), approx(1_850)),

@@ -11,6 +11,7 @@ from closequarters.catalog import named_queries
 from closequarters.operators import copies, intervals, proximity, sequencing, skew
 from closequarters.operators.cleaning import stage_fixes, valid_fixes
 from closequarters.operators.components import connected_components
+from closequarters.operators.skew import fits_broadcast
 from closequarters.plans import sql
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
@@ -65,6 +66,20 @@ def test_one_crowded_cell_is_paired_by_many_tasks(spark):
     assert largest_share(pairs) < 0.25
 
 
+def test_one_vessel_with_many_cases_is_joined_by_many_tasks(spark):
+    cases = spark.range(300).selectExpr("1L AS mmsi", "id", "timestamp_seconds(600) AS ts_a")
+    seconds = spark.range(600, 700).selectExpr("1L AS mmsi", "timestamp_seconds(id) AS ts")
+    met = intervals.Windows(cases, "ts_a", 600, 600).join(seconds)
+    assert met.count() == met.distinct().count() == 30_000
+    assert largest_share(met) < 0.25
+
+
+def test_few_rows_of_long_text_are_too_large_to_broadcast(spark):
+    rows = spark.range(200_000)
+    assert fits_broadcast(rows)
+    assert not fits_broadcast(rows.select(F.struct(F.repeat(F.col("id").cast("string"), 30))))
+
+
 def test_one_endlessly_repeated_row_is_written_by_many_tasks(spark):
     rows = copies.expand_copies(
         frame(spark, [(1, 1_000), (2, 7)], "id bigint, copies bigint"), 1_000
@@ -102,6 +117,7 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
         "encounter_witnesses",
         "proximity_pairs",
         "area_geofence_counts",
+        "reconstruct_encounters",
     ],
 )
 def test_results_do_not_change(spark, awkward_dir, name):

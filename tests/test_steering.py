@@ -11,8 +11,8 @@ from closequarters.operators.search import EncounterSearch
 from closequarters.operators.steering import assess_steering
 from tests.fleets import CARGO, TUG, frame, rows_of, sail
 
-# The cargo ship (side a) sails east. For each meeting: how the tug sails, which side changes course or
-# speed how many seconds before the meeting, and the expected findings.
+# The cargo ship (side a) sails east. For each meeting: how the tug sails, which side changes
+# course or speed how many seconds before the meeting, and the expected findings.
 MEETINGS = {
     "give-way ship turns early to starboard": (
         {"cog": 0},
