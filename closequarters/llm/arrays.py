@@ -10,11 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# How much text a task works on at a time. Where a block's distinct words are shuffled, larger
+# blocks send fewer of them; elsewhere small blocks keep a worker's memory low.
 BLOCK_BYTES = 8 << 20
+SMALL_BLOCK_BYTES = 3 << 20
 
 
 class Distinct(NamedTuple):
-    """The distinct values of an array, numbered in ascending order."""
+    """The distinct values of an array, numbered from zero."""
 
     first: np.ndarray
     """For each distinct value, the position at which it first occurs."""
@@ -24,13 +27,22 @@ class Distinct(NamedTuple):
     """For each position, the number of its value."""
 
 
-def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(
+    batches: Iterable[pa.RecordBatch], limit: int = SMALL_BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into blocks of about ``limit`` bytes of ``text`` at most."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64)
         shares = np.linspace(0, ends[-1], -(-ends[-1] // limit) + 1)
         for start, end in itertools.pairwise(np.unique(np.searchsorted(ends, shares, "right"))):
             yield batch.slice(start, end - start)
+            # Workers are reused, and would otherwise hold this memory through later jobs.
+            pa.default_memory_pool().release_unused()
+
+
+def few_rows_at_a_time(rows: pa.Array | pa.RecordBatch, size: int = 256) -> Iterator:
+    """Consecutive slices, for steps whose working arrays are many times their input."""
+    return (rows.slice(start, size) for start in range(0, len(rows), size))
 
 
 def lengths(lists: pa.ListArray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.columns import ColumnOrName, column
-from closequarters.llm.arrays import BLOCK_BYTES, as_lists, lengths
+from closequarters.llm.arrays import BLOCK_BYTES, as_lists, few_rows_at_a_time, lengths
 from closequarters.llm.packets import Exchange, per_shard
 from closequarters.llm.rows import texts_of
 from closequarters.llm.word_shuffle import answer_words, explode_words
@@ -31,8 +31,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ENCODED = "doc_id long, token_ids array<int>"
 
-_ROWS_AT_ONCE = 256
-
 Ranks = Mapping[bytes, int]
 
 
@@ -120,7 +118,7 @@ def _through_words(docs, ranks, pattern, block_bytes, finish, schema):
 
 def _pre_tokens(pattern, texts):
     find_all = regex.compile(pattern).findall
-    found = [pa.array(find_all(text), pa.string()) for text in texts.to_pylist()]
+    found = [pa.array(find_all(text.as_py()), pa.string()) for text in texts]
     return as_lists(pa.concat_arrays(found), np.fromiter(map(len, found), np.int64))
 
 
@@ -144,8 +142,7 @@ def _token_table(ranks):
 
 def _join_bytes(tokens, lists):
     joined = [pa.array([], pa.binary())]
-    for start in range(0, len(lists), _ROWS_AT_ONCE):
-        some = lists.slice(start, _ROWS_AT_ONCE)
+    for some in few_rows_at_a_time(lists):
         pieces = tokens["bytes"].take(pc.index_in(some.flatten(), tokens["id"]))
         joined.append(pc.binary_join(as_lists(pieces, lengths(some)), b""))
     return pa.concat_arrays(joined)

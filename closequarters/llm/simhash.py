@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.llm.arrays import lengths, owners
+from closequarters.llm.arrays import few_rows_at_a_time, lengths, owners
 from closequarters.llm.expressions import let, lower_words, one_to
 from closequarters.llm.rows import KEY, keyed_rows, row_key, whole_text, without_keys
 from closequarters.operators.components import with_component
@@ -142,7 +142,7 @@ def _buckets(n_values: int, search: Search) -> Column:
 def _majority_bits(batches):
     """Counts byte values per text, which takes an eighth of the steps that counting bits does."""
     bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
-    for batch in batches:
+    for batch in (part for whole in batches for part in few_rows_at_a_time(whole)):
         hashes = batch["hashes"]
         octets = hashes.flatten().to_numpy().view(np.uint8).reshape(-1, 8)
         first_cell, majority = owners(hashes) * 256, np.empty((len(batch), 8), np.uint8)
