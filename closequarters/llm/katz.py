@@ -29,11 +29,11 @@ from closequarters.llm.katz_estimation import (
 )
 from closequarters.llm.katz_scoring import score_sequences
 from closequarters.llm.ngrams import Routes, word_columns
-from closequarters.llm.packets import per_packet, releasing_shuffles, unpack
+from closequarters.llm.packets import Exchange, per_packet, releasing_shuffles, unpack
 from closequarters.llm.rows import texts_of
 from closequarters.llm.sequences import Sequences, WordCounts, ranked_vocabulary, tokenise
 from closequarters.sources.folders import Folder, literal_path
-from closequarters.sources.scratch import scratch_folder, scratch_scope
+from closequarters.sources.scratch import scratch_folder, scratch_scope, stage
 
 _SUMMARY = "model.json"
 
@@ -72,8 +72,10 @@ class KatzModel:
         columns are ignored, and an empty table gives an empty result.
         """
         with releasing_shuffles(self.spark):
-            order = len(self.summary.deductions)
-            return self._score(*self._encode(docs, None, order, block_bytes)).drop("is_training")
+            sequences, routes = self._encode(docs, None, len(self.summary.deductions), block_bytes)
+            moving = per_packet(self._entries(), lambda row: routes.send_home(unpack(row)))
+            moved = stage(routes.exchange.relayed(moving), "model")
+            return self._score(moved, sequences, routes).drop("is_training")
 
     def train(
         self, docs: DataFrame, smoothing: Smoothing = Smoothing(), block_bytes: int = BLOCK_BYTES
@@ -95,7 +97,8 @@ class KatzModel:
     ) -> DataFrame:
         """``train`` on the rows where ``is_training`` and ``score`` all, splitting texts once."""
         with releasing_shuffles(self.spark):
-            return self._score(*self._train(docs, is_training, smoothing, block_bytes))
+            sequences, routes = self._train(docs, is_training, smoothing, block_bytes)
+            return self._score(self._entries(), sequences, routes)
 
     def _encode(
         self, docs: DataFrame, is_training: Column | None, order: int, block_bytes: int
@@ -104,7 +107,7 @@ class KatzModel:
         texts = texts_of(docs, F.lit(is_training).eqNullSafe(True).alias("is_training"))
         folder = scratch_folder(self.spark, "sequences")
         with scratch_scope():
-            tokens = tokenise(texts, block_bytes)
+            tokens = tokenise(texts, Exchange.sized_for(texts, block_bytes))
             if is_training is not None:
                 self._write("vocabulary", ranked_vocabulary(tokens))
             sequences = Sequences.of(tokens, self.vocabulary(), folder)
@@ -121,11 +124,13 @@ class KatzModel:
         Folder(self.spark, self.path).create_text(_SUMMARY, json.dumps(asdict(summary)))
         return sequences, routes
 
-    def _score(self, sequences: Sequences, routes: Routes) -> DataFrame:
-        model = self._packets("grams").union(self._packets("backoffs"))
+    def _score(self, model: DataFrame, sequences: Sequences, routes: Routes) -> DataFrame:
         word_counts = WordCounts.of(self.vocabulary())
         return score_sequences(sequences, model, routes, self.summary, word_counts)
 
+    def _entries(self) -> DataFrame:
+        return self._packets("grams").union(self._packets("backoffs")).drop("order")
+
     def _packets(self, table: str) -> DataFrame:
         return self.spark.read.schema(STORED).parquet(literal_path(f"{self.path}/{table}"))
 

@@ -33,9 +33,10 @@ SCORES = (
 def score_sequences(
     sequences: Sequences, model: DataFrame, routes: Routes, summary: Summary, counts: WordCounts
 ) -> DataFrame:
-    """The ``SCORES`` of all rows, under the stored packets of n-grams and weights in ``model``."""
+    """The ``SCORES`` of all rows, under a ``model`` whose packets are at home by ``routes``."""
     receive, scores = routes.exchange.receive, []
-    entries = receive(per_packet(model, lambda row: routes.send_to_windows(unpack(row))))
+    copies = routes.exchange.relayed(per_packet(model, lambda x: routes.send_copies(unpack(x))))
+    entries = model.union(stage(copies, "crowded-grams")).groupBy("shard")
     for part in (sequences.part(number, PARTS) for number in range(PARTS)):
         shards = receive(part.map(partial(_send_windows, routes))).cogroup(entries)
         factors = shards.applyInArrow(partial(_send_factors, routes, summary), PACKETS)

@@ -95,11 +95,11 @@ class Routes:
         first, _ = self._spans(grams, grams["n"].to_numpy())
         return self.exchange.send(grams, first % self.exchange.shards)
 
-    def send_to_windows(self, grams: pa.Table) -> pa.Table:
-        """In a task: the packets that bring each n-gram to every shard where it can occur."""
+    def send_copies(self, grams: pa.Table) -> pa.Table:
+        """In a task: the packets that bring crowded n-grams to the shards beyond their home."""
         first, width = self._spans(grams, grams["n"].to_numpy())
-        copies = np.repeat(np.arange(len(grams)), width)
-        targets = (first + np.cumsum(width) - 1)[copies] - np.arange(len(copies))
+        copies = np.repeat(np.arange(len(grams)), width - 1)
+        targets = (first + np.cumsum(width - 1))[copies] - np.arange(len(copies))
         return self.exchange.send(grams.take(copies), targets % self.exchange.shards)
 
     def count(self, sequences: Sequences, singleton_order: int) -> GroupedData:

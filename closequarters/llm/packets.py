@@ -125,11 +125,15 @@ class Exchange:
 
     def receive(self, packets: DataFrame) -> GroupedData:
         """The packets that tasks sent, grouped by their final target."""
+        return self.relayed(packets).groupBy("shard")
+
+    def relayed(self, packets: DataFrame) -> DataFrame:
+        """The packets that tasks sent, after all hops but the last: ``shard`` is their target."""
         hop = 1
         while self.fan_out**hop < self.shards:
             hop += 1
             packets = per_shard(packets.groupBy("shard"), partial(_relay, self, hop))
-        return packets.groupBy("shard")
+        return packets
 
 
 def per_shard(

@@ -34,9 +34,8 @@ START, END = "<S>", "</S>"
 NO_WORD = 0
 
 
-def tokenise(texts: DataFrame, block_bytes: int) -> ExplodedWords:
+def tokenise(texts: DataFrame, exchange: Exchange) -> ExplodedWords:
     """The words of each ``text`` between its two marks, counted where ``is_training``."""
-    exchange = Exchange.sized_for(texts, block_bytes)
     return explode_words(texts, _marked_words, exchange, count_where="is_training")
 
 

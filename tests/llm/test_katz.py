@@ -13,11 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from closequarters.llm import queries
-from closequarters.llm.katz import KatzModel, Smoothing
+from closequarters.llm.katz import KatzModel
+from closequarters.llm.katz_estimation import Smoothing, backoff_weights, count_grams
+from closequarters.llm.katz_scoring import score_sequences
 from closequarters.llm.ngrams import Routes
-from closequarters.llm.packets import per_shard, unpack
+from closequarters.llm.packets import Exchange, per_shard, unpack
 from closequarters.llm.rows import texts_of
-from closequarters.llm.sequences import Sequences, ranked_vocabulary, tokenise
+from closequarters.llm.sequences import Sequences, WordCounts, ranked_vocabulary, tokenise
+from closequarters.sources.scratch import stage
 from tests.llm.corpus import awkward_rows, documents, lowered, words_of
 
 pytestmark = pytest.mark.side_by_side
@@ -134,7 +137,7 @@ def test_a_stored_model_is_normalised_and_beats_unigrams_on_new_text(spark, tmp_
 def test_no_frequent_word_pair_or_triple_fills_a_shard(spark, tmp_path):
     rows = [(n, f"la la la la la la of the x{n} " * 20) for n in range(3_000)]
     texts = texts_of(documents(spark, rows), F.lit(True).alias("is_training"))
-    tokens = tokenise(texts, block_bytes=100_000)
+    tokens = tokenise(texts, Exchange.sized_for(texts, block_bytes=100_000))
     sequences = Sequences.of(tokens, ranked_vocabulary(tokens), str(tmp_path))
     routes = Routes.of(sequences, exchange := tokens.exchange, 3)
     sent = sequences.map(lambda x: routes.send_windows(pa.table(x.windows(3), routes.words)))
@@ -144,6 +147,20 @@ def test_no_frequent_word_pair_or_triple_fills_a_shard(spark, tmp_path):
     assert largest < 1.5 * total / exchange.shards
 
 
+def test_scores_are_the_same_when_packets_need_several_hops(spark, tmp_path):
+    rows, smoothing = [(n, chain(n, 60)) for n in range(40)] + CROWD[:5], Smoothing()
+    texts = texts_of(documents(spark, rows), F.lit(True).alias("is_training"))
+    tokens = tokenise(texts, Exchange(12, block_bytes=4_000, fan_out=3))
+    vocabulary = ranked_vocabulary(tokens)
+    sequences = Sequences.of(tokens, vocabulary, str(tmp_path))
+    routes = Routes.of(sequences, tokens.exchange, smoothing.order)
+    grams, summary = count_grams(sequences, vocabulary, routes, smoothing)
+    model = stage(grams.union(backoff_weights(grams, routes, summary)).drop("order"), "model")
+    found = score_sequences(sequences, model, routes, summary, WordCounts.of(vocabulary))
+    plain = PlainModel([text for _, text in rows], smoothing)
+    assert_same(found, [(doc_id, True, *plain.row(text)) for doc_id, text in rows])
+
+
 def test_good_turing_discounts_by_hand():
     taken = Smoothing(reliable_count=2).deductions(2, {1: 100, 2: 25, 3: 10, 4: 500})
     assert taken == pytest.approx([0, 1 - 0.2 / 0.7, 2 - 2 * 0.3 / 0.7, 0.05])
