@@ -62,9 +62,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = texts_of(read_table(spark, data_dir, "documents")), in_fold(5, 0)
     training = docs.where(~held_out)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = lookup_join(training, verdicts, ["doc_id"], "inner")
-    model = toxicity.fit(labelled.where("toxic = 1"), training, toxicity.class_prior(labelled))
+    confirmed = labels.where("toxic = 1").select("doc_id")
+    positives = lookup_join(training, confirmed, ["doc_id"], "left_semi")
+    model = toxicity.fit(positives, training, toxicity.class_prior(training, labels))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", _predicted())
 
 

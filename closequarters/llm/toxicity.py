@@ -82,13 +82,15 @@ class ToxicityModel:
         return texts_of(docs).mapInArrow(partial(_score, self), "doc_id long, score double")
 
 
-def class_prior(labelled: DataFrame) -> float:
-    """The share of toxic texts among the distinct ones of a random, fully labelled sample.
+def class_prior(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of toxic texts among the distinct ones that were labelled, at random.
 
-    ``labelled`` has ``text`` and ``toxic``, 0 or 1. A text with both labels is toxic and null
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. A text with both labels is toxic and null
     labels are skipped. One example of each class is added, which keeps the share inside (0, 1).
     """
-    texts = labelled.groupBy(F.xxhash64(whole_text())).agg(F.max("toxic").alias("toxic"))
+    hashes = docs.select("doc_id", F.xxhash64(whole_text()).alias("hash"))
+    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = hashes.join(verdicts, "doc_id").groupBy("hash").agg(F.max("toxic").alias("toxic"))
     toxic, total = texts.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
     return (toxic + 1) / (total + 2)
 
@@ -224,10 +226,16 @@ def _find_terms(texts, terms):
 
 
 def _count_terms(wanted, batches):
+    totals = None
     for block in blocks(batches):
         terms, owner, term = _find_terms(block["text"], wanted)
         n_texts = np.bincount(term, block["share"].to_numpy()[owner], len(terms)).astype(float)
-        yield pa.record_batch({"term": terms, "n": n_texts}).filter(n_texts > 0)
+        if wanted is None:
+            yield pa.record_batch({"term": terms, "n": n_texts})
+        else:
+            totals = n_texts if totals is None else totals + n_texts
+    if totals is not None:
+        yield pa.record_batch({"term": wanted, "n": totals}).filter(totals > 0)
 
 
 def _list_terms(terms, batches):

@@ -73,8 +73,9 @@ def test_an_empty_table_teaches_nothing(spark, n_toxic, n_unlabelled):
 
 
 def test_the_prior_counts_each_labelled_text_once(spark):
-    rows = [("a", 1), ("a", 1), ("a", 0), ("b", 0), (None, 0), ("c", None)]
-    assert toxicity.class_prior(spark.createDataFrame(rows, "text string, toxic int")) == 2 / 5
+    docs = documents(spark, enumerate(["a", "a", "a", "b", None, "c", "unlabelled"]))
+    labels = spark.createDataFrame(enumerate([1, 1, 0, 0, 0, None]), "doc_id long, toxic int")
+    assert toxicity.class_prior(docs, labels) == 2 / 5
 
 
 def test_the_query_is_accurate_on_held_out_rows_and_blind_to_their_labels(
