@@ -7,7 +7,6 @@ holds them as Parquet. The receiver is an ordinary grouping by ``shard``.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -111,7 +110,8 @@ class Exchange:
         ways = self.fan_out**hop
         if ways < self.shards:
             rows = rows.append_column("target", pa.array(targets))
-            relay = zlib.crc32(targets.tobytes()) % -(-self.shards // ways)
+            # A sum does not depend on row order, so a repeated task chooses the same relay.
+            relay = mixed(1, targets).sum() % -(-self.shards // ways)
             targets = targets % ways + ways * relay
         numbers, shards = pd.factorize(targets)
         order = np.argsort(numbers.astype(np.min_scalar_type(len(shards))), kind="stable")
