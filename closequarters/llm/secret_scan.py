@@ -140,13 +140,13 @@ class Ledger:
             "redacted", F.when(F.isnotnull("secrets"), _blanked(F.col("row.text"), placeholder))
         )
         redacted, row = F.col("redacted"), F.col("row")
-        new = {"text": redacted} | {name: of(redacted) for name, of in (derived or {}).items()}
-        return joined.select(
-            [
-                (F.coalesce(new[name], row[name]) if name in new else row[name]).alias(name)
-                for name in versions.columns
-            ]
-        )
+        new = {"text": redacted} | {x.lower(): of(redacted) for x, of in (derived or {}).items()}
+
+        def current(name: str) -> Column:
+            changed = new.get(name.lower())
+            return (row[name] if changed is None else F.coalesce(changed, row[name])).alias(name)
+
+        return joined.select(*map(current, versions.columns))
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules])

@@ -57,6 +57,12 @@ def test_the_query_digests_every_document(spark, month_dir, expected_ids):
     assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.side_by_side
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, ranks):
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert bpe.round_trip(broken, ranks).first().decoded == "a\ufffdb".encode()
+
+
 @pytest.mark.side_by_side
 def test_unknown_ids_decode_to_null(spark):
     ids = spark.createDataFrame([([104, 105],), ([999],), ([None],), (None,)], "ids array<long>")
