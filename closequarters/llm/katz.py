@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,9 +105,13 @@ class KatzModel:
     ) -> tuple[Sequences, Routes]:
         """Turn texts into ids. With ``is_training``, first learn the vocabulary from those rows."""
         texts = texts_of(docs, F.lit(is_training).eqNullSafe(True).alias("is_training"))
+        exchange = Exchange.sized_for(texts, block_bytes)
+        if is_training is None:
+            # However few the texts, the model must stay divided as finely as it was built.
+            exchange = replace(exchange, shards=max(exchange.shards, self.summary.shards))
         folder = scratch_folder(self.spark, "sequences")
         with scratch_scope():
-            tokens = tokenise(texts, Exchange.sized_for(texts, block_bytes))
+            tokens = tokenise(texts, exchange)
             if is_training is not None:
                 self._write("vocabulary", ranked_vocabulary(tokens))
             sequences = Sequences.of(tokens, self.vocabulary(), folder)

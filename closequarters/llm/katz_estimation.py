@@ -72,6 +72,7 @@ class Summary:
     unknown: float
     """The probability of a word that was never seen."""
     deductions: Sequence[Sequence[float]]
+    shards: int
 
     def discounted(self, n: int, counts: np.ndarray) -> np.ndarray:
         """What is left of the counts of n-grams."""
@@ -97,7 +98,8 @@ def count_grams(
         if n > smoothing.singleton_order:
             frequencies[1] = sequences.occurrences(n) - frequencies.get(0, 0)
         deductions.append(smoothing.deductions(n, frequencies))
-    summary = Summary(tokens, sum(of_words.values()), freed / tokens if tokens else 1.0, deductions)
+    unknown = freed / tokens if tokens else 1.0
+    summary = Summary(tokens, sum(of_words.values()), unknown, deductions, routes.exchange.shards)
     return _with_suffix_counts(counts.drop("frequencies"), routes), summary
 
 

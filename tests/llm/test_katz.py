@@ -109,7 +109,7 @@ def test_scores_match_the_plain_model(spark, tmp_path, smoothing):
 
 def test_a_stored_model_is_normalised_and_beats_unigrams_on_new_text(spark, tmp_path):
     texts = [chain(n, 200) for n in range(60)]
-    KatzModel(spark, str(tmp_path)).train(documents(spark, enumerate(texts)))
+    KatzModel(spark, str(tmp_path)).train(documents(spark, enumerate(texts)), block_bytes=10_000)
     model = KatzModel(spark, str(tmp_path))
     summary = model.summary
     ids = dict(model.vocabulary().select("word", "id").collect())
