@@ -118,6 +118,11 @@ def lookup_join(
     """
     if fits_broadcast(table if sized_like is None else sized_like):
         return rows.join(F.broadcast(table), list(keys), how)
+    return shuffled_lookup(rows, table, keys, how)
+
+
+def shuffled_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a lookup table of any size, with the crowded keys of ``rows`` split over tasks."""
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
     if rows.isStreaming:
