@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from collections.abc import Mapping
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -49,6 +50,9 @@ def encode(
     pairs the left one merges first. A null or empty text has no ids. Null ids and repeated rows
     come back as they are, and other columns are ignored. A task holds ``block_bytes`` of text at
     a time, or one text if that is longer.
+
+    Letters and digits are those of Arrow's Unicode tables. The ``regex`` package may know newer
+    ones, which the usual tokenizer libraries still split as signs; so are they here.
     """
     return _through_words(docs, ranks, pattern, block_bytes, _token_rows, ENCODED)
 
@@ -111,14 +115,30 @@ def _through_words(docs, ranks, pattern, block_bytes, finish, schema):
         raise ValueError("the split pattern must not have capturing groups")
     texts = texts_of(docs)
     exchange = Exchange.sized_for(texts, block_bytes)
-    exploded = explode_words(texts, partial(_pre_tokens, pattern), exchange)
+    exploded = explode_words(texts, partial(_pre_tokens, pattern, _newer_characters()), exchange)
     merge = partial(answer_words, partial(_merge_words, ranks), exchange)
     return exploded.reassemble(per_shard(exploded.words, merge), finish, schema)
 
 
-def _pre_tokens(pattern, texts):
-    find_all = regex.compile(pattern).findall
-    found = [pa.array(find_all(text.as_py()), pa.string()) for text in texts]
+@cache
+def _newer_characters() -> np.ndarray:
+    """The code points that are letters or digits to the ``regex`` package but not to Arrow."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    newer = known.filter(pc.invert(pc.utf8_is_alnum(known)))
+    return np.fromiter(map(ord, newer.to_pylist()), np.uint32)
+
+
+def _pre_tokens(pattern, newer, texts):
+    splitter, is_newer = regex.compile(pattern), np.zeros(sys.maxunicode + 1, bool)
+    is_newer[newer] = True
+    as_signs = dict.fromkeys(newer.tolist(), "\ufffd")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not is_newer[np.frombuffer(text.encode("utf-32-le"), "<u4")].any():
+            return splitter.findall(text)
+        return [text[slice(*match.span())] for match in splitter.finditer(text.translate(as_signs))]
+
+    found = [pa.array(split(text.as_py()), pa.string()) for text in texts]
     return as_lists(pa.concat_arrays(found), np.fromiter(map(len, found), np.int64))
 
 

@@ -37,6 +37,16 @@ def test_awkward_rows_encode_as_tiktoken_does(spark, ranks, expected_ids, block_
     assert bag(found) == bag((r[0], expected_ids(r[1]), (r[1] or "").encode()) for r in rows)
 
 
+@pytest.mark.side_by_side
+def test_every_character_is_split_as_tiktoken_splits_it(spark, ranks, expected_ids):
+    """After a letter or digit "'s" is one token; a sign takes the apostrophe with it."""
+    codes = [code for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    pieces = [f"{chr(code)}'s" for code in codes]
+    rows = [(at, "".join(pieces[at : at + 512])) for at in range(0, len(pieces), 512)]
+    found = dict(bpe.encode(documents(spark, rows), ranks).collect())
+    assert [at for at, text in rows if found[at] != expected_ids(text)] == []
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_a_word(spark, ranks, rows):
