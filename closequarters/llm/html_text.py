@@ -2,13 +2,13 @@
 
 Blocks stand on their own lines with paragraphs a blank line apart, list items are marked and
 indented, and table cells line up in columns. Nothing visible is left out, navigation included.
-Visibility follows tags, attributes and inline styles; style sheets and scripts are not run.
+Visibility follows tags, attributes and the page's own styles; nothing is fetched and no script run.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
+import string
 import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.llm.arrays import blocks
-from closequarters.llm.html_tree import BLOCKS, HEADINGS, LISTS, SECTIONS, Element, parse
+from closequarters.llm.html_styles import StyleSheet
+from closequarters.llm.html_tree import BLOCKS, HEADINGS, LISTS, SECTIONS, Element, Page, parse
 from closequarters.llm.rows import whole_text
 
 # These limit only the padding that is added, never the text.
@@ -37,6 +38,9 @@ _SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre ta
 _ON_OWN_LINES = BLOCKS | {"caption", "option", "td", "th"}
 _INDENTED = frozenset(("blockquote", "dd"))
 
+# Roman numerals and their values.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
 _SPACES = re.compile(r"[\t\n\f\r ]{2,}|[\t\n\f\r]")
 
 
@@ -52,10 +56,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     return sources.mapInArrow(_extract, "page_id long, url string, title string, text string")
 
 
-def render(root: Element) -> str:
-    """The text of a tree. Each element's layout yields those inside it, in place of recursing."""
+def render(page: Page) -> str:
+    """The text of a page. Each element's layout yields those inside it, in place of recursing."""
     canvas = _Canvas()
-    running = [_lay_out(root, canvas, _Style())]
+    running = [_lay_out(page.root, canvas, _Style(StyleSheet(page.styles)))]
     while running:
         if inner := next(running[-1], None):
             running.append(inner)
@@ -67,19 +71,44 @@ def render(root: Element) -> str:
 def _extract(batches):
     for block in blocks(batches):
         titles, texts = [], []
-        for root, title in map(parse, block["text"].to_pylist()):
-            titles.append(title)
-            texts.append(render(root))
+        for page in map(parse, block["text"].to_pylist()):
+            titles.append(page.title)
+            texts.append(render(page))
         rows = block.drop_columns("text").append_column("title", pa.array(titles, pa.string()))
         yield rows.append_column("text", pa.array(texts, pa.string()))
 
 
+class _Markers:
+    """Bullets, or the numbers that an ``ol`` asks for by ``start``, ``reversed`` and ``type``."""
+
+    def __init__(self, owner: Element):
+        self.kind = owner.attributes.get("type", "1") if owner.tag == "ol" else None
+        self.step = -1 if "reversed" in owner.attributes else 1
+        items = (getattr(child, "tag", "") == "li" for child in owner.children)
+        self.number = _number(owner, "start", sum(items) if self.step < 0 else 1) - self.step
+
+    def next_for(self, item: Element) -> str:
+        if self.kind is None:
+            return "* "
+        self.number = _number(item, "value", self.number + self.step)
+        rest, letters = self.number, ""
+        if self.kind in ("i", "I") and 0 < rest < 4_000:
+            for numeral, value in _ROMAN.items():
+                times, rest = divmod(rest, value)
+                letters += numeral * times
+        while self.kind in ("a", "A") and rest > 0:
+            rest, place = divmod(rest - 1, 26)
+            letters = string.ascii_lowercase[place] + letters
+        return f"{(letters.upper() if self.kind.isupper() else letters) or self.number}. "
+
+
 class _Style(NamedTuple):
     """What an element passes on to those inside it."""
 
+    sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
-    markers: Iterator[str] | None = None
+    markers: _Markers | None = None
     tables: int = 0
 
 
@@ -120,36 +149,27 @@ class _Canvas:
         return self._lines
 
 
-def _declarations(element: Element) -> dict[str, str]:
-    if "style" not in element.attributes:
-        return {}
-    parts = (part.partition(":") for part in element.attributes["style"].lower().split(";"))
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in parts}
-
-
 def _style_within(element: Element, style: _Style) -> _Style | None:
     """The style inside an element, or None if the element takes no room at all."""
     tag, attributes = element.tag, element.attributes
     if tag in _UNSHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
         return None
-    declared = _declarations(element)
+    declared = style.sheet.declared_for(element)
     if declared.get("display") == "none":
         return None
     if declared.get("visibility") in ("visible", "hidden", "collapse"):
         style = style._replace(visible=declared["visibility"] == "visible")
-    if tag in _PREFORMATTED or declared.get("white-space", "").startswith("pre"):
-        style = style._replace(preformatted=True)
+    spacing = declared.get("white-space", "pre" if tag in _PREFORMATTED else "inherit")
+    if spacing != "inherit":
+        style = style._replace(preformatted=spacing.startswith(("pre", "break-spaces")))
     if tag == "table":
         return style._replace(tables=style.tables + 1)
-    if tag == "ol":
-        numbers = itertools.count(_number(element, "start"))
-        return style._replace(markers=map("{}. ".format, numbers))
-    return style._replace(markers=itertools.repeat("* ")) if tag in LISTS else style
+    return style._replace(markers=_Markers(element)) if tag in LISTS else style
 
 
-def _number(element: Element, attribute: str) -> int:
+def _number(element: Element, attribute: str, default: int = 1) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
-    return int(digits[1]) if digits else 1
+    return int(digits[1]) if digits else default
 
 
 def _lay_out(element: Element, canvas: _Canvas, outer: _Style) -> Iterator:
@@ -160,14 +180,16 @@ def _lay_out(element: Element, canvas: _Canvas, outer: _Style) -> Iterator:
         canvas.break_line()
     if tag == "details" and "open" not in element.attributes:
         children = [child for child in children if getattr(child, "tag", "") == "summary"][:1]
-    display = _declarations(element).get("display")
+    declared = style.sheet.declared_for(element)
+    display = declared.get("display")
     is_block = not display.startswith(("inline", "contents")) if display else tag in _ON_OWN_LINES
     gap, indent = tag in _SPACED and not (tag in LISTS and outer.markers), canvas.indent
     if is_block:
         canvas.end_block(gap)
         canvas.indent += 2 * (tag in _INDENTED)
     if is_block and tag == "li":
-        canvas.marker = next(outer.markers) if outer.markers else "* "
+        marker = outer.markers.next_for(element) if outer.markers else "* "
+        canvas.marker = "  " if declared.get("list-style") == "none" else marker
         canvas.indent += len(canvas.marker)
     if tag == "table" and style.tables <= MAX_ALIGNED_NESTING:
         yield from _lay_out_table(element, canvas, style)

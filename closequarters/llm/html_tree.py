@@ -62,9 +62,17 @@ class Element(NamedTuple):
     children: list
 
 
-def parse(page: str) -> tuple[Element, str | None]:
-    """The tree of a page, and its title if it has one."""
-    tree, title, position = _Tree(), None, 0
+class Page(NamedTuple):
+    """A tree, the page's title if it has one, and the ``style`` elements that are in force."""
+
+    root: Element
+    title: str | None
+    styles: list[Element]
+
+
+def parse(page: str) -> Page:
+    """Build the tree of a page."""
+    tree, title, styles, position = _Tree(), None, [], 0
     while found := _MARKUP.search(page, position):
         tree.add_text(page[position : found.start()])
         position, tag = found.end(), (found["tag"] or "").lower()
@@ -84,8 +92,10 @@ def parse(page: str) -> tuple[Element, str | None]:
             tree.add_text(content)
             if tag == "title" and title is None and not is_foreign:
                 title = " ".join(_unescaped(content).split())
+            elif tag == "style" and not tree.depth_of(("template",)):
+                styles.append(tree.open[-1])
     tree.add_text(page[position:])
-    return tree.open[0], title
+    return Page(tree.open[0], title, styles)
 
 
 def _unescaped(text: str) -> str:
@@ -102,7 +112,8 @@ class _Tree:
     """The stack of open elements, indexed by tag so that no step has to search it."""
 
     def __init__(self):
-        self.open = [Element("body", {}, [])]
+        # No selector names the root: pages hide their body only until a script has run.
+        self.open = [Element("#page", {}, [])]
         self._depths = defaultdict(list)
 
     def depth_of(self, tags: Collection[str]) -> int:

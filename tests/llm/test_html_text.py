@@ -34,6 +34,10 @@ PAGES = {
         "<ul><li>a<li hidden>b<li>c<ol start=9><li>d<br>e<li>f</ol></ul>g",
         "* a\n* c\n  9. d\n     e\n  10. f\n\ng",
     ),
+    "lettered list": ("<ol type=A start=26><li>a<li>b<li value=0>c</ol>", "Z. a\nAA. b\n0. c"),
+    "roman countdown": ("<ol type=i reversed><li>a<li value=50>b<li>c", "iii. a\nl. b\nxlix. c"),
+    "unmarked item": ('<ol><li style="list-style-type:none">a<li>b</ol>', "  a\n2. b"),
+    "wrapped again": ('<pre>a  b<i style="white-space:normal">  c  d</i></pre>', "a  b c d"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "table": (
         "<table><caption>T<tr><th>name<th>n<tr><td>漢字字<td>1<tr><td><td>22</table>",
@@ -53,7 +57,7 @@ PAGES = {
 
 
 def text_of(page: str) -> str:
-    return render(parse(page)[0])
+    return render(parse(page))
 
 
 @pytest.mark.parametrize("case", PAGES)
@@ -62,6 +66,44 @@ def test_rendering(case):
     assert text_of(page) == expected
 
 
+@pytest.mark.parametrize(
+    ("sheet", "shown"),
+    [
+        (".x { display: none }", "c"),
+        ("I.x.y, #c { DISPLAY: none }", "a"),
+        (".X { display: none }", "abc"),
+        ("#a { display: inline } .x { display: none }", "ac"),
+        ("#a { display: inline } .x { display: none !important }", "c"),
+        (".x { display: none } .y { display: inline }", "bc"),
+        ("* { visibility: hidden } i { visibility: visible }", "b"),
+        ("/* .x { display: none } */ u { content: '}'; display: none }", "ab"),
+        ("@import url(x); u { display: none", "ab"),
+        ("@media print { .x { display: none } } u { display: none }", "ab"),
+        ("nav .x, .y:hover, u[lang], :not(b, i) { display: none }", "abc"),
+        (".x { display: none } .open > .y { display: block }", "bc"),
+        (r".x { display: none } @media (min-width: 9em) { .md\:flex { display: flex } }", "ac"),
+        ("body { display: none }", "abc"),
+        ("i { display: block }", "a\nb\nc"),
+    ],
+)
+def test_style_sheets_hide_only_what_they_surely_hide(sheet, shown):
+    body = '<b id=a class="x md:flex">a</b><i class="y  x">b</i><u id=c>c</u>'
+    assert text_of(f"{body}<style>{sheet}</style>") == shown
+
+
+def test_attributes_beat_sheets_and_idle_sheets_do_nothing():
+    hide = "b { display: none }"
+    assert text_of(f'<style>{hide}</style><b style="display: inline">a</b><b>b</b>') == "a"
+    assert text_of(f"<style media=print>{hide}</style><b>a") == "a"
+    assert text_of(f"<template><style>{hide}</style></template><b>a") == "a"
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}()[].#:,;*@\\'\" b", "/*", "display:inline"]), max_size=30))
+def test_no_broken_sheet_loses_text(pieces):
+    assert text_of(f"<style>{''.join(pieces)}</style><b class=b>a</b>").strip() == "a"
+
+
 @pytest.mark.parametrize(
     "opening", ["<div>", "<ul><li>", "<b></i>", "<p>", "<table><td>", "<td colspan=999>", "< "]
 )
