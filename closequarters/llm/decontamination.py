@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from closequarters.llm.expressions import let, lower_words, one_to
 from closequarters.llm.rows import row_key, whole_text, without_keys
+from closequarters.llm.sieve import sparse_join
 from closequarters.operators.skew import lookup_join
 from closequarters.sources.scratch import stage
 
@@ -73,7 +74,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> D
     lengths = sorted(n for (n,) in items.select("needed").distinct().collect()) or [window]
     runs = {min(n, gram): max(n - gram, 0) + 1 for n in reversed(lengths)}
     hits = stage(_shared_fingerprints(docs, items, runs), "hits")
-    suspects = lookup_join(docs.select(row_key(), "text"), hits, ["key"], "inner")
+    suspects = sparse_join(docs.select(row_key(), "text"), hits, "key", "inner")
     extended = suspects.select("key", F.inline(let(_words(), partial(_extend, lengths, gram))))
     matches = lookup_join(extended, stage(_windows(items), "windows"), ["wording"], "inner")
     return stage(_per_row(matches), "overlaps")
@@ -119,7 +120,7 @@ def _shared_fingerprints(docs: DataFrame, items: DataFrame, runs: Mapping[int, i
     of_items = items.select("own_k", F.inline(_marks(F.col("words"), runs)))
     known = stage(of_items.where("k = own_k").select("fingerprint").distinct(), "fingerprints")
     marks = docs.select(row_key(), F.inline(_marks(_words(), runs)))
-    shared = lookup_join(marks, known, ["fingerprint"], "left_semi")
+    shared = sparse_join(marks, known, "fingerprint", "left_semi")
     return shared.groupBy("key").agg(F.collect_set(F.struct("k", "position")).alias("marks"))
 
 

@@ -25,7 +25,7 @@ from closequarters.llm import (
     warc,
 )
 from closequarters.llm.rows import in_fold, texts_of
-from closequarters.operators.skew import lookup_join
+from closequarters.llm.sieve import sparse_join
 from closequarters.sources.scratch import scratch_folder, stage
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -62,8 +62,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = texts_of(read_table(spark, data_dir, "documents")), in_fold(5, 0)
     training = docs.where(~held_out)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    confirmed = labels.where("toxic = 1").select("doc_id")
-    positives = lookup_join(training, confirmed, ["doc_id"], "left_semi")
+    confirmed = labels.where("toxic = 1").select(F.col("doc_id").cast("long"))
+    positives = sparse_join(training, confirmed, "doc_id", "left_semi")
     model = toxicity.fit(positives, training, toxicity.class_prior(training, labels))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", _predicted())
 

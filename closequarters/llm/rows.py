@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.columns import ColumnOrName
-from closequarters.operators.skew import lookup_join
+from closequarters.llm.sieve import sparse_join
 
 KEY = "key struct<doc_id: long, content: long>"
 
@@ -40,7 +40,7 @@ def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
 def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``key`` is not among those of ``unwanted``."""
     keys = unwanted.select("key")
-    return lookup_join(keyed_rows(docs, key), keys, ["key"], "left_anti").select("row.*")
+    return sparse_join(keyed_rows(docs, key), keys, "key", "left_anti").select("row.*")
 
 
 def in_fold(folds: int, fold: int) -> Column:

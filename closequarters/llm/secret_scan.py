@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from closequarters.llm.expressions import let
 from closequarters.llm.rows import keyed_rows, whole_text
+from closequarters.llm.sieve import sparse_join
 from closequarters.operators.skew import lookup_join
 from closequarters.sources.scratch import stage
 from closequarters.sources.store import Store
@@ -102,7 +103,7 @@ class Ledger:
             update.append(SCANNED, pending.where(F.size("rules") > 0))
             pending = update.read_written(SCANNED)
             texts = versions.select(_blob(), whole_text().alias("text"))
-            update.append(FINDINGS, self._find(lookup_join(texts, pending, ["blob"], "inner")))
+            update.append(FINDINGS, self._find(sparse_join(texts, pending, "blob", "inner")))
             return pending.agg(F.sum(F.size("rules"))).first()[0] or 0
 
     def scan(self, versions: DataFrame, path_columns: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -136,7 +137,7 @@ class Ledger:
         """
         self.record(versions)
         secrets = stage(_merged_secrets(self._findings()), "secrets")
-        joined = lookup_join(keyed_rows(versions, _blob()), secrets, ["blob"]).withColumn(
+        joined = sparse_join(keyed_rows(versions, _blob()), secrets, "blob").withColumn(
             "redacted", F.when(F.isnotnull("secrets"), _blanked(F.col("row.text"), placeholder))
         )
         redacted, row = F.col("redacted"), F.col("row")

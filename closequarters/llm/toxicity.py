@@ -33,7 +33,7 @@ from closequarters.llm.arrays import (
     sums,
 )
 from closequarters.llm.rows import texts_of, whole_text
-from closequarters.operators.skew import lookup_join
+from closequarters.llm.sieve import sparse_join
 from closequarters.sources.scratch import stage
 
 # A word's beginnings are terms too, so that one example stands for its inflections and compounds.
@@ -171,7 +171,7 @@ def _examples(positives: DataFrame, limit: int) -> DataFrame:
 def _shared_out(texts: DataFrame) -> tuple[DataFrame, int]:
     """The rows, each with its ``share`` in a text, and the number of distinct texts."""
     copies = stage(texts.groupBy("hash").count(), "copies")
-    joined = lookup_join(texts, copies.where("count > 1"), ["hash"])
+    joined = sparse_join(texts, copies.where("count > 1"), "hash")
     return joined.selectExpr("hash", "text", "1 / nvl(count, 1) AS share"), copies.count()
 
 

@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from closequarters.llm.arrays import BLOCK_BYTES, blocks
 from closequarters.llm.rows import whole_text
+from closequarters.llm.sieve import sparse_join
 from closequarters.llm.warc_format import (
     FramingError,
     chunked,
@@ -94,7 +95,7 @@ def write_archives(
     )
     prefix = f"{Folder(pages.sparkSession, folder).path}/pages-{uuid.uuid4().hex[:12]}"
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    written = lookup_join(rows, stage(repeated, "repeated-payloads"), ["digest"]).mapInArrow(
+    written = sparse_join(rows, stage(repeated, "repeated-payloads"), "digest").mapInArrow(
         partial(_write_file, prefix, date, layout), "file string, n_pages long"
     )
     return stage(written, "archives")
