@@ -4,13 +4,15 @@ Distinct fingerprints are cut into tiles of one population count, and two tiles
 full by exclusive-or and bit count. Tiles whose population counts differ by more than the radius
 cannot hold a link and never meet.
 
-That alone would stay quadratic. But fingerprints within the radius agree in at least one of
-``radius + 1`` disjoint bands of bits, so tiles are formed within the buckets of each band. The
-bands widen with the corpus, which holds the buckets at one size and changes no result.
+That alone would stay quadratic. But fingerprints within the radius agree in at least k of
+``radius + k`` disjoint blocks of bits, so each choice of k blocks is a band, and tiles are formed
+within its buckets. The bands widen with the corpus, which holds the buckets at one size and changes
+no result. See Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", WWW 2007.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from closequarters.llm.arrays import few_rows_at_a_time, lengths, owners
 from closequarters.llm.expressions import let, lower_words, one_to
 from closequarters.llm.rows import KEY, keyed_rows, row_key, whole_text, without_keys
+from closequarters.llm.sieve import sparse_join
 from closequarters.operators.components import with_component
 from closequarters.operators.skew import lookup_join
 from closequarters.sources.scratch import stage
@@ -30,6 +33,7 @@ from closequarters.sources.scratch import stage
 _WHITE_SPACE = "\t\n\v\f\r"
 _CLASS = ["band", "bucket", "population"]
 _PAIRS_AT_ONCE = 1 << 17
+_MAX_BAND_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
     repeated = contested.where("key = first").select("key")
     if repeated.isEmpty():
         return single
-    copies = lookup_join(keyed_rows(docs, row_key()), repeated, ["key"], "left_semi")
+    copies = sparse_join(keyed_rows(docs, row_key()), repeated, "key", "left_semi")
     return single.union(copies.dropDuplicates(["key"]).select("row.*"))
 
 
@@ -97,9 +101,11 @@ def links(prints: DataFrame, search: Search = Search()) -> DataFrame:
 def tile_pairs(prints: DataFrame, search: Search = Search()) -> DataFrame:
     """The tiles ``own`` and ``other`` that need comparing, each pair once."""
     values = stage(prints.select("fingerprint").distinct(), "fingerprints")
+    masks = np.array(band_masks(values.count(), search), np.uint64).view(np.int64).tolist()
+    buckets = F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in masks])
     classed = values.select(
         "fingerprint",
-        F.posexplode(_buckets(values.count(), search)).alias("band", "bucket"),
+        F.posexplode(buckets).alias("band", "bucket"),
         F.bit_count("fingerprint").alias("population"),
     )
     n_tiles = F.ceil(F.count("*") / search.tile_size).alias("n_tiles")
@@ -120,6 +126,26 @@ def tile_pairs(prints: DataFrame, search: Search = Search()) -> DataFrame:
     return probes.join(tiles.hint("merge"), [*_CLASS, "tile"])
 
 
+def band_masks(n_values: int, search: Search = Search()) -> list[int]:
+    """The bits of each band, in the layout that compares least for this many fingerprints.
+
+    Any two linked fingerprints agree under at least one mask. Few need only one band of no bits.
+    """
+    wanted_bits = math.log2(max(n_values / search.bucket_size, 1))
+
+    def block_width(k: int) -> int:
+        return k and min(math.ceil(wanted_bits / k), 64 // (search.radius + k))
+
+    def partners(k: int) -> int:
+        in_bucket = max(n_values >> k * block_width(k), search.bucket_size)
+        return math.comb(search.radius + k, k) * in_bucket
+
+    k = min(range(_MAX_BAND_BLOCKS + 1), key=partners)
+    width = block_width(k)
+    blocks = [((1 << width) - 1) << place * width for place in range(search.radius + k)]
+    return [sum(chosen) for chosen in itertools.combinations(blocks, k)]
+
+
 def _members(docs: DataFrame, search: Search) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its component."""
     prints = stage(fingerprints(docs, search.shingle_words), "simhashes")
@@ -130,15 +156,6 @@ def _members(docs: DataFrame, search: Search) -> DataFrame:
     return named.select("key", "fingerprint", F.coalesce("first", "key").alias("first"))
 
 
-def _buckets(n_values: int, search: Search) -> Column:
-    """A fingerprint's bucket in each band. Bands of no bits are all alike, so one is enough."""
-    bands = search.radius + 1
-    width = min(math.ceil(math.log2(max(n_values / search.bucket_size, 1))), 64 // bands)
-    shifts = [band * width for band in range(bands if width else 1)]
-    mask = (1 << width) - 1
-    return F.array(*[F.shiftrightunsigned("fingerprint", by).bitwiseAND(mask) for by in shifts])
-
-
 def _majority_bits(batches):
     """Counts byte values per text, which takes an eighth of the steps that counting bits does."""
     bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)

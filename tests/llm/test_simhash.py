@@ -66,6 +66,7 @@ def test_awkward_rows_and_near_copies(spark):
         simhash.Search(),
         simhash.Search(tile_size=8, bucket_size=50),
         simhash.Search(radius=5, tile_size=30, bucket_size=1),
+        simhash.Search(radius=8, tile_size=30, bucket_size=1),
     ],
 )
 def test_no_link_is_lost_however_the_work_is_divided(spark, search):
@@ -79,6 +80,17 @@ def test_no_link_is_lost_however_the_work_is_divided(spark, search):
     assert groups(values, edges) == groups(values, all_links(set(values), search.radius))
 
 
+@pytest.mark.parametrize(
+    ("n_values", "n_bands"), [(0, 1), (10**5, 1), (10**9, 4), (10**11, 10), (10**13, 20)]
+)
+def test_buckets_stay_small_at_any_size_and_no_link_escapes_every_band(n_values, n_bands):
+    masks = simhash.band_masks(n_values)
+    assert len(masks) == n_bands
+    assert n_values >> masks[0].bit_count() <= 4 * simhash.Search.bucket_size
+    for flipped in itertools.combinations([1 << bit for bit in range(64)], 3):
+        assert not all(sum(flipped) & mask for mask in masks)
+
+
 def test_tiles_of_distant_population_counts_never_meet(spark):
     prints = spark.createDataFrame([((1 << ones) - 1,) for ones in (1, 4, 8)], "fingerprint long")
     pairs = simhash.tile_pairs(prints).selectExpr("bit_count(own[0])", "bit_count(other[0])")
