@@ -73,8 +73,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> D
     # There are at most ``window`` lengths. Each gram length gets the run that fits its shortest.
     lengths = sorted(n for (n,) in items.select("needed").distinct().collect()) or [window]
     runs = {min(n, gram): max(n - gram, 0) + 1 for n in reversed(lengths)}
-    hits = stage(_shared_fingerprints(docs, items, runs), "hits")
-    suspects = sparse_join(docs.select(row_key(), "text"), hits, "key", "inner")
+    # Selected beside the exploded fingerprints, the key would copy and hash the text for each.
+    texts = docs.select(row_key(), "text")
+    hits = stage(_shared_fingerprints(texts, items, runs), "hits")
+    suspects = sparse_join(texts, hits, "key", "inner")
     extended = suspects.select("key", F.inline(let(_words(), partial(_extend, lengths, gram))))
     matches = lookup_join(extended, stage(_windows(items), "windows"), ["wording"], "inner")
     return stage(_per_row(matches), "overlaps")
@@ -115,11 +117,11 @@ def _marks(words: Column, runs: Mapping[int, int]) -> Column:
     return let(words, lambda each: F.concat(*[winnow(each, k, run) for k, run in runs.items()]))
 
 
-def _shared_fingerprints(docs: DataFrame, items: DataFrame, runs: Mapping[int, int]) -> DataFrame:
+def _shared_fingerprints(texts: DataFrame, items: DataFrame, runs: Mapping[int, int]) -> DataFrame:
     """Per ``key``, the ``marks`` that an item has too. No word takes part in this join."""
     of_items = items.select("own_k", F.inline(_marks(F.col("words"), runs)))
     known = stage(of_items.where("k = own_k").select("fingerprint").distinct(), "fingerprints")
-    marks = docs.select(row_key(), F.inline(_marks(_words(), runs)))
+    marks = texts.select("key", F.inline(_marks(_words(), runs)))
     shared = sparse_join(marks, known, "fingerprint", "left_semi")
     return shared.groupBy("key").agg(F.collect_set(F.struct("k", "position")).alias("marks"))
 
