@@ -9,7 +9,6 @@ Whole records are never shuffled. Tasks reach the folder through PyArrow's file
 from __future__ import annotations
 
 import gzip
-import hashlib
 import io
 import itertools
 import uuid
@@ -31,10 +30,12 @@ from closequarters.llm.sieve import sparse_join
 from closequarters.llm.warc_format import (
     FramingError,
     chunked,
-    http_payload,
+    contradicts,
+    http_body,
     read_records,
     record_bytes,
     whole_number,
+    without_codings,
 )
 from closequarters.operators.skew import lookup_join
 from closequarters.sources.folders import Folder, literal_path
@@ -105,7 +106,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``RECORDS`` per logical record of the ``.warc`` and ``.warc.gz`` files.
 
     Damage never stops the job. A record with a missing segment, a wrong total length, broken
-    chunks or a wrong SHA-256 has a ``problem`` and no ``payload``, and a file that cannot be read
+    chunks or a wrong digest has a ``problem`` and no ``payload``, and a file that cannot be read
     to its end adds one such row. A revisit has no payload of its own; see ``resolve_revisits``.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
@@ -264,15 +265,17 @@ def _join_segments(batches):
 
 
 def _decoded(record):
-    """Turn the record's block into its payload, and hold that against a hexadecimal SHA-256."""
+    """Turn the record's block into its payload, and hold that against its digest."""
     if record["problem"] or record["record_type"] == "revisit":
         return record | {"payload": None}
     try:
-        payload = http_payload(record["payload"]) if record["is_http"] else record["payload"]
+        block = record["payload"]
+        body, codings = http_body(block) if record["is_http"] else (block, [])
+        payload = without_codings(body, codings)
     except FramingError as damage:
         return record | {"payload": None, "problem": str(damage)}
-    method, _, stated = (record["digest"] or "").lower().partition(":")
-    if method == "sha256" and len(stated) == 64 and stated != hashlib.sha256(payload).hexdigest():
+    # Some crawlers take the digest of the body as it was sent, framing included.
+    if contradicts(record["digest"], payload) and contradicts(record["digest"], body):
         return record | {"payload": None, "problem": "the payload does not match its digest"}
     return record | {"payload": payload}
 

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
-from collections.abc import Iterator, Mapping
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
 from typing import BinaryIO
 from urllib.parse import quote
 
+# A body that inflates to more is reported as damaged, or a few bytes could exhaust an executor.
+MAX_INFLATED_BYTES = 256 << 20
+
+_DIGEST_METHODS = ("md5", "sha1", "sha256", "sha512")
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?(\r?\n)")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _MAX_BLOCK_BYTES = (1 << 31) - 1
@@ -56,27 +63,62 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in chunks) + b"0\r\n\r\n"
 
 
-def http_payload(message: bytes) -> bytes:
-    """The body of an HTTP message without its transfer framing, extensions and trailers."""
+def http_body(message: bytes) -> tuple[bytes, list[str]]:
+    """The body of an HTTP message as it was sent, and its transfer codings in the order applied."""
     head_end = _HEAD_END.search(message)
     if not head_end:
         raise FramingError("the HTTP head does not end")
-    encoding = _fields(message[: head_end.start()]).get("transfer-encoding", "")
-    if not encoding.lower().endswith("chunked"):
-        return message[head_end.end() :]
-    chunks, position = [], head_end.end()
-    while head := _CHUNK_HEAD.match(message, position):
+    codings = _fields(message[: head_end.start()]).get("transfer-encoding", "")
+    return message[head_end.end() :], codings.lower().replace(",", " ").split()
+
+
+def without_codings(body: bytes, codings: Sequence[str]) -> bytes:
+    """The payload in a body, without chunk framing, extensions, trailers and compression."""
+    for coding in reversed(codings):
+        if coding == "chunked":
+            body = _dechunked(body)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body)
+        elif coding != "identity":
+            raise FramingError("the transfer coding is unknown")
+    return body
+
+
+def contradicts(digest: str | None, content: bytes) -> bool:
+    """Whether a digest in base 16 or 32 is that of other content. Unknown kinds never are."""
+    method, _, stated = (digest or "").lower().rstrip("=").partition(":")
+    if (method := method.replace("-", "")) not in _DIGEST_METHODS:
+        return False
+    actual = hashlib.new(method, content, usedforsecurity=False).digest()
+    spellings = actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")
+    return any(len(stated) == len(spelling) and stated != spelling for spelling in spellings)
+
+
+def _dechunked(body: bytes) -> bytes:
+    chunks, position = [], 0
+    while head := _CHUNK_HEAD.match(body, position):
         size = int(head[1], 16)
         if not size:
             return b"".join(chunks)
         end = head.end() + size
-        if not message.startswith(head[2], end):
+        if not body.startswith(head[2], end):
             break
-        chunks.append(message[head.end() : end])
+        chunks.append(body[head.end() : end])
         position = end + len(head[2])
     raise FramingError("the chunked framing is broken")
 
 
+def _inflated(body: bytes) -> bytes:
+    inflater = zlib.decompressobj(wbits=32 + zlib.MAX_WBITS)
+    try:
+        payload = inflater.decompress(body, MAX_INFLATED_BYTES)
+    except zlib.error as damage:
+        raise FramingError("the compressed body is broken") from damage
+    if not inflater.eof:
+        raise FramingError("the compressed body is cut short or inflates beyond the limit")
+    return payload
+
+
 def _fields(head: bytes) -> dict[str, str]:
     unfolded = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace"))
     pairs = (line.partition(":") for line in unfolded.split("\n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import zlib
@@ -9,6 +10,7 @@ import zlib
 import pytest
 
 from closequarters.llm import queries, warc
+from closequarters.llm.warc_format import chunked
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
 pytestmark = pytest.mark.side_by_side
@@ -83,6 +85,40 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
     )
 
 
+def test_digests_are_checked_as_other_crawlers_write_them(spark, tmp_path):
+    def stating(name: str, content: bytes) -> bytes:
+        digest = base64.b32encode(hashlib.sha1(content).digest()).decode()
+        return response(name, MESSAGE, f"WARC-Payload-Digest: sha1:{digest}")
+
+    records = [stating("payload", PAYLOAD), stating("framed", MESSAGE.partition(b"\r\n\r\n")[2])]
+    records += [stating("wrong", b"x"), response("unknown", MESSAGE, "WARC-Payload-Digest: x:1")]
+    (tmp_path / "1.warc").write_bytes(b"".join(records))
+    expected = dict.fromkeys(("payload", "framed", "unknown"), PAYLOAD)
+    expected["wrong"] = "the payload does not match its digest"
+    assert dict(outcomes(spark, tmp_path)) == expected
+
+
+def test_compression_under_the_chunks_is_undone(spark, tmp_path):
+    def sent(name: str, coding: bytes, body: bytes) -> bytes:
+        head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: %b, chunked\r\n\r\n" % coding
+        return response(name, head + chunked(body, 5))
+
+    records = [
+        sent("gzip", b"GZIP", gzip.compress(PAYLOAD)),
+        sent("deflate", b"deflate", zlib.compress(PAYLOAD)),
+        sent("cut", b"gzip", gzip.compress(PAYLOAD)[:-9]),
+        sent("plain", b"gzip", PAYLOAD),
+        sent("unknown", b"other", PAYLOAD),
+    ]
+    (tmp_path / "1.warc").write_bytes(b"".join(records))
+    assert dict(outcomes(spark, tmp_path)) == {
+        **dict.fromkeys(("gzip", "deflate"), PAYLOAD),
+        "cut": "the compressed body is cut short or inflates beyond the limit",
+        "plain": "the compressed body is broken",
+        "unknown": "the transfer coding is unknown",
+    }
+
+
 def test_awkward_pages_survive_the_round_trip(spark, tmp_path):
     long, lookalike = prose(1, 40_000), "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\x00"
     expected = [
