@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import (
     DAY_S,
+    HOUR_S,
     MINUTE_S,
     buckets_around,
     minute_start,
@@ -31,6 +32,8 @@ POINT_FIELDS = ("ts", "lat", "lon", "sog", "cog")
 # Points further apart than this are separated by a hole in the track, not by a step.
 MAX_STEP_S = 600
 
+_HELD_REACH_S = HOUR_S
+
 
 def mean_position(weight: Column) -> list[Column]:
     """Aggregates for the mean ``lat`` and ``lon`` of some fixes, and their number ``fixes``."""
@@ -40,16 +43,46 @@ def mean_position(weight: Column) -> list[Column]:
 
 def track_points(fixes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A vessel's fixes of one second as one point: their mean position, the first one's motion."""
+    return _points_by(fixes, [*by, "mmsi", "ts"])
+
+
+def track_days(fixes: DataFrame, floods: DataFrame | None = None) -> DataFrame:
+    """``track_points`` for ``in_vessel_days``, whose windows then need no shuffle or sort more.
+
+    Each point is ``held_in`` its own day and, shortly before midnight, in the next one as well.
+    ``floods`` has all fixes of the ids with too many for one task; they become points beforehand.
+    """
+    motion = ["mmsi", *POINT_FIELDS]
+    fixes = fixes.select(*motion, row_weight(fixes).alias("copies"))
+    if floods is not None:
+        fixes = fixes.union(track_points(floods).select(*motion, "fixes"))
+    held = in_vessel_days(fixes, _HELD_REACH_S).withColumnRenamed("day", "held_in")
+    return _points_by(held.repartition("mmsi", "held_in"), ["mmsi", "held_in", "t", "ts"])
+
+
+def in_vessel_days(points: DataFrame, reach_s: int = 0) -> DataFrame:
+    """Add ``day`` and the epoch second ``t``; a day also gets the last ``reach_s`` before it."""
+    if "held_in" not in points.columns:
+        days = F.explode(buckets_around("ts", 0, reach_s, DAY_S))
+        return points.select("*", days.alias("day"), F.unix_seconds("ts").alias("t"))
+    if reach_s > _HELD_REACH_S:
+        return in_vessel_days(in_vessel_days(points).drop("day", "t"), reach_s)
+    # Spark pushes this filter below the shuffle, so unwanted copies are never sent.
+    in_reach = points.where(F.col("t") + reach_s >= F.col("held_in") * DAY_S)
+    return in_reach.withColumnRenamed("held_in", "day")
+
+
+def _points_by(fixes: DataFrame, keys: Sequence[str]) -> DataFrame:
     first = F.min(F.struct("lat", "lon", "sog", "cog")).alias("first")
-    points = fixes.groupBy(*by, "mmsi", "ts").agg(*mean_position(row_weight(fixes)), first)
-    return points.select(*by, "mmsi", "ts", "lat", "lon", "first.sog", "first.cog", "fixes")
+    points = fixes.groupBy(*keys).agg(*mean_position(row_weight(fixes)), first)
+    return points.select(*keys, "lat", "lon", "first.sog", "first.cog", "fixes")
 
 
 def latest_per_minute(points: DataFrame) -> DataFrame:
     """Each vessel's last point of every clock minute, with the ``fixes`` of the whole minute."""
     latest = [F.max_by(name, "ts").alias(name) for name in POINT_FIELDS]
-    minutes = points.groupBy("mmsi", minute_start("ts").alias("minute_ts"))
-    return minutes.agg(*latest, F.sum("fixes").alias("fixes"))
+    minutes = in_vessel_days(points).groupBy("mmsi", "day", minute_start("ts").alias("minute_ts"))
+    return minutes.agg(*latest, F.sum("fixes").alias("fixes")).drop("day")
 
 
 def vessel_day() -> WindowSpec:
@@ -59,12 +92,8 @@ def vessel_day() -> WindowSpec:
 
 def looking_back(points: DataFrame, reach_s: int, columns: dict[str, Column]) -> DataFrame:
     """Add ``columns`` computed over ``vessel_day()``, which then sees ``reach_s`` past midnight."""
-    days = F.explode(buckets_around("ts", 0, reach_s, DAY_S))
-    return (
-        points.select("*", days.alias("day"), F.unix_seconds("ts").alias("t"))
-        .withColumns(columns)
-        .where(F.col("day") == time_bucket("ts", DAY_S))
-    )
+    extended = in_vessel_days(points, reach_s).withColumns(columns)
+    return extended.where(F.col("day") == time_bucket("ts", DAY_S))
 
 
 def with_previous(points: DataFrame, within_s: int = MAX_STEP_S) -> DataFrame:

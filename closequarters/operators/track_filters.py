@@ -14,11 +14,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import DAY_S, time_bucket
 from closequarters.functions.geo import EARTH_RADIUS_M, KNOT_M_PER_S
 from closequarters.operators import track_kernels
 from closequarters.operators.movements import VOYAGE_GAP_S
-from closequarters.operators.points import MAX_STEP_S
+from closequarters.operators.points import MAX_STEP_S, in_vessel_days
 from closequarters.operators.quality import MAX_KNOTS
 
 # The kernels travel with each task, so executors need NumPy and Arrow but not this package.
@@ -58,9 +57,9 @@ def _per_vessel_day(points: DataFrame, kernels: list[Callable], counters: list[s
     """Run ``kernels`` in turn over sorted vessel-days. ``counters`` are the columns they add."""
     types = {"mmsi": "long", "t": "long", "lat": "double", "lon": "double"}
     types |= dict.fromkeys(counters, "long")
-    day, second = time_bucket("ts", DAY_S).alias("day"), F.unix_seconds("ts").alias("t")
     return (
-        points.select("mmsi", day, second, "lat", "lon")
+        in_vessel_days(points)
+        .select("mmsi", "day", "t", "lat", "lon")
         .repartition("mmsi", "day")
         .sortWithinPartitions("mmsi", "day", "t")
         .mapInArrow(

@@ -111,7 +111,8 @@ def passes_between_reports(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fast passes inside the safety limit along the tracks, even where no two reports are close."""
-    return between_reports.interpolated_passes(Inputs(spark, data_dir, settings).points(), settings)
+    points = Inputs(spark, data_dir, settings).track_days()
+    return between_reports.interpolated_passes(points, settings)
 
 
 def vessels_in_company(

@@ -6,12 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closequarters.functions.cells import parse_mmsi
 from closequarters.operators.cleaning import located_reports, stage_fixes, valid_fixes
-from closequarters.operators.points import latest_per_minute, track_points
+from closequarters.operators.points import latest_per_minute, track_days, track_points
 from closequarters.operators.search import EncounterSearch
+from closequarters.operators.skew import crowded_keys
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.tables import read_table
 
+# An id with more reports than this might put too many of them in one vessel-day.
+FLOOD_REPORTS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -65,9 +70,20 @@ class Inputs:
         """One point per vessel and second."""
         return track_points(self.fixes())
 
+    def track_days(self) -> DataFrame:
+        """``points`` laid out by vessel and day, in one shuffle for all but flooding ids."""
+        reports = self.reports
+        crowded = crowded_keys(reports.select("mmsi"), ["mmsi"], FLOOD_REPORTS)
+        if crowded is None:
+            return track_days(self.fixes())
+        is_flood = parse_mmsi("mmsi") == parse_mmsi("flood")
+        floods = crowded.selectExpr("mmsi AS flood")
+        parts = (reports.join(floods, is_flood, how) for how in ("left_anti", "left_semi"))
+        return track_days(*[valid_fixes(part, None, self.settings) for part in parts])
+
     def minutes(self) -> DataFrame:
         """One point per vessel and minute."""
-        return latest_per_minute(self.points())
+        return latest_per_minute(self.track_days())
 
     def search(self) -> EncounterSearch:
         """A search for encounters over all reports."""

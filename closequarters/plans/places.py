@@ -28,7 +28,7 @@ def stationary_stays(
 ) -> DataFrame:
     """Where vessels lay still for ten minutes or more, and in which harbour or anchorage."""
     inputs = Inputs(spark, data_dir, settings)
-    return movements.with_mooring_area(movements.stays(inputs.points()), inputs.areas)
+    return movements.with_mooring_area(movements.stays(inputs.track_days()), inputs.areas)
 
 
 def mooring_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

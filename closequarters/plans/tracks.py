@@ -27,13 +27,13 @@ def fleet_minute_positions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All vessels interpolated onto whole minutes, so they can be replayed side by side."""
-    points = Inputs(spark, data_dir, settings).points()
+    points = Inputs(spark, data_dir, settings).track_days()
     return minute_positions(points)
 
 
 def despiked_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The points left when every step of a day's track must be possible at 50 knots."""
-    points = Inputs(spark, data_dir, settings).points()
+    points = Inputs(spark, data_dir, settings).track_days()
     return track_filters.despike(points)
 
 
@@ -41,13 +41,13 @@ def simplified_tracks(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The few points from which interpolation recovers every track to within 25 m."""
-    points = Inputs(spark, data_dir, settings).points()
+    points = Inputs(spark, data_dir, settings).track_days()
     return track_filters.simplify(points)
 
 
 def smoothed_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The despiked tracks with position noise smoothed out."""
-    points = Inputs(spark, data_dir, settings).points()
+    points = Inputs(spark, data_dir, settings).track_days()
     return track_filters.smooth(points)
 
 
@@ -55,7 +55,7 @@ def sharp_turn_events(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every manoeuvre made of one or more sharp changes of course."""
-    points = Inputs(spark, data_dir, settings).points()
+    points = Inputs(spark, data_dir, settings).track_days()
     return movements.sharp_turns(points, settings)
 
 
@@ -63,13 +63,13 @@ def rapid_deceleration_events(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every point at which a vessel had lost three knots or more within a minute."""
-    points = Inputs(spark, data_dir, settings).points()
+    points = Inputs(spark, data_dir, settings).track_days()
     return movements.hard_braking(points)
 
 
 def voyage_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vessel's unbroken passages, with their ends, length and speed."""
-    points = Inputs(spark, data_dir, settings).points()
+    points = Inputs(spark, data_dir, settings).track_days()
     return movements.voyages(points)
 
 
@@ -85,4 +85,4 @@ def ship_domains(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """The clear water that moving vessels keep around them, by their length and by direction."""
     inputs = Inputs(spark, data_dir, settings)
     directory = vessels.directory(vessels.directory_entries(inputs.reports, settings))
-    return domains.ship_domains(minute_positions(inputs.points()), directory, settings)
+    return domains.ship_domains(minute_positions(inputs.track_days()), directory, settings)
