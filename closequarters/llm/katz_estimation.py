@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.llm.ngrams import Routes, by_length
+from closequarters.llm.ngrams import Routes, by_length, prefixes
 from closequarters.llm.packets import (
     PACKETS,
     add_up,
@@ -38,11 +38,9 @@ class Smoothing:
     """Counts up to this one are discounted by Good-Turing."""
     least_deduction: float = 0.05
     """Taken from every other count, so that no context makes unseen words impossible."""
-    singleton_order: int = 2
-    """Above this order a count of one is discounted to nothing, as Katz recommends."""
 
     def __post_init__(self):
-        if self.order < 1 or self.singleton_order < 1 or not 0 < self.least_deduction < 1:
+        if self.order < 1 or not 0 < self.least_deduction < 1:
             raise ValueError("orders start at one, and a deduction lies between zero and one")
 
     def deductions(self, n: int, frequencies: Mapping[int, int]) -> list[float]:
@@ -58,8 +56,6 @@ class Smoothing:
                 lost_share = (1 - mass[count + 1] / mass[count]) / (1 - mass[-1] / mass[1])
                 if 0 < lost_share < 1:
                     taken[count] = count * lost_share
-        if n > self.singleton_order:
-            taken[1] = 1.0
         return taken
 
 
@@ -87,7 +83,7 @@ def count_grams(
     of_words = dict(sorted(predicted.collect()))
     tokens = sum(count * words for count, words in of_words.items())
     total = partial(_total_counts, smoothing, WordCounts.of(vocabulary), tokens)
-    shards = routes.count(sequences, smoothing.singleton_order)
+    shards = routes.count(sequences)
     counts = stage(per_shard(shards, total, f"{STORED}, frequencies array<long>"), "counts")
 
     deductions = [taken := smoothing.deductions(1, of_words)]
@@ -95,8 +91,6 @@ def count_grams(
     for n in range(2, smoothing.order + 1):
         each = counts.where(F.col("order") == n).select(F.posexplode("frequencies"))
         frequencies = dict(each.groupBy("pos").sum("col").collect())
-        if n > smoothing.singleton_order:
-            frequencies[1] = sequences.occurrences(n) - frequencies.get(0, 0)
         deductions.append(smoothing.deductions(n, frequencies))
     unknown = freed / tokens if tokens else 1.0
     summary = Summary(tokens, sum(of_words.values()), unknown, deductions, routes.exchange.shards)
@@ -116,13 +110,13 @@ def backoff_weights(grams: DataFrame, routes: Routes, summary: Summary) -> DataF
 
 
 def _with_suffix_counts(counts: DataFrame, routes: Routes) -> DataFrame:
-    """N-grams of over two words visit the home of their suffix to learn its count."""
-    receive = routes.exchange.receive
-    visitors = receive(per_packet(counts.where("order > 2"), partial(_visit_suffix, routes)))
+    """N-grams of over two words ask the home of their suffix for its count."""
+    receive, longer = routes.exchange.receive, counts.where("order > 2")
+    questions = receive(per_packet(longer, partial(_ask_for_suffixes, routes)))
     suffixes = counts.where(F.col("order").between(2, routes.order - 1)).groupBy("shard")
-    returned = visitors.cogroup(suffixes).applyInArrow(partial(_return_home, routes), PACKETS)
-    longer = per_shard(receive(returned), lambda x: _stored(x, by_length(unpack(x))), STORED)
-    return counts.where("order <= 2").union(longer)
+    answers = questions.cogroup(suffixes).applyInArrow(partial(_answer, routes), PACKETS)
+    answered = longer.groupBy("shard").cogroup(receive(answers)).applyInArrow(_add_answers, STORED)
+    return counts.where("order <= 2").union(answered)
 
 
 def _stored(received, by_order):
@@ -132,58 +126,74 @@ def _stored(received, by_order):
 
 
 def _total_counts(smoothing, word_counts, tokens, packets):
-    """The ``frequencies`` say how many n-grams have each count; at zero is the sum of counts."""
+    """The ``frequencies`` say how many n-grams have each of the low counts, from zero."""
     rows, by_order, frequencies = unpack(packets), {}, []
     is_partial, rows = rows["is_partial"], rows.drop_columns("is_partial")
     totals = add_up(rows.filter(is_partial), rows.drop_columns("count").column_names)
     whole = pa.concat_tables([rows.filter(pc.invert(is_partial)), totals])
     for n, grams in by_length(whole).items():
-        grams = grams.filter(pc.greater(grams["count"], int(n > smoothing.singleton_order)))
         if n <= 2:
             suffix = word_counts(grams["w2"].to_numpy()) if n == 2 else np.full(len(grams), tokens)
             grams = grams.append_column("suffix_count", pa.array(suffix))
         by_order[n], counts = grams, grams["count"].to_numpy()
-        low = np.bincount(counts[counts <= smoothing.reliable_count + 1])
-        frequencies.append(np.r_[counts.sum(), low[1:]])
+        frequencies.append(np.bincount(counts[counts <= smoothing.reliable_count + 1], minlength=1))
     return _stored(packets, by_order).append_column("frequencies", pa.array(frequencies))
 
 
-def _visit_suffix(routes, row):
+def _places(grams, known, words):
+    """For each of ``grams``, the row of ``known`` that has the same ``words``."""
+    *_, found = prefixes([np.concatenate([known[name], grams[name]]) for name in words])
+    return found.first[found.numbers[len(known) :]]
+
+
+def _ask_for_suffixes(routes, row):
     grams, n = unpack(row), row["order"][0].as_py()
-    first, *suffix = grams.select(routes.words[:n]).columns
-    return routes.send_home(routes.grams(suffix, first=first, longer_count=grams["count"]))
+    home, places = pa.repeat(row["shard"][0], len(grams)), np.arange(len(grams), dtype=np.int32)
+    suffix = grams.select(routes.words[1:n]).columns
+    return routes.send_home(routes.grams(suffix, block=home, row=places))
 
 
-def _return_home(routes, visitors, suffixes):
-    if not visitors:
+def _answer(routes, questions, suffixes):
+    if not questions:
         return addressed([], [])
-    counts = unpack(suffixes).select([*routes.words, "count"])
-    met, sent = counts.join(unpack(visitors), routes.words, None, "inner", use_threads=False), []
-    for n, rows in by_length(met).items():
-        words = rows.select(["first", *routes.words[:n]]).columns
-        grams = routes.grams(words, count=rows["longer_count"], suffix_count=rows["count"])
-        sent.append(routes.send_home(grams))
+    known, sent = by_length(unpack(suffixes)), []
+    for n, asked in by_length(unpack(questions)).items():
+        counts = known[n]["count"].take(_places(asked, known[n], routes.words[:n]))
+        answers = asked.select(["n", "row"]).append_column("count", counts)
+        sent.append(routes.exchange.send(answers, asked["block"].to_numpy()))
     return pa.concat_tables(sent)
 
 
+def _add_answers(gram_packets, answer_packets):
+    """The n-grams stay in the order of their words, in which they compress best."""
+    by_order = by_length(unpack(gram_packets))
+    for n, answers in by_length(unpack(answer_packets)).items():
+        counts = np.empty(len(answers), np.int64)
+        counts[answers["row"].to_numpy()] = answers["count"].to_numpy()
+        by_order[n + 1] = by_order[n + 1].append_column("suffix_count", pa.array(counts))
+    return _stored(gram_packets, by_order)
+
+
 def _send_context_sums(routes, summary, row):
     grams, n = unpack(row), row["order"][0].as_py()
-    context = routes.words[: n - 1]
-    kept = summary.discounted(n, grams["count"].to_numpy())
-    shorter = summary.discounted(n - 1, grams["suffix_count"].to_numpy())
-    amounts = [*grams.select(context).columns, kept, shorter]
-    sums = add_up(pa.table(amounts, [*context, "kept", "shorter"]), context)
-    words = sums.select(context).columns
-    return routes.send_home(routes.grams(words, kept=sums["kept"], shorter=sums["shorter"]))
+    context = [grams[name].to_numpy() for name in routes.words[: n - 1]]
+    # Neighbours with one context are summed here, and the rest where the sums arrive.
+    starts = np.flatnonzero(np.r_[True, np.any([ids[1:] != ids[:-1] for ids in context], axis=0)])
+    kept = np.add.reduceat(summary.discounted(n, grams["count"].to_numpy()), starts)
+    shorter = np.add.reduceat(summary.discounted(n - 1, grams["suffix_count"].to_numpy()), starts)
+    words = [ids[starts] for ids in context]
+    return routes.send_home(routes.grams(words, kept=kept, shorter=shorter))
 
 
-def _weigh(routes, sums, contexts):
-    if not sums:
+def _weigh(routes, sum_packets, context_packets):
+    if not sum_packets:
         return pa.table({})
-    key = [*routes.words, "n"]
-    met = unpack(contexts).join(add_up(unpack(sums), key), key, None, "inner", use_threads=False)
-    kept, count, shorter, shorter_count = (
-        met[name].to_numpy() for name in ("kept", "count", "shorter", "suffix_count")
-    )
-    weights = pa.array((1 - kept / count) / (1 - shorter / shorter_count))
-    return _stored(sums, by_length(met.select(key).append_column("backoff", weights)))
+    contexts, by_order = by_length(unpack(context_packets)), {}
+    for n, sums in by_length(unpack(sum_packets)).items():
+        places = _places(sums, contexts[n], routes.words[:n])
+        kept, shorter = (np.bincount(places, sums[name].to_numpy()) for name in ("kept", "shorter"))
+        met = contexts[n].take(used := np.flatnonzero(kept))
+        count, shorter_count = met["count"].to_numpy(), met["suffix_count"].to_numpy()
+        weights = pa.array((1 - kept[used] / count) / (1 - shorter[used] / shorter_count))
+        by_order[n] = met.select([*routes.words, "n"]).append_column("backoff", weights)
+    return _stored(sum_packets, by_order)

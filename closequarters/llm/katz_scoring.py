@@ -8,7 +8,7 @@ once, and only sums of logarithms per text come back.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,12 @@ from closequarters.llm.packets import PACKETS, addressed, pack, per_packet, unpa
 from closequarters.llm.sequences import Block, Sequences, WordCounts
 from closequarters.sources.scratch import stage
 
-# Texts are scored in so many parts in turn. More parts reread the model but need less disk.
+# The model is applied in so many parts in turn. More parts reread the texts but need less disk.
 PARTS = 2
 
+# A shard is worked through in so many slices, by first word, which keeps a worker's memory low.
+_SLICES = 4
+
 SCORES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -34,16 +37,17 @@ def score_sequences(
     sequences: Sequences, model: DataFrame, routes: Routes, summary: Summary, counts: WordCounts
 ) -> DataFrame:
     """The ``SCORES`` of all rows, under a ``model`` whose packets are at home by ``routes``."""
-    receive, scores = routes.exchange.receive, []
+    receive = routes.exchange.receive
     copies = routes.exchange.relayed(per_packet(model, lambda x: routes.send_copies(unpack(x))))
-    entries = model.union(stage(copies, "crowded-grams")).groupBy("shard")
-    for part in (sequences.part(number, PARTS) for number in range(PARTS)):
-        shards = receive(part.map(partial(_send_windows, routes))).cogroup(entries)
-        factors = shards.applyInArrow(partial(_send_factors, routes, summary), PACKETS)
-        texts = part.map(partial(_score_words, summary, counts)).groupBy("shard")
-        scored = texts.cogroup(receive(factors)).applyInArrow(_apply_factors, SCORES)
-        scores.append(stage(scored, "scores"))
-    return reduce(DataFrame.union, scores)
+    entries = model.union(stage(copies, "crowded-grams"))
+    texts = sequences.map(partial(_score_words, summary, counts))
+    for part in range(PARTS):
+        windows = receive(sequences.map(partial(_send_windows, routes, part)))
+        shards = windows.cogroup(entries.where(entries["shard"] % PARTS == part).groupBy("shard"))
+        factors = receive(shards.applyInArrow(partial(_send_factors, routes, summary), PACKETS))
+        scored = texts.groupBy("shard").cogroup(factors).applyInArrow(_apply_factors, PACKETS)
+        texts = stage(scored, "scores")
+    return per_packet(texts, unpack, SCORES)
 
 
 def _score_words(summary: Summary, word_counts: WordCounts, block: Block) -> pa.Table:
@@ -68,17 +72,21 @@ def _score_words(summary: Summary, word_counts: WordCounts, block: Block) -> pa.
     return addressed([block.number], [pack(pa.table(scores))])
 
 
-def _send_windows(routes: Routes, block: Block) -> pa.Table:
+def _send_windows(routes: Routes, part: int, block: Block) -> pa.Table:
     origin = [pa.repeat(block.number, len(block.owner)), block.owner.astype(np.int32)]
     windows = [*block.windows(routes.order), *origin]
-    return routes.send_windows(pa.table(windows, [*routes.words, "block", "row"]))
+    return routes.send_windows(pa.table(windows, [*routes.words, "block", "row"]), part, PARTS)
 
 
 def _send_factors(routes, summary, window_packets, entry_packets):
     windows, entries = unpack(window_packets), unpack(entry_packets)
     if windows is None or entries is None:
         return addressed([], [])
-    logs = _log_factors(routes, summary, windows, entries)
+    logs, words = np.empty(len(windows)), windows.select(routes.words)
+    window_slices, entry_slices = (rows["w1"].to_numpy() % _SLICES for rows in (windows, entries))
+    for number in np.flatnonzero(np.bincount(window_slices)):
+        at, known = np.flatnonzero(window_slices == number), entries.filter(entry_slices == number)
+        logs[at] = _log_factors(routes, summary, words.take(at), known)
     block, row = windows["block"].to_numpy(), windows["row"].to_numpy()
     starts = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (row[1:] != row[:-1])])
     sums = pa.table({"row": row[starts], "log_factor": np.add.reduceat(logs, starts)})
@@ -115,6 +123,7 @@ def _log_factors(routes, summary, windows, entries):
 def _apply_factors(text_packets, factor_packets):
     texts, factors = unpack(text_packets), unpack(factor_packets)
     if factors is None:
-        return texts
+        return text_packets
     logs = np.bincount(factors["row"].to_numpy(), factors["log_factor"].to_numpy(), len(texts))
-    return texts.drop_columns("score").append_column("score", pc.add(texts["score"], logs))
+    texts = texts.drop_columns("score").append_column("score", pc.add(texts["score"], logs))
+    return addressed([text_packets["shard"][0].as_py()], [pack(texts)])

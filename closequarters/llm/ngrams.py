@@ -39,7 +39,8 @@ def word_columns(order: int) -> list[str]:
 
 def by_length(grams: pa.Table) -> dict[int, pa.Table]:
     """The n-grams of each ``n`` that occurs."""
-    return {n: grams.filter(pc.equal(grams["n"], n)) for n in pc.unique(grams["n"]).to_pylist()}
+    found = pc.unique(grams["n"]).to_pylist()
+    return {n: grams.filter(pc.equal(grams["n"], n)) if found[1:] else grams for n in found}
 
 
 def prefixes(words: list[np.ndarray]) -> Iterator[Distinct]:
@@ -83,12 +84,16 @@ class Routes:
         n = np.full(len(words[0]), len(words), np.int32)
         return pa.table([*words, *padding, n, *values.values()], [*self.words, "n", *values])
 
-    def send_windows(self, windows: pa.Table) -> pa.Table:
-        """In a task: the packets that bring each window to its shard."""
+    def send_windows(self, windows: pa.Table, part: int = 0, parts: int = 1) -> pa.Table:
+        """In a task: the packets that bring their windows to one ``part`` of the shards."""
         first, width = self._spans(windows, np.full(len(windows), self.order, np.int8))
         dealt = np.flatnonzero(width > 1)
         first[dealt] += mixed(len(windows), dealt) % width[dealt]
-        return self.exchange.send(windows, first % self.exchange.shards)
+        targets = first % self.exchange.shards
+        if parts > 1:
+            chosen = np.flatnonzero(targets % parts == part)
+            windows, targets = windows.take(chosen), targets[chosen]
+        return self.exchange.send(windows, targets)
 
     def send_home(self, grams: pa.Table) -> pa.Table:
         """In a task: the packets that bring all rows of an n-gram to one shard, its home."""
@@ -102,14 +107,13 @@ class Routes:
         targets = (first + np.cumsum(width - 1))[copies] - np.arange(len(copies))
         return self.exchange.send(grams.take(copies), targets % self.exchange.shards)
 
-    def count(self, sequences: Sequences, singleton_order: int) -> GroupedData:
+    def count(self, sequences: Sequences) -> GroupedData:
         """Packets of the training n-grams with their ``count``, grouped by their home.
 
         A crowded n-gram has a row that ``is_partial`` from each shard that saw it.
-        N-grams longer than ``singleton_order`` that are sure to occur just once are left out.
         """
         windows = self.exchange.receive(sequences.map(partial(_send_training_windows, self)))
-        return self.exchange.receive(per_shard(windows, partial(_count, self, singleton_order)))
+        return self.exchange.receive(per_shard(windows, partial(_count, self)))
 
     def _spans(self, rows: pa.Table, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of the windows that begin with each n-gram, and how many they fill."""
@@ -144,12 +148,12 @@ def _send_training_windows(routes: Routes, block: Block) -> pa.Table:
     return routes.send_windows(pa.table(windows, routes.words))
 
 
-def _count(routes: Routes, singleton_order: int, packets: pa.Table) -> pa.Table:
+def _count(routes: Routes, packets: pa.Table) -> pa.Table:
     words, sent = [column.to_numpy() for column in unpack(packets).columns], []
     for n, (first, counts, _) in enumerate(prefixes(words), start=1):
         grams = [ids[first] for ids in words[:n]]
         is_partial = np.asarray(pc.is_in(reduce(mixed, grams, 0), routes.crowded))
-        kept = (grams[-1] != NO_WORD) & ((counts > 1) | is_partial | (n <= singleton_order))
+        kept = grams[-1] != NO_WORD
         values = {"count": counts[kept], "is_partial": is_partial[kept]}
         sent.append(routes.send_home(routes.grams([ids[kept] for ids in grams], **values)))
     return pa.concat_tables(sent)

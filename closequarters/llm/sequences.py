@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.llm.arrays import as_lists, lengths, owners, split_words
+from closequarters.llm.arrays import as_lists, owners, split_words
 from closequarters.llm.packets import (
     PACKETS,
     Exchange,
@@ -103,22 +103,13 @@ class Sequences:
         known = tokens.exchange.spread(vocabulary.select("word", "id"), ["word"])
         find_ids = partial(_find_ids, tokens.exchange)
         answers = tokens.words.cogroup(known).applyInArrow(find_ids, PACKETS)
-        schema = f"{PACKETS}, ids binary, lengths array<long>"
+        schema = f"{PACKETS}, ids binary"
         tokens.rejoin(answers, _pack_block, schema).write.mode("append").parquet(folder)
         return cls(vocabulary.sparkSession.read.schema(schema).parquet(folder))
 
-    def occurrences(self, n: int) -> int:
-        """How many n-grams the training rows hold, repeats included."""
-        each = self.blocks.select(F.explode("lengths").alias("length")).where(f"length >= {n}")
-        return each.agg(F.sum(F.col("length") - n + 1)).first()[0] or 0
-
-    def part(self, number: int, parts: int) -> Sequences:
-        """One of so many disjoint parts."""
-        return Sequences(self.blocks.where(F.col("shard") % parts == number))
-
     def map(self, work: Callable[[Block], pa.Table], schema: str = PACKETS) -> DataFrame:
         """Call ``work`` with each block."""
-        return per_packet(self.blocks.drop("lengths"), lambda row: work(_unpack_block(row)), schema)
+        return per_packet(self.blocks, lambda row: work(_unpack_block(row)), schema)
 
 
 def _marked_words(texts):
@@ -143,10 +134,8 @@ def _find_ids(exchange, asked, vocabulary):
 
 
 def _pack_block(number, rows, ids):
-    trained_on = pa.array([lengths(rows["slots"])[rows["is_training"].to_numpy()]])
     words = pa.array([pack(pa.table({"id": ids.flatten()}))])
-    row = addressed([number], [pack(rows)])
-    return row.append_column("ids", words).append_column("lengths", trained_on)
+    return addressed([number], [pack(rows)]).append_column("ids", words)
 
 
 def _unpack_block(row):

@@ -94,9 +94,7 @@ def assert_same(found, expected) -> None:
         assert row[-2:] == pytest.approx(wanted[-2:], rel=1e-9)
 
 
-@pytest.mark.parametrize(
-    "smoothing", [Smoothing(), Smoothing(order=1), Smoothing(order=4, singleton_order=4)]
-)
+@pytest.mark.parametrize("smoothing", [Smoothing(), Smoothing(order=1), Smoothing(order=4)])
 def test_scores_match_the_plain_model(spark, tmp_path, smoothing):
     rows = awkward_rows() + [(n, chain(n, n)) for n in range(100)] + CROWD
     found = KatzModel(spark, str(tmp_path)).train_and_score(
@@ -134,6 +132,19 @@ def test_a_stored_model_is_normalised_and_beats_unigrams_on_new_text(spark, tmp_
     assert held_out.score > 0.85 * held_out.base_score
 
 
+def test_trigrams_seen_once_are_stored_with_their_good_turing_count(spark, tmp_path):
+    texts = [chain(n, 200) for n in range(30)]
+    model = KatzModel(spark, str(tmp_path)).train(documents(spark, enumerate(texts)))
+    marked = [(START, *text.split(), END) for text in texts]
+    trigrams = Counter(gram for words in marked for gram in zip(words, words[1:], words[2:]))
+    having = Counter(trigrams.values())
+    assert Counter(row["count"] for row in model.grams(3).collect()) == having
+    reliable = 6 * having[6] / having[1]
+    kept = (2 * having[2] / having[1] - reliable) / (1 - reliable)
+    assert 0 < kept < 1
+    assert 1 - model.summary.deductions[2][1] == pytest.approx(kept)
+
+
 def test_no_frequent_word_pair_or_triple_fills_a_shard(spark, tmp_path):
     rows = [(n, f"la la la la la la of the x{n} " * 20) for n in range(3_000)]
     texts = texts_of(documents(spark, rows), F.lit(True).alias("is_training"))
