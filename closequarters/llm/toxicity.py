@@ -47,14 +47,10 @@ _UNPUNCTUATED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.p
 
 @dataclass(frozen=True)
 class Training:
-    """The sizes and settings of a fit. The first three bound all that reaches one machine."""
+    """The sizes and settings of a fit."""
 
     max_positives: int = 50_000
     """Of more toxic examples than this, those with the least hash are used."""
-    candidate_terms: int = 200_000
-    """The terms most common in those examples, which are then counted in all unlabelled text."""
-    model_terms: int = 1_000
-    """The candidates that are most surely over-represented, which the model gets to weigh."""
     bag_texts: int = 100_000
     steps: int = 300
     learning_rate: float = 0.05
@@ -107,7 +103,7 @@ def fit(
         raise ValueError("the class prior must lie between zero and one")
     positives = _examples(positives, training.max_positives)
     unlabelled, n_unlabelled = _shared_out(_hashed(unlabelled))
-    terms = _telling_terms(positives, unlabelled, n_unlabelled, training)
+    terms = _telling_terms(positives, unlabelled, n_unlabelled)
     if not len(terms):
         return ToxicityModel(_FIRST_BIAS, {})
 
@@ -163,7 +159,7 @@ def _hashed(docs: DataFrame) -> DataFrame:
 
 
 def _examples(positives: DataFrame, limit: int) -> DataFrame:
-    texts = stage(_hashed(positives).distinct().withColumn("share", F.lit(1.0)), "toxic-examples")
+    texts = stage(_hashed(positives).distinct(), "toxic-examples")
     last = texts.select("hash").orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
     return texts.where(F.col("hash") <= F.lit(last))
 
@@ -175,28 +171,24 @@ def _shared_out(texts: DataFrame) -> tuple[DataFrame, int]:
     return joined.selectExpr("hash", "text", "1 / nvl(count, 1) AS share"), copies.count()
 
 
-def _telling_terms(
-    positives: DataFrame, unlabelled: DataFrame, n_unlabelled: int, training: Training
-) -> pa.Array:
-    """The terms whose count among the examples is least likely at their rate in all text."""
-
-    def texts_with(texts: DataFrame, terms: pa.Array | None, name: str) -> DataFrame:
-        counted = texts.mapInArrow(partial(_count_terms, terms), "term string, n double")
-        return counted.groupBy("term").agg(F.round(F.sum("n")).alias(name))
-
-    common = texts_with(positives, None, "seen").where("seen > 1").orderBy(F.desc("seen"), "term")
-    common = stage(common.limit(training.candidate_terms), "candidate-terms")
-    overall = texts_with(unlabelled, common.toArrow()["term"].combine_chunks(), "overall")
+def _telling_terms(positives: DataFrame, unlabelled: DataFrame, n_unlabelled: int) -> pa.Array:
+    """Every term whose count among the examples is too high for its rate in all text."""
+    counted = positives.mapInArrow(_count_terms, "term string, n long")
+    common = counted.groupBy("term").agg(F.sum("n").alias("seen")).where("seen > 1")
+    common = stage(common.withColumn("id", F.monotonically_increasing_id()), "candidate-terms")
+    count_candidates = partial(_count_candidates, common.select("id", "term").toArrow())
+    counted = unlabelled.mapInArrow(count_candidates, "id long, n double")
+    overall = counted.groupBy("id").agg(F.round(F.sum("n")).alias("overall"))
     seen = F.col("seen")
     rate = F.try_divide(F.coalesce("overall", F.lit(0)) + 1, F.lit(n_unlabelled))
     expected = positives.count() * rate
     ranked = (
-        common.join(overall, "term", "left")
+        common.join(overall, "id", "left")
         .withColumn("surprise", seen * F.log(seen / expected) - seen + expected)
         .where((seen > _LEAST_LIFT * expected) & (F.col("surprise") > _LEAST_SURPRISE))
         .orderBy(F.desc("surprise"), "term")
     )
-    return ranked.limit(training.model_terms).toArrow()["term"].combine_chunks()
+    return ranked.toArrow()["term"].combine_chunks()
 
 
 def _find_terms(texts, terms):
@@ -225,17 +217,18 @@ def _find_terms(texts, terms):
     return terms, owner[once], term[once]
 
 
-def _count_terms(wanted, batches):
-    totals = None
+def _count_terms(batches):
+    for block in blocks(batches):
+        terms, _, term = _find_terms(block["text"], None)
+        yield pa.record_batch({"term": terms, "n": sums(term, None, len(terms))})
+
+
+def _count_candidates(candidates, batches):
+    terms, totals = candidates["term"].combine_chunks(), np.zeros(len(candidates))
     for block in blocks(batches):
-        terms, owner, term = _find_terms(block["text"], wanted)
-        n_texts = np.bincount(term, block["share"].to_numpy()[owner], len(terms)).astype(float)
-        if wanted is None:
-            yield pa.record_batch({"term": terms, "n": n_texts})
-        else:
-            totals = n_texts if totals is None else totals + n_texts
-    if totals is not None:
-        yield pa.record_batch({"term": wanted, "n": totals}).filter(totals > 0)
+        _, owner, term = _find_terms(block["text"], terms)
+        totals += np.bincount(term, block["share"].to_numpy()[owner], len(terms))
+    yield from pa.table({"id": candidates["id"], "n": totals}).filter(totals > 0).to_batches()
 
 
 def _list_terms(terms, batches):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,28 @@ def test_unseen_forms_at_the_end_of_a_long_text_are_found(spark, model):
     assert model.score(documents(spark, [(1, text)])).first().score > 0.5
 
 
+def test_every_one_of_many_insults_is_learned(spark):
+    # These insults are random letters, made up for the test. With their stems they are 2,000 terms.
+    rng = random.Random(0)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(400)]
+    toxic = [(n, f"{prose(n, 20)} {insults[n % 400]}") for n in range(4_000)]
+    harmless = [(n, prose(n, 20)) for n in range(4_000, 20_000)]
+    model = toxicity.fit(documents(spark, toxic), documents(spark, toxic + harmless), 0.2)
+    new = [(1, f"{prose(50_000 + n, 20)} {insult}") for n, insult in enumerate(insults)]
+    new += [(0, prose(60_000 + n, 20)) for n in range(400)]
+    verdicts = model.score(documents(spark, new)).selectExpr("doc_id", "score >= 0.5")
+    assert bag(verdicts) == {(1, True): 400, (0, False): 400}
+
+
+@pytest.mark.parametrize("n_words", [110_000, 500_000])
+def test_an_insult_is_found_behind_any_number_of_commoner_words(spark, n_words):
+    filler = " ".join(f"w{n}" for n in range(n_words))
+    toxic = [(n, f"{filler} {'snurx' if n else ''} x{n}") for n in range(5)]
+    harmless = [(n, f"{filler if n < 20 else ''} x{n}") for n in range(5, 100)]
+    model = toxicity.fit(documents(spark, toxic), documents(spark, toxic + harmless), 0.05)
+    assert set(model.weights) == {"snurx", "snur*", "snurx*"}
+
+
 def test_awkward_rows_each_get_a_harmless_score(spark, model):
     scored = model.score(documents(spark, awkward_rows())).collect()
     assert bag([row.doc_id] for row in scored) == bag(row[:1] for row in awkward_rows())
