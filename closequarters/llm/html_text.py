@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,7 +26,6 @@ from closequarters.llm.rows import whole_text
 # These limit only the padding that is added, never the text.
 MAX_INDENT = 40
 MAX_COLUMN_WIDTH = 60
-MAX_COLUMN_SPAN = 20
 MAX_ALIGNED_NESTING = 8
 
 # Element names by how a browser's default style sheet shows them.
@@ -210,12 +210,41 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
+class _RowSpans:
+    """The intervals of columns that cells of earlier rows reach into, kept as sorted edges."""
+
+    def __init__(self):
+        self._starts, self._ends, self._freed_in = [], [], {}
+
+    def take(self, start: int, end: int, until_row: int) -> None:
+        self._add_edges(start, end)
+        self._freed_in.setdefault(until_row, []).append((start, end))
+
+    def begin_row(self, number: int) -> None:
+        for start, end in self._freed_in.pop(number, ()):
+            self._add_edges(end, start)
+
+    def first_free(self, column: int) -> int:
+        while (begun := bisect_right(self._starts, column)) and self._ends[begun - 1] > column:
+            column = self._ends[begun - 1]
+        return column
+
+    def _add_edges(self, start: int, end: int) -> None:
+        """An end and a start at one column cancel: neighbours merge, and swapped edges undo."""
+        for edge, own, other in (start, self._starts, self._ends), (end, self._ends, self._starts):
+            at = bisect_left(other, edge)
+            if other[at : at + 1] == [edge]:
+                del other[at]
+            else:
+                insort(own, edge)
+
+
 def _shown(element: Element, style: _Style) -> list[tuple[Element, _Style]]:
     return [(child, inner) for child in element.children if (inner := _style_within(child, style))]
 
 
 def _lay_out_table(table: Element, canvas: _Canvas, style: _Style) -> Iterator:
-    rows, grid, taken_until = [], [], {}
+    rows, grid, from_above = [], [], _RowSpans()
     for part, inner in _shown(table, style):
         if part.tag == "caption":
             yield _lay_out(part, canvas, style)
@@ -223,15 +252,14 @@ def _lay_out_table(table: Element, canvas: _Canvas, style: _Style) -> Iterator:
             rows += _shown(part, inner) if part.tag in SECTIONS else [(part, inner)]
     for number, (row, inner) in enumerate(rows):
         cells, column = [], 0
+        from_above.begin_row(number)
         for cell, _ in _shown(row, inner):
             content = _Canvas()
             yield _lay_out(cell, content, inner)
-            while taken_until.get(column, 0) > number:
-                column += 1
-            span = min(max(_number(cell, "colspan"), 1), MAX_COLUMN_SPAN)
+            column, span = from_above.first_free(column), max(_number(cell, "colspan"), 1)
             cells.append(_Cell(column, span, content.finish()))
-            for covered in range(column, min(column + span, MAX_COLUMN_SPAN)):
-                taken_until[covered] = number + _number(cell, "rowspan")
+            if (height := _number(cell, "rowspan")) > 1:
+                from_above.take(column, column + span, number + height)
             column += span
         grid.append(cells)
     for line in _aligned(grid):

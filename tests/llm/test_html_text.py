@@ -113,6 +113,29 @@ def test_deep_or_wide_markup_loses_nothing_and_stays_small(opening):
     assert len(text) < 50 * 5_000
 
 
+@pytest.mark.parametrize(
+    ("rows", "column"),
+    [
+        ("<tr>" + "<td>a" * 22 + "<td rowspan=2>b<tr>" + "<td>c" * 22, 23),
+        ("<tr><td colspan=25>a", 25),
+        ("<tr><td colspan=25 rowspan=3>a<tr><tr>", 25),
+        ("<tr><td colspan=21 rowspan=3>a<td rowspan=2>b<td rowspan=3>c<tr><tr><td>d", 23),
+        ("<tr><td colspan=21>a<td rowspan=3>b<tr><td colspan=24>c<tr><td colspan=21>d", 22),
+    ],
+    ids=["late rowspan", "wide colspan", "both", "ended rowspan", "overlap"],
+)
+def test_cells_of_a_wide_table_stand_under_their_heading(rows, column):
+    headings = "".join(f"<th>h{n}" for n in range(30))
+    first, *_, last = text_of(f"<table><tr>{headings}{rows}<td>x").split("\n")
+    assert last.index("x") == first.index(f"h{column}")
+
+
+def test_huge_spans_add_only_limited_padding():
+    text = text_of("<table>" + "<tr><td colspan=999999999 rowspan=999999999>x" * 5_000)
+    assert text.count("x") == 5_000
+    assert max(map(len, text.split("\n"))) < 1_000
+
+
 TAGS = "p div li ul ol table tr td th tbody caption b a br pre h1 dd select option button".split()
 
 
