@@ -27,7 +27,7 @@ from closequarters.functions.vessels import has_role
 from closequarters.operators.cleaning import FIX_COLUMNS, stage_fixes
 from closequarters.operators.detection import match_encounters
 from closequarters.operators.reconstruction import APPROACH_COLUMNS, Reconstruction, case_windows
-from closequarters.operators.sequencing import sequence_fixes
+from closequarters.operators.sequencing import fold_if_crowded, sequence_fixes
 from closequarters.operators.skew import lookup_join
 from closequarters.operators.spans import around, combine, instants, with_piece
 from closequarters.settings import Settings
@@ -45,8 +45,12 @@ _EPOCH = date(1970, 1, 1)
 
 
 def stage_arrivals(fixes: DataFrame) -> DataFrame:
-    """Newly arrived fixes with their ``report_date``, parsed once for all the steps that follow."""
-    return stage(fixes.withColumn("report_date", utc_date("ts")), "arrivals")
+    """Newly arrived fixes with their ``report_date``, parsed once for all the steps that follow.
+
+    A vessel's fixes are laid side by side, where they compress best, here and in later shuffles.
+    """
+    dated = fixes.withColumn("report_date", utc_date("ts"))
+    return stage(dated.sortWithinPartitions(*VESSEL_SECOND), "arrivals")
 
 
 def require_minute_pairing(settings: Settings) -> None:
@@ -148,8 +152,9 @@ def resequence(update: Update, arrivals: DataFrame) -> tuple[DataFrame, DataFram
     A stored second of a vessel is reopened if it gets a new fix or directly follows one, however
     much later. All its fixes are then returned. ``arrivals`` must not be stored yet.
     """
-    fixes = stage_fixes(_with_surroundings(update, arrivals))
-    stepped = stage(sequence_fixes(fixes, by=["piece"]).where("is_new IS NOT NULL"), "resequenced")
+    fixes = fold_if_crowded(_with_surroundings(update, arrivals))
+    stepped = sequence_fixes(fixes, by=["piece"]).where("is_new IS NOT NULL")
+    stepped = stage(stepped.drop("piece", "fix_id", "prev_sog", "ordinal"), "resequenced")
     new, old = stepped.where("is_new"), stepped.where("NOT is_new")
     near = old.selectExpr(*VESSEL_SECOND, "report_date", "explode(array(ts, prev_ts)) AS near_ts")
     reopened = near.distinct().join(
@@ -182,7 +187,8 @@ def _with_surroundings(update: Update, arrivals: DataFrame) -> DataFrame:
     hours = stage(hours, "reopened-hours")
     stored = stored_during(update, FIXES, hours, like=arrivals).select(*arrivals.columns, piece)
     old = lookup_join(stored, hours.select(*key, "end_ts"), key, "inner").where("ts <= end_ts")
-    own = new.unionByName(old.drop("end_ts").withColumn("is_new", F.lit(False)))
+    old = stage(old.drop("end_ts"), "reopened-fixes")
+    own = new.unionByName(old.withColumn("is_new", F.lit(False)))
     lead_ins = hours.where("last IS NOT NULL").select(*key, "last.*")
     return own.unionByName(lead_ins, allowMissingColumns=True)
 

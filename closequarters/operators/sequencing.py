@@ -57,7 +57,8 @@ def sequence_fixes(
         rows = _led_by(_seeds(rows, slices, name), rows)
         slices.append(name)
 
-    track = Window.partitionBy(*slices).orderBy(*TRACK_ORDER)
+    order = [name for name in TRACK_ORDER if name in fixes.columns]
+    track = Window.partitionBy(*slices).orderBy(*order)
     previous = {f"prev_{name}": F.lag(name).over(track) for name in ("ts", "sog", "cog")}
     return (
         rows.withColumns({**previous, "ordinal": _copies_before(track)})
@@ -117,6 +118,16 @@ def list_fixes(sequenced: DataFrame, at_most: int, keep: Sequence[str] = ()) ->
     )
 
 
+def fold_if_crowded(fixes: DataFrame) -> DataFrame:
+    """Stored ``fixes`` made ready for ``sequence_fixes``, but without a ``fix_id`` of their own.
+
+    Repeats are folded, at the cost of a shuffle, only if a second is too crowded to be sorted.
+    """
+    if crowded_keys(fixes, ["mmsi", "ts"], SLICE_ROWS) is None:
+        return fixes.selectExpr("*", "1L AS copies", "0L AS fix_id")
+    return stage_fixes(fixes)
+
+
 def fixes_with_course_steps(fixes: DataFrame) -> DataFrame:
     """Every one of ``fixes``, with ``prev_cog`` and ``cog_delta``.
 

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.sources.folders import TemporaryFolder
 
+# Tightly compressed, in row groups small enough for several tasks to share a file.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,7 +47,7 @@ def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> D
     """Compute ``rows`` now into a scratch folder; read them back in their session or ``spark``."""
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

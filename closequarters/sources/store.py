@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from closequarters.sources.folders import Folder, literal_path
-from closequarters.sources.scratch import scratch_scope, stage
+from closequarters.sources.scratch import PARQUET_OPTIONS, scratch_scope, stage
 from closequarters.sources.tables import empty_table
 
 # A date is rewritten as one folder once appends have spread it over this many.
@@ -121,8 +121,14 @@ class Update(Snapshot):
         self.drop(table)
         self.append(table, rows, by_date)
 
-    def append(self, table: str, rows: DataFrame, by_date: str | None = None) -> None:
-        """Add ``rows`` to the table. Dates that many updates have changed are compacted too."""
+    def append(
+        self, table: str, rows: DataFrame, by_date: str | None = None, gather: bool = True
+    ) -> None:
+        """Add ``rows`` to the table. Dates that many updates have changed are compacted too.
+
+        Without ``gather`` the rows are not shuffled by date, and each task writes one file for each
+        date that it holds. That suits many rows of few dates.
+        """
         scattered = [
             day
             for day in [*self.dates(table), None]
@@ -133,7 +139,7 @@ class Update(Snapshot):
         for day in scattered:
             for name in (table, _withdrawn(table)):
                 self._parts(name).pop(_part(day), None)
-        self._write(table, rows, by_date)
+        self._write(table, rows, by_date, gather or bool(scattered))
 
     def replace_each(self, tables: Sequence[str], rows: DataFrame) -> None:
         """Replace several tables in one pass; each row names its own in the column ``table``."""
@@ -153,6 +159,7 @@ class Update(Snapshot):
         key: Sequence[str],
         by_date: str | None = None,
         stale: DataFrame | None = None,
+        gather: bool = True,
     ) -> None:
         """Add ``rows`` in place of the stored rows with the ``key`` and date of a row of ``stale``.
 
@@ -163,21 +170,22 @@ class Update(Snapshot):
                 stale = rows = stage(rows, table)
             keys = stale.select(*key, *([by_date] if by_date else [])).distinct()
             self._write(_withdrawn(table), keys, by_date)
-        self.append(table, rows, by_date)
+        self.append(table, rows, by_date, gather)
 
-    def _write(self, table: str, rows: DataFrame, by_date: str | None) -> None:
+    def _write(self, table: str, rows: DataFrame, by_date: str | None, gather: bool = True) -> None:
         folder = f"{self._folder}/table={table}"
         target = f"{self.path}/{folder}"
         if by_date:
             # Rebalancing gives few files for a quiet date and many tasks for a busy one. Sorting
             # lets a filter on time, or else on the vessel, skip most of a file.
             order = [by_date, *(name for name in ("ts", "mmsi") if name in rows.columns)]
-            in_order = rows.hint("rebalance", by_date).sortWithinPartitions(*order)
-            in_order.write.partitionBy(by_date).parquet(target)
+            placed = rows.hint("rebalance", by_date) if gather else rows
+            in_order = placed.sortWithinPartitions(*order)
+            in_order.write.options(**PARQUET_OPTIONS).partitionBy(by_date).parquet(target)
             names = Folder(self.spark, target).folder_names()
             written = {name.split("=")[1]: f"{folder}/{name}" for name in names if "=" in name}
         else:
-            rows.write.parquet(target)
+            rows.write.options(**PARQUET_OPTIONS).parquet(target)
             written = {_UNDATED: folder}
         self._register(table, rows.schema, written)
 

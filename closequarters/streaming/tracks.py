@@ -21,7 +21,7 @@ from closequarters.jobs.history import (
     stage_arrivals,
 )
 from closequarters.operators.movements import VOYAGE_GAP_S
-from closequarters.operators.points import MAX_STEP_S
+from closequarters.operators.points import MAX_STEP_S, POINT_FIELDS
 from closequarters.operators.spans import Measures, chain, instants, sessions
 from closequarters.operators.traffic import UNDER_WAY_SOG
 from closequarters.settings import DEFAULTS, Settings
@@ -39,8 +39,10 @@ def turn_alerts(reports: DataFrame, path: str, settings: Settings = DEFAULTS) ->
 
     def apply(update: Update, batch: DataFrame) -> None:
         arrivals = stage_arrivals(timely_fixes(batch, None, settings))
-        stepped, reopened = resequence(update, arrivals)
-        update.append(FIXES, arrivals, "report_date")
+        # Fixes that agree in these have the same course, so their order changes no step.
+        motion = arrivals.select("mmsi", *POINT_FIELDS, "report_date")
+        stepped, reopened = resequence(update, motion)
+        update.append(FIXES, arrivals, "report_date", gather=False)
         alerts = (
             stepped.where(F.col("cog_delta") >= settings.sharp_turn_deg)
             .groupBy(*VESSEL_SECOND, "report_date")
