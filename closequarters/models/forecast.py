@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import seconds_between, shifted
+from closequarters.functions.clock import DAY_S, seconds_between, time_bucket
 from closequarters.functions.columns import computed_once
 from closequarters.functions.geo import (
     KNOT_M_PER_S,
@@ -26,7 +27,7 @@ from closequarters.models.forest import TEST, TRAIN
 from closequarters.operators.points import (
     MAX_STEP_S,
     POINT_FIELDS,
-    looking_back,
+    in_vessel_days,
     on_minute_clock,
     step_seconds,
     vessel_day,
@@ -54,12 +55,9 @@ def forecast_positions(points: DataFrame, horizon_s: int = 300, learn: bool = Tr
     A fifth of the vessels are held out, and all examples of the others are trained on. Without
     ``learn`` the forecast is dead reckoning alone, for comparison.
     """
-    ticks = stage(_ticks_with_features(points, horizon_s), "forecast-ticks")
-    later = ticks.select(
-        "mmsi", shifted("ts", -horizon_s).alias("ts"), *[F.col(a).alias(f"true_{a}") for a in _AXES]
-    )
     split = F.when(F.col("mmsi") % 5 == 0, TEST).otherwise(TRAIN)
-    examples = stage(ticks.join(later, ["mmsi", "ts"]).withColumn("split", split), "examples")
+    examples = _with_features(_examples(points, horizon_s), horizon_s)
+    examples = stage(examples.withColumn("split", split), "examples")
     weights = _fit_correction(examples.where(F.col("split") == TRAIN), FIT_PASSES if learn else 0)
 
     predictions = {}
@@ -78,45 +76,65 @@ def forecast_positions(points: DataFrame, horizon_s: int = 300, learn: bool = Tr
     )
 
 
-def _ticks_with_features(points: DataFrame, horizon_s: int) -> DataFrame:
-    """Minute positions with the last point heard and, for each axis, runs from it in metres.
+def _examples(points: DataFrame, horizon_s: int) -> DataFrame:
+    """Minute positions with the points heard by then and the position ``horizon_s`` later.
 
-    The first is the dead-reckoned run. The others are how it would differ at each earlier point's
-    reported velocity, at the velocity made good since that point, and if the recent turning and
-    the recent change of speed went on.
+    An example belongs to the day of the point that gives its later position. That day reaches back
+    over this point's step, the horizon, the example's own step and the recent points before it.
     """
     point = F.struct(*POINT_FIELDS)
-    behind = F.array(*[F.lag(point, n).over(vessel_day()) for n in range(max(LAGS) + 2)])
+    places = sorted({lag + extra for lag in (0, *LAGS) for extra in (0, 1)})
+    behind = {f"behind_{n}": F.lag(point, n).over(vessel_day()) if n else point for n in places}
     steps = (
-        looking_back(points, 2 * MAX_STEP_S, {"behind": behind})
-        .withColumn("prev", F.col("behind")[1])
+        in_vessel_days(points, horizon_s + 3 * MAX_STEP_S)
+        .withColumns(behind)
+        .withColumn("prev", F.col("behind_1"))
         .withColumn("prev", F.when(step_seconds() <= MAX_STEP_S, F.col("prev")))
+        .withColumn("is_own", F.col("day") == time_bucket("ts", DAY_S))
     )
-    heard = [f"behind[{lag} + int(NOT tick.observed)] AS point_{lag}" for lag in (0, *LAGS)]
-    ticks = on_minute_clock(steps).selectExpr("mmsi", "tick.*", *heard)
+    heard = [f"if(tick.observed, behind_{n}, behind_{n + 1}) AS point_{n}" for n in (0, *LAGS)]
+    ticks = on_minute_clock(steps).selectExpr("mmsi", "day", "is_own", "tick.*", *heard)
+    clock = Window.partitionBy("mmsi", "day").orderBy(F.unix_seconds("ts"))
+    later = clock.rangeBetween(horizon_s, horizon_s)
+    truth = {f"true_{a}": F.max(F.when(F.col("is_own"), F.col(a))).over(later) for a in _AXES}
+    return ticks.withColumns(truth).where("true_lat IS NOT NULL").drop("day", "is_own")
 
+
+def _with_features(ticks: DataFrame, horizon_s: int) -> DataFrame:
+    """The examples with the last point heard and, for each axis, runs from it in metres.
+
+    The first is the dead-reckoned run. The others are how it would differ at each earlier point's
+    reported velocity, at the velocity made good since that point, and if the recent turning and
+    the recent change of speed went on.
+    """
     velocities = {"reported_0": _reported_velocity("point_0")}
     for lag in LAGS:
         is_recent = seconds_between(f"point_{lag}.ts", "point_0.ts") <= MAX_STEP_S
         velocities[f"reported_{lag}"] = F.when(is_recent, _reported_velocity(f"point_{lag}"))
         velocities[f"made_{lag}"] = F.when(is_recent, _made_good_since(f"point_{lag}"))
     best = F.coalesce("reported_0", "made_1", "reported_1", F.lit([0.0, 0.0]))
-    changes = {name: _noise_in(name) for name in list(velocities)[1:]}
-    ticks = ticks.withColumns(velocities).withColumn("best", best).withColumns(changes)
-
+    changes = {f"{name}_change": _noise_in(name) for name in list(velocities)[1:]}
     ahead = seconds_between("point_0.ts", "ts") + horizon_s
-    rates = [_parts(name) for name in ("best", *changes)]
-    rates += [trend for lag in LAGS for trend in _trends(lag, ahead)]
+    trends = {
+        f"trend_{lag}_{n}": F.array(*trend)
+        for lag in LAGS
+        for n, trend in enumerate(_trends(lag, F.col("ahead")))
+    }
+    # In one projection these make a method that is too long for the JVM to compile.
+    for name, value in {**velocities, "best": best, **changes, "ahead": ahead, **trends}.items():
+        ticks = ticks.select("*", computed_once(**{name: value}))
+
+    rates = [_parts(name) for name in ("best", *changes, *trends)]
     columns = []
     for axis, parts in zip(_AXES, zip(*rates)):
         columns.append(F.col(f"point_0.{axis}").alias(f"from_{axis}"))
-        columns += [(part * ahead).alias(f"{axis}_{n}") for n, part in enumerate(parts)]
-    return ticks.select("mmsi", "ts", "lat", "lon", *columns)
+        columns += [(part * F.col("ahead")).alias(f"{axis}_{n}") for n, part in enumerate(parts)]
+    return ticks.select("mmsi", "ts", "lat", "lon", "true_lat", "true_lon", *columns)
 
 
 def _trends(lag: int, ahead: Column) -> list[list[Column]]:
     """The velocity that the change of speed since a point, and the turn since it, would add."""
-    now, earlier_by = _parts("best"), _parts(f"reported_{lag}")
+    now, earlier_by = _parts("best"), _parts(f"reported_{lag}_change")
     pause = F.coalesce(seconds_between(f"point_{lag}.ts", "point_0.ts"), F.lit(0))
     gained = [-part * ahead / (pause + _SETTLING_S) for part in earlier_by]
     along = (gained[0] * now[0] + gained[1] * now[1]) / (F.hypot(*now) + _NOISE_M_PER_S) ** 2
@@ -164,15 +182,30 @@ def _fit_correction(training: DataFrame, passes: int) -> list[float]:
     for axis, degrees_per_metre in zip(_AXES, metres_to_degrees(1.0, F.col("from_lat"))):
         actual = F.expr(f"true_{axis} - from_{axis}") / degrees_per_metre
         training = training.withColumn(f"{axis}_{size}", actual - F.col(f"{axis}_0"))
-    cells = np.triu_indices(size, m=size + 1)
-    products = [f"sum(weight * (lat_{i} * lat_{j} + lon_{i} * lon_{j}))" for i, j in zip(*cells)]
+    runs = training.select(*[f"{axis}_{n}" for axis in _AXES for n in range(size + 1)])
     for _ in range(passes):
-        misses = [F.expr(f"{a}_{size} + {a}_0") - _predicted_run(a, weights) for a in _AXES]
-        weight = (1 + (F.hypot(*misses) / _USUAL_MISS_M) ** 2) ** -2
-        weighted = training.select("*", computed_once(weight=weight))
-        sums = np.zeros((size + 1, size + 1))
-        sums[cells] = sums.T[cells] = [x or 0 for x in weighted.selectExpr(*products).first()]
+        sums = _weighted_products(runs, weights)
         solved = np.linalg.solve(sums[:size, :size] + np.eye(size), sums[:size, size])
         # Sums taken in another order differ in their last digits; dropping those makes runs agree.
         weights = solved.round(5).tolist()
     return weights
+
+
+def _weighted_products(runs: DataFrame, weights: Sequence[float]) -> np.ndarray:
+    """The normal equations of ``runs``: for each axis in turn, its features and then its target.
+
+    Each task adds up its own rows by matrix products, and Spark adds up the tasks' matrices.
+    """
+    width, to_miss = len(weights) + 1, np.append(np.negative(weights), 1.0)
+
+    def add_up(batches):
+        sums = np.zeros((width, width))
+        for batch in batches:
+            axes = np.array([np.asarray(x) for x in batch.columns]).reshape(len(_AXES), width, -1)
+            weight = (1 + ((to_miss @ axes) ** 2).sum(axis=0) / _USUAL_MISS_M**2) ** -2
+            sums += sum((values * weight) @ values.T for values in axes)
+        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+    cells = runs.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total")
+    totals = dict(cells.collect())
+    return np.reshape([totals.get(cell, 0.0) for cell in range(width**2)], (width, width))

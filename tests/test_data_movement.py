@@ -9,8 +9,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from closequarters.catalog import named_queries
+from closequarters.models import forecast
 from closequarters.streaming import tracks
-from tests.fleets import crossing
+from tests.fleets import crossing, frame
 from tests.test_streaming import Feed
 
 pytestmark = pytest.mark.side_by_side
@@ -49,3 +51,16 @@ def test_turn_alerts_shuffle_only_the_motion_of_a_fix(watched, tmp_path):
     Feed(spark, tmp_path, tracks.turn_alerts).deliver(*crossing())
     assert [shuffles(plan_of(rows)) for rows in written["fixes"]] == [[]]
     assert "name" not in written["resequenced"][0].columns
+
+
+def test_forecast_examples_take_one_shuffle_and_no_join(watched, awkward_dir):
+    spark, written = watched()
+    named_queries()["position_forecast"](spark, awkward_dir)
+    (plan,) = map(plan_of, written["examples"])
+    assert len(shuffles(plan)) == 1 and "Join" not in plan
+
+
+def test_normal_equations_add_up_over_tasks(spark):
+    runs = frame(spark, [(1, 62, 2, 84), (3, 6, 0, 0)], "a double, b double, c double, d double")
+    sums = forecast._weighted_products(runs.repartition(3), [2.0])
+    assert sums.tolist() == [[10.25, 75.5], [75.5, 2761.0]]
