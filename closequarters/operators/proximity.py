@@ -2,19 +2,21 @@
 
 The rows of one side, the homes, stay in their own cell. Those of the other, the probes, are copied
 to each cell within their reach, so every close pair meets exactly once and distant pairs never do.
+Rows are shuffled by blocks of many cells, so nearly all of those copies are made after the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import buckets_around, seconds_between, time_bucket
 from closequarters.functions.geo import haversine_m, metres_to_degrees
-from closequarters.operators.skew import crowded_keys, tiled_join
+from closequarters.operators.skew import crowded_keys, sorting_tasks, tiled_join
 from closequarters.settings import DEFAULTS, Settings
 
 TILE_ROWS = 2_000
@@ -23,6 +25,11 @@ TILE_ROWS = 2_000
 _CELL_REACHES = 3
 _REACH_SLACK = 1.000001
 
+# A block is so many reaches wide and long, which sends about one probe in twelve to a second one.
+_BLOCK_REACHES, _BLOCK_TIME_REACHES = 48, 16
+# About how many rows a fix becomes, on both sides together.
+_CELL_COPIES = 3
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -54,27 +61,63 @@ class Reach:
             cells[f"grid_{axis}"] = F.sequence(first, last)
         return cells
 
+    def own_task(self, tasks: int) -> Column:
+        """Which of ``tasks`` takes the block that holds a row."""
+        return self._task(tasks, 0, 0, 0)
+
+    def tasks_touched(self, tasks: int) -> Column:
+        """The array of the distinct tasks that take a block within reach of a row."""
+        times, lats = (-1, 1) if self.seconds else (0,), (0, 1) if self.northward else (-1, 1)
+        corners = product(times, lats, (-1, 1))
+        return F.array_distinct(F.array(*[self._task(tasks, *corner) for corner in corners]))
+
+    def _task(self, tasks: int, later: int, north: int, east: int) -> Column:
+        """The task of the block that lies so many reaches from a row."""
+        block_s = self.seconds * _BLOCK_TIME_REACHES or self.bucket_s
+        block = [F.expr(f"floor((unix_seconds(ts) + {later * self.seconds}) / {block_s})")]
+        for axis, degrees, sign in (("lat", self.lat, north), ("lon", self.lon, east)):
+            block.append(F.floor((F.col(axis) / degrees + sign * _REACH_SLACK) / _BLOCK_REACHES))
+        return F.pmod(F.hash(*block), F.lit(tasks))
+
 
 def grid_join(
-    probes: DataFrame, homes: DataFrame, pool: DataFrame, reach: Reach, keys: Sequence[str] = ()
+    probes: DataFrame,
+    homes: DataFrame,
+    pool: DataFrame,
+    reach: Reach,
+    keys: Sequence[str] = (),
+    either: Column | None = None,
 ) -> DataFrame:
     """Pair the rows of different vessels that agree on ``keys`` and are within ``reach``.
 
     Both sides need ``mmsi``, ``ts``, ``lat`` and ``lon``. Apart from ``keys``, the columns of
     ``probes`` come back with ``_p`` and those of ``homes`` with ``_h``. ``pool`` has the fixes
-    that both sides stem from; if any of its cells is crowded, the join is cut into tiles.
+    that both sides stem from; if any of its cells is crowded, the join is cut into tiles. Two rows
+    that both fail the test ``either`` are never compared.
     """
     home_cell = reach.own_cell()
+    leader = F.mode("mmsi").alias("leader")
+    crowds = crowded_keys(pool.withColumns(home_cell), list(home_cell), TILE_ROWS, leader)
+    # The time bucket leads, because Spark sorts fastest when the first key is selective.
+    place = list(home_cell)
+    own_cells = F.array(F.struct(*[value.alias(name) for name, value in home_cell.items()]))
+    if crowds is None:
+        tasks = sorting_tasks(pool, _CELL_COPIES)
+        probes, homes = _in_blocks(probes, homes, reach, tasks)
+        own_cells = F.when(F.col("task") == reach.own_task(tasks), own_cells)
+        place.append("task")
+    homes = homes.select("*", F.inline(own_cells))
     probes = probes.withColumns({"reach_lat": reach.lat, "reach_lon": reach.lon})
     for name, cells in reach.cells_touched().items():
         probes = probes.withColumn(name, F.explode(cells))
-    # The time bucket leads, because Spark sorts fastest when the first key is selective.
-    keys = [*home_cell, *keys]
-    probes = _suffixed(probes, "p", keys)
-    homes = _suffixed(homes.withColumns(home_cell), "h", keys)
-
-    leader = F.mode("mmsi").alias("leader")
-    crowds = crowded_keys(pool.withColumns(home_cell), list(home_cell), TILE_ROWS, leader)
+    if either is not None:
+        suitable = F.when(either, F.lit([True, False])).otherwise(F.lit([True]))
+        probes = probes.withColumn("probe_passes", F.coalesce(either, F.lit(False)))
+        homes = homes.withColumn("probe_passes", F.explode(suitable))
+        place.append("probe_passes")
+
+    keys = [*place, *keys]
+    probes, homes = _suffixed(probes, "p", keys), _suffixed(homes, "h", keys)
     if crowds is None:
         # Compressed fixes can look small enough to broadcast before they are copied to cells.
         met = probes.join(homes.hint("merge"), keys)
@@ -86,7 +129,19 @@ def grid_join(
     )
     if reach.seconds:
         close = close.where(F.abs(seconds_between("ts_p", "ts_h")) <= reach.seconds)
-    return close.drop(*home_cell, "reach_lat_p", "reach_lon_p")
+    return close.drop(*place, "reach_lat_p", "reach_lon_p")
+
+
+def _in_blocks(
+    probes: DataFrame, homes: DataFrame, reach: Reach, tasks: int
+) -> tuple[DataFrame, DataFrame]:
+    """Send both sides to their ``task``. A join with that among its keys needs no other shuffle.
+
+    A table that is both sides is sent once, so its homes include copies outside their own task.
+    """
+    sent = probes.withColumn("task", F.explode(reach.tasks_touched(tasks)))
+    kept = sent if homes is probes else homes.withColumn("task", reach.own_task(tasks))
+    return sent.repartitionById(tasks, "task"), kept.repartitionById(tasks, "task")
 
 
 def _suffixed(rows: DataFrame, suffix: str, keys: Sequence[str]) -> DataFrame:
@@ -138,14 +193,8 @@ def near_pairs(
     columns = [name for name in fixes.columns if name not in by]
     first, second = between or (F.lit(True), F.lit(True))
     probes = fixes.where(first).withColumn("both_kinds", second)
-    homes = fixes.where(second).withColumn("both_kinds", first)
-    keys = list(by)
-    if at_speed:
-        fast = F.col("sog") >= settings.min_combined_sog / 2
-        suitable = F.when(fast, F.lit([True, False])).otherwise(F.lit([True]))
-        probes = probes.withColumn("fast_probe", fast)
-        homes = homes.withColumn("fast_probe", F.explode(suitable))
-        keys.append("fast_probe")
+    homes = fixes.where(second).withColumn("both_kinds", first) if between else probes
+    fast = F.col("sog") >= settings.min_combined_sog / 2 if at_speed else None
 
     at_lat = settings.region.center_lat if band_lat is None else band_lat
     band = metres_to_degrees(settings.proximity_m, at_lat)
@@ -156,7 +205,7 @@ def near_pairs(
 
     # Two fixes that both pass both tests can meet twice, once each way; one of those is kept.
     ascending = "mmsi_p < mmsi_h"
-    met = grid_join(probes, homes, fixes, reach, keys).where(
+    met = grid_join(probes, homes, fixes, reach, by, fast).where(
         f"{ascending} OR NOT (both_kinds_p AND both_kinds_h)"
         if between
         else f"lat_p < lat_h OR lat_p = lat_h AND {ascending}"

@@ -6,6 +6,7 @@ Sampling is used only to decide where rows are sent. It never changes a result.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,9 @@ MAX_CROWDED_KEYS = 100_000
 LOOKUP_ROWS_PER_TASK = 1_000_000
 MAX_SPLITS = 4_096
 STREAM_SPLITS = 16
+SORT_ROWS_PER_TASK = 1_000_000
 
+_ROWS_WORTH_A_TASK = 50_000
 _SAMPLES_AT_LIMIT = 40
 _SURELY_SMALL_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 32
@@ -45,6 +48,17 @@ def crowded_keys(
     return F.broadcast(rows.sparkSession.createDataFrame(fullest, crowded.schema))
 
 
+def sorting_tasks(rows: DataFrame, copies: int = 1) -> int:
+    """How many tasks can sort ``copies`` of each of the stored ``rows`` without spilling.
+
+    The session's shuffle partitions do not grow with the input, and adaptive execution goes by
+    compressed bytes, which are a small part of what a sort holds.
+    """
+    total = rows.count() * copies
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, total // _ROWS_WORTH_A_TASK)
+    return max(math.ceil(total / SORT_ROWS_PER_TASK), cores, 2)
+
+
 def greatest_above(table: DataFrame, column: str, limit: int) -> int | None:
     """A stored column's greatest value, if above ``limit``. File statistics usually settle it."""
     greatest = table.where(F.col(column) > limit).select(column).sort(F.desc(column)).first()

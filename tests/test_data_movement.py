@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import random
 import re
 import uuid
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from closequarters.catalog import named_queries
 from closequarters.models import forecast
+from closequarters.operators.proximity import Reach, grid_join
 from closequarters.streaming import tracks
 from tests.fleets import crossing, frame
 from tests.test_streaming import Feed
@@ -64,3 +67,20 @@ def test_normal_equations_add_up_over_tasks(spark):
     runs = frame(spark, [(1, 62, 2, 84), (3, 6, 0, 0)], "a double, b double, c double, d double")
     sums = forecast._weighted_products(runs.repartition(3), [2.0])
     assert sums.tolist() == [[10.25, 75.5], [75.5, 2761.0]]
+
+
+@pytest.mark.parametrize("seconds", [0, 5])
+def test_close_rows_meet_once_across_blocks_and_are_not_shuffled_by_cell(spark, seconds):
+    rng = random.Random(1)
+    rows = [(n, rng.randrange(-9, 9), rng.uniform(-3, 3), rng.uniform(45, 51)) for n in range(300)]
+    table = frame(spark, rows, "mmsi bigint, t bigint, lat double, lon double")
+    table = table.withColumn("ts", F.timestamp_seconds("t"))
+    met = grid_join(table, table, table, Reach(F.lit(1.0), F.lit(1.0), seconds, 15))
+    assert not any("grid_lat" in step for step in shuffles(plan_of(met)))
+    assert sorted(map(tuple, met.select("mmsi_p", "mmsi_h").collect())) == [
+        (p[0], h[0])
+        for p in rows
+        for h in rows
+        if p != h and abs(p[2] - h[2]) <= 1 and abs(p[3] - h[3]) <= 1
+        if (abs(p[1] - h[1]) <= seconds if seconds else p[1] // 15 == h[1] // 15)
+    ]
