@@ -15,7 +15,7 @@ from closequarters.catalog import named_queries
 from closequarters.models import forecast
 from closequarters.operators.proximity import Reach, grid_join
 from closequarters.streaming import tracks
-from tests.fleets import crossing, frame
+from tests.fleets import crossing, frame, write_tables
 from tests.test_streaming import Feed
 
 pytestmark = pytest.mark.side_by_side
@@ -84,3 +84,10 @@ def test_close_rows_meet_once_across_blocks_and_are_not_shuffled_by_cell(spark,
         if p != h and abs(p[2] - h[2]) <= 1 and abs(p[3] - h[3]) <= 1
         if (abs(p[1] - h[1]) <= seconds if seconds else p[1] // 15 == h[1] // 15)
     ]
+
+
+def test_track_pieces_are_sent_once_for_both_sides_of_a_pass(spark, tmp_path):
+    data_dir = write_tables(tmp_path, position_reports=crossing())
+    passes = named_queries()["passes_between_reports"](spark, data_dir)
+    assert len(passes.collect()) == 1
+    assert "ReusedExchange" in plan_of(passes)
