@@ -35,7 +35,7 @@ def merge_fixes(
     arrivals = stage_arrivals(valid_fixes(reports, overrides, settings, keep=["file_date"]))
     stepped, reopened = resequence(update, arrivals)
     rows = list_fixes(stepped, most_copies(stepped), keep=["file_date", "report_date"])
-    update.upsert(FIXES, rows, VESSEL_SECOND, "report_date", stale=reopened)
+    update.upsert(FIXES, rows, VESSEL_SECOND, "report_date", stale=reopened, gather=False)
     return stepped
 
 

@@ -95,7 +95,8 @@ def match_again(store: Snapshot, changed: DataFrame, settings: Settings) -> Data
     """All encounters, old and new, of the minutes in which a fix that can take part has changed."""
     takes_part = has_role("vessel_type")
     nearby = stored_in_minutes(store, changed.where(takes_part)).where(takes_part)
-    return match_encounters(stage_fixes(nearby), settings)
+    unused = ("cog", "prev_cog", "heading_raw", "nav_status", "report_date")
+    return match_encounters(stage_fixes(nearby.drop(*unused)), settings)
 
 
 def rebuild_cases(store: Snapshot, cases: DataFrame, settings: Settings) -> DataFrame:

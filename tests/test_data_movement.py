@@ -12,8 +12,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from closequarters.catalog import named_queries
+from closequarters.jobs import encounter_register
 from closequarters.models import forecast
 from closequarters.operators.proximity import Reach, grid_join
+from closequarters.sources.store import Store
 from closequarters.streaming import tracks
 from tests.fleets import crossing, frame, write_tables
 from tests.test_streaming import Feed
@@ -91,3 +93,9 @@ def test_track_pieces_are_sent_once_for_both_sides_of_a_pass(spark, tmp_path):
     passes = named_queries()["passes_between_reports"](spark, data_dir)
     assert len(passes.collect()) == 1
     assert "ReusedExchange" in plan_of(passes)
+
+
+def test_the_register_pairs_fixes_without_the_columns_it_does_not_need(watched, tmp_path):
+    spark, written = watched()
+    encounter_register.update_register(Store(spark, str(tmp_path)), frame(spark, crossing()))
+    assert not {"nav_status", "heading_raw", "prev_cog"} & set(written["fixes"][-1].columns)
