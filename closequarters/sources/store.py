@@ -142,15 +142,13 @@ class Update(Snapshot):
         self._write(table, rows, by_date, gather or bool(scattered))
 
     def replace_each(self, tables: Sequence[str], rows: DataFrame) -> None:
-        """Replace several tables in one pass; each row names its own in the column ``table``."""
-        target = f"{self.path}/{self._folder}"
-        rows.write.mode("append").partitionBy("table").parquet(target)
-        filled = Folder(self.spark, target).folder_names()
+        """Replace several tables in one pass; each row names its own in the column ``table``.
+
+        The rows are staged and then filtered, as a partitioned write would sort all of a task's.
+        """
+        staged = stage(rows, "tables")
         for table in tables:
-            self.drop(table)
-            name = f"table={table}"
-            written = {_UNDATED: f"{self._folder}/{name}"} if name in filled else {}
-            self._register(table, rows.drop("table").schema, written)
+            self.replace(table, staged.where(staged["table"] == table).drop("table"))
 
     def upsert(
         self,

@@ -99,3 +99,10 @@ def test_the_register_pairs_fixes_without_the_columns_it_does_not_need(watched,
     spark, written = watched()
     encounter_register.update_register(Store(spark, str(tmp_path)), frame(spark, crossing()))
     assert not {"nav_status", "heading_raw", "prev_cog"} & set(written["fixes"][-1].columns)
+
+
+def test_accepted_and_quarantined_reports_are_written_without_a_sort(watched, awkward_dir):
+    spark, written = watched()
+    named_queries()["report_quarantine"](spark, awkward_dir)
+    plans = list(map(plan_of, written["accepted"] + written["quarantine"]))
+    assert len(plans) == 2 and not any(shuffles(plan) or "Sort" in plan for plan in plans)
