@@ -38,8 +38,12 @@ def clean_fixes(
     def apply(update: Update, batch: DataFrame) -> None:
         arrivals = stage_arrivals(valid_fixes(batch, overrides, settings, keep=["file_date"]))
         timely = arrivals.where(is_timely()).select(*columns)
-        unseen = timely.distinct().subtract(stored_in_minutes(update, timely).select(*columns))
-        update.append(FIXES, unseen, "report_date")
+        stored = stored_in_minutes(update, timely).selectExpr(*columns, "true AS is_stored")
+        # One grouping drops both the repeats and the stored fixes; a difference takes two shuffles.
+        both = timely.selectExpr("*", "false AS is_stored").union(stored)
+        distinct = both.groupBy(*columns).agg(F.max("is_stored").alias("is_stored"))
+        unseen = distinct.where("NOT is_stored").select(*columns)
+        update.append(FIXES, unseen, "report_date", gather=False)
         update.append(UNTIMELY, arrivals.where(~is_timely()), "file_date")
 
     return into_store(reports, path, apply)

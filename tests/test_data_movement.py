@@ -16,7 +16,7 @@ from closequarters.jobs import encounter_register
 from closequarters.models import forecast
 from closequarters.operators.proximity import Reach, grid_join
 from closequarters.sources.store import Store
-from closequarters.streaming import tracks
+from closequarters.streaming import positions, tracks
 from tests.fleets import crossing, frame, write_tables
 from tests.test_streaming import Feed
 
@@ -106,3 +106,12 @@ def test_accepted_and_quarantined_reports_are_written_without_a_sort(watched, aw
     named_queries()["report_quarantine"](spark, awkward_dir)
     plans = list(map(plan_of, written["accepted"] + written["quarantine"]))
     assert len(plans) == 2 and not any(shuffles(plan) or "Sort" in plan for plan in plans)
+
+
+def test_a_batch_of_clean_fixes_is_shuffled_once(watched, tmp_path):
+    spark, written = watched()
+    feed = Feed(spark, tmp_path, positions.clean_fixes)
+    for _ in range(2):
+        feed.deliver(*crossing())
+    assert [len(shuffles(plan_of(rows))) for rows in written["fixes"]] == [1, 1]
+    assert Store(spark, feed.path).read("fixes").count() == len(crossing())
