@@ -54,7 +54,10 @@ def heavy_reporters(reports: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def shared_ids(
-    fixes: DataFrame, max_spread_m: float = NAUTICAL_MILE_M, min_conflicts: int = 5
+    fixes: DataFrame,
+    max_spread_m: float = NAUTICAL_MILE_M,
+    min_conflicts: int = 5,
+    count_names: bool = True,
 ) -> DataFrame:
     """The ids and days with several minutes in which the id was in two places at once."""
     keyed = fixes.select(
@@ -68,13 +71,14 @@ def shared_ids(
     day = ["mmsi", "report_date"]
     spread = haversine_m(F.min("lat"), F.min("lon"), F.max("lat"), F.max("lon"))
     # One scan gives both a row per minute and a row per name.
-    groups = keyed.groupingSets([[*day, "minute"], [*day, "name"]], *day, "minute", "name")
+    sets = [[*day, "minute"], [*day, "name"]] if count_names else [[*day, "minute"]]
+    groups = keyed.groupingSets(sets, *day, "minute", "name")
     parts = groups.agg(F.when(F.grouping("minute") == 0, spread).alias("spread_m"))
     days = parts.groupBy(*day).agg(
         F.count("minute").alias("active_minutes"),
         F.count_if(F.col("spread_m") > max_spread_m).alias("conflict_minutes"),
         F.max("spread_m").alias("max_spread_m"),
-        F.count("name").alias("distinct_names"),
+        *([F.count("name").alias("distinct_names")] if count_names else []),
     )
     return days.where(F.col("conflict_minutes") >= min_conflicts)
 

@@ -14,13 +14,18 @@ from closequarters.functions.vessels import is_course
 from closequarters.operators.components import with_component
 from closequarters.operators.proximity import TILE_ROWS
 from closequarters.operators.quality import shared_ids
-from closequarters.operators.skew import lookup_join, tiled_join
+from closequarters.operators.skew import crowded_keys, lookup_join, sorting_tasks, tiled_join
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.scratch import stage
 
 _STEP_S = 30
 _CELL_M = 1_000.0
 
+# About how many cells a fix looks into.
+_CELLS_PER_FIX = 25
+# A period of an id lasts so many links. With more fixes than this it is too much for one task.
+_PERIOD_LINKS, _PERIOD_ROWS = 4, 100_000
+
 # What else counts against a link, in metres of miss.
 _COST_PER_SECOND = 0.5
 _COST_PER_M_PER_S = 30.0
@@ -52,7 +57,7 @@ def assign_trails(
     A link spans ``link_s`` at most, misses dead reckoning by ``max_miss_m`` at most, and never
     joins two different names. A fix without a name takes the commonest one of its trail.
     """
-    shared = stage(shared_ids(fixes).select("mmsi").distinct(), "shared-ids")
+    shared = stage(shared_ids(fixes, count_names=False).select("mmsi").distinct(), "shared-ids")
     speed, metres = F.col("sog") * KNOT_M_PER_S, settings.region.metres_per_degree
     v_north, v_east = north_east(F.when(is_course("cog"), speed), "cog")
     placed = lookup_join(fixes, shared, ["mmsi"], "left_semi").withColumns(
@@ -81,8 +86,13 @@ def _candidates(placed: DataFrame, link_s: int, max_miss_m: float) -> DataFrame:
     """
     motion = F.struct("fix_id", "name", "t", "north", "east", "speed", "v_north", "v_east")
     steps = F.expr(f"sequence(floor((t - {link_s}) / {_STEP_S}), floor(t / {_STEP_S}))")
-    probes = placed.withColumn("step", F.explode(steps))
-    homes = placed.withColumn("step", F.floor(F.col("t") / _STEP_S))
+    own_cell = {"step": F.floor(F.col("t") / _STEP_S)}
+    own_cell |= {f"cell_{axis}": F.floor(F.col(axis) / _CELL_M) for axis in ("north", "east")}
+    keys = [*own_cell, "mmsi"]
+    has_crowds = crowded_keys(placed.withColumns(own_cell), keys, TILE_ROWS) is not None
+    in_periods = None if has_crowds else _in_periods(placed, link_s)
+    probes, homes = in_periods or (placed, placed)
+    probes, homes = probes.withColumn("step", F.explode(steps)), homes.withColumns(own_cell)
     back_s = F.col("t") - (F.col("step") + 0.5) * _STEP_S
     unaimed_s = F.when(F.isnull("v_north"), F.abs(back_s)).otherwise(0) + _STEP_S / 2
     reach = max_miss_m + F.least(F.col("speed") * unaimed_s, F.lit(NAUTICAL_MILE_M))
@@ -90,11 +100,13 @@ def _candidates(placed: DataFrame, link_s: int, max_miss_m: float) -> DataFrame:
         then = F.col(axis) - F.coalesce(F.col(f"v_{axis}") * back_s, F.lit(0.0))
         cells = F.sequence(F.floor((then - reach) / _CELL_M), F.floor((then + reach) / _CELL_M))
         probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
-        homes = homes.withColumn(f"cell_{axis}", F.floor(F.col(axis) / _CELL_M))
 
-    keys = ["step", "cell_north", "cell_east", "mmsi"]
+    keys += ["task"] if in_periods else []
     sides = probes.select(*keys, motion.alias("p")), homes.select(*keys, motion.alias("h"))
-    met = tiled_join(*sides, keys, (F.xxhash64("p.fix_id"), F.xxhash64("h.fix_id")), TILE_ROWS)
+    if in_periods:
+        met = sides[0].join(sides[1].hint("shuffle_hash"), keys)
+    else:
+        met = tiled_join(*sides, keys, (F.xxhash64("p.fix_id"), F.xxhash64("h.fix_id")), TILE_ROWS)
     swerve = F.expr("hypot(p.v_north - h.v_north, p.v_east - h.v_east)")
     cost = (
         F.col("miss")
@@ -110,6 +122,23 @@ def _candidates(placed: DataFrame, link_s: int, max_miss_m: float) -> DataFrame:
     )
 
 
+def _in_periods(placed: DataFrame, link_s: int) -> tuple[DataFrame, DataFrame] | None:
+    """The fixes in the ``task`` of each period that they look into, and in that of their own.
+
+    Their many copies for cells then need no shuffle. None if a period of some id is crowded.
+    """
+    period_s = _PERIOD_LINKS * max(link_s, _STEP_S)
+    periods = [F.floor((F.col("t") - back_s) / period_s) for back_s in (0, link_s)]
+    timed = placed.withColumn("period", periods[0])
+    if crowded_keys(timed, ["mmsi", "period"], _PERIOD_ROWS) is not None:
+        return None
+    tasks = sorting_tasks(placed, _CELLS_PER_FIX)
+    own, earlier = (F.pmod(F.hash("mmsi", period), F.lit(tasks)) for period in periods)
+    probes = placed.withColumn("task", F.explode(F.array_distinct(F.array(own, earlier))))
+    homes = placed.withColumn("task", own)
+    return probes.repartitionById(tasks, "task"), homes.repartitionById(tasks, "task")
+
+
 def _best_links(candidates: DataFrame) -> DataFrame:
     """Each fix's cheapest link, unless another fix continues that predecessor far better."""
     best = F.min(F.struct("cost", "h.t", "h.north", "h.east", "h.fix_id")).alias("best")

@@ -17,7 +17,7 @@ from closequarters.models import forecast
 from closequarters.operators.proximity import Reach, grid_join
 from closequarters.sources.store import Store
 from closequarters.streaming import positions, tracks
-from tests.fleets import crossing, frame, write_tables
+from tests.fleets import CARGO, crossing, frame, sail, write_tables
 from tests.test_streaming import Feed
 
 pytestmark = pytest.mark.side_by_side
@@ -115,3 +115,12 @@ def test_a_batch_of_clean_fixes_is_shuffled_once(watched, tmp_path):
         feed.deliver(*crossing())
     assert [len(shuffles(plan_of(rows))) for rows in written["fixes"]] == [1, 1]
     assert Store(spark, feed.path).read("fixes").count() == len(crossing())
+
+
+def test_fixes_of_a_shared_id_are_copied_to_cells_after_their_shuffle(watched, tmp_path):
+    spark, written = watched()
+    boats = [sail(CARGO, range(0, 360, 60), 90, through=(0, north, 0)) for north in (0, 9_000)]
+    data_dir = write_tables(tmp_path, position_reports=boats[0] + boats[1])
+    trails = named_queries()["shared_id_boats"](spark, data_dir)
+    assert [row.fixes for row in trails.collect()] == [6, 6]
+    assert not any("cell_north" in step for step in shuffles(plan_of(written["links"][0])))
