@@ -16,7 +16,7 @@ from closequarters.jobs import encounter_register
 from closequarters.models import forecast
 from closequarters.operators.proximity import Reach, grid_join
 from closequarters.sources.store import Store
-from closequarters.streaming import positions, tracks
+from closequarters.streaming import encounters, positions, tracks
 from tests.fleets import CARGO, crossing, frame, sail, write_tables
 from tests.test_streaming import Feed
 
@@ -124,3 +124,9 @@ def test_fixes_of_a_shared_id_are_copied_to_cells_after_their_shuffle(watched, t
     trails = named_queries()["shared_id_boats"](spark, data_dir)
     assert [row.fixes for row in trails.collect()] == [6, 6]
     assert not any("cell_north" in step for step in shuffles(plan_of(written["links"][0])))
+
+
+def test_encounter_alerts_store_their_fixes_without_a_shuffle(watched, tmp_path):
+    spark, written = watched()
+    Feed(spark, tmp_path, encounters.encounter_alerts).deliver(*crossing())
+    assert not shuffles(plan_of(written["fixes"][0]))
