@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from closequarters.catalog import named_queries
-from closequarters.jobs import encounter_register
+from closequarters.jobs import encounter_register, fix_load
 from closequarters.models import forecast
 from closequarters.operators.proximity import Reach, grid_join
 from closequarters.sources.store import Store
@@ -130,3 +130,10 @@ def test_encounter_alerts_store_their_fixes_without_a_shuffle(watched, tmp_path)
     spark, written = watched()
     Feed(spark, tmp_path, encounters.encounter_alerts).deliver(*crossing())
     assert not shuffles(plan_of(written["fixes"][0]))
+
+
+def test_loaded_fixes_are_shuffled_only_to_be_put_in_order(watched, tmp_path):
+    spark, written = watched()
+    fix_load.load_fixes(Store(spark, str(tmp_path)), frame(spark, crossing()))
+    (stored,) = written["fixes"]
+    assert not shuffles(plan_of(stored))
