@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.functions.clock import MINUTE_S, buckets_around, shifted, time_bucket
-from closequarters.operators.skew import fits_broadcast, lookup_join, tiled_join
+from closequarters.operators.skew import fits_broadcast, rows_with_keys, tiled_join
 
 TILE_ROWS = 20_000
 
@@ -56,11 +56,11 @@ class Windows:
         wanted = self._in_buckets(bucket_s).select(*keys)
         bucketed = rows.withColumn("window_bucket", time_bucket("ts", bucket_s))
         moments = self.moments.select(*self.keys, self.anchor)
-        return lookup_join(bucketed, wanted, keys, "left_semi", moments).drop("window_bucket")
+        return rows_with_keys(bucketed, wanted, keys, moments).drop("window_bucket")
 
     def histories(self, rows: DataFrame) -> DataFrame:
         """All rows, at any time, of the keys that have a window."""
-        return lookup_join(rows, self.moments.select(*self.keys), self.keys, "left_semi")
+        return rows_with_keys(rows, self.moments.select(*self.keys), self.keys)
 
     @property
     def _bucket_s(self) -> int:

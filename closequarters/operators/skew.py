@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from closequarters.sources.scratch import stage
+
 log = logging.getLogger(__name__)
 
 MAX_BROADCAST_BYTES = 16 << 20
@@ -26,6 +28,7 @@ _ROWS_WORTH_A_TASK = 50_000
 _SAMPLES_AT_LIMIT = 40
 _SURELY_SMALL_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 32
+_BITMAP_WORDS = 1 << 18
 
 
 def crowded_keys(
@@ -135,6 +138,28 @@ def lookup_join(
     return shuffled_lookup(rows, table, keys, how)
 
 
+def rows_with_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+) -> DataFrame:
+    """A semi-join as by ``lookup_join``, for ``rows`` of which few have a partner.
+
+    Of a table too large to broadcast, a bitmap of hashed keys is broadcast instead. Its size is
+    bounded, and only the rows that it cannot rule out are shuffled for the exact join.
+    """
+    if fits_broadcast(table if sized_like is None else sized_like):
+        return rows.join(F.broadcast(table), list(keys), "left_semi")
+    # Equal values of different types have different hashes.
+    if rows.select(*keys).dtypes == table.select(*keys).dtypes:
+        hashed = f"xxhash64({', '.join(keys)})"
+        word = F.expr(f"pmod(shiftright({hashed}, 6), {_BITMAP_WORDS})")
+        bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+        words = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        bitmap = F.broadcast(stage(words, "bitmap"))
+        is_set = (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0)
+        rows = rows.join(bitmap, is_set, "left_semi")
+    return shuffled_lookup(rows, table, keys, "left_semi")
+
+
 def shuffled_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join a lookup table of any size, with the crowded keys of ``rows`` split over tasks."""
     if how in ("left_semi", "left_anti"):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from closequarters.catalog import named_queries
 from closequarters.jobs import encounter_register, fix_load
 from closequarters.models import forecast
+from closequarters.operators.intervals import Windows
 from closequarters.operators.proximity import Reach, grid_join
 from closequarters.sources.store import Store
 from closequarters.streaming import encounters, positions, tracks
@@ -137,3 +138,11 @@ def test_loaded_fixes_are_shuffled_only_to_be_put_in_order(watched, tmp_path):
     fix_load.load_fixes(Store(spark, str(tmp_path)), frame(spark, crossing()))
     (stored,) = written["fixes"]
     assert not shuffles(plan_of(stored))
+
+
+def test_rows_outside_all_of_very_many_windows_are_not_shuffled(spark):
+    moments = spark.range(400_000).selectExpr("id AS mmsi", "timestamp_seconds(0) AS ts_a")
+    rows = spark.range(399_900, 410_000).selectExpr("id AS mmsi", "timestamp_seconds(id % 9) AS ts")
+    narrowed = Windows(moments, "ts_a", 600, 600).narrow(rows)
+    assert re.search(r"BroadcastHashJoin \[pmod.*LeftSemi", plan_of(narrowed))
+    assert sorted(row.mmsi for row in narrowed.collect()) == list(range(399_900, 400_000))
