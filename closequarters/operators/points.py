@@ -25,6 +25,7 @@ from closequarters.functions.clock import (
 from closequarters.functions.columns import weighted_mean
 from closequarters.functions.geo import haversine_m, interpolate
 from closequarters.operators.copies import row_weight
+from closequarters.operators.skew import crowded_keys, sorting_tasks
 from closequarters.operators.spans import Measures, chain
 
 POINT_FIELDS = ("ts", "lat", "lon", "sog", "cog")
@@ -32,6 +33,9 @@ POINT_FIELDS = ("ts", "lat", "lon", "sog", "cog")
 # Points further apart than this are separated by a hole in the track, not by a step.
 MAX_STEP_S = 600
 
+# An id with more reports than this might put too many of them in one vessel-day.
+FLOOD_REPORTS = 2_000_000
+
 _HELD_REACH_S = HOUR_S
 
 
@@ -46,18 +50,31 @@ def track_points(fixes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _points_by(fixes, [*by, "mmsi", "ts"])
 
 
-def track_days(fixes: DataFrame, floods: DataFrame | None = None) -> DataFrame:
+def track_days(
+    fixes: DataFrame, floods: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """``track_points`` for ``in_vessel_days``, whose windows then need no shuffle or sort more.
 
     Each point is ``held_in`` its own day and, shortly before midnight, in the next one as well.
     ``floods`` has all fixes of the ids with too many for one task; they become points beforehand.
+    The days are dealt to ``tasks``, by default to the session's shuffle partitions.
     """
     motion = ["mmsi", *POINT_FIELDS]
     fixes = fixes.select(*motion, row_weight(fixes).alias("copies"))
     if floods is not None:
         fixes = fixes.union(track_points(floods).select(*motion, "fixes"))
     held = in_vessel_days(fixes, _HELD_REACH_S).withColumnRenamed("day", "held_in")
-    return _points_by(held.repartition("mmsi", "held_in"), ["mmsi", "held_in", "t", "ts"])
+    day = ["mmsi", "held_in"]
+    dealt = held.repartition(tasks, *day) if tasks else held.repartition(*day)
+    return _points_by(dealt, [*day, "t", "ts"])
+
+
+def staged_track_days(fixes: DataFrame) -> DataFrame:
+    """``track_days`` of staged fixes, which are cheap to count and to search for floods."""
+    crowded, tasks = crowded_keys(fixes, ["mmsi"], FLOOD_REPORTS), sorting_tasks(fixes)
+    if crowded is None:
+        return track_days(fixes, tasks=tasks)
+    return track_days(*[fixes.join(crowded, "mmsi", how) for how in ("anti", "semi")], tasks)
 
 
 def in_vessel_days(points: DataFrame, reach_s: int = 0) -> DataFrame:
@@ -110,8 +127,7 @@ def with_neighbours(points: DataFrame) -> DataFrame:
     a second time.
     """
     here = F.struct("ts", "lat", "lon")
-    timed = points.withColumns({"day": time_bucket("ts", DAY_S), "t": F.unix_seconds("ts")})
-    local = timed.withColumns(
+    local = in_vessel_days(points).withColumns(
         {"prev": F.lag(here).over(vessel_day()), "next": F.lead(here).over(vessel_day())}
     )
     at_edge = F.col("prev").isNull() | F.col("next").isNull()

@@ -12,7 +12,7 @@ from closequarters.operators import passes, quality
 from closequarters.operators.detection import VESSEL_PAIR
 from closequarters.operators.episodes import participants
 from closequarters.operators.intervals import Windows
-from closequarters.operators.points import track_points
+from closequarters.operators.points import POINT_FIELDS, staged_track_days
 from closequarters.operators.search import EPISODE_KEY, EncounterSearch
 from closequarters.operators.skew import lookup_join
 from closequarters.sources.scratch import stage
@@ -30,15 +30,16 @@ def triage_episodes(search: EncounterSearch) -> DataFrame:
     episodes, settings = search.episode_spans, search.settings
     vessels = participants(episodes).withColumn("report_date", utc_date("closest_ts"))
     meeting = Windows(vessels, "closest_ts", settings.bucket_s, settings.bucket_s)
-    fixes = meeting.histories(search.fixes)
-    shared = stage(quality.shared_ids(fixes), "shared-ids")
+    motion = search.fixes.select("mmsi", *POINT_FIELDS, "name", "copies")
+    fixes = stage(meeting.histories(motion), "histories")
+    shared = stage(quality.shared_ids(fixes, count_names=False), "shared-ids")
     spells = passes.company_spells(fixes, settings).selectExpr(
         *VESSEL_PAIR, "start_ts AS joined_ts", "end_ts + INTERVAL 1 MINUTE AS parted_ts"
     )
     together = episodes.join(spells, list(VESSEL_PAIR))
     doubts = {
         "shared_id": lookup_join(vessels, shared, ["mmsi", "report_date"], "left_semi"),
-        "position_jump": meeting.join(quality.jumps(track_points(fixes))),
+        "position_jump": meeting.join(quality.jumps(staged_track_days(fixes))),
         "in_company": together.where("closest_ts >= joined_ts AND closest_ts < parted_ts"),
     }
     named = [rows.select(*EPISODE_KEY, F.lit(name).alias("doubt")) for name, rows in doubts.items()]

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.functions.cells import parse_mmsi
 from closequarters.operators.cleaning import located_reports, stage_fixes, valid_fixes
-from closequarters.operators.points import latest_per_minute, track_days, track_points
+from closequarters.operators.points import (
+    FLOOD_REPORTS,
+    latest_per_minute,
+    track_days,
+    track_points,
+)
 from closequarters.operators.search import EncounterSearch
 from closequarters.operators.skew import crowded_keys
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.tables import read_table
 
-# An id with more reports than this might put too many of them in one vessel-day.
-FLOOD_REPORTS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Inputs:

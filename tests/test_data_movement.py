@@ -146,3 +146,10 @@ def test_rows_outside_all_of_very_many_windows_are_not_shuffled(spark):
     narrowed = Windows(moments, "ts_a", 600, 600).narrow(rows)
     assert re.search(r"BroadcastHashJoin \[pmod.*LeftSemi", plan_of(narrowed))
     assert sorted(row.mmsi for row in narrowed.collect()) == list(range(399_900, 400_000))
+
+
+def test_triage_picks_the_histories_once_and_only_with_the_columns_it_needs(watched, awkward_dir):
+    spark, written = watched()
+    named_queries()["episode_triage"](spark, awkward_dir)
+    (histories,) = written["histories"]
+    assert "nav_status" not in histories.columns
