@@ -153,3 +153,10 @@ def test_triage_picks_the_histories_once_and_only_with_the_columns_it_needs(watc
     named_queries()["episode_triage"](spark, awkward_dir)
     (histories,) = written["histories"]
     assert "nav_status" not in histories.columns
+
+
+def test_neither_search_of_a_backfill_shuffles_fixes_by_cell(watched, awkward_dir):
+    spark, written = watched()
+    named_queries()["override_backfill"](spark, awkward_dir)
+    sent = [step for rows in written["matches"] for step in shuffles(plan_of(rows))]
+    assert sent and not any("grid_lat" in step for step in sent)
