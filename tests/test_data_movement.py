@@ -160,3 +160,10 @@ def test_neither_search_of_a_backfill_shuffles_fixes_by_cell(watched, awkward_di
     named_queries()["override_backfill"](spark, awkward_dir)
     sent = [step for rows in written["matches"] for step in shuffles(plan_of(rows))]
     assert sent and not any("grid_lat" in step for step in sent)
+
+
+def test_the_search_per_area_does_not_shuffle_fixes_by_cell(watched, awkward_dir):
+    spark, written = watched()
+    named_queries()["closest_incident_per_area"](spark, awkward_dir)
+    sent = [step for rows in written["matches"] for step in shuffles(plan_of(rows))]
+    assert sent and not any("grid_lat" in step for step in sent)
