@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.models import flows, forecast, lanes, risk, roles
-from closequarters.operators.points import latest_per_minute, track_points
+from closequarters.operators.points import latest_per_minute, staged_track_days
 from closequarters.operators.search import EncounterSearch
 from closequarters.operators.vessels import directory, directory_entries
 from closequarters.plans.inputs import Inputs
@@ -58,5 +58,5 @@ def shipping_lane_network(
 ) -> DataFrame:
     """The shipping lanes and their junctions, each with its traffic and the episodes in it."""
     search = EncounterSearch.over_reports(Inputs(spark, data_dir).reports, settings=settings)
-    minutes = latest_per_minute(track_points(search.fixes))
+    minutes = latest_per_minute(staged_track_days(search.fixes))
     return lanes.lane_network(minutes, search.episodes, settings)

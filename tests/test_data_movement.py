@@ -167,3 +167,10 @@ def test_the_search_per_area_does_not_shuffle_fixes_by_cell(watched, awkward_dir
     named_queries()["closest_incident_per_area"](spark, awkward_dir)
     sent = [step for rows in written["matches"] for step in shuffles(plan_of(rows))]
     assert sent and not any("grid_lat" in step for step in sent)
+
+
+def test_lane_samples_take_one_shuffle(watched, tmp_path):
+    spark, written = watched()
+    data_dir = write_tables(tmp_path, position_reports=crossing())
+    named_queries()["shipping_lane_network"](spark, data_dir)
+    assert len(shuffles(plan_of(written["lane-samples"][0]))) == 1
