@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from closequarters.catalog import named_queries
 from closequarters.jobs import encounter_register, fix_load
+from closequarters.jobs.incident_register import update_from_folder
 from closequarters.models import forecast
 from closequarters.operators.intervals import Windows
 from closequarters.operators.proximity import Reach, grid_join
+from closequarters.sources.daily_files import HEADER_TITLES
 from closequarters.sources.store import Store
 from closequarters.streaming import encounters, positions, tracks
 from tests.fleets import CARGO, crossing, frame, sail, write_tables
@@ -174,3 +176,12 @@ def test_lane_samples_take_one_shuffle(watched, tmp_path):
     data_dir = write_tables(tmp_path, position_reports=crossing())
     named_queries()["shipping_lane_network"](spark, data_dir)
     assert len(shuffles(plan_of(written["lane-samples"][0]))) == 1
+
+
+def test_fixes_from_files_are_stored_without_being_folded_first(watched, tmp_path):
+    spark, written = watched()
+    lines = [[titles[0] for titles in HEADER_TITLES.values()]]
+    lines += [[row[cell] or "" for cell in HEADER_TITLES] for row in crossing()]
+    (tmp_path / "aisdk-2021-12-02.csv").write_text("\n".join(map(",".join, lines)))
+    assert update_from_folder(spark, str(tmp_path), str(tmp_path / "register")).count() == 1
+    assert not shuffles(plan_of(written["fixes"][0]))
