@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from closequarters.functions.geo import EARTH_RADIUS_M, KNOT_M_PER_S
 from closequarters.operators import track_kernels
 from closequarters.operators.movements import VOYAGE_GAP_S
-from closequarters.operators.points import MAX_STEP_S, in_vessel_days
+from closequarters.operators.points import MAX_STEP_S, in_vessel_days, vessel_day
 from closequarters.operators.quality import MAX_KNOTS
 
 # The kernels travel with each task, so executors need NumPy and Arrow but not this package.
@@ -60,7 +60,8 @@ def _per_vessel_day(points: DataFrame, kernels: list[Callable], counters: list[s
     return (
         in_vessel_days(points)
         .select("mmsi", "day", "t", "lat", "lon")
-        .repartition("mmsi", "day")
+        # Unlike a repartition, a window leaves days that are gathered already where they are.
+        .withColumn("place", F.row_number().over(vessel_day()))
         .sortWithinPartitions("mmsi", "day", "t")
         .mapInArrow(
             partial(track_kernels.run, kernels=kernels, names=list(types)),

@@ -15,7 +15,7 @@ from closequarters.operators.points import (
     track_points,
 )
 from closequarters.operators.search import EncounterSearch
-from closequarters.operators.skew import crowded_keys
+from closequarters.operators.skew import crowded_keys, sorting_tasks
 from closequarters.settings import DEFAULTS, Settings
 from closequarters.sources.tables import read_table
 
@@ -76,12 +76,13 @@ class Inputs:
         """``points`` laid out by vessel and day, in one shuffle for all but flooding ids."""
         reports = self.reports
         crowded = crowded_keys(reports.select("mmsi"), ["mmsi"], FLOOD_REPORTS)
+        tasks = sorting_tasks(reports)
         if crowded is None:
-            return track_days(self.fixes())
+            return track_days(self.fixes(), tasks=tasks)
         is_flood = parse_mmsi("mmsi") == parse_mmsi("flood")
         floods = crowded.selectExpr("mmsi AS flood")
         parts = (reports.join(floods, is_flood, how) for how in ("left_anti", "left_semi"))
-        return track_days(*[valid_fixes(part, None, self.settings) for part in parts])
+        return track_days(*[valid_fixes(part, None, self.settings) for part in parts], tasks)
 
     def minutes(self) -> DataFrame:
         """One point per vessel and minute."""

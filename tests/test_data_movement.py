@@ -15,6 +15,7 @@ from closequarters.catalog import named_queries
 from closequarters.jobs import encounter_register, fix_load
 from closequarters.jobs.incident_register import update_from_folder
 from closequarters.models import forecast
+from closequarters.operators import skew
 from closequarters.operators.intervals import Windows
 from closequarters.operators.proximity import Reach, grid_join
 from closequarters.sources.daily_files import HEADER_TITLES
@@ -185,3 +186,20 @@ def test_fixes_from_files_are_stored_without_being_folded_first(watched, tmp_pat
     (tmp_path / "aisdk-2021-12-02.csv").write_text("\n".join(map(",".join, lines)))
     assert update_from_folder(spark, str(tmp_path), str(tmp_path / "register")).count() == 1
     assert not shuffles(plan_of(written["fixes"][0]))
+
+
+@pytest.fixture(scope="module")
+def few_rows_per_task():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SORT_ROWS_PER_TASK", 2_000)
+        yield skew.SORT_ROWS_PER_TASK
+
+
+def tasks_for(spark, tmp_path, query: str, reports: int) -> int:
+    fleet = [row for n in range(reports // 100) for row in sail(CARGO + n, range(100), 90)]
+    result = named_queries()[query](spark, write_tables(tmp_path, position_reports=fleet))
+    return result.select(F.spark_partition_id()).distinct().count()
+
+
+def test_despiking_takes_more_tasks_for_more_reports(spark, tmp_path, few_rows_per_task):
+    assert tasks_for(spark, tmp_path, "despiked_tracks", 4 * few_rows_per_task) == 4
