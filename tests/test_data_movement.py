@@ -207,3 +207,7 @@ def test_despiking_takes_more_tasks_for_more_reports(spark, tmp_path, few_rows_p
 
 def test_simplifying_takes_more_tasks_for_more_reports(spark, tmp_path, few_rows_per_task):
     assert tasks_for(spark, tmp_path, "simplified_tracks", 4 * few_rows_per_task) == 4
+
+
+def test_smoothing_takes_more_tasks_for_more_reports(spark, tmp_path, few_rows_per_task):
+    assert tasks_for(spark, tmp_path, "smoothed_tracks", 4 * few_rows_per_task) == 4
