@@ -211,3 +211,10 @@ def test_simplifying_takes_more_tasks_for_more_reports(spark, tmp_path, few_rows
 
 def test_smoothing_takes_more_tasks_for_more_reports(spark, tmp_path, few_rows_per_task):
     assert tasks_for(spark, tmp_path, "smoothed_tracks", 4 * few_rows_per_task) == 4
+
+
+def test_the_search_across_minutes_does_not_shuffle_fixes_by_cell(watched, awkward_dir):
+    spark, written = watched()
+    named_queries()["encounters_across_minutes"](spark, awkward_dir)
+    sent = [step for rows in written["matches"] for step in shuffles(plan_of(rows))]
+    assert sent and not any("grid_lat" in step for step in sent)
