@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.functions.clock import shifted, time_bucket
+from closequarters.functions.clock import shifted
 from closequarters.functions.columns import computed_once
 from closequarters.functions.geo import KNOT_M_PER_S, time_of_closest_approach
 from closequarters.operators.detection import VESSEL_PAIR
 from closequarters.operators.points import step_seconds, with_previous
-from closequarters.operators.proximity import near_pairs
+from closequarters.operators.proximity import near_pairs, reaches_combined_speed
 from closequarters.operators.quality import MAX_KNOTS
 from closequarters.operators.search import EPISODE_GAP_S
 from closequarters.operators.spans import instants, sessions
@@ -26,6 +26,8 @@ from closequarters.sources.scratch import stage
 # Steps are cut at the multiples of this, which bounds how far a vessel gets within one piece.
 PIECE_S = 30
 
+_AXES = ("lat", "lon")
+
 
 def interpolated_passes(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per time that two tracks, of any vessels at speed, came within the safety limit.
@@ -33,11 +35,16 @@ def interpolated_passes(points: DataFrame, settings: Settings = DEFAULTS) -> Dat
     ``unseen_s`` is how far the closest moment is from a report of the worse observed vessel; the
     larger it is, the more the pass rests on the vessel having sailed straight.
     """
-    pieces = stage(_pieces(points, settings), "track-pieces")
+    pieces = _pieces(stage(_steps(points, settings), "track-steps"))
     # Each vessel stays within half a piece's run of the middle of its piece.
     reach_m = settings.safety_limit_m + MAX_KNOTS * KNOT_M_PER_S * PIECE_S
     pairing = replace(settings, proximity_m=reach_m, bucket_s=PIECE_S, across_buckets=False)
-    pairs = near_pairs(pieces, pairing, at_speed=True).selectExpr(
+    pairs = near_pairs(pieces, pairing, at_speed=True)
+    # What follows from a piece's other columns is worked out again instead of being shuffled.
+    for s in "ab":
+        exact = _knots({axis: F.col(f"{axis}_rate_{s}") for axis in _AXES}, settings)
+        pairs = pairs.withColumns({f"sog_{s}": exact, **_extent(f"_{s}")})
+    pairs = pairs.where(reaches_combined_speed(settings.min_combined_sog)).selectExpr(
         "*", "greatest(begin_a, begin_b) AS begin", "least(end_a, end_b) AS end"
     )
 
@@ -67,30 +74,54 @@ def interpolated_passes(points: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return passes.select(*VESSEL_PAIR, "closest.cpa_ts", "closest.cpa_sep_m", "closest.unseen_s")
 
 
-def _pieces(points: DataFrame, settings: Settings) -> DataFrame:
-    """The part of each possible step that falls in the clock interval starting at ``ts``.
+def _steps(points: DataFrame, settings: Settings) -> DataFrame:
+    """Each possible step, which takes ``step_s`` seconds and ends at the epoch second ``t``.
 
-    In seconds from ``ts``, the step spans ``departed`` to ``reached``, the piece ``begin`` to
-    ``end``. The position is that at its ``middle``, and ``sog`` is the speed of the step itself.
+    ``sog`` is its speed rounded up, which takes little room and rules out no pair at speed.
     """
-    scales = settings.region.metres_per_degree
-    rates = {f"{axis}_rate": F.expr(f"{axis} - prev.{axis}") / step_seconds() for axis in scales}
-    speed = F.hypot(*[F.col(f"{axis}_rate") * metres for axis, metres in scales.items()])
-    intervals = F.sequence(time_bucket("prev.ts", PIECE_S), time_bucket("ts", PIECE_S))
+    steps = with_previous(points).select(
+        *("mmsi", "t", step_seconds().alias("step_s"), *_AXES),
+        *[F.col(f"prev.{axis}").alias(f"prev_{axis}") for axis in _AXES],
+    )
+    timed = steps.select("*", computed_once(sog=_knots(_rates(), settings)))
+    return timed.where(F.col("sog") <= MAX_KNOTS).withColumn("sog", F.ceil("sog"))
+
+
+def _pieces(steps: DataFrame) -> DataFrame:
+    """The part of each step that falls in the clock interval starting at ``ts``.
+
+    In seconds from ``ts``, the step spans ``departed`` to ``reached``. The position is that at the
+    middle of the piece.
+    """
+    intervals = F.expr(f"sequence(floor((t - step_s) / {PIECE_S}), floor(t / {PIECE_S}))")
+    rates = {f"{axis}_rate": rate for axis, rate in _rates().items()}
     return (
-        with_previous(points)
-        .withColumns(rates)
-        .withColumn("sog", speed / KNOT_M_PER_S)
-        .where(F.col("sog") <= MAX_KNOTS)
+        steps.withColumns(rates)
         .withColumn("interval", F.explode(intervals))
         .withColumn("zero", F.col("interval") * PIECE_S)
-        .selectExpr("*", "unix_seconds(prev.ts) - zero AS departed", "t - zero AS reached")
-        .selectExpr("*", "greatest(departed, 0) AS begin", f"least(reached, {PIECE_S}) AS end")
-        .withColumn("middle", F.expr("(begin + end) / 2"))
+        .selectExpr("*", "t - step_s - zero AS departed", "t - zero AS reached")
+        .withColumns(_extent())
         .selectExpr(
             "mmsi",
             "timestamp_seconds(zero) AS ts",
-            *[f"prev.{axis} + {axis}_rate * (middle - departed) AS {axis}" for axis in scales],
-            *("sog", *rates, "departed", "begin", "middle", "end", "reached"),
+            *[f"prev_{axis} + {axis}_rate * (middle - departed) AS {axis}" for axis in _AXES],
+            *(*rates, "sog", "departed", "reached"),
         )
     )
+
+
+def _rates() -> dict[str, Column]:
+    """The degrees per second of a step along each axis."""
+    return {axis: F.expr(f"({axis} - prev_{axis}) / step_s") for axis in _AXES}
+
+
+def _knots(rates: dict[str, Column], settings: Settings) -> Column:
+    scales = settings.region.metres_per_degree
+    return F.hypot(*[rate * scales[axis] for axis, rate in rates.items()]) / KNOT_M_PER_S
+
+
+def _extent(suffix: str = "") -> dict[str, Column]:
+    """The ``begin``, ``middle`` and ``end`` of a piece, in seconds from its ``ts``."""
+    begin = F.greatest(f"departed{suffix}", F.lit(0))
+    end = F.least(f"reached{suffix}", F.lit(PIECE_S))
+    return {f"begin{suffix}": begin, f"middle{suffix}": (begin + end) / 2, f"end{suffix}": end}

@@ -21,7 +21,7 @@ from closequarters.operators.proximity import Reach, grid_join
 from closequarters.sources.daily_files import HEADER_TITLES
 from closequarters.sources.store import Store
 from closequarters.streaming import encounters, positions, tracks
-from tests.fleets import CARGO, crossing, frame, sail, write_tables
+from tests.fleets import CARGO, at, crossing, frame, rows_of, sail, write_tables
 from tests.test_streaming import Feed
 
 pytestmark = pytest.mark.side_by_side
@@ -99,6 +99,20 @@ def test_track_pieces_are_sent_once_for_both_sides_of_a_pass(spark, tmp_path):
     assert "ReusedExchange" in plan_of(passes)
 
 
+def test_steps_are_stored_whole_and_a_pass_needs_their_exact_speeds(watched, tmp_path):
+    spark, written = watched()
+    fleet = [
+        row
+        for when, sog in ((0, 6.9), (3_600, 7.1))
+        for mmsi, cog in ((CARGO, 90), (CARGO + 1, 0))
+        for row in sail(mmsi, (when - 100, when + 100), cog, sog, through=(when, 0, 0))
+    ]
+    data_dir = write_tables(tmp_path, position_reports=fleet)
+    (found,) = rows_of(named_queries()["passes_between_reports"](spark, data_dir))
+    assert found["cpa_ts"] == at(3_600)
+    assert sum(rows.count() for tables in written.values() for rows in tables) == 4
+
+
 def test_the_register_pairs_fixes_without_the_columns_it_does_not_need(watched, tmp_path):
     spark, written = watched()
     encounter_register.update_register(Store(spark, str(tmp_path)), frame(spark, crossing()))
