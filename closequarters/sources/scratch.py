@@ -7,6 +7,7 @@ the table's true size.
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,9 @@ from closequarters.sources.folders import TemporaryFolder
 # Tightly compressed, in row groups small enough for several tasks to share a file.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
+# In a sort or a hash table, fixes take about eight times their stored size.
+STORED_BYTES_PER_TASK = 32 << 20
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,10 +51,46 @@ def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> D
     """Compute ``rows`` now into a scratch folder; read them back in their session or ``spark``."""
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(path)
+    with tasks_sized_for(rows):
+        rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Give the block's scans and shuffles enough tasks for the largest table that ``rows`` read.
+
+    Spark's file splits go by compressed bytes and its shuffle partitions do not grow with the
+    input, so grouping or sorting a large table would spill. Settings are only ever raised.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(_largest_scan(rows) / STORED_BYTES_PER_TASK)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    defaults = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    before = {key: spark.conf.get(key, None) for key in defaults}
+    raised = [key for key in defaults if tasks > int(before[key] or defaults[key])]
+    for key in raised:
+        spark.conf.set(key, tasks)
+    try:
+        yield
+    finally:
+        for key in raised:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
+
+
+def _largest_scan(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    tables = [source.relation() for source in sources if source.nodeName() == "LogicalRelation"]
+    files = [table for table in tables if table.getClass().getSimpleName() == "HadoopFsRelation"]
+    return max((table.sizeInBytes() for table in files), default=0)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch folders made inside the block when it ends, as long-lived jobs must."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from closequarters.sources.folders import Folder, literal_path
-from closequarters.sources.scratch import PARQUET_OPTIONS, scratch_scope, stage
+from closequarters.sources.scratch import PARQUET_OPTIONS, scratch_scope, stage, tasks_sized_for
 from closequarters.sources.tables import empty_table
 
 # A date is rewritten as one folder once appends have spread it over this many.
@@ -179,11 +179,13 @@ class Update(Snapshot):
             order = [by_date, *(name for name in ("ts", "mmsi") if name in rows.columns)]
             placed = rows.hint("rebalance", by_date) if gather else rows
             in_order = placed.sortWithinPartitions(*order)
-            in_order.write.options(**PARQUET_OPTIONS).partitionBy(by_date).parquet(target)
+            with tasks_sized_for(rows):
+                in_order.write.options(**PARQUET_OPTIONS).partitionBy(by_date).parquet(target)
             names = Folder(self.spark, target).folder_names()
             written = {name.split("=")[1]: f"{folder}/{name}" for name in names if "=" in name}
         else:
-            rows.write.options(**PARQUET_OPTIONS).parquet(target)
+            with tasks_sized_for(rows):
+                rows.write.options(**PARQUET_OPTIONS).parquet(target)
             written = {_UNDATED: folder}
         self._register(table, rows.schema, written)
 
