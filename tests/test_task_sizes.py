@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from closequarters.catalog import named_queries
 from closequarters.jobs import backfill
 from closequarters.sources import scratch
 from closequarters.sources.store import Store
@@ -65,6 +66,11 @@ def test_a_scan_is_split_by_its_size_and_the_session_is_left_as_it_was(session,
     assert session.conf.getAll == settings
 
 
+def test_the_search_per_area_folds_repeats_in_several_tasks(session, tasks, data_dir):
+    named_queries()["closest_incident_per_area"](session, data_dir)
+    assert min(tasks["fixes"]) > 1
+
+
 def test_a_backfill_folds_repeats_in_several_tasks(session, tasks, data_dir):
     store = Store(session, f"{data_dir}/store")
     backfill.store_encounters(store, read_table(session, data_dir, "position_reports"))
