@@ -7,7 +7,8 @@ to exactly one. What the discounts take from single words goes to the unknown wo
 recognizer", IEEE Transactions on ASSP, 1987.
 
 The model is a folder of tables, partitioned by order and shard, whose rows are packets of n-grams
-(see ``packets``). No part of it needs to fit on one machine.
+(see ``packets``). Each n-gram is stored once: the longest in ``grams``, the others beside their
+weights in ``backoffs``. No part of it needs to fit on one machine.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, replace
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +59,11 @@ class KatzModel:
 
     def grams(self, n: int) -> DataFrame:
         """The n-grams with their ``count``, and as ``suffix_count`` that without the first word."""
-        return self._rows("grams", n, {"count": "long", "suffix_count": "long"})
+        return self._rows(n, {"count": "long", "suffix_count": "long"})
 
     def backoffs(self, n: int) -> DataFrame:
         """The contexts of ``n`` words with their ``backoff`` weight. That of any other is one."""
-        return self._rows("backoffs", n, {"backoff": "double"})
+        return self._rows(n, {"backoff": "double"})
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The ``score`` of every whole ``text``: the log10 of its probability, always finite.
@@ -98,7 +101,7 @@ class KatzModel:
         """``train`` on the rows where ``is_training`` and ``score`` all, splitting texts once."""
         with releasing_shuffles(self.spark):
             sequences, routes = self._train(docs, is_training, smoothing, block_bytes)
-            return self._score(self._entries(), sequences, routes)
+            return self._score(self._entries().drop("order"), sequences, routes)
 
     def _encode(
         self, docs: DataFrame, is_training: Column | None, order: int, block_bytes: int
@@ -122,9 +125,13 @@ class KatzModel:
     ) -> tuple[Sequences, Routes]:
         sequences, routes = self._encode(docs, is_training, smoothing.order, block_bytes)
         with scratch_scope():
-            grams, summary = count_grams(sequences, self.vocabulary(), routes, smoothing)
-            self._write("grams", grams, "order")
-        self._write("backoffs", backoff_weights(self._packets("grams"), routes, summary), "order")
+            counted = scratch_folder(self.spark, "grams")
+            with scratch_scope():
+                grams, summary = count_grams(sequences, self.vocabulary(), routes, smoothing)
+                grams.write.parquet(counted, mode="append", partitionBy="order")
+            grams = self.spark.read.schema(STORED).parquet(counted)
+            self._write("backoffs", backoff_weights(grams, routes, summary), "order")
+            self._write("grams", grams.where(F.col("order") == smoothing.order), "order")
         Folder(self.spark, self.path).create_text(_SUMMARY, json.dumps(asdict(summary)))
         return sequences, routes
 
@@ -133,16 +140,23 @@ class KatzModel:
         return score_sequences(sequences, model, routes, self.summary, word_counts)
 
     def _entries(self) -> DataFrame:
-        return self._packets("grams").union(self._packets("backoffs")).drop("order")
+        return self._packets("grams").union(self._packets("backoffs"))
 
     def _packets(self, table: str) -> DataFrame:
         return self.spark.read.schema(STORED).parquet(literal_path(f"{self.path}/{table}"))
 
-    def _rows(self, table: str, n: int, values: Mapping[str, str]) -> DataFrame:
+    def _rows(self, n: int, values: Mapping[str, str]) -> DataFrame:
         columns = dict.fromkeys(word_columns(n), dict(self.vocabulary().dtypes)["id"]) | values
         schema = ", ".join(map(" ".join, columns.items()))
-        packets = self._packets(table).where(F.col("order") == n)
-        return per_packet(packets, lambda row: unpack(row).select(list(columns)), schema)
+        packets = self._entries().where(F.col("order") == n)
+        return per_packet(packets, partial(_rows_having, list(columns)), schema)
 
     def _write(self, table: str, rows: DataFrame, by: str | None = None) -> None:
         rows.write.parquet(f"{self.path}/{table}", partitionBy=by)
+
+
+def _rows_having(columns, packet):
+    rows = unpack(packet)
+    if not set(columns) <= set(rows.column_names):
+        return pa.table({})
+    return rows.select(columns).drop_null()

@@ -98,7 +98,7 @@ def count_grams(
 
 
 def backoff_weights(grams: DataFrame, routes: Routes, summary: Summary) -> DataFrame:
-    """``STORED`` contexts with their ``backoff``.
+    """All ``STORED`` n-grams below the highest order, each context with its ``backoff``.
 
     That is the probability which a context leaves unused, over what the shorter context gives to
     the words not seen after the longer one.
@@ -115,6 +115,8 @@ def _with_suffix_counts(counts: DataFrame, routes: Routes) -> DataFrame:
     questions = receive(per_packet(longer, partial(_ask_for_suffixes, routes)))
     suffixes = counts.where(F.col("order").between(2, routes.order - 1)).groupBy("shard")
     answers = questions.cogroup(suffixes).applyInArrow(partial(_answer, routes), PACKETS)
+    # Staged, so that the questions' shuffle files can be freed before the n-grams are shuffled.
+    answers = stage(answers, "suffix-counts")
     answered = longer.groupBy("shard").cogroup(receive(answers)).applyInArrow(_add_answers, STORED)
     return counts.where("order <= 2").union(answered)
 
@@ -186,14 +188,14 @@ def _send_context_sums(routes, summary, row):
 
 
 def _weigh(routes, sum_packets, context_packets):
-    if not sum_packets:
-        return pa.table({})
-    contexts, by_order = by_length(unpack(context_packets)), {}
-    for n, sums in by_length(unpack(sum_packets)).items():
-        places = _places(sums, contexts[n], routes.words[:n])
-        kept, shorter = (np.bincount(places, sums[name].to_numpy()) for name in ("kept", "shorter"))
-        met = contexts[n].take(used := np.flatnonzero(kept))
-        count, shorter_count = met["count"].to_numpy(), met["suffix_count"].to_numpy()
-        weights = pa.array((1 - kept[used] / count) / (1 - shorter[used] / shorter_count))
-        by_order[n] = met.select([*routes.words, "n"]).append_column("backoff", weights)
-    return _stored(sum_packets, by_order)
+    by_order = by_length(unpack(context_packets))
+    for n, sums in by_length(unpack(sum_packets)).items() if sum_packets else ():
+        contexts = by_order[n]
+        places = _places(sums, contexts, routes.words[:n])
+        kept, shorter = (
+            np.bincount(places, sums[name].to_numpy(), len(contexts)) / contexts[total].to_numpy()
+            for name, total in (("kept", "count"), ("shorter", "suffix_count"))
+        )
+        weights = pa.array((1 - kept) / (1 - shorter), mask=kept == 0)
+        by_order[n] = contexts.append_column("backoff", weights)
+    return _stored(context_packets, by_order)

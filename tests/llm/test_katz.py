@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +146,17 @@ def test_trigrams_seen_once_are_stored_with_their_good_turing_count(spark, tmp_p
     assert 1 - model.summary.deductions[2][1] == pytest.approx(kept)
 
 
+def test_each_n_gram_is_stored_once_and_only_contexts_have_a_weight(spark, tmp_path):
+    texts = [chain(n, 200) for n in range(30)]
+    model = KatzModel(spark, str(tmp_path)).train(documents(spark, enumerate(texts)))
+    followers = PlainModel(texts, Smoothing()).followers
+    stored = [unpack(pq.read_table(file)) for file in tmp_path.glob("*/order=*/*.parquet")]
+    # The start mark is the one n-gram that follows nothing.
+    assert sum(map(len, stored)) == sum(map(len, followers.values())) + 1
+    for n in (1, 2):
+        assert model.backoffs(n).count() == sum(len(context) == n for context in followers)
+
+
 def test_no_frequent_word_pair_or_triple_fills_a_shard(spark, tmp_path):
     rows = [(n, f"la la la la la la of the x{n} " * 20) for n in range(3_000)]
     texts = texts_of(documents(spark, rows), F.lit(True).alias("is_training"))
