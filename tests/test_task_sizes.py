@@ -75,3 +75,8 @@ def test_a_backfill_folds_repeats_in_several_tasks(session, tasks, data_dir):
     store = Store(session, f"{data_dir}/store")
     backfill.store_encounters(store, read_table(session, data_dir, "position_reports"))
     assert min(tasks["table=reported_fixes"]) > 1
+
+
+def test_the_search_across_minutes_folds_and_sorts_in_several_tasks(session, tasks, data_dir):
+    named_queries()["encounters_across_minutes"](session, data_dir)
+    assert all(min(tasks[name]) > 1 for name in ("fixes", "surroundings"))
