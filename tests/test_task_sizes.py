@@ -17,7 +17,9 @@ from closequarters.jobs import backfill
 from closequarters.sources import scratch
 from closequarters.sources.store import Store
 from closequarters.sources.tables import read_table
+from closequarters.streaming import encounters
 from tests.fleets import crossing, write_tables
+from tests.test_streaming import Feed
 
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
@@ -77,6 +79,11 @@ def test_a_backfill_folds_repeats_in_several_tasks(session, tasks, data_dir):
     assert min(tasks["table=reported_fixes"]) > 1
 
 
+def test_encounter_alerts_fold_repeats_in_several_tasks(session, tasks, tmp_path):
+    Feed(session, tmp_path, encounters.encounter_alerts).deliver(*crossing())
+    assert min(tasks["fixes"]) > 1
+
+
 def test_the_search_across_minutes_folds_and_sorts_in_several_tasks(session, tasks, data_dir):
     named_queries()["encounters_across_minutes"](session, data_dir)
     assert all(min(tasks[name]) > 1 for name in ("fixes", "surroundings"))
