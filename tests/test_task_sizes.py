@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from closequarters.catalog import named_queries
-from closequarters.jobs import backfill
+from closequarters.jobs import backfill, fix_load
 from closequarters.sources import scratch
 from closequarters.sources.store import Store
 from closequarters.sources.tables import read_table
@@ -79,6 +79,12 @@ def test_a_backfill_folds_repeats_in_several_tasks(session, tasks, data_dir):
     assert min(tasks["table=reported_fixes"]) > 1
 
 
+def test_loaded_fixes_are_sorted_in_several_tasks(session, tasks, data_dir):
+    store = Store(session, f"{data_dir}/store")
+    fix_load.load_fixes(store, read_table(session, data_dir, "position_reports"))
+    assert all(min(tasks[name]) > 1 for name in ("arrivals", "resequenced", "table=fixes"))
+
+
 def test_encounter_alerts_fold_repeats_in_several_tasks(session, tasks, tmp_path):
     Feed(session, tmp_path, encounters.encounter_alerts).deliver(*crossing())
     assert min(tasks["fixes"]) > 1
