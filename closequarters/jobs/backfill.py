@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from closequarters.functions.clock import utc_date
 from closequarters.functions.vessels import has_role
-from closequarters.operators.cleaning import apply_overrides, distinct_fixes, valid_fixes
+from closequarters.operators.cleaning import (
+    apply_overrides,
+    distinct_fixes,
+    located_sample,
+    valid_fixes,
+)
 from closequarters.operators.detection import (
     ENCOUNTER_COLUMNS,
     SIDES,
@@ -29,7 +34,8 @@ CHANGES = "changes"
 def store_encounters(store: Store, reports: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Store the encounters found with the types as reported, and the fixes to correct them from."""
     with store.update() as update:
-        update.replace(REPORTED_FIXES, distinct_fixes(valid_fixes(reports, None, settings)))
+        sample = located_sample(reports, settings)
+        update.replace(REPORTED_FIXES, distinct_fixes(valid_fixes(reports, None, settings), sample))
         fixes = update.read(REPORTED_FIXES)
         update.replace(ENCOUNTERS, _dated_rows(EncounterSearch(fixes, settings)), "encounter_date")
         update.replace(APPLIED_OVERRIDES, fixes.select("mmsi", "vessel_type").limit(0))

@@ -24,7 +24,7 @@ from closequarters.functions.clock import (
     utc_date,
 )
 from closequarters.functions.vessels import has_role
-from closequarters.operators.cleaning import FIX_COLUMNS, stage_fixes
+from closequarters.operators.cleaning import FIX_COLUMNS, stage_fixes, thin_sample
 from closequarters.operators.detection import match_encounters
 from closequarters.operators.reconstruction import APPROACH_COLUMNS, Reconstruction, case_windows
 from closequarters.operators.sequencing import fold_if_crowded, sequence_fixes
@@ -96,13 +96,14 @@ def match_again(store: Snapshot, changed: DataFrame, settings: Settings) -> Data
     takes_part = has_role("vessel_type")
     nearby = stored_in_minutes(store, changed.where(takes_part)).where(takes_part)
     unused = ("cog", "prev_cog", "heading_raw", "nav_status", "report_date")
-    return match_encounters(stage_fixes(nearby.drop(*unused)), settings)
+    return match_encounters(stage_fixes(nearby.drop(*unused), thin_sample(nearby)), settings)
 
 
 def rebuild_cases(store: Snapshot, cases: DataFrame, settings: Settings) -> DataFrame:
     """The staged ``cases`` with their closest approach and braking, from the stored fixes."""
     stored = stored_during(store, FIXES, around(cases, "ts_a", settings.half_window_s))
-    nearby = stage_fixes(case_windows(cases, settings).narrow(stored).select(*FIX_COLUMNS))
+    narrowed = case_windows(cases, settings).narrow(stored).select(*FIX_COLUMNS)
+    nearby = stage_fixes(narrowed, thin_sample(narrowed))
     rebuilt = Reconstruction(cases, sequence_fixes(nearby), settings).outcomes()
     braking = ["min_sog_delta_a", "min_sog_delta_b"]
     return rebuilt.select(*cases.columns, "refinable", *APPROACH_COLUMNS, *braking)

@@ -14,12 +14,13 @@ from closequarters.functions.cells import (
     parse_mmsi,
     parse_report_time,
 )
+from closequarters.functions.clock import HOUR_S, time_bucket
 from closequarters.functions.columns import computed_once
 from closequarters.functions.vessels import UNKNOWN_TYPE, effective_heading
 from closequarters.operators.copies import collapse_copies
-from closequarters.operators.skew import lookup_join
+from closequarters.operators.skew import crowded_keys, lookup_join, sorting_tasks
 from closequarters.settings import DEFAULTS, Region, Settings
-from closequarters.sources.scratch import stage
+from closequarters.sources.scratch import scan_tasks, stage
 
 FIX_COLUMNS = (
     "mmsi",
@@ -37,6 +38,13 @@ FIX_COLUMNS = (
 )
 ACCEPTED = "accepted"
 
+# The fixes of one id and hour are folded by one task, unless there are more than about so many.
+CROWDED_HOUR_FIXES = 250_000
+SAMPLE_ONE_IN = 1_000
+
+# A folding task holds a fix twice at a time, as it passes from one hash table or sort to the next.
+_FOLDING_COPIES = 2
+
 
 def fail_on_malformed(reports: DataFrame) -> DataFrame:
     """The same rows, but a malformed cell fails the run, naming file, column and value."""
@@ -151,15 +159,53 @@ def valid_fixes(
     return apply_overrides(inside, overrides)
 
 
-def distinct_fixes(fixes: DataFrame) -> DataFrame:
-    """Each distinct fix once, with its ``copies`` and a ``fix_id`` that is stable once written."""
-    return collapse_copies(fixes).withColumn("fix_id", F.monotonically_increasing_id())
+def thin_sample(rows: DataFrame) -> DataFrame | None:
+    """One in ``SAMPLE_ONE_IN`` of stored ``rows``, or None if they are too few to need a layout."""
+    return rows.sample(1 / SAMPLE_ONE_IN, seed=0) if scan_tasks(rows) > 1 else None
+
+
+def located_sample(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame | None:
+    """A ``thin_sample`` of the located reports, drawn before any text is parsed."""
+    sample = thin_sample(reports)
+    return None if sample is None else located_reports(sample, settings)
+
+
+def distinct_fixes(fixes: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Each distinct fix once, with its ``copies`` and a ``fix_id`` that is stable once written.
+
+    ``sample`` is a ``thin_sample`` of the fixes, or of more rows than them. With it they are laid
+    out by track. It only decides where rows are sent, and never changes a result.
+    """
+    folded = collapse_copies(fixes) if sample is None else _collapse_by_track(fixes, sample)
+    return folded.withColumn("fix_id", F.monotonically_increasing_id())
+
+
+def _collapse_by_track(fixes: DataFrame, sample: DataFrame) -> DataFrame:
+    """``collapse_copies`` that keeps each hour of a track together.
+
+    Neighbours in a track differ in a few bytes, so they compress well in this shuffle, on disk and
+    in later shuffles. Dealt by all their values, they compress worse the more tasks there are.
+    Only crowded hours are dealt that way, after each task has folded its own repeats.
+    """
+    key, hour = ["mmsi", "track_hour"], time_bucket("ts", HOUR_S).alias("track_hour")
+    sampled = stage(sample.select("mmsi", hour), "sampled-hours")
+    tasks = sorting_tasks(sampled, SAMPLE_ONE_IN * _FOLDING_COPIES)
+    crowded = crowded_keys(sampled, key, CROWDED_HOUR_FIXES // SAMPLE_ONE_IN)
+
+    def in_tracks(rows: DataFrame) -> DataFrame:
+        return collapse_copies(rows.repartition(tasks, *key)).sortWithinPartitions("mmsi", "ts")
+
+    hours = fixes.select("*", hour)
+    if crowded is None:
+        return in_tracks(hours).drop("track_hour")
+    calm, floods = (hours.join(crowded, key, how) for how in ("left_anti", "left_semi"))
+    return in_tracks(calm).unionByName(collapse_copies(floods)).select(*fixes.columns, "copies")
 
 
-def stage_fixes(fixes: DataFrame) -> DataFrame:
+def stage_fixes(fixes: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """``distinct_fixes`` as a scratch table.
 
-    This is the table that pairing, sequencing and reconstruction read, so that the raw text is
-    scanned and parsed only once.
+    This is the table that pairing, sequencing and reconstruction read, so that none of them
+    scans and parses the raw text again.
     """
-    return stage(distinct_fixes(fixes), "fixes")
+    return stage(distinct_fixes(fixes, sample), "fixes")

@@ -27,6 +27,8 @@ _REACH_SLACK = 1.000001
 
 # A block is so many reaches wide and long, which sends about one probe in twelve to a second one.
 _BLOCK_REACHES, _BLOCK_TIME_REACHES = 48, 16
+# Without a reach in time it lasts so many buckets, as a stretch of track compresses well.
+_BLOCK_BUCKETS = 10
 # About how many rows a fix becomes, on both sides together.
 _CELL_COPIES = 3
 
@@ -73,7 +75,7 @@ class Reach:
 
     def _task(self, tasks: int, later: int, north: int, east: int) -> Column:
         """The task of the block that lies so many reaches from a row."""
-        block_s = self.seconds * _BLOCK_TIME_REACHES or self.bucket_s
+        block_s = self.seconds * _BLOCK_TIME_REACHES or self.bucket_s * _BLOCK_BUCKETS
         block = [F.expr(f"floor((unix_seconds(ts) + {later * self.seconds}) / {block_s})")]
         for axis, degrees, sign in (("lat", self.lat, north), ("lon", self.lon, east)):
             block.append(F.floor((F.col(axis) / degrees + sign * _REACH_SLACK) / _BLOCK_REACHES))

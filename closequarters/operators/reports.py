@@ -120,11 +120,18 @@ def closest_episodes(search: EncounterSearch, count: int = 100) -> DataFrame:
 
 
 def closest_per_area(
-    located: DataFrame, areas: DataFrame, settings: Settings = DEFAULTS
+    located: DataFrame,
+    areas: DataFrame,
+    settings: Settings = DEFAULTS,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Run one independent search per usable area, all in the same pass, and give each winner."""
+    """Run one independent search per usable area, all in the same pass, and give each winner.
+
+    ``sample`` is the ``located_sample`` of the same reports, which lets tracks be kept together.
+    """
     by = ["area_id"]
-    fixes = stage_fixes(in_area_boxes(located, areas).select(*by, "center_lat", *FIX_COLUMNS))
+    fenced = in_area_boxes(located, areas).select(*by, "center_lat", *FIX_COLUMNS)
+    fixes = stage_fixes(fenced, None if sample is None else in_area_boxes(sample, areas))
     matches = match_encounters(fixes, settings, by=by, band_lat=F.col("center_lat"))
     search = EncounterSearch(fixes, settings, matches, by)
     winners = search.closest().reconstruction().approaches()

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.operators.cleaning import stage_fixes, valid_fixes
+from closequarters.operators.cleaning import located_sample, stage_fixes, valid_fixes
 from closequarters.operators.copies import expand_copies, most_copies
 from closequarters.operators.detection import (
     CASE_KEY,
@@ -58,7 +58,8 @@ class EncounterSearch:
         cls, reports: DataFrame, overrides: DataFrame | None = None, settings: Settings = DEFAULTS
     ) -> EncounterSearch:
         """Clean raw reports and search the fixes."""
-        return cls(stage_fixes(valid_fixes(reports, overrides, settings)), settings)
+        fixes = valid_fixes(reports, overrides, settings)
+        return cls(stage_fixes(fixes, located_sample(reports, settings)), settings)
 
     @cached_property
     def matches(self) -> DataFrame:

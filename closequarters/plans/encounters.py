@@ -87,7 +87,8 @@ def encounters_with_filled_details(
 ) -> DataFrame:
     """Encounters after missing names, types and lengths are filled from a vessel's reports."""
     inputs = Inputs(spark, data_dir, settings)
-    fixes = stage_fixes(vessels.completed_fixes(inputs.reports, inputs.overrides, settings))
+    completed = vessels.completed_fixes(inputs.reports, inputs.overrides, settings)
+    fixes = stage_fixes(completed, inputs.sample())
     matches = EncounterSearch(fixes, settings).matches
     details = ["name_a", "name_b", "type_a", "type_b", "len_a", "len_b"]
     return expand_copies(matches, most_copies(matches)).select(*CASE_KEY, "ts_b", *details, "sep_m")

@@ -7,7 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.functions.cells import parse_mmsi
-from closequarters.operators.cleaning import located_reports, stage_fixes, valid_fixes
+from closequarters.operators.cleaning import (
+    located_reports,
+    located_sample,
+    stage_fixes,
+    valid_fixes,
+)
 from closequarters.operators.points import (
     FLOOD_REPORTS,
     latest_per_minute,
@@ -52,6 +57,10 @@ class Inputs:
         """The valid reports from anywhere, with the vessel type as reported."""
         return located_reports(self.reports, self.settings)
 
+    def sample(self) -> DataFrame | None:
+        """The sample of ``located`` by which the fixes of a large input are laid out."""
+        return located_sample(self.reports, self.settings)
+
     def fixes(self) -> DataFrame:
         """One row per valid report in the watched box, with the vessel type as reported."""
         return valid_fixes(self.reports, None, self.settings)
@@ -62,11 +71,12 @@ class Inputs:
 
     def staged_motion(self, *more: str) -> DataFrame:
         """Staged fixes with only id, time, position, speed and the columns ``more``."""
-        return stage_fixes(self.fixes().select("mmsi", "ts", "lat", "lon", "sog", *more))
+        motion = self.fixes().select("mmsi", "ts", "lat", "lon", "sog", *more)
+        return stage_fixes(motion, self.sample())
 
     def staged_fixes(self) -> DataFrame:
         """``corrected_fixes``, staged with all their columns."""
-        return stage_fixes(self.corrected_fixes())
+        return stage_fixes(self.corrected_fixes(), self.sample())
 
     def points(self) -> DataFrame:
         """One point per vessel and second."""

@@ -33,7 +33,7 @@ def closest_incident_per_area(
     for defect, count, example in defects.collect():
         log.warning("rejected %d watched area(s), such as %d: %s", count, example, defect)
     located = apply_overrides(inputs.located(), inputs.overrides)
-    return reports.closest_per_area(located, inputs.areas, settings)
+    return reports.closest_per_area(located, inputs.areas, settings, inputs.sample())
 
 
 def reconstruct_encounters(

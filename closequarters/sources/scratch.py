@@ -63,7 +63,7 @@ def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
     Spark's file splits go by compressed bytes and its shuffle partitions do not grow with the
     input, so grouping or sorting a large table would spill. Settings are only ever raised.
     """
-    spark, tasks = rows.sparkSession, math.ceil(_largest_scan(rows) / STORED_BYTES_PER_TASK)
+    spark, tasks = rows.sparkSession, scan_tasks(rows)
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     defaults = {
         "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
@@ -83,6 +83,11 @@ def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
                 spark.conf.set(key, before[key])
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """How many tasks the largest stored table that ``rows`` read is worth, by its files' size."""
+    return math.ceil(_largest_scan(rows) / STORED_BYTES_PER_TASK)
+
+
 def _largest_scan(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = map(leaves.apply, range(leaves.size()))
