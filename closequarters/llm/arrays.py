@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 8 << 20
 SMALL_BLOCK_BYTES = 3 << 20
 
+# The working arrays for so many numbers stay in the processor's cache.
+CACHED_ROWS = 1 << 15
+
 
 class Distinct(NamedTuple):
     """The distinct values of an array, numbered from zero."""
@@ -81,6 +84,18 @@ def coded(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
 
 
+def sorted_places(groups: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where a stable sort would put each of ``groups``, in which n occurs ``sizes[n]`` times."""
+    places, free = np.empty(len(groups), np.intp), np.cumsum(sizes) - sizes
+    for start in range(0, len(groups), CACHED_ROWS):
+        some = groups[start : start + CACHED_ROWS]
+        counts = np.bincount(some, minlength=len(sizes))
+        free += counts
+        in_order = np.repeat(free - np.cumsum(counts), counts) + np.arange(len(some))
+        places[start:][np.argsort(some, kind="stable")] = in_order
+    return places
+
+
 def distinct(values: np.ndarray) -> Distinct:
     """Find and number the distinct ones among non-negative 64-bit integers."""
     position_bits = len(values).bit_length()

@@ -32,7 +32,7 @@ from closequarters.llm.katz_estimation import (
 )
 from closequarters.llm.katz_scoring import score_sequences
 from closequarters.llm.ngrams import Routes, word_columns
-from closequarters.llm.packets import Exchange, per_packet, releasing_shuffles, unpack
+from closequarters.llm.packets import AS_THEY_ARE, Exchange, per_packet, releasing_shuffles, unpack
 from closequarters.llm.rows import texts_of
 from closequarters.llm.sequences import Sequences, WordCounts, ranked_vocabulary, tokenise
 from closequarters.sources.folders import Folder, literal_path
@@ -116,7 +116,7 @@ class KatzModel:
         with scratch_scope():
             tokens = tokenise(texts, exchange)
             if is_training is not None:
-                self._write("vocabulary", ranked_vocabulary(tokens))
+                ranked_vocabulary(tokens).write.parquet(f"{self.path}/vocabulary")
             sequences = Sequences.of(tokens, self.vocabulary(), folder)
         return sequences, Routes.of(sequences, tokens.exchange, order)
 
@@ -128,10 +128,11 @@ class KatzModel:
             counted = scratch_folder(self.spark, "grams")
             with scratch_scope():
                 grams, summary = count_grams(sequences, self.vocabulary(), routes, smoothing)
-                grams.write.parquet(counted, mode="append", partitionBy="order")
+                writer = grams.write.options(**AS_THEY_ARE)
+                writer.parquet(counted, mode="append", partitionBy="order")
             grams = self.spark.read.schema(STORED).parquet(counted)
-            self._write("backoffs", backoff_weights(grams, routes, summary), "order")
-            self._write("grams", grams.where(F.col("order") == smoothing.order), "order")
+            self._write("backoffs", backoff_weights(grams, routes, summary))
+            self._write("grams", grams.where(F.col("order") == smoothing.order))
         Folder(self.spark, self.path).create_text(_SUMMARY, json.dumps(asdict(summary)))
         return sequences, routes
 
@@ -151,8 +152,8 @@ class KatzModel:
         packets = self._entries().where(F.col("order") == n)
         return per_packet(packets, partial(_rows_having, list(columns)), schema)
 
-    def _write(self, table: str, rows: DataFrame, by: str | None = None) -> None:
-        rows.write.parquet(f"{self.path}/{table}", partitionBy=by)
+    def _write(self, table: str, packets: DataFrame) -> None:
+        packets.write.options(**AS_THEY_ARE).parquet(f"{self.path}/{table}", partitionBy="order")
 
 
 def _rows_having(columns, packet):

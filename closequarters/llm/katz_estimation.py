@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.llm.ngrams import Routes, by_length, prefixes
+from closequarters.llm.ngrams import Routes, by_length, first_words, look_up, prefixes
 from closequarters.llm.packets import (
+    AS_THEY_ARE,
     PACKETS,
     add_up,
     addressed,
@@ -22,11 +22,15 @@ from closequarters.llm.packets import (
     per_shard,
     unpack,
 )
-from closequarters.llm.sequences import START, Sequences, WordCounts
+from closequarters.llm.sequences import NO_WORD, START, Sequences, WordCounts
 from closequarters.sources.scratch import stage
 
-# One packet holds the n-grams of one order that are at home in one shard.
-STORED = f"{PACKETS}, order int"
+# One packet holds n-grams of one order that are at home in one shard. Unless it ``has_spread``
+# ones, no other shard needs any of them.
+STORED = f"{PACKETS}, has_spread boolean, order int"
+
+# The ``frequencies`` say how many n-grams of a packet have each of the low counts, from zero.
+_COUNTED = f"{STORED}, frequencies array<long>"
 
 
 @dataclass(frozen=True)
@@ -82,9 +86,8 @@ def count_grams(
     predicted = vocabulary.where(F.col("word") != START).groupBy("count").agg(F.count("*"))
     of_words = dict(sorted(predicted.collect()))
     tokens = sum(count * words for count, words in of_words.items())
-    total = partial(_total_counts, smoothing, WordCounts.of(vocabulary), tokens)
-    shards = routes.count(sequences)
-    counts = stage(per_shard(shards, total, f"{STORED}, frequencies array<long>"), "counts")
+    finish = partial(_counted, smoothing, WordCounts.of(vocabulary), tokens)
+    counts = _count_windows(sequences, routes, finish)
 
     deductions = [taken := smoothing.deductions(1, of_words)]
     freed = sum(taken[min(count, len(taken) - 1)] * words for count, words in of_words.items())
@@ -109,43 +112,82 @@ def backoff_weights(grams: DataFrame, routes: Routes, summary: Summary) -> DataF
     return shards.applyInArrow(partial(_weigh, routes), STORED)
 
 
+def _count_windows(sequences: Sequences, routes: Routes, finish: Callable) -> DataFrame:
+    """Nearly every n-gram is counted in its home. Only the counts of spread ones move again."""
+    windows, count = routes.training_windows(sequences), partial(_count, routes, finish)
+    counts = stage(per_shard(windows, count, _COUNTED), "counts", **AS_THEY_ARE)
+    spread = routes.exchange.receive(counts.where("has_spread").select("shard", "packet"))
+    totals = per_shard(spread, partial(_total_counts, finish), _COUNTED)
+    return counts.where("NOT has_spread").union(stage(totals, "spread-counts"))
+
+
 def _with_suffix_counts(counts: DataFrame, routes: Routes) -> DataFrame:
     """N-grams of over two words ask the home of their suffix for its count."""
-    receive, longer = routes.exchange.receive, counts.where("order > 2")
+    receive, shards = routes.exchange.receive, routes.exchange.shards
+    # Answers name a row of the packet that asked, so spread n-grams get an address of their own.
+    address = F.col("shard") + F.when(F.col("has_spread"), shards).otherwise(0)
+    longer = counts.where("order > 2").withColumn("shard", address)
     questions = receive(per_packet(longer, partial(_ask_for_suffixes, routes)))
     suffixes = counts.where(F.col("order").between(2, routes.order - 1)).groupBy("shard")
     answers = questions.cogroup(suffixes).applyInArrow(partial(_answer, routes), PACKETS)
     # Staged, so that the questions' shuffle files can be freed before the n-grams are shuffled.
     answers = stage(answers, "suffix-counts")
-    answered = longer.groupBy("shard").cogroup(receive(answers)).applyInArrow(_add_answers, STORED)
+    answered = longer.groupBy("shard").cogroup(receive(answers))
+    answered = answered.applyInArrow(partial(_add_answers, shards), STORED)
     return counts.where("order <= 2").union(answered)
 
 
-def _stored(received, by_order):
-    shards = [received["shard"][0].as_py()] * len(by_order)
-    packets = addressed(shards, [pack(grams) for grams in by_order.values()])
-    return packets.append_column("order", pa.array(by_order.keys(), pa.int32()))
+def _shard_of(packets):
+    return packets["shard"][0].as_py()
+
+
+def _labelled(packets, has_spread, orders):
+    marked = packets.append_column("has_spread", pa.repeat(has_spread, len(packets)))
+    return marked.append_column("order", pa.array(orders, pa.int32()))
+
 
+def _stored(shard, has_spread, by_order):
+    packets = addressed([shard] * len(by_order), [pack(grams) for grams in by_order.values()])
+    return _labelled(packets, has_spread, by_order.keys())
 
-def _total_counts(smoothing, word_counts, tokens, packets):
-    """The ``frequencies`` say how many n-grams have each of the low counts, from zero."""
-    rows, by_order, frequencies = unpack(packets), {}, []
-    is_partial, rows = rows["is_partial"], rows.drop_columns("is_partial")
-    totals = add_up(rows.filter(is_partial), rows.drop_columns("count").column_names)
-    whole = pa.concat_tables([rows.filter(pc.invert(is_partial)), totals])
-    for n, grams in by_length(whole).items():
+
+def _counted(smoothing, word_counts, tokens, shard, has_spread, totals):
+    by_order, frequencies = {}, []
+    for n, grams in totals.items():
         if n <= 2:
             suffix = word_counts(grams["w2"].to_numpy()) if n == 2 else np.full(len(grams), tokens)
             grams = grams.append_column("suffix_count", pa.array(suffix))
         by_order[n], counts = grams, grams["count"].to_numpy()
         frequencies.append(np.bincount(counts[counts <= smoothing.reliable_count + 1], minlength=1))
-    return _stored(packets, by_order).append_column("frequencies", pa.array(frequencies))
+    frequencies = pa.array(frequencies, pa.list_(pa.int64()))
+    return _stored(shard, has_spread, by_order).append_column("frequencies", frequencies)
+
+
+def _count(routes, finish, packets):
+    """A shard's own n-grams, and without an ``order`` the packets that bring spread ones home."""
+    totals, sent = {}, []
+    for words, counts in prefixes(first_words(unpack(packets), routes.order)):
+        grams = routes.grams(words, count=counts)
+        is_whole, is_spread = words[-1] != NO_WORD, routes.is_spread(grams)
+        sent.append(routes.send_home(grams.take(np.flatnonzero(is_whole & is_spread))))
+        if at_home := grams.filter(is_whole & ~is_spread):
+            totals[len(words)] = at_home
+    sent = pa.concat_tables(sent)
+    counted = finish(_shard_of(packets), False, totals), _labelled(sent, True, [None] * len(sent))
+    return pa.concat_tables(counted, promote_options="default")
+
+
+def _total_counts(finish, packets):
+    totals = {
+        n: add_up(grams, grams.drop_columns("count").column_names)
+        for n, grams in by_length(packets).items()
+    }
+    return finish(_shard_of(packets), True, totals)
 
 
-def _places(grams, known, words):
-    """For each of ``grams``, the row of ``known`` that has the same ``words``."""
-    *_, found = prefixes([np.concatenate([known[name], grams[name]]) for name in words])
-    return found.first[found.numbers[len(known) :]]
+def _places(grams, known, n):
+    """For each of ``grams``, the row of ``known`` that has the same ``n`` words."""
+    return look_up(first_words(grams, n), first_words(known, n))
 
 
 def _ask_for_suffixes(routes, row):
@@ -158,22 +200,23 @@ def _ask_for_suffixes(routes, row):
 def _answer(routes, questions, suffixes):
     if not questions:
         return addressed([], [])
-    known, sent = by_length(unpack(suffixes)), []
-    for n, asked in by_length(unpack(questions)).items():
-        counts = known[n]["count"].take(_places(asked, known[n], routes.words[:n]))
+    known, sent = by_length(suffixes), []
+    for n, asked in by_length(questions).items():
+        counts = known[n]["count"].take(_places(asked, known[n], n))
         answers = asked.select(["n", "row"]).append_column("count", counts)
         sent.append(routes.exchange.send(answers, asked["block"].to_numpy()))
     return pa.concat_tables(sent)
 
 
-def _add_answers(gram_packets, answer_packets):
+def _add_answers(shards, gram_packets, answer_packets):
     """The n-grams stay in the order of their words, in which they compress best."""
-    by_order = by_length(unpack(gram_packets))
-    for n, answers in by_length(unpack(answer_packets)).items():
+    by_order = by_length(gram_packets)
+    for n, answers in by_length(answer_packets).items():
         counts = np.empty(len(answers), np.int64)
         counts[answers["row"].to_numpy()] = answers["count"].to_numpy()
         by_order[n + 1] = by_order[n + 1].append_column("suffix_count", pa.array(counts))
-    return _stored(gram_packets, by_order)
+    address = _shard_of(gram_packets)
+    return _stored(address % shards, address >= shards, by_order)
 
 
 def _send_context_sums(routes, summary, row):
@@ -188,14 +231,14 @@ def _send_context_sums(routes, summary, row):
 
 
 def _weigh(routes, sum_packets, context_packets):
-    by_order = by_length(unpack(context_packets))
-    for n, sums in by_length(unpack(sum_packets)).items() if sum_packets else ():
+    by_order = by_length(context_packets)
+    for n, sums in by_length(sum_packets).items():
         contexts = by_order[n]
-        places = _places(sums, contexts, routes.words[:n])
+        places = _places(sums, contexts, n)
         kept, shorter = (
             np.bincount(places, sums[name].to_numpy(), len(contexts)) / contexts[total].to_numpy()
             for name, total in (("kept", "count"), ("shorter", "suffix_count"))
         )
         weights = pa.array((1 - kept) / (1 - shorter), mask=kept == 0)
         by_order[n] = contexts.append_column("backoff", weights)
-    return _stored(context_packets, by_order)
+    return _stored(_shard_of(context_packets), True, by_order)

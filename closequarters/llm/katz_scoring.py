@@ -9,6 +9,7 @@ once, and only sums of logarithms per text come back.
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from closequarters.llm.katz_estimation import Summary
-from closequarters.llm.ngrams import Routes, prefixes
+from closequarters.llm.ngrams import Routes, by_length, first_words, look_up
 from closequarters.llm.packets import PACKETS, addressed, pack, per_packet, unpack
 from closequarters.llm.sequences import Block, Sequences, WordCounts
 from closequarters.sources.scratch import stage
@@ -24,22 +25,30 @@ from closequarters.sources.scratch import stage
 # The model is applied in so many parts in turn. More parts reread the texts but need less disk.
 PARTS = 2
 
-# A shard is worked through in so many slices, by first word, which keeps a worker's memory low.
-_SLICES = 4
-
 SCORES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
 )
 
 
+class _Known(NamedTuple):
+    """A shard's n-grams of one length, and those of them that are ``contexts`` with a weight."""
+
+    words: list[np.ndarray]
+    logs: np.ndarray
+    """Per n-gram, the log10 of its factor and of those of the n-grams that begin it."""
+    contexts: list[np.ndarray]
+    backoffs: np.ndarray
+
+
 def score_sequences(
     sequences: Sequences, model: DataFrame, routes: Routes, summary: Summary, counts: WordCounts
 ) -> DataFrame:
     """The ``SCORES`` of all rows, under a ``model`` whose packets are at home by ``routes``."""
     receive = routes.exchange.receive
-    copies = routes.exchange.relayed(per_packet(model, lambda x: routes.send_copies(unpack(x))))
-    entries = model.union(stage(copies, "crowded-grams"))
+    spread = model.where("has_spread") if "has_spread" in model.columns else model
+    copies = routes.exchange.relayed(per_packet(spread, lambda x: routes.send_copies(unpack(x))))
+    entries = model.select("shard", "packet").union(stage(copies, "crowded-grams"))
     texts = sequences.map(partial(_score_words, summary, counts))
     for part in range(PARTS):
         windows = receive(sequences.map(partial(_send_windows, routes, part)))
@@ -52,18 +61,21 @@ def score_sequences(
 
 def _score_words(summary: Summary, word_counts: WordCounts, block: Block) -> pa.Table:
     """The base of the recursion: each text's ``score`` by single words."""
-    is_predicted = np.diff(block.owner, prepend=-1) == 0
-    owner, slots = block.owner[is_predicted], block.slots[is_predicted]
+    starts = np.searchsorted(block.owner, np.arange(len(block.rows), dtype=block.owner.dtype))
+    slots = block.slots.astype(np.intp)
     counts = word_counts(block.ids)
     seen = summary.discounted(1, counts) / max(summary.tokens, 1)
 
     def per_text(per_word: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, per_word[slots], len(block.rows))
+        per_token = per_word.take(slots)
+        # The start mark is not predicted.
+        per_token[starts] = 0
+        return np.add.reduceat(per_token, starts)
 
     scores = {
         "doc_id": block.rows["doc_id"],
         "is_training": block.rows["is_training"],
-        "n_tokens": np.bincount(owner),
+        "n_tokens": np.diff(starts, append=len(slots)) - 1,
         "n_known": per_text(counts > 0).astype(np.int64),
         "train_tokens": np.full(len(block.rows), summary.tokens),
         "base_score": per_text(np.log10((counts + 1) / (summary.tokens + summary.types + 1))),
@@ -73,51 +85,58 @@ def _score_words(summary: Summary, word_counts: WordCounts, block: Block) -> pa.
 
 
 def _send_windows(routes: Routes, part: int, block: Block) -> pa.Table:
-    origin = [pa.repeat(block.number, len(block.owner)), block.owner.astype(np.int32)]
+    origin = [pa.repeat(block.number, len(block.owner)), block.owner]
     windows = [*block.windows(routes.order), *origin]
     return routes.send_windows(pa.table(windows, [*routes.words, "block", "row"]), part, PARTS)
 
 
 def _send_factors(routes, summary, window_packets, entry_packets):
-    windows, entries = unpack(window_packets), unpack(entry_packets)
-    if windows is None or entries is None:
+    if not window_packets or not entry_packets:
         return addressed([], [])
-    logs, words = np.empty(len(windows)), windows.select(routes.words)
-    window_slices, entry_slices = (rows["w1"].to_numpy() % _SLICES for rows in (windows, entries))
-    for number in np.flatnonzero(np.bincount(window_slices)):
-        at, known = np.flatnonzero(window_slices == number), entries.filter(entry_slices == number)
-        logs[at] = _log_factors(routes, summary, words.take(at), known)
+    known = _known_grams(summary, by_length(entry_packets))
+    windows = unpack(window_packets)
+    logs = _log_factors(first_words(windows, routes.order), known)
     block, row = windows["block"].to_numpy(), windows["row"].to_numpy()
     starts = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (row[1:] != row[:-1])])
     sums = pa.table({"row": row[starts], "log_factor": np.add.reduceat(logs, starts)})
     return routes.exchange.send(sums, block[starts])
 
 
-def _log_factors(routes, summary, windows, entries):
-    """Per window, the log10 of the factors of all n-grams of two or more words that begin it."""
-
-    def stored(name, n, grams, default):
-        values = np.full(len(grams.first), default)
-        if name in entries.column_names:
-            has = np.asarray(pc.and_(pc.equal(entries["n"], n), pc.is_valid(entries[name])))
-            values[grams.numbers[: len(entries)][has]] = entries[name].filter(has).to_numpy()
-        return values
-
-    levels = prefixes([np.concatenate([entries[w], windows[w]]) for w in routes.words])
-    contexts = next(levels)
-    logs = np.zeros(len(contexts.first))
-    total, suffix_total = (stored(name, 1, contexts, 0) for name in ("count", "suffix_count"))
-    for n, grams in enumerate(levels, start=2):
-        context = contexts.numbers[grams.first]
-        count, suffix_count = (stored(name, n, grams, 0) for name in ("count", "suffix_count"))
-        factor = stored("backoff", n - 1, contexts, 1.0)[context]
-        seen = np.flatnonzero(count)
-        own = summary.discounted(n, count[seen]) / total[context[seen]]
-        shorter = summary.discounted(n - 1, suffix_count[seen]) / suffix_total[context[seen]]
-        factor[seen] = own / shorter
-        logs = logs[context] + np.log10(factor)
-        contexts, total, suffix_total = grams, count, suffix_count
-    return logs[contexts.numbers[len(entries) :]]
+def _known_grams(summary, by_order):
+    """Every shard that holds an n-gram also holds its context."""
+    known = {}
+    for n, grams in by_order.items():
+        words, logs = first_words(grams, n), np.zeros(len(grams))
+        if n > 1:
+            context = look_up(words[:-1], known[n - 1].words)
+            own, shorter = (
+                summary.discounted(order, grams[name].to_numpy())
+                / by_order[n - 1][name].to_numpy()[context]
+                for order, name in ((n, "count"), (n - 1, "suffix_count"))
+            )
+            logs = known[n - 1].logs[context] + np.log10(own / shorter)
+        backoffs = grams["backoff"].to_numpy() if "backoff" in grams.column_names else np.empty(0)
+        weighted = np.flatnonzero(~np.isnan(backoffs))
+        known[n] = _Known(words, logs, [ids[weighted] for ids in words], backoffs[weighted])
+    return known
+
+
+def _log_factors(words, known):
+    """Per window, the log10 of the factors of all n-grams of two or more words that begin it.
+
+    The longest n-gram is looked up first, since finding it settles the shorter ones too.
+    """
+    logs, unseen = np.zeros(len(words[0])), np.arange(len(words[0]))
+    if len(words) < 2:
+        return logs
+    if grams := known.get(len(words)):
+        places = look_up(words, grams.words)
+        logs, unseen = grams.logs[places], np.flatnonzero(places < 0)
+    context = [ids[unseen] for ids in words[:-1]]
+    logs[unseen] = _log_factors(context, known)
+    if shorter := known.get(len(context)):
+        logs[unseen] += np.log10(np.append(shorter.backoffs, 1)[look_up(context, shorter.contexts)])
+    return logs
 
 
 def _apply_factors(text_packets, factor_packets):

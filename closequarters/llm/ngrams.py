@@ -10,6 +10,7 @@ An n-gram is a row with its length ``n`` and the ids ``w1``, ``w2``, ..., filled
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,12 +18,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from closequarters.llm.arrays import Distinct, distinct_pairs
-from closequarters.llm.packets import Exchange, mixed, per_shard, unpack
+from closequarters.llm.arrays import CACHED_ROWS, distinct
+from closequarters.llm.packets import Exchange, mixed, unpack_pieces
 from closequarters.llm.sequences import NO_WORD, Block, Sequences
 
 # Bounds what every task holds. Any other n-gram begins under three millionths of all trigrams.
@@ -37,31 +37,108 @@ def word_columns(order: int) -> list[str]:
     return [f"w{place}" for place in range(1, order + 1)]
 
 
-def by_length(grams: pa.Table) -> dict[int, pa.Table]:
-    """The n-grams of each ``n`` that occurs."""
-    found = pc.unique(grams["n"]).to_pylist()
-    return {n: grams.filter(pc.equal(grams["n"], n)) if found[1:] else grams for n in found}
+def by_length(packets: pa.Table) -> dict[int, pa.Table]:
+    """The packed n-grams of each ``n`` that occurs."""
+    pieces = defaultdict(list)
+    for grams in unpack_pieces(packets):
+        lengths = grams["n"].to_numpy()
+        for n in range(1, lengths.max(initial=0) + 1):
+            if (wanted := lengths == n).any():
+                pieces[n].append(grams if wanted.all() else grams.filter(wanted))
+    return {n: pa.concat_tables(pieces[n], promote_options="permissive") for n in sorted(pieces)}
 
 
-def prefixes(words: list[np.ndarray]) -> Iterator[Distinct]:
-    """The distinct first words of some rows, then their distinct first two words, and so on."""
+def first_words(grams: pa.Table, n: int) -> list[np.ndarray]:
+    """The ids in the first ``n`` of the ``word_columns``."""
+    return [grams[name].to_numpy() for name in word_columns(n)]
+
+
+def prefixes(words: list[np.ndarray]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The distinct first words of some rows with their counts, then the first two, and so on."""
     # A shard has few first words, so a hash table numbers them faster than sorting does.
-    numbers = pa.array(words[0]).dictionary_encode().indices.to_numpy()
-    first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
-    found = Distinct(first, np.bincount(numbers), numbers)
-    yield found
-    for following in words[1:]:
-        found = distinct_pairs(found.numbers, following)
-        yield found
+    encoded = pa.array(words[0]).dictionary_encode()
+    grams, numbers = [encoded.dictionary.to_numpy()], encoded.indices.to_numpy()
+    yield grams, np.bincount(numbers)
+    for n, following in enumerate(words[1:], start=2):
+        bits = int(following.max(initial=0)).bit_length()
+        pairs = np.left_shift(numbers, bits, dtype=np.int64)
+        pairs |= following
+        if n < len(words):
+            first, counts, numbers = distinct(pairs)
+            pairs = pairs[first]
+        else:
+            pairs, counts = np.unique(pairs, return_counts=True)
+        shorter, last = pairs >> bits, (pairs & (1 << bits) - 1).astype(following.dtype)
+        grams = [*(ids[shorter] for ids in grams), last]
+        yield grams, counts
+
+
+def look_up(asked: list[np.ndarray], known: list[np.ndarray], seed: int = 0) -> np.ndarray:
+    """For each n-gram that is ``asked``, the place of one ``known`` with the same words, or -1.
+
+    A hash proposes one place and the words decide. The few known n-grams that another has
+    displaced from their bucket are then looked through with the next ``seed``.
+    """
+    places = np.full(len(asked[0]), -1, np.intp)
+    if not len(places) or not len(known[0]):
+        return places
+    numbers = np.arange(len(known[0]), dtype=np.int32)
+    table = np.zeros(2 << len(numbers).bit_length(), np.int32)
+    buckets = _buckets(known, len(table), seed)
+    table[buckets] = numbers
+    displaced = np.flatnonzero(table[buckets] != numbers)
+    # With an n-gram's words side by side, comparing them is one read from memory.
+    rows = np.stack(known, axis=1)
+    for start in range(0, len(places), CACHED_ROWS):
+        words = [ids[start : start + CACHED_ROWS] for ids in asked]
+        proposed = table.take(_buckets(words, len(table), seed))
+        differs = reduce(np.logical_or, map(np.not_equal, rows.take(proposed, axis=0).T, words))
+        places[start : start + CACHED_ROWS] = np.where(differs, -1, proposed)
+    missed = np.flatnonzero(places < 0)
+    again = look_up([ids[missed] for ids in asked], [ids[displaced] for ids in known], seed + 1)
+    places[missed] = np.append(displaced, -1)[again]
+    return places
+
+
+def _buckets(words, size, seed):
+    """Multiply-shift hashing to a ``size`` that is a power of two."""
+    factors = np.random.SeedSequence(seed).generate_state(len(words), np.uint64) | np.uint64(1)
+    total = np.zeros(len(words[0]), np.uint64)
+    for ids, factor in zip(words, factors):
+        total += np.multiply(ids, factor, dtype=np.uint64, casting="unsafe")
+    total >>= np.uint64(65 - size.bit_length())
+    return total.view(np.int64)
+
+
+class Crowds:
+    """Finds the ``splits`` of n-grams among the sorted hashes of the ``crowded`` ones.
+
+    A table by the last bits of a hash settles nearly all of them, and the rest are searched for.
+    """
+
+    def __init__(self, crowded: np.ndarray, splits: np.ndarray):
+        self.hashes, self.splits = crowded, splits
+        self.places = np.full(8 << max(len(crowded).bit_length(), 12), -1, np.int32)
+        self.places[crowded & len(self.places) - 1] = np.arange(len(crowded))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Some positions in ``hashes`` and their splits, which are one wherever not crowded."""
+        places = self.places.take(hashes & len(self.places) - 1)
+        found = np.flatnonzero(places >= 0)
+        hashes, places = hashes[found], places[found].astype(np.intp)
+        splits, other = self.splits[places], np.flatnonzero(self.hashes[places] != hashes)
+        places = np.searchsorted(self.hashes, hashes[other], "right") - 1
+        splits[other] = np.where(self.hashes[places] == hashes[other], self.splits[places], 1)
+        return found, splits
 
 
 @dataclass(frozen=True)
 class Routes:
-    """The shards of one corpus's windows, by the hashes of its ``crowded`` n-grams."""
+    """The shards of one corpus's windows, by the sorted hashes of its ``crowded`` n-grams."""
 
     exchange: Exchange
     order: int
-    crowded: pa.Array
+    crowded: np.ndarray
     splits: np.ndarray
 
     @classmethod
@@ -69,9 +146,9 @@ class Routes:
         """Sample the windows of ``order`` words."""
         counted = sequences.map(partial(_sample, order), "hash long").groupBy("hash").count()
         fullest = counted.where(F.col("count") >= _SAMPLES_PER_SPLIT).sort(F.desc("count"), "hash")
-        found = fullest.limit(MAX_CROWDED_GRAMS).toArrow()
+        found = fullest.limit(MAX_CROWDED_GRAMS).toArrow().sort_by("hash")
         splits = found["count"].to_numpy() // _SAMPLES_PER_SPLIT + 1
-        return cls(exchange, order, found["hash"].combine_chunks(), splits)
+        return cls(exchange, order, found["hash"].to_numpy(), splits)
 
     @property
     def words(self) -> list[str]:
@@ -92,7 +169,8 @@ class Routes:
         targets = first % self.exchange.shards
         if parts > 1:
             chosen = np.flatnonzero(targets % parts == part)
-            windows, targets = windows.take(chosen), targets[chosen]
+            columns = [column.to_numpy()[chosen] for column in windows.columns]
+            windows, targets = pa.table(columns, windows.column_names), targets[chosen]
         return self.exchange.send(windows, targets)
 
     def send_home(self, grams: pa.Table) -> pa.Table:
@@ -100,6 +178,10 @@ class Routes:
         first, _ = self._spans(grams, grams["n"].to_numpy())
         return self.exchange.send(grams, first % self.exchange.shards)
 
+    def is_spread(self, grams: pa.Table) -> np.ndarray:
+        """Whether the windows that begin with each n-gram go to further shards beside its home."""
+        return self._spans(grams, grams["n"].to_numpy())[1] > 1
+
     def send_copies(self, grams: pa.Table) -> pa.Table:
         """In a task: the packets that bring crowded n-grams to the shards beyond their home."""
         first, width = self._spans(grams, grams["n"].to_numpy())
@@ -107,34 +189,47 @@ class Routes:
         targets = (first + np.cumsum(width - 1))[copies] - np.arange(len(copies))
         return self.exchange.send(grams.take(copies), targets % self.exchange.shards)
 
-    def count(self, sequences: Sequences) -> GroupedData:
-        """Packets of the training n-grams with their ``count``, grouped by their home.
-
-        A crowded n-gram has a row that ``is_partial`` from each shard that saw it.
-        """
-        windows = self.exchange.receive(sequences.map(partial(_send_training_windows, self)))
-        return self.exchange.receive(per_shard(windows, partial(_count, self)))
+    def training_windows(self, sequences: Sequences) -> GroupedData:
+        """Packets of the windows of all training rows, grouped by shard."""
+        return self.exchange.receive(sequences.map(partial(_send_training_windows, self)))
 
     def _spans(self, rows: pa.Table, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of the windows that begin with each n-gram, and how many they fill."""
-        words = [rows[name].to_numpy() for name in self.words]
-        hashes, at = mixed(0, words[0]), np.arange(len(rows))
-        splits = np.broadcast_to(self.exchange.shards, len(rows))
-        first, width = hashes % self.exchange.shards, np.ones(len(rows), np.int64)
+        words = first_words(rows, self.order)
+        first, width = np.empty(len(rows), np.int32), np.empty(len(rows), np.int32)
+        crowds = Crowds(self.crowded, self.splits)
+        for start in range(0, len(rows), CACHED_ROWS):
+            some = slice(start, start + CACHED_ROWS)
+            first[some], width[some] = self._few_spans(crowds, [x[some] for x in words], n[some])
+        return first, width
+
+    def _few_spans(self, crowds, words, n):
+        hashes, at = mixed(0, words[0]), np.arange(len(n))
+        splits = np.broadcast_to(self.exchange.shards, len(n))
+        first, width = _below(self.exchange.shards, hashes), np.ones(len(n), np.int32)
         for depth in range(1, self.order + 1):
-            place = pc.index_in(hashes, self.crowded).fill_null(-1).to_numpy()
-            found = np.flatnonzero(place >= 0)
-            splits = np.minimum(self.splits[place[found]], splits[found])
+            found, own_splits = crowds.find(hashes)
+            splits = np.minimum(own_splits, splits[found])
             hashes, at = hashes[found], at[found]
             ends = n[at] == depth
-            width[at[ends]] += (self.order - depth + 1) * (splits[ends] - 1)
-            if depth < self.order:
-                at, splits = at[~ends], splits[~ends]
-                hashes = mixed(hashes[~ends], words[depth][at])
-                first[at] += hashes % splits
+            if ends.any():
+                width[at[ends]] += (self.order - depth + 1) * (splits[ends] - 1)
+                hashes, at, splits = hashes[~ends], at[~ends], splits[~ends]
+            if not len(at):
+                break
+            hashes = mixed(hashes, words[depth][at])
+            first[at] += _below(splits, hashes)
         return first, width
 
 
+def _below(limits, hashes):
+    """Scale ``mixed`` hashes, which have 62 bits, to their limits. A remainder takes longer."""
+    scaled = hashes >> 31
+    scaled *= limits
+    scaled >>= 31
+    return scaled
+
+
 def _sample(order: int, block: Block) -> pa.Table:
     random, size = np.random.default_rng(block.number), len(block.slots)
     chosen = random.choice(size, min(_SAMPLES_PER_BLOCK, size), replace=False)
@@ -146,14 +241,3 @@ def _send_training_windows(routes: Routes, block: Block) -> pa.Table:
     is_training = block.rows["is_training"].to_numpy()[block.owner]
     windows = [words[is_training] for words in block.windows(routes.order)]
     return routes.send_windows(pa.table(windows, routes.words))
-
-
-def _count(routes: Routes, packets: pa.Table) -> pa.Table:
-    words, sent = [column.to_numpy() for column in unpack(packets).columns], []
-    for n, (first, counts, _) in enumerate(prefixes(words), start=1):
-        grams = [ids[first] for ids in words[:n]]
-        is_partial = np.asarray(pc.is_in(reduce(mixed, grams, 0), routes.crowded))
-        kept = grams[-1] != NO_WORD
-        values = {"count": counts[kept], "is_partial": is_partial[kept]}
-        sent.append(routes.send_home(routes.grams([ids[kept] for ids in grams], **values)))
-    return pa.concat_tables(sent)

@@ -2,7 +2,8 @@
 
 A word or an n-gram is a few bytes, less than what a shuffle adds to every row. So a task groups
 such rows by the shard that they are bound for and hands Spark one row per shard, whose ``packet``
-holds them as Parquet. The receiver is an ordinary grouping by ``shard``.
+holds them: as a ``narrow`` Arrow stream if they are all numbers, and else as Parquet. The receiver
+is an ordinary grouping by ``shard``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -19,10 +21,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.llm.arrays import BLOCK_BYTES
+from closequarters.llm.arrays import BLOCK_BYTES, sorted_places
+from closequarters.llm.narrow import holds_numbers, read_narrow, write_narrow
 
 PACKETS = "shard long, packet binary"
 
+# For writing tables of packets, which are compressed already and never repeat.
+AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 # Columns of these names change little from row to row, and are stored as differences.
 _STEADY_COLUMNS = ("block", "slot", "row", "n")
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,6 +37,8 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def pack(rows: pa.Table) -> bytes:
     """A table as compact bytes."""
+    if holds_numbers(rows):
+        return next(write_narrow(rows, [len(rows)], _STEADY_COLUMNS))
     encodings = {}
     for field in rows.schema:
         if pa.types.is_string(field.type):
@@ -49,15 +57,24 @@ def pack(rows: pa.Table) -> bytes:
 
 def unpack(packets: pa.Table | pa.RecordBatch) -> pa.Table | None:
     """The rows of all non-null packets as one table, or None if there is no packet."""
-    # Arrow would otherwise keep what the last shard used, beside what NumPy needs for this one.
-    pa.default_memory_pool().release_unused()
-    buffers = [packet.as_buffer() for packet in packets["packet"] if packet.is_valid]
-    tables = [pq.ParquetFile(buffer).read(use_threads=False) for buffer in buffers]
+    tables = list(unpack_pieces(packets))
     if not tables:
         return None
     return pa.concat_tables(tables, promote_options="permissive").combine_chunks()
 
 
+def unpack_pieces(packets: pa.Table | pa.RecordBatch) -> Iterator[pa.Table]:
+    """The rows of all non-null packets in order, as tables that may differ in their columns."""
+    buffers = [packet.as_buffer() for packet in packets["packet"] if packet.is_valid]
+    for is_parquet, alike in groupby(buffers, lambda buffer: buffer[:4].to_pybytes() == b"PAR1"):
+        if is_parquet:
+            # Arrow would otherwise keep what the last shard used, beside what NumPy needs now.
+            pa.default_memory_pool().release_unused()
+            yield from (pq.ParquetFile(buffer).read(use_threads=False) for buffer in alike)
+        else:
+            yield from read_narrow(alike)
+
+
 def addressed(shards: list[int] | np.ndarray, packets: list[bytes]) -> pa.Table:
     """Rows of the schema ``PACKETS``."""
     columns = {"shard": pa.array(shards, pa.int64()), "packet": pa.array(packets, pa.binary())}
@@ -114,8 +131,12 @@ class Exchange:
             relay = mixed(1, targets).sum() % -(-self.shards // ways)
             targets = targets % ways + ways * relay
         numbers, shards = pd.factorize(targets)
-        order = np.argsort(numbers.astype(np.min_scalar_type(len(shards))), kind="stable")
-        ordered, sizes = rows.take(order), np.bincount(numbers)
+        sizes, numbers = np.bincount(numbers), numbers.astype(np.min_scalar_type(len(shards)))
+        if holds_numbers(rows):
+            places = sorted_places(numbers, sizes)
+            ordered = pa.table([_moved(x, places) for x in rows.columns], rows.column_names)
+            return addressed(shards, list(write_narrow(ordered, sizes.tolist(), _STEADY_COLUMNS)))
+        ordered = rows.take(np.argsort(numbers, kind="stable"))
         parts = map(ordered.slice, np.cumsum(sizes) - sizes, sizes)
         return addressed(shards, [pack(part) for part in parts])
 
@@ -160,6 +181,18 @@ def per_packet(
     return packets.mapInArrow(each, schema)
 
 
+def _moved(column, places):
+    """Writing each value to its place suits the cache better than fetching it from afar."""
+    if column.null_count:
+        return column.take(np.argsort(places))
+    values = column.to_numpy()
+    if (values[:1] == values[-1:]).all() and (values == values[:1]).all():
+        return column
+    moved = np.empty_like(values)
+    moved[places] = values
+    return moved
+
+
 def _send_all(exchange, keys, batches):
     held, size = [], 0
     for batch in batches:

@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.llm.arrays import as_lists, owners, split_words
+from closequarters.llm.arrays import as_lists, lengths, split_words
 from closequarters.llm.packets import (
+    AS_THEY_ARE,
     PACKETS,
     Exchange,
     add_up,
@@ -84,10 +85,11 @@ class Block(NamedTuple):
 
     def windows(self, size: int) -> list[np.ndarray]:
         """The ids of every token and of the ``size - 1`` that follow it in its text."""
-        words, is_last = [self.ids[self.slots]], np.diff(self.owner, append=-1) != 0
+        words = [self.ids.take(self.slots)]
+        last = np.flatnonzero(np.append(self.owner[1:] != self.owner[:-1], True))
         while len(words) < size:
             words.append(np.roll(words[-1], -1))
-            words[-1][is_last] = NO_WORD
+            words[-1][last] = NO_WORD
         return words
 
 
@@ -103,8 +105,9 @@ class Sequences:
         known = tokens.exchange.spread(vocabulary.select("word", "id"), ["word"])
         find_ids = partial(_find_ids, tokens.exchange)
         answers = tokens.words.cogroup(known).applyInArrow(find_ids, PACKETS)
-        schema = f"{PACKETS}, ids binary"
-        tokens.rejoin(answers, _pack_block, schema).write.mode("append").parquet(folder)
+        schema = f"{PACKETS}, slots binary, ids binary"
+        blocks = tokens.rejoin(answers, _pack_block, schema)
+        blocks.write.mode("append").options(**AS_THEY_ARE).parquet(folder)
         return cls(vocabulary.sparkSession.read.schema(schema).parquet(folder))
 
     def map(self, work: Callable[[Block], pa.Table], schema: str = PACKETS) -> DataFrame:
@@ -134,12 +137,16 @@ def _find_ids(exchange, asked, vocabulary):
 
 
 def _pack_block(number, rows, ids):
-    words = pa.array([pack(pa.table({"id": ids.flatten()}))])
-    return addressed([number], [pack(rows)]).append_column("ids", words)
+    slots = rows["slots"].combine_chunks()
+    rows = rows.drop_columns("slots").append_column("n_slots", pa.array(lengths(slots)))
+    block = addressed([number], [pack(rows)])
+    for name, lists in (("slots", slots), ("ids", ids)):
+        block = block.append_column(name, pa.array([pack(pa.table({name: lists.flatten()}))]))
+    return block
 
 
 def _unpack_block(row):
-    rows, ids = unpack(row), unpack(pa.table({"packet": row["ids"]}))["id"].to_numpy()
-    slots = rows["slots"].combine_chunks()
-    tokens = owners(slots), slots.flatten().to_numpy()
-    return Block(row["shard"][0].as_py(), rows.drop_columns("slots"), *tokens, ids)
+    rows = unpack(row)
+    slots, ids = (unpack(pa.table({"packet": row[x]}))[x].to_numpy() for x in ("slots", "ids"))
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), rows["n_slots"].to_numpy())
+    return Block(row["shard"][0].as_py(), rows.drop_columns("n_slots"), owner, slots, ids)

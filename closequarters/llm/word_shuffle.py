@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closequarters.llm.arrays import as_lists, blocks, coded, lengths, owners, sums
-from closequarters.llm.packets import PACKETS, Exchange, addressed, pack, unpack
+from closequarters.llm.packets import AS_THEY_ARE, PACKETS, Exchange, addressed, pack, unpack
 from closequarters.sources.scratch import stage
 
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -58,7 +58,7 @@ def explode_words(
     """
     explode = partial(_explode, split, exchange, count_where)
     exploded = texts.mapInArrow(explode, f"{PACKETS}, is_layout boolean")
-    exploded = stage(exploded, "words") if count_where else exploded
+    exploded = stage(exploded, "words", **AS_THEY_ARE) if count_where else exploded
     # Both halves read this one shuffle, so the texts are split once. Each blanks the other's
     # packets, because a filter would be pushed below the shuffle and make two of it.
     shuffled, is_layout = exploded.repartition("shard"), F.col("is_layout")
@@ -87,7 +87,7 @@ def _explode(split, exchange, count_where, batches):
         asked = {"word": words, "block": np.full(len(words), number), "slot": np.arange(len(words))}
         if count_where:
             is_counted = np.repeat(np.asarray(block[count_where]), lengths(lists))
-            asked["count"] = sums(slots[is_counted], None, len(words))
+            asked["count"] = sums(slots[is_counted], None, len(words)).astype(np.int32)
         halves = exchange.send_by(pa.table(asked), ["word"]), addressed([number], [layout])
         for is_layout, half in enumerate(halves):
             marks = pa.array(np.full(len(half), is_layout, bool))

@@ -47,12 +47,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now into a scratch folder; read them back in their session or ``spark``."""
+def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None, **options) -> DataFrame:
+    """Compute ``rows`` now into a scratch folder; read them back in their session or ``spark``.
+
+    The writer's ``options`` take precedence over ``PARQUET_OPTIONS``.
+    """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, purpose)
     with tasks_sized_for(rows):
-        rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(path)
+        rows.write.mode("append").options(**PARQUET_OPTIONS | options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
